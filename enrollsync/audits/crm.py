@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from enrollsync.functions.json_text import is_object, parse_complete, parse_element
 from enrollsync.model import CONTACTS, COURSE_ID, COURSES, ENROLLMENT_KEY, INSTANCES, RECORD, USER_ID
+from enrollsync.operators.histories import CRM_RECORD
 from enrollsync.operators.keyed import computed_once, lookup, union_all
 from enrollsync.operators.links import LINK_KINDS
 from enrollsync.operators.polls import latest_rows
@@ -60,9 +61,10 @@ def unlinked_instances(spark: SparkSession, input_dir: str, state_dir: str | Non
 
 def crm_id_clashes(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
     """Report the CRM ids that were handed to more than one record, and which record keeps each."""
-    contested = IdMerge.open(spark, input_dir, state_dir).claims.where("claimants > 1")
-    return contested.selectExpr(
-        "object_type", "crm_id", "record_key", "stored", "first_result.ack_ord AS first_ack_ord", "owner", "claimants"
+    claims = materialize(IdMerge.open(spark, input_dir, state_dir).claims.where("crm_id IS NOT NULL"), "claims")
+    contested = claims.groupBy(CRM_RECORD).agg(F.count("*").alias("claimants")).where("claimants > 1")
+    return lookup(claims, contested, CRM_RECORD).select(
+        *CRM_RECORD, "record_key", "stored", "first_ack_ord", "owner", "claimants"
     )
 
 

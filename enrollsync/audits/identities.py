@@ -53,7 +53,7 @@ def describe_accounts(user_list: DataFrame, user_details: DataFrame) -> DataFram
     return accounts.join(details, "id", "left").selectExpr(*accounts.columns, f"{_CLUES} AS clues")
 
 
-def likely_same(accounts: DataFrame) -> DataFrame:
+def likely_same(accounts: DataFrame, min_confidence: float) -> DataFrame:
     """Links from accounts to the lowest account that shares their name and a clue, with a ``confidence``.
 
     A clue counts for as much as it is unlikely to be shared by chance: the more namesakes there are, and the
@@ -74,15 +74,17 @@ def likely_same(accounts: DataFrame) -> DataFrame:
             AND NOT coalesce(nullif(account.email, '') = other.email OR nullif(account.login, '') = other.login, false)
             AND (exact OR levenshtein(account.name, other.name, {NAME_EDITS}) > 0)"""
     )
-    odds = f"if(exact, {SAME_NAME_RATE}D, {SIMILAR_NAME_RATE}D) / (namesakes * (reach / {others}))"
-    # Clues overlap, as colleagues share a domain, a cohort and courses. So only the strongest one is weighed.
+    rate = f"if(exact, {SAME_NAME_RATE}D, {SIMILAR_NAME_RATE}D)"
+    # Clues overlap, as colleagues share a domain, a cohort and courses. So each must convince on its own.
     return (
         lookup(links, reach, clue)
+        .withColumn("confidence", F.expr(f"{rate} / ({rate} + namesakes * (reach / {others}))"))
+        .where(F.col("confidence") >= min_confidence)
         .groupBy(F.col("account.id").alias(USER_ID), F.col("other.id").alias("same_as_user_id"))
         .agg(
             F.expr("if(any(exact), 'same', 'similar') AS name_match"),
             F.expr("array_join(sort_array(collect_set(clue)), ',') AS evidence"),
-            F.expr(f"1 - 1 / (1 + max({odds})) AS confidence"),
+            F.max("confidence").alias("confidence"),
         )
     )
 
@@ -95,7 +97,7 @@ def match_same_person(spark: SparkSession, input_dir: str, min_confidence: float
     """
     landing = Landing(spark, input_dir)
     accounts = materialize(describe_accounts(landing["user_list"], landing["user_details"]), "accounts")
-    links = materialize(likely_same(accounts).where(F.col("confidence") >= min_confidence), "account-links")
+    links = materialize(likely_same(accounts, min_confidence), "account-links")
     people = connected_components(links.select(USER_ID, "same_as_user_id"))
     names = people.groupBy("component").agg(F.min("node").alias("person_id"))
     return lookup(lookup(links, people.toDF(USER_ID, "component"), [USER_ID]), names, ["component"]).select(

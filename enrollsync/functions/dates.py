@@ -13,7 +13,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from enrollsync.functions.numbers import floor_div
+from enrollsync.functions.numbers import digits, floor_div
 
 DAY_SECONDS = 86_400
 DAY_MICROS = DAY_SECONDS * 1_000_000
@@ -33,93 +33,42 @@ MONTHS = (
     "december",
 )
 
+_YEAR = r"(?!0000)\d{4}"
 _MONTH_NAME = "|".join(f"{month}|{month[:3]}" for month in MONTHS)
-_DATE = (
-    r"(?<isoYear>\d{4})-(?<isoMonth>\d\d)-(?<isoDay>\d\d)"
-    r"|(?<left>\d\d?)/(?<right>\d\d?)/(?<slashYear>\d{4})"
-    rf"|(?<name>{_MONTH_NAME}) (?<namedDay>\d\d?), (?<namedYear>\d{{4}})"
+_DATE = "|".join(
+    [
+        rf"(?<y1>{_YEAR})-(?<m1>\d\d)-(?<d1>\d\d)",
+        rf"(?<m2>1[0-2]|0?\d)/(?<d2>\d\d?)/(?<y2>{_YEAR})",
+        rf"(?<d3>\d\d)/(?<m3>\d\d?)/(?<y3>{_YEAR})",
+        rf"(?=(?<m4>[a-z]{{3}}))(?:{_MONTH_NAME}) (?<d4>\d\d?), (?<y4>{_YEAR})",
+    ]
 )
-_TIME = (
-    r"(?<hour>\d\d?):(?<minute>[0-5]\d)(?::(?<second>[0-5]\d)(?:\.\d+)?)?"
-    r"(?: (?<half>[ap])m|(?<offset>z|[+-]\d\d:\d\d))?"
-)
-# The last alternative swallows any other text, which leaves all fields empty.
-_TEXT = rf"(?is)\A(?:\D* )?(?:{_DATE})(?:(?:t|,? ){_TIME})?(?: \D*)?\z|\A.*\z"
-_FIELDS = {
-    "year INT": "${isoYear}${slashYear}${namedYear}",
-    "month INT": "${isoMonth}",
-    "month_name STRING": "${name}",
-    "day INT": "${isoDay}${namedDay}",
-    "slash_left INT": "${left}",
-    "slash_right INT": "${right}",
-    "hour INT": "0${hour}",
-    "minute INT": "0${minute}",
-    "second INT": "0${second}",
-    "half STRING": "${half}",
-    "utc_offset STRING": "${offset}",
-}
-
-
-def month_number_sql(name: str) -> str:
-    """SQL for the number of the English month in the expression ``name``, full or abbreviated."""
-    short_names = ", ".join(f"'{month[:3]}'" for month in MONTHS)
-    return f"int(array_position(array({short_names}), lower(left({name}, 3))))"
-
-
-_WALL_TIME = f"""
-    try_make_timestamp_ntz(
-        if(part.year > 0, part.year, NULL),
-        coalesce(
-            part.month,
-            if(part.slash_left > 12, part.slash_right, part.slash_left),
-            {month_number_sql("part.month_name")}),
-        coalesce(part.day, if(part.slash_left > 12, part.slash_left, part.slash_right)),
-        CASE
-            WHEN part.half IS NULL THEN part.hour
-            WHEN part.hour >= 1 AND part.hour <= 12 THEN part.hour % 12 + if(lower(part.half) = 'p', 12, 0)
-        END,
-        part.minute,
-        part.second)
-"""
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that evaluates ``value`` once, however often ``body`` mentions ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def _with_parts(column: str, body: str) -> str:
-    fields = f"regexp_replace({column}, r'{_TEXT}', {_template_sql(','.join(_FIELDS.values()))})"
-    return _let("part", f"from_csv({fields}, '{', '.join(_FIELDS)}')", body)
-
-
-def _template_sql(template: str) -> str:
-    """A literal for a replacement template, split so that Spark does not take ``${...}`` for a variable."""
-    return "'" + template.replace("${", "$' '{") + "'"
+_CLOCK = r"(?:t|,? )(?<minutes>\d\d?:\d\d)(?:(?<seconds>:\d\d)(?:\.\d+)?)?"
+_OFFSET = r"z|[+-]\d\d:\d\d"
 
+# Every form is rewritten to this one. Spark's strict parser then refuses days and times that do not exist.
+_COMMON_FORM = "${y1}${y2}${y3}${y4}-${m1}${m2}${m3}${m4}-${d1}${d2}${d3}${d4} ${half}${minutes}${seconds}Z"
+_COMMON_FORMAT = "yyyy-[M][MMM]-d [ah:mm][H:mm][:ss]X"
 
-def epoch_seconds_sql(wall_time: str) -> str:
-    """SQL for the epoch seconds of a ``TIMESTAMP_NTZ`` expression that is read as UTC."""
-    return f"bigint({wall_time} - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
+def wall_time(text: Column | str, allow_offset: bool) -> Column:
+    """The date and time in the text as a timestamp, read as UTC; null if the text is invalid.
 
-def utc_time_sql(wall_time: str, zone: str) -> str:
-    """SQL for the UTC time of a wall time in ``zone``, which counts as standard time if it occurs twice or never."""
-    # Spark resolves a skipped wall time to standard time, but a repeated one to its first occurrence.
-    # The second occurrence exists if the offset in force a day later also leads back to the wall time.
-    name = ZoneInfo(zone).key
-    first = f"convert_timezone('{name}', 'UTC', {wall_time})"
-    second = f"convert_timezone('{name}', 'UTC', {wall_time} + INTERVAL 1 DAY) - INTERVAL 1 DAY"
-    return f"if(convert_timezone('UTC', '{name}', {second}) = {wall_time}, {second}, {first})"
+    A fraction is dropped. So is an offset, if it is allowed at all.
+    """
+    ending = f" (?<half>[ap]m)|{_OFFSET}" if allow_offset else " (?<half>[ap]m)"
+    # The last alternative swallows any other text, so that none of it can pass for the common form.
+    pattern = rf"(?is)\A(?:(?:\D* )?(?:{_DATE})(?:{_CLOCK}(?:{ending})?)?(?: \D*)?|.*)\z"
+    return F.try_to_timestamp(F.regexp_replace(text, pattern, _COMMON_FORM), F.lit(_COMMON_FORMAT))
 
 
-def epoch_ms(column: str) -> Column:
-    """The named column as epoch milliseconds; null if it is null, empty or invalid.
+def epoch_ms(text: Column) -> Column:
+    """Epoch milliseconds; null if the text is null, empty or invalid.
 
-    Digits alone are epoch seconds. Other text is UTC wall time: fraction and offset are dropped, not applied.
+    Digits alone are epoch seconds. Other text is UTC wall time: an offset is dropped, never applied.
     """
-    from_text = _with_parts(column, epoch_seconds_sql(_WALL_TIME))
-    return F.expr(rf"1000 * if({column} RLIKE r'\A\d{{1,15}}\z', try_cast({column} AS BIGINT), {from_text})")
+    from_date = F.when(F.octet_length(text) > 0, F.unix_seconds(wall_time(text, allow_offset=True)))
+    return F.coalesce(digits(text, most=15), from_date) * 1000
 
 
 def is_readable(column: str, converted: str) -> Column:
@@ -127,26 +76,34 @@ def is_readable(column: str, converted: str) -> Column:
     return F.expr(f"{converted} IS NOT NULL OR {column} IS NULL OR {column} = ''")
 
 
-def local_session(column: str, zone: str) -> Column:
-    """Wall time in ``zone`` as a struct of ``live_session_datetime`` (epoch ms) and ``session_time``.
+def local_instant(wall: str, zone: str) -> Column:
+    """The instant at which clocks in ``zone`` show the :func:`wall_time` in the named column.
 
-    The label reads like ``18:00:00 EDT``. A wall time that occurs twice or never when clocks change counts
-    as standard time. Digits alone, a time with its own offset and invalid text give two nulls.
+    A wall time that occurs twice or never, when clocks change, counts as standard time.
     """
-    session = f"""named_struct(
-        'live_session_datetime', 1000 * {epoch_seconds_sql("utc")},
-        'session_time', right(string(wall), 8) || ' ' || {_zone_label(zone, "bigint(wall - utc)")})"""
-    wall = _with_parts(column, f"if(part.utc_offset IS NULL, {_WALL_TIME}, NULL)")
-    return F.expr(_let("wall", wall, _let("utc", utc_time_sql("wall", zone), session)))
+    # Spark resolves a skipped wall time to standard time, but a repeated one to its first occurrence.
+    # The second occurrence exists if the offset in force on the next day also leads back to the wall time.
+    name = ZoneInfo(zone).key
+    second = f"to_utc_timestamp({wall} + INTERVAL 23 HOURS, '{name}') - INTERVAL 23 HOURS"
+    return F.expr(f"if(from_utc_timestamp({second}, '{name}') = {wall}, {second}, to_utc_timestamp({wall}, '{name}'))")
+
 
+def time_label(wall: str, instant: str, zone: str) -> Column:
+    """A label like ``18:00:00 EDT``, from the named columns with a wall time and its :func:`local_instant`.
 
-def _zone_label(zone: str, offset_seconds: str) -> str:
-    """SQL for the zone's abbreviation at a UTC offset; that of standard time for offsets it no longer uses."""
+    An offset that the zone has not used since 1970 gets the abbreviation of standard time.
+    """
     seasons = [datetime(year, month, 15, tzinfo=ZoneInfo(zone)) for year in range(1970, 2038) for month in (1, 7)]
     labels = {int(moment.utcoffset().total_seconds()): moment.tzname() for moment in seasons}
     standard = min(seasons[-2:], key=datetime.utcoffset).tzname()
     branches = " ".join(f"WHEN {offset} THEN '{label}'" for offset, label in labels.items())
-    return f"CASE {offset_seconds} {branches} ELSE '{standard}' END"
+    return F.expr(
+        f"""format_string('%02d:%02d:%02d %s',
+            pmod(unix_seconds({wall}), 86400) DIV 3600,
+            pmod(unix_seconds({wall}), 3600) DIV 60,
+            pmod(unix_seconds({wall}), 60),
+            CASE unix_seconds({wall}) - unix_seconds({instant}) {branches} ELSE '{standard}' END)"""
+    )
 
 
 def utc_day(moment: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
 
 
 def compact_json(*fields: Column | str) -> Column:
@@ -24,9 +24,9 @@ def parse_complete(text: Column | str, schema: str) -> Column:
     """
     # In array<string> a string element loses its quotes. One that opens with a brace is marked here,
     # or it could not be told from an object afterwards.
-    marked = F.regexp_replace(text, r'([\[,]\s*+")\{', "$1'{")
+    marked = F.when(F.contains(text, F.lit('"{')), F.regexp_replace(text, r'([\[,]\s*+")\{', "$1'{"))
     envelope = F.from_json(
-        F.concat(F.lit('{"value":'), marked, F.lit(',"closed":true}')),
+        F.concat(F.lit('{"value":'), F.coalesce(marked, text), F.lit(',"closed":true}')),
         f"value {schema}, closed boolean, damage string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"},
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollsync.functions import codes
-from enrollsync.functions.dates import epoch_ms, is_readable, local_session
+from enrollsync.functions.dates import epoch_ms, is_readable, local_instant, time_label, wall_time
 from enrollsync.functions.json_text import compact_json
 from enrollsync.model import COURSE_ID, COURSES
 from enrollsync.operators.keyed import computed_once, latest_by_key
@@ -33,7 +33,7 @@ def with_decision(course_list: DataFrame, mark: int) -> DataFrame:
             WHEN updated_ms > {mark:d} THEN 'changed'
             ELSE 'unchanged'
         END"""
-    stamped = computed_once(course_list, "updated_ms", epoch_ms("last_update_on"))
+    stamped = computed_once(course_list, "updated_ms", epoch_ms(F.col("last_update_on")))
     decided = stamped.withColumn("decision", F.expr(decision))
     return decided.withColumn("due", F.expr("decision IN ('custom_fields', 'changed')"))
 
@@ -52,15 +52,20 @@ def with_code_parts(courses: DataFrame) -> DataFrame:
 
 def with_session(courses: DataFrame, zone: str) -> DataFrame:
     """Add ``live_session_datetime``, ``session_time`` and ``session_valid``. Here empty text is invalid."""
-    localized = courses.select("*", F.inline(F.array(local_session(SESSION_FIELD, zone))))
-    return localized.withColumn("session_valid", F.expr(f"{SESSION_FIELD} IS NULL OR session_time IS NOT NULL"))
+    walls = computed_once(courses, "wall", wall_time(SESSION_FIELD, allow_offset=False))
+    session = {
+        "live_session_datetime": F.unix_millis("instant"),
+        "session_time": F.when(F.isnotnull("wall"), time_label("wall", "instant", zone)),
+        "session_valid": F.expr(f"{SESSION_FIELD} IS NULL OR wall IS NOT NULL"),
+    }
+    return walls.withColumn("instant", local_instant("wall", zone)).withColumns(session).drop("wall", "instant")
 
 
 def due_courses(course_list: DataFrame, mark: int, zone: str) -> DataFrame:
     """The rows that are due, converted, and those whose stamp cannot be read, with a ``reason``."""
     selected = with_decision(course_list, mark).where("decision != 'unchanged'")
     converted = with_session(with_code_parts(selected), zone).withColumns(
-        {name: epoch_ms(field) for name, field in DATE_FIELDS.items()}
+        {name: epoch_ms(F.col(field)) for name, field in DATE_FIELDS.items()}
     )
     dates_valid = F.least(*(is_readable(field, name) for name, field in DATE_FIELDS.items()))
     reason = """

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.functions.dates import MONTHS, epoch_seconds_sql, month_number_sql, utc_time_sql
+from enrollsync.functions.dates import DAY_SECONDS, MONTHS, local_instant
 from enrollsync.functions.numbers import digits
 from enrollsync.operators.keyed import computed_once
 
@@ -76,10 +76,63 @@ _CLOCK = (
 _FILLERS = r"(?<=\d)(?:st|nd|rd|th)\b|\b(?:of|the)\b"
 
 
-def _clock(text: Column) -> Column:
-    """The parts of the time of day as a struct of text; those that are not given are empty."""
+def _with_time_of_day(texts: DataFrame) -> DataFrame:
+    """Take the time out of ``text``, which leaves ``bare``.
+
+    Adds ``has_time``, its ``seconds`` since midnight (null if it cannot be) and its ``utc_offset`` in seconds.
+    """
+    lowered = F.lower("text")
     names = ("hour", "minute", "second", "half", "zone")
-    return F.struct(*(F.regexp_extract(text, _CLOCK, group).alias(name) for group, name in enumerate(names, start=1)))
+    clock = F.struct(*(F.regexp_extract(lowered, _CLOCK, group).alias(name) for group, name in enumerate(names, 1)))
+    bare = F.regexp_replace(F.regexp_replace(lowered, _CLOCK, " "), _FILLERS, " ")
+    return computed_once(computed_once(texts, "clock", clock), "bare", bare).selectExpr(
+        "*",
+        *(f"int('0' || clock.{name}) AS {name}" for name in names[:3]),
+        "clock.hour != '' AS has_time",
+        """CASE
+            WHEN minute > 59 OR second > 59 THEN NULL
+            WHEN clock.half = '' AND hour < 24 THEN hour
+            WHEN hour BETWEEN 1 AND 12 THEN hour % 12 + if(clock.half = 'p', 12, 0)
+        END * 3600 + minute * 60 + second AS seconds""",
+        r"coalesce(try_cast(regexp_replace(clock.zone, r'[^-+\d]', '') AS INT), 0) AS hhmm",
+        "if(clock.zone = '', NULL, hhmm DIV 100 * 3600 + hhmm % 100 * 60) AS utc_offset",
+    )
+
+
+def _with_calendar_parts(texts: DataFrame) -> DataFrame:
+    """Add the ``year``, ``month`` and ``day`` that ``bare`` names, and the ``months`` of a period without a day."""
+    line = F.coalesce(*(form.read(F.col("bare")) for form in FORMS))
+    short_names = ", ".join(f"'{month[:3]}'" for month in MONTHS)
+    swapped = "part.swappable AND part.month > 12"
+    return computed_once(texts, "part", F.from_csv(line, _PART_SCHEMA)).selectExpr(
+        "*",
+        """coalesce(
+            part.fullyear,
+            part.year + CASE WHEN part.year < 70 THEN 2000 WHEN part.year < 100 THEN 1900 ELSE 0 END) AS year""",
+        f"""coalesce(
+            if({swapped}, part.day, part.month),
+            3 * part.quarter - 2,
+            int(array_position(array({short_names}), left(part.name, 3)))) AS month""",
+        f"if({swapped}, part.month, part.day) AS day",
+        "if(part.quarter IS NULL, 1, 3) AS months",
+    )
+
+
+def _with_date(parts: DataFrame) -> DataFrame:
+    """Add ``date``: the day that the parts name, or the one that stands for their month or quarter."""
+    years = "if(year IS NULL, sequence(year(anchor) - 2, year(anchor) + 2), array(nullif(year, 0)))"
+    starts = f"transform({years}, y -> date(try_make_timestamp_ntz(y, month, coalesce(day, 1), 0, 0, 0)))"
+    nearest = f"array_min(transform(array_compact({starts}), s -> struct(abs(datediff(s, anchor)), s AS start))).start"
+    return computed_once(parts, "start", F.expr(nearest)).selectExpr(
+        "*",
+        "datediff(add_months(start, months), start) - 1 AS further_days",
+        r"""date_add(start, CASE
+            WHEN day IS NOT NULL THEN 0
+            WHEN bare RLIKE r'\bmid(dle)?\b' THEN int(further_days DIV 2)
+            WHEN bare RLIKE r'\b(late|end)\b' THEN further_days
+            ELSE 0
+        END) AS date""",
+    )
 
 
 def read_free_dates(texts: DataFrame, zone: str) -> DataFrame:
@@ -90,69 +143,26 @@ def read_free_dates(texts: DataFrame, zone: str) -> DataFrame:
     month or quarter stands for its first day, or for its middle or last if the text says so. It is
     'impossible' for a day or time that does not exist, and 'no_date' if no form fits.
     """
-    lowered = F.lower("text")
-    timed = computed_once(texts, "clock", _clock(lowered))
-    bare = computed_once(timed, "bare", F.regexp_replace(F.regexp_replace(lowered, _CLOCK, " "), _FILLERS, " "))
-    line = F.coalesce(*(form.read(F.col("bare")) for form in FORMS))
-    split = computed_once(bare, "part", F.from_csv(line, _PART_SCHEMA)).withColumn("stamp", digits(F.trim("text"), 15))
-
-    swap = "part.swappable AND part.month > 12"
-    calendar = f"""named_struct(
-        'year', coalesce(part.fullyear, part.year + CASE WHEN part.year < 70 THEN 2000 WHEN part.year < 100 THEN 1900 ELSE 0 END),
-        'month', coalesce(if({swap}, part.day, part.month), 3 * part.quarter - 2, {month_number_sql("part.name")}),
-        'day', if({swap}, part.month, part.day),
-        'months', if(part.quarter IS NULL, 1, 3),
-        'hour', int('0' || clock.hour), 'minute', int('0' || clock.minute), 'second', int('0' || clock.second))"""
-    years = "if(cal.year IS NULL, sequence(year(anchor) - 2, year(anchor) + 2), array(nullif(cal.year, 0)))"
-    first_day = f"""array_min(transform(
-        array_compact(transform({years}, y -> date(try_make_timestamp_ntz(y, cal.month, coalesce(cal.day, 1), 0, 0, 0)))),
-        day -> struct(abs(datediff(day, anchor)) AS distance, day AS day))).day"""
-    last_day = "date_sub(add_months(first_day, cal.months), 1)"
-    wall = rf"""
-        to_timestamp_ntz(CASE
-            WHEN cal.day IS NOT NULL THEN first_day
-            WHEN bare RLIKE r'\bmid(dle)?\b' THEN date_add(first_day, int(datediff({last_day}, first_day) DIV 2))
-            WHEN bare RLIKE r'\b(late|end)\b' THEN {last_day}
-            ELSE first_day
-        END)
-        + make_dt_interval(
-            0,
-            CASE
-                WHEN clock.half = '' AND cal.hour < 24 THEN cal.hour
-                WHEN cal.hour BETWEEN 1 AND 12 THEN cal.hour % 12 + if(clock.half = 'p', 12, 0)
-            END,
-            if(cal.minute < 60, cal.minute, NULL),
-            if(cal.second < 60, cal.second, NULL))"""
-    dated = split
-    for name, value in {"cal": calendar, "first_day": first_day, "wall": wall}.items():
-        dated = computed_once(dated, name, F.expr(value))
-
-    signed = r"coalesce(try_cast(regexp_replace(clock.zone, r'[^-+\d]', '') AS INT), 0)"
-    seconds = f"""
-        CASE
+    dated = _with_date(_with_calendar_parts(_with_time_of_day(texts)))
+    walls = computed_once(dated, "wall", F.expr(f"timestamp_seconds(unix_date(date) * {DAY_SECONDS}L + seconds)"))
+    instants = walls.withColumns({"stamp": digits(F.trim("text"), most=15), "instant": local_instant("wall", zone)})
+    return instants.selectExpr(
+        *texts.columns,
+        """1000 * CASE
             WHEN stamp IS NOT NULL THEN stamp
-            WHEN NOT local THEN {epoch_seconds_sql("wall")}
-            WHEN clock.zone != '' THEN {epoch_seconds_sql("wall")} - {signed} DIV 100 * 3600 - {signed} % 100 * 60
-            ELSE {epoch_seconds_sql(utc_time_sql("wall", zone))}
-        END"""
-    precision = """
-        CASE
+            WHEN NOT local THEN unix_seconds(wall)
+            ELSE coalesce(unix_seconds(wall) - utc_offset, unix_seconds(instant))
+        END AS epoch_ms""",
+        """CASE
             WHEN epoch_ms IS NULL THEN NULL
-            WHEN stamp IS NOT NULL OR clock.hour != '' AND cal.day IS NOT NULL THEN 'time'
-            WHEN cal.day IS NOT NULL THEN 'day'
-            WHEN cal.months = 1 THEN 'month'
-            ELSE 'quarter'
-        END"""
-    outcome = """
-        CASE
+            WHEN stamp IS NOT NULL OR has_time AND day IS NOT NULL THEN 'time'
+            WHEN day IS NOT NULL THEN 'day'
+            ELSE if(months = 1, 'month', 'quarter')
+        END AS precision""",
+        "wall IS NOT NULL AND year IS NULL AS year_assumed",
+        """CASE
             WHEN epoch_ms IS NULL THEN if(part IS NULL, 'no_date', 'impossible')
             WHEN year_assumed OR precision IN ('month', 'quarter') THEN 'estimated'
             ELSE 'recovered'
-        END"""
-    return dated.selectExpr(
-        *texts.columns,
-        f"1000 * {seconds} AS epoch_ms",
-        f"{precision} AS precision",
-        "wall IS NOT NULL AND cal.year IS NULL AS year_assumed",
-        f"{outcome} AS outcome",
+        END AS outcome""",
     )

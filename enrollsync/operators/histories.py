@@ -21,7 +21,9 @@ from enrollsync.operators.quarantine import refused
 
 CRM_RECORD = ["object_type", "crm_id"]
 CLAIM = [*RECORD, "crm_id"]
-HISTORY_COLUMNS = [*RECORD, *ENROLLMENT_KEY, "crm_id"]
+
+# A result's place in the order of arrival. Unlike a struct, one number can be aggregated without sorting.
+_PLACE = f"CAST(ack_ord AS DECIMAL(19)) * {2**31}BD + position"
 
 
 def combine_histories(tables: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -42,35 +44,29 @@ def add_claims(earlier: DataFrame, results: DataFrame) -> DataFrame:
     reported = results.selectExpr(
         *CLAIM,
         "false AS stored",
-        "struct(ack_ord, position) AS first_result",
-        "struct(ack_ord, position) AS last_result",
+        f"{_PLACE} AS first_place",
+        f"{_PLACE} AS last_place",
+        "ack_ord AS first_ack_ord",
+        "ack_ord AS last_ack_ord",
         "received_at AS first_received_at",
         "1L AS results",
     )
-    claims = (
-        union_all([earlier, reported])
-        .groupBy(CLAIM)
-        .agg(
-            F.bool_or("stored").alias("stored"),
-            F.min("first_result").alias("first_result"),
-            F.max("last_result").alias("last_result"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.expr("coalesce(sum(results), 0) AS results"),
-        )
+    parts = union_all([earlier, reported])
+    claims = parts.groupBy(CLAIM).agg(
+        F.bool_or("stored").alias("stored"),
+        *(F.min(name).alias(name) for name in ("first_place", "first_ack_ord", "first_received_at")),
+        *(F.max(name).alias(name) for name in ("last_place", "last_ack_ord")),
+        F.expr("coalesce(sum(results), 0) AS results"),
     )
-    contested = (
-        claims.where("crm_id IS NOT NULL")
+    # Nearly every id is named just once, and then there is nothing to decide.
+    contests = (
+        parts.where("crm_id IS NOT NULL")
         .groupBy(CRM_RECORD)
-        .agg(
-            F.count("*").alias("claimants"),
-            F.expr("if(bool_or(stored), NULL, min(first_result)) AS winning_result"),
-        )
-        .where("claimants > 1")
+        .agg(F.count("*").alias("mentions"), F.expr("if(any(stored), NULL, min(first_place)) AS winning_place"))
+        .where("mentions > 1")
     )
-    return lookup(claims, contested, CRM_RECORD, "left").selectExpr(
-        *claims.columns,
-        "coalesce(stored OR claimants IS NULL OR first_result = winning_result, false) AS owner",
-        "coalesce(claimants, 1) AS claimants",
+    return lookup(claims, contests, CRM_RECORD, "left").selectExpr(
+        *claims.columns, "stored OR mentions IS NULL OR first_place <=> winning_place AS owner"
     )
 
 
@@ -80,28 +76,29 @@ def current_ids(claims: DataFrame) -> DataFrame:
     ``change`` is 'inserted', 'replaced' or 'kept', and null for a record that is not in the history because
     all its claims failed. ``assigned_at`` is when an id that differs from the stored one first arrived.
     """
-    accepted_result = "if(owner, last_result, NULL)"
     records = claims.groupBy(RECORD).agg(
-        F.bool_or("stored").alias("stored"),
-        F.expr("max(if(stored, crm_id, NULL)) AS stored_id"),
-        F.expr(f"max_by(struct(crm_id, last_result.ack_ord, first_received_at), {accepted_result}) AS last"),
+        F.expr("any(stored) AS stored"),
+        F.expr("max(crm_id) FILTER (WHERE stored) AS stored_id"),
+        F.expr("max_by(crm_id, last_place) FILTER (WHERE owner) AS last_id"),
+        F.expr("max_by(first_received_at, last_place) FILTER (WHERE owner) AS last_id_arrived_at"),
+        F.expr("max(last_ack_ord) FILTER (WHERE owner) AS last_ack_ord"),
         F.expr("sum(if(owner, results, 0)) AS accepted_results"),
     )
     change = """
         CASE
-            WHEN NOT stored THEN if(last IS NULL, NULL, 'inserted')
-            WHEN last IS NULL OR last.crm_id <=> stored_id THEN 'kept'
+            WHEN NOT stored THEN if(last_id IS NULL, NULL, 'inserted')
+            WHEN last_id IS NULL OR last_id = stored_id THEN 'kept'
             ELSE 'replaced'
         END AS change"""
     return with_key_columns(records).selectExpr(
         *RECORD,
         *ENROLLMENT_KEY,
         "stored_id",
-        "coalesce(last.crm_id, stored_id) AS crm_id",
+        "coalesce(last_id, stored_id) AS crm_id",
         change,
-        "last.ack_ord AS last_ack_ord",
+        "last_ack_ord",
         "accepted_results",
-        "if(change = 'kept', NULL, last.first_received_at) AS assigned_at",
+        "if(change = 'kept', NULL, last_id_arrived_at) AS assigned_at",
     )
 
 

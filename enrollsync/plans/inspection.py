@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsync.functions.dates import epoch_ms, is_readable, local_session, utc_day
+from enrollsync.functions.dates import epoch_ms, is_readable, utc_day, wall_time
 from enrollsync.model import DEFAULT_RUN, ENROLLMENT_KEY, USER_ID
 from enrollsync.operators import courses, enrollments, rosters
 from enrollsync.operators.free_dates import read_free_dates
@@ -20,7 +20,7 @@ _UTC_FIELDS = ["last_update_on", *courses.DATE_FIELDS.values()]
 def normalize_timestamps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Convert each date field of the course list to epoch milliseconds, and flag what cannot be read."""
     texts = Landing(spark, input_dir)["course_list"].unpivot("src_ord", _UTC_FIELDS, "field", "text")
-    converted = texts.withColumn("epoch_ms", epoch_ms("text"))
+    converted = texts.withColumn("epoch_ms", epoch_ms(F.col("text")))
     return converted.select("src_ord", "field", "epoch_ms", is_readable("text", "epoch_ms").alias("valid"))
 
 
@@ -39,8 +39,8 @@ def parse_free_text_dates(spark: SparkSession, input_dir: str, zone: str = DEFAU
     fields = [*_UTC_FIELDS, courses.SESSION_FIELD]
     texts = Landing(spark, input_dir)["course_list"].unpivot(["src_ord", "id", "polled_at"], fields, "field", "text")
     local = F.col("field") == courses.SESSION_FIELD
-    is_refused = F.when(local, local_session("text", zone)["session_time"].isNull()).otherwise(
-        (F.col("text") != "") & epoch_ms("text").isNull()
+    is_refused = F.when(local, wall_time("text", allow_offset=False).isNull()).otherwise(
+        (F.col("text") != "") & epoch_ms(F.col("text")).isNull()
     )
     refused = texts.where(F.isnotnull("text") & is_refused).withColumns({"anchor": utc_day("polled_at"), "local": local})
     return read_free_dates(refused, zone).drop("polled_at", "anchor", "local")

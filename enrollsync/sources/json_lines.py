@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
+from enrollsync.functions.json_text import parse_complete
 from enrollsync.operators.keyed import computed_once
 from enrollsync.sources.schemas import LANDED, REQUIRED
 
-_DAMAGE = "_damage"
-_OPTIONS = {"columnNameOfCorruptRecord": _DAMAGE, "timeZone": "UTC", "allowSingleQuotes": "false"}
-
 
 def _as_sent(declared: DataType) -> DataType:
     """The declared type with text in place of integers, which reads both ``7`` and ``"7"``."""
@@ -22,14 +20,6 @@ def _as_sent(declared: DataType) -> DataType:
     return StringType() if isinstance(declared, LongType) else declared
 
 
-def conform(rows: DataFrame, schema: StructType) -> list[Column]:
-    """The schema's columns out of ``rows``. Missing columns and values that do not convert are null."""
-    return [
-        (F.col(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-        for field in schema
-    ]
-
-
 def read_json_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """All lines below ``folder`` as rows of the landed ``table``.
 
@@ -38,14 +28,11 @@ def read_json_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     declared = StructType.fromDDL(LANDED[table])
     lines = spark.read.option("recursiveFileLookup", "true").text(folder).where("trim(value) != ''")
-    parsed = computed_once(
-        lines.select(F.col("value").alias("raw"), F.col("_metadata.file_path").alias("file")),
-        "record",
-        F.from_json("raw", _as_sent(declared).add(_DAMAGE, StringType()), _OPTIONS),
-    ).select("record.*", "raw", "file")
-    typed = parsed.select(*conform(parsed, declared), _DAMAGE, "raw", "file")
-    reason = F.when(F.isnotnull(_DAMAGE), "broken_line")
+    # Conforming to the declared types turns ids into numbers, and those that are none into nulls.
+    record = parse_complete("raw", _as_sent(declared).simpleString()).try_cast(declared)
+    parsed = computed_once(lines.selectExpr("value AS raw", "_metadata.file_path AS file"), "record", record)
+    reason = F.when(F.isnull("record"), "broken_line")
     for column in REQUIRED[table]:
-        reason = reason.when(F.isnull(column), f"bad_{column}")
-    evidence = {name: F.when(reason.isNotNull(), F.col(name)) for name in ("raw", "file")}
-    return typed.withColumns({"reason": reason, **evidence}).drop(_DAMAGE)
+        reason = reason.when(F.isnull(f"record.{column}"), f"bad_{column}")
+    evidence = [F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("raw", "file")]
+    return parsed.select("record.*", reason.alias("reason"), *evidence)
