@@ -15,7 +15,7 @@ from enrollsync.audits.crm import (
     unlinked_instances,
 )
 from enrollsync.audits.identities import match_same_person
-from enrollsync.audits.lms import approx_source_profile, roster_mismatches, run_request_budget
+from enrollsync.audits.lms import approx_source_profile, roster_mismatches
 from enrollsync.audits.templates import similar_template_labels, template_drift, template_families
 
 __all__ = [
@@ -31,7 +31,6 @@ __all__ = [
     "reconcile_with_crm",
     "redundant_course_updates",
     "roster_mismatches",
-    "run_request_budget",
     "similar_template_labels",
     "template_drift",
     "template_families",

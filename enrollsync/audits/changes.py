@@ -44,7 +44,8 @@ def user_version_history(spark: SparkSession, input_dir: str, output_dir: str |
 
 def list_differences(listed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The records that were added, changed or removed between each poll and the one before."""
-    rows = _with_earlier(snapshots(listed), fields).withColumn("seen_next", F.lead("polled_at").over(_record_over_time()))
+    seen_next = F.lead("polled_at").over(_record_over_time())
+    rows = _with_earlier(snapshots(listed), fields).withColumn("seen_next", seen_next)
     differing = ", ".join(f"if(now.{name} <=> before.{name}, NULL, '{name}')" for name in sorted(fields))
     compared = rows.selectExpr("id", "polled_at", "seen_before", "seen_next", f"concat_ws(',', {differing}) AS fields")
     # A row tells how the record entered its own poll, and whether it is missing from the next.

@@ -25,7 +25,8 @@ def invalid_contact_emails(spark: SparkSession, input_dir: str, state_dir: str |
 def duplicate_contact_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the LMS accounts that share an email or a login, up to case and spaces, directly or in chains."""
     users = latest_rows(Landing(spark, input_dir)["user_list"])
-    handles = users.unpivot("id", ["email", "login"], "kind", "handle").withColumn("handle", ascii_lower(F.trim("handle")))
-    members = connected_components(links_by_shared_value(handles.where("handle != ''"), "id", ["kind", "handle"]))
+    typed = users.unpivot("id", ["email", "login"], "kind", "handle")
+    handles = typed.withColumn("handle", ascii_lower(F.trim("handle"))).where("handle != ''")
+    members = connected_components(links_by_shared_value(handles, "id", ["kind", "handle"]))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["component"]).select(F.col("node").alias(USER_ID), "group_id", "group_size")

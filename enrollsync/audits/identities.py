@@ -1,4 +1,9 @@
-"""Accounts that probably belong to one person, although neither their emails nor their logins agree."""
+"""Accounts that probably belong to one person, although neither their emails nor their logins agree.
+
+Two accounts are candidates if they have the same name, give or take a typo, and some *clue* in common: a
+mailbox name, an email domain, a cohort or a course. As in Fellegi and Sunter's model of record linkage (JASA
+1969), each agreement counts for as much as it is unlikely to come about by chance.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +25,13 @@ SIMILAR_NAME_RATE = 0.004
 # Variants of a name differ in at most this many letters.
 NAME_EDITS = 2
 
-_MAILBOX = "regexp_replace(substring_index({0}, '@', 1), r'\\+.*|[._-]', '')"
+# A clue that more than this share of all accounts have says nothing.
+TELLING_SHARE = 0.25
+
+# Clues of one group go together, so only the strongest of each group counts.
+CLUE_GROUPS = (("mailbox",), ("email_domain", "cohort"), ("course",))
+
+_MAILBOX = r"regexp_replace(substring_index({0}, '@', 1), r'\+.*|[._-]', '')"
 _CLUES = f"""array_distinct(concat(
     array(
         struct('mailbox' AS clue, {_MAILBOX.format("email")} AS detail),
@@ -29,6 +40,15 @@ _CLUES = f"""array_distinct(concat(
         struct('cohort' AS clue, lower(trim(custom_field_4)) AS detail)),
     transform(coalesce(course_ids, array()), course -> struct('course' AS clue, string(course) AS detail))))"""
 
+# Names that are one typo apart become equal if a letter is left out. In a long name, one of its ends is intact.
+_VARIANTS = """array_distinct(concat(
+    array(name, outline),
+    if(length(name) <= 34, transform(sequence(1, length(name)), place -> overlay(name, '', place, 1)), array()),
+    if(length(name) >= 34, array(left(name, 16), right(name, 16)), array())))"""
+
+_SPELLING = ["exact", "spelling"]
+_CLUE = ["clue", "detail"]
+
 
 def _in_any_order(words: Column) -> Column:
     return F.array_join(F.sort_array(F.regexp_extract_all(words, F.lit(r"\p{L}+"), 0)), " ")
@@ -53,40 +73,54 @@ def describe_accounts(user_list: DataFrame, user_details: DataFrame) -> DataFram
     return accounts.join(details, "id", "left").selectExpr(*accounts.columns, f"{_CLUES} AS clues")
 
 
-def likely_same(accounts: DataFrame, min_confidence: float) -> DataFrame:
-    """Links from accounts to the lowest account that shares their name and a clue, with a ``confidence``.
+def _shared_spellings(accounts: DataFrame) -> DataFrame:
+    """The hashed names and name variants that an account has in common with others, and how many ``namesakes``."""
+    both = accounts.selectExpr("id", "name", f"stack(2, true, array(name), false, {_VARIANTS}) AS (exact, forms)")
+    spellings = both.selectExpr("id", "xxhash64(name) AS name_hash", "exact", "explode(forms) AS form").selectExpr(
+        "id", "name_hash", "exact", "xxhash64(form) AS spelling"
+    )
+    sharing = spellings.groupBy(_SPELLING).agg(
+        F.expr("count(*) - 1 AS namesakes"), F.expr("min(name_hash) != max(name_hash) AS names_differ")
+    )
+    shared = sharing.where("if(exact, namesakes > 0, names_differ)")
+    return lookup(spellings, shared, _SPELLING).select("id", *_SPELLING, "namesakes")
 
-    A clue counts for as much as it is unlikely to be shared by chance: the more namesakes there are, and the
-    more accounts have that employer or course, the less it says. Each group of namesakes with a common clue is
-    linked to its lowest member, so a group costs as many links as it has members.
+
+def _agreements(accounts: DataFrame) -> DataFrame:
+    """For each spelling and clue that accounts share, a row from each ``account`` to the lowest ``other``.
+
+    So a group costs as many rows as it has members, and not as many as it has pairs.
     """
-    others = max(accounts.count() - 1, 1)
-    spelling, clue = ["exact", "spelling"], ["clue", "detail"]
-    spelled = accounts.selectExpr("*", "stack(2, true, name, false, outline) AS (exact, spelling)")
-    namesakes = spelled.groupBy(spelling).agg(F.expr("count(*) - 1 AS namesakes")).where("namesakes > 0")
-    reach = accounts.selectExpr("inline(clues)").where("detail != ''").groupBy(clue).agg(F.expr("count(*) - 1 AS reach"))
-    keyed = lookup(spelled, namesakes, spelling).selectExpr(
-        "struct(id, name, email, login) AS account", *spelling, "namesakes", "inline(clues)"
+    keyed = accounts.join(_shared_spellings(accounts), "id").selectExpr(
+        "struct(id, name, email, login) AS account", *_SPELLING, "namesakes", "inline(clues)"
     )
-    lowest = keyed.groupBy(*spelling, *clue).agg(F.min("account").alias("other"), F.count("*").alias("members"))
-    links = lookup(keyed, lowest.where("members > 1"), [*spelling, *clue]).where(
+    keyed = materialize(keyed, "namesake-clues")
+    lowest = keyed.groupBy(*_SPELLING, *_CLUE).agg(F.min("account").alias("other"), F.count("*").alias("members"))
+    return lookup(keyed, lowest.where("members > 1"), [*_SPELLING, *_CLUE]).where(
         f"""account.id != other.id
-            AND NOT coalesce(nullif(account.email, '') = other.email OR nullif(account.login, '') = other.login, false)
+            AND (nullif(account.email, '') = other.email OR nullif(account.login, '') = other.login) IS NOT TRUE
             AND (exact OR levenshtein(account.name, other.name, {NAME_EDITS}) > 0)"""
     )
-    rate = f"if(exact, {SAME_NAME_RATE}D, {SIMILAR_NAME_RATE}D)"
-    # Clues overlap, as colleagues share a domain, a cohort and courses. So each must convince on its own.
-    return (
-        lookup(links, reach, clue)
-        .withColumn("confidence", F.expr(f"{rate} / ({rate} + namesakes * (reach / {others}))"))
-        .where(F.col("confidence") >= min_confidence)
-        .groupBy(F.col("account.id").alias(USER_ID), F.col("other.id").alias("same_as_user_id"))
-        .agg(
-            F.expr("if(any(exact), 'same', 'similar') AS name_match"),
-            F.expr("array_join(sort_array(collect_set(clue)), ',') AS evidence"),
-            F.max("confidence").alias("confidence"),
-        )
+
+
+def likely_same(accounts: DataFrame) -> DataFrame:
+    """Candidate pairs of accounts with their ``name_match``, ``evidence`` and ``confidence``."""
+    others = max(accounts.count() - 1, 1)
+    clues = accounts.selectExpr("inline(clues)").where("detail != ''").groupBy(_CLUE)
+    telling = clues.agg(F.expr(f"(count(*) - 1) / {others} AS chance")).where("chance > 0")
+    pairs = lookup(_agreements(accounts), telling.where(F.col("chance") <= TELLING_SHARE), _CLUE).groupBy(
+        F.col("account.id").alias(USER_ID), F.col("other.id").alias("same_as_user_id"), "exact"
     )
+    # How many accounts are expected to agree this much by chance, and how many because they are the same person's.
+    by_chance = F.max("namesakes")
+    for group in CLUE_GROUPS:
+        by_chance *= F.min(F.when(F.col("clue").isin(*group), F.col("chance")).otherwise(1.0))
+    by_identity = F.when(F.col("exact"), SAME_NAME_RATE).otherwise(SIMILAR_NAME_RATE)
+    return pairs.agg(
+        F.expr("if(exact, 'same', 'similar') AS name_match"),
+        F.expr("array_join(sort_array(collect_set(clue)), ',') AS evidence"),
+        (by_identity / (by_identity + by_chance)).alias("confidence"),
+    ).drop("exact")
 
 
 def match_same_person(spark: SparkSession, input_dir: str, min_confidence: float = 0.5) -> DataFrame:
@@ -97,7 +131,7 @@ def match_same_person(spark: SparkSession, input_dir: str, min_confidence: float
     """
     landing = Landing(spark, input_dir)
     accounts = materialize(describe_accounts(landing["user_list"], landing["user_details"]), "accounts")
-    links = materialize(likely_same(accounts, min_confidence), "account-links")
+    links = materialize(likely_same(accounts).where(F.col("confidence") >= min_confidence), "account-links")
     people = connected_components(links.select(USER_ID, "same_as_user_id"))
     names = people.groupBy("component").agg(F.min("node").alias("person_id"))
     return lookup(lookup(links, people.toDF(USER_ID, "component"), [USER_ID]), names, ["component"]).select(

@@ -1,4 +1,4 @@
-"""Checks on what the LMS delivers, and on what a run asks of it."""
+"""Checks on what the LMS delivers."""
 
 from __future__ import annotations
 
@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.functions.numbers import SKETCH_BITS
-from enrollsync.model import COURSE_ID, ENROLLMENT_KEY, RUN_INTERVAL_MS, USER_ID
+from enrollsync.model import COURSE_ID, ENROLLMENT_KEY, USER_ID
 from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.polls import latest_rows
 from enrollsync.operators.rosters import roster_seats
-from enrollsync.plans.extract import Extract
 from enrollsync.sources.landing import Landing
 from enrollsync.sources.schemas import LIST_FIELDS
 
-# The pause after each detail request that keeps a client within the LMS's rate limit.
-REQUEST_PAUSE_MS = 360
-
 
 def approx_source_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile the text columns of each list per poll, to spot a broken or drifting source before it is synced.
@@ -52,28 +48,10 @@ def roster_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     one_sided = (
         enrolled.unionByName(seats.selectExpr(*ENROLLMENT_KEY, "true AS on_roster"))
         .groupBy(COURSE_ID, USER_ID)
-        .agg(F.expr("CASE WHEN every(on_roster) THEN 'roster' WHEN NOT any(on_roster) THEN 'enrollments' END AS found_in"))
-        .where("found_in IS NOT NULL")
+        .agg(F.expr("any(on_roster) AS seated"), F.expr("any(NOT on_roster) AS enrolled"))
+        .where("seated != enrolled")
+        .withColumn("found_in", F.expr("if(seated, 'roster', 'enrollments')"))
     )
     with_roster = lookup(one_sided, last_polls.toDF(COURSE_ID, "roster_polled_at"), [COURSE_ID])
     with_user = lookup(with_roster, users.select("id", "polled_at").toDF(USER_ID, "user_polled_at"), [USER_ID])
     return with_user.select(COURSE_ID, USER_ID, "found_in", "roster_polled_at", "user_polled_at")
-
-
-def run_request_budget(
-    spark: SparkSession,
-    input_dir: str,
-    state_dir: str | None = None,
-    pause_ms: int = REQUEST_PAUSE_MS,
-    interval_ms: int = RUN_INTERVAL_MS,
-) -> DataFrame:
-    """Work out how many LMS requests the next run needs, and whether their pauses fit between two runs."""
-    extract = Extract.open(spark, input_dir, state_dir)
-    needed = {"course": extract.current_courses, "timeline": extract.assignments, "user": extract.affected_users}
-    requests = union_all(rows.select(F.lit(kind).alias("kind")) for kind, rows in needed.items())
-    return requests.selectExpr(
-        *(f"count_if(kind = '{kind}') AS {kind}_requests" for kind in needed),
-        f"count(*) + {len(LIST_FIELDS)} AS total_requests",
-        f"count(*) * {pause_ms:d} AS pause_ms",
-        f"count(*) * {pause_ms:d} <= {interval_ms:d} AS fits_interval",
-    )

@@ -5,7 +5,8 @@ WITH claims AS (
     GROUP BY ALL
 )
 SELECT *,
-    stored OR (object_type, crm_id, record_key) IN (SELECT (object_type, crm_id, record_key) FROM accepted_results) AS owner,
+    stored OR (object_type, crm_id, record_key)
+        IN (SELECT (object_type, crm_id, record_key) FROM accepted_results) AS owner,
     count(*) OVER (PARTITION BY object_type, crm_id) AS claimants
 FROM claims
 QUALIFY claimants > 1

@@ -1,6 +1,7 @@
 WITH RECURSIVE handles AS (
     SELECT id, unnest(['email', 'login']) AS kind,
-        translate(trim(unnest([email, login]), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS handle
+        translate(trim(unnest([email, login]), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz') AS handle
     FROM (SELECT * FROM user_list WHERE id IS NOT NULL QUALIFY src_ord = max(src_ord) OVER (PARTITION BY id))
 ), spokes AS (
     SELECT id, min(id) OVER (PARTITION BY kind, handle) AS hub FROM handles WHERE handle <> '' QUALIFY id <> hub

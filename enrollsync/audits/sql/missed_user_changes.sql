@@ -4,6 +4,7 @@ WITH checked AS (
     WHERE source = 'user_list'
 )
 SELECT id AS lms_user_id, polled_at, if(is_new, 'new', 'changed') AS kind, updated_ms AS stamp_ms,
-    (SELECT min(l.polled_at) FROM checked l WHERE l.id = c.id AND l.polled_at > c.polled_at AND l.passes) AS recovered_at
+    (SELECT min(l.polled_at) FROM checked l WHERE l.id = c.id AND l.polled_at > c.polled_at
+        AND l.passes) AS recovered_at
 FROM checked c
 WHERE differs AND NOT passes

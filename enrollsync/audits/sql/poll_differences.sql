@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT * FROM list_cells WHERE id IS NOT NULL QUALIFY src_ord = max(src_ord) OVER (PARTITION BY source, polled_at, id)
+    SELECT * FROM list_cells WHERE id IS NOT NULL
+        QUALIFY src_ord = max(src_ord) OVER (PARTITION BY source, polled_at, id)
 ), later AS (
     SELECT source, polled_at, id, column_name, value FROM cells JOIN consecutive_polls USING (source, polled_at)
 ), earlier AS (

@@ -3,7 +3,8 @@ WITH users AS (
     WHERE u.polled_at = (SELECT max(polled_at) FROM user_list) AND id IS NOT NULL
 ), lms AS (
     SELECT 'contacts' AS object_type, CAST(id AS VARCHAR) AS record_key FROM users
-    UNION SELECT 'courses', CAST(id AS VARCHAR) FROM course_list WHERE polled_at = (SELECT max(polled_at) FROM course_list)
+    UNION SELECT 'courses', CAST(id AS VARCHAR) FROM course_list
+        WHERE polled_at = (SELECT max(polled_at) FROM course_list)
     UNION SELECT 'instances', id || ':' || unnest(course_ids) FROM users
 ), crm AS (
     SELECT * FROM merge_id_history

@@ -1,6 +1,7 @@
 WITH standing AS (
     SELECT id, polled_at,
-        [name, code, description, custom_field_3, custom_field_4, custom_field_5, custom_field_6, custom_field_7] AS content
+        [name, code, description, custom_field_3, custom_field_4, custom_field_5, custom_field_6,
+            custom_field_7] AS content
     FROM course_list
     WHERE id IS NOT NULL
     QUALIFY src_ord = max(src_ord) OVER (PARTITION BY id, polled_at) AND list_count(content[4:]) > 0

@@ -6,7 +6,8 @@ WITH labels AS (
     )
 ), pieces AS (
     SELECT *, count(*) OVER (PARTITION BY value) AS size
-    FROM (SELECT DISTINCT value, unnest([substring(label, i, 3) FOR i IN range(1, length(label) - 1)]) AS piece FROM labels)
+    FROM (SELECT DISTINCT value, unnest([substring(label, i, 3) FOR i IN range(1, length(label) - 1)]) AS piece
+        FROM labels)
 )
 SELECT a.value AS value_a, b.value AS value_b, count(*) / (a.size + b.size - count(*)) AS similarity
 FROM pieces a JOIN pieces b ON a.piece = b.piece AND a.value < b.value

@@ -37,7 +37,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             value_type, *_ = get_args(types[name]) or (types[name],)
             hint = None if parameter.default is None else "default: %(default)s"
             parser.add_argument(f"--{name.replace('_', '-')}", type=value_type, default=parameter.default, help=hint)
-    parser.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder instead of showing it")
+    parser.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -21,8 +21,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._system.getFileStatus(self._path).isDirectory()
+    def file_size(self) -> int | None:
+        """The size in bytes, or None for a folder."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        status = self._system.getFileStatus(self._path)
+        return None if status.isDirectory() else status.getLen()
 
     def has_child(self, name: str) -> bool:
         return self._system.exists(self._to_hadoop(self._path, name))
@@ -49,6 +53,11 @@ class Location:
         """Remove a scratch folder that this application has just made, once the application ends."""
         self._system.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        """Remove a folder ahead of time that :meth:`discard_on_exit` has marked. Any other is left alone."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
+
 
 class Journal:
     """A folder of consecutively numbered JSON entries, of which the newest counts."""

@@ -35,6 +35,11 @@ def parse_complete(text: Column | str, schema: str) -> Column:
     )[0]
 
 
+def with_field_present(parsed: Column, field: str) -> Column:
+    """The parsed struct if its field is not null, and otherwise null. The text is still parsed only once."""
+    return F.get(F.filter(F.array(parsed), lambda value: value[field].isNotNull()), 0)
+
+
 def is_object(element: Column) -> Column:
     """Whether an element of a parsed ``array<string>`` is a JSON object."""
     return F.coalesce(element.startswith("{"), F.lit(False))

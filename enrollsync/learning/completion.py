@@ -31,8 +31,8 @@ def first_week_features(enrollments: DataFrame, course_details: DataFrame, unit_
     """
     units = materialize(rosters.course_units(course_details), "course-units")
     dated = rosters.user_events(unit_timeline).where("event_time IS NOT NULL")
-    events = dated.selectExpr("unit_id", USER_ID, "lower(event_type) AS kind", "unix_micros(event_time) AS at").distinct()
-    in_course = materialize(rosters.activity_by_course(events, units, enrollments), "course-events")
+    events = dated.selectExpr("unit_id", USER_ID, "lower(event_type) AS kind", "unix_micros(event_time) AS at")
+    in_course = materialize(rosters.activity_by_course(events.distinct(), units, enrollments), "course-events")
     starts = in_course.groupBy(ENROLLMENT_KEY).agg(F.min("at").alias("start"))
     early = lookup(in_course, starts, ENROLLMENT_KEY).where(f"at - start <= {EARLY_DAYS * DAY_MICROS}")
     counts = {
@@ -58,7 +58,7 @@ def _score_fold(examples: DataFrame, distinct: DataFrame, fold: int) -> DataFram
     own, others = examples.where(F.col("fold") == fold), distinct.where(F.col("fold") != fold)
     if others.isEmpty():
         return own.withColumn("probability", F.lit(0.5))
-    training = others.select(array_to_vector("features").alias("features"), F.expr("double(completed) AS label"), "count")
+    training = others.withColumns({"features": array_to_vector("features"), "label": F.expr("double(completed)")})
     model = LogisticRegression(weightCol="count", family="binomial", regParam=1e-3, maxIter=15).fit(training)
     scored = model.transform(own.withColumn("features", array_to_vector("features")))
     return scored.withColumn("probability", vector_to_array("probability")[1])
@@ -73,7 +73,8 @@ def predict_completion(spark: SparkSession, input_dir: str) -> DataFrame:
     labelled = learner_enrollments(landing["user_details"]).select(
         *ENROLLMENT_KEY, fold_of(USER_ID), F.expr(IS_COMPLETED).alias("completed")
     )
-    examples = materialize(first_week_features(labelled, landing["course_details"], landing["unit_timeline"]), "examples")
+    described = first_week_features(labelled, landing["course_details"], landing["unit_timeline"])
+    examples = materialize(described, "examples")
     # The features are small counts, so most examples repeat and can be trained on as one with a weight.
     distinct = materialize(examples.groupBy("fold", "completed", "features").count(), "distinct-examples")
     scored = concurrently(spark, *(partial(_score_fold, examples, distinct, fold) for fold in range(FOLDS)))

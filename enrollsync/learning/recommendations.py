@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.model import COURSE_ID, ENROLLMENT_KEY, USER_ID
 from enrollsync.operators.enrollments import learner_enrollments
-from enrollsync.operators.keyed import lookup, top_per_key, union_all, with_ordinal
+from enrollsync.operators.keyed import lookup, top_per_key, union_all, with_ordinal, with_rank
 from enrollsync.operators.similarity import top_companions
 from enrollsync.session import concurrently, materialize
 from enrollsync.sources.landing import Landing
@@ -55,9 +55,8 @@ def recommend(pairs: DataFrame, top: int) -> DataFrame:
 
 def with_held_out(pairs: DataFrame) -> DataFrame:
     """Mark as ``hidden`` one course of each user with at least three, picked by the user's id."""
-    by_course = Window.partitionBy(USER_ID).orderBy(COURSE_ID)
-    courses = F.count("*").over(Window.partitionBy(USER_ID))
-    return pairs.withColumn("hidden", (courses >= 3) & (F.row_number().over(by_course) - 1 == F.pmod(USER_ID, courses)))
+    hidden = f"group_size >= 3 AND rank - 1 = pmod({USER_ID}, group_size) AS hidden"
+    return with_rank(pairs, [USER_ID], [COURSE_ID]).selectExpr(*ENROLLMENT_KEY, hidden)
 
 
 def recommend_courses(spark: SparkSession, input_dir: str, top: int = 10) -> DataFrame:
@@ -66,7 +65,7 @@ def recommend_courses(spark: SparkSession, input_dir: str, top: int = 10) -> Dat
     One course per learner is hidden from the model, and ``hit`` tells where it was found again.
     """
     enrolled = learner_enrollments(Landing(spark, input_dir)["user_details"]).select(ENROLLMENT_KEY)
-    pairs = materialize(with_held_out(enrolled), "learner-courses")
+    pairs = materialize(with_held_out(materialize(enrolled, "learner-courses")), "held-out")
     offers = recommend(pairs.where("NOT hidden").drop("hidden"), top)
     return offers.join(pairs.where("hidden"), ENROLLMENT_KEY, "left").selectExpr(
         USER_ID, "rank", COURSE_ID, "score", "hidden IS NOT NULL AS hit"

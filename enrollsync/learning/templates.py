@@ -23,8 +23,10 @@ DESCRIPTION_WEIGHT = 0.2
 
 def _terms(courses: DataFrame) -> DataFrame:
     """Each course's distinct terms: the words and word pairs of its name, and the words of its description."""
-    words = {name: rf"regexp_extract_all(lower(coalesce({name}, '')), r'[\p{{L}}\p{{N}}]+', 0)" for name in ("name", "description")}
-    split = courses.withColumns({name: F.expr(found) for name, found in words.items()})
+    texts = ["name", "description"]
+    split = courses.fillna("", texts).withColumns(
+        {text: F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0) for text in texts}
+    )
     pairs = "transform(name, (word, place) -> concat_ws(' ', word, get(name, place + 1)))"
     by_field = split.selectExpr(
         COURSE_ID,
@@ -62,7 +64,8 @@ def suggest_templates(courses: DataFrame) -> DataFrame:
         F.expr("max(score) / (sum(score) + 0.5D) AS confidence"),
     )
     commonest = top_per_key(_count_in_other_folds(courses, []), ["fold"], [F.desc("count"), "suggested_code"], 1)
-    return lookup(courses.join(best, COURSE_ID, "left"), commonest, ["fold"], "left").selectExpr(
+    # There is one commonest template per fold, so five rows are broadcast.
+    return courses.join(best, COURSE_ID, "left").join(F.broadcast(commonest), "fold", "left").selectExpr(
         COURSE_ID,
         "fold",
         "known_code",

@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.operators.keyed import lookup, union_all
+from enrollsync.operators.keyed import BLOCK_ROWS, lookup, union_all
 from enrollsync.session import materialize
 
-BLOCK_ROWS = 200_000
-
 
 def first_come_matching(pairs: DataFrame, left: str, right: str, order: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The pairs that are accepted if each, in ``order``, needs both its values to be still unclaimed.

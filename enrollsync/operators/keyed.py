@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from enrollsync.session import materialize
 
+# The most rows of one group that a single task is given.
+BLOCK_ROWS = 200_000
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -86,6 +89,22 @@ def with_ordinal(rows: DataFrame, order: Sequence[Column | str], name: str) -> D
     return numbered.withColumn(name, F.col(name) + shift).drop("range_no")
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add each row's ``rank`` within its key, from 1 by a unique ``order``, and the key's ``group_size``.
+
+    A window does this if no key has more than ``block_rows`` rows. Otherwise all rows are numbered in ranges,
+    which cut through large keys.
+    """
+    if rows.groupBy(*keys).count().where(F.col("count") > block_rows).isEmpty():
+        group = Window.partitionBy(*keys)
+        rank = F.row_number().over(group.orderBy(*order))
+        return rows.withColumns({"rank": rank, "group_size": F.count("*").over(group)})
+    numbered = with_ordinal(rows, [*keys, *order], "ordinal")
+    groups = numbered.groupBy(*keys).agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("group_size"))
+    placed = lookup(numbered, groups, keys)
+    return placed.selectExpr(*rows.columns, "int(ordinal - first_ordinal + 1) AS rank", "group_size")
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str, band_bits: int = 12) -> DataFrame:
     """``median`` of a key's non-null integers; the mean of the middle two for an even count.
 

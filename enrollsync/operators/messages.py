@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrollsync.functions.json_text import compact_json
-from enrollsync.model import COURSES, INSTANCES, RECORD, Entity
-from enrollsync.operators.keyed import lookup
+from enrollsync.model import COURSES, INSTANCES, Entity
 
 MESSAGE_COLUMNS = ["object_type", "action", "record_key", "payload"]
 
@@ -20,12 +17,6 @@ ROUTE = ["object_type", "action"]
 TEMPLATE_OBJECTS = (COURSES.object_type, INSTANCES.object_type)
 
 
-def record_payload(crm_id: Column | str, properties: Column | str) -> Column:
-    """``{"id":7,"properties":{...}}`` around rendered properties; a null id is left out, as for a create."""
-    id_field = F.concat(F.lit('"id":'), F.call_function("string", crm_id), F.lit(","))
-    return F.concat_ws("", F.lit("{"), id_field, F.lit('"properties":'), properties, F.lit("}"))
-
-
 def as_records(staged: DataFrame, entity: Entity) -> DataFrame:
     """Staged rows as ``object_type``, ``record_key``, the key columns and the JSON of their ``properties``."""
     return staged.select(*entity.record_columns(), *entity.keys, compact_json(*entity.properties).alias("properties"))
@@ -46,18 +37,27 @@ def to_update(staged: DataFrame, histories: DataFrame, entity: Entity) -> DataFr
     return staged.join(entity.history(histories), list(entity.keys))
 
 
-def record_messages(records: DataFrame) -> DataFrame:
+def with_action(records: DataFrame) -> DataFrame:
     """An update for each record with a ``crm_id`` and a create for each other. Values are not compared."""
-    return records.withColumns(
-        {"action": F.expr("if(crm_id IS NULL, 'create', 'update')"), "payload": record_payload("crm_id", "properties")}
-    ).drop("properties")
+    return records.withColumn("action", F.expr("if(crm_id IS NULL, 'create', 'update')"))
+
 
+def with_retries(actions: DataFrame) -> DataFrame:
+    """Put a retry beside each create that has an ``existing_id``, and address all retries to that id."""
+    both = F.expr("explode(if(action = 'create' AND existing_id IS NOT NULL, array(action, 'retry'), array(action)))")
+    target = F.expr("if(action = 'retry', existing_id, crm_id)")
+    return actions.withColumn("action", both).withColumn("crm_id", target).drop("existing_id")
 
-def retry_messages(records: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """For each create that the CRM refused as a duplicate, an update of the record that it has."""
-    clashing = records.where("crm_id IS NULL").drop("crm_id").join(conflicts, RECORD)
-    retries = clashing.withColumns({"action": F.lit("retry"), "payload": record_payload("existing_id", "properties")})
-    return retries.withColumnRenamed("existing_id", "crm_id").drop("properties")
+
+def with_payload(actions: DataFrame) -> DataFrame:
+    """Wrap ``properties`` as ``{"id":7,"properties":{...}}``. A null ``crm_id`` is left out, as for a create."""
+    payload = F.expr("""concat_ws('', '{', '"id":' || crm_id || ',', '"properties":', properties, '}')""")
+    return actions.withColumn("payload", payload).drop("properties")
+
+
+def record_messages(records: DataFrame) -> DataFrame:
+    """The creates and updates of records that have ``properties`` and a ``crm_id``."""
+    return with_payload(with_action(records))
 
 
 def link_messages(edges: DataFrame) -> DataFrame:
@@ -111,7 +111,9 @@ def pack(messages: DataFrame, batch_size: int, requests_per_bucket: int = 50) ->
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     buckets = messages.groupBy(ROUTE).agg(F.ceil(F.count("*") / (batch_size * requests_per_bucket)).alias("buckets"))
-    spread = lookup(messages, buckets, ROUTE).withColumn("bucket", F.pmod(F.xxhash64("record_key"), "buckets"))
+    # There is one row per route, a few dozen at most.
+    sized = messages.join(F.broadcast(buckets), ROUTE)
+    spread = sized.withColumn("bucket", F.pmod(F.xxhash64("record_key"), "buckets"))
     place = F.row_number().over(Window.partitionBy(*ROUTE, "bucket").orderBy("record_key")) - 1
     return spread.withColumn("place", place).selectExpr(
         *ROUTE,
@@ -148,7 +150,7 @@ def result_messages(result: DataFrame, entity: Entity, id_column: str | None) ->
         raise ValueError(f"the result has no column {id_column!r}; it has {result.columns}")
     properties = compact_json(*(_column(name) for name in result.columns if name != id_column))
     crm_id = (F.lit(None) if id_column is None else _column(id_column)).cast("bigint")
-    keys: Sequence[str] = [key for key in entity.keys if key in result.columns]
+    keys = [key for key in entity.keys if key in result.columns]
     records = result.select(
         F.lit(entity.object_type).alias("object_type"),
         (F.concat_ws(":", *keys) if len(keys) == len(entity.keys) else F.expr("string(NULL)")).alias("record_key"),

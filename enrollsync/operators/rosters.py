@@ -18,11 +18,6 @@ IS_DATED_EVENT = "user_id IS NOT NULL AND event_time IS NOT NULL"
 WIDELY_SHARED = 64
 
 
-def of_courses(rows: DataFrame, courses: DataFrame) -> DataFrame:
-    """The rows whose course is one of ``courses``."""
-    return lookup(rows, courses.select(COURSE_ID), [COURSE_ID], "left_semi")
-
-
 def roster_seats(course_details: DataFrame) -> DataFrame:
     """Course, user and ``polled_at`` of each roster entry, repeats included."""
     seats = course_details.selectExpr(f"id AS {COURSE_ID}", f"explode(users.id) AS {USER_ID}", "polled_at")

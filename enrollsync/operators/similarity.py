@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.operators.keyed import lookup, top_per_key, union_all
+from enrollsync.operators.keyed import computed_once, lookup, top_per_key, union_all
 from enrollsync.session import materialize
 
 # Keeps floating-point error in a bound such as 0.8 * 15 from excluding a true pair.
@@ -14,6 +14,9 @@ _SLACK = 1e-9
 # A member of more items than this is never expanded into pairs of its items.
 BUSY_MEMBER = 64
 
+# Busy members are handled in tiers, each with this many times more items than the one below.
+TIER_FACTOR = 16
+
 
 def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     """All pairs of ``item`` whose sets of ``pieces`` have a Jaccard ``similarity`` of at least ``threshold``.
@@ -49,9 +52,9 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     )
     for side in ("a", "b"):
         candidates = lookup(candidates, ordered.toDF(side, f"pieces_{side}"), [side])
-    overlap = "size(array_intersect(pieces_a, pieces_b))"
-    pairs = candidates.selectExpr("a", "b", f"explode(array({overlap})) AS shared", "size(pieces_a) + size(pieces_b) AS both")
-    pairs = pairs.selectExpr("a", "b", "shared / (both - shared) AS similarity").where(F.col("similarity") >= threshold)
+    compared = computed_once(candidates, "shared", F.size(F.array_intersect("pieces_a", "pieces_b")))
+    scored = compared.selectExpr("a", "b", "shared / (size(pieces_a) + size(pieces_b) - shared) AS similarity")
+    pairs = scored.where(F.col("similarity") >= threshold)
 
     members = lookup(keyed, sets, ["pieces"]).select("set_id", "item")
     for side in ("a", "b"):
@@ -68,46 +71,60 @@ def top_companions(memberships: DataFrame, count: int, busy_member: int = BUSY_M
     is exact, and every member counts.
 
     An ordinary member adds at most ``busy_member`` tallies per membership, which are summed before the
-    shuffle. What busy members add comes from :func:`_busy_overlaps`, which never pairs their items.
+    shuffle. Busy members are counted by :class:`_Tier`, which does not pair their items.
     """
-    loads = memberships.groupBy("member").count()
-    busy = materialize(loads.where(F.col("count") > busy_member).select("member"), "busy-members")
-    baskets = lookup(memberships, busy, ["member"], "left_anti").groupBy("member").agg(F.collect_list("item").alias("items"))
+    loads = memberships.groupBy("member").count().where(F.col("count") > busy_member)
+    level = F.floor(F.log(float(TIER_FACTOR), F.col("count") / max(busy_member, 1)))
+    busy = materialize(loads.select("member", level.alias("level")), "busy-members")
+    tiers: list[_Tier] = []
+    for (number,) in sorted(busy.select("level").distinct().collect(), reverse=True):
+        tiers.append(_Tier(lookup(memberships, busy.where(F.col("level") >= number), ["member"]), number, list(tiers)))
+
+    ordinary = lookup(memberships, busy, ["member"], "left_anti") if tiers else memberships
+    baskets = ordinary.groupBy("member").agg(F.collect_list("item").alias("items"))
     tallies = baskets.selectExpr("items", "explode(items) AS item").selectExpr("item", "explode(items) AS other")
     shared = tallies.where("item != other").groupBy("item", "other").agg(F.count("*").alias("shared"))
-    if not busy.isEmpty():
-        shared = _add_busy_members(shared, lookup(memberships, busy, ["member"], "left_semi"), count)
+    if tiers:
+        # A pair is counted in full by the lowest tier in which it has a common member, and too low by others.
+        found = union_all([_with_busier_members(shared, tiers), *(tier.best_pairs(count) for tier in tiers)])
+        shared = found.groupBy("item", "other").agg(F.max("shared").alias("shared"))
     return top_per_key(shared, ["item"], [F.desc("shared"), "other"], count)
 
 
-def _busy_overlaps(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sort items into kinds by which busy members they have, and count the members that two kinds share.
+class _Tier:
+    """The busy members of one order of magnitude.
 
-    One member of a million items makes a single kind. A kind is identified by two independent 64-bit
-    digests of its members, and named by its lowest item.
+    Items that have the same members in this tier and all ``busier`` ones are interchangeable here, and form a
+    *kind* that its lowest item stands for. Only kinds are paired: a lone member of a million items makes one.
     """
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "member")).alias(f"digest_{seed}") for seed in (1, 2)]
-    signed = memberships.groupBy("item").agg(*digests)
-    names = signed.groupBy("digest_1", "digest_2").agg(F.min("item").alias("kind"))
-    kinds = materialize(lookup(signed, names, ["digest_1", "digest_2"]).select("item", "kind"), "item-kinds")
-    members = lookup(memberships, kinds.where("item = kind"), ["item"]).select("member", "kind")
-    meetings = members.join(members.toDF("member", "other_kind"), "member")
-    return kinds, materialize(meetings.groupBy("kind", "other_kind").agg(F.count("*").alias("busy_shared")), "overlaps")
-
-
-def _add_busy_members(shared: DataFrame, memberships: DataFrame, count: int) -> DataFrame:
-    """Complete the counts of ordinary members, and add the best pairs that have only busy members in common.
 
-    Items of one kind are interchangeable for the latter, so only the lowest few of each kind can rank.
-    """
-    kinds, overlaps = _busy_overlaps(memberships)
-    other_kinds = kinds.toDF("other", "other_kind")
-    of_kind = lookup(lookup(shared, kinds, ["item"], "left"), other_kinds, ["other"], "left")
-    completed = lookup(of_kind, overlaps, ["kind", "other_kind"], "left").selectExpr(
-        "item", "other", "shared + coalesce(busy_shared, 0) AS shared"
-    )
-    # One more than asked for, because an item may find itself among them.
-    leaders = top_per_key(other_kinds, ["other_kind"], ["other"], count + 1).drop("rank")
-    best = top_per_key(lookup(overlaps, leaders, ["other_kind"]), ["kind"], [F.desc("busy_shared"), "other"], count + 1)
-    busy_only = lookup(kinds, best, ["kind"]).where("item != other").selectExpr("item", "other", "busy_shared AS shared")
-    return union_all([completed, busy_only]).groupBy("item", "other").agg(F.max("shared").alias("shared"))
+    def __init__(self, memberships: DataFrame, level: int, busier: list[_Tier]) -> None:
+        self._busier = busier
+        # Two independent 64-bit digests identify a set of members without collecting it.
+        digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)}
+        signed = memberships.groupBy("item").agg(*(digest.alias(name) for name, digest in digests.items()))
+        names = signed.groupBy(*digests).agg(F.min("item").alias("kind"))
+        self.kinds = materialize(lookup(signed, names, list(digests)).select("item", "kind"), "item-kinds")
+        own = lookup(memberships.where(F.col("level") == level), self.kinds.where("item = kind"), ["item"])
+        meetings = own.select("member", "kind").join(own.selectExpr("member", "kind AS other_kind"), "member")
+        self.overlaps = materialize(meetings.groupBy("kind", "other_kind").count(), "kind-overlaps")
+
+    def best_pairs(self, count: int) -> DataFrame:
+        """Each item's best companions by this tier and the busier ones; only a kind's lowest items can be such."""
+        totals = _with_busier_members(self.overlaps.toDF("item", "other", "shared"), self._busier)
+        # One more than asked for, because an item may find itself among them.
+        leaders = top_per_key(self.kinds.toDF("other", "other_kind"), ["other_kind"], ["other"], count + 1)
+        offers = lookup(totals.toDF("kind", "other_kind", "shared"), leaders.drop("rank"), ["other_kind"])
+        best = top_per_key(offers, ["kind"], [F.desc("shared"), "other"], count + 1)
+        return lookup(self.kinds, best, ["kind"]).where("item != other").select("item", "other", "shared")
+
+
+def _with_busier_members(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
+    """Add to the ``shared`` count of each pair the members that it has in common in the tiers."""
+    for tier in tiers:
+        one_end = lookup(pairs, tier.kinds, ["item"], "left")
+        both_ends = lookup(one_end, tier.kinds.toDF("other", "other_kind"), ["other"], "left")
+        pairs = lookup(both_ends, tier.overlaps, ["kind", "other_kind"], "left").selectExpr(
+            "item", "other", "shared + coalesce(count, 0) AS shared"
+        )
+    return pairs

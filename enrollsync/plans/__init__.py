@@ -1,5 +1,6 @@
 """Batch jobs of the sync: they read landed tables, apply the operators and write the results."""
 
+from enrollsync.plans.fetching import detail_requests, refetch_list, run_request_budget
 from enrollsync.plans.ingest import (
     classify_responses,
     compact_timeline,
@@ -9,7 +10,6 @@ from enrollsync.plans.ingest import (
     ingest_user_details,
     ingest_user_list,
     load_json_lines,
-    refetch_list,
 )
 from enrollsync.plans.inspection import (
     affected_users,
@@ -56,7 +56,7 @@ from enrollsync.plans.staging import (
     stage_courses,
     stage_instances,
 )
-from enrollsync.plans.sync import sync_initial_load, sync_next_run, sync_resume, sync_run
+from enrollsync.plans.sync import sync_from_responses, sync_initial_load, sync_next_run, sync_resume, sync_run
 from enrollsync.plans.templates import (
     discover_templates,
     publish_template_options,
@@ -79,6 +79,7 @@ __all__ = [
     "courses_to_create",
     "courses_to_update",
     "current_enrollments",
+    "detail_requests",
     "discover_templates",
     "flatten_enrollments",
     "harvest_crm_ids",
@@ -103,6 +104,7 @@ __all__ = [
     "resolve_course_templates",
     "retry_conflicts",
     "roster_user_ids",
+    "run_request_budget",
     "scan_course_details",
     "scan_unit_timeline",
     "scan_user_details",
@@ -116,6 +118,7 @@ __all__ = [
     "sync_associations",
     "sync_contacts",
     "sync_courses",
+    "sync_from_responses",
     "sync_initial_load",
     "sync_instances",
     "sync_next_run",

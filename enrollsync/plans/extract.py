@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsync.model import CONTACTS, COURSE_ID, COURSES, DEFAULT_RUN, USER_ID, Entity, Run
+from enrollsync.model import CONTACTS, COURSE_ID, COURSES, DEFAULT_RUN, ENTITIES, USER_ID, Entity, Run
 from enrollsync.operators import contacts, courses, enrollments, rosters, templates
 from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.quarantine import accepted
-from enrollsync.session import built_once, materialize
+from enrollsync.session import built_once, concurrently, materialize
 from enrollsync.sinks.state import SyncState
 from enrollsync.sources.landing import Landing
 
@@ -54,7 +55,8 @@ class Extract:
     @built_once
     def course_details(self) -> DataFrame:
         """The detail rows of the staged courses."""
-        return lookup(self.lms["course_details"], accepted(self.due_courses).select("id").distinct(), ["id"], "left_semi")
+        staged_ids = accepted(self.due_courses).select("id").distinct()
+        return lookup(self.lms["course_details"], staged_ids, ["id"], "left_semi")
 
     @built_once
     def assignments(self) -> DataFrame:
@@ -90,6 +92,11 @@ class Extract:
             return courses.build_courses(resolved, self.run.start_ms)
         return enrollments.build_instances(self.enrollments, self.submitters)
 
+    def all_records(self) -> dict[Entity, DataFrame]:
+        """The rows of all three staging tables. What they need is prepared side by side."""
+        prepared = concurrently(self.state.output.spark, *(partial(self.records, entity) for entity in ENTITIES))
+        return dict(zip(ENTITIES, prepared))
+
     def refusals(self, entity: Entity) -> DataFrame:
         """The source records that were meant for the entity's staging table and cannot be converted."""
         if entity == CONTACTS:

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from enrollsync.functions.dates import utc_day
 from enrollsync.functions.numbers import floor_div
@@ -19,7 +20,9 @@ from enrollsync.sinks.tables import Output
 from enrollsync.sources import responses
 from enrollsync.sources.json_lines import read_json_lines
 from enrollsync.sources.landing import Landing
-from enrollsync.sources.schemas import COURSE_FIELDS, ENROLLMENT_FIELDS, USER_DETAIL_FIELDS, USER_FIELDS
+from enrollsync.sources.schemas import COURSE_FIELDS, ENROLLMENT_FIELDS, LANDED, USER_DETAIL_FIELDS, USER_FIELDS
+
+_LIST_ORDER = ["request_ord", "position"]
 
 
 def _with_quarantine(output: Output, name: str, refusals: DataFrame, write: Callable[[], DataFrame]) -> DataFrame:
@@ -37,37 +40,42 @@ def _upsert_details(output: Output, name: str, details: DataFrame, key: str) ->
     return table.read()
 
 
+def parse_responses(raw: DataFrame, output: Output) -> dict[str, DataFrame]:
+    """The five LMS tables that the sync reads, out of raw responses. What is broken goes to the quarantine."""
+    parsers = {
+        "user_list": responses.list_records(raw, responses.USER_LIST, USER_FIELDS),
+        "course_list": responses.list_records(raw, responses.COURSE_LIST, COURSE_FIELDS),
+        "unit_timeline": responses.timeline_events(raw),
+        "user_details": responses.user_details(raw).withColumnRenamed(USER_ID, "id"),
+        "course_details": responses.course_details(raw).withColumnRenamed(COURSE_ID, "id"),
+    }
+
+    def as_landed(name: str) -> DataFrame:
+        parsed = materialize(parsers[name], name)
+        if "usable" in parsed.columns:
+            rows, refusals, order = responses.usable_details(parsed), responses.refused_details(parsed), ["request_ord"]
+        else:
+            rows, refusals, order = accepted(parsed), responses.refused_elements(parsed), _LIST_ORDER
+        output.quarantine(f"raw_{name}").replace(refusals)
+        columns = StructType.fromDDL(LANDED[name]).names
+        numbered = with_ordinal(rows, order, "src_ord") if "src_ord" in columns else rows
+        return numbered.withColumnRenamed("requested_at", "polled_at").select(columns)
+
+    return dict(zip(parsers, concurrently(output.spark, *(partial(as_landed, name) for name in parsers))))
+
+
 def classify_responses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rate each raw LMS response by the words in it and by its shape, which shows good bodies that sound bad."""
     classified = responses.classify(Landing(spark, input_dir)["lms_responses"])
     return classified.select("request_ord", "endpoint", "verdict", "usable").distinct()
 
 
-def refetch_list(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the LMS requests that still fail after their retries. A record that is gone needs no new request."""
-    classified = responses.classify(Landing(spark, input_dir)["lms_responses"]).where("endpoint != 'other'")
-    attempts = classified.selectExpr(
-        "url", "endpoint", "request_ord", "requested_at", "status_code", "usable", "usable OR verdict = 'empty' AS settled"
-    )
-    attempts = materialize(attempts.distinct(), "attempts")
-    per_url = attempts.groupBy("url").agg(
-        F.expr("max(if(settled, request_ord, NULL)) AS last_settled"), F.bool_or("usable").alias("ever_usable")
-    )
-    failing = lookup(attempts.where("NOT settled"), per_url, ["url"]).where("coalesce(request_ord > last_settled, true)")
-    return failing.groupBy("url", "endpoint").agg(
-        F.count("*").alias("failures"),
-        F.min_by("requested_at", "request_ord").alias("failing_since"),
-        F.max_by("status_code", "request_ord").alias("last_status"),
-        F.bool_or("ever_usable").alias("ever_usable"),
-    )
-
-
 def ingest_user_list(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the raw user-list responses into the table ``users``, keeping each user's place in the list."""
     output = Output(spark, output_dir)
     raw = Landing(spark, input_dir)["lms_responses"]
     parsed = materialize(responses.list_records(raw, responses.USER_LIST, USER_FIELDS), "users")
-    users = accepted(parsed).select("request_ord", "position", "id", *USER_FIELDS)
+    users = accepted(parsed).select(*_LIST_ORDER, "id", *USER_FIELDS)
     return _with_quarantine(
         output, "users", responses.refused_elements(parsed), lambda: output.table("users").replace(users)
     )
@@ -83,18 +91,18 @@ def ingest_course_list(spark: SparkSession, input_dir: str, output_dir: str | No
     parsed = materialize(responses.list_records(raw, responses.COURSE_LIST, COURSE_FIELDS), "courses")
 
     def write() -> DataFrame:
-        ordered = with_ordinal(accepted(parsed), ["request_ord", "position"], "list_ord")
-        return output.table("courses").replace(ordered.select("request_ord", "position", "list_ord", "id", *COURSE_FIELDS))
+        ordered = with_ordinal(accepted(parsed), _LIST_ORDER, "list_ord")
+        return output.table("courses").replace(ordered.select(*_LIST_ORDER, "list_ord", "id", *COURSE_FIELDS))
 
     return _with_quarantine(output, "courses", responses.refused_elements(parsed), write)
 
 
 def ingest_course_details(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert raw course-detail responses into the table ``course_details``, and list its units and rosters."""
+    """Upsert raw course-detail responses into ``latest_course_details``, and list its units and rosters."""
     parsed = responses.course_details(Landing(spark, input_dir)["lms_responses"])
-    details = _upsert_details(Output(spark, output_dir), "course_details", parsed, COURSE_ID)
+    details = _upsert_details(Output(spark, output_dir), "latest_course_details", parsed, COURSE_ID)
     users = "transform(users, seat -> named_struct('id', seat.id, 'type', string(NULL)))"
-    lists = details.selectExpr(COURSE_ID, "request_ord", f"explode(map('unit', units, 'user', {users})) AS (kind, members)")
+    lists = details.selectExpr("*", f"explode(map('unit', units, 'user', {users})) AS (kind, members)")
     members = lists.selectExpr("*", "posexplode(members) AS (position, member)").where("member.id IS NOT NULL")
     return members.selectExpr(
         COURSE_ID, "kind", "position", "member.id AS member_id", "member.type AS unit_type", "request_ord"
@@ -102,9 +110,9 @@ def ingest_course_details(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def ingest_user_details(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert raw user-detail responses into the table ``user_details``, and list its enrollments."""
+    """Upsert raw user-detail responses into ``latest_user_details``, and list its enrollments."""
     parsed = responses.user_details(Landing(spark, input_dir)["lms_responses"])
-    details = _upsert_details(Output(spark, output_dir), "user_details", parsed, USER_ID)
+    details = _upsert_details(Output(spark, output_dir), "latest_user_details", parsed, USER_ID)
     enrolled = details.selectExpr("*", "posexplode(courses) AS (position, course)").where("course IS NOT NULL")
     return enrolled.selectExpr(
         USER_ID,
@@ -164,8 +172,14 @@ def compact_timeline(spark: SparkSession, input_dir: str, output_dir: str | None
 def load_json_lines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "user_details"
 ) -> DataFrame:
-    """Load the JSON Lines files below ``input_dir`` as a typed landed ``table``, and set broken lines aside."""
+    """Load the JSON Lines files below ``input_dir`` as a typed landed ``table``, and set broken lines aside.
+
+    Batch jobs can read the table from ``output_dir`` like one that landed as Parquet.
+    """
+    if table not in LANDED:
+        raise ValueError(f"unknown table {table!r}; expected one of {list(LANDED)}")
     output = Output(spark, output_dir)
     lines = materialize(read_json_lines(spark, input_dir, table), "json-lines")
     broken = lines.where("reason IS NOT NULL").select("file", "reason", "raw")
-    return _with_quarantine(output, table, broken, lambda: output.table(table).replace(accepted(lines).drop("file", "raw")))
+    typed = accepted(lines).drop("file", "raw")
+    return _with_quarantine(output, table, broken, lambda: output.table(table).replace(typed))

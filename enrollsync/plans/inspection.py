@@ -42,8 +42,9 @@ def parse_free_text_dates(spark: SparkSession, input_dir: str, zone: str = DEFAU
     is_refused = F.when(local, wall_time("text", allow_offset=False).isNull()).otherwise(
         (F.col("text") != "") & epoch_ms(F.col("text")).isNull()
     )
-    refused = texts.where(F.isnotnull("text") & is_refused).withColumns({"anchor": utc_day("polled_at"), "local": local})
-    return read_free_dates(refused, zone).drop("polled_at", "anchor", "local")
+    refused = texts.where(F.isnotnull("text") & is_refused)
+    anchored = refused.withColumns({"anchor": utc_day("polled_at"), "local": local})
+    return read_free_dates(anchored, zone).drop("polled_at", "anchor", "local")
 
 
 def select_changed_users(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:

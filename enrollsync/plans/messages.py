@@ -29,11 +29,8 @@ def routed_records(staged: DataFrame, histories: DataFrame, entity: Entity) -> D
 
 def all_routed_records(extract: Extract) -> DataFrame:
     """The routed records of all three entities."""
-
-    def of(entity: Entity) -> DataFrame:
-        return routed_records(extract.records(entity), extract.state.histories, entity)
-
-    return union_all(concurrently(extract.state.output.spark, *(partial(of, entity) for entity in ENTITIES)))
+    histories = extract.state.histories
+    return union_all(routed_records(staged, histories, entity) for entity, staged in extract.all_records().items())
 
 
 def _sync_entity(entity: Entity, extract: Extract, outbox: Outbox) -> DataFrame:
@@ -98,14 +95,19 @@ def batch_outbox(
 ) -> DataFrame:
     """Pack a run's creates, updates and links into batch requests of at most ``batch_size`` messages.
 
-    The request bodies go to the outbox section ``requests``. The result says where each message went.
+    If a full sync has sealed this run's outbox, its messages are packed. Otherwise they are worked out from
+    the state as it is. The request bodies go to the section ``requests``; the result says where each message went.
     """
-    extract = Extract.open(spark, input_dir, state_dir, run)
-    unpacked = union_all(
-        [messages.record_messages(all_routed_records(extract)), messages.link_messages(edges(extract.state.histories))]
-    )
-    packed = messages.pack(materialize(unpacked.select(messages.MESSAGE_COLUMNS), "messages"), batch_size)
-    Outbox(spark, outbox_dir, run).write("requests", messages.request_bodies(packed))
+    outbox = Outbox(spark, outbox_dir, run)
+    if outbox.is_sealed():
+        unpacked = outbox.read().where("action != 'add_option'")
+    else:
+        extract = Extract.open(spark, input_dir, state_dir, run)
+        links = messages.link_messages(edges(extract.state.histories))
+        rendered = union_all([messages.record_messages(all_routed_records(extract)), links])
+        unpacked = materialize(rendered.select(messages.MESSAGE_COLUMNS), "messages")
+    packed = messages.pack(unpacked, batch_size)
+    outbox.write("requests", messages.request_bodies(packed))
     return packed.drop("bucket")
 
 

@@ -50,9 +50,8 @@ class IdMerge:
     def save(self, draft: Output) -> DataFrame:
         """Write the merged histories to a draft of the state, quarantine bad results, and return the histories."""
         claims = draft.table("claims").replace(self.claims)
-        bad_results = union_all(
-            [replies.unreadable_results(self.parsed), histories.refused_results(replies.assigned_ids(self.parsed), claims)]
-        )
+        taken = histories.refused_results(replies.assigned_ids(self.parsed), claims)
+        bad_results = replies.unreadable_results(self.parsed).unionByName(taken)
         seen = self._replies.select("ack_ord").distinct()
         seen_before = self.state.saved("merged_replies")
         return concurrently(
@@ -91,7 +90,16 @@ def retry_conflicts(
 ) -> DataFrame:
     """Turn the creates that the CRM refused as duplicates into updates of the records it has."""
     extract = Extract.open(spark, input_dir, state_dir, run)
-    retries = messages.retry_messages(all_routed_records(extract), replies.conflicts(extract.lms["crm_replies"]))
+    staged, conflicts = concurrently(
+        spark, extract.all_records, lambda: materialize(replies.conflicts(extract.lms["crm_replies"]), "conflicts")
+    )
+    # Conflicts are few, so they pick the records before any is rendered or looked up in the history.
+    clashing = union_all(
+        messages.to_create(messages.as_records(rows, entity).join(conflicts, RECORD), extract.state.histories, entity)
+        for entity, rows in staged.items()
+    )
+    actions = clashing.selectExpr(*RECORD, "'retry' AS action", "existing_id AS crm_id", "properties")
+    retries = messages.with_payload(actions)
     return Outbox(spark, outbox_dir, run).write("retries", retries).select(*RECORD, "crm_id", "payload")
 
 
@@ -109,7 +117,8 @@ def settle_creates(
     """
     extract = Extract.open(spark, input_dir, state_dir, run)
     crm_replies = extract.lms["crm_replies"]
-    records, merged = concurrently(spark, lambda: all_routed_records(extract), IdMerge(crm_replies, extract.state).preview)
+    merge = IdMerge(crm_replies, extract.state)
+    records, merged = concurrently(spark, lambda: all_routed_records(extract), merge.preview)
     creates = messages.record_messages(records.where("crm_id IS NULL"))
     settled = materialize(replies.settle(creates, crm_replies, merged), "settled-creates")
     refusals = settled.where("outcome = 'refused'").select(*RECORD, "payload", "last_status", "last_reply")

@@ -5,11 +5,13 @@ WITH RECURSIVE candidates AS (
     WHERE due AND is_template AND label IS NOT NULL
     GROUP BY template_code, label
 ), walk AS (
-    SELECT CAST(0 AS BIGINT) AS turn, false AS added, coalesce(list(value), []) AS codes, coalesce(list(label), []) AS labels
+    SELECT CAST(0 AS BIGINT) AS turn, false AS added, coalesce(list(value), []) AS codes,
+        coalesce(list(label), []) AS labels
     FROM template_catalog
     WHERE object_type = 'courses'
     UNION ALL
-    SELECT turn, is_new, if(is_new, list_append(codes, template_code), codes), if(is_new, list_append(labels, label), labels)
+    SELECT turn, is_new, if(is_new, list_append(codes, template_code), codes),
+        if(is_new, list_append(labels, label), labels)
     FROM (
         SELECT c.*, codes, labels, NOT (list_contains(codes, template_code) OR list_contains(labels, label)) AS is_new
         FROM walk w JOIN candidates c ON c.turn = w.turn + 1

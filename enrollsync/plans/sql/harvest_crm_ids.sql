@@ -11,7 +11,8 @@ WITH bodies AS (
 ), converted AS (
     SELECT ack_ord, object_type, received_at, place,
         [CASE WHEN regexp_full_match(t, '[0-9]{1,18}') THEN CAST(t AS BIGINT) END
-            FOR t IN json_extract_string(item, ['$.id', '$.properties.lms_user_id', '$.properties.lms_course_id'])] AS ids
+            FOR t IN json_extract_string(item,
+                ['$.id', '$.properties.lms_user_id', '$.properties.lms_course_id'])] AS ids
     FROM results
 )
 SELECT ack_ord, CAST(place - 1 AS INTEGER) AS position, object_type,

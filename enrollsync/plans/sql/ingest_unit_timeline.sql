@@ -9,6 +9,7 @@ WITH fetched AS (
 )
 SELECT *, NOT EXISTS (
     SELECT 1 FROM unit_timeline t
-    WHERE t.unit_id = f.unit_id AND t.event_type = f.event_type AND t.user_id = f.user_id AND t.event_time = f.event_time
+    WHERE t.unit_id = f.unit_id AND t.event_type = f.event_type AND t.user_id = f.user_id
+        AND t.event_time = f.event_time
 ) AS is_new
 FROM fetched f

@@ -5,6 +5,7 @@ WITH walls AS (
 )
 SELECT src_ord,
     epoch_ms(timezone('US/Eastern', wall)) AS live_session_datetime,
-    strftime(wall, '%H:%M:%S ') || if(live_session_datetime - epoch_ms(wall) = 4 * 3600000, 'EDT', 'EST') AS session_time,
+    strftime(wall, '%H:%M:%S ') || if(live_session_datetime - epoch_ms(wall) = 4 * 3600000, 'EDT',
+        'EST') AS session_time,
     typed IS NULL OR wall IS NOT NULL AS valid
 FROM walls

@@ -10,7 +10,8 @@ WITH routed AS (
     FROM lms_responses
 )
 SELECT *, try_cast(regexp_extract(url, '[0-9]+$') AS BIGINT) AS asked_id,
-    CASE WHEN contains(body, 'does not exist') THEN 'empty' WHEN contains(body, 'error') THEN 'failed' ELSE 'ok' END AS verdict,
+    CASE WHEN contains(body, 'does not exist') THEN 'empty' WHEN contains(body, 'error') THEN 'failed'
+        ELSE 'ok' END AS verdict,
     coalesce(CASE endpoint WHEN 'other' THEN false
         WHEN 'user_detail' THEN json_type(doc, '$.courses') = 'ARRAY'
         WHEN 'course_detail' THEN json_type(doc, '$.units') = 'ARRAY' AND json_type(doc, '$.users') = 'ARRAY'

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,47 +18,44 @@ from enrollsync.sources.landing import Landing
 
 
 class Staging:
-    """The staging and quarantine tables of a state folder. They hold the latest run only."""
+    """The staging and quarantine tables of a state folder. They hold the latest run only.
 
-    def __init__(self, extract: Extract) -> None:
+    With ``resume``, a table that this same run has written before is kept.
+    """
+
+    def __init__(self, extract: Extract, resume: bool = False) -> None:
         self._extract = extract
         self._output = extract.state.output
-        self._counts = self._table("run_counts")
-
-    def is_complete(self) -> bool:
-        """Whether this run has written all its tables already, and no other job has replaced one since."""
-        tables = [self._counts, *(self._table(entity.object_type) for entity in ENTITIES)]
-        return all(table.has_tag(self._extract.run.start_ms) for table in tables)
+        self._tag = extract.run.start_ms if resume else None
 
-    def read(self, entity: Entity) -> DataFrame:
-        return self._table(entity.object_type).read()
-
-    def new_templates(self) -> DataFrame:
-        return self._table("new_templates").read()
-
-    def stage(self, entity: Entity, tag: int | None = None) -> DataFrame:
+    def stage(self, entity: Entity) -> DataFrame:
         """Replace the entity's staging and quarantine tables, and return the staged rows."""
         name = entity.object_type
         return concurrently(
             self._output.spark,
-            lambda: self._table(name).replace(self._extract.records(entity), tag),
-            lambda: self._output.quarantine(name).replace(self._extract.refusals(entity)),
+            lambda: self._replace(self._table(name), partial(self._extract.records, entity)),
+            lambda: self._replace(self._output.quarantine(name), partial(self._extract.refusals, entity)),
         )[0]
 
-    def refresh(self) -> DataFrame:
-        """Replace all tables. The run counts are written last, and returned."""
-        start = self._extract.run.start_ms
-        *staged, _ = concurrently(
-            self._output.spark,
-            *(partial(self.stage, entity, start) for entity in ENTITIES),
-            lambda: self._table("new_templates").replace(self._extract.new_templates),
-        )
+    def stage_all(self) -> dict[Entity, DataFrame]:
+        return dict(zip(ENTITIES, concurrently(self._output.spark, *(partial(self.stage, each) for each in ENTITIES))))
+
+    def stage_new_templates(self) -> DataFrame:
+        return self._replace(self._table("new_templates"), lambda: self._extract.new_templates)
+
+    def record_counts(self, staged: dict[Entity, DataFrame]) -> DataFrame:
+        """Replace the table of how many rows were fetched and staged."""
         measured = {
             "courses_fetched": self._extract.lms["course_list"],
             "users_fetched": self._extract.lms["user_list"],
-            **{f"{entity.object_type}_staged": rows for entity, rows in zip(ENTITIES, staged)},
+            **{f"{entity.object_type}_staged": rows for entity, rows in staged.items()},
         }
-        return self._counts.replace(row_counts(measured), start)
+        return self._replace(self._table("run_counts"), lambda: row_counts(measured))
+
+    def _replace(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
+        if self._tag is not None and table.has_tag(self._tag):
+            return table.read()
+        return table.replace(build(), self._tag)
 
     def _table(self, name: str) -> Table:
         return self._output.table(f"staging/{name}")
@@ -75,7 +73,9 @@ def stage_contacts(spark: SparkSession, input_dir: str, state_dir: str | None =
     return Staging(Extract.open(spark, input_dir, state_dir)).stage(CONTACTS)
 
 
-def stage_courses(spark: SparkSession, input_dir: str, state_dir: str | None = None, run: Run = DEFAULT_RUN) -> DataFrame:
+def stage_courses(
+    spark: SparkSession, input_dir: str, state_dir: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Stage the due courses with their dates, live session and template."""
     return Staging(Extract.open(spark, input_dir, state_dir, run)).stage(COURSES)
 
@@ -91,7 +91,8 @@ def refresh_staging(
     spark: SparkSession, input_dir: str, state_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Replace all three staging tables, and report how many rows were fetched and staged."""
-    return Staging(Extract.open(spark, input_dir, state_dir, run)).refresh()
+    staging = Staging(Extract.open(spark, input_dir, state_dir, run))
+    return staging.record_counts(staging.stage_all())
 
 
 def quarantine_records(

@@ -15,10 +15,11 @@ from enrollsync.operators import messages, replies, templates
 from enrollsync.operators.keyed import union_all
 from enrollsync.operators.links import edges
 from enrollsync.plans.extract import Extract
+from enrollsync.plans.ingest import parse_responses
 from enrollsync.plans.messages import routed_records
 from enrollsync.plans.replies import IdMerge
 from enrollsync.plans.staging import Staging
-from enrollsync.session import built_once, concurrently, materialize, scratch_dir
+from enrollsync.session import built_once, concurrently, materialize, scratch_dir, scratch_scope
 from enrollsync.sinks.outbox import SECTIONS, Outbox
 from enrollsync.sinks.state import SyncState
 from enrollsync.sources.landing import Landing
@@ -41,7 +42,7 @@ class SyncRun:
         self.state = extract.state
         self.draft = self.state.draft(f"run-{self.start_ms}")
         self.crm_replies = crm_replies
-        self._staging = Staging(extract)
+        self._staging = Staging(extract, resume=True)
         self._outbox = Outbox(self.spark, outbox_dir, extract.run)
 
     @classmethod
@@ -52,6 +53,7 @@ class SyncRun:
         extract = Extract(landing, SyncState(landing, state_dir, adopt_landed), run)
         return cls(extract, landing.or_empty("crm_replies"), outbox_dir)
 
+    @scratch_scope()
     def execute(self, stop_after: str | None = None) -> Outbox:
         """Finish the run, or stop after the named outbox section and leave the state as it is."""
         if self._is_finished():
@@ -60,17 +62,19 @@ class SyncRun:
             concurrently(self.spark, *self._section_writes(SECTIONS[: SECTIONS.index(stop_after) + 1]))
             log.info("run %d stopped after its %s", self.start_ms, stop_after)
         else:
-            concurrently(self.spark, *self._section_writes(SECTIONS), self.write_state)
+            concurrently(self.spark, *self._section_writes(SECTIONS), *self.other_writes())
             self._outbox.seal()
             self.state.commit(self.draft, self.STATE_TABLES, mark=self.start_ms)
             log.info("run %d finished", self.start_ms)
         return self._outbox
 
     @built_once
-    def staged(self) -> Staging:
-        if not self._staging.is_complete():
-            self._staging.refresh()
-        return self._staging
+    def staged(self) -> dict[Entity, DataFrame]:
+        return self._staging.stage_all()
+
+    @built_once
+    def new_templates(self) -> DataFrame:
+        return self._staging.stage_new_templates()
 
     @built_once
     def merged_histories(self) -> DataFrame:
@@ -86,12 +90,16 @@ class SyncRun:
     def record_messages(self, entity: Entity) -> DataFrame:
         """Records are split against the histories of the run's start, so none is both created and updated."""
         conflicts = self.conflicts
-        records = routed_records(self.staged.read(entity), self.state.histories, entity)
-        return messages.record_messages(records).unionByName(messages.retry_messages(records, conflicts))
+        records = routed_records(self.staged[entity], self.state.histories, entity)
+        actions = messages.with_action(records).join(conflicts, RECORD, "left")
+        return messages.with_payload(messages.with_retries(actions))
 
-    def write_state(self) -> None:
-        """Write what the next run needs, apart from the histories."""
-        self.draft.table("catalog").replace(templates.grow(self.state.catalog, self.staged.new_templates(), self.start_ms))
+    def other_writes(self) -> list[Callable[[], object]]:
+        """What is written beside the outbox before the state is committed."""
+        return [self._save_catalog, lambda: self._staging.record_counts(self.staged)]
+
+    def _save_catalog(self) -> None:
+        self.draft.table("catalog").replace(templates.grow(self.state.catalog, self.new_templates, self.start_ms))
 
     def _is_finished(self) -> bool:
         last = self.state.last_run_ms
@@ -112,7 +120,7 @@ class SyncRun:
 
     def _write_section(self, name: str) -> None:
         if name == "options":
-            rows = messages.option_messages(self.staged.new_templates())
+            rows = messages.option_messages(self.new_templates)
         elif name == "links":
             rows = messages.link_messages(edges(self.merged_histories))
         else:
@@ -150,6 +158,24 @@ def sync_initial_load(
     return SyncRun.over(Landing(spark, input_dir), state_dir, outbox_dir, run, adopt_landed=False).execute().read()
 
 
+def sync_from_responses(
+    spark: SparkSession,
+    input_dir: str,
+    state_dir: str | None = None,
+    outbox_dir: str | None = None,
+    run: Run = DEFAULT_RUN,
+) -> DataFrame:
+    """Run the whole sync straight from the raw LMS responses, for a fetcher that lands nothing but those.
+
+    A response counts if its body has the right shape, whatever words it contains. The others are quarantined.
+    """
+    landing = Landing(spark, input_dir)
+    state = SyncState(landing, state_dir)
+    with scratch_scope():
+        extract = Extract(parse_responses(landing["lms_responses"], state.output), state, run)
+        return SyncRun(extract, landing.or_empty("crm_replies"), outbox_dir).execute().read()
+
+
 def sync_resume(
     spark: SparkSession,
     input_dir: str,

@@ -59,7 +59,7 @@ def publish_template_options(
     # not replace options that are in the catalog by then but may not have been sent yet.
     sent, _ = concurrently(
         spark,
-        lambda: Outbox(spark, outbox_dir, run).section("options").append(option_messages(added), state.version),
+        lambda: Outbox(spark, outbox_dir, run).section("new_options").append(option_messages(added), state.version),
         lambda: draft.table("catalog").replace(templates.grow(state.catalog, added, run.start_ms)),
     )
     state.commit(draft, ["catalog"])

@@ -9,6 +9,7 @@ from enrollsync.functions.dates import utc_day
 from enrollsync.functions.numbers import SKETCH_BITS
 from enrollsync.model import COURSE_ID, ENROLLMENT_KEY, USER_ID
 from enrollsync.operators import rosters
+from enrollsync.operators.keyed import lookup, with_rank
 from enrollsync.session import materialize
 from enrollsync.sources.landing import Landing
 
@@ -16,13 +17,14 @@ from enrollsync.sources.landing import Landing
 def course_unit_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how far each course's roster gets through its units, and where users drop out."""
     landing = Landing(spark, input_dir)
-    units = rosters.unit_entries(landing["course_details"]).groupBy(COURSE_ID, "unit_id").agg(F.min("place").alias("place"))
-    step = F.row_number().over(Window.partitionBy(COURSE_ID).orderBy("place", "unit_id"))
-    steps = materialize(units.select(COURSE_ID, step.alias("step"), "unit_id"), "course-steps")
+    entries = rosters.unit_entries(landing["course_details"])
+    units = entries.groupBy(COURSE_ID, "unit_id").agg(F.min("place").alias("place"))
+    ordered = with_rank(units, [COURSE_ID], ["place", "unit_id"])
+    steps = materialize(ordered.selectExpr(COURSE_ID, "rank AS step", "unit_id"), "course-steps")
     roster = rosters.roster_seats(landing["course_details"]).select(ENROLLMENT_KEY).distinct()
 
     visits = rosters.user_events(landing["unit_timeline"]).select("unit_id", USER_ID).distinct()
-    visited = rosters.activity_by_course(visits, steps, roster).join(roster, ENROLLMENT_KEY, "left_semi")
+    visited = lookup(rosters.activity_by_course(visits, steps, roster), roster, ENROLLMENT_KEY, "left_semi")
     # A user has skipped nothing up to a step exactly if it is the step-th of those they visited.
     unbroken = F.row_number().over(Window.partitionBy(ENROLLMENT_KEY).orderBy("step")) == F.col("step")
     counts = (
@@ -31,7 +33,7 @@ def course_unit_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(F.count("*").alias("visited"), F.count_if("unbroken").alias("visited_all_so_far"))
     )
     sizes = roster.groupBy(COURSE_ID).agg(F.count("*").alias("roster_size"))
-    funnel = steps.join(sizes, COURSE_ID, "left").join(counts, [COURSE_ID, "step"], "left")
+    funnel = lookup(steps, sizes, [COURSE_ID], "left").join(counts, [COURSE_ID, "step"], "left")
     return funnel.fillna(0, ["roster_size", "visited", "visited_all_so_far"])
 
 

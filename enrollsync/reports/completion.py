@@ -77,7 +77,8 @@ def template_cohort_rollup(spark: SparkSession, input_dir: str, state_dir: str |
     )
     # A rollup of no rows has no grand total, so an empty one is merged in.
     with_total = union_all([rolled_up, spark.sql("SELECT 'all' AS level")]).fillna("", groups)
-    return with_total.groupBy("level", *groups).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures]
+    return with_total.groupBy("level", *groups).agg(*totals)
 
 
 def approx_study_time_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

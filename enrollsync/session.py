@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import wraps
 from typing import Any
 
@@ -29,8 +31,16 @@ SESSION_SETTINGS = {
     # A run has a few hundred generated classes, and each run of a standing sync uses the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
+# The library knows a write is complete when it returns or is journaled, so it needs no _SUCCESS files.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_scoped_scratch: ContextVar[list[Location]] = ContextVar("scoped_scratch")
+
 
 def build_session(name: str = "enrollsync", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs work best with. Any other session gives the same results."""
@@ -60,13 +70,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true size
-    of the rows. The files are removed when the application that wrote them ends.
+    of the rows. The files are removed at the end of the :func:`scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, label)
-    rows.write.parquet(path)
-    Location(spark, path).discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Location(spark, scratch_dir(spark, label))
+    rows.write.options(**WRITE_OPTIONS).parquet(folder.path)
+    folder.discard_on_exit()
+    _scoped_scratch.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what :func:`materialize` writes within the block at its end, so a standing job does not pile it up."""
+    made: list[Location] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -76,7 +100,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inherit_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit_job_group(action)) for action in actions]
     return [future.result() for future in futures]
 
 

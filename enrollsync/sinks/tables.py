@@ -12,6 +12,7 @@ while it replaces it. Folders that the newest entry no longer names are left to
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -21,7 +22,9 @@ from pyspark.sql.types import StructType
 
 from enrollsync.files import Journal
 from enrollsync.operators.keyed import lookup
-from enrollsync.session import scratch_dir
+from enrollsync.session import WRITE_OPTIONS, scratch_dir
+
+log = logging.getLogger(__name__)
 
 
 class Table:
@@ -69,10 +72,11 @@ class Table:
     def _write(self, rows: DataFrame, tag: int | None, keep_earlier: bool) -> DataFrame:
         number, entry = self._journal.newest()
         folder = f"write={number + 1}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
+        rows.write.options(**WRITE_OPTIONS).partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
         earlier = entry.get("folders", []) if keep_earlier else []
         entry = {"folders": [*earlier, folder], "tag": tag, "schema": rows.schema.jsonValue()}
         self._journal.add(number, entry)
+        log.info("wrote %s", self.path)
         return self._load(entry, [folder])
 
     def _current(self) -> dict[str, Any]:

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from enrollsync.files import Location
 from enrollsync.session import enable_skew_handling
+from enrollsync.sinks.tables import Table
 from enrollsync.sources.schemas import LANDED
 
+# A modest single file has too few row groups to keep the cores busy. Where converting a row costs far more
+# than moving it, its rows are dealt out first. Folders and large files are never shuffled for this.
+_COSTLY_TO_CONVERT = ("course_list", "user_details", "lms_responses")
+_FEW_ROW_GROUPS = range(2**21, 2**28)
+_BYTES_PER_TASK = 2**18
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognizes as empty."""
@@ -18,7 +25,10 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class Landing(Mapping[str, DataFrame]):
-    """The landed tables by name. Each is a file or a folder of files called ``<name>.parquet``."""
+    """The landed tables by name.
+
+    Each is a file or a folder of files called ``<name>.parquet``, or else a :class:`Table` called ``<name>``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         enable_skew_handling(spark)
@@ -29,11 +39,11 @@ class Landing(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         """The table with the files it had when it was first asked for, so that all steps of a job agree."""
         if name not in self._opened:
-            self._opened.setdefault(name, self.spark.read.schema(LANDED[name]).parquet(self._path(name)))
+            self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in LANDED and Location(self.spark, self._path(str(name))).exists()
+        return name in LANDED and (self._parquet(name).exists() or self._table(name).exists())
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in LANDED if name in self)
@@ -50,10 +60,24 @@ class Landing(Mapping[str, DataFrame]):
         reader = self.spark.readStream.schema(LANDED[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if Location(self.spark, self._path(name)).is_folder():
-            return reader.parquet(self._path(name))
+        landed = self._parquet(name)
+        if landed.file_size() is None:
+            return reader.parquet(landed.path)
         # A file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         return reader.parquet(f"{self._folder}/{{{name}}}.parquet")
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _open(self, name: str) -> DataFrame:
+        landed = self._parquet(name)
+        if not landed.exists() and self._table(name).exists():
+            return self._table(name).read()
+        size = landed.file_size()
+        rows = self.spark.read.schema(LANDED[name]).parquet(landed.path)
+        if name in _COSTLY_TO_CONVERT and size is not None and size in _FEW_ROW_GROUPS:
+            return rows.repartition(min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK))
+        return rows
+
+    def _parquet(self, name: str) -> Location:
+        return Location(self.spark, f"{self._folder}/{name}.parquet")
+
+    def _table(self, name: str) -> Table:
+        return Table(self.spark, f"{self._folder}/{name}")

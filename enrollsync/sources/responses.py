@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.functions.json_text import is_object, parse_complete, parse_element
+from enrollsync.functions.json_text import is_object, parse_complete, parse_element, with_field_present
 from enrollsync.functions.numbers import digits
 from enrollsync.model import COURSE_ID, USER_ID
 from enrollsync.operators.keyed import computed_once
@@ -42,10 +42,9 @@ class Endpoint:
     def document(self) -> Column:
         """The parsed body; null unless it is complete JSON of this endpoint's shape."""
         parsed = parse_complete("body", self.shape)
-        if not self.required:
-            return parsed
-        whole = F.filter(F.array(parsed), lambda body: F.least(F.lit(True), *(body[f].isNotNull() for f in self.required)))
-        return F.get(whole, 0)
+        for field in self.required:
+            parsed = with_field_present(parsed, field)
+        return parsed
 
 
 USER_LIST = Endpoint("user_list", r"/api/v1/users/\z")
@@ -95,7 +94,7 @@ def _elements(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The elements of documents that are arrays, each parsed into ``record``."""
     places = parsed.select("*", F.posexplode_outer("document").alias("position", "element"))
     present = places.where("position IS NOT NULL OR document IS NULL")
-    raw = present.selectExpr("request_ord", "url", "position", "element", "if(position IS NULL, body, element) AS raw")
+    raw = present.withColumn("raw", F.expr("if(position IS NULL, body, element)")).drop("body", "document")
     return computed_once(raw, "record", parse_element(F.col("element"), text_fields(fields)))
 
 
@@ -146,7 +145,9 @@ def _details(responses: DataFrame, endpoint: Endpoint, key: str, arrays: dict[st
     )
     bad_elements = ", ".join(
         f"""transform(document.{name}, (raw, place) -> if(
-            {name}[place] IS NULL, named_struct('position', place, 'reason', 'bad_{name}_element', 'raw', raw), NULL))"""
+            {name}[place] IS NULL,
+            named_struct('position', place, 'reason', 'bad_{name}_element', 'raw', raw),
+            NULL))"""
         for name in arrays
     )
     refusals = f"""if(

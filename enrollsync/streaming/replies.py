@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing
 from enrollsync.streaming.batches import first_sightings, newest_batch_table, run_batches, upsert_batch
 
+_LINK = ["edge_type", *ENROLLMENT_KEY]
+
 
 class IdTracker:
     """Tables that follow the CRM's replies, starting from the ``stored`` histories.
@@ -33,16 +37,17 @@ class IdTracker:
 
     def apply(self, crm_replies: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch of replies, and return the history rows that it touched."""
-        fresh = replies.assigned_ids(first_sightings(self._results, replies.parse_results(crm_replies), batch_id, "ack_ord"))
-        is_first = not self.ids.exists()
-        earlier = (
-            histories.stored_claims(self._stored) if is_first else self._claims.read(fresh.select(histories.CRM_RECORD))
-        )
-        decided = upsert_batch(self._claims, histories.add_claims(earlier, fresh), batch_id)
-        claims = decided if is_first else self._claims.read(matching=decided.select(RECORD))
-        return concurrently(
-            self._output.spark, lambda: upsert_batch(self.ids, histories.current_ids(claims), batch_id), self._quarantine
-        )[0]
+        parsed = first_sightings(self._results, replies.parse_results(crm_replies), batch_id, near="ack_ord")
+        fresh = replies.assigned_ids(parsed)
+        if self.ids.exists():
+            rivals = self._claims.read(matching=fresh.select(histories.CRM_RECORD))
+            decided = upsert_batch(self._claims, histories.add_claims(rivals, fresh), batch_id)
+            claims = self._claims.read(matching=decided.select(RECORD))
+        else:
+            stored = histories.stored_claims(self._stored)
+            claims = upsert_batch(self._claims, histories.add_claims(stored, fresh), batch_id)
+        update_histories = partial(upsert_batch, self.ids, histories.current_ids(claims), batch_id)
+        return concurrently(self._output.spark, update_histories, self._quarantine)[0]
 
     def _quarantine(self) -> None:
         """A refusal can be overturned, so this small table is replaced and not appended to."""
@@ -107,23 +112,26 @@ def stream_associations(
 ) -> DataFrame:
     """Put each new link in the outbox as soon as both its ends have CRM ids, whichever reply comes first.
 
-    A link waits for its other end without limit. A later id for either end replaces it.
+    A link waits for its other end without limit. A later id for either end replaces it. If an end loses its
+    id again, the link is withdrawn by a row that is not ``ready`` and has no payload.
     """
     landing, output = Landing(spark, input_dir), Output(spark, output_dir)
     tracker = IdTracker(Output(spark, f"{output.folder}/link_ends"), SyncState(landing, state_dir).histories)
-    links = newest_batch_table(output, "outbox/links", ["edge_type", *ENROLLMENT_KEY], partition_by=ROUTE)
+    links = newest_batch_table(output, "outbox/links", _LINK, partition_by=ROUTE)
 
     def process(crm_replies: DataFrame, batch_id: int) -> None:
         touched = tracker.apply(crm_replies, batch_id)
         if links.exists():
+            listed = links.changes().select(_LINK).distinct().withColumn("listed", F.lit(True))
             states = union_all(_touched_links(tracker, touched, kind) for kind in LINK_KINDS)
+            states = states.join(listed, _LINK, "left").where("ready OR listed").drop("listed")
         else:
             # The first batch touches every record, and there is no link yet that would have to be withdrawn.
             instances = _of_type(touched, INSTANCES.object_type)
             states = union_all(
                 _link_states(instances, _of_type(touched, kind.origin.object_type), kind) for kind in LINK_KINDS
             ).where("ready")
-        upsert_batch(links, link_messages(states), batch_id)
+        upsert_batch(links, link_messages(states).withColumn("payload", F.expr("if(ready, payload, NULL)")), batch_id)
 
     run_batches(landing.stream("crm_replies", files_per_batch), process, links, every)
-    return links.read().where("ready").select("edge_type", *ENROLLMENT_KEY, "from_id", "to_id", "payload", "ready_at")
+    return links.read().where("ready").select(*_LINK, "from_id", "to_id", "payload", "ready_at")

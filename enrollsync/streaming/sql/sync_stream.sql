@@ -10,7 +10,8 @@ WITH RECURSIVE runs AS (
     WHERE reason IS NULL AND (decision = 'custom_fields' OR updated_ms > mark)
 ), affected AS (
     SELECT * FROM users
-    UNION SELECT run_start, lms_user_id FROM listed_seats JOIN courses USING (lms_course_id) WHERE polled_at <= run_start
+    UNION SELECT run_start, lms_user_id FROM listed_seats JOIN courses USING (lms_course_id)
+        WHERE polled_at <= run_start
 ), staged AS (
     SELECT run_start, 'contacts' AS object_type, CAST(lms_user_id AS VARCHAR) AS record_key FROM users
     UNION SELECT run_start, 'courses', CAST(lms_course_id AS VARCHAR) FROM courses
@@ -33,7 +34,8 @@ WITH RECURSIVE runs AS (
     SELECT run_start, object_type, record_key, coalesce(new_id, s.crm_id) AS crm_id,
         row_number() OVER (PARTITION BY object_type, record_key ORDER BY run_start) AS turn,
         (SELECT max(received_at) FROM own_replies o
-            WHERE o.object_type = g.object_type AND o.record_key = g.record_key AND received_at < g.run_start) AS answered_at
+            WHERE o.object_type = g.object_type AND o.record_key = g.record_key
+                AND received_at < g.run_start) AS answered_at
     FROM staged g
     LEFT JOIN newest USING (run_start, object_type, record_key)
     LEFT JOIN stored_ids s USING (object_type, record_key)
@@ -45,5 +47,6 @@ WITH RECURSIVE runs AS (
     FROM walk w JOIN known k ON k.object_type = w.object_type AND k.record_key = w.record_key AND k.turn = w.turn + 1
 )
 SELECT run_start, object_type, record_key,
-    CASE WHEN crm_id IS NOT NULL THEN 'update' WHEN created_at = run_start THEN 'create' ELSE 'held' END AS action, crm_id
+    CASE WHEN crm_id IS NOT NULL THEN 'update' WHEN created_at = run_start THEN 'create' ELSE 'held' END AS action,
+        crm_id
 FROM walk

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +65,6 @@ def decide(staged: DataFrame, waiting: DataFrame, known: list[DataFrame], start_
     )
 
 
-def decided_messages(decisions: DataFrame) -> DataFrame:
-    """The messages that :func:`decide` calls for. A create that is known to clash comes with its retry."""
-    retry = "if(action = 'create' AND existing_id IS NOT NULL, 'retry', NULL)"
-    sent = decisions.where("action != 'held' AND properties IS NOT NULL").selectExpr(
-        *RECORD, "crm_id", "existing_id", "properties", f"explode(array_compact(array(action, {retry}))) AS action"
-    )
-    addressed = sent.withColumn("crm_id", F.expr("if(action = 'retry', existing_id, crm_id)"))
-    return addressed.select(*RECORD, "action", "crm_id", messages.record_payload("crm_id", "properties").alias("payload"))
-
-
 class PollRun(SyncRun):
     """The run for one poll. Unlike a lone run, it may start while earlier creates are still unanswered."""
 
@@ -83,10 +75,14 @@ class PollRun(SyncRun):
         return IdMerge(self.crm_replies, self.state, self.state.saved("claims"))
 
     def record_messages(self, entity: Entity) -> DataFrame:
-        return decided_messages(self._decisions.where(F.col("object_type") == entity.object_type))
+        own = self._decisions.where(F.col("object_type") == entity.object_type)
+        actions = messages.with_retries(own.where("action != 'held' AND properties IS NOT NULL"))
+        return messages.with_payload(actions.select(*RECORD, "action", "crm_id", "properties"))
+
+    def other_writes(self) -> list[Callable[[], object]]:
+        return [*super().other_writes(), self._log_decisions]
 
-    def write_state(self) -> None:
-        super().write_state()
+    def _log_decisions(self) -> None:
         start = F.timestamp_millis(F.lit(self.start_ms)).alias("run_start")
         staged = self._decisions.where("staged").select(start, *RECORD, "action", "crm_id")
         self.state.output.table(_LOG).append(staged, self.start_ms)
@@ -97,7 +93,7 @@ class PollRun(SyncRun):
         if table.exists():
             return table.read()
         staged = union_all(
-            messages.as_records(self.staged.read(entity), entity).select(*RECORD, "properties") for entity in ENTITIES
+            messages.as_records(self.staged[entity], entity).select(*RECORD, "properties") for entity in ENTITIES
         )
         earlier = self.state.saved("decisions")
         if earlier is None:
@@ -162,7 +158,8 @@ class StandingSync:
         lms = {name: rows.where(F.col("source") == name).select(landing[name].columns) for name in LISTS}
         lms |= {name: landing[name].where(F.col("polled_at") < just_after) for name in DETAILS}
         extract = Extract(lms, self._state(), Run(poll_ms, self._zone))
-        PollRun(extract, landing.or_empty("crm_replies").where(F.col("received_at") < start), self._outbox_dir).execute()
+        received = landing.or_empty("crm_replies").where(F.col("received_at") < start)
+        PollRun(extract, received, self._outbox_dir).execute()
 
 
 def sync_stream(

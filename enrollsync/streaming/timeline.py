@@ -77,7 +77,8 @@ def merge_sessions(spans: DataFrame, gap_micros: int) -> DataFrame:
         F.sum("events").alias("events"),
         F.sum("answers").alias("answers"),
     ]
-    slots = spans.groupBy("user_id", floor_div(F.unix_micros("started_at"), max(gap_micros, 1)).alias("slot")).agg(*totals)
+    slot = floor_div(F.unix_micros("started_at"), max(gap_micros, 1))
+    slots = spans.groupBy("user_id", slot.alias("slot")).agg(*totals)
     in_time = Window.partitionBy("user_id").orderBy("slot")
     active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     paused = slots.withColumn("after_pause", F.unix_micros("started_at") - F.unix_micros(active_until) > gap_micros)

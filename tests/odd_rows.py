@@ -81,7 +81,8 @@ _DETAIL_BODIES = [
     '{"courses":[],"units":[],"users":[]',
 ]
 _REPLY_BODIES = [
-    {"results": [None, 5, result("007", "0910500"), result(1.0, 1), result("1" * 19, 1), {"id": "8", "properties": "x"}]},
+    {"results": [None, 5, result("007", "0910500"), result(1.0, 1)]},
+    {"results": [result("1" * 19, 1), {"id": "8", "properties": "x"}, result(6, 910_499)]},
     {"results": 5, **result(9, 910_501)},
     {"results": [], **result(10, 910_502)},
     [result(11, 910_503)],
@@ -97,6 +98,7 @@ _REFUSALS = [
     [{"category": "VALIDATION"}],
 ]
 
+_SESSIONS = {A: "10/7/2024 9:00", B: "10/7/2024 9:00", C: "10/7/2024 9:59", D: "10/7/2024 10:00"}
 _NOON = datetime(2024, 10, 6, 12, tzinfo=UTC)
 _TICK = timedelta(microseconds=1)
 _IDLE_LIMIT = POLLS[3] - timedelta(days=30)
@@ -125,7 +127,7 @@ ODD_ROWS = {
         course(_order(), _id(), stamp="soon", custom_field_7="x"),
         *(
             course(_order(), id, name=_NAMES[1], poll=poll, custom_field_5=session, custom_field_6="2024-10-06 12:00")
-            for id, session in {A: "10/7/2024 9:00", B: "10/7/2024 9:00", C: "10/7/2024 9:59", D: "10/7/2024 10:00"}.items()
+            for id, session in _SESSIONS.items()
             for poll in (0, 1, 3)
         ),
         course(_order(), D, poll=3, custom_field_5="October 7, 2024 10:00 AM", description="New"),
@@ -133,7 +135,7 @@ ODD_ROWS = {
     "user_details": [
         user_detail(_order(), A, [enrollment(id, name=_NAMES[id % 2]) for id in (A, B, C, D)], first_name=None),
         *(user_detail(_order(), B, [enrollment(A, number), None, enrollment(None)]) for number in _NUMBERS),
-        user_detail(_order(), C, [enrollment(A, "10"), enrollment(A, "20"), enrollment(A, "x"), enrollment(B, name=None)]),
+        user_detail(_order(), C, [*(enrollment(A, each) for each in ("10", "20", "x")), enrollment(B, name=None)]),
         user_detail(_order(), C, [enrollment(A, None, None), enrollment(C, "100", "Completed")], poll=1),
         user_detail(_order(), C, [enrollment(A, "5", "Completed", completed_on_timestamp="-1")], poll=2),
         user_detail(_order(), C, None, poll=3),

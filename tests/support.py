@@ -160,8 +160,8 @@ def _text(body):
 
 
 def response(request_ord, path, body, status=200, at=POLLS[0]):
-    request = {"request_ord": request_ord, "requested_at": at, "method": "GET", "url": f"https://lms.example/api/v1/{path}"}
-    return {**request, "status_code": status, "body": _text(body)}
+    request = {"request_ord": request_ord, "requested_at": at, "method": "GET"}
+    return {**request, "url": f"https://lms.example/api/v1/{path}", "status_code": status, "body": _text(body)}
 
 
 def reply(ack_ord, object_type, body, status=201, user_id=None, course_id=None, at=POLLS[0] + HOUR):

@@ -52,7 +52,8 @@ def test_study_time_quantiles(spark, sample):
             times[templates[row["lms_course_id"]]].append(row["total_time_seconds"])
 
     found = records(approx_study_time_quantiles(spark, sample.path))
-    assert {row["template_code"]: row["completions"] for row in found} == {code: len(each) for code, each in times.items()}
+    completions = {row["template_code"]: row["completions"] for row in found}
+    assert completions == {code: len(each) for code, each in times.items()}
     for row in found:
         values = times[row["template_code"]]
         for percent in (50, 90, 99):

@@ -8,10 +8,11 @@ from tests.support import bag, enrollment, rows, user, user_detail
 
 def test_second_accounts_are_found_and_namesakes_are_not(spark, landing):
     chance = random.Random(8)
-    strangers = {
-        id: ("".join(chance.choices("bcdfghklmnprstv", k=7)), "".join(chance.choices("bcdfghklmnprstv", k=9)), f"s{id}@big.example")
-        for id in range(1000, 2500)
-    }
+
+    def any_name():
+        return "".join(chance.choices("bcdfghklmnprstv", k=8))
+
+    strangers = {id: (any_name(), any_name(), f"s{id}@big.example") for id in range(1000, 2500)}
     planted = {
         1: ("Zoë", "O'Quill", "zq@tiny.example"),
         2: (" ZOE", "OQuill", "zoe@tiny.example"),
@@ -24,14 +25,24 @@ def test_second_accounts_are_found_and_namesakes_are_not(spark, landing):
         9: ("Same", "Mail", " SAME@rare.example"),
         10: (None, "", "x@nameless.example"),
         11: (None, "", "y@nameless.example"),
+        12: ("Katrin", "Holmberg", "kh@small.example"),
+        13: ("Katrin", "Homlberg", "katrin@small.example"),
+        14: ("Long", "Name-" * 500, "long@wide.example"),
+        15: ("Lonk", "Name-" * 500, "lonk@wide.example"),
         **{id: ("Test", "Account", f"t{id}@tests.example") for id in range(100, 400)},
     }
     people = strangers | planted
     landing.add(
-        user_list=[user(id, id, first_name=first, last_name=last, email=email) for id, (first, last, email) in people.items()],
+        user_list=[
+            user(id, id, first_name=first, last_name=last, email=email) for id, (first, last, email) in people.items()
+        ],
         user_details=[user_detail(id, id, [enrollment(1), enrollment(2 if id in (2, 3) else None)]) for id in people],
     )
     found = match_same_person(spark, landing.path)
     assert rows(found.drop("confidence")) == bag(
-        (2, 1, 1, "same", "email_domain"), (3, 2, 1, "same", "course"), (5, 4, 4, "similar", "mailbox")
+        (2, 1, 1, "same", "email_domain"),
+        (3, 2, 1, "same", "course"),
+        (5, 4, 4, "similar", "mailbox"),
+        (13, 12, 12, "similar", "email_domain"),
+        (15, 14, 14, "similar", "email_domain"),
     )

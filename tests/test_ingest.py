@@ -4,7 +4,8 @@ import json
 
 from enrollsync import plans
 from enrollsync.sinks.tables import Output
-from tests.support import ANSWERED, HOUR, POLLS, bag, event, records, response, rows
+from enrollsync.sources.landing import Landing
+from tests.support import ANSWERED, HOUR, POLLS, LandingFolder, bag, event, records, response, rows
 
 
 def test_bad_bodies_and_elements_are_quarantined(spark, landing, tmp_path):
@@ -26,7 +27,7 @@ def test_details_are_upserted_by_id(spark, landing, tmp_path_factory):
         ]
     )
     plans.ingest_user_details(spark, landing.path, output.folder)
-    later = type(landing)(tmp_path_factory.mktemp("later")).add(
+    later = LandingFolder(tmp_path_factory.mktemp("later")).add(
         lms_responses=[
             response(1, "users/id:1", {"courses": [{"id": 11}]}),
             response(8, "users/id:2", {"first_name": "Left", "courses": []}),
@@ -36,8 +37,9 @@ def test_details_are_upserted_by_id(spark, landing, tmp_path_factory):
     )
     enrolled = plans.ingest_user_details(spark, later.path, output.folder)
     assert rows(enrolled, "lms_user_id", "position", "lms_course_id") == bag((1, 0, 10), (3, 0, 30), (4, 1, 40))
-    assert (2, "Left") in rows(output.table("user_details").read(), "lms_user_id", "first_name")
-    assert rows(output.quarantine("user_details").read(), "src_ord", "raw") == bag((9, "<html>"), (10, '{"id":"?"}'))
+    assert (2, "Left") in rows(output.table("latest_user_details").read(), "lms_user_id", "first_name")
+    refused = output.quarantine("latest_user_details").read()
+    assert rows(refused, "src_ord", "raw") == bag((9, "<html>"), (10, '{"id":"?"}'))
 
 
 def test_backfill_adds_only_what_is_missing_and_only_once(spark, landing, tmp_path):
@@ -75,4 +77,6 @@ def test_json_lines_round_trip(spark, sample, tmp_path):
         (tmp_path / "in" / f"day={day}").mkdir(parents=True)
         (tmp_path / "in" / f"day={day}" / "part.jsonl").write_text("\n".join(part))
     assert rows(plans.load_json_lines(spark, str(tmp_path / "in"), str(tmp_path / "out"))) == rows(details)
-    assert rows(Output(spark, tmp_path / "out").quarantine("user_details").read(), "raw", "reason") == bag(*broken.items())
+    assert rows(Landing(spark, str(tmp_path / "out"))["user_details"]) == rows(details)
+    refused = Output(spark, tmp_path / "out").quarantine("user_details").read()
+    assert rows(refused, "raw", "reason") == bag(*broken.items())

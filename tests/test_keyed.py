@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from enrollsync.operators.keyed import exact_median, latest_by_key, lookup, with_ordinal, with_previous
+from enrollsync.operators.keyed import exact_median, latest_by_key, lookup, with_ordinal, with_previous, with_rank
 from enrollsync.operators.rosters import activity_by_course
 from enrollsync.session import enable_skew_handling
 from tests.support import bag, frame, rows
@@ -67,6 +67,14 @@ def test_ordinals_have_no_gaps_across_partitions(cramped):
     assert rows(numbered, "place", "value") == bag(*enumerate(sorted(values, reverse=True)))
 
 
+@pytest.mark.parametrize("block_rows", [50, 5000])
+def test_rank_within_a_hot_key(cramped, block_rows):
+    groups = {key: sorted(random.Random(key).sample(range(10**6), 900 if key == 7 else 3)) for key in range(20)}
+    data = frame(cramped, "key value", [(key, value) for key, values in groups.items() for value in reversed(values)])
+    expected = [(key, value, rank, len(own)) for key, own in groups.items() for rank, value in enumerate(own, 1)]
+    assert rows(with_rank(data, ["key"], ["value"], block_rows)) == bag(*expected)
+
+
 def test_exact_median(spark):
     chance = random.Random(3)
     data = [(chance.choice([0, chance.randrange(80)]), chance.randrange(-40, 40)) for _ in range(600)]

@@ -7,7 +7,19 @@ import pytest
 
 from enrollsync import learning
 from enrollsync.plans import current_enrollments
-from tests.support import HOUR, POLLS, bag, course, course_detail, enrollment, event, options, records, rows, user_detail
+from tests.support import (
+    HOUR,
+    POLLS,
+    bag,
+    course,
+    course_detail,
+    enrollment,
+    event,
+    options,
+    records,
+    rows,
+    user_detail,
+)
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +30,8 @@ def larger(data_dir):
 def test_completion_is_predicted_well(spark, larger):
     scored = learning.predict_completion(spark, larger).toPandas()
     finished, dropped = scored.completed.sum(), (~scored.completed).sum()
-    area_under_curve = (scored.probability.rank()[scored.completed].sum() - finished * (finished + 1) / 2) / finished / dropped
+    rank_sum = scored.probability.rank()[scored.completed].sum()
+    area_under_curve = (rank_sum - finished * (finished + 1) / 2) / finished / dropped
     assert area_under_curve > 0.78
     assert scored.probability.between(0, 1).all()
     assert scored.probability.mean() == pytest.approx(scored.completed.mean(), abs=0.02)
@@ -67,14 +80,15 @@ def test_suggestions_come_only_from_other_folds(spark, landing):
 
 def test_recommendations_beat_popularity(spark, larger):
     taken, hidden = defaultdict(list), {}
-    for user_id, course_id in sorted(rows(current_enrollments(spark, larger).where("role = 'learner'"), "lms_user_id", "lms_course_id")):
+    enrolled = current_enrollments(spark, larger).where("role = 'learner'")
+    for user_id, course_id in sorted(rows(enrolled, "lms_user_id", "lms_course_id")):
         taken[user_id].append(course_id)
     for user_id, courses in taken.items():
         if len(courses) >= 3:
             hidden[user_id] = courses.pop(user_id % len(courses))
     sizes = Counter(course_id for courses in taken.values() for course_id in courses)
     popular = sorted(sizes, key=lambda course_id: (-sizes[course_id], course_id))
-    popular_hits = sum(wanted in [each for each in popular if each not in taken[id]][:10] for id, wanted in hidden.items())
+    popular_hits = sum(hidden[id] in [each for each in popular if each not in taken[id]][:10] for id in hidden)
 
     offers = defaultdict(list)
     for row in sorted(records(learning.recommend_courses(spark, larger)), key=lambda row: row["rank"]):

@@ -51,7 +51,7 @@ def test_requests_hold_every_message_once(spark, sample, tmp_path):
 
 
 def test_packing_does_not_depend_on_partitioning(spark):
-    messages = spark.range(2000).selectExpr("'o' AS object_type", "'a' AS action", "string(id) AS record_key", "'' AS payload")
+    messages = spark.range(2000).selectExpr("'contacts'", "'create'", "string(id)", "'{}'").toDF(*MESSAGE_COLUMNS)
     assert rows(pack(messages.coalesce(1), 7)) == rows(pack(messages.repartition(5), 7))
 
 
@@ -59,9 +59,9 @@ def test_the_example_sql_file(spark, sample):
     ids = brute_force.by_record(sample, "stored_ids", "crm_id")
     names = ["lms_user_id", "lms_course_id", "completed_on", "company_cohort_id", "assignment_complete"]
     expected = [
-        (row[names[0]], row[names[1]], ids[record], brute_force.payload({name: row[name] for name in names}, ids[record]))
+        (row[names[0]], row[names[1]], crm_id, brute_force.payload({name: row[name] for name in names}, crm_id))
         for record, row in brute_force.staged(sample).items()
-        if record in ids and row.get("completion_status") == "Completed"
+        if (crm_id := ids.get(record)) and row.get("completion_status") == "Completed"
     ]
     assert rows(plans.payloads_from_sql_file(spark, sample.path)) == bag(*expected)
 

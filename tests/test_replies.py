@@ -12,10 +12,11 @@ from tests.support import Stopped, bag, conflict, records, reply, result, rows,
 @pytest.fixture
 def clashing(landing):
     stored = {1: 71, 2: None, 3: 73}
+    batch = [result(71, 4), result(80, 5), result(80, 6), result(72, 2), result("x", 7)]
     return landing.add(
         contact_history=[{"lms_user_id": id, "crm_contact_id": crm_id} for id, crm_id in stored.items()],
         crm_replies=[
-            reply(1, "contacts", {"results": [result(71, 4), result(80, 5), result(80, 6), result(72, 2), result("x", 7)]}),
+            reply(1, "contacts", {"results": batch}),
             reply(2, "contacts", result(81, 1)),
             reply(3, "courses", result(71, course_id=1)),
         ],

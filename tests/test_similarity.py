@@ -29,11 +29,20 @@ def test_top_companions_whoever_counts_as_busy(spark, busy_member):
     for item in range(100):
         ranked = sorted((-count, other) for (first, other), count in shared.items() if first == item)
         expected += [(item, other, -count, rank) for rank, (count, other) in enumerate(ranked[:3], start=1)]
-    memberships = frame(spark, "member item", [(member, item) for member, basket in enumerate(baskets) for item in basket])
-    assert rows(top_companions(memberships, 3, busy_member)) == bag(*expected)
+    memberships = [(member, item) for member, basket in enumerate(baskets) for item in basket]
+    assert rows(top_companions(frame(spark, "member item", memberships), 3, busy_member)) == bag(*expected)
 
 
 def test_a_member_of_everything_is_not_expanded_into_pairs(spark):
     memberships = spark.range(100_000).selectExpr("0L AS member", "id AS item")
     found = top_companions(memberships, 2).groupBy("other").count()
     assert rows(found) == bag((0, 99_999), (1, 99_999), (2, 2))
+
+
+def test_many_busy_members_do_not_split_up_the_busiest(spark):
+    everything = spark.range(60_000).selectExpr("-1L AS member", "id AS item")
+    crossing = spark.range(60_000).selectExpr("explode(array(id DIV 4, 100000 + id % 15000)) AS member", "id AS item")
+    found = top_companions(everything.union(crossing), 8, busy_member=2).where("item = 15001")
+    assert rows(found, "other", "shared") == bag(
+        *((other, 2) for other in (1, 15000, 15002, 15003, 30001, 45001)), (0, 1), (2, 1)
+    )

@@ -21,7 +21,13 @@ from tests.support import (
 def test_who_and_what_is_staged(spark, landing, tmp_path):
     landing.add(
         time_tracking=[{"last_modified_time": MARK - 1}, {"last_modified_time": MARK}],
-        user_list=[user(0, 1, str(MARK // 1000)), user(1, 2), user(2, 2, login=None), user(3, 2, BEFORE_MARK), user(4, 3, "?")],
+        user_list=[
+            user(0, 1, str(MARK // 1000)),
+            user(1, 2),
+            user(2, 2, login=None),
+            user(3, 2, BEFORE_MARK),
+            user(4, 3, "?"),
+        ],
         course_list=[course(0, 10, stamp=BEFORE_MARK, custom_field_7=""), course(1, 11, stamp=BEFORE_MARK)],
         course_details=[course_detail(10, users=[1, 4], assignments=[100, 101]), course_detail(11, users=[2, 5])],
         user_details=[

@@ -14,7 +14,8 @@ def run_of(poll: int) -> Run:
 
 def test_every_poll_is_run_once_despite_a_stop(spark, sample, tmp_path):
     folders = str(tmp_path / "state"), str(tmp_path / "outbox")
-    with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before(f"run={run_of(1).start_ms}/3_courses"):
+    second_courses = f"run={run_of(1).start_ms}/3_courses"
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before(second_courses):
         sync_stream(spark, sample.path, *folders)
     assert rows(sync_stream(spark, sample.path, *folders)) == rows(sample.defined("sync_stream"))
 
@@ -44,7 +45,9 @@ def test_held_records_go_out_once_their_create_is_answered(spark, landing, tmp_p
     second, third = (Outbox(spark, folders[1], run_of(poll)) for poll in (1, 2))
     assert second.read().isEmpty()
     released = records(third.section("contacts").read())
-    assert rows(released, "record_key", "action", "crm_id") == bag(("1", "update", 71), ("2", "retry", 72), ("3", "resend", None))
+    assert rows(released, "record_key", "action", "crm_id") == bag(
+        ("1", "update", 71), ("2", "retry", 72), ("3", "resend", None)
+    )
     assert all('"login":"renamed"' in message["payload"] for message in released)
 
     [new_course] = records(third.section("courses").read())

@@ -53,7 +53,8 @@ def test_users_without_an_id_are_quarantined(spark, landing, tmp_path):
     landing.add(user_list=[user(2, 1, login="new"), user(3, None)]).add(user_list=[user(1, 1, login="old")])
     contacts = streaming.stream_contact_upserts(spark, landing.path, str(tmp_path / "out"), files_per_batch=1)
     assert rows(contacts, "login", "rows_seen") == bag(("new", 2))
-    assert rows(Output(spark, tmp_path / "out").quarantine("contacts").read(), "src_ord", "reason") == bag((3, "null_id"))
+    refused = Output(spark, tmp_path / "out").quarantine("contacts").read()
+    assert rows(refused, "src_ord", "reason") == bag((3, "null_id"))
 
 
 def test_a_late_event_joins_two_sessions(spark, landing, tmp_path):

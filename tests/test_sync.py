@@ -5,11 +5,12 @@ import pytest
 
 from enrollsync import plans
 from enrollsync.model import DEFAULT_RUN, Run
+from enrollsync.operators.messages import MESSAGE_COLUMNS
 from enrollsync.sinks.state import SyncState
 from enrollsync.sources.landing import Landing
 from enrollsync.sources.schemas import LANDED
 from tests import brute_force
-from tests.support import MARK, Stopped, bag, records, rows, stopping_before
+from tests.support import MARK, Stopped, bag, records, response, rows, stopping_before
 
 STORED_STATE = ("time_tracking", "contact_history", "course_history", "instance_history")
 IDS = ("object_type", "record_key", "crm_id")
@@ -41,6 +42,9 @@ def test_a_run_that_dies_again_and_again_still_sends_everything_once(spark, samp
     manifest = json.loads((tmp_path / "outbox" / f"run={DEFAULT_RUN.start_ms}" / "_manifest.json").read_text())
     assert [part["section"] for part in manifest] == ["options", "contacts", "courses", "instances", "links"]
 
+    packed = plans.batch_outbox(spark, sample.path, *folders).select(MESSAGE_COLUMNS)
+    assert rows(packed) == bag(*(message for message in brute_force.outbox(sample) if message[1] != "add_option"))
+
     finished = files_in(tmp_path)
     plans.sync_run(spark, sample.path, *folders)
     assert files_in(tmp_path) == finished
@@ -58,3 +62,32 @@ def test_the_initial_load_ignores_stored_state(spark, sample, landing):
 def test_links_go_out_when_nothing_is_staged(spark, sample, landing):
     landing.add(**{name: records(sample.read(name)) for name in STORED_STATE})
     assert rows(plans.sync_run(spark, landing.path)) == bag(*brute_force.link_messages(landing, "sync_associations"))
+
+
+def test_raw_responses_give_the_outbox_of_the_tables_that_they_hold(spark, sample, landing):
+    tables = {name: records(sample.read(name)) for name in LANDED}
+    for name in ("user_list", "course_list", "user_details"):
+        tables[name] = sorted((row for row in tables[name] if (row["id"] or -1) > 0), key=lambda row: row["src_ord"])
+    tables["unit_timeline"] = [row for row in tables["unit_timeline"] if (row["user_id"] or -1) > 0]
+
+    def pages(name):
+        return [tables[name][start : start + 25] for start in range(0, len(tables[name]), 25)]
+
+    answers = [
+        *(("users/", page) for page in pages("user_list")),
+        *(("courses/", page) for page in pages("course_list")),
+        *((f"users/id:{row['id']}", row) for row in tables["user_details"]),
+        *(
+            (f"courses/id:{row['id']}", {"units": row["units"] or [], "users": row["users"] or []})
+            for row in tables["course_details"]
+        ),
+        *(
+            (f"gettimeline/event_type:{row['event_type']},unit_id:{row['unit_id']}", [{**row, "timestamp": 1}])
+            for row in tables["unit_timeline"]
+        ),
+        ("users/", {"error": "made up for the test"}),
+    ]
+    tables["lms_responses"] = [
+        response(number, path, json.dumps(body, default=str)) for number, (path, body) in enumerate(answers)
+    ]
+    assert rows(plans.sync_from_responses(spark, landing.add(**tables).path)) == bag(*brute_force.outbox(landing))

@@ -3,9 +3,9 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException
 
-from enrollsync.files import Journal
+from enrollsync.files import Journal, Location
 from enrollsync.operators.keyed import latest_by_key
-from enrollsync.session import concurrently, materialize
+from enrollsync.session import concurrently, materialize, scratch_scope
 from enrollsync.sinks.tables import MergedTable, Table
 from tests.support import bag, frame, rows
 
@@ -76,3 +76,11 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
+
+
+def test_a_scratch_scope_removes_only_what_was_made_within_it(spark):
+    kept = materialize(spark.range(3), "kept")
+    with scratch_scope():
+        [files] = concurrently(spark, lambda: materialize(spark.range(3), "dropped").inputFiles())
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert kept.count() == 3
