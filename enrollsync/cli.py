@@ -8,13 +8,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import time
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import get_args, get_type_hints
 
 from enrollsync.jobs import JOBS, Job
-from enrollsync.model import DEFAULT_RUN, Run
+from enrollsync.model import SESSION_ZONE, Run
 from enrollsync.session import build_session
 
 
@@ -32,7 +31,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if types[name] is Run:
             parser.add_argument("--run-start", type=epoch_ms, help="ISO time or epoch milliseconds (default: now)")
-            parser.add_argument("--zone", default=DEFAULT_RUN.zone, help="of live sessions (default: %(default)s)")
+            parser.add_argument("--zone", default=SESSION_ZONE, help="of live sessions (default: %(default)s)")
         else:
             value_type, *_ = get_args(types[name]) or (types[name],)
             hint = None if parameter.default is None else "default: %(default)s"
@@ -53,8 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
     if "run_start" in options:
-        start_ms = options.pop("run_start")
-        options["run"] = Run(int(time.time()) * 1000 if start_ms is None else start_ms, options.pop("zone"))
+        start_ms, zone = options.pop("run_start"), options.pop("zone")
+        options["run"] = Run.now(zone) if start_ms is None else Run(start_ms, zone)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("enrollsync").setLevel(logging.INFO)
     result = JOBS[name](build_session(f"enrollsync {name}"), **options)

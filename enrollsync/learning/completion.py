@@ -32,9 +32,9 @@ def first_week_features(enrollments: DataFrame, course_details: DataFrame, unit_
     units = materialize(rosters.course_units(course_details), "course-units")
     dated = rosters.user_events(unit_timeline).where("event_time IS NOT NULL")
     events = dated.selectExpr("unit_id", USER_ID, "lower(event_type) AS kind", "unix_micros(event_time) AS at")
-    in_course = materialize(rosters.activity_by_course(events.distinct(), units, enrollments), "course-events")
+    in_course = rosters.activity_by_course(events, units, enrollments)
     starts = in_course.groupBy(ENROLLMENT_KEY).agg(F.min("at").alias("start"))
-    early = lookup(in_course, starts, ENROLLMENT_KEY).where(f"at - start <= {EARLY_DAYS * DAY_MICROS}")
+    early = lookup(in_course, starts, ENROLLMENT_KEY).where(f"at - start <= {EARLY_DAYS * DAY_MICROS}").distinct()
     counts = {
         "events": "count(*)",
         "units_visited": "count(DISTINCT unit_id)",

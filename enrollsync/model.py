@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,20 @@ RECORD = ["object_type", "record_key"]
 # Timeline events have no id; rows that agree in these columns are the same event.
 EVENT = ["unit_id", "event_type", "user_id", "event_time"]
 
+SESSION_ZONE = "US/Eastern"
+
 
 @dataclass(frozen=True)
 class Run:
     """When a run started, in epoch milliseconds, and the zone in which live sessions are announced."""
 
     start_ms: int
-    zone: str = "US/Eastern"
+    zone: str = SESSION_ZONE
+
+    @classmethod
+    def now(cls, zone: str = SESSION_ZONE) -> Run:
+        """A run that starts in this second. LMS stamps have no finer unit."""
+        return cls(int(time.time()) * 1000, zone)
 
 
 # Jobs that are given no run use this fixed one (8 November 2024, 06:00 UTC), so that their results

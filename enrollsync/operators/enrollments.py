@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,23 @@ from enrollsync.functions.json_text import compact_json
 from enrollsync.functions.numbers import whole_number
 from enrollsync.functions.text import instance_name
 from enrollsync.model import COURSE_ID, ENROLLMENT_KEY, INSTANCES, USER_ID
-from enrollsync.operators.keyed import latest_by_key, lookup
+from enrollsync.operators.keyed import computed_once, latest_by_key, lookup
 from enrollsync.operators.quarantine import accepted, refused
 
 IS_LEARNER = "role = 'learner'"
 IS_COMPLETED = "completion_status <=> 'Completed'"
 
+_NUMBERS = ("completed_on_timestamp", "completion_percentage", "total_time_seconds")
+_PROGRESS_TEXTS = ("role", "completion_status")
+_DISPLAY_TEXTS = ("total_time", "last_accessed_unit_url")
+
 
-def flatten(user_details: DataFrame) -> DataFrame:
-    """One typed row per element of each user's ``courses``, with the user's profile and a ``reason``."""
+def flatten(user_details: DataFrame, texts: Sequence[str] = _PROGRESS_TEXTS + _DISPLAY_TEXTS) -> DataFrame:
+    """One typed row per element of each user's ``courses``, with the user's profile and a ``reason``.
+
+    Besides the fields that decide whether an element is good, only the named ``texts`` are read from the table.
+    """
+    fields = ", ".join(f"courses.{name}" for name in ("id", "name", *_NUMBERS, *texts))
     elements = user_details.selectExpr(
         "src_ord",
         "polled_at",
@@ -27,32 +37,23 @@ def flatten(user_details: DataFrame) -> DataFrame:
         "email",
         "status",
         "custom_field_4 AS company_cohort_id",
-        "posexplode(courses) AS (position, element)",
-    )
-    typed = elements.withColumns(
-        {
-            "completed_on": whole_number(F.col("element.completed_on_timestamp")) * 1000,
-            "completion_percent": whole_number(F.col("element.completion_percentage")),
-            "total_time_seconds": whole_number(F.col("element.total_time_seconds")),
-        }
+        f"posexplode(arrays_zip({fields})) AS (position, element)",
     )
-    reason = """
-        CASE
-            WHEN element.id IS NULL THEN 'null_id'
-            WHEN element.name IS NULL THEN 'null_name'
-            WHEN element.completed_on_timestamp IS NOT NULL AND completed_on IS NULL
-                OR element.completion_percentage IS NOT NULL AND completion_percent IS NULL
-                OR element.total_time_seconds IS NOT NULL AND total_time_seconds IS NULL THEN 'bad_number'
-        END AS reason"""
-    return typed.selectExpr(
-        "*",
+    numbers = F.struct(*(whole_number(F.col(f"element.{name}")).alias(name) for name in _NUMBERS))
+    unreadable = " OR ".join(f"element.{name} IS NOT NULL AND numbers.{name} IS NULL" for name in _NUMBERS)
+    return computed_once(elements, "numbers", numbers).selectExpr(
+        *elements.columns,
+        "numbers.completed_on_timestamp * 1000 AS completed_on",
+        "numbers.completion_percentage AS completion_percent",
+        "numbers.total_time_seconds",
         f"element.id AS {COURSE_ID}",
         "element.name AS course_name",
-        "element.role",
-        "element.completion_status",
-        "element.total_time",
-        "element.last_accessed_unit_url",
-        reason,
+        *(f"element.{name}" for name in texts),
+        f"""CASE
+            WHEN element.id IS NULL THEN 'null_id'
+            WHEN element.name IS NULL THEN 'null_name'
+            WHEN {unreadable} THEN 'bad_number'
+        END AS reason""",
     )
 
 
@@ -63,7 +64,7 @@ def last_sightings(elements: DataFrame) -> DataFrame:
 
 def learner_enrollments(user_details: DataFrame) -> DataFrame:
     """The current enrollments in which the user is a learner."""
-    return last_sightings(flatten(user_details)).where(IS_LEARNER)
+    return last_sightings(flatten(user_details, _PROGRESS_TEXTS)).where(IS_LEARNER)
 
 
 def with_instance_name(enrollments: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from enrollsync.functions.json_text import is_object, parse_complete, parse_element
 from enrollsync.functions.numbers import digits
+from enrollsync.functions.text import WHITE_SPACE
 from enrollsync.model import COURSE_ID, OBJECT_TYPES, RECORD, USER_ID, record_key
 from enrollsync.operators.keyed import computed_once, latest_by_key
 from enrollsync.operators.quarantine import accepted, refused
@@ -24,9 +25,12 @@ def parse_results(crm_replies: DataFrame) -> DataFrame:
     """One row per result in a successful reply, batch or single, with its ``raw`` text and a ``reason``."""
     successes = crm_replies.where(F.expr("status_code BETWEEN 200 AND 299") & F.col("object_type").isin(*OBJECT_TYPES))
     replies = successes.select("ack_ord", "object_type", "received_at", "body").distinct()
-    batch = parse_complete("body", "struct<results array<string>>")["results"]
-    single = F.when(F.col("body").rlike(r"\A\s*\{"), parse_complete("body", "string"))
-    elements = replies.select("*", F.posexplode(F.coalesce(batch, F.array(single))).alias("position", "element"))
+    parsed = computed_once(replies, "reply", parse_complete("body", "struct<results array<string>>"))
+    # An object whose "results" is no array does not fit that shape, and is a single result like any other.
+    is_whole_object = F.isnotnull("reply") | parse_complete("body", "struct<id string>").isNotNull()
+    single = F.when(is_whole_object, F.ltrim("body", F.lit(WHITE_SPACE)))
+    listed = F.coalesce("reply.results", F.array(single))
+    elements = parsed.select("*", F.posexplode(listed).alias("position", "element"))
     results = computed_once(elements, "result", parse_element(F.col("element"), _RESULT)).withColumns(
         {
             "crm_id": digits(F.col("result.id")),
@@ -66,10 +70,11 @@ def conflicts(crm_replies: DataFrame) -> DataFrame:
 
 
 def settle(creates: DataFrame, crm_replies: DataFrame, merged_histories: DataFrame) -> DataFrame:
-    """Give each create its ``outcome``, with ``crm_id``, ``own_replies``, ``last_status`` and ``last_reply``.
+    """Give each create its ``outcome``, with ``crm_id``, ``own_replies`` and ``last_status``.
 
     A create is 'created' once the histories hold its id, and a 'conflict' if the CRM had the record already.
     A client error other than throttling means 'refused' for good. Everything else, silence included, is 'resend'.
+    Those two keep their ``payload``, and a refused one gets its ``last_reply``.
     """
     own = single_record_replies(crm_replies).select(*RECORD, "ack_ord", "status_code", "body").distinct()
     answers = own.groupBy(RECORD).agg(
@@ -95,7 +100,7 @@ def settle(creates: DataFrame, crm_replies: DataFrame, merged_histories: DataFra
             "coalesce(crm_id, existing_id) AS crm_id",
             "coalesce(own_replies, 0) AS own_replies",
             "last_status",
-            "last_reply",
-            "payload",
+            "if(outcome = 'refused', last_reply, NULL) AS last_reply",
+            "if(outcome IN ('refused', 'resend'), payload, NULL) AS payload",
         )
     )

@@ -60,12 +60,12 @@ def submitters(assignment_units: DataFrame, unit_timeline: DataFrame) -> DataFra
 def activity_by_course(
     activity: DataFrame, units: DataFrame, members: DataFrame, widely_shared: int = WIDELY_SHARED
 ) -> DataFrame:
-    """Give ``activity`` (at most one row per unit and user) the courses that list its unit in ``units``.
+    """Give each row of ``activity``, by a user in a unit, the courses that list the unit in ``units``.
 
     The result covers every pair of user and course in ``members``, and may hold other pairs too.
 
     A unit that thousands of courses share would multiply its activity by thousands. For such units the join
-    starts from the members of the courses instead, and yields no more than a row per member and unit.
+    starts from the members of the courses instead, and finds only their own activity.
     """
     sharing = units.groupBy("unit_id").count()
     wide = sharing.where(F.col("count") > widely_shared).select("unit_id")

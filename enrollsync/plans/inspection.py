@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.functions.dates import epoch_ms, is_readable, utc_day, wall_time
-from enrollsync.model import DEFAULT_RUN, ENROLLMENT_KEY, USER_ID
+from enrollsync.model import ENROLLMENT_KEY, SESSION_ZONE, USER_ID
 from enrollsync.operators import courses, enrollments, rosters
 from enrollsync.operators.free_dates import read_free_dates
 from enrollsync.operators.keyed import lookup
@@ -24,13 +24,13 @@ def normalize_timestamps(spark: SparkSession, input_dir: str) -> DataFrame:
     return converted.select("src_ord", "field", "epoch_ms", is_readable("text", "epoch_ms").alias("valid"))
 
 
-def localize_sessions(spark: SparkSession, input_dir: str, zone: str = DEFAULT_RUN.zone) -> DataFrame:
+def localize_sessions(spark: SparkSession, input_dir: str, zone: str = SESSION_ZONE) -> DataFrame:
     """Turn each course's live session from local wall time into a UTC instant and a time label."""
     sessions = courses.with_session(Landing(spark, input_dir)["course_list"], zone)
     return sessions.selectExpr("src_ord", "live_session_datetime", "session_time", "session_valid AS valid")
 
 
-def parse_free_text_dates(spark: SparkSession, input_dir: str, zone: str = DEFAULT_RUN.zone) -> DataFrame:
+def parse_free_text_dates(spark: SparkSession, input_dir: str, zone: str = SESSION_ZONE) -> DataFrame:
     """Recover course dates typed in a free form, such as '3rd of May 2024', that staging sends to quarantine.
 
     There is one row per refused date field, with an ``outcome`` that says whether the reading is certain.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from enrollsync.model import DEFAULT_RUN, RECORD, Run
 from enrollsync.operators import histories, messages, replies
-from enrollsync.operators.keyed import union_all
+from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.messages import all_routed_records
 from enrollsync.session import built_once, concurrently, materialize
@@ -50,17 +50,25 @@ class IdMerge:
     def save(self, draft: Output) -> DataFrame:
         """Write the merged histories to a draft of the state, quarantine bad results, and return the histories."""
         claims = draft.table("claims").replace(self.claims)
-        taken = histories.refused_results(replies.assigned_ids(self.parsed), claims)
-        bad_results = replies.unreadable_results(self.parsed).unionByName(taken)
-        seen = self._replies.select("ack_ord").distinct()
-        seen_before = self.state.saved("merged_replies")
+        merged_now = self._replies.select("ack_ord").distinct()
+        merged_before = self.state.saved("merged_replies")
+        merged = merged_now if merged_before is None else merged_before.union(merged_now)
         return concurrently(
             draft.spark,
             lambda: draft.table("histories", ["object_type"]).replace(histories.merged_histories(claims)),
-            lambda: draft.table("merged_replies").replace(seen if seen_before is None else seen.union(seen_before)),
-            lambda: self.state.output.quarantine("replies").replace(bad_results),
+            lambda: draft.table("merged_replies").replace(merged),
+            lambda: self._quarantine(claims, merged_now),
         )[0]
 
+    def _quarantine(self, claims: DataFrame, merged_now: DataFrame) -> None:
+        """A reply is merged only once, so earlier refusals stay. Those of a stopped attempt are replaced."""
+        taken = histories.refused_results(replies.assigned_ids(self.parsed), claims)
+        refusals = replies.unreadable_results(self.parsed).unionByName(taken)
+        table = self.state.output.quarantine("replies")
+        if table.exists():
+            refusals = refusals.unionByName(lookup(table.read(), merged_now.toDF("src_ord"), ["src_ord"], "left_anti"))
+        table.replace(refusals)
+
 
 def harvest_crm_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the ids that the CRM assigned from its batch and single-record replies."""

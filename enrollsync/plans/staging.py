@@ -13,20 +13,20 @@ from enrollsync.operators import enrollments
 from enrollsync.operators.keyed import union_all
 from enrollsync.plans.extract import Extract
 from enrollsync.session import concurrently
-from enrollsync.sinks.tables import Output, Table
+from enrollsync.sinks.tables import Output, Table, Tag
 from enrollsync.sources.landing import Landing
 
 
 class Staging:
     """The staging and quarantine tables of a state folder. They hold the latest run only.
 
-    With ``resume``, a table that this same run has written before is kept.
+    A table that has been written under the same ``tag`` before is kept, so that a run can resume.
     """
 
-    def __init__(self, extract: Extract, resume: bool = False) -> None:
+    def __init__(self, extract: Extract, tag: Tag = None) -> None:
         self._extract = extract
         self._output = extract.state.output
-        self._tag = extract.run.start_ms if resume else None
+        self._tag = tag
 
     def stage(self, entity: Entity) -> DataFrame:
         """Replace the entity's staging and quarantine tables, and return the staged rows."""
@@ -53,7 +53,7 @@ class Staging:
         return self._replace(self._table("run_counts"), lambda: row_counts(measured))
 
     def _replace(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
-        if self._tag is not None and table.has_tag(self._tag):
+        if self._tag is not None and table.tag() == self._tag:
             return table.read()
         return table.replace(build(), self._tag)
 

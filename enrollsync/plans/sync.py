@@ -31,7 +31,7 @@ class SyncRun:
     """One attempt at a run: stage, write the outbox, merge the replies, and commit the state.
 
     Nothing that an attempt writes counts until its last write, which moves the mark. Another attempt with
-    the same run start keeps the staging tables and outbox sections that are complete, and does the rest.
+    the same run start and state keeps the staging tables and outbox sections that are complete, and does the rest.
     """
 
     STATE_TABLES = (*IdMerge.TABLES, "catalog")
@@ -42,7 +42,9 @@ class SyncRun:
         self.state = extract.state
         self.draft = self.state.draft(f"run-{self.start_ms}")
         self.crm_replies = crm_replies
-        self._staging = Staging(extract, resume=True)
+        # The draft's folder names both the run and the state that it began from.
+        self._tag = self.draft.folder
+        self._staging = Staging(extract, self._tag)
         self._outbox = Outbox(self.spark, outbox_dir, extract.run)
 
     @classmethod
@@ -56,6 +58,8 @@ class SyncRun:
     @scratch_scope()
     def execute(self, stop_after: str | None = None) -> Outbox:
         """Finish the run, or stop after the named outbox section and leave the state as it is."""
+        if stop_after not in (None, *SECTIONS):
+            raise ValueError(f"unknown outbox section {stop_after!r}; expected one of {SECTIONS}")
         if self._is_finished():
             log.info("run %d has finished already", self.start_ms)
         elif stop_after is not None:
@@ -89,6 +93,7 @@ class SyncRun:
 
     def record_messages(self, entity: Entity) -> DataFrame:
         """Records are split against the histories of the run's start, so none is both created and updated."""
+        # Asked for first, so that they are parsed while staging is under way.
         conflicts = self.conflicts
         records = routed_records(self.staged[entity], self.state.histories, entity)
         actions = messages.with_action(records).join(conflicts, RECORD, "left")
@@ -102,18 +107,17 @@ class SyncRun:
         self.draft.table("catalog").replace(templates.grow(self.state.catalog, self.new_templates, self.start_ms))
 
     def _is_finished(self) -> bool:
-        last = self.state.last_run_ms
-        if last is None or last < self.start_ms:
-            return False
-        if not self._outbox.is_sealed():
+        """Raises if the run would move the mark back, or change messages that may have been sent."""
+        last, sealed = self.state.last_run_ms, self._outbox.is_sealed()
+        finished = last is not None and last >= self.start_ms
+        if finished and not sealed:
             raise ValueError(f"a run cannot start at {self.start_ms}: the mark is at {last} already")
-        return True
+        if sealed and not finished and self._section_writes(SECTIONS):
+            raise ValueError(f"the outbox of run {self.start_ms} was sealed from another state; start a new run")
+        return finished
 
     def _is_written(self, section: str) -> bool:
-        # Links count only with the merged histories that they were made from.
-        if section == "links" and not self.draft.table("histories").exists():
-            return False
-        return self._outbox.section(section).has_tag(self.start_ms)
+        return self._outbox.section(section).tag() == self._tag
 
     def _section_writes(self, sections: Sequence[str]) -> list[Callable[[], None]]:
         return [partial(self._write_section, name) for name in sections if not self._is_written(name)]
@@ -125,7 +129,7 @@ class SyncRun:
             rows = messages.link_messages(edges(self.merged_histories))
         else:
             rows = self.record_messages(entity_of(name))
-        self._outbox.section(name).replace(rows, tag=self.start_ms)
+        self._outbox.section(name).replace(rows, self._tag)
 
 
 def sync_run(

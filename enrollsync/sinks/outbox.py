@@ -18,7 +18,7 @@ class Outbox:
     """``<folder>/run=<start>/<section>``, each section in folders by object and action.
 
     Writing a section again replaces its messages. A full sync ends by sealing the outbox with a
-    ``_manifest.json`` that lists the Parquet folders in sending order.
+    ``_manifest.json`` that lists the Parquet folders beside it in sending order.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, run: Run) -> None:
@@ -42,6 +42,7 @@ class Outbox:
 
     def seal(self) -> None:
         if not self.is_sealed():
-            self._manifest.publish_json(
-                [{"section": name, "folders": self.section(name).folders()} for name in SECTIONS]
-            )
+            self._manifest.publish_json([{"section": name, "folders": self._folders_of(name)} for name in SECTIONS])
+
+    def _folders_of(self, section: str) -> list[str]:
+        return [folder.removeprefix(f"{self._output.folder}/") for folder in self.section(section).folders()]

@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,58 +26,82 @@ from enrollsync.session import WRITE_OPTIONS, scratch_dir
 
 log = logging.getLogger(__name__)
 
+FAN_IN = 16
+
+Tag = int | str | None
+
+
+class Part(TypedDict):
+    """One folder of a table, and the number of appends whose rows it holds."""
+
+    folder: str
+    appends: int
+
 
 class Table:
     """A table with one writer at a time.
 
-    A write may carry a ``tag``, such as a run start or a batch number, by which a restarted job can tell
-    that it has been done.
+    A write may carry a ``tag``, such as a batch number, by which a restarted job can tell that it has been done.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), fan_in: int = FAN_IN) -> None:
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
+        self._fan_in = fan_in
         self._journal = Journal(spark, f"{path}/_journal")
 
     def exists(self) -> bool:
         return self._journal.newest()[0] > 0
 
-    def has_tag(self, tag: int) -> bool:
-        """Whether the newest write carries this tag."""
-        return self._journal.newest()[1].get("tag") == tag
+    def tag(self) -> Tag:
+        """The tag of the newest write."""
+        return self._journal.newest()[1].get("tag")
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the current rows, for readers that do not use this class."""
-        return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
+        return [f"{self.path}/{part['folder']}" for part in self._current()["parts"]]
 
     def read(self) -> DataFrame:
-        entry = self._current()
-        return self._load(entry, entry["folders"])
+        return self._load(self._current())
 
-    def replace(self, rows: DataFrame, tag: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: Tag = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        return self._write(rows, tag, keep_earlier=False)
+        return self._write(rows, tag, keep=[])
 
-    def append(self, rows: DataFrame, tag: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, tag: Tag = None) -> DataFrame:
         """Add ``rows`` to the table and return just them, as written.
 
         If the newest write has the same tag it is not repeated, so a replayed batch takes effect once.
         """
-        if tag is not None and self.has_tag(tag):
-            entry = self._current()
-            return self._load(entry, entry["folders"][-1:])
-        return self._write(rows, tag, keep_earlier=True)
+        if tag is not None and self.tag() == tag:
+            return self._load(self._current(), last=1)
+        return self._write(rows, tag, keep=self._compact())
 
-    def _write(self, rows: DataFrame, tag: int | None, keep_earlier: bool) -> DataFrame:
-        number, entry = self._journal.newest()
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compact(self) -> list[Part]:
+        """Rewrite the last ``fan_in`` parts as one whenever each stands for as many appends, and return all parts.
+
+        The number of parts, and how often a row is rewritten, then grow only with the logarithm of the appends.
+        """
+        while True:
+            entry = self._journal.newest()[1]
+            parts = entry.get("parts", [])
+            sizes = [part["appends"] for part in parts[-self._fan_in :]]
+            if len(sizes) < self._fan_in or len(set(sizes)) > 1:
+                return parts
+            self._write(self._merge(self._load(entry, last=self._fan_in)), None, parts[: -self._fan_in], sum(sizes))
+
+    def _write(self, rows: DataFrame, tag: Tag, keep: list[Part], appends: int = 1) -> DataFrame:
+        number = self._journal.newest()[0]
         folder = f"write={number + 1}-{uuid.uuid4().hex}"
         rows.write.options(**WRITE_OPTIONS).partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
-        earlier = entry.get("folders", []) if keep_earlier else []
-        entry = {"folders": [*earlier, folder], "tag": tag, "schema": rows.schema.jsonValue()}
+        entry = {"parts": [*keep, Part(folder=folder, appends=appends)], "tag": tag, "schema": rows.schema.jsonValue()}
         self._journal.add(number, entry)
         log.info("wrote %s", self.path)
-        return self._load(entry, [folder])
+        return self._load(entry, last=1)
 
     def _current(self) -> dict[str, Any]:
         number, entry = self._journal.newest()
@@ -85,17 +109,18 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return entry
 
-    def _load(self, entry: dict[str, Any], folders: list[str]) -> DataFrame:
+    def _load(self, entry: dict[str, Any], last: int | None = None) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
+        parts = entry["parts"] if last is None else entry["parts"][-last:]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        return reader.parquet(*(f"{self.path}/{part['folder']}" for part in parts)).selectExpr(*schema.names)
 
 
 class MergedTable(Table):
     """A table that takes upserts at a cost that follows the size of the change, not that of the table.
 
-    Changes are appended, and ``merge`` combines the rows of one key when the table is read. After
-    ``compact_after`` writes, the next one stores the merged rows, so reading stays cheap.
+    Changes are appended, and ``merge`` combines the rows of one key when they are read or compacted. It must
+    give the same result however the rows are grouped.
     """
 
     def __init__(
@@ -104,32 +129,30 @@ class MergedTable(Table):
         path: str,
         merge: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
-        compact_after: int = 16,
+        fan_in: int = FAN_IN,
     ) -> None:
-        super().__init__(spark, path, partition_by)
-        self._merge = merge
-        self._compact_after = compact_after
+        super().__init__(spark, path, partition_by, fan_in)
+        self._combine = merge
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The merged rows; with ``matching``, only those that agree with one of its rows on its key columns."""
         entry = self._current()
-        rows = self._load(entry, entry["folders"])
+        rows = self._load(entry)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._merge(rows) if len(entry["folders"]) > 1 else rows
+        return self._merge(rows) if len(entry["parts"]) > 1 else rows
 
     def changes(self) -> DataFrame:
         """The stored rows before merging, superseded ones included. Reading them needs no shuffle."""
         return super().read()
 
-    def upsert(self, changes: DataFrame, tag: int | None = None) -> DataFrame:
-        """Apply ``changes``, which hold each key at most once, and return them as written."""
-        entry = self._journal.newest()[1]
-        repeated = tag is not None and entry.get("tag") == tag
-        if not repeated and len(entry.get("folders", [])) >= self._compact_after:
-            self.replace(self.read())
+    def upsert(self, changes: DataFrame, tag: Tag = None) -> DataFrame:
+        """Apply ``changes``, which must be merged among themselves, and return them as written."""
         return self.append(changes, tag)
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)
+
 
 class Output:
     """The folder that holds a job's tables; by default a new one in the shared scratch folder."""

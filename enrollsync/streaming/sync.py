@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.functions.json_text import compact_json
-from enrollsync.model import DEFAULT_RUN, ENTITIES, RECORD, Entity, Run
+from enrollsync.model import ENTITIES, RECORD, SESSION_ZONE, Entity, Run
 from enrollsync.operators import messages, replies
 from enrollsync.operators.keyed import union_all
+from enrollsync.operators.open_creates import WAITING_SCHEMA, decide, still_waiting
 from enrollsync.operators.quarantine import refused
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.replies import IdMerge
@@ -28,43 +29,6 @@ _LOG = "sync_log"
 _LOG_SCHEMA = "run_start timestamp, object_type string, record_key string, action string, crm_id bigint"
 
 
-def decide(staged: DataFrame, waiting: DataFrame, known: list[DataFrame], start_ms: int) -> DataFrame:
-    """What a run does with each record that it has ``staged`` or that is ``waiting`` for its create's answer.
-
-    ``known`` holds frames with a record's ``crm_id``, ``existing_id`` and ``answered_ms``. A staged record
-    without an id is 'held' while its create is open, or it would be created twice. Its newest values wait
-    with it, and go out in the first run that has an id or an answer for it, staged again or not.
-
-    ``created_ms`` is the start of the run whose create is still open after this one, if there is such a run.
-    """
-    records = staged.join(waiting.selectExpr(*RECORD, "created_ms", "held", "properties AS kept"), RECORD, "full")
-    for facts in known:
-        records = records.join(facts, RECORD, "left")
-    action = """
-        CASE
-            WHEN crm_id IS NOT NULL THEN if(staged OR held, 'update', NULL)
-            WHEN staged THEN if(open, 'held', 'create')
-            WHEN open THEN NULL
-            WHEN existing_id IS NOT NULL THEN 'retry'
-            WHEN held THEN 'resend'
-        END AS action"""
-    return records.selectExpr(
-        "*",
-        "properties IS NOT NULL AS staged",
-        "created_ms IS NOT NULL AND coalesce(answered_ms < created_ms, true) AS open",
-        action,
-    ).selectExpr(
-        *RECORD,
-        "staged",
-        "action",
-        "crm_id",
-        "existing_id",
-        "if(action IS NULL AND crm_id IS NOT NULL, NULL, coalesce(properties, kept)) AS properties",
-        f"CASE WHEN action = 'create' THEN {start_ms:d}L WHEN open THEN created_ms END AS created_ms",
-        "coalesce(action = 'held', held) AS held",
-    )
-
-
 class PollRun(SyncRun):
     """The run for one poll. Unlike a lone run, it may start while earlier creates are still unanswered."""
 
@@ -92,19 +56,19 @@ class PollRun(SyncRun):
         table = self.draft.table("decisions", partition_by=["object_type"])
         if table.exists():
             return table.read()
+        conflicts = self.conflicts
         staged = union_all(
             messages.as_records(self.staged[entity], entity).select(*RECORD, "properties") for entity in ENTITIES
         )
         earlier = self.state.saved("decisions")
-        if earlier is None:
-            earlier = staged.selectExpr("*", "bigint(NULL) AS created_ms", "false AS held")
+        waiting = empty_frame(self.spark, WAITING_SCHEMA) if earlier is None else still_waiting(earlier)
         answers = replies.single_record_replies(self.crm_replies).groupBy(RECORD)
         known = [
             self.merged_histories.select(*RECORD, "crm_id"),
-            replies.conflicts(self.crm_replies),
+            conflicts,
             answers.agg(F.max(F.unix_millis("received_at")).alias("answered_ms")),
         ]
-        return table.replace(decide(staged, earlier.where("created_ms IS NOT NULL"), known, self.start_ms))
+        return table.replace(decide(staged, waiting, union_all(known), self.start_ms))
 
 
 class StandingSync:
@@ -127,7 +91,7 @@ class StandingSync:
     def receive(self, rows: DataFrame, batch_id: int) -> None:
         """Put a batch in the inbox. Rows of a poll that has been run already are also quarantined."""
         last_run_ms = self._state().last_run_ms
-        if last_run_ms is not None and not self.inbox.has_tag(batch_id):
+        if last_run_ms is not None and self.inbox.tag() != batch_id:
             late = rows.where(F.col("poll_ms") <= last_run_ms).withColumn("reason", F.lit("poll_already_synced"))
             raw = compact_json(*rows.columns)
             self._output.quarantine("late_rows").append(refused(late, "lists", "src_ord", raw), batch_id)
@@ -135,14 +99,17 @@ class StandingSync:
 
     def run_polls(self, include_newest: bool) -> None:
         """Run the polls after the mark. One that is the newest in either list may not have landed in full."""
-        last_run_ms = self._state().last_run_ms
-        waiting = self.inbox.read()
-        if last_run_ms is not None:
-            waiting = waiting.where(F.col("poll_ms") > last_run_ms)
-        polls = waiting.select("source", "poll_ms").distinct().collect()
-        for poll_ms in sorted({poll.poll_ms for poll in polls}):
-            if include_newest or {poll.source for poll in polls if poll.poll_ms > poll_ms} == set(LISTS):
-                self._run(poll_ms, waiting.where(F.col("poll_ms") == poll_ms))
+        rows = self._rows_after_mark()
+        landed = rows.select("source", "poll_ms").distinct().collect()
+        ready = [
+            poll_ms
+            for poll_ms in sorted({poll.poll_ms for poll in landed})
+            if include_newest or {poll.source for poll in landed if poll.poll_ms > poll_ms} == set(LISTS)
+        ]
+        for poll_ms in ready:
+            self._run(poll_ms, rows.where(F.col("poll_ms") == poll_ms))
+        if ready:
+            self.inbox.replace(self._rows_after_mark(), self.inbox.tag())
 
     def log(self) -> DataFrame:
         """What each run did with each record that it staged."""
@@ -152,6 +119,10 @@ class StandingSync:
     def _state(self) -> SyncState:
         return SyncState(Landing(self._spark, self._input_dir), self._output.folder)
 
+    def _rows_after_mark(self) -> DataFrame:
+        rows, last_run_ms = self.inbox.read(), self._state().last_run_ms
+        return rows if last_run_ms is None else rows.where(F.col("poll_ms") > last_run_ms)
+
     def _run(self, poll_ms: int, rows: DataFrame) -> None:
         landing = Landing(self._spark, self._input_dir)
         start, just_after = (F.timestamp_millis(F.lit(moment)) for moment in (poll_ms, poll_ms + 1))
@@ -167,7 +138,7 @@ def sync_stream(
     input_dir: str,
     state_dir: str | None = None,
     outbox_dir: str | None = None,
-    zone: str = DEFAULT_RUN.zone,
+    zone: str = SESSION_ZONE,
     every: str | None = None,
 ) -> DataFrame:
     """Run the sync once for each newly landed poll, carrying mark, catalog and id histories forward.

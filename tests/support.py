@@ -42,10 +42,11 @@ class LandingFolder:
     def add(self, **tables: list[dict]) -> LandingFolder:
         for name, records in tables.items():
             number = next(self._file_numbers)
-            file = self._folder(name) / f"part-{number}.parquet"
-            pq.write_table(pa.Table.from_pylist(records, _arrow_schema(name)), file)
-            # Streams take files in the order of their modification times.
-            os.utime(file, (file.stat().st_atime, file.stat().st_mtime - 3600 + number))
+            hidden = self._folder(name) / "_landing"
+            pq.write_table(pa.Table.from_pylist(records, _arrow_schema(name)), hidden)
+            # Streams take files in the order of their modification times, and must never see half of one.
+            os.utime(hidden, (hidden.stat().st_atime, hidden.stat().st_mtime - 3600 + number))
+            hidden.rename(hidden.with_name(f"part-{number}.parquet"))
         return self
 
     def read(self, name: str) -> pa.Table:

@@ -50,6 +50,7 @@ def test_histories_change_at_once_and_only_once(spark, clashing, tmp_path):
     for _ in range(2):
         plans.merge_id_history(spark, clashing.path, state_dir)
         assert contact_ids(spark, clashing, state_dir) == bag((1, 81), (2, 72), (3, 73), (5, 80))
+        assert Output(spark, state_dir).quarantine("replies").read().count() == 3
 
 
 def test_creates_are_settled_into_errors_and_resends(spark, landing, tmp_path):

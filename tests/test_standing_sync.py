@@ -1,3 +1,6 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -54,3 +57,22 @@ def test_held_records_go_out_once_their_create_is_answered(spark, landing, tmp_p
     assert '"course_template_name":"NEW"' in new_course["payload"]
     late = Output(spark, folders[0]).quarantine("late_rows").read()
     assert rows(late, "src_ord", "reason") == bag((19, "poll_already_synced"))
+
+
+def test_a_standing_job_leaves_the_newest_poll_until_it_is_complete(spark, landing, tmp_path):
+    folders = str(tmp_path / "state"), str(tmp_path / "outbox")
+    stamp = str(int(POLLS[1].timestamp()))
+    landing.add(user_list=[user(0, 1), user(1, 2, stamp, poll=1)], course_list=[course(0, 1, poll=1)])
+    with ThreadPoolExecutor() as pool:
+        standing = pool.submit(sync_stream, spark, landing.path, *folders, every="1 second")
+        while not (spark.streams.active or standing.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            landing.add(user_list=[user(2, 3, stamp, poll=1)])
+            query.processAllAvailable()
+            query.stop()
+    assert rows(standing.result(), "run_start", "record_key") == bag((POLLS[0], "1"))
+
+    caught_up = sync_stream(spark, landing.path, *folders)
+    assert rows(caught_up, "run_start", "record_key") == bag((POLLS[0], "1"), (POLLS[1], "2"), (POLLS[1], "3"))

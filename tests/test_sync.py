@@ -50,6 +50,8 @@ def test_a_run_that_dies_again_and_again_still_sends_everything_once(spark, samp
     assert files_in(tmp_path) == finished
     with pytest.raises(ValueError, match="the mark is at"):
         plans.sync_run(spark, sample.path, *folders, Run(DEFAULT_RUN.start_ms - 1))
+    with pytest.raises(ValueError, match="sealed from another state"):
+        plans.sync_run(spark, sample.path, str(tmp_path / "other"), folders[1])
 
 
 def test_the_initial_load_ignores_stored_state(spark, sample, landing):

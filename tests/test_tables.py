@@ -46,15 +46,23 @@ def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
 
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     newest = partial(latest_by_key, keys=["key"], order=["batch"])
-    table = MergedTable(spark, str(tmp_path), newest, partition_by=["key"], compact_after=2)
-    for batch in (0, 1, 1, 2, 2, 3):
+    table = MergedTable(spark, str(tmp_path), newest, partition_by=["key"], fan_in=2)
+    for batch in (0, 1, 1, 2, 2, 3, 4):
         changes = frame(spark, "key batch", [("all", batch), (f"only{batch}", batch)])
         assert rows(table.upsert(changes, tag=batch)) == rows(changes)
-    assert rows(table.read()) == bag(("all", 3), *((f"only{batch}", batch) for batch in range(4)))
-    assert rows(table.read(matching=frame(spark, "key", [("all",)]))) == bag(("all", 3))
+    assert rows(table.read()) == bag(("all", 4), *((f"only{batch}", batch) for batch in range(5)))
+    assert rows(table.read(matching=frame(spark, "key", [("all",)]))) == bag(("all", 4))
     assert len(table.folders()) == 2
 
 
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    table = Table(spark, str(tmp_path), fan_in=3)
+    for number in range(13):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert rows(table.read()) == rows(spark.range(13))
+    assert len(table.folders()) == 3
+
+
 def test_the_journal_finds_its_newest_entry_and_refuses_a_second_writer(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     assert journal.newest() == (0, {})
