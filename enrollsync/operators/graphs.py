@@ -33,12 +33,12 @@ def first_come_matching(pairs: DataFrame, left: str, right: str, order: str, blo
     remaining = materialize(pairs.groupBy(left, right).agg(F.min(order).alias(order)), "open-pairs")
     accepted = [remaining.limit(0)]
     while blocks := math.ceil(remaining.count() / block_rows):
-        settled = materialize(_settle_blocks(remaining, left, right, order, blocks), "accepted-pairs")
-        accepted.append(settled)
+        settled = _settle_blocks(remaining, left, right, order, blocks)
         if blocks == 1:
-            break
+            return union_all([*accepted, settled])
+        accepted.append(materialize(settled, "accepted-pairs"))
         for side in (left, right):
-            remaining = lookup(remaining, settled.select(side), [side], "left_anti")
+            remaining = lookup(remaining, accepted[-1].select(side), [side], "left_anti")
         remaining = materialize(remaining, "open-pairs")
     return union_all(accepted)
 

@@ -53,8 +53,7 @@ def answers(unit_timeline: DataFrame) -> DataFrame:
 
 def submitters(assignment_units: DataFrame, unit_timeline: DataFrame) -> DataFrame:
     """The distinct pairs of course and user, enrolled or not, with an answer on any of its assignments."""
-    answered = answers(unit_timeline).select("unit_id", USER_ID).distinct()
-    return lookup(answered, assignment_units, ["unit_id"]).select(COURSE_ID, USER_ID).distinct()
+    return lookup(answers(unit_timeline), assignment_units, ["unit_id"]).select(COURSE_ID, USER_ID).distinct()
 
 
 def activity_by_course(

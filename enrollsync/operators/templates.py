@@ -26,7 +26,8 @@ def option_lists(template_property: DataFrame) -> DataFrame:
 
 def starting_catalog(template_property: DataFrame) -> DataFrame:
     """The catalog before any run has added to it: the options of the CRM's course object."""
-    options = option_lists(template_property).where(F.col("object_type") == COURSES.object_type)
+    # This is a single row. Saying so spares every grouping of its options a shuffle.
+    options = option_lists(template_property.where(F.col("object_type") == COURSES.object_type).coalesce(1))
     return options.selectExpr("value", "label", "0L AS added_ms", "bigint(opt_ord) AS opt_ord")
 
 

@@ -19,6 +19,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests run many tiny queries, on which the JVM's optimizing compiler only loses time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests use an awkward one.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -118,6 +119,17 @@ def evaluate(spark, values: list, *expressions) -> list:
     return [tuple(record.values()) if len(record) > 1 else record["c0"] for record in records(results)]
 
 
+def mistyped(texts: list[str], keys: str, each: int) -> list[str]:
+    """Distinct copies of the texts in which one or two characters are added, dropped or replaced by ``keys``."""
+    chance, copies = random.Random(0), set()
+    for text in texts * each:
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(text) + 1)
+            text = text[:place] + chance.choice(["", *keys]) + text[place + chance.randrange(2) :]
+        copies.add(text)
+    return sorted(copies)
+
+
 def frame(spark, names: str, tuples: list[tuple]) -> DataFrame:
     """A DataFrame of the tuples, with the column names separated by spaces."""
     return spark.createDataFrame(pa.table(dict(zip(names.split(), map(list, zip(*tuples))))))

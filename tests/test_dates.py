@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from enrollsync.functions.dates import epoch_ms
 from enrollsync.operators.courses import with_session
 from enrollsync.operators.free_dates import read_free_dates
-from enrollsync.plans import parse_free_text_dates
-from tests.support import evaluate, frame, records, rows
+from enrollsync.plans import localize_sessions, normalize_timestamps, parse_free_text_dates
+from tests.support import course, evaluate, frame, mistyped, records, rows
 
 
 def ms(*parts, zone=UTC):
@@ -69,6 +69,14 @@ def test_sessions_follow_the_zone_all_year(spark, zone):
     assert sessions(spark, expected, zone) == expected
 
 
+def test_mistyped_dates_are_read_as_the_sql_definitions_read_them(spark, landing):
+    texts = ["2024-03-10T02:30:15.5-04:00", "Due 12/11/2024, 11:05 pm sharp", "February 29, 2024 12:00 AM", "17300000"]
+    typos = mistyped(texts, "0123456789 :/-,.TZ+apm", each=1500)
+    landing.add(course_list=[course(n, n, custom_field_3=text, custom_field_5=text) for n, text in enumerate(typos)])
+    assert rows(normalize_timestamps(spark, landing.path)) == rows(landing.defined("normalize_timestamps"))
+    assert rows(localize_sessions(spark, landing.path)) == rows(landing.defined("localize_sessions"))
+
+
 def read_freely(spark, texts, local=False):
     anchored = frame(spark, "text anchor local", [(text, date(2024, 11, 4), local) for text in texts])
     found = records(read_free_dates(anchored, "US/Eastern"))

@@ -5,6 +5,7 @@ import pytest
 from enrollsync import streaming
 from enrollsync.definitions import has_definition
 from enrollsync.jobs import JOBS
+from tests.crowded_rows import crowded_tables
 from tests.support import rows
 
 # The streaming jobs are compared in their own tests, over several batches and with stops.
@@ -17,3 +18,21 @@ def test_job_equals_its_definition(spark, sample, name):
     assert found.columns == expected.column_names
     assert expected.num_rows > 0
     assert rows(found) == rows(expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "resolve_course_templates",
+        "template_families",
+        "merge_id_history",
+        "crm_id_clashes",
+        "poll_differences",
+        "missed_user_changes",
+        "redundant_course_updates",
+        "course_unit_funnel",
+    ],
+)
+def test_order_dependent_jobs_where_everything_collides(spark, landing, name):
+    landing.add(**crowded_tables(seed=1))
+    assert rows(JOBS[name](spark, landing.path)) == rows(landing.defined(name))

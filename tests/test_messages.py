@@ -103,3 +103,20 @@ def test_only_changed_properties_are_sent(spark, landing):
         (1, 71, 3, '{"id":71,"properties":{"course_name":"New","start_date":1714780800000,"description":null}}'),
         (5, 75, 1, '{"id":75,"properties":{"course_template_name":"LEAD"}}'),
     )
+
+
+def test_changed_properties_against_two_stagings(spark, sample, landing):
+    listed = records(sample.read("course_list"))
+    first_poll = min(row["polled_at"] for row in listed)
+    landing.add(
+        course_list=[row for row in listed if row["polled_at"] == first_poll],
+        **{name: records(sample.read(name)) for name in ("template_property", "time_tracking")},
+    )
+    sent = {row["lms_course_id"]: row for row in records(landing.defined("stage_courses"))}
+    expected = []
+    for row in records(sample.defined("courses_to_update")):
+        id, crm_id = row["lms_course_id"], row.pop("crm_course_id")
+        changes = {name: value for name, value in row.items() if value != sent.get(id, row)[name]}
+        if changes and crm_id is not None:
+            expected.append((id, crm_id, len(changes), brute_force.payload(changes, crm_id)))
+    assert expected and rows(plans.changed_course_properties(spark, sample.path)) == bag(*expected)

@@ -8,6 +8,7 @@ from enrollsync.model import Run
 from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.tables import Output
 from enrollsync.streaming import sync_stream
+from tests.crowded_rows import crowded_tables
 from tests.support import HOUR, POLLS, bag, conflict, course, records, reply, result, rows, stopping_before, user
 
 
@@ -23,6 +24,11 @@ def test_every_poll_is_run_once_despite_a_stop(spark, sample, tmp_path):
     assert rows(sync_stream(spark, sample.path, *folders)) == rows(sample.defined("sync_stream"))
 
 
+def test_polls_whose_replies_all_collide(spark, landing):
+    landing.add(**crowded_tables(seed=2))
+    assert rows(sync_stream(spark, landing.path)) == rows(landing.defined("sync_stream"))
+
+
 def test_held_records_go_out_once_their_create_is_answered(spark, landing, tmp_path):
     folders = str(tmp_path / "state"), str(tmp_path / "outbox")
     renamed = {"stamp": str(int(POLLS[1].timestamp())), "poll": 1, "login": "renamed"}

@@ -1,13 +1,14 @@
 """Codes, numbers, names and JSON. The broken JSON is made up for the tests."""
 
 import html.entities
+import json
 
 from pyspark.sql import functions as F
 
 from enrollsync.functions import codes, numbers
 from enrollsync.functions.json_text import compact_json, parse_complete
 from enrollsync.functions.text import decode_entities, email_problem
-from tests.support import evaluate
+from tests.support import evaluate, mistyped
 
 
 def check(spark, expected, *expressions):
@@ -93,3 +94,14 @@ def test_only_complete_json_of_the_right_shape_is_parsed(spark):
     broken = ["[1", "[1] x", "[1][2]", "[1],", "['1']", "[NaN]", "[01]", '{"a":1}', '"[1]"', "", "null", None]
     expected = {' [1, {"a": 2}, null] ': ["1", '{"a":2}', None], "[]": [], **dict.fromkeys(broken)}
     check(spark, expected, parse_complete("text", "array<string>"))
+
+
+def test_damaged_json_is_refused_exactly_when_python_refuses_it(spark):
+    def is_array(text):
+        try:
+            return isinstance(json.loads(text), list)
+        except ValueError:
+            return False
+
+    bodies = mistyped(['[{"id":"1","units":[{"id":20},null],"name":"a, \\"b\\""},7]'], '{}[]",: 0x', each=5000)
+    check(spark, {body: is_array(body) for body in bodies}, parse_complete("text", "array<string>").isNotNull())
