@@ -37,10 +37,12 @@ class LandingFolder:
     def __init__(self, path: Path) -> None:
         self.path = str(path)
         self._file_numbers = count()
+        self._database = None
         for name in LANDED:
             self._folder(name).mkdir(parents=True)
 
     def add(self, **tables: list[dict]) -> LandingFolder:
+        self._database = None
         for name, records in tables.items():
             number = next(self._file_numbers)
             hidden = self._folder(name) / "_landing"
@@ -55,12 +57,13 @@ class LandingFolder:
 
     def query(self, sql: str) -> pa.Table:
         """The result of SQL over the tables, by DuckDB."""
-        connection = duckdb.connect()
-        connection.execute("SET TimeZone = 'UTC'")
-        for name in LANDED:
-            connection.register("landed", self.read(name))
-            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM landed")
-        return pa.table(connection.sql(sql))
+        if self._database is None:
+            self._database = duckdb.connect()
+            self._database.execute("SET TimeZone = 'UTC'")
+            for name in LANDED:
+                self._database.register("landed", self.read(name))
+                self._database.execute(f"CREATE TABLE {name} AS SELECT * FROM landed")
+        return pa.table(self._database.sql(sql))
 
     def defined(self, name: str) -> pa.Table:
         """What the named SQL definition gives on these tables."""

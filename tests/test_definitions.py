@@ -1,5 +1,7 @@
 """Every job that has an SQL definition returns exactly what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from enrollsync import streaming
@@ -12,10 +14,19 @@ from tests.support import rows
 BATCH_JOBS = [name for name in JOBS if has_definition(name) and name not in streaming.__all__]
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample, request):
+    """The selected jobs' results to come. Each job mostly waits for tiny stages, so several run at once."""
+    selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, sample.path).toArrow(), JOBS[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_equals_its_definition(spark, sample, name):
-    found, expected = JOBS[name](spark, sample.path), sample.defined(name)
-    assert found.columns == expected.column_names
+def test_job_equals_its_definition(results, sample, name):
+    found, expected = results[name].result(), sample.defined(name)
+    assert found.column_names == expected.column_names
     assert expected.num_rows > 0
     assert rows(found) == rows(expected)
 
