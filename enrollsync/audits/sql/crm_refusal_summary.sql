@@ -1,3 +1,4 @@
+-- Summarize why the CRM refuses requests, by object, status, category and offending property.
 WITH refusals AS (
     SELECT *, regexp_extract(doc ->> '$.message', '(?s)\[.*') AS tail
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM crm_replies WHERE status_code >= 400)

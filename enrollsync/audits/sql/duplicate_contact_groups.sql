@@ -1,3 +1,4 @@
+-- Group the LMS accounts that share an email or a login, up to case and spaces, directly or in chains.
 WITH RECURSIVE handles AS (
     SELECT id, unnest(['email', 'login']) AS kind,
         translate(trim(unnest([email, login]), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',

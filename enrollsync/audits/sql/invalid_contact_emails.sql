@@ -1,3 +1,4 @@
+-- Flag the staged contacts whose email is malformed, with the repaired address where trimming is enough.
 WITH checked AS (
     SELECT lms_user_id, email, trim(email, E' \t\r\n') AS trimmed,
         [CASE WHEN regexp_matches(e, '[ \t\r\n]') THEN 'white_space'

@@ -1,3 +1,4 @@
+-- Find user changes that the high-water mark lets slip, because they came late or with an unreadable stamp.
 WITH checked AS (
     SELECT u.*, coalesce(updated_ms > epoch_ms(previous_poll), false) AS passes
     FROM user_snapshots u JOIN consecutive_polls USING (polled_at)

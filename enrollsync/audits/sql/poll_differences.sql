@@ -1,3 +1,4 @@
+-- Derive a feed of added, changed and removed users and courses by comparing consecutive full lists.
 WITH cells AS (
     SELECT * FROM list_cells WHERE id IS NOT NULL
         QUALIFY src_ord = max(src_ord) OVER (PARTITION BY source, polled_at, id)

@@ -1,3 +1,4 @@
+-- Reconcile the whole LMS with the CRM: records that never arrived, and CRM records whose source is gone.
 WITH users AS (
     SELECT DISTINCT id, course_ids FROM user_list u LEFT JOIN latest_user_details ON lms_user_id = id
     WHERE u.polled_at = (SELECT max(polled_at) FROM user_list) AND id IS NOT NULL

@@ -1,3 +1,4 @@
+-- Count per poll the courses that are sent again unchanged just for their custom fields, and their seats.
 WITH standing AS (
     SELECT id, polled_at,
         [name, code, description, custom_field_3, custom_field_4, custom_field_5, custom_field_6,

@@ -1,3 +1,4 @@
+-- Find where a course's latest roster and a user's latest list of enrollments disagree.
 WITH fetched AS (
     SELECT id AS lms_course_id, max(polled_at) AS polled_at FROM course_details GROUP BY id
 ), seated AS (

@@ -1,3 +1,4 @@
+-- Find the templates whose labels nearly match, which exact matching lets in as separate options.
 WITH labels AS (
     SELECT value, translate(label, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS label
     FROM (

@@ -1,3 +1,4 @@
+-- Compare the CRM's template lists for courses and instances with each other, and with the codes in use.
 WITH used AS (
     SELECT template_code, count(*) FILTER (is_template) AS templates, count(*) FILTER (NOT is_template) AS others
     FROM latest_course_codes

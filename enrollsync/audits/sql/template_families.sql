@@ -1,3 +1,4 @@
+-- Group the template codes that shared labels tie together, so that mistyped and copied ones can be merged.
 WITH RECURSIVE pairs AS (
     SELECT value AS code, label FROM template_catalog WHERE object_type = 'courses'
     UNION SELECT template_code, label FROM split_course_codes WHERE is_template AND label IS NOT NULL

@@ -68,24 +68,43 @@ FORMS = (
     Form(r"\b(?:early|start|beginning|mid|middle|late|end|in)~{name}"),
 )
 
+# A minus right after the minutes begins the end of a time range, as in 9:00-10:00, and not an offset.
+_OFFSET = r"(?:(?:utc|gmt)[+-]|\+|(?<=:\d\d:\d\d|\d{3})-)\d\d:?\d\d|(?:z|utc|gmt)\b"
+_RANGE_END = r" ?(?:-|–|to|until) ?\d\d?:\d\d(?! ?[ap]\.?m)"
+
 # Hour, minute, second, AM or PM, and an offset from UTC. An hour alone needs its AM or PM.
 _CLOCK = (
     r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)(?=:\d\d| ?[ap]\.?m\b)(?::(\d\d)(?::(\d\d)(?:\.\d+)?)?)?"
-    r"(?: ?([ap])\.?m\b\.?)?(?: ?((?:utc|gmt)?[+-]\d\d:?\d\d|(?:z|utc|gmt)\b))?"
+    rf"(?: ?([ap])\.?m\b\.?)?(?: ?({_OFFSET})|{_RANGE_END})?"
 )
 _FILLERS = r"(?<=\d)(?:st|nd|rd|th)\b|\b(?:of|the)\b"
 
+# The days of a month in words, from 1 to 31.
+_UNITS = "first second third fourth fifth sixth seventh eighth ninth".split()
+_TEENS = "tenth eleventh twelfth thirteenth fourteenth fifteenth sixteenth seventeenth eighteenth nineteenth".split()
+_DAYS = [*_UNITS, *_TEENS, "twentieth", *(f"twenty-{unit}" for unit in _UNITS), "thirtieth", "thirty-first"]
+_NUMBER_WORDS = {"noon": "12:00", **{word: str(day) for day, word in enumerate(_DAYS, 1)}}
+
+
+def _in_digits(column: str) -> Column:
+    """The named column in lower case, with spelled-out days and 'noon' written in digits."""
+    numbers = ", ".join(f"'{word}', '{number}'" for word, number in _NUMBER_WORDS.items())
+    hyphenated = rf"regexp_replace(lower({column}), r'\b(twenty|thirty) ', '$1-')"
+    pieces = f"regexp_extract_all({hyphenated}, '[a-z-]+|[^a-z-]+', 0)"
+    return F.expr(f"array_join(transform({pieces}, piece -> coalesce(map({numbers})[piece], piece)), '')")
+
 
 def _with_time_of_day(texts: DataFrame) -> DataFrame:
     """Take the time out of ``text``, which leaves ``bare``.
 
     Adds ``has_time``, its ``seconds`` since midnight (null if it cannot be) and its ``utc_offset`` in seconds.
     """
-    lowered = F.lower("text")
+    plain = computed_once(texts, "plain", _in_digits("text"))
     names = ("hour", "minute", "second", "half", "zone")
-    clock = F.struct(*(F.regexp_extract(lowered, _CLOCK, group).alias(name) for group, name in enumerate(names, 1)))
-    bare = F.regexp_replace(F.regexp_replace(lowered, _CLOCK, " "), _FILLERS, " ")
-    return computed_once(computed_once(texts, "clock", clock), "bare", bare).selectExpr(
+    clock = F.struct(*(F.regexp_extract("plain", _CLOCK, group).alias(name) for group, name in enumerate(names, 1)))
+    # Only the first time is taken out. A second one leaves digits that no form accounts for.
+    bare = F.regexp_replace(F.array_join(F.split("plain", _CLOCK, 2), " "), _FILLERS, " ")
+    return computed_once(computed_once(plain, "clock", clock), "bare", bare).selectExpr(
         "*",
         *(f"int('0' || clock.{name}) AS {name}" for name in names[:3]),
         "clock.hour != '' AS has_time",

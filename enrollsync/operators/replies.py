@@ -29,8 +29,14 @@ def parse_results(crm_replies: DataFrame) -> DataFrame:
     # An object whose "results" is no array does not fit that shape, and is a single result like any other.
     is_whole_object = F.isnotnull("reply") | parse_complete("body", "struct<id string>").isNotNull()
     single = F.when(is_whole_object, F.ltrim("body", F.lit(WHITE_SPACE)))
-    listed = F.coalesce("reply.results", F.array(single))
-    elements = parsed.select("*", F.posexplode(listed).alias("position", "element"))
+    # The body of a batch is not carried along, or it would be copied beside each of its results.
+    listed = parsed.withColumns(
+        {
+            "elements": F.coalesce("reply.results", F.array(single)),
+            "body": F.expr("if(reply.results IS NULL, body, NULL)"),
+        }
+    )
+    elements = listed.selectExpr("* EXCEPT (reply, elements)", "posexplode(elements) AS (position, element)")
     results = computed_once(elements, "result", parse_element(F.col("element"), _RESULT)).withColumns(
         {
             "crm_id": digits(F.col("result.id")),

@@ -1,3 +1,4 @@
+-- Find the users whose enrollments the next run must refresh: changed, or on a staged course's roster.
 WITH seated AS (
     SELECT lms_user_id, count(DISTINCT lms_course_id) AS n
     FROM listed_seats SEMI JOIN stage_courses USING (lms_course_id)

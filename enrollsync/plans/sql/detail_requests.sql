@@ -1,3 +1,4 @@
+-- List the detail requests that the next run needs: staged courses, their assignments and affected users.
 SELECT 'course_detail' AS endpoint, '/api/v1/courses/id:' || lms_course_id AS path,
     (SELECT max(polled_at) FROM course_details WHERE id = lms_course_id) AS last_polled_at
 FROM stage_courses

@@ -1,3 +1,4 @@
+-- Unnest every fetched enrollment into a typed row with its user's profile, and a reason if it is bad.
 WITH elements AS (
     SELECT * EXCLUDE (courses), unnest(courses) AS e, generate_subscripts(courses, 1) AS place FROM user_details
 ), converted AS (

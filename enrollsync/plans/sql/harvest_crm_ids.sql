@@ -1,3 +1,4 @@
+-- Extract the ids that the CRM assigned from its batch and single-record replies.
 WITH bodies AS (
     SELECT DISTINCT ack_ord, object_type, received_at, CASE WHEN json_valid(body) THEN body END AS doc
     FROM crm_replies

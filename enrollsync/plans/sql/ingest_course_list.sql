@@ -1,3 +1,4 @@
+-- Parse the raw course-list responses into the table courses.
 SELECT request_ord, position, row_number() OVER (ORDER BY request_ord, position) - 1 AS list_ord, id,
     item ->> 'name' AS name, item ->> 'code' AS code, item ->> 'description' AS description,
     item ->> 'last_update_on' AS last_update_on, item ->> 'custom_field_3' AS custom_field_3,

@@ -1,3 +1,4 @@
+-- Parse the raw timeline responses, and keep the events that the landed timeline lacks.
 WITH fetched AS (
     SELECT asked_id AS unit_id, regexp_extract(url, '/gettimeline/event_type:([^,]*),unit_id:[0-9]+$', 1) AS event_type,
         try_cast(item ->> 'user_id' AS BIGINT) AS user_id,

@@ -1,3 +1,4 @@
+-- Upsert raw user-detail responses into latest_user_details, and list its enrollments.
 SELECT asked_id AS lms_user_id, position, request_ord, doc ->> 'first_name' AS first_name,
     doc ->> 'last_name' AS last_name, doc ->> 'email' AS email, doc ->> 'status' AS status,
     doc ->> 'custom_field_4' AS custom_field_4, id AS lms_course_id, item ->> 'name' AS name, item ->> 'role' AS role,

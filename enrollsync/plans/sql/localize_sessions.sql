@@ -1,3 +1,4 @@
+-- Turn each course's live session from local wall time into a UTC instant and a time label.
 WITH walls AS (
     SELECT src_ord, typed, CASE WHEN NOT has_offset THEN wall END AS wall
     FROM course_wall_times

@@ -1,3 +1,4 @@
+-- Upsert newly assigned CRM ids into the three histories, which all change in one commit.
 WITH newest AS (
     SELECT object_type, record_key, arg_max(crm_id, (ack_ord, position)) AS new_id FROM accepted_results GROUP BY ALL
 )

@@ -1,3 +1,4 @@
+-- Convert each date field of the course list to epoch milliseconds, and flag what cannot be read.
 SELECT src_ord, field, ms AS epoch_ms, ms IS NOT NULL OR coalesce(typed, '') = '' AS valid
 FROM (
     SELECT *,

@@ -1,3 +1,4 @@
+-- List every source record that staging refuses, so that it can be fixed in the LMS.
 SELECT 'user_list' AS source, src_ord, 0 AS position, if(updated_ms IS NULL, 'bad_stamp', 'null_id') AS reason
 FROM stamped_users
 WHERE updated_ms IS NULL OR id IS NULL AND updated_ms > (SELECT mark FROM high_water_mark)

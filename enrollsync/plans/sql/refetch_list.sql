@@ -1,3 +1,4 @@
+-- List the LMS requests that still fail after their retries. A record that is gone needs no new request.
 SELECT url, endpoint, count(*) AS failures, arg_min(requested_at, request_ord) AS failing_since,
     arg_max(status_code, request_ord) AS last_status, bool_or(any_usable) AS ever_usable
 FROM (

@@ -1,3 +1,4 @@
+-- Replace all three staging tables, and report how many rows were fetched and staged.
 SELECT 'courses_fetched' AS measure, count(*) AS row_count FROM course_list
 UNION ALL SELECT 'users_fetched', count(*) FROM user_list
 UNION ALL SELECT 'courses_staged', count(*) FROM stage_courses

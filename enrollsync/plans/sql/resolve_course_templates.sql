@@ -1,3 +1,4 @@
+-- Give each due course its template from the catalog as it stood when that course was reached.
 WITH known AS (
     SELECT value, label, 0 AS tier, opt_ord AS place FROM template_catalog WHERE object_type = 'courses'
     UNION ALL

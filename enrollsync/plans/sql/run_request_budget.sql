@@ -1,3 +1,4 @@
+-- Work out how many LMS requests the next run needs, and whether their pauses fit between two runs.
 WITH needed AS (
     SELECT (SELECT count(*) FROM stage_courses) AS course_requests,
         (SELECT count(*) FROM assignment_units) AS timeline_requests,

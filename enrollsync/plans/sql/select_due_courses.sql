@@ -1,3 +1,4 @@
+-- Say for each row of the course list whether the next run must sync it, and why.
 SELECT c.src_ord, c.id, t.epoch_ms AS updated_ms,
     CASE WHEN NOT t.valid THEN 'bad_stamp'
         WHEN coalesce(custom_field_3, custom_field_4, custom_field_5, custom_field_6, custom_field_7) IS NOT NULL

@@ -1,3 +1,4 @@
+-- Split each course code into template code and suffix, recognize templates and clean their labels.
 SELECT src_ord,
     CASE WHEN len(pieces) = 1 THEN '' ELSE array_to_string(pieces[:-2], '-') END AS template_code,
     pieces[-1] AS suffix,

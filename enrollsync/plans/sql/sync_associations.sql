@@ -1,3 +1,4 @@
+-- Link every instance that the CRM knows to its contact and its course, whatever is staged.
 SELECT *, printf('{"from":{"id":"%d"},"to":{"id":"%d"},"type":"%s"}', from_id, to_id, edge_type) AS payload
 FROM (
     SELECT 'student_class_instance_to_contact' AS edge_type, lms_user_id, lms_course_id,

@@ -1,3 +1,4 @@
+-- Finish run if need be, then do the next scheduled run from the state that it saved.
 WITH users AS (
     SELECT DISTINCT id FROM stamped_users WHERE id IS NOT NULL AND updated_ms > 1731045600000
 ), courses AS (

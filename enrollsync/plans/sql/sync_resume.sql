@@ -1,3 +1,4 @@
+-- Rehearse recovery: stop a run midway, restart it, start it once more, and account for the outbox.
 SELECT object_type, action, count(*) AS messages, count(*) AS records,
     (SELECT mark FROM high_water_mark) AS mark_after_stop, 1731045600000 AS mark_at_end
 FROM (

@@ -1,3 +1,4 @@
+-- Tell for each staged learner whether the course's assignment was answered in time, late or not yet.
 SELECT i.lms_user_id, i.lms_course_id, assignment_due_date, count(DISTINCT a.unit_id) AS assignments,
     count(DISTINCT t.unit_id) AS answered, CAST(floor(epoch_us(min(event_time)) / 1000) AS BIGINT) AS first_answer_ms,
     CASE WHEN first_answer_ms IS NOT NULL THEN if(first_answer_ms <= assignment_due_date, 'on_time', 'late')

@@ -1,3 +1,4 @@
+-- For each course, find the top courses that its learners most often take as well.
 WITH taken AS (
     SELECT lms_user_id, lms_course_id, count(*) OVER (PARTITION BY lms_course_id) AS size
     FROM current_enrollments

@@ -1,3 +1,4 @@
+-- Show how far each course's roster gets through its units, and where users drop out.
 WITH steps AS (
     SELECT lms_course_id, unit_id,
         CAST(row_number() OVER (PARTITION BY lms_course_id ORDER BY place, unit_id) AS INTEGER) AS step

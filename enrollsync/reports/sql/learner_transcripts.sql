@@ -1,3 +1,4 @@
+-- Roll each learner's enrollments up to one record for their CRM contact, completions in order of time.
 SELECT lms_user_id, enrollments, coalesce(len(done), 0) AS completed, total_seconds,
     coalesce(array_to_string([d.lms_course_id FOR d IN done], ','), '') AS completed_course_ids,
     done[-1].course_name AS latest_course_name, done[-1].completed_on AS latest_completed_on

@@ -1,3 +1,4 @@
+-- List the unfinished enrollments without recent activity at the run's start, with the CRM contact to call.
 SELECT e.lms_user_id, e.lms_course_id, completion_percent, max(event_time) AS last_active_at,
     (1731045600000000 - epoch_us(max(event_time))) // 86400000000 AS idle_days, crm_contact_id
 FROM current_enrollments e

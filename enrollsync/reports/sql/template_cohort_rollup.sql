@@ -1,3 +1,4 @@
+-- Summarize a run's learner instances by course template and company cohort, with subtotals and a total.
 SELECT ['cohort', 'template', NULL, 'all'][grouping(template, cohort) + 1] AS level,
     coalesce(template, '') AS course_template_code, coalesce(cohort, '') AS company_cohort_id,
     count(*) AS instances, count(DISTINCT lms_user_id) AS learners, count(DISTINCT lms_course_id) AS courses,

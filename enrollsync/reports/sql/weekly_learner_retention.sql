@@ -1,3 +1,4 @@
+-- Follow each weekly intake of learners, and count how many are still active in later weeks.
 WITH weeks AS (
     SELECT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week,
         CAST(date_trunc('week', min(event_date) OVER (PARTITION BY user_id)) AS DATE) AS cohort_week

@@ -17,12 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enrollsync.files import Location
 
-# Adaptive execution splits the hot partitions of a join, even where that costs one more shuffle.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# Makes adaptive execution split the hot partitions of a join even where that costs one more shuffle.
+ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,9 +45,8 @@ def build_session(name: str = "enrollsync", settings: Mapping[str, str] | None =
 
 def enable_skew_handling(spark: SparkSession) -> None:
     """Turn on the splitting of skewed joins, unless the session's owner has decided otherwise."""
-    for key, value in SKEW_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    if spark.conf.get(ALWAYS_SPLIT_SKEW, None) is None:
+        spark.conf.set(ALWAYS_SPLIT_SKEW, "true")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

@@ -92,9 +92,11 @@ def documents(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def _elements(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The elements of documents that are arrays, each parsed into ``record``."""
-    places = parsed.select("*", F.posexplode_outer("document").alias("position", "element"))
-    present = places.where("position IS NOT NULL OR document IS NULL")
-    raw = present.withColumn("raw", F.expr("if(position IS NULL, body, element)")).drop("body", "document")
+    # Only a bad body is carried along. A good one might be copied beside each of its elements.
+    bodies = parsed.withColumns({"usable": F.isnotnull("document"), "body": F.expr("if(document IS NULL, body, NULL)")})
+    places = bodies.selectExpr("* EXCEPT (document)", "posexplode_outer(document) AS (position, element)")
+    present = places.where("position IS NOT NULL OR NOT usable")
+    raw = present.withColumn("raw", F.coalesce("element", "body")).drop("body", "usable")
     return computed_once(raw, "record", parse_element(F.col("element"), text_fields(fields)))
 
 

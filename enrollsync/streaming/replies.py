@@ -12,7 +12,7 @@ from enrollsync.operators import histories, replies
 from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.links import LINK_KINDS, LinkKind
 from enrollsync.operators.messages import ROUTE, link_messages
-from enrollsync.session import concurrently
+from enrollsync.session import concurrently, materialize, scratch_scope
 from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing
@@ -119,12 +119,13 @@ def stream_associations(
     tracker = IdTracker(Output(spark, f"{output.folder}/link_ends"), SyncState(landing, state_dir).histories)
     links = newest_batch_table(output, "outbox/links", _LINK, partition_by=ROUTE)
 
+    @scratch_scope()
     def process(crm_replies: DataFrame, batch_id: int) -> None:
         touched = tracker.apply(crm_replies, batch_id)
         if links.exists():
-            listed = links.changes().select(_LINK).distinct().withColumn("listed", F.lit(True))
-            states = union_all(_touched_links(tracker, touched, kind) for kind in LINK_KINDS)
-            states = states.join(listed, _LINK, "left").where("ready OR listed").drop("listed")
+            states = materialize(union_all(_touched_links(tracker, touched, kind) for kind in LINK_KINDS), "links")
+            sent = links.read(matching=states.where("NOT ready").select(_LINK)).where("ready")
+            states = states.where("ready").unionByName(states.join(sent, _LINK, "left_semi"))
         else:
             # The first batch touches every record, and there is no link yet that would have to be withdrawn.
             instances = _of_type(touched, INSTANCES.object_type)

@@ -1,3 +1,4 @@
+-- Keep each user's assignment status per course current from arriving timeline events.
 WITH tasks AS (
     SELECT lms_course_id, unit_id, count(*) OVER (PARTITION BY lms_course_id) AS assignments
     FROM listed_units

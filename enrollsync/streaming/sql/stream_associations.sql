@@ -1,3 +1,4 @@
+-- Put each new link in the outbox as soon as both its ends have CRM ids, whichever reply comes first.
 WITH arrivals AS (
     SELECT object_type, record_key, min(received_at) AS arrived_at
     FROM merge_id_history JOIN harvest_crm_ids USING (object_type, record_key, crm_id)

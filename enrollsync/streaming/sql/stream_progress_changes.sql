@@ -1,3 +1,4 @@
+-- Log an event whenever an enrollment first appears or its progress changes, for the CRM's follow-ups.
 WITH sightings AS (
     SELECT * FROM flatten_enrollments
     WHERE reason IS NULL

@@ -1,3 +1,4 @@
+-- Group each user's arriving timeline events into study sessions. A late event may extend one or join two.
 WITH paused AS (
     SELECT *, epoch_us(event_time) - epoch_us(lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)) AS pause
     FROM compact_timeline

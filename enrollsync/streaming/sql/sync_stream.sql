@@ -1,3 +1,4 @@
+-- Run the sync once for each newly landed poll, carrying mark, catalog and id histories forward.
 WITH RECURSIVE runs AS (
     SELECT run_start, row_number() OVER (ORDER BY run_start) AS run_no,
         coalesce(epoch_ms(lag(run_start) OVER (ORDER BY run_start)), (SELECT mark FROM high_water_mark)) AS mark

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from enrollsync import cli
@@ -19,6 +21,11 @@ def test_every_job_is_a_command_with_help(capsys):
         assert "input_dir" in capsys.readouterr().out
 
 
+def test_every_job_is_in_the_list_of_jobs():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in listing] == []
+
+
 def test_options_reach_the_job(spark, main, landing, tmp_path):
     landing.add(course_list=[course(0, 1, custom_field_5="2024-07-01 12:00")])
     saved = str(tmp_path / "result")

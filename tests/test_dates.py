@@ -91,6 +91,8 @@ def test_free_forms(spark):
         "May 3rd '24": may_3,
         "03-MAY-24": may_3,
         "3may2024": may_3,
+        "the Third of May, 2024": may_3,
+        "May twenty first, 2024 at noon": (ms(2024, 5, 21, 12), "time", "recovered"),
         "2024.05.03": may_3,
         "2024/5/3": may_3,
         "3.5.2024": may_3,
@@ -111,6 +113,7 @@ def test_free_forms(spark):
         "02/30/2024": (None, None, "impossible"),
         "14/13/2024": (None, None, "impossible"),
         "2024-05-06 25:10": (None, None, "impossible"),
+        "3 May 2024 6:00-7:00 pm": (None, None, "no_date"),
         "TBD": (None, None, "no_date"),
         "we may decide later": (None, None, "no_date"),
         "3 May 2024 or 4 May 2024": (None, None, "no_date"),
@@ -128,6 +131,7 @@ def test_free_forms_survive_a_round_trip(spark):
 def test_free_sessions_use_their_offset_or_the_zone(spark):
     expected = {
         "3rd of May 2024 6pm": ms(2024, 5, 3, 22),
+        "3 May 2024 9:00-10:00": ms(2024, 5, 3, 13),
         "2024-05-03T18:00:00+05:30": ms(2024, 5, 3, 12, 30),
         "2024-05-03T18:00:00-03:30": ms(2024, 5, 3, 21, 30),
         "2024-05-03T18:00:00Z": ms(2024, 5, 3, 18),
