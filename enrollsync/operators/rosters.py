@@ -76,6 +76,12 @@ def activity_by_course(
     )
 
 
+def submitters_among(members: DataFrame, assignment_units: DataFrame, unit_timeline: DataFrame) -> DataFrame:
+    """Enough of :func:`submitters` to cover the ``members``, which is far less if many courses share a unit."""
+    answered = answers(unit_timeline).select("unit_id", USER_ID)
+    return activity_by_course(answered, assignment_units, members).select(COURSE_ID, USER_ID).distinct()
+
+
 def affected(changed: DataFrame, seats: DataFrame) -> DataFrame:
     """The users who ``changed`` or hold one of the ``seats``, with the number of their ``staged_courses``."""
     reasons = union_all([changed.select(USER_ID), seats.select(ENROLLMENT_KEY)]).distinct()

@@ -62,10 +62,6 @@ class Extract:
     def assignments(self) -> DataFrame:
         return rosters.assignments(self.course_details)
 
-    @built_once
-    def submitters(self) -> DataFrame:
-        return rosters.submitters(self.assignments, self.lms["unit_timeline"])
-
     @built_once
     def affected_users(self) -> DataFrame:
         """The users whose enrollments must be refreshed, and why."""
@@ -90,7 +86,11 @@ class Extract:
         if entity == COURSES:
             resolved = templates.resolve(self.current_courses, self.state.catalog, self.new_templates)
             return courses.build_courses(resolved, self.run.start_ms)
-        return enrollments.build_instances(self.enrollments, self.submitters)
+        enrolled, assignments = concurrently(
+            self.state.output.spark, lambda: self.enrollments, lambda: materialize(self.assignments, "assignments")
+        )
+        submitters = rosters.submitters_among(enrolled, assignments, self.lms["unit_timeline"])
+        return enrollments.build_instances(enrolled, submitters)
 
     def all_records(self) -> dict[Entity, DataFrame]:
         """The rows of all three staging tables. What they need is prepared side by side."""

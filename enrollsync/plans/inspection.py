@@ -105,7 +105,8 @@ def name_instances(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def assignment_submitters(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
     """Find, for each staged course, the users who answered any of its assignments."""
-    return Extract.open(spark, input_dir, state_dir).submitters
+    extract = Extract.open(spark, input_dir, state_dir)
+    return rosters.submitters(extract.assignments, extract.lms["unit_timeline"])
 
 
 def affected_users(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
-"""One row may hold a whole list or a very long text. Work that grew with its square would never end here."""
+"""Huge rows, texts and shared keys. Work that grew with the square of their size would never end here."""
 
 from enrollsync import audits, plans
-from tests.support import course, course_detail, enrollment, reply, response, result, rows, user, user_detail
+from tests.support import course, course_detail, enrollment, event, reply, response, result, rows, user, user_detail
 
 MANY = 60_000
 
@@ -33,3 +33,15 @@ def test_long_arrays_and_texts_are_staged_whole(spark, landing):
         (1714694400000, words): 1
     }
     assert rows(plans.stage_instances(spark, landing.path), "instance_name") == {(f"Lee Ann: {words}&",): 1}
+
+
+def test_an_assignment_that_every_course_shares(spark, landing):
+    everyone = range(MANY // 2)
+    landing.add(
+        course_list=[course(id, id) for id in everyone],
+        course_details=[course_detail(id, users=[id], assignments=[7]) for id in everyone],
+        user_details=[user_detail(id, id, [enrollment(id)]) for id in everyone],
+        unit_timeline=[event(7, id) for id in everyone[1:]],
+    )
+    staged = plans.stage_instances(spark, landing.path)
+    assert rows(staged, "assignment_complete") == {("Yes",): len(everyone) - 1, ("No",): 1}

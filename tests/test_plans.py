@@ -37,7 +37,7 @@ def test_instances_need_only_equi_joins_and_one_python_step(verbose, sample, pla
     assert tree.count("ArrowEvalPython") == 1
     assert "EqualTo(event_type,unitprogress_assignment_answered)" in scan_of("unit_timeline", plan)
     assert "event_time" not in scan_of("unit_timeline", plan)
-    assert "users" not in scan_of("course_details", plan)
+    assert "users" not in scan_of("course_details", plan_of(plans.assignment_units(verbose, sample.path)))
 
 
 def test_reports_skip_the_fields_and_the_decoding_they_do_not_use(verbose, sample, plan_of):
