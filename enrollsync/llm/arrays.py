@@ -66,15 +66,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Strings or bytes without the sorted spans that each row's lists name. A null text stays null."""
-    rest = (
-        text and text[:0].join(text[start:end] for start, end in zip([0, *its_ends], [*its_starts, len(text)]))
-        for text, its_starts, its_ends in rows_of([pa.record_batch({"text": texts, "start": starts, "end": ends})])
-    )
-    return pa.array(rest, texts.type)
-
-
 def rows_of(batches: Iterable[pa.RecordBatch], at_once: int = 512) -> Iterator[tuple]:
     """The rows of a task as tuples."""
     for batch in batches:

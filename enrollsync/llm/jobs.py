@@ -92,9 +92,13 @@ def remove_repeated_strings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier, with the offsets of each cut and of what it repeats."""
+    """Every document without the lines, and sentences within lines, that occur earlier and run for 100 characters.
+
+    Each cut comes with its offsets and those of what it repeats. Shorter repeats are stock phrases or boilerplate.
+    """
     docs = read_table(spark, input_dir, "documents")
-    return unit_dedup.remove_repeated_units(docs).select("doc_id", "n_removed", "removed", "text")
+    cleaned = unit_dedup.remove_repeated_units(docs, unit="sentence", min_chars=100)
+    return cleaned.select("doc_id", "n_removed", "removed", "text")
 
 
 def open_tokenizer(path: str | None = None) -> dict[str, Any]:

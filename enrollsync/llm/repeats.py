@@ -17,11 +17,12 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollsync.llm.anchors import PLACE, pieces_by_home
-from enrollsync.llm.arrays import cut_out, offsets_of
+from enrollsync.llm.arrays import offsets_of, rows_of
 from enrollsync.llm.bwt import fits_in_piece, starts_of_repeats
 from enrollsync.llm.frames import TEXT_KEY, keyed_texts, map_rows, settle, utf8, with_findings
 from enrollsync.operators.keyed import lookup, union_all
@@ -59,7 +60,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, home_windows: int = 1024)
 
     def cleaned(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found.removed, F.array())
-        rest = F.arrow_udf(cut_out, "binary")(F.when(found.isNotNull(), utf8()), removed.start, removed.end)
+        rest = F.arrow_udf(_cut_out, "binary")(F.when(found.isNotNull(), utf8()), removed.start, removed.end)
         return {"removed": removed, "kept": F.coalesce(rest, utf8())}
 
     return with_findings(docs, findings, cleaned)
@@ -107,3 +108,11 @@ def _maximal_runs(spans: Column) -> Column:
     opening = F.filter(spans, lambda span, at: F.coalesce(F.get(spans, at - 1).end < span.start, F.lit(True)))
     closing = F.filter(spans, lambda span, at: F.coalesce(F.get(spans, at + 1).start > span.end, F.lit(True)))
     return F.zip_with(opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")))
+
+
+def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    rest = (
+        text and b"".join(text[start:end] for start, end in zip([0, *its_ends], [*its_starts, len(text)]))
+        for text, its_starts, its_ends in rows_of([pa.record_batch({"text": texts, "start": starts, "end": ends})])
+    )
+    return pa.array(rest, texts.type)

@@ -1,4 +1,4 @@
-"""Removing repeated lines or paragraphs by their digests.
+"""Removing repeated paragraphs, lines or sentences by their digests.
 
 Every unit is normalized and hashed, and the earliest occurrence of each digest in the whole corpus stays. Finding
 it is an aggregation that each task reduces first, and telling the others is a join whose hot keys Spark splits,
@@ -11,16 +11,25 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.llm.arrays import cut_out
-from enrollsync.llm.frames import TEXT_KEY, keyed_texts, map_rows, settle, with_findings
+from enrollsync.llm.arrays import rows_of
+from enrollsync.llm.frames import TEXT_KEY, keyed_texts, map_rows, settle, with_derived, with_findings
 from enrollsync.operators.keyed import lookup
 
-# What ends a unit. It belongs to the unit, and goes when the unit goes.
-SEPARATORS = {"line": r"\n", "paragraph": r"\n\s*\n"}
+# What ends a unit. It belongs to the unit, and goes when the unit goes. "sentence" cuts lines further, after each
+# sentence of 30 characters or more, and so also finds a passage that was pasted into the middle of a line.
+SEPARATORS = {
+    "paragraph": r"\n\s*\n",
+    "line": r"\n",
+    "sentence": r"\n|[.!?](?<=[^.!?\n]{30}.) +|[。！？]",
+}
+
+_CUT = "struct<start: long, end: long, first_doc_id: long, first_start: long>"
 
 
 def normalize(unit: str) -> str:
@@ -29,12 +38,12 @@ def normalize(unit: str) -> str:
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 40, rank: Column | None = None
+    docs: DataFrame, unit: str = "line", min_chars: int = 0, rank: Column | None = None
 ) -> DataFrame:
     """Cut each ``unit`` out of ``text`` that also occurs earlier, in this or another document.
 
-    Earlier means a smaller ``rank`` (null last), then a smaller ``doc_id``, then a smaller offset. Units of fewer
-    than ``min_chars`` normalized characters stay, since short ones recur by chance; blank ones always do.
+    Earlier means a smaller ``rank`` (null last), then a smaller ``doc_id``, then a smaller offset. Blank units stay.
+    So do repeated units that, with the repeated ones next to them, span fewer than ``min_chars`` characters.
 
     Sets ``text``, ``n_removed`` (code points) and ``removed``, which has for each cut its ``start`` and ``end`` in
     code points of the original text, and ``first_doc_id`` and ``first_start`` of the occurrence that stays. Other
@@ -43,39 +52,62 @@ def remove_repeated_units(
     """
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}")
-    separator = re.compile(SEPARATORS[unit])
+    cuts = settle(_later_occurrences(_units(docs, unit, F.lit(0) if rank is None else rank)), "unit-cuts")
+    marked = with_findings(docs, cuts, lambda found: {"removed": found.cuts})
+
+    @F.arrow_udf(f"struct<text: string, removed: array<{_CUT}>>")
+    def shortened(texts: pa.Array, their_cuts: pa.Array) -> pa.Array:
+        given = rows_of([pa.record_batch({"text": texts, "cuts": their_cuts})])
+        results = (_cut(text, its_cuts, min_chars) if text else (None, []) for text, its_cuts in given)
+        return pa.array(results, pa.struct([("text", texts.type), ("removed", their_cuts.type)]))
+
+    def cleaned(result: Column) -> dict[str, Column]:
+        size = F.aggregate(result.removed, F.lit(0).cast("long"), lambda total, cut: total + cut.end - cut.start)
+        return {"text": F.coalesce(result.text, "text"), "removed": result.removed, "n_removed": size}
 
-    def units_of(text: str) -> Iterator[tuple[int, int, bytes]]:
-        start = 0
-        for end in [*(found.end() for found in separator.finditer(text)), len(text)]:
-            if len(folded := normalize(text[start:end])) >= max(min_chars, 1):
-                yield start, end, hashlib.blake2b(folded.encode(), digest_size=16).digest()
-            start = end
+    to_cut = F.when(F.isnotnull("removed"), F.make_valid_utf8("text"))
+    return with_derived(marked, shortened.asNondeterministic()(to_cut, "removed"), cleaned)
 
-    def hash_units(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((*key, *found) for *key, text in rows for found in units_of(text))
 
-    texts = keyed_texts(docs, (F.lit(0) if rank is None else rank).alias("rank"))
+def _units(docs: DataFrame, unit: str, rank: Column) -> DataFrame:
+    texts = keyed_texts(docs, rank.alias("rank")).select("rank", *TEXT_KEY, F.make_valid_utf8("text").alias("text"))
     rank_type = texts.schema["rank"].dataType.simpleString()
     schema = f"rank {rank_type}, doc_id long, text_hash long, start long, end long, digest binary"
-    texts = texts.select("rank", *TEXT_KEY, F.make_valid_utf8("text").alias("text"))
-    units = settle(map_rows(texts, hash_units, schema), "units")
+    return settle(map_rows(texts, partial(_hash_units, re.compile(SEPARATORS[unit])), schema), "units")
+
+
+def _hash_units(separator: re.Pattern, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for *key, text in rows:
+        ends = [*(found.end() for found in separator.finditer(text)), len(text)]
+        for start, end in zip([0, *ends], ends):
+            if folded := normalize(text[start:end]):
+                yield *key, start, end, hashlib.blake2b(folded.encode(), digest_size=16).digest()
+
 
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """Per text that has any: the sorted ``cuts`` of its units that are not the first with their digest."""
     place = F.struct(F.isnull("rank").alias("unranked"), "rank", *TEXT_KEY, "start")
     firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     repeats = lookup(units, firsts, ["digest"]).where(
         "doc_id != first.doc_id OR text_hash != first.text_hash OR start != first.start"
     )
     cut = F.expr("struct(start, end, first.doc_id AS first_doc_id, first.start AS first_start)")
-    cuts = settle(repeats.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_set(cut)).alias("removed")), "unit-cuts")
-
-    def cleaned(found: Column) -> dict[str, Column]:
-        removed = F.coalesce(found.removed, F.array())
-        to_cut = F.when(found.isNotNull(), F.make_valid_utf8("text"))
-        return {
-            "text": F.coalesce(F.arrow_udf(cut_out, "string")(to_cut, removed.start, removed.end), "text"),
-            "n_removed": F.aggregate(removed, F.lit(0).cast("long"), lambda total, one: total + one.end - one.start),
-            "removed": removed,
-        }
-
-    return with_findings(docs, cuts, cleaned)
+    return repeats.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
+
+
+def _cut(text: str, cuts: list[dict], min_chars: int) -> tuple[str, list[dict]]:
+    """The text without the runs of neighboring ``cuts`` that are long enough, and the cuts that were made."""
+    runs: list[list[dict]] = []
+    for cut in cuts:
+        if not runs or text[runs[-1][-1]["end"] : cut["start"]].strip():
+            runs.append([])
+        runs[-1].append(cut)
+    made = []
+    for run in runs:
+        start, end = run[0]["start"], run[-1]["end"]
+        if end - start >= min_chars:
+            # A line whose beginning stays also keeps its line feed.
+            run[-1]["end"] -= start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n"
+            made += run
+    gaps = zip([0, *(cut["end"] for cut in made)], [*(cut["start"] for cut in made), len(text)])
+    return "".join(text[start:end] for start, end in gaps), made
