@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsync.functions.json_text import is_object, parse_complete, parse_element
+from enrollsync.functions.json_text import is_object, parse_complete, parse_element, scalar_text
 from enrollsync.model import CONTACTS, COURSE_ID, COURSES, ENROLLMENT_KEY, INSTANCES, RECORD, USER_ID
 from enrollsync.operators.histories import CRM_RECORD
 from enrollsync.operators.keyed import computed_once, lookup, union_all
@@ -101,20 +101,14 @@ def reconcile_with_crm(spark: SparkSession, input_dir: str, state_dir: str | Non
 def crm_refusal_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarize why the CRM refuses requests, by object, status, category and offending property."""
     refusals = Landing(spark, input_dir)["crm_replies"].where("status_code >= 400")
-    parsed = computed_once(refusals, "reply", parse_complete("body", "struct<category string, message string>"))
+    parsed = computed_once(refusals, "reply", parse_complete("body", "struct<category variant, message string>"))
     # A validation message ends in a JSON array with one object per problem.
     listing = parse_complete(F.regexp_extract("reply.message", r"(?s)\[.*", 0), "array<string>")
     listed = computed_once(parsed, "listing", listing)
     problems = listed.withColumn("element", F.explode_outer(F.when(F.forall("listing", is_object), F.col("listing"))))
-    named = computed_once(problems, "problem", parse_element(F.col("element"), "error string, name string")).selectExpr(
-        "object_type",
-        "status_code",
-        "coalesce(reply.category, 'none') AS category",
-        "coalesce(problem.error, 'none') AS error_code",
-        "coalesce(problem.name, 'none') AS property",
-        "ack_ord",
-        "received_at",
-    )
+    texts = {"category": "reply.category", "error_code": "problem.error", "property": "problem.name"}
+    named = computed_once(problems, "problem", parse_element(F.col("element"), "error variant, name variant"))
+    named = named.withColumns({name: F.coalesce(scalar_text(F.col(field)), F.lit("none")) for name, field in texts.items()})
     return named.groupBy("object_type", "status_code", "category", "error_code", "property").agg(
         F.count_distinct("ack_ord").alias("replies"),
         F.min("received_at").alias("first_at"),

@@ -44,7 +44,7 @@ _DATE = "|".join(
     ]
 )
 _CLOCK = r"(?:t|,? )(?<minutes>\d\d?:\d\d)(?:(?<seconds>:\d\d)(?:\.\d+)?)?"
-_OFFSET = r"z|[+-]\d\d:\d\d"
+_OFFSET = r"z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 # Every form is rewritten to this one. Spark's strict parser then refuses days and times that do not exist.
 _COMMON_FORM = "${y1}${y2}${y3}${y4}-${m1}${m2}${m3}${m4}-${d1}${d2}${d3}${d4} ${half}${minutes}${seconds}Z"

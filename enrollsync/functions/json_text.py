@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
 
+# In array<string> a string element loses its quotes. One that opens with a brace gets this noncharacter in front,
+# or it could not be told from an object.
+_WAS_STRING = "\ufdd0"
+
 
 def compact_json(*fields: Column | str) -> Column:
     """A JSON object of the fields, in order. Nulls are written, because they clear a property in the CRM."""
@@ -16,23 +20,37 @@ def compact_json(*fields: Column | str) -> Column:
 def parse_complete(text: Column | str, schema: str) -> Column:
     """Parse text that is exactly one JSON value of the schema's shape; anything else gives null.
 
-    On its own, ``from_json`` ignores trailing text and keeps what it could read of a broken document.
-    So the text is parsed inside an envelope whose last field is reached only if all before it is sound.
+    On its own, ``from_json`` ignores trailing text and keeps what it could read of a broken document. So the text
+    is parsed as the first of exactly two entries of a map. Their keys come from a hash of the text, which therefore
+    cannot add an entry, close the map or open another without it showing.
 
     Declare arrays of records as ``array<string>`` and read each element with :func:`parse_element`,
     so that one bad element does not take its neighbors with it.
     """
-    # In array<string> a string element loses its quotes. One that opens with a brace is marked here,
-    # or it could not be told from an object afterwards.
-    marked = F.when(F.contains(text, F.lit('"{')), F.regexp_replace(text, r'([\[,]\s*+")\{', "$1'{"))
+    marked = F.when(F.contains(text, F.lit('"{')), F.regexp_replace(text, r'([\[,]\s*+")\{', f"$1{_WAS_STRING}{{"))
+    seal = F.xxhash64(text).cast("string")
+    pieces = [F.lit('{"sealed":{"<'), seal, F.lit('":'), F.coalesce(marked, text), F.lit(',">'), seal, F.lit('":null}}')]
     envelope = F.from_json(
-        F.concat(F.lit('{"value":'), F.coalesce(marked, text), F.lit(',"closed":true}')),
-        f"value {schema}, closed boolean, damage string",
+        F.concat(*pieces),
+        f"sealed map<string, {schema}>, damage string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damage"},
     )
-    return F.transform(
-        F.array(envelope), lambda parsed: F.when(parsed["closed"] & parsed["damage"].isNull(), parsed["value"])
-    )[0]
+
+    def content(parsed: Column) -> Column:
+        intact = F.map_keys(parsed["sealed"]) == F.array(F.concat(F.lit("<"), seal), F.concat(F.lit(">"), seal))
+        return F.when(intact & parsed["damage"].isNull(), F.get(F.map_values(parsed["sealed"]), 0))
+
+    return F.transform(F.array(envelope), content)[0]
+
+
+def as_sent(element: Column) -> Column:
+    """An element of a parsed ``array<string>`` with the characters that it arrived with, for the quarantine."""
+    return F.replace(element, F.lit(_WAS_STRING + "{"), F.lit("{"))
+
+
+def scalar_text(value: Column) -> Column:
+    """The text of a field that was parsed as ``variant``; null for an object or an array."""
+    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.try_cast("string"))
 
 
 def with_field_present(parsed: Column, field: str) -> Column:

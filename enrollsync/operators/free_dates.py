@@ -108,12 +108,12 @@ def _with_time_of_day(texts: DataFrame) -> DataFrame:
         "*",
         *(f"int('0' || clock.{name}) AS {name}" for name in names[:3]),
         "clock.hour != '' AS has_time",
+        r"coalesce(try_cast(regexp_replace(clock.zone, r'[^-+\d]', '') AS INT), 0) AS hhmm",
         """CASE
-            WHEN minute > 59 OR second > 59 THEN NULL
+            WHEN minute > 59 OR second > 59 OR abs(hhmm) > 2359 OR abs(hhmm) % 100 > 59 THEN NULL
             WHEN clock.half = '' AND hour < 24 THEN hour
             WHEN hour BETWEEN 1 AND 12 THEN hour % 12 + if(clock.half = 'p', 12, 0)
         END * 3600 + minute * 60 + second AS seconds""",
-        r"coalesce(try_cast(regexp_replace(clock.zone, r'[^-+\d]', '') AS INT), 0) AS hhmm",
         "if(clock.zone = '', NULL, hhmm DIV 100 * 3600 + hhmm % 100 * 60) AS utc_offset",
     )
 

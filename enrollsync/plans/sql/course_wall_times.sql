@@ -8,7 +8,8 @@ WITH texts AS (
     SELECT *, regexp_extract(
         typed,
         '(?i)^(?:[^0-9]* )?(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|[a-z]+ \d\d?, \d{4})'
-            || '(?:(?:T| |, )(\d\d?:\d\d)(?:(:[0-5]\d)(?:\.\d+)?)?(?:( [AP]M)|(Z|[+-]\d\d:\d\d))?)?(?: [^0-9]*)?$',
+            || '(?:(?:T| |, )(\d\d?:\d\d)(?:(:[0-5]\d)(?:\.\d+)?)?'
+            || '(?:( [AP]M)|(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d))?)?(?: [^0-9]*)?$',
         ['date', 'clock', 'seconds', 'half', 'zone']) AS p
     FROM texts
 ), parsed AS (

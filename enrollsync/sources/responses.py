@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.functions.json_text import is_object, parse_complete, parse_element, with_field_present
+from enrollsync.functions.json_text import as_sent, is_object, parse_complete, parse_element, with_field_present
 from enrollsync.functions.numbers import digits
 from enrollsync.model import COURSE_ID, USER_ID
 from enrollsync.operators.keyed import computed_once
@@ -96,7 +96,7 @@ def _elements(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     bodies = parsed.withColumns({"usable": F.isnotnull("document"), "body": F.expr("if(document IS NULL, body, NULL)")})
     places = bodies.selectExpr("* EXCEPT (document)", "posexplode_outer(document) AS (position, element)")
     present = places.where("position IS NOT NULL OR NOT usable")
-    raw = present.withColumn("raw", F.coalesce("element", "body")).drop("body", "usable")
+    raw = present.withColumn("raw", F.coalesce(as_sent(F.col("element")), "body")).drop("body", "usable")
     return computed_once(raw, "record", parse_element(F.col("element"), text_fields(fields)))
 
 
@@ -116,8 +116,11 @@ def list_records(responses: DataFrame, endpoint: Endpoint, fields: Sequence[str]
     return _with_reason(records, {"id": "bad_id"})
 
 
-def timeline_events(responses: DataFrame) -> DataFrame:
-    """The events of timeline responses. Their type and unit are what the URL asked for."""
+def timeline_events(responses: DataFrame, needs_time: bool = True) -> DataFrame:
+    """The events of timeline responses. Their type and unit are what the URL asked for.
+
+    An event whose time cannot be read is refused if it ``needs_time``, and else has a null one.
+    """
     events = _elements(documents(responses, TIMELINE), ["user_id", "timestamp"]).withColumns(
         {
             "unit_id": TIMELINE.url_part(2).cast("bigint"),
@@ -126,7 +129,7 @@ def timeline_events(responses: DataFrame) -> DataFrame:
             "event_time": F.timestamp_seconds(digits(F.col("record.timestamp"), most=10)),
         }
     )
-    return _with_reason(events, {"user_id": "bad_id", "event_time": "bad_time"})
+    return _with_reason(events, {"user_id": "bad_id"} | ({"event_time": "bad_time"} if needs_time else {}))
 
 
 def _typed_members(array: str, fields: Sequence[str]) -> Column:
@@ -183,7 +186,8 @@ def usable_details(details: DataFrame) -> DataFrame:
 
 
 def refused_details(details: DataFrame) -> DataFrame:
-    return refused_elements(details.select("request_ord", F.inline("refusals")))
+    refusals = details.select("request_ord", F.inline("refusals"))
+    return refused_elements(refusals.withColumn("raw", as_sent(F.col("raw"))))
 
 
 def refused_elements(elements: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def test_fixed_forms(spark):
 def test_partial_and_impossible_dates_are_null(spark):
     texts = [None, "", " ", "TBD", "August 16", "2022-08", "2022-8-16", "02/30/2024", "2022-08-16 25:10", "1" * 16]
     texts += ["2022-8-16 Z", "8/16/22", "Augu 16, 2022", "2022-08-16 2022-08-17", "2022-08-16 6:00 PM-04:00"]
+    texts += ["2022-08-16T18:00+99:99", "2022-08-16T18:00+24:00", "2022-08-16T18:00-04:60"]
     assert evaluate(spark, texts, epoch_ms(F.col("text"))) == [None] * len(texts)
 
 

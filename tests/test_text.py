@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from enrollsync.functions import codes, numbers
-from enrollsync.functions.json_text import compact_json, parse_complete
+from enrollsync.functions.json_text import as_sent, compact_json, is_object, parse_complete
 from enrollsync.functions.text import decode_entities, email_problem
 from tests.support import evaluate, mistyped
 
@@ -62,6 +62,9 @@ def test_entities_are_decoded_once(spark):
         "&amp;amp;": "&amp;",
         "&copy 2024 &#150; &#x41;": "© 2024 – A",
         "&zzq; & more": "&zzq; & more",
+        **dict.fromkeys(["A&#1;B", "A&#11;B", "A&#x1f;B", "A&#127;B", "A&#xFDD0;B", "A&#xFFFF;B", "A&#x10FFFE;B"], "AB"),
+        "A\x01\uffffB&amp;": "A\x01\uffffB&",
+        "&#0;&#9;&#12;&#13;&#129;&#xD800;": "\ufffd\t\f\r\x81\ufffd",
         "&#" + "0" * 5000 + "65;": "A",
         "&#" + "9" * 5000 + ";": "�",
         "plain": "plain",
@@ -96,6 +99,18 @@ def test_only_complete_json_of_the_right_shape_is_parsed(spark):
     check(spark, expected, parse_complete("text", "array<string>"))
 
 
+def test_text_cannot_continue_close_or_reopen_the_envelope(spark):
+    endings = [',"k":1', ',"k":null', ',"closed":true} x', ",[2]", "}} x", '},"x":{"y":1', '},"sealed":{"<0":[2]']
+    check(spark, dict.fromkeys(f"[1]{ending}" for ending in endings), parse_complete("text", "array<string>"))
+    check(spark, dict.fromkeys(f'{{"id":7}}{ending}' for ending in endings), parse_complete("text", "struct<id string>"))
+
+
+def test_a_string_that_looks_like_an_object_is_none_and_keeps_its_text(spark):
+    first = parse_complete("text", "array<string>")[0]
+    expected = {'["{oops"]': (False, "{oops"), '[{"a":["{b"],"{c":1}]': (True, '{"a":["{b"],"{c":1}')}
+    check(spark, expected, is_object(first), as_sent(first))
+
+
 def test_damaged_json_is_refused_exactly_when_python_refuses_it(spark):
     def is_array(text):
         try:
