@@ -24,27 +24,53 @@ def first_come_matching(pairs: DataFrame, left: str, right: str, order: str, blo
 
     A refused pair claims nothing: of (A, x), (B, x), (B, y), the first and the third are accepted.
 
-    Each pass cuts the open pairs into blocks of consecutive ones, and every block settles those that no
-    earlier block can affect. That is at least every pair that comes first for both its values, which needs
-    few passes on unordered input (Blelloch, Fineman and Shun, SPAA 2012), and always the whole first block,
-    so a chain costs one pass per block instead of one per link.
+    If the pairs do not fit one block, they are split into groups that share no value, and all groups that fit a
+    block are settled side by side. The rest takes passes. Each cuts the open pairs into blocks of consecutive ones,
+    and every block settles those that no earlier block can affect. That is at least every pair that comes first for
+    both its values, which needs few passes on unordered input (Blelloch, Fineman and Shun, SPAA 2012), and always
+    the whole first block, so even a single chain costs one pass per block instead of one per link.
     """
     # Of equal pairs only the first can be accepted.
     remaining = materialize(pairs.groupBy(left, right).agg(F.min(order).alias(order)), "open-pairs")
-    accepted = [remaining.limit(0)]
-    while blocks := math.ceil(remaining.count() / block_rows):
-        settled = _settle_blocks(remaining, left, right, order, blocks)
+    accepted, size = [remaining.limit(0)], remaining.count()
+    if size > block_rows:
+        small, remaining = _split_by_group_size(remaining, left, right, block_rows)
+        in_order = small.withColumn("first_claim", F.col(order)).repartition("group").sortWithinPartitions(order)
+        accepted.append(_settle_in_order(in_order, left, right, order))
+        size = remaining.count()
+    while blocks := math.ceil(size / block_rows):
+        accepted.append(_settle_in_order(_in_blocks(remaining, left, right, order, blocks), left, right, order))
         if blocks == 1:
-            return union_all([*accepted, settled])
-        accepted.append(materialize(settled, "accepted-pairs"))
+            break
         for side in (left, right):
             remaining = lookup(remaining, accepted[-1].select(side), [side], "left_anti")
         remaining = materialize(remaining, "open-pairs")
+        size = remaining.count()
     return union_all(accepted)
 
 
-def _settle_blocks(pairs: DataFrame, left: str, right: str, order: str, blocks: int) -> DataFrame:
-    """The pairs that are certain to be accepted, going by their own block and the first claim on each value."""
+def _split_by_group_size(pairs: DataFrame, left: str, right: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs whose connected ``group`` fits a block, and the others. A clash of hashes only joins two groups."""
+    ends = pairs.select("*", F.xxhash64(left).alias("node"), F.xxhash64(F.lit(1), right).alias("other_node"))
+    groups = connected_components(ends.select("node", "other_node"), block_rows).toDF("node", "group")
+    grouped = lookup(ends, groups, ["node"], "left").select(*pairs.columns, F.coalesce("group", "node").alias("group"))
+    large = materialize(grouped.groupBy("group").count().where(F.col("count") > block_rows), "large-groups")
+    rest = materialize(lookup(grouped, large, ["group"], "left_semi").drop("group"), "open-pairs")
+    return lookup(grouped, large, ["group"], "left_anti"), rest
+
+
+def _in_blocks(pairs: DataFrame, left: str, right: str, order: str, blocks: int) -> DataFrame:
+    """The pairs in sorted partitions of consecutive ones, each with the ``first_claim`` on either of its values."""
+    claims = pairs.withColumn("first_claim", F.col(order))
+    if blocks > 1:
+        for side in (left, right):
+            claims = lookup(claims, pairs.groupBy(side).agg(F.min(order).alias("first")), [side])
+            claims = claims.withColumn("first_claim", F.least("first_claim", "first")).drop("first")
+    return claims.repartitionByRange(blocks, order).sortWithinPartitions(order)
+
+
+def _settle_in_order(claims: DataFrame, left: str, right: str, order: str) -> DataFrame:
+    """The pairs that are certain to be accepted, going by their own partition and the first claim on each value."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken, doubtful, block_start = set(), set(), None
@@ -60,14 +86,8 @@ def _settle_blocks(pairs: DataFrame, left: str, right: str, order: str, blocks:
                 wins.append(certain)
             yield batch.select([0, 1, 2]).filter(pa.array(wins, pa.bool_()))
 
-    schema = pairs.select(left, right, order).schema
-    claims = pairs.withColumn("first_claim", F.col(order))
-    if blocks > 1:
-        for side in (left, right):
-            claims = lookup(claims, pairs.groupBy(side).agg(F.min(order).alias("first")), [side])
-            claims = claims.withColumn("first_claim", F.least("first_claim", "first")).drop("first")
-    ordered = claims.repartitionByRange(blocks, order).sortWithinPartitions(order)
-    return ordered.select(left, right, order, "first_claim").mapInArrow(settle, schema)
+    schema = claims.select(left, right, order).schema
+    return materialize(claims.select(left, right, order, "first_claim").mapInArrow(settle, schema), "accepted-pairs")
 
 
 def links_by_shared_value(rows: DataFrame, node: str, value: list[str]) -> DataFrame:

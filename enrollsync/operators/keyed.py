@@ -40,6 +40,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(on), how)
 
 
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 256) -> DataFrame:
+    """Join two sides that may both have many rows of one key.
+
+    Such a join reads little and writes much, so Spark, which goes by input size, would leave it in one task. Here a
+    key's ``right`` rows are dealt into blocks of about ``block_rows``, and each block meets the ``left`` ones apart.
+    """
+    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
+    copied, dealt = (lookup(side, sizes, on, "left").fillna({"blocks": 1}) for side in (left, right))
+    copied = copied.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))")).drop("blocks")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64(*right.columns), "blocks")).drop("blocks")
+    keys = [*on, "block"]
+    return in_many_tasks(copied, keys).join(in_many_tasks(dealt, keys).hint("merge"), keys).drop("block")
+
+
+def in_many_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows by key over all shuffle partitions, and keep Spark from merging these because they are small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``rank``.
 

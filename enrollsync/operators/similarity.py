@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.operators.keyed import computed_once, lookup, top_per_key, union_all
+from enrollsync.operators.keyed import computed_once, in_many_tasks, lookup, spread_join, top_per_key, union_all
 from enrollsync.session import materialize
 
 # Keeps floating-point error in a bound such as 0.8 * 15 from excluding a true pair.
@@ -17,6 +21,9 @@ BUSY_MEMBER = 64
 # Busy members are handled in tiers, each with this many times more items than the one below.
 TIER_FACTOR = 16
 
+# The side of a tile: how many kinds of items a task compares with as many others.
+TILE_KINDS = 1024
+
 
 def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     """All pairs of ``item`` whose sets of ``pieces`` have a Jaccard ``similarity`` of at least ``threshold``.
@@ -43,8 +50,7 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     # Set a is the larger of the two. They must overlap by share * (size_a + size_b), counted from the match on.
     share = threshold / (1 + threshold)
     candidates = (
-        rarest("a", threshold)
-        .join(rarest("b", 2 * share), "piece")
+        spread_join(rarest("a", threshold), rarest("b", 2 * share), ["piece"])
         .where("size_a > size_b OR size_a = size_b AND a >= b")
         .where(f"least(size_a - place_a, size_b - place_b) >= {share - _SLACK}D * (size_a + size_b)")
         .select("a", "b")
@@ -54,31 +60,33 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
         candidates = lookup(candidates, ordered.toDF(side, f"pieces_{side}"), [side])
     compared = computed_once(candidates, "shared", F.size(F.array_intersect("pieces_a", "pieces_b")))
     scored = compared.selectExpr("a", "b", "shared / (size(pieces_a) + size(pieces_b) - shared) AS similarity")
-    pairs = scored.where(F.col("similarity") >= threshold)
+    pairs = materialize(scored.where(F.col("similarity") >= threshold), "similar-sets")
 
-    members = lookup(keyed, sets, ["pieces"]).select("set_id", "item")
-    for side in ("a", "b"):
-        pairs = pairs.join(members.toDF(side, f"item_{side}"), side)
+    members = materialize(lookup(keyed, sets, ["pieces"]).select("set_id", "item"), "set-members")
+    pairs = spread_join(lookup(members.toDF("a", "item_a"), pairs, ["a"]), members.toDF("b", "item_b"), ["b"])
     return pairs.where("a != b OR item_a < item_b").selectExpr(
         "least(item_a, item_b) AS item_a", "greatest(item_a, item_b) AS item_b", "similarity"
     )
 
 
-def top_companions(memberships: DataFrame, count: int, busy_member: int = BUSY_MEMBER) -> DataFrame:
+def top_companions(
+    memberships: DataFrame, count: int, busy_member: int = BUSY_MEMBER, tile_kinds: int = TILE_KINDS
+) -> DataFrame:
     """For each ``item``, the ``count`` ``other`` items that have the most members in common (``shared``).
 
-    ``memberships`` holds distinct pairs of ``member`` and ``item``. Ties go to the lowest item. The result
+    ``memberships`` holds distinct pairs of integer ``member`` and ``item``. Ties go to the lowest item. The result
     is exact, and every member counts.
 
     An ordinary member adds at most ``busy_member`` tallies per membership, which are summed before the
-    shuffle. Busy members are counted by :class:`_Tier`, which does not pair their items.
+    shuffle. Busy members are counted by :class:`_Tier`, which lists no pairs of their items but the best.
     """
     loads = memberships.groupBy("member").count().where(F.col("count") > busy_member)
     level = F.floor(F.log(float(TIER_FACTOR), F.col("count") / max(busy_member, 1)))
     busy = materialize(loads.select("member", level.alias("level")), "busy-members")
-    tiers: list[_Tier] = []
-    for (number,) in sorted(busy.select("level").distinct().collect(), reverse=True):
-        tiers.append(_Tier(lookup(memberships, busy.where(F.col("level") >= number), ["member"]), number, list(tiers)))
+    tiers = [
+        _Tier(lookup(memberships, busy.where(F.col("level") >= number), ["member"]), number)
+        for (number,) in sorted(busy.select("level").distinct().collect())
+    ]
 
     ordinary = lookup(memberships, busy, ["member"], "left_anti") if tiers else memberships
     baskets = ordinary.groupBy("member").agg(F.collect_list("item").alias("items"))
@@ -86,45 +94,86 @@ def top_companions(memberships: DataFrame, count: int, busy_member: int = BUSY_M
     shared = tallies.where("item != other").groupBy("item", "other").agg(F.count("*").alias("shared"))
     if tiers:
         # A pair is counted in full by the lowest tier in which it has a common member, and too low by others.
-        found = union_all([_with_busier_members(shared, tiers), *(tier.best_pairs(count) for tier in tiers)])
+        found = union_all([tiers[0].added_to(shared), *(tier.best_pairs(count, tile_kinds) for tier in tiers)])
         shared = found.groupBy("item", "other").agg(F.max("shared").alias("shared"))
     return top_per_key(shared, ["item"], [F.desc("shared"), "other"], count)
 
 
 class _Tier:
-    """The busy members of one order of magnitude.
+    """The busy members of one order of magnitude, which are its ``own``, together with all busier ones.
 
-    Items that have the same members in this tier and all ``busier`` ones are interchangeable here, and form a
-    *kind* that its lowest item stands for. Only kinds are paired: a lone member of a million items makes one.
+    Items that have the same of these members are interchangeable here, and form a *kind* that its lowest item
+    stands for. Only kinds are compared: a lone member of a million items makes one.
     """
 
-    def __init__(self, memberships: DataFrame, level: int, busier: list[_Tier]) -> None:
-        self._busier = busier
+    def __init__(self, memberships: DataFrame, level: int) -> None:
         # Two independent 64-bit digests identify a set of members without collecting it.
         digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)}
-        signed = memberships.groupBy("item").agg(*(digest.alias(name) for name, digest in digests.items()))
+        signed = memberships.groupBy("item").agg(
+            F.count("*").alias("size"), *(digest.alias(name) for name, digest in digests.items())
+        )
         names = signed.groupBy(*digests).agg(F.min("item").alias("kind"))
-        self.kinds = materialize(lookup(signed, names, list(digests)).select("item", "kind"), "item-kinds")
-        own = lookup(memberships.where(F.col("level") == level), self.kinds.where("item = kind"), ["item"])
-        meetings = own.select("member", "kind").join(own.selectExpr("member", "kind AS other_kind"), "member")
-        self.overlaps = materialize(meetings.groupBy("kind", "other_kind").count(), "kind-overlaps")
-
-    def best_pairs(self, count: int) -> DataFrame:
-        """Each item's best companions by this tier and the busier ones; only a kind's lowest items can be such."""
-        totals = _with_busier_members(self.overlaps.toDF("item", "other", "shared"), self._busier)
+        self._kinds = materialize(lookup(signed, names, list(digests)).select("item", "kind", "size"), "item-kinds")
+        of_kinds = lookup(memberships, self._kinds.where("item = kind"), ["item"])
+        self._members = materialize(of_kinds.selectExpr("member", "kind", f"level = {level:d} AS own"), "kind-members")
+
+    def added_to(self, pairs: DataFrame) -> DataFrame:
+        """Add to each pair's ``shared`` count the members it has in common here, going through the smaller side's."""
+        for end in ("item", "other"):
+            pairs = lookup(pairs, self._kinds.selectExpr(f"item AS {end}", f"(size, kind) AS {end}_kind"), [end], "left")
+        sides = ("least(item_kind, other_kind).kind AS kind", "greatest(item_kind, other_kind).kind AS larger")
+        placed = materialize(pairs.selectExpr("*", *sides, "isnotnull(item_kind = other_kind) AS busy"), "item-pairs")
+        members = self._members.drop("own")
+        tried = lookup(placed.where("busy").select("busy", "kind", "larger").distinct(), members, ["kind"])
+        common = tried.join(members.toDF("member", "larger"), ["member", "larger"], "left_semi")
+        counted = lookup(placed, common.groupBy("busy", "kind", "larger").count(), ["busy", "kind", "larger"], "left")
+        return counted.selectExpr("item", "other", "shared + coalesce(count, 0) AS shared")
+
+    def best_pairs(self, count: int, tile_kinds: int) -> DataFrame:
+        """Each item's best companions among those that share an own member; only a kind's lowest items can be such."""
         # One more than asked for, because an item may find itself among them.
-        leaders = top_per_key(self.kinds.toDF("other", "other_kind"), ["other_kind"], ["other"], count + 1)
-        offers = lookup(totals.toDF("kind", "other_kind", "shared"), leaders.drop("rank"), ["other_kind"])
-        best = top_per_key(offers, ["kind"], [F.desc("shared"), "other"], count + 1)
-        return lookup(self.kinds, best, ["kind"]).where("item != other").select("item", "other", "shared")
-
-
-def _with_busier_members(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
-    """Add to the ``shared`` count of each pair the members that it has in common in the tiers."""
-    for tier in tiers:
-        one_end = lookup(pairs, tier.kinds, ["item"], "left")
-        both_ends = lookup(one_end, tier.kinds.toDF("other", "other_kind"), ["other"], "left")
-        pairs = lookup(both_ends, tier.overlaps, ["kind", "other_kind"], "left").selectExpr(
-            "item", "other", "shared + coalesce(count, 0) AS shared"
-        )
-    return pairs
+        wanted, kinds = count + 1, self._kinds.drop("size")
+        overlaps = _best_in_tiles(self._tiles(tile_kinds), wanted)
+        overlaps = top_per_key(overlaps, ["kind"], [F.desc("shared"), "other_kind"], wanted).drop("rank")
+        leaders = top_per_key(kinds.toDF("other", "other_kind"), ["other_kind"], ["other"], wanted)
+        offers = lookup(overlaps, leaders.drop("rank"), ["other_kind"])
+        best = top_per_key(offers, ["kind"], [F.desc("shared"), "other"], wanted)
+        return lookup(kinds, best, ["kind"]).where("item != other").select("item", "other", "shared")
+
+    def _tiles(self, tile_kinds: int) -> DataFrame:
+        """For each pair of blocks of kinds that an own member connects: the kinds that each member has in both."""
+        blocks = math.ceil(self._kinds.where("item = kind").count() / tile_kinds)
+        by_block = self._members.groupBy("member", "own", F.pmod(F.xxhash64("kind"), F.lit(blocks)).alias("block"))
+        rows = materialize(by_block.agg(F.collect_list("kind").alias("kinds")), "member-blocks")
+        columns = rows.toDF("member", "own", "other_block", "other_kinds")
+        own = rows.where("own").join(columns.where("own"), ["member", "own"])
+        visited = lookup(own.select("block", "other_block").distinct(), rows.where("NOT own"), ["block"])
+        return own.unionByName(visited.join(columns, ["member", "own", "other_block"]))
+
+
+def _best_in_tiles(tiles: DataFrame, wanted: int, members_at_once: int = 256) -> DataFrame:
+    """Per tile and ``kind``, the ``wanted`` other kinds with the most ``shared`` members, from a matrix product."""
+
+    # Nested, so that it is shipped by value and executors need not have this package.
+    def best(tile: pa.Table) -> pa.Table:
+        lists = [tile[side].combine_chunks() for side in ("kinds", "other_kinds")]
+        kinds, others = (np.unique(side.filter(tile["own"].combine_chunks()).flatten()) for side in lists)
+
+        def incidence(held: pa.Array, known: np.ndarray) -> np.ndarray:
+            values, matrix = held.flatten().to_numpy(), np.zeros((len(held), len(known)), np.float32)
+            places = np.searchsorted(known, values).clip(max=len(known) - 1)
+            hits = known[places] == values
+            matrix[np.repeat(np.arange(len(held)), held.value_lengths())[hits], places[hits]] = 1
+            return matrix
+
+        shared = np.zeros((len(kinds), len(others)), np.int64)
+        for first in range(0, len(tile), members_at_once):
+            left, right = (side.slice(first, members_at_once) for side in lists)
+            shared += (incidence(left, kinds).T @ incidence(right, others)).astype(np.int64)
+        keep = min(wanted, len(others))
+        chosen = np.argpartition(np.arange(len(others)) - shared * len(others), keep - 1, axis=1)[:, :keep]
+        found = [np.repeat(kinds, keep), others[chosen].ravel(), np.take_along_axis(shared, chosen, 1).ravel()]
+        return pa.table([column.astype(np.int64) for column in found], names=["kind", "other_kind", "shared"])
+
+    by_tile = in_many_tasks(tiles, ["block", "other_block"]).groupBy("block", "other_block")
+    return by_tile.applyInArrow(best, "kind long, other_kind long, shared long").where("shared > 0")

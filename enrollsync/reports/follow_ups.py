@@ -10,7 +10,7 @@ from enrollsync.functions.numbers import floor_div
 from enrollsync.model import CONTACTS, COURSE_ID, DEFAULT_RUN, ENROLLMENT_KEY, USER_ID, Run
 from enrollsync.operators import rosters
 from enrollsync.operators.enrollments import IS_LEARNER, learner_enrollments
-from enrollsync.operators.keyed import lookup
+from enrollsync.operators.keyed import lookup, spread_join
 from enrollsync.plans.extract import Extract
 from enrollsync.session import materialize
 from enrollsync.sinks.state import SyncState
@@ -66,8 +66,7 @@ def session_clashes(bookings: DataFrame, within_ms: int) -> DataFrame:
     first = slotted.toDF(USER_ID, "first_course_id", "first_session_ms", "slot")
     second = slotted.toDF(USER_ID, "second_course_id", "second_session_ms", "slot")
     return (
-        first.withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
-        .join(second, [USER_ID, "slot"])
+        spread_join(first.withColumn("slot", F.expr("explode(array(slot, slot + 1))")), second, [USER_ID, "slot"])
         .withColumn("gap_ms", F.expr("second_session_ms - first_session_ms"))
         .where(f"gap_ms < {within_ms:d} AND (gap_ms > 0 OR gap_ms = 0 AND first_course_id < second_course_id)")
         .select(USER_ID, "first_course_id", "second_course_id", "first_session_ms", "gap_ms")

@@ -14,6 +14,7 @@ PAIRS = {
     "chain": [((link + 1) // 2, link // 2) for link in range(300)],
     "backward chain": [((link + 1) // 2, link // 2) for link in reversed(range(300))],
     "random": [(chance.randrange(120), chance.randrange(120)) for _ in range(300)],
+    "interleaved chains": [(f"{link % 5}:{(link // 5 + 1) // 2}", f"{link % 5}:{link // 10}") for link in range(300)],
     "hot value": [(chance.randrange(200), chance.choice([0, chance.randrange(200)])) for _ in range(300)],
 }
 

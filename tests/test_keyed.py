@@ -7,7 +7,15 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from enrollsync.operators.keyed import exact_median, latest_by_key, lookup, with_ordinal, with_previous, with_rank
+from enrollsync.operators.keyed import (
+    exact_median,
+    latest_by_key,
+    lookup,
+    spread_join,
+    with_ordinal,
+    with_previous,
+    with_rank,
+)
 from enrollsync.operators.rosters import activity_by_course
 from enrollsync.session import enable_skew_handling
 from tests.support import bag, frame, rows
@@ -91,3 +99,11 @@ def test_widely_shared_units_are_joined_from_the_members(spark):
     members = frame(spark, "lms_user_id lms_course_id", [(1, 1), (2, 7), (99, 7)])
     found = activity_by_course(activity, units, members, widely_shared=10)
     assert rows(found, "lms_user_id", "lms_course_id", "unit_id") == bag((1, 1, 0), (1, 1, 1), (2, 7, 0))
+
+
+def test_a_spread_join_is_a_join_whose_hot_key_fills_many_tasks(spark):
+    left = spark.range(300).selectExpr("if(id < 200, 0, id) AS key", "id AS a")
+    right = left.toDF("key", "b")
+    joined = spread_join(left, right, ["key"], block_rows=8)
+    assert rows(joined) == rows(left.join(right, "key"))
+    assert joined.where("key = 0").selectExpr("spark_partition_id()").distinct().count() > 4

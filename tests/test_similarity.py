@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 
 from enrollsync.operators.similarity import similar_sets, top_companions
@@ -30,7 +31,7 @@ def test_top_companions_whoever_counts_as_busy(spark, busy_member):
         ranked = sorted((-count, other) for (first, other), count in shared.items() if first == item)
         expected += [(item, other, -count, rank) for rank, (count, other) in enumerate(ranked[:3], start=1)]
     memberships = [(member, item) for member, basket in enumerate(baskets) for item in basket]
-    assert rows(top_companions(frame(spark, "member item", memberships), 3, busy_member)) == bag(*expected)
+    assert rows(top_companions(frame(spark, "member item", memberships), 3, busy_member, 16)) == bag(*expected)
 
 
 def test_a_member_of_everything_is_not_expanded_into_pairs(spark):
@@ -46,3 +47,13 @@ def test_many_busy_members_do_not_split_up_the_busiest(spark):
     assert rows(found, "other", "shared") == bag(
         *((other, 2) for other in (1, 15000, 15002, 15003, 30001, 45001)), (0, 1), (2, 1)
     )
+
+
+def test_busy_members_who_each_take_half_of_everything(spark):
+    takes = np.random.default_rng(7).random((20, 600)) < 0.5
+    shared = takes.T.astype(int) @ takes - 99 * np.eye(600, dtype=int)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5]
+    found = top_companions(frame(spark, "member item", np.argwhere(takes).tolist()), 5, tile_kinds=128)
+    assert rows(found) == bag(
+        *((item, other, shared[item, other], rank) for item in range(600) for rank, other in enumerate(best[item], 1))
+    )
