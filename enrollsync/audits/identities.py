@@ -3,17 +3,23 @@
 Two accounts are candidates if they have the same name, give or take a typo, and some *clue* in common: a
 mailbox name, an email domain, a cohort or a course. As in Fellegi and Sunter's model of record linkage (JASA
 1969), each agreement counts for as much as it is unlikely to come about by chance.
+
+A *block* holds the accounts that share a spelling and a combination of clues, and so has one confidence for all its
+pairs. Linking each member to one other therefore finds every person, at a cost of one row per member.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.functions.text import ascii_lower, plain_letters
 from enrollsync.model import USER_ID
 from enrollsync.operators.graphs import connected_components
-from enrollsync.operators.keyed import lookup
+from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.polls import latest_rows
 from enrollsync.session import materialize
 from enrollsync.sources.landing import Landing
@@ -22,13 +28,7 @@ from enrollsync.sources.landing import Landing
 SAME_NAME_RATE = 0.02
 SIMILAR_NAME_RATE = 0.004
 
-# Variants of a name differ in at most this many letters.
-NAME_EDITS = 2
-
-# A clue that more than this share of all accounts have says nothing.
-TELLING_SHARE = 0.25
-
-# Clues of one group go together, so only the strongest of each group counts.
+# Clues of one group go together, so only one of each group counts.
 CLUE_GROUPS = (("mailbox",), ("email_domain", "cohort"), ("course",))
 
 _MAILBOX = r"regexp_replace(substring_index({0}, '@', 1), r'\+.*|[._-]', '')"
@@ -40,12 +40,6 @@ _CLUES = f"""array_distinct(concat(
         struct('cohort' AS clue, lower(trim(custom_field_4)) AS detail)),
     transform(coalesce(course_ids, array()), course -> struct('course' AS clue, string(course) AS detail))))"""
 
-# Names that are one typo apart become equal if a letter is left out. In a long name, one of its ends is intact.
-_VARIANTS = """array_distinct(concat(
-    array(name, outline),
-    if(length(name) <= 34, transform(sequence(1, length(name)), place -> overlay(name, '', place, 1)), array()),
-    if(length(name) >= 34, array(left(name, 16), right(name, 16)), array())))"""
-
 _SPELLING = ["exact", "spelling"]
 _CLUE = ["clue", "detail"]
 
@@ -73,12 +67,34 @@ def describe_accounts(user_list: DataFrame, user_details: DataFrame) -> DataFram
     return accounts.join(details, "id", "left").selectExpr(*accounts.columns, f"{_CLUES} AS clues")
 
 
+def _one_letter_short(name: str) -> Column:
+    """Hashes of a name, and of the name without each of its letters in turn. Names one typo apart share one.
+
+    The hash is a polynomial, so all follow from those of the name's beginnings, in time linear in its length.
+    """
+
+    # Nested, so that it is shipped by value and executors need not have this package.
+    @F.arrow_udf("array<long>")
+    def variants(names: pa.Array) -> pa.Array:
+        base, prime = 0x1F3D5B79A2C4E681, 2**61 - 1
+
+        def of(text: str) -> list[int]:
+            starts = list(accumulate(map(ord, text), lambda so_far, letter: (so_far * base + letter) % prime, initial=0))
+            powers = accumulate(text, lambda power, _: power * base % prime, initial=1)
+            steps = zip(starts[-2::-1], starts[::-1], powers)
+            return list({starts[-1], *((starts[-1] + (before - after) * power) % prime for before, after, power in steps)})
+
+        return pa.array(map(of, names.to_pylist()), pa.list_(pa.int64()))
+
+    return variants(name)
+
+
 def _shared_spellings(accounts: DataFrame) -> DataFrame:
     """The hashed names and name variants that an account has in common with others, and how many ``namesakes``."""
-    both = accounts.selectExpr("id", "name", f"stack(2, true, array(name), false, {_VARIANTS}) AS (exact, forms)")
-    spellings = both.selectExpr("id", "xxhash64(name) AS name_hash", "exact", "explode(forms) AS form").selectExpr(
-        "id", "name_hash", "exact", "xxhash64(form) AS spelling"
-    )
+    similar = F.array_append(_one_letter_short("name"), F.xxhash64("outline")).alias("similar")
+    hashed = accounts.select("id", F.xxhash64("name").alias("name_hash"), similar)
+    both = hashed.selectExpr("id", "name_hash", "explode(map(true, array(name_hash), false, similar)) (exact, forms)")
+    spellings = materialize(both.withColumn("spelling", F.explode("forms")).drop("forms"), "spellings")
     sharing = spellings.groupBy(_SPELLING).agg(
         F.expr("count(*) - 1 AS namesakes"), F.expr("min(name_hash) != max(name_hash) AS names_differ")
     )
@@ -86,41 +102,62 @@ def _shared_spellings(accounts: DataFrame) -> DataFrame:
     return lookup(spellings, shared, _SPELLING).select("id", *_SPELLING, "namesakes")
 
 
-def _agreements(accounts: DataFrame) -> DataFrame:
-    """For each spelling and clue that accounts share, a row from each ``account`` to the lowest ``other``.
-
-    So a group costs as many rows as it has members, and not as many as it has pairs.
-    """
-    keyed = accounts.join(_shared_spellings(accounts), "id").selectExpr(
-        "struct(id, name, email, login) AS account", *_SPELLING, "namesakes", "inline(clues)"
-    )
-    keyed = materialize(keyed, "namesake-clues")
-    lowest = keyed.groupBy(*_SPELLING, *_CLUE).agg(F.min("account").alias("other"), F.count("*").alias("members"))
-    return lookup(keyed, lowest.where("members > 1"), [*_SPELLING, *_CLUE]).where(
-        f"""account.id != other.id
-            AND (nullif(account.email, '') = other.email OR nullif(account.login, '') = other.login) IS NOT TRUE
-            AND (exact OR levenshtein(account.name, other.name, {NAME_EDITS}) > 0)"""
+def _clue_combinations(accounts: DataFrame) -> DataFrame:
+    """Per account, each choice of shared ``clues``, one per group at most, and the ``chance`` that a stranger has it."""
+    others = max(accounts.count() - 1, 1)
+    clues = accounts.selectExpr("id", "inline(clues)").where("detail != ''")
+    # A clue that nobody else has matches nothing, and one that everybody has changes no score.
+    chances = clues.groupBy(_CLUE).agg(F.expr(f"(count(*) - 1) / {others} AS chance")).where("chance NOT IN (0, 1)")
+    held = lookup(clues, chances, _CLUE).groupBy("id").agg(F.collect_list(F.struct(*_CLUE, "chance")).alias("held"))
+    choices = held.withColumn("clues", F.slice("held", 1, 0))
+    for group in CLUE_GROUPS:
+        options = F.array_append(F.filter("held", lambda each: each["clue"].isin(*group)), None)
+        choices = choices.withColumn("next", F.explode(options)).withColumn("clues", F.array_append("clues", F.col("next")))
+    return choices.select("id", F.array_compact("clues").alias("clues")).where("size(clues) > 0").selectExpr(
+        "id", "clues", "aggregate(clues.chance, 1D, (product, chance) -> product * chance) AS chance"
     )
 
 
-def likely_same(accounts: DataFrame) -> DataFrame:
-    """Candidate pairs of accounts with their ``name_match``, ``evidence`` and ``confidence``."""
-    others = max(accounts.count() - 1, 1)
-    clues = accounts.selectExpr("inline(clues)").where("detail != ''").groupBy(_CLUE)
-    telling = clues.agg(F.expr(f"(count(*) - 1) / {others} AS chance")).where("chance > 0")
-    pairs = lookup(_agreements(accounts), telling.where(F.col("chance") <= TELLING_SHARE), _CLUE).groupBy(
-        F.col("account.id").alias(USER_ID), F.col("other.id").alias("same_as_user_id"), "exact"
-    )
-    # How many accounts are expected to agree this much by chance, and how many because they are the same person's.
-    by_chance = F.max("namesakes")
-    for group in CLUE_GROUPS:
-        by_chance *= F.min(F.when(F.col("clue").isin(*group), F.col("chance")).otherwise(1.0))
+def _lowest_partners(members: DataFrame) -> DataFrame:
+    """Give each ``account`` of a ``block`` the lowest ``other`` that has neither its email nor its login, if any.
+
+    An account tries the lowest of all. If they clash, it bars the email or login that they share and tries the
+    lowest without it, and after two clashes both are barred. Those that bar the same share the search.
+    """
+    asking, found = members.withColumns({"barred_email": F.lit(""), "barred_login": F.lit("")}), []
+    search = ["block", "barred_email", "barred_login"]
+    for _ in range(3):
+        allowed = lookup(members, asking.select(search).distinct(), ["block"])
+        allowed = allowed.where("account.email != barred_email AND account.login != barred_login")
+        lowest = allowed.groupBy(search).agg(F.min("account").alias("other"))
+        met = materialize(lookup(asking, lowest, search), "partners")
+        clashes = {name: F.col(f"account.{name}") == F.col(f"other.{name}") for name in ("email", "login")}
+        found.append(met.where(~clashes["email"] & ~clashes["login"]))
+        bars = {f"barred_{name}": F.when(clash, F.col(f"account.{name}")) for name, clash in clashes.items()}
+        asking = met.where(clashes["email"] | clashes["login"])
+        asking = asking.withColumns({name: F.coalesce(bar, name) for name, bar in bars.items()}).drop("other")
+    return union_all(found)
+
+
+def likely_same(accounts: DataFrame, min_confidence: float) -> DataFrame:
+    """Links between accounts, with ``name_match``, ``evidence`` and a ``confidence`` of at least the minimum."""
+    # How many accounts are expected to agree this much because they are the same person's, and how many by chance.
     by_identity = F.when(F.col("exact"), SAME_NAME_RATE).otherwise(SIMILAR_NAME_RATE)
+    confidence = by_identity / (by_identity + F.col("namesakes") * F.col("chance"))
+    blocks = _shared_spellings(accounts).join(_clue_combinations(accounts), "id").withColumn("confidence", confidence)
+    # A missing email or login clashes with no other account's.
+    own = ", ".join(f"coalesce('=' || nullif({name}, ''), string(id)) AS {name}" for name in ("email", "login"))
+    members = blocks.where(F.col("confidence") >= min_confidence).join(accounts.drop("clues"), "id").selectExpr(
+        "struct(exact, spelling, clues) AS block", f"struct(id, {own}, xxhash64(name) AS name) AS account", "confidence"
+    )
+    pairs = _lowest_partners(materialize(members, "account-blocks")).groupBy(
+        F.greatest("account.id", "other.id").alias(USER_ID), F.least("account.id", "other.id").alias("same_as_user_id")
+    )
     return pairs.agg(
-        F.expr("if(exact, 'same', 'similar') AS name_match"),
-        F.expr("array_join(sort_array(collect_set(clue)), ',') AS evidence"),
-        (by_identity / (by_identity + by_chance)).alias("confidence"),
-    ).drop("exact")
+        F.expr("if(any(account.name = other.name), 'same', 'similar') AS name_match"),
+        F.expr("array_join(sort_array(array_distinct(flatten(collect_set(block.clues.clue)))), ',') AS evidence"),
+        F.max("confidence").alias("confidence"),
+    )
 
 
 def match_same_person(spark: SparkSession, input_dir: str, min_confidence: float = 0.5) -> DataFrame:
@@ -131,7 +168,7 @@ def match_same_person(spark: SparkSession, input_dir: str, min_confidence: float
     """
     landing = Landing(spark, input_dir)
     accounts = materialize(describe_accounts(landing["user_list"], landing["user_details"]), "accounts")
-    links = materialize(likely_same(accounts).where(F.col("confidence") >= min_confidence), "account-links")
+    links = materialize(likely_same(accounts, min_confidence), "account-links")
     people = connected_components(links.select(USER_ID, "same_as_user_id"))
     names = people.groupBy("component").agg(F.min("node").alias("person_id"))
     return lookup(lookup(links, people.toDF(USER_ID, "component"), [USER_ID]), names, ["component"]).select(

@@ -1,4 +1,9 @@
-"""Which further courses to offer each learner."""
+"""Which further courses to offer each learner.
+
+Learners are grouped into communities by label propagation over all enrollments (Raghavan, Albert and Kumara,
+Physical Review E 2007), and each is offered what their community takes most. No step pairs courses or learners,
+so the work follows the number of enrollments, however busy a learner or however popular a course is.
+"""
 
 from __future__ import annotations
 
@@ -8,49 +13,63 @@ from pyspark.sql import functions as F
 from enrollsync.model import COURSE_ID, ENROLLMENT_KEY, USER_ID
 from enrollsync.operators.enrollments import learner_enrollments
 from enrollsync.operators.keyed import lookup, top_per_key, union_all, with_ordinal, with_rank
-from enrollsync.operators.similarity import top_companions
 from enrollsync.session import concurrently, materialize
 from enrollsync.sources.landing import Landing
 
-# The model keeps this many companions per course.
-NEIGHBORS = 20
-
-# Added to a course's learners, so that a course with two of them does not speak with certainty.
+# This many average learners are added to every count, so that two learners do not speak with certainty.
 SHRINKAGE = 5
 
 
-def recommend(pairs: DataFrame, top: int) -> DataFrame:
-    """Each user's ``top`` courses by ``score``, among those in ``pairs`` that the user does not take yet.
+def communities(pairs: DataFrame, sizes: DataFrame, passes: int) -> DataFrame:
+    """Each user's ``community``, given the ``learners`` of each course in ``sizes``.
+
+    A user starts out with one of their courses, drawn by a hash with the odds on the small ones. In each pass a course
+    speaks for the community that most of its learners are in, as strongly as they agree, and a user joins the one
+    that their courses speak for most. A course that everybody takes thus says next to nothing.
+    """
+    draw = f"-ln((shiftrightunsigned(xxhash64({COURSE_ID}), 11) + 1) / pow(2, 53)) * learners"
+    labels = lookup(pairs, sizes, [COURSE_ID]).groupBy(USER_ID).agg(F.expr(f"min_by({COURSE_ID}, {draw}) AS community"))
+    strongest = F.expr("max_by(community, struct(votes, xxhash64(community))) AS community")
+    for _ in range(passes):
+        voices = _votes(pairs, labels).groupBy(COURSE_ID).agg(
+            strongest, F.expr(f"1000000 * max(votes) DIV (sum(votes) + {SHRINKAGE}) AS agreement")
+        )
+        heard = lookup(pairs, voices, [COURSE_ID]).groupBy(USER_ID, "community").agg(F.sum("agreement").alias("votes"))
+        labels = materialize(heard.groupBy(USER_ID).agg(strongest), "communities")
+    return labels
+
+
+def _votes(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    return lookup(pairs, labels, [USER_ID]).groupBy(COURSE_ID, "community").agg(F.count("*").alias("votes"))
 
-    This is item-based collaborative filtering (Deshpande and Karypis, TOIS 2004). Each of the user's courses
-    adds to its companions the share of its learners who take them too. A course's overall share of learners
-    is added as well, and so the most popular courses fill the list of a user with few companions.
+
+def recommend(pairs: DataFrame, top: int, passes: int = 5) -> DataFrame:
+    """Each user's ``top`` courses by ``score``, exactly, among all in ``pairs`` that the user does not take yet.
+
+    The score is the share of the user's community that takes the course, drawn towards its share of all users.
     """
     sizes = pairs.groupBy(COURSE_ID).agg(F.count("*").alias("learners"))
     loads = pairs.groupBy(USER_ID).count()
-    popularity, companions, users = concurrently(
+    popularity, labels, users = concurrently(
         pairs.sparkSession,
         lambda: with_ordinal(sizes, [F.desc("learners"), COURSE_ID], "place"),
-        lambda: top_companions(pairs.select(ENROLLMENT_KEY).toDF("member", "item"), NEIGHBORS),
+        lambda: communities(pairs, sizes, passes),
         loads.count,
     )
-    model = lookup(companions.withColumnRenamed("item", COURSE_ID), popularity, [COURSE_ID]).selectExpr(
-        COURSE_ID, "other", f"shared / (learners + {SHRINKAGE}) AS affinity"
-    )
-    related = lookup(pairs, model, [COURSE_ID]).selectExpr(USER_ID, f"other AS {COURSE_ID}", "affinity")
-    # Enough popular courses that a full list is left even if the user takes all the first ones.
-    places = loads.selectExpr(USER_ID, f"explode(sequence(0L, count + {top - 1:d})) AS place")
-    popular = lookup(places, popularity, ["place"]).select(ENROLLMENT_KEY)
-    candidates = (
-        union_all([related, popular, pairs.withColumn("taken", F.lit(True))])
-        .groupBy(ENROLLMENT_KEY)
-        .agg(F.sum("affinity").alias("affinity"), F.count("taken").alias("taken"))
-        .where("taken = 0")
-    )
-    scored = lookup(candidates, popularity, [COURSE_ID]).selectExpr(
-        *ENROLLMENT_KEY, f"rint(1e9 * (coalesce(affinity, 0) + learners / {max(users, 1)})) / 1e9 AS score"
-    )
-    return top_per_key(scored, [USER_ID], [F.desc("score"), COURSE_ID], top)
+    expected = popularity.selectExpr(COURSE_ID, "place", f"{SHRINKAGE} * learners / {max(users, 1)} AS takers")
+    taken = lookup(_votes(pairs, labels), expected.drop("place"), [COURSE_ID])
+    taken = taken.withColumn("takers", F.expr("takers + votes")).withColumn("behind", -F.col("takers"))
+    favorites = with_rank(materialize(taken, "community-courses"), ["community"], ["behind", COURSE_ID])
+
+    # Both lists are read so far that ``top`` courses are left even if the user takes all the first ones.
+    members = lookup(labels, labels.groupBy("community").agg(F.count("*").alias("members")), ["community"])
+    places = members.join(loads, USER_ID).withColumn("place", F.expr(f"explode(sequence(0L, count + {top - 1:d}))"))
+    offers = [
+        lookup(places, favorites.withColumn("place", F.col("rank") - 1), ["community", "place"]),
+        lookup(places, expected, ["place"]),
+    ]
+    scored = union_all(offers).groupBy(ENROLLMENT_KEY).agg(F.expr(f"max(takers / (members + {SHRINKAGE})) AS score"))
+    return top_per_key(scored.join(pairs, ENROLLMENT_KEY, "left_anti"), [USER_ID], [F.desc("score"), COURSE_ID], top)
 
 
 def with_held_out(pairs: DataFrame) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.functions.codes import template_code
 from enrollsync.learning.folds import FOLDS, fold_of
 from enrollsync.model import COURSE_ID
-from enrollsync.operators.keyed import lookup, top_per_key
+from enrollsync.operators.keyed import BLOCK_ROWS, in_many_tasks, lookup, top_per_key
 from enrollsync.operators.polls import latest_rows
 from enrollsync.operators.templates import starting_catalog
 from enrollsync.session import materialize
 from enrollsync.sources.landing import Landing
 
-# A term speaks for a template if at least this share of the labelled courses that use it have that template.
-TELLING_SHARE = 0.1
-
 # Descriptions are long and mostly about the subject, which many templates have in common.
 DESCRIPTION_WEIGHT = 0.2
 
@@ -44,24 +45,55 @@ def _count_in_other_folds(rows: DataFrame, keys: list[str]) -> DataFrame:
     return lent.groupBy("fold", *keys, F.col("known_code").alias("suggested_code")).agg(F.sum("count").alias("count"))
 
 
-def suggest_templates(courses: DataFrame) -> DataFrame:
-    """Give courses with ``fold``, ``known_code``, ``name`` and ``description`` a suggestion and its confidence.
+def _strongest_votes(terms: DataFrame, votes: DataFrame, block_rows: int) -> DataFrame:
+    """Per course and block of templates: the template with the highest ``score``, and the ``total`` of all scores.
 
-    Each term votes for the templates it speaks for, the more strongly the more exclusive it is to them.
-    The model is a table that is joined to the courses, so neither the vocabulary nor the number of templates
-    has to fit one machine. A course without a telling term gets the commonest template, at confidence 0.
+    Scores are the product of two sparse matrices, courses by ``terms`` and terms by templates. It is computed block
+    against block in arrays, so a word that all templates use costs additions and not rows.
     """
-    terms = materialize(_terms(courses), "course-terms")
-    term = ["fold", "in_name", "term"]
-    uses = _count_in_other_folds(terms, term[1:])
-    shares = lookup(uses, uses.groupBy(term).agg(F.sum("count").alias("total")), term).selectExpr(
-        *term, "suggested_code", "count / (total + 0.5D) AS share"
+
+    # Nested, so that it is shipped by value and executors need not have this package.
+    def multiply(asking: pa.Table, model: pa.Table) -> pa.Table:
+        model, asking = model.sort_by("term"), asking.sort_by([("course", "ascending"), ("term", "ascending")])
+        codes, code_of = np.unique(model["suggested_code"].to_numpy(), return_inverse=True)
+        weights, known, asked = model["vote"].to_numpy(), model["term"].to_numpy(), asking["term"].to_numpy()
+        firsts, ends = np.searchsorted(known, asked), np.searchsorted(known, asked, "right")
+        courses, starts = np.unique(asking["course"].to_numpy(), return_index=True)
+        found = []
+        for course, first, end in zip(courses, np.split(firsts, starts[1:]), np.split(ends, starts[1:])):
+            sizes = end - first
+            if rows := sizes.sum():
+                cast = np.repeat(end - sizes.cumsum(), sizes) + np.arange(rows)
+                scores = np.bincount(code_of[cast], weights[cast]).round(9)
+                found.append((course, codes[scores.argmax()], scores.max(), scores.sum()))
+        kinds = {"course": pa.int64(), "code": pa.string(), "score": pa.float64(), "total": pa.float64()}
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(kinds)))
+
+    course_blocks, code_blocks = (max(1, math.ceil(rows.count() / FOLDS / block_rows)) for rows in (terms, votes))
+    one_of, each_of = "pmod(xxhash64({}), {})".format, "explode(sequence(0L, {} - 1))".format
+    asking = terms.selectExpr(
+        "fold", f"{one_of(COURSE_ID, course_blocks)} a", f"{each_of(code_blocks)} b", f"{COURSE_ID} course", "term"
     )
-    votes = lookup(terms, shares.where(F.col("share") >= TELLING_SHARE), term).groupBy(COURSE_ID, "suggested_code")
-    scores = votes.agg(F.expr(f"round(sum(share * share * if(in_name, 1, {DESCRIPTION_WEIGHT}D)), 9) AS score"))
-    best = scores.groupBy(COURSE_ID).agg(
-        F.expr("min_by(suggested_code, struct(-score, suggested_code)) AS voted_code"),
-        F.expr("max(score) / (sum(score) + 0.5D) AS confidence"),
+    model = votes.selectExpr("*", f"{each_of(course_blocks)} a", f"{one_of('suggested_code', code_blocks)} b")
+    asking, model = (in_many_tasks(rows, ["fold", "a", "b"]).groupBy("fold", "a", "b") for rows in (asking, model))
+    return asking.cogroup(model).applyInArrow(multiply, "course long, code string, score double, total double")
+
+
+def suggest_templates(courses: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Give courses with ``fold``, ``known_code``, ``name`` and ``description`` a suggestion and its confidence.
+
+    Each term votes for every template that uses it, the more strongly the more exclusive it is to that one.
+    The model is a table, so neither the vocabulary nor the number of templates has to fit one machine.
+    A course without any known term gets the commonest template, at confidence 0.
+    """
+    terms = materialize(_terms(courses).withColumn("term", F.xxhash64("in_name", "term")), "course-terms")
+    uses = _count_in_other_folds(terms, ["in_name", "term"])
+    totals = uses.groupBy("fold", "term").agg(F.sum("count").alias("total"))
+    vote = f"pow(count / (total + 0.5D), 2) * if(in_name, 1, {DESCRIPTION_WEIGHT}D) AS vote"
+    votes = materialize(lookup(uses, totals, ["fold", "term"]).selectExpr("fold", "term", "suggested_code", vote), "votes")
+    best = _strongest_votes(terms, votes, block_rows).groupBy(F.col("course").alias(COURSE_ID)).agg(
+        F.expr("min_by(code, struct(-score, code)) AS voted_code"),
+        F.expr("round(max(score) / (sum(total) + 0.5D), 9) AS confidence"),
     )
     commonest = top_per_key(_count_in_other_folds(courses, []), ["fold"], [F.desc("count"), "suggested_code"], 1)
     # There is one commonest template per fold, so five rows are broadcast.

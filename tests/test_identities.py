@@ -46,3 +46,25 @@ def test_second_accounts_are_found_and_namesakes_are_not(spark, landing):
         (13, 12, 12, "similar", "email_domain"),
         (15, 14, 14, "similar", "email_domain"),
     )
+
+
+def test_an_unrelated_account_with_a_lower_id_hides_no_pair(spark, landing):
+    chance = random.Random(9)
+    first = "Anna Bernadette Carolina Dorothea"
+    people = {id: ("Some", "".join(chance.choices("bcdfghklm", k=12)), f"s{id}@big.example") for id in range(100, 2500)}
+    people |= {
+        1: (first, "Zimmermann Zwickenpflug", "one@tiny.example"),
+        2: (first, "Oberholzer Rothenbuehler", "two@tiny.example"),
+        3: (first, "Oberholzer Rothenbuehlen", "three@tiny.example"),
+        # Account 13 has the email of 11 and the login of 12, which leaves it 14.
+        11: ("Kim", "Dahl", "a@small.example"),
+        12: ("Kim", "Dahl", "b@small.example"),
+        13: ("Kim", "Dahl", "a@small.example"),
+        14: ("Kim", "Dahl", "c@small.example"),
+    }
+    listed = [user(id, id, first_name=first, last_name=last, email=email) for id, (first, last, email) in people.items()]
+    listed[-2]["login"] = "u12"
+    found = match_same_person(spark, landing.add(user_list=listed).path)
+    assert rows(found, "lms_user_id", "same_as_user_id", "person_id") == bag(
+        (3, 2, 2), (12, 11, 11), (14, 11, 11), (14, 13, 11)
+    )

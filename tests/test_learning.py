@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from enrollsync import learning
+from enrollsync.learning.recommendations import recommend
+from enrollsync.learning.templates import suggest_templates
 from enrollsync.plans import current_enrollments
 from tests.support import (
     HOUR,
@@ -15,6 +17,7 @@ from tests.support import (
     course_detail,
     enrollment,
     event,
+    frame,
     options,
     records,
     rows,
@@ -78,6 +81,21 @@ def test_suggestions_come_only_from_other_folds(spark, landing):
     )
 
 
+def test_a_word_that_many_templates_use_still_votes(spark):
+    labelled = [(f"T{number}", "shared") for number in range(20)] + [("T7", "shared")] + [("COMMON", "other")] * 5
+    courses = [(5 * id, 0, code, name, "") for id, (code, name) in enumerate(labelled)] + [(1, 1, None, "shared", "")]
+    described = frame(spark, "lms_course_id fold known_code name description", courses)
+    whole, in_blocks = (rows(suggest_templates(described, size).where("fold = 1")) for size in (1000, 4))
+    assert whole == in_blocks and [row[3] for row in whole] == ["T7"]
+
+
+def test_every_course_of_a_community_can_be_recommended(spark):
+    taken = [(user, course) for user in range(4) for course in range(60)] + [(9, course) for course in range(55)]
+    taken += [(user, 100 + course) for user in range(10, 40) for course in range(12)]
+    offers = recommend(frame(spark, "lms_user_id lms_course_id", taken), top=6).where("lms_user_id = 9")
+    assert rows(offers, "rank", "lms_course_id") == bag(*enumerate([55, 56, 57, 58, 59, 100], 1))
+
+
 def test_recommendations_beat_popularity(spark, larger):
     taken, hidden = defaultdict(list), {}
     enrolled = current_enrollments(spark, larger).where("role = 'learner'")
