@@ -16,6 +16,7 @@ from enrollsync.audits.crm import (
 )
 from enrollsync.audits.identities import match_same_person
 from enrollsync.audits.lms import approx_source_profile, roster_mismatches
+from enrollsync.audits.progress import missed_progress
 from enrollsync.audits.templates import similar_template_labels, template_drift, template_families
 
 __all__ = [
@@ -26,6 +27,7 @@ __all__ = [
     "duplicate_contact_groups",
     "invalid_contact_emails",
     "match_same_person",
+    "missed_progress",
     "missed_user_changes",
     "poll_differences",
     "reconcile_with_crm",

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import get_args, get_type_hints
 
-from enrollsync.jobs import JOBS, Job
-from enrollsync.model import SESSION_ZONE, Run
+from enrollsync.jobs import JOBS, KEEP_STATE, Job
+from enrollsync.model import SESSION_ZONE, CrmNames, Run
 from enrollsync.session import build_session
 
 
@@ -25,17 +25,31 @@ def epoch_ms(text: str) -> int:
     return round((moment if moment.tzinfo else moment.replace(tzinfo=UTC)).timestamp() * 1000)
 
 
+def crm_names(text: str) -> CrmNames:
+    """Names given as ``courses=2-17,instances=2-18``; the others keep their defaults."""
+    return CrmNames(**dict(pair.split("=", 1) for pair in text.split(",")))
+
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--run-start", type=epoch_ms, help="ISO time or epoch milliseconds (default: now)")
+    parser.add_argument("--zone", default=SESSION_ZONE, help="of live sessions (default: %(default)s)")
+    parser.add_argument("--recover-dates", action="store_true", help="stage courses with free-form dates too")
+    parser.add_argument("--crm", type=crm_names, default=CrmNames(), help="the CRM's object names, as courses=2-17,...")
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("input_dir", help="the folder of landed tables")
     types = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        flag = f"--{name.replace('_', '-')}"
         if types[name] is Run:
-            parser.add_argument("--run-start", type=epoch_ms, help="ISO time or epoch milliseconds (default: now)")
-            parser.add_argument("--zone", default=SESSION_ZONE, help="of live sessions (default: %(default)s)")
+            _add_run_options(parser)
+        elif name in ("state_dir", "outbox_dir") and job.__name__ in KEEP_STATE:
+            parser.add_argument(flag, required=True)
         else:
             value_type, *_ = get_args(types[name]) or (types[name],)
             hint = None if parameter.default is None else "default: %(default)s"
-            parser.add_argument(f"--{name.replace('_', '-')}", type=value_type, default=parameter.default, help=hint)
+            parser.add_argument(flag, type=value_type, default=parameter.default, help=hint)
     parser.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
 
 
@@ -52,8 +66,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
     if "run_start" in options:
-        start_ms, zone = options.pop("run_start"), options.pop("zone")
-        options["run"] = Run.now(zone) if start_ms is None else Run(start_ms, zone)
+        start_ms = options.pop("run_start")
+        settings = {setting: options.pop(setting) for setting in ("zone", "recover_dates", "crm")}
+        options["run"] = Run(Run.now().start_ms if start_ms is None else start_ms, **settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("enrollsync").setLevel(logging.INFO)
     result = JOBS[name](build_session(f"enrollsync {name}"), **options)

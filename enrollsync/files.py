@@ -18,6 +18,15 @@ class Location:
         self._path = self._to_hadoop(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def temporary_root(cls, spark: SparkSession) -> Location:
+        """Where the session's default file system keeps temporary data."""
+        return cls(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+    def uri(self) -> str:
+        """The path with the scheme and authority of the file system that the session takes it to be on."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -39,7 +48,10 @@ class Location:
             stream.close()
 
     def publish_json(self, content: Any) -> None:
-        """Create the file so that readers see all of it or nothing. It must not exist yet."""
+        """Create the file so that readers see all of it or nothing. It must not exist yet.
+
+        Where renaming replaces a file, as on object stores, two writers at the same instant can both succeed.
+        """
         draft = self._to_hadoop(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:

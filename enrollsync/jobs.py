@@ -15,3 +15,16 @@ JOBS: dict[str, Job] = {
     for package in (plans, streaming, audits, reports, learning)
     for name in package.__all__
 }
+
+# These go on from what they saved last time. Without lasting folders, each call would create the same records again.
+KEEP_STATE = {
+    "follow_up",
+    "merge_id_history",
+    "publish_template_options",
+    "released_records",
+    "sync_from_responses",
+    "sync_initial_load",
+    "sync_next_run",
+    "sync_run",
+    "sync_stream",
+}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +21,54 @@ EVENT = ["unit_id", "event_type", "user_id", "event_time"]
 SESSION_ZONE = "US/Eastern"
 
 
+@dataclass(frozen=True)
+class CrmNames:
+    """What a CRM calls its three objects, and what it calls contacts where they are one end of a link."""
+
+    contacts: str = "contacts"
+    courses: str = "courses"
+    instances: str = "instances"
+    linked_contact: str = "contact"
+
+    def of(self, object_type: str) -> str:
+        return getattr(self, object_type)
+
+    def link_end(self, object_type: str) -> str:
+        return self.linked_contact if object_type == "contacts" else self.of(object_type)
+
+
 @dataclass(frozen=True)
 class Run:
-    """When a run started, in epoch milliseconds, and the zone in which live sessions are announced."""
+    """When a run started, in epoch milliseconds and the microseconds beyond, and the settings it runs with.
+
+    Live sessions are announced in ``zone``. With ``recover_dates``, a course whose dates are typed in a free form
+    is staged if they can be read with certainty.
+    """
 
     start_ms: int
     zone: str = SESSION_ZONE
+    recover_dates: bool = False
+    crm: CrmNames = CrmNames()
+    extra_us: int = 0
 
     @classmethod
     def now(cls, zone: str = SESSION_ZONE) -> Run:
         """A run that starts in this second. LMS stamps have no finer unit."""
         return cls(int(time.time()) * 1000, zone)
 
+    def at(self, start_us: int) -> Run:
+        """The run with these settings that starts at the given epoch microsecond."""
+        return replace(self, start_ms=start_us // 1000, extra_us=start_us % 1000)
+
+    @property
+    def start_us(self) -> int:
+        return self.start_ms * 1000 + self.extra_us
+
+    @property
+    def name(self) -> str:
+        """The start as it appears in the names of folders."""
+        return f"{self.start_ms}.{self.extra_us:03d}" if self.extra_us else str(self.start_ms)
+
 
 # Jobs that are given no run use this fixed one (8 November 2024, 06:00 UTC), so that their results
 # never depend on the clock. The command line starts its runs at the current time.

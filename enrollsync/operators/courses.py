@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollsync.functions import codes
-from enrollsync.functions.dates import epoch_ms, is_readable, local_instant, time_label, wall_time
+from enrollsync.functions.dates import epoch_ms, is_readable, local_instant, time_label, utc_day, wall_time
 from enrollsync.functions.json_text import compact_json
 from enrollsync.model import COURSE_ID, COURSES
+from enrollsync.operators.free_dates import read_free_dates
 from enrollsync.operators.keyed import computed_once, latest_by_key
 from enrollsync.operators.quarantine import accepted, refused
 from enrollsync.sources.schemas import COURSE_FIELDS, CUSTOM_FIELDS
@@ -79,6 +80,30 @@ def due_courses(course_list: DataFrame, mark: int, zone: str) -> DataFrame:
     return converted.withColumn("reason", F.coalesce(F.expr(reason), F.when(~dates_valid, "bad_date")))
 
 
+def recover_dates(due: DataFrame, zone: str) -> DataFrame:
+    """Accept, as ``recovered``, the rows refused only for dates that can all be read with certainty in a free form."""
+    fields = {**DATE_FIELDS, "live_session_datetime": SESSION_FIELD}
+    cells = ", ".join(f"'{name}', {field}, {name}" for name, field in fields.items())
+    texts = due.where("reason IN ('bad_date', 'bad_session')").select(
+        "src_ord", utc_day("polled_at").alias("anchor"), F.expr(f"stack({len(fields)}, {cells}) AS (target, text, known)")
+    )
+    unread = texts.withColumn("local", F.col("target") == "live_session_datetime")
+    unread = unread.where("known IS NULL AND (text != '' OR local AND text IS NOT NULL)").drop("known")
+    values = F.struct(*(F.expr(f"max(epoch_ms) FILTER (WHERE target = '{name}') AS {name}") for name in fields))
+    readings = read_free_dates(unread, zone).groupBy("src_ord")
+    certain = readings.agg(values.alias("reading"), F.expr("every(outcome = 'recovered') AS sure")).where("sure")
+
+    mended = due.join(certain, "src_ord", "left").withColumn("instant", F.timestamp_millis("reading.live_session_datetime"))
+    mended = mended.withColumn("wall", F.from_utc_timestamp("instant", zone)).withColumns(
+        {
+            **{name: F.coalesce(name, f"reading.{name}") for name in fields},
+            "session_time": F.coalesce("session_time", F.when(F.isnotnull("wall"), time_label("wall", "instant", zone))),
+            "reason": F.expr("if(sure, NULL, reason)"),
+        }
+    )
+    return mended.select(*due.columns, F.isnotnull("sure").alias("recovered"))
+
+
 def current_courses(due: DataFrame) -> DataFrame:
     """For each course, its good due row that landed last, under the CRM's column names."""
     latest = latest_by_key(accepted(due), ["id"], ["src_ord"])

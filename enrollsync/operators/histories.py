@@ -36,7 +36,7 @@ def combine_histories(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 
 def stored_claims(histories: DataFrame) -> DataFrame:
     """The claims of a history. Rows without an id come along, so that a merge deletes nothing."""
-    return histories.select(*CLAIM, F.lit(True).alias("stored"))
+    return histories.selectExpr(*CLAIM, "true AS stored", "true AS owner", "0L AS results")
 
 
 def add_claims(earlier: DataFrame, results: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.model import CONTACTS, COURSES, ENROLLMENT_KEY, INSTANCES, Entity
+from enrollsync.model import CONTACTS, COURSES, ENROLLMENT_KEY, INSTANCES, CrmNames, Entity
 from enrollsync.operators.keyed import lookup, union_all
 
 
@@ -19,6 +19,10 @@ class LinkKind:
     action: str
     edge_type: str
 
+    def ends(self, crm: CrmNames) -> dict[str, str]:
+        """The two CRM objects to which such links are addressed."""
+        return {"from_object": crm.link_end(self.origin.object_type), "to_object": crm.link_end(INSTANCES.object_type)}
+
 
 # The association types that the CRM defines.
 LINK_KINDS = (

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrollsync.functions.json_text import compact_json
-from enrollsync.model import COURSES, INSTANCES, Entity
+from enrollsync.model import COURSES, INSTANCES, OBJECT_TYPES, CrmNames, Entity
+from enrollsync.operators.links import LINK_KINDS
 
 MESSAGE_COLUMNS = ["object_type", "action", "record_key", "payload"]
 
@@ -55,19 +56,39 @@ def with_payload(actions: DataFrame) -> DataFrame:
     return actions.withColumn("payload", payload).drop("properties")
 
 
+def as_retries(creates: DataFrame) -> DataFrame:
+    """Rendered creates as updates of the records with their ``crm_id``. The properties stay as they were sent."""
+    payload = F.expr("""'{"id":' || crm_id || ',' || substring(payload, 2)""")
+    return creates.withColumns({"action": F.lit("retry"), "payload": payload})
+
+
 def record_messages(records: DataFrame) -> DataFrame:
     """The creates and updates of records that have ``properties`` and a ``crm_id``."""
     return with_payload(with_action(records))
 
 
 def link_messages(edges: DataFrame) -> DataFrame:
-    """Edges as messages. Unlike records, links carry their ids as strings."""
-    payload = compact_json(
+    """The edges of instances as messages."""
+    return edges.select("*", *INSTANCES.record_columns(), _link_payload())
+
+
+def result_links(result: DataFrame, edge_type: str, from_object: str, to_object: str) -> DataFrame:
+    """Any query result as links from the id in its first column to that in its second, where both are set."""
+    if len(result.columns) < 2:
+        raise ValueError(f"a link needs two id columns; the result has {result.columns}")
+    by_place = result.toDF(*(f"column_{place}" for place in range(len(result.columns))))
+    address = {"edge_type": edge_type, "from_object": from_object, "to_object": to_object}
+    pairs = by_place.selectExpr("bigint(column_0) AS from_id", "bigint(column_1) AS to_id").dropna()
+    return pairs.select(*(F.lit(value).alias(name) for name, value in address.items()), "*").select("*", _link_payload())
+
+
+def _link_payload() -> Column:
+    """Unlike records, links carry their ids as strings."""
+    return compact_json(
         F.expr("named_struct('id', string(from_id))").alias("from"),
         F.expr("named_struct('id', string(to_id))").alias("to"),
         F.col("edge_type").alias("type"),
-    )
-    return edges.select("*", *INSTANCES.record_columns(), payload.alias("payload"))
+    ).alias("payload")
 
 
 def option_messages(added: DataFrame) -> DataFrame:
@@ -125,19 +146,27 @@ def pack(messages: DataFrame, batch_size: int, requests_per_bucket: int = 50) ->
     )
 
 
-def request_bodies(packed: DataFrame) -> DataFrame:
-    """One row per request: its ``body``, ``{"inputs":[...]}``, and the ``record_keys`` in the same order."""
+def as_requests(packed: DataFrame) -> DataFrame:
+    """One row per request, with its messages in order as ``inputs``."""
     inputs = F.sort_array(F.collect_list(F.struct("position", "record_key", "payload"))).alias("inputs")
     # A request lies within one bucket, so grouping by it too saves a second shuffle.
-    return (
-        packed.groupBy(*ROUTE, "bucket", "request_no")
-        .agg(inputs)
-        .selectExpr(
-            *ROUTE,
-            "request_no",
-            "inputs.record_key AS record_keys",
-            """'{"inputs":[' || array_join(inputs.payload, ',') || ']}' AS body""",
-        )
+    return packed.groupBy(*ROUTE, "bucket", "request_no").agg(inputs).drop("bucket")
+
+
+def request_bodies(requests: DataFrame, crm: CrmNames) -> DataFrame:
+    """Each request's ``body``, ``{"inputs":[...]}``, and its ``record_keys`` in the same order.
+
+    It is addressed to the CRM's ``to_object`` and, if it holds links, names their ``from_object``.
+    """
+    origins = (F.when(F.col("action") == kind.action, kind.ends(crm)["from_object"]) for kind in LINK_KINDS)
+    targets = (F.when(F.col("object_type") == name, crm.of(name)) for name in OBJECT_TYPES)
+    return requests.select(
+        *ROUTE,
+        "request_no",
+        F.coalesce(*origins).alias("from_object"),
+        F.coalesce(*targets).alias("to_object"),
+        F.col("inputs.record_key").alias("record_keys"),
+        F.expr("""'{"inputs":[' || array_join(inputs.payload, ',') || ']}' AS body"""),
     )
 
 

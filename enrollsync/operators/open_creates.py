@@ -2,7 +2,7 @@
 
 Such a record is 'held' when it is staged again, or it would be created twice. Its newest values wait with it,
 and go out in the first run that has an id or an answer for it, whether that run stages it or not: as an
-'update', as the 'retry' of a conflict, or else as a 'resend' of the create.
+'update', as the 'retry' of a conflict, or else as a 'resend' of the create, which then waits for an answer too.
 """
 
 from __future__ import annotations
@@ -13,48 +13,70 @@ from pyspark.sql import functions as F
 from enrollsync.model import RECORD
 from enrollsync.operators.keyed import union_all
 
-WAITING_SCHEMA = "object_type string, record_key string, properties string, created_ms bigint, held boolean"
+WAITING_SCHEMA = (
+    "object_type string, record_key string, properties string, "
+    "sent_us bigint, resent boolean, held_since_us bigint, staged_us bigint"
+)
 
+_KNOWN = ("crm_id", "existing_id", "answered_us")
+_WAITING = ("sent_us", "resent", "held_since_us", "staged_us")
 
-def decide(staged: DataFrame, waiting: DataFrame, known: DataFrame, start_ms: int) -> DataFrame:
-    """What a run does with each record that it has ``staged`` or that is ``waiting`` for its create's answer.
+
+def decide(staged: DataFrame, waiting: DataFrame, known: DataFrame, start_us: int) -> DataFrame:
+    """What a run does with each record that it has ``staged`` or that is ``waiting`` for an answer.
 
     ``known`` holds a record's ``crm_id``, the ``existing_id`` of a conflict and the time of its last answer,
-    ``answered_ms``. In the result, ``created_ms`` is the start of the run whose create is still open, if any.
+    ``answered_us``. Times are epoch microseconds. The result has:
+
+    - ``action``: 'create', 'update' or 'held' for a staged record, going by creates alone;
+    - ``message``: what is sent, which is nothing while a create or a resend is unanswered;
+    - ``released_from_us``: when the hold began, if this run ends it;
+    - ``staged_us``: when ``properties`` were staged;
+    - ``sent_us``, ``resent`` and ``held_since_us``: the request that is still open, and the hold that waits for it.
     """
     # Narrow facts are gathered first, so that the rendered records are shuffled only once.
     facts = (
-        union_all([known, waiting.select(*RECORD, "created_ms", "held")])
+        union_all([known, waiting.select(*RECORD, *_WAITING)])
         .groupBy(RECORD)
-        .agg(*(F.max(name).alias(name) for name in ("crm_id", "existing_id", "answered_ms", "created_ms", "held")))
+        .agg(*(F.max(name).alias(name) for name in _KNOWN + _WAITING))
         .join(waiting.selectExpr(*RECORD, "properties AS kept"), RECORD, "left")
     )
-    records = staged.join(facts, RECORD, "full").where("properties IS NOT NULL OR created_ms IS NOT NULL")
+    records = staged.join(facts, RECORD, "full").where("properties IS NOT NULL OR sent_us IS NOT NULL")
+    now = f"{start_us:d}L"
     action = """
         CASE
-            WHEN crm_id IS NOT NULL THEN if(staged OR held, 'update', NULL)
-            WHEN staged THEN if(open, 'held', 'create')
+            WHEN NOT staged THEN NULL
+            WHEN crm_id IS NOT NULL THEN 'update'
+            ELSE if(open AND NOT resent, 'held', 'create')
+        END AS action"""
+    message = """
+        CASE
+            WHEN crm_id IS NOT NULL THEN if(staged OR held_since_us IS NOT NULL, 'update', NULL)
             WHEN open THEN NULL
+            WHEN staged THEN 'create'
             WHEN existing_id IS NOT NULL THEN 'retry'
-            WHEN held THEN 'resend'
-        END AS action"""
+            WHEN held_since_us IS NOT NULL THEN 'resend'
+        END AS message"""
     return records.selectExpr(
         "*",
         "properties IS NOT NULL AS staged",
-        "created_ms IS NOT NULL AND coalesce(answered_ms < created_ms, true) AS open",
-        action,
+        "sent_us IS NOT NULL AND coalesce(answered_us < sent_us, true) AS open",
+        message,
     ).selectExpr(
         *RECORD,
-        "staged",
-        "action",
+        action,
+        "message",
         "crm_id",
         "existing_id",
-        "if(action IS NULL AND crm_id IS NOT NULL, NULL, coalesce(properties, kept)) AS properties",
-        f"CASE WHEN action = 'create' THEN {start_ms:d}L WHEN open THEN created_ms END AS created_ms",
-        "coalesce(action = 'held', held) AS held",
+        "if(message IS NULL AND crm_id IS NOT NULL, NULL, coalesce(properties, kept)) AS properties",
+        f"if(staged, {now}, staged_us) AS staged_us",
+        "if(message IS NULL, NULL, held_since_us) AS released_from_us",
+        f"CASE WHEN message IN ('create', 'resend') THEN {now} WHEN open THEN sent_us END AS sent_us",
+        "if(open, resent AND NOT (staged AND crm_id IS NULL), message <=> 'resend') AS resent",
+        f"if(message IS NULL, coalesce(held_since_us, if(staged, {now}, NULL)), NULL) AS held_since_us",
     )
 
 
 def still_waiting(decisions: DataFrame) -> DataFrame:
     """What the next run takes over from this one's decisions."""
-    return decisions.where("created_ms IS NOT NULL")
+    return decisions.where("sent_us IS NOT NULL")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.functions.json_text import is_object, parse_complete, parse_element
+from enrollsync.functions.json_text import as_sent, is_object, parse_complete, parse_element
 from enrollsync.functions.numbers import digits
 from enrollsync.functions.text import WHITE_SPACE
 from enrollsync.model import COURSE_ID, OBJECT_TYPES, RECORD, USER_ID, record_key
-from enrollsync.operators.keyed import computed_once, latest_by_key
+from enrollsync.operators.keyed import computed_once
 from enrollsync.operators.quarantine import accepted, refused
 
 RESULT_COLUMNS = ["ack_ord", "position", "object_type", "record_key", "crm_id", "received_at"]
@@ -48,7 +48,7 @@ def parse_results(crm_replies: DataFrame) -> DataFrame:
         .when(F.isnull("crm_id"), "bad_id")
         .when(F.isnull("record_key"), "bad_key")
     )
-    raw = F.when(reason.isNotNull(), F.coalesce("element", "body"))
+    raw = F.when(reason.isNotNull(), F.coalesce(as_sent(F.col("element")), "body"))
     return results.select(*RESULT_COLUMNS, reason.alias("reason"), raw.alias("raw"))
 
 
@@ -67,12 +67,34 @@ def single_record_replies(crm_replies: DataFrame) -> DataFrame:
     return keyed.where("record_key IS NOT NULL").drop(USER_ID, COURSE_ID)
 
 
+def own_answers(crm_replies: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per record, what its own replies have said, folded into an ``earlier`` result of this function.
+
+    ``answered_us`` is when the last one arrived, and ``existing_id`` is the id named by the last conflict.
+    """
+    message = parse_complete("body", "struct<message string>")["message"]
+    named = F.when(F.col("status_code") == CONFLICT_STATUS, F.regexp_extract(message, EXISTING_ID, 1).try_cast("bigint"))
+    facts = computed_once(single_record_replies(crm_replies), "existing_id", named).selectExpr(
+        *RECORD,
+        "unix_micros(received_at) AS answered_us",
+        "if(existing_id IS NULL, NULL, ack_ord) AS conflict_ord",
+        "existing_id",
+    )
+    return (facts if earlier is None else facts.unionByName(earlier)).groupBy(RECORD).agg(
+        F.max("answered_us").alias("answered_us"),
+        F.max("conflict_ord").alias("conflict_ord"),
+        F.max_by("existing_id", "conflict_ord").alias("existing_id"),
+    )
+
+
 def conflicts(crm_replies: DataFrame) -> DataFrame:
     """Per record that the CRM said it has already, the ``existing_id`` that it named last."""
-    refusals = single_record_replies(crm_replies.where(F.col("status_code") == CONFLICT_STATUS))
-    message = parse_complete("body", "struct<message string>")["message"]
-    named = computed_once(refusals, "existing_id", F.regexp_extract(message, EXISTING_ID, 1).try_cast("bigint"))
-    return latest_by_key(named.where("existing_id IS NOT NULL"), RECORD, ["ack_ord"]).select(*RECORD, "existing_id")
+    return existing_ids(own_answers(crm_replies.where(F.col("status_code") == CONFLICT_STATUS)))
+
+
+def existing_ids(answers: DataFrame) -> DataFrame:
+    """The :func:`conflicts` among :func:`own_answers`."""
+    return answers.where("existing_id IS NOT NULL").select(*RECORD, "existing_id")
 
 
 def settle(creates: DataFrame, crm_replies: DataFrame, merged_histories: DataFrame) -> DataFrame:
@@ -80,7 +102,7 @@ def settle(creates: DataFrame, crm_replies: DataFrame, merged_histories: DataFra
 
     A create is 'created' once the histories hold its id, and a 'conflict' if the CRM had the record already.
     A client error other than throttling means 'refused' for good. Everything else, silence included, is 'resend'.
-    Those two keep their ``payload``, and a refused one gets its ``last_reply``.
+    All but the created keep their ``payload``, and a refused one gets its ``last_reply``.
     """
     own = single_record_replies(crm_replies).select(*RECORD, "ack_ord", "status_code", "body").distinct()
     answers = own.groupBy(RECORD).agg(
@@ -107,6 +129,6 @@ def settle(creates: DataFrame, crm_replies: DataFrame, merged_histories: DataFra
             "coalesce(own_replies, 0) AS own_replies",
             "last_status",
             "if(outcome = 'refused', last_reply, NULL) AS last_reply",
-            "if(outcome IN ('refused', 'resend'), payload, NULL) AS payload",
+            "if(outcome = 'created', NULL, payload) AS payload",
         )
     )

@@ -53,7 +53,12 @@ def answers(unit_timeline: DataFrame) -> DataFrame:
 
 def submitters(assignment_units: DataFrame, unit_timeline: DataFrame) -> DataFrame:
     """The distinct pairs of course and user, enrolled or not, with an answer on any of its assignments."""
-    return lookup(answers(unit_timeline), assignment_units, ["unit_id"]).select(COURSE_ID, USER_ID).distinct()
+    return lookup(_answered_units(unit_timeline), assignment_units, ["unit_id"]).select(COURSE_ID, USER_ID).distinct()
+
+
+def _answered_units(unit_timeline: DataFrame) -> DataFrame:
+    """Each pair of unit and user once, so that a hot unit brings a join its users and not all of its events."""
+    return answers(unit_timeline).select("unit_id", USER_ID).distinct()
 
 
 def activity_by_course(
@@ -78,7 +83,7 @@ def activity_by_course(
 
 def submitters_among(members: DataFrame, assignment_units: DataFrame, unit_timeline: DataFrame) -> DataFrame:
     """Enough of :func:`submitters` to cover the ``members``, which is far less if many courses share a unit."""
-    answered = answers(unit_timeline).select("unit_id", USER_ID)
+    answered = _answered_units(unit_timeline)
     return activity_by_course(answered, assignment_units, members).select(COURSE_ID, USER_ID).distinct()
 
 

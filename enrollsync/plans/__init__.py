@@ -41,13 +41,15 @@ from enrollsync.plans.matching import (
 from enrollsync.plans.messages import (
     batch_outbox,
     changed_course_properties,
+    links_from_sql_file,
     payloads_from_sql_file,
     sync_associations,
     sync_contacts,
     sync_courses,
     sync_instances,
+    sync_recovered_courses,
 )
-from enrollsync.plans.replies import harvest_crm_ids, merge_id_history, retry_conflicts, settle_creates
+from enrollsync.plans.replies import follow_up, harvest_crm_ids, merge_id_history, retry_conflicts, settle_creates
 from enrollsync.plans.staging import (
     current_enrollments,
     quarantine_records,
@@ -82,6 +84,7 @@ __all__ = [
     "detail_requests",
     "discover_templates",
     "flatten_enrollments",
+    "follow_up",
     "harvest_crm_ids",
     "ingest_course_details",
     "ingest_course_list",
@@ -90,6 +93,7 @@ __all__ = [
     "ingest_user_list",
     "instances_to_create",
     "instances_to_update",
+    "links_from_sql_file",
     "load_json_lines",
     "localize_sessions",
     "merge_id_history",
@@ -122,6 +126,7 @@ __all__ = [
     "sync_initial_load",
     "sync_instances",
     "sync_next_run",
+    "sync_recovered_courses",
     "sync_resume",
     "sync_run",
     "template_catalog",

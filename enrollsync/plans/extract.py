@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsync.model import CONTACTS, COURSE_ID, COURSES, DEFAULT_RUN, ENTITIES, USER_ID, Entity, Run
+from enrollsync.model import CONTACTS, COURSES, DEFAULT_RUN, ENTITIES, USER_ID, Entity, Run
 from enrollsync.operators import contacts, courses, enrollments, rosters, templates
 from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.quarantine import accepted
@@ -41,7 +41,8 @@ class Extract:
     @built_once
     def due_courses(self) -> DataFrame:
         """Kept on disk: most other frames start here, and reading dates is the costly part of it."""
-        return materialize(courses.due_courses(self.lms["course_list"], self.state.mark, self.run.zone), "due-courses")
+        due = materialize(courses.due_courses(self.lms["course_list"], self.state.mark, self.run.zone), "due-courses")
+        return materialize(courses.recover_dates(due, self.run.zone), "due-courses") if self.run.recover_dates else due
 
     @built_once
     def current_courses(self) -> DataFrame:
@@ -79,15 +80,17 @@ class Extract:
         """The staged instances, before they are named and their assignments checked."""
         return enrollments.in_courses(self._elements, self.current_courses)
 
-    def records(self, entity: Entity) -> DataFrame:
-        """The rows of the entity's staging table."""
+    def records(self, entity: Entity, with_refusals: bool = False) -> DataFrame:
+        """The rows of the entity's staging table. Say if :meth:`refusals` are wanted too, and the two share work."""
         if entity == CONTACTS:
             return contacts.build_contacts(self.changed_users)
         if entity == COURSES:
             resolved = templates.resolve(self.current_courses, self.state.catalog, self.new_templates)
             return courses.build_courses(resolved, self.run.start_ms)
         enrolled, assignments = concurrently(
-            self.state.output.spark, lambda: self.enrollments, lambda: materialize(self.assignments, "assignments")
+            self.state.output.spark,
+            lambda: enrollments.last_sightings(self._staged_elements) if with_refusals else self.enrollments,
+            lambda: materialize(self.assignments, "assignments"),
         )
         submitters = rosters.submitters_among(enrolled, assignments, self.lms["unit_timeline"])
         return enrollments.build_instances(enrolled, submitters)
@@ -103,7 +106,7 @@ class Extract:
             return contacts.refused_users(self.changed_users)
         if entity == COURSES:
             return courses.refused_courses(self.due_courses)
-        return enrollments.refused_enrollments(self._elements, self.current_courses.select(COURSE_ID))
+        return enrollments.refused_enrollments(self._staged_elements)
 
     @built_once
     def _changed_ids(self) -> DataFrame:
@@ -112,3 +115,7 @@ class Extract:
     @built_once
     def _elements(self) -> DataFrame:
         return enrollments.flatten(self.user_details)
+
+    @built_once
+    def _staged_elements(self) -> DataFrame:
+        return materialize(enrollments.meant_for(self._elements, self.current_courses), "enrollments")

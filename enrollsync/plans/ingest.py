@@ -19,8 +19,15 @@ from enrollsync.session import concurrently, materialize
 from enrollsync.sinks.tables import Output
 from enrollsync.sources import responses
 from enrollsync.sources.json_lines import read_json_lines
-from enrollsync.sources.landing import Landing
-from enrollsync.sources.schemas import COURSE_FIELDS, ENROLLMENT_FIELDS, LANDED, USER_DETAIL_FIELDS, USER_FIELDS
+from enrollsync.sources.landing import TIMELINE_BACKFILL, Landing
+from enrollsync.sources.schemas import (
+    COURSE_FIELDS,
+    ENROLLMENT_FIELDS,
+    LANDED,
+    LIST_FIELDS,
+    USER_DETAIL_FIELDS,
+    USER_FIELDS,
+)
 
 _LIST_ORDER = ["request_ord", "position"]
 
@@ -41,25 +48,39 @@ def _upsert_details(output: Output, name: str, details: DataFrame, key: str) ->
 
 
 def parse_responses(raw: DataFrame, output: Output) -> dict[str, DataFrame]:
-    """The five LMS tables that the sync reads, out of raw responses. What is broken goes to the quarantine."""
+    """The five LMS tables that the sync reads, out of raw responses. What is broken goes to the quarantine.
+
+    The parsed rows are kept in ``output``, and only responses that it does not have yet are parsed. An event counts
+    even if its time cannot be read, since staging only asks who has answered.
+    """
     parsers = {
-        "user_list": responses.list_records(raw, responses.USER_LIST, USER_FIELDS),
-        "course_list": responses.list_records(raw, responses.COURSE_LIST, COURSE_FIELDS),
-        "unit_timeline": responses.timeline_events(raw),
-        "user_details": responses.user_details(raw).withColumnRenamed(USER_ID, "id"),
-        "course_details": responses.course_details(raw).withColumnRenamed(COURSE_ID, "id"),
+        "user_list": (responses.USER_LIST, lambda new: responses.list_records(new, responses.USER_LIST, USER_FIELDS)),
+        "course_list": (
+            responses.COURSE_LIST,
+            lambda new: responses.list_records(new, responses.COURSE_LIST, COURSE_FIELDS),
+        ),
+        "unit_timeline": (responses.TIMELINE, partial(responses.timeline_events, needs_time=False)),
+        "user_details": (responses.USER_DETAIL, responses.user_details),
+        "course_details": (responses.COURSE_DETAIL, responses.course_details),
     }
 
     def as_landed(name: str) -> DataFrame:
-        parsed = materialize(parsers[name], name)
+        (endpoint, parse), table = parsers[name], output.table(f"parsed/{name}")
+        new = raw.where(endpoint.matches())
+        if table.exists():
+            unseen = new.select("request_ord").subtract(table.read().select("request_ord").distinct())
+            new = new.join(materialize(unseen, "new-responses"), "request_ord", "left_semi")
+        table.append(parse(new))
+        parsed = table.read()
         if "usable" in parsed.columns:
-            rows, refusals, order = responses.usable_details(parsed), responses.refused_details(parsed), ["request_ord"]
+            rows = responses.usable_details(parsed).withColumn("src_ord", F.col("request_ord"))
+            refusals = responses.refused_details(parsed)
         else:
-            rows, refusals, order = accepted(parsed), responses.refused_elements(parsed), _LIST_ORDER
+            rows = with_ordinal(accepted(parsed), _LIST_ORDER, "src_ord") if name in LIST_FIELDS else accepted(parsed)
+            refusals = responses.refused_elements(parsed)
         output.quarantine(f"raw_{name}").replace(refusals)
-        columns = StructType.fromDDL(LANDED[name]).names
-        numbered = with_ordinal(rows, order, "src_ord") if "src_ord" in columns else rows
-        return numbered.withColumnRenamed("requested_at", "polled_at").select(columns)
+        renamed = rows.withColumnsRenamed({"requested_at": "polled_at", USER_ID: "id", COURSE_ID: "id"})
+        return renamed.select(StructType.fromDDL(LANDED[name]).names)
 
     return dict(zip(parsers, concurrently(output.spark, *(partial(as_landed, name) for name in parsers))))
 
@@ -127,22 +148,24 @@ def ingest_user_details(spark: SparkSession, input_dir: str, output_dir: str | N
 def ingest_unit_timeline(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the raw timeline responses, and keep the events that the landed timeline lacks.
 
-    They are inserted into the table ``timeline_backfill``, which with the landed timeline makes the whole.
-    Loading the same responses again adds nothing.
+    They are inserted into the table ``timeline_backfill``. If ``output_dir`` is the landing folder, the sync and
+    the reports read them as part of the timeline. Loading the same responses again adds nothing.
     """
     landing, output = Landing(spark, input_dir), Output(spark, output_dir)
     parsed = materialize(responses.timeline_events(landing["lms_responses"]), "fetched-events")
 
     def write() -> DataFrame:
-        fetched = accepted(parsed).groupBy(EVENT).agg(F.min("request_ord").alias("first_request_ord"))
+        fetched = accepted(parsed).groupBy(EVENT).agg(
+            F.min("request_ord").alias("first_request_ord"), F.min("requested_at").alias("polled_at")
+        )
         # The landed timeline is far larger than one fetch, so it is cut down before it is made distinct.
         landed = lookup(landing["unit_timeline"], fetched, EVENT, "left_semi").select(EVENT).distinct()
         compared = fetched.join(landed.withColumn("is_new", F.lit(False)), EVENT, "left").fillna({"is_new": True})
         events = materialize(compared, "compared-events")
-        backfill = output.table("timeline_backfill")
+        backfill = output.table(TIMELINE_BACKFILL)
         missing = events.where("is_new").drop("is_new")
         backfill.append(missing.join(backfill.read(), EVENT, "left_anti") if backfill.exists() else missing)
-        return events
+        return events.drop("polled_at")
 
     return _with_quarantine(output, "timeline", responses.refused_elements(parsed), write)
 

@@ -75,11 +75,13 @@ def assignment_units(spark: SparkSession, input_dir: str, state_dir: str | None
     return Extract.open(spark, input_dir, state_dir).assignments
 
 
-def scan_unit_timeline(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Read the timeline's answers to the staged courses' assignments only."""
+def scan_unit_timeline(
+    spark: SparkSession, input_dir: str, state_dir: str | None = None, event_type: str = rosters.ANSWER_EVENT
+) -> DataFrame:
+    """Read the timeline's events of one type, by default answers, on the staged courses' assignments only."""
     extract = Extract.open(spark, input_dir, state_dir)
-    units = extract.assignments.select("unit_id").distinct()
-    return lookup(rosters.answers(extract.lms["unit_timeline"]), units, ["unit_id"], "left_semi")
+    events = rosters.user_events(extract.lms["unit_timeline"]).where(F.col("event_type") == event_type)
+    return lookup(events, extract.assignments.select("unit_id").distinct(), ["unit_id"], "left_semi")
 
 
 def roster_user_ids(spark: SparkSession, input_dir: str, state_dir: str | None = None) -> DataFrame:

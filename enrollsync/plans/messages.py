@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+import re
 from collections import ChainMap
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsync.model import CONTACTS, COURSES, DEFAULT_RUN, ENROLLMENT_KEY, ENTITIES, INSTANCES, Entity, Run, entity_of
+from enrollsync.model import (
+    CONTACTS,
+    COURSE_ID,
+    COURSES,
+    DEFAULT_RUN,
+    ENROLLMENT_KEY,
+    ENTITIES,
+    INSTANCES,
+    Entity,
+    Run,
+    entity_of,
+)
 from enrollsync.operators import messages
-from enrollsync.operators.keyed import union_all
+from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.links import edges
 from enrollsync.plans.extract import Extract
+from enrollsync.plans.staging import Staging
 from enrollsync.session import concurrently, materialize
 from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.state import SyncState
 from enrollsync.sources.landing import Landing
 
 EXAMPLE_SQL_FILE = str(Path(__file__).with_name("completed_instances.sql"))
+EXAMPLE_LINKS_FILE = str(Path(__file__).with_name("course_instructors.sql"))
+
+_CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n]*+|(?>/\*.*?\*/))*\Z", re.DOTALL)
 
 
 def routed_records(staged: DataFrame, histories: DataFrame, entity: Entity) -> DataFrame:
@@ -106,9 +123,25 @@ def batch_outbox(
         links = messages.link_messages(edges(extract.state.histories))
         rendered = union_all([messages.record_messages(all_routed_records(extract)), links])
         unpacked = materialize(rendered.select(messages.MESSAGE_COLUMNS), "messages")
-    packed = messages.pack(unpacked, batch_size)
-    outbox.write("requests", messages.request_bodies(packed))
-    return packed.drop("bucket")
+    requests = materialize(messages.as_requests(messages.pack(unpacked, batch_size)), "requests")
+    outbox.write("requests", messages.request_bodies(requests, run.crm))
+    packed = requests.select("*", F.inline("inputs"))
+    return packed.select(*messages.ROUTE, "record_key", "request_no", "position", "payload")
+
+
+def _run_sql_file(extract: Extract, sql_file: str) -> DataFrame:
+    """The result of a query over the staging and history tables, which only this query can see by their names.
+
+    The staging tables are those saved in the state folder, or else what a run would stage now.
+    """
+    query = _CLOSING_SEMICOLON.sub("", Path(sql_file).read_text(encoding="utf-8"))
+    tables = {entity.history_table: entity.history(extract.state.histories) for entity in ENTITIES}
+    # Preparing a staging table runs Spark jobs, so those that the text does not mention are left out.
+    mentioned = [entity for entity in ENTITIES if entity.object_type in query.lower()]
+    tables |= {entity.object_type: Staging(extract).current(entity) for entity in mentioned}
+    named = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+    verbatim = query.replace("{", "{{").replace("}", "}}")
+    return extract.state.output.spark.sql(f"WITH {named} (\n{verbatim}\n)", **tables)
 
 
 def payloads_from_sql_file(
@@ -127,23 +160,60 @@ def payloads_from_sql_file(
     tables. ``id_column`` holds the CRM id, and the other columns become the properties. With an empty
     ``id_column`` the rows are sent as creates.
     """
-    target = entity_of(object_type)
-    query = Path(sql_file).read_text(encoding="utf-8")
-    extract = Extract.open(spark, input_dir, state_dir, run)
-    views = {entity.history_table: entity.history(extract.state.histories) for entity in ENTITIES}
-    # Preparing a staging table runs Spark jobs, so those that the text does not mention are left out.
-    views |= {entity.object_type: extract.records(entity) for entity in ENTITIES if entity.object_type in query.lower()}
-    try:
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-        custom = messages.result_messages(spark.sql(query), target, id_column or None)
-        sent = Outbox(spark, outbox_dir, run).write(f"custom_{Path(sql_file).stem}", custom)
-    finally:
-        for name in views:
-            spark.catalog.dropTempView(name)
+    result = _run_sql_file(Extract.open(spark, input_dir, state_dir, run), sql_file)
+    custom = messages.result_messages(result, entity_of(object_type), id_column or None)
+    sent = Outbox(spark, outbox_dir, run).write(f"custom_{Path(sql_file).stem}", custom)
     return sent.drop("object_type", "action", "record_key")
 
 
+def links_from_sql_file(
+    spark: SparkSession,
+    input_dir: str,
+    sql_file: str = EXAMPLE_LINKS_FILE,
+    edge_type: str = "instructor_to_course",
+    from_object: str = "contact",
+    to_object: str = "2-1001",
+    state_dir: str | None = None,
+    outbox_dir: str | None = None,
+    run: Run = DEFAULT_RUN,
+) -> DataFrame:
+    """Send the id pairs of your own SQL file to the CRM, as links of one type between two of its objects.
+
+    The query may read the same tables as for ``payloads_from_sql_file``. Its first column holds the CRM id in
+    ``from_object`` and its second that in ``to_object``; a row that lacks either is skipped.
+    """
+    result = _run_sql_file(Extract.open(spark, input_dir, state_dir, run), sql_file)
+    links = messages.result_links(result, edge_type, from_object, to_object)
+    return Outbox(spark, outbox_dir, run).section(f"links_{edge_type}", ["from_object", "to_object"]).replace(links)
+
+
+def sync_recovered_courses(
+    spark: SparkSession,
+    input_dir: str,
+    state_dir: str | None = None,
+    outbox_dir: str | None = None,
+    run: Run = DEFAULT_RUN,
+) -> DataFrame:
+    """Stage and send the due courses that a run quarantines only for free-form dates, with their instances.
+
+    A course counts if each of its refused dates, such as '3rd of May 2024', can be read with certainty, and no
+    later row of it is good. The staging tables and outbox sections are named ``recovered_*``, and are sent after
+    the run's own. To have a run include these courses itself, set its ``recover_dates``.
+    """
+    extract = Extract.open(spark, input_dir, state_dir, replace(run, recover_dates=True))
+    outbox = Outbox(spark, outbox_dir, run)
+    recovered = materialize(extract.current_courses.where("recovered").select(COURSE_ID), "recovered-courses")
+
+    def send(entity: Entity) -> DataFrame:
+        name = f"recovered_{entity.object_type}"
+        own = lookup(extract.records(entity), recovered, [COURSE_ID], "left_semi").select(*entity.properties)
+        staged = extract.state.output.table(f"staging/{name}").replace(own)
+        return outbox.write(name, messages.record_messages(routed_records(staged, extract.state.histories, entity)))
+
+    sent = concurrently(spark, partial(send, COURSES), partial(send, INSTANCES))
+    return union_all(sent).select(*messages.ROUTE, "record_key", "crm_id", "payload")
+
+
 def changed_course_properties(
     spark: SparkSession,
     input_dir: str,

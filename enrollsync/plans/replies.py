@@ -5,29 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsync.model import DEFAULT_RUN, RECORD, Run
+from enrollsync.model import DEFAULT_RUN, ENROLLMENT_KEY, RECORD, Run
 from enrollsync.operators import histories, messages, replies
 from enrollsync.operators.keyed import lookup, union_all
+from enrollsync.operators.links import edges
+from enrollsync.operators.messages import MESSAGE_COLUMNS
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.messages import all_routed_records
-from enrollsync.session import built_once, concurrently, materialize
+from enrollsync.session import built_once, concurrently, materialize, scratch_scope
 from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing
 
+_ERRORS = "errors/refused_creates"
+
 
 class IdMerge:
-    """The merge into a state's histories of those CRM replies that it has not merged yet.
+    """The merge into a state of those CRM replies that it has not merged yet. No reply is parsed twice.
 
     The replies are weighed against ``earlier_claims``; by default, against the histories as they are stored.
     """
 
-    TABLES = ("histories", "claims", "merged_replies")
+    TABLES = ("histories", "claims", "merged_replies", "answers")
 
     def __init__(self, crm_replies: DataFrame, state: SyncState, earlier_claims: DataFrame | None = None) -> None:
         self.state = state
-        self._replies = state.unmerged(crm_replies)
+        self._landed = crm_replies
+        self._merged_before = state.saved("merged_replies")
         self._earlier = histories.stored_claims(state.histories) if earlier_claims is None else earlier_claims
 
     @classmethod
@@ -35,9 +40,14 @@ class IdMerge:
         landing = Landing(spark, input_dir)
         return cls(landing.or_empty("crm_replies"), SyncState(landing, state_dir))
 
+    @built_once
+    def is_needed(self) -> bool:
+        """False if the state has its tables and no new reply has landed; then nothing is written."""
+        return self._merged_before is None or not self._new_acks.isEmpty()
+
     @built_once
     def parsed(self) -> DataFrame:
-        return materialize(replies.parse_results(self._replies), "reply-results")
+        return materialize(replies.parse_results(self._new_replies), "reply-results")
 
     @built_once
     def claims(self) -> DataFrame:
@@ -47,26 +57,70 @@ class IdMerge:
         """The histories as they will be after the merge, without saving them."""
         return histories.merged_histories(self.claims)
 
-    def save(self, draft: Output) -> DataFrame:
+    def commit(self) -> DataFrame:
+        """Do the merge as a change of its own, which leaves the mark alone, and return the histories."""
+        draft = self.state.draft("ids")
+        merged, _ = concurrently(draft.spark, lambda: self.save_ids(draft), lambda: self.save_answers(draft))
+        if self.is_needed:
+            self.state.commit(draft, self.TABLES)
+        return merged
+
+    def save_answers(self, draft: Output) -> DataFrame:
+        """Write what each record's own replies have said so far to a draft of the state, and return it."""
+        earlier = self.state.saved("answers")
+        if earlier is not None and not self.is_needed:
+            return earlier
+        unread = self._landed if earlier is None else self._new_replies
+        return draft.table("answers").replace(replies.own_answers(unread, earlier))
+
+    def save_ids(self, draft: Output) -> DataFrame:
         """Write the merged histories to a draft of the state, quarantine bad results, and return the histories."""
-        claims = draft.table("claims").replace(self.claims)
-        merged_now = self._replies.select("ack_ord").distinct()
-        merged_before = self.state.saved("merged_replies")
-        merged = merged_now if merged_before is None else merged_before.union(merged_now)
+        if not self.is_needed:
+            return self.state.histories.withColumn("change", F.lit("kept"))
+        if self._merged_before is None:
+            decided = draft.table("claims").replace(self.claims)
+            ids, acks = histories.merged_histories(decided), self._new_acks
+        else:
+            decided, ids = self._save_changes(draft)
+            acks = self._merged_before.union(self._new_acks)
+        ids = ids.select(*RECORD, *ENROLLMENT_KEY, "crm_id", "change")
         return concurrently(
             draft.spark,
-            lambda: draft.table("histories", ["object_type"]).replace(histories.merged_histories(claims)),
-            lambda: draft.table("merged_replies").replace(merged),
-            lambda: self._quarantine(claims, merged_now),
+            lambda: draft.table("histories", ["object_type"]).replace(ids),
+            lambda: draft.table("merged_replies").replace(acks),
+            lambda: self._quarantine(decided),
         )[0]
 
-    def _quarantine(self, claims: DataFrame, merged_now: DataFrame) -> None:
+    @built_once
+    def _new_acks(self) -> DataFrame:
+        acks = self._landed.select("ack_ord").distinct()
+        if self._merged_before is None:
+            return acks
+        return materialize(acks.join(self._merged_before, "ack_ord", "left_anti"), "new-replies")
+
+    @built_once
+    def _new_replies(self) -> DataFrame:
+        return self._landed if self._merged_before is None else self._landed.join(self._new_acks, "ack_ord", "left_semi")
+
+    def _save_changes(self, draft: Output) -> tuple[DataFrame, DataFrame]:
+        """The claims on the ids that new results name, and all histories. What they do not touch is only copied."""
+        results = replies.assigned_ids(self.parsed)
+        rivals = lookup(self._earlier, results, histories.CRM_RECORD, "left_semi")
+        decided = materialize(histories.add_claims(rivals, results), "decided-claims")
+        undisputed = lookup(self._earlier, decided, histories.CRM_RECORD, "left_anti")
+        claims = draft.table("claims").replace(union_all([decided, undisputed]))
+        changed = histories.merged_histories(lookup(claims, decided, RECORD, "left_semi"))
+        kept = lookup(self.state.histories, decided, RECORD, "left_anti").withColumn("change", F.lit("kept"))
+        return decided, union_all([changed, kept])
+
+    def _quarantine(self, claims: DataFrame) -> None:
         """A reply is merged only once, so earlier refusals stay. Those of a stopped attempt are replaced."""
         taken = histories.refused_results(replies.assigned_ids(self.parsed), claims)
         refusals = replies.unreadable_results(self.parsed).unionByName(taken)
         table = self.state.output.quarantine("replies")
         if table.exists():
-            refusals = refusals.unionByName(lookup(table.read(), merged_now.toDF("src_ord"), ["src_ord"], "left_anti"))
+            earlier = lookup(table.read(), self._new_acks.toDF("src_ord"), ["src_ord"], "left_anti")
+            refusals = refusals.unionByName(earlier)
         table.replace(refusals)
 
 
@@ -82,11 +136,34 @@ def merge_id_history(spark: SparkSession, input_dir: str, state_dir: str | None
 
     Nothing is deleted, and a result that claims another record's id is quarantined.
     """
-    merge = IdMerge.open(spark, input_dir, state_dir)
-    draft = merge.state.draft("ids")
-    merged = merge.save(draft)
-    merge.state.commit(draft, IdMerge.TABLES)
-    return merged.select(*RECORD, "crm_id", "change")
+    return IdMerge.open(spark, input_dir, state_dir).commit().select(*RECORD, "crm_id", "change")
+
+
+def _sent_creates(extract: Extract, outbox_dir: str | None) -> tuple[Outbox, DataFrame]:
+    """The outbox that replies refer to, and its creates.
+
+    That is the outbox of the extract's run if it is sealed, or else of the state's last run. Staging again would not
+    find these creates, since the mark has moved. Only where no run has finished are they worked out from the state.
+    """
+    spark, state = extract.state.output.spark, extract.state
+    own = Outbox(spark, outbox_dir, extract.run)
+    last = own if state.last_run_us is None else Outbox(spark, outbox_dir, extract.run.at(state.last_run_us))
+    for outbox in (own, last):
+        if outbox.is_sealed():
+            return outbox, outbox.creates()
+    return own, messages.record_messages(all_routed_records(extract).where("crm_id IS NULL")).select(MESSAGE_COLUMNS)
+
+
+def _resends(settled: DataFrame) -> DataFrame:
+    return settled.where("outcome = 'resend'").withColumn("action", F.col("outcome")).select(MESSAGE_COLUMNS)
+
+
+def _report_refusals(output: Output, settled: DataFrame, run: Run) -> None:
+    """Replace the run's rows of the error table, and keep those of other runs."""
+    table = output.table(_ERRORS)
+    refused = settled.where("outcome = 'refused'")
+    errors = refused.select(F.lit(run.name).alias("run"), *RECORD, "payload", "last_status", "last_reply")
+    table.replace(errors.unionByName(table.read().where(F.col("run") != run.name)) if table.exists() else errors)
 
 
 def retry_conflicts(
@@ -96,19 +173,15 @@ def retry_conflicts(
     outbox_dir: str | None = None,
     run: Run = DEFAULT_RUN,
 ) -> DataFrame:
-    """Turn the creates that the CRM refused as duplicates into updates of the records it has."""
+    """Turn the creates that the CRM refused as duplicates into updates of the records it has.
+
+    The creates are those that ``run`` sent or, if it has not finished, those of the last run that has.
+    """
     extract = Extract.open(spark, input_dir, state_dir, run)
-    staged, conflicts = concurrently(
-        spark, extract.all_records, lambda: materialize(replies.conflicts(extract.lms["crm_replies"]), "conflicts")
-    )
-    # Conflicts are few, so they pick the records before any is rendered or looked up in the history.
-    clashing = union_all(
-        messages.to_create(messages.as_records(rows, entity).join(conflicts, RECORD), extract.state.histories, entity)
-        for entity, rows in staged.items()
-    )
-    actions = clashing.selectExpr(*RECORD, "'retry' AS action", "existing_id AS crm_id", "properties")
-    retries = messages.with_payload(actions)
-    return Outbox(spark, outbox_dir, run).write("retries", retries).select(*RECORD, "crm_id", "payload")
+    outbox, creates = _sent_creates(extract, outbox_dir)
+    conflicts = replies.conflicts(extract.lms["crm_replies"]).withColumnRenamed("existing_id", "crm_id")
+    retries = messages.as_retries(creates.join(conflicts, RECORD))
+    return outbox.write("retries", retries).select(*RECORD, "crm_id", "payload")
 
 
 def settle_creates(
@@ -120,20 +193,47 @@ def settle_creates(
 ) -> DataFrame:
     """Account for every create of a run: created, already there, refused for good, or to be sent again.
 
-    Refused creates go to the state folder's ``errors/refused_creates`` with their payload and the CRM's
-    reply. Those to be sent again go to the outbox section ``resends``.
+    The creates are those that ``run`` sent or, if it has not finished, those of the last run that has. Refused
+    ones go to the state folder's ``errors/refused_creates`` with their payload and the CRM's reply. Those to be
+    sent again go to the outbox section ``resends``.
     """
     extract = Extract.open(spark, input_dir, state_dir, run)
     crm_replies = extract.lms["crm_replies"]
     merge = IdMerge(crm_replies, extract.state)
-    records, merged = concurrently(spark, lambda: all_routed_records(extract), merge.preview)
-    creates = messages.record_messages(records.where("crm_id IS NULL"))
+    (outbox, creates), merged = concurrently(spark, lambda: _sent_creates(extract, outbox_dir), merge.preview)
     settled = materialize(replies.settle(creates, crm_replies, merged), "settled-creates")
-    refusals = settled.where("outcome = 'refused'").select(*RECORD, "payload", "last_status", "last_reply")
-    resends = settled.where("outcome = 'resend'").withColumn("action", F.lit("create")).select(messages.MESSAGE_COLUMNS)
     concurrently(
         spark,
-        lambda: extract.state.output.table("errors/refused_creates").replace(refusals),
-        lambda: Outbox(spark, outbox_dir, run).write("resends", resends),
+        lambda: _report_refusals(extract.state.output, settled, outbox.run),
+        lambda: outbox.write("resends", _resends(settled).withColumn("action", F.lit("create"))),
     )
     return settled.drop("last_reply", "payload")
+
+
+@scratch_scope()
+def follow_up(
+    spark: SparkSession, input_dir: str, state_dir: str, outbox_dir: str, start_ms: int | None = None
+) -> DataFrame:
+    """Act on the CRM's replies to a run that has finished: by default the last, else the one begun at ``start_ms``.
+
+    It records the new ids and stages nothing. Retries of conflicts, creates to be sent again and the links that
+    the new ids make possible go to the section ``follow_up`` of that run's outbox. Creates refused for good go to
+    ``errors/refused_creates``, and are returned too. The mark stays, and without new replies so does all else.
+    """
+    landing = Landing(spark, input_dir)
+    state, crm_replies = SyncState(landing, state_dir), landing.or_empty("crm_replies")
+    outbox = Outbox(spark, outbox_dir, DEFAULT_RUN.at(state.last_run_us or 0) if start_ms is None else Run(start_ms))
+    if state.last_run_us is None or state.last_run_us < outbox.run.start_us or not outbox.is_sealed():
+        raise ValueError(f"{state_dir} and {outbox_dir} hold no such finished run")
+
+    merged = IdMerge(crm_replies, state).commit()
+    section, version = outbox.section("follow_up"), SyncState(landing, state_dir).version
+    if section.tag() != version:
+        settled = materialize(replies.settle(outbox.creates(), crm_replies, merged), "settled-creates")
+        _report_refusals(state.output, settled, outbox.run)
+        links = edges(merged)
+        new_links = messages.link_messages(links.join(outbox.section("links").read(), links.columns, "left_anti"))
+        to_send = [messages.as_retries(settled.where("outcome = 'conflict'")), _resends(settled), new_links]
+        section.replace(union_all(rows.select(MESSAGE_COLUMNS) for rows in to_send), version)
+    errors = state.output.table(_ERRORS).read().where(F.col("run") == outbox.run.name)
+    return section.read().union(errors.withColumn("action", F.lit("refused")).select(MESSAGE_COLUMNS))

@@ -33,10 +33,15 @@ class Staging:
         name = entity.object_type
         return concurrently(
             self._output.spark,
-            lambda: self._replace(self._table(name), partial(self._extract.records, entity)),
+            lambda: self._replace(self._table(name), partial(self._extract.records, entity, with_refusals=True)),
             lambda: self._replace(self._output.quarantine(name), partial(self._extract.refusals, entity)),
         )[0]
 
+    def current(self, entity: Entity) -> DataFrame:
+        """The entity's staging table as the latest run left it or, if none has, as this one would."""
+        table = self._table(entity.object_type)
+        return table.read() if table.exists() else self._extract.records(entity)
+
     def stage_all(self) -> dict[Entity, DataFrame]:
         return dict(zip(ENTITIES, concurrently(self._output.spark, *(partial(self.stage, each) for each in ENTITIES))))
 

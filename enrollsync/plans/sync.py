@@ -19,10 +19,11 @@ from enrollsync.plans.ingest import parse_responses
 from enrollsync.plans.messages import routed_records
 from enrollsync.plans.replies import IdMerge
 from enrollsync.plans.staging import Staging
-from enrollsync.session import built_once, concurrently, materialize, scratch_dir, scratch_scope
+from enrollsync.session import built_once, concurrently, scratch_dir, scratch_scope
 from enrollsync.sinks.outbox import SECTIONS, Outbox
 from enrollsync.sinks.state import SyncState
 from enrollsync.sources.landing import Landing
+from enrollsync.sources.schemas import RAW_RESPONSES
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +39,9 @@ class SyncRun:
 
     def __init__(self, extract: Extract, crm_replies: DataFrame, outbox_dir: str | None) -> None:
         self.spark = crm_replies.sparkSession
-        self.start_ms = extract.run.start_ms
+        self.run = extract.run
         self.state = extract.state
-        self.draft = self.state.draft(f"run-{self.start_ms}")
+        self.draft = self.state.draft(f"run-{self.run.name}")
         self.crm_replies = crm_replies
         # The draft's folder names both the run and the state that it began from.
         self._tag = self.draft.folder
@@ -61,15 +62,15 @@ class SyncRun:
         if stop_after not in (None, *SECTIONS):
             raise ValueError(f"unknown outbox section {stop_after!r}; expected one of {SECTIONS}")
         if self._is_finished():
-            log.info("run %d has finished already", self.start_ms)
+            log.info("run %s has finished already", self.run.name)
         elif stop_after is not None:
             concurrently(self.spark, *self._section_writes(SECTIONS[: SECTIONS.index(stop_after) + 1]))
-            log.info("run %d stopped after its %s", self.start_ms, stop_after)
+            log.info("run %s stopped after its %s", self.run.name, stop_after)
         else:
             concurrently(self.spark, *self._section_writes(SECTIONS), *self.other_writes())
             self._outbox.seal()
-            self.state.commit(self.draft, self.STATE_TABLES, mark=self.start_ms)
-            log.info("run %d finished", self.start_ms)
+            self.state.commit(self.draft, self.STATE_TABLES, self.run)
+            log.info("run %s finished", self.run.name)
         return self._outbox
 
     @built_once
@@ -81,20 +82,24 @@ class SyncRun:
         return self._staging.stage_new_templates()
 
     @built_once
-    def merged_histories(self) -> DataFrame:
-        return self.draft.table("histories").read() if self._is_written("links") else self.id_merge().save(self.draft)
+    def id_merge(self) -> IdMerge:
+        return IdMerge(self.crm_replies, self.state)
 
     @built_once
-    def conflicts(self) -> DataFrame:
-        return materialize(replies.conflicts(self.crm_replies), "conflicts")
+    def merged_histories(self) -> DataFrame:
+        if not self._is_written("links"):
+            return self.id_merge.save_ids(self.draft)
+        drafted = self.draft.table("histories")
+        return drafted.read() if drafted.exists() else self.state.histories
 
-    def id_merge(self) -> IdMerge:
-        return IdMerge(self.crm_replies, self.state)
+    @built_once
+    def answers(self) -> DataFrame:
+        return self.id_merge.save_answers(self.draft)
 
     def record_messages(self, entity: Entity) -> DataFrame:
         """Records are split against the histories of the run's start, so none is both created and updated."""
         # Asked for first, so that they are parsed while staging is under way.
-        conflicts = self.conflicts
+        conflicts = replies.existing_ids(self.answers)
         records = routed_records(self.staged[entity], self.state.histories, entity)
         actions = messages.with_action(records).join(conflicts, RECORD, "left")
         return messages.with_payload(messages.with_retries(actions))
@@ -104,16 +109,17 @@ class SyncRun:
         return [self._save_catalog, lambda: self._staging.record_counts(self.staged)]
 
     def _save_catalog(self) -> None:
-        self.draft.table("catalog").replace(templates.grow(self.state.catalog, self.new_templates, self.start_ms))
+        grown = templates.grow(self.state.catalog, self.new_templates, self.run.start_ms)
+        self.draft.table("catalog").replace(grown)
 
     def _is_finished(self) -> bool:
         """Raises if the run would move the mark back, or change messages that may have been sent."""
-        last, sealed = self.state.last_run_ms, self._outbox.is_sealed()
-        finished = last is not None and last >= self.start_ms
+        last, sealed = self.state.last_run_us, self._outbox.is_sealed()
+        finished = last is not None and last >= self.run.start_us
         if finished and not sealed:
-            raise ValueError(f"a run cannot start at {self.start_ms}: the mark is at {last} already")
+            raise ValueError(f"a run cannot start at {self.run.name}: the mark is at {self.state.mark} already")
         if sealed and not finished and self._section_writes(SECTIONS):
-            raise ValueError(f"the outbox of run {self.start_ms} was sealed from another state; start a new run")
+            raise ValueError(f"the outbox of run {self.run.name} was sealed from another state; start a new run")
         return finished
 
     def _is_written(self, section: str) -> bool:
@@ -171,12 +177,14 @@ def sync_from_responses(
 ) -> DataFrame:
     """Run the whole sync straight from the raw LMS responses, for a fetcher that lands nothing but those.
 
-    A response counts if its body has the right shape, whatever words it contains. The others are quarantined.
+    It reads ``lms_responses`` and ``poll_responses``, and parses each response once. One counts if its body has
+    the right shape, whatever words it contains. The others are quarantined.
     """
     landing = Landing(spark, input_dir)
     state = SyncState(landing, state_dir)
     with scratch_scope():
-        extract = Extract(parse_responses(landing["lms_responses"], state.output), state, run)
+        raw = union_all(landing.or_empty(name) for name in RAW_RESPONSES)
+        extract = Extract(parse_responses(raw, state.output), state, run)
         return SyncRun(extract, landing.or_empty("crm_replies"), outbox_dir).execute().read()
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -50,14 +49,16 @@ def enable_skew_handling(spark: SparkSession) -> None:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new path in the folder that all executors share, which ``spark.checkpoint.dir`` names."""
+    """A new path in the folder that all executors share, which ``spark.checkpoint.dir`` names.
+
+    Where nothing names one, it is Hadoop's temporary folder on the session's default file system.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        shared = Location.temporary_root(spark).uri()
+        if shared.startswith("file:") and context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="enrollsync-"))
-        shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/enrollsync/{label}-{uuid.uuid4().hex}"
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from enrollsync.files import Location
-from enrollsync.model import Run
+from enrollsync.model import OBJECT_TYPES, Run
 from enrollsync.operators.keyed import union_all
-from enrollsync.operators.messages import MESSAGE_COLUMNS
+from enrollsync.operators.links import LINK_KINDS
+from enrollsync.operators.messages import MESSAGE_COLUMNS, ROUTE, TEMPLATE_OBJECTS
 from enrollsync.sinks.tables import Output, Table
 
 # In sending order: a record may use a new option, and a link needs both of its records.
@@ -18,16 +22,17 @@ class Outbox:
     """``<folder>/run=<start>/<section>``, each section in folders by object and action.
 
     Writing a section again replaces its messages. A full sync ends by sealing the outbox with a
-    ``_manifest.json`` that lists the Parquet folders beside it in sending order.
+    ``_manifest.json`` that lists the Parquet folders beside it in sending order, and the CRM objects they are for.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, run: Run) -> None:
-        self._output = Output(spark, f"{Output(spark, folder).folder}/run={run.start_ms}")
+        self.run = run
+        self._output = Output(spark, f"{Output(spark, folder).folder}/run={run.name}")
         self._manifest = Location(spark, f"{self._output.folder}/_manifest.json")
 
-    def section(self, name: str) -> Table:
+    def section(self, name: str, partition_by: Sequence[str] = ROUTE) -> Table:
         folder = f"{SECTIONS.index(name) + 1}_{name}" if name in SECTIONS else name
-        return self._output.table(folder, partition_by=["object_type", "action"])
+        return self._output.table(folder, partition_by)
 
     def write(self, section: str, messages: DataFrame) -> DataFrame:
         """Replace a section's messages and return them as written."""
@@ -37,12 +42,22 @@ class Outbox:
         """All messages of a full sync."""
         return union_all(self.section(name).read().select(MESSAGE_COLUMNS) for name in SECTIONS)
 
+    def creates(self) -> DataFrame:
+        """The messages of a full sync that ask the CRM to create a record."""
+        records = union_all(self.section(name).read().select(MESSAGE_COLUMNS) for name in OBJECT_TYPES)
+        return records.where("action IN ('create', 'resend')")
+
     def is_sealed(self) -> bool:
         return self._manifest.exists()
 
     def seal(self) -> None:
         if not self.is_sealed():
-            self._manifest.publish_json([{"section": name, "folders": self._folders_of(name)} for name in SECTIONS])
-
-    def _folders_of(self, section: str) -> list[str]:
-        return [folder.removeprefix(f"{self._output.folder}/") for folder in self.section(section).folders()]
+            self._manifest.publish_json([self._describe(name) for name in SECTIONS])
+
+    def _describe(self, section: str) -> dict[str, Any]:
+        folders = [folder.removeprefix(f"{self._output.folder}/") for folder in self.section(section).folders()]
+        if section == "links":
+            targets = {kind.action: kind.ends(self.run.crm) for kind in LINK_KINDS}
+        else:
+            targets = {name: self.run.crm.of(name) for name in (TEMPLATE_OBJECTS if section == "options" else [section])}
+        return {"section": section, "folders": folders, "crm_objects": targets}

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollsync.files import Journal
-from enrollsync.model import ENTITIES
+from enrollsync.model import ENTITIES, Run
 from enrollsync.operators.histories import combine_histories
-from enrollsync.operators.keyed import lookup
 from enrollsync.operators.templates import starting_catalog
 from enrollsync.session import built_once
 from enrollsync.sinks.tables import Output
@@ -33,14 +32,18 @@ class SyncState:
         self.output = Output(landing.spark, folder)
         self._landing = landing
         self._adopt_landed = adopt_landed
-        self._journal = Journal(landing.spark, f"{self.output.folder}/_journal")
-        self.version, self._entry = self._journal.newest()
+        self.version, self._entry = self._journal().newest() if folder else (0, {})
 
     @property
     def last_run_ms(self) -> int | None:
         """The start of the last run that finished in this folder."""
         return self._entry.get("mark")
 
+    @property
+    def last_run_us(self) -> int | None:
+        """The same start in microseconds."""
+        return None if self.last_run_ms is None else self.last_run_ms * 1000 + self._entry.get("extra_us", 0)
+
     @built_once
     def mark(self) -> int:
         """Changes stamped after this time, in epoch milliseconds, have not been synced yet."""
@@ -62,11 +65,6 @@ class SyncState:
         saved = self.saved("catalog")
         return starting_catalog(self._landing.or_empty("template_property")) if saved is None else saved
 
-    def unmerged(self, replies: DataFrame) -> DataFrame:
-        """The CRM replies whose ids are not in the histories yet."""
-        merged = self.saved("merged_replies")
-        return replies if merged is None else lookup(replies, merged, ["ack_ord"], "left_anti")
-
     def saved(self, name: str) -> DataFrame | None:
         """The committed version of a state table, if there is one."""
         path = self._entry.get("tables", {}).get(name)
@@ -76,12 +74,15 @@ class SyncState:
         """The folder for the next versions of state tables. A restarted job finds its own drafts again."""
         return Output(self.output.spark, f"{self.output.folder}/versions/{self.version + 1}-{label}")
 
-    def commit(self, draft: Output, tables: Iterable[str], mark: int | None = None) -> None:
-        """Make the named tables of a draft current and, if given, move the mark."""
+    def commit(self, draft: Output, tables: Iterable[str], run: Run | None = None) -> None:
+        """Make current those of the named tables that the draft has, and move the mark to the start of ``run``."""
         folder = draft.folder.removeprefix(f"{self.output.folder}/")
-        paths = {name: f"{folder}/{name}" for name in tables}
-        entry = {"mark": self.last_run_ms if mark is None else mark, "tables": self._entry.get("tables", {}) | paths}
-        self._journal.add(self.version, entry)
+        paths = {name: f"{folder}/{name}" for name in tables if draft.table(name).exists()}
+        mark = {} if run is None else {"mark": run.start_ms, "extra_us": run.extra_us}
+        self._journal().add(self.version, self._entry | mark | {"tables": self._entry.get("tables", {}) | paths})
+
+    def _journal(self) -> Journal:
+        return Journal(self.output.spark, f"{self.output.folder}/_journal")
 
     def _landed(self, name: str) -> DataFrame:
         return self._landing.or_empty(name) if self._adopt_landed else empty_frame(self.output.spark, LANDED[name])

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from enrollsync.files import Journal
 from enrollsync.operators.keyed import lookup
-from enrollsync.session import WRITE_OPTIONS, scratch_dir
+from enrollsync.session import WRITE_OPTIONS, built_once, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -159,7 +159,11 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else scratch_dir(spark, "output")
+        self._named_folder = folder
+
+    @built_once
+    def folder(self) -> str:
+        return str(self._named_folder).rstrip("/") if self._named_folder else scratch_dir(self.spark, "output")
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)

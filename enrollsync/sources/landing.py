@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from enrollsync.files import Location
 from enrollsync.session import enable_skew_handling
 from enrollsync.sinks.tables import Table
-from enrollsync.sources.schemas import LANDED
+from enrollsync.sources.schemas import LANDED, RAW_RESPONSES
 
 # A modest single file has too few row groups to keep the cores busy. Where converting a row costs far more
 # than moving it, its rows are dealt out first. Folders and large files are never shuffled for this.
-_COSTLY_TO_CONVERT = ("course_list", "user_details", "lms_responses")
+_COSTLY_TO_CONVERT = ("course_list", "user_details", *RAW_RESPONSES)
 _FEW_ROW_GROUPS = range(2**21, 2**28)
 _BYTES_PER_TASK = 2**18
 
+# The table of events that were fetched but had not landed in the timeline.
+TIMELINE_BACKFILL = "timeline_backfill"
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognizes as empty."""
@@ -39,7 +42,8 @@ class Landing(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         """The table with the files it had when it was first asked for, so that all steps of a job agree."""
         if name not in self._opened:
-            self._opened.setdefault(name, self._open(name))
+            rows = self._open(name)
+            self._opened.setdefault(name, self.with_backfill(rows) if name == "unit_timeline" else rows)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -55,6 +59,11 @@ class Landing(Mapping[str, DataFrame]):
         """The table, or no rows if it has not landed."""
         return self[name] if name in self else empty_frame(self.spark, LANDED[name])
 
+    def with_backfill(self, timeline: DataFrame) -> DataFrame:
+        """Timeline rows together with the backfilled events, if this folder has any."""
+        backfill = self._table(TIMELINE_BACKFILL)
+        return timeline.unionByName(backfill.read().select(timeline.columns)) if backfill.exists() else timeline
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its arriving files."""
         reader = self.spark.readStream.schema(LANDED[name])

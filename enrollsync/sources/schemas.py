@@ -29,6 +29,10 @@ def text_fields(names: Iterable[str]) -> str:
 
 
 _POLLED = "src_ord bigint, polled_at timestamp, id bigint"
+_RESPONSE = "request_ord bigint, requested_at timestamp, method string, url string, status_code int, body string"
+
+# Raw LMS answers: single requests, and those of whole polls. They share one sequence of request numbers.
+RAW_RESPONSES = ("lms_responses", "poll_responses")
 
 LANDED = {
     "user_list": f"{_POLLED}, {text_fields(USER_FIELDS)}",
@@ -41,9 +45,7 @@ LANDED = {
         "id bigint, polled_at timestamp, units array<struct<id bigint, type string>>, users array<struct<id bigint>>"
     ),
     "unit_timeline": "unit_id bigint, event_type string, user_id bigint, event_time timestamp, polled_at timestamp",
-    "lms_responses": (
-        "request_ord bigint, requested_at timestamp, method string, url string, status_code int, body string"
-    ),
+    **dict.fromkeys(RAW_RESPONSES, _RESPONSE),
     "crm_replies": (
         "ack_ord bigint, received_at timestamp, object_type string, lms_user_id bigint, lms_course_id bigint, "
         "status_code int, body string"
@@ -62,7 +64,7 @@ REQUIRED = {
     "user_details": ("src_ord", "polled_at", "id"),
     "course_details": ("id", "polled_at"),
     "unit_timeline": ("unit_id", "event_type", "polled_at"),
-    "lms_responses": ("request_ord", "requested_at", "method", "url", "status_code"),
+    **dict.fromkeys(RAW_RESPONSES, ("request_ord", "requested_at", "method", "url", "status_code")),
     "crm_replies": ("ack_ord", "received_at", "object_type", "status_code"),
     "contact_history": ("lms_user_id",),
     "course_history": ("lms_course_id",),

@@ -4,10 +4,11 @@ from enrollsync.streaming.contacts import stream_contact_upserts
 from enrollsync.streaming.health import stream_response_health
 from enrollsync.streaming.progress import stream_progress_changes
 from enrollsync.streaming.replies import stream_associations, stream_id_history
-from enrollsync.streaming.sync import sync_stream
+from enrollsync.streaming.sync import released_records, sync_stream
 from enrollsync.streaming.timeline import stream_assignment_answers, stream_study_sessions
 
 __all__ = [
+    "released_records",
     "stream_assignment_answers",
     "stream_associations",
     "stream_contact_upserts",

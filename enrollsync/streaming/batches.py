@@ -8,7 +8,8 @@ none may drop a row for being late; what must be remembered is kept in tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from enrollsync.sinks.tables import MergedTable, Output, Table
 
 BATCH = "batch_id"
 
+# Into how many stretches a batch's range is cut when earlier rows are looked up.
+_STRETCHES = 32
+
 
 def run_batches(
     stream: DataFrame,
@@ -55,11 +59,14 @@ def upsert_batch(table: MergedTable, rows: DataFrame, batch_id: int) -> DataFram
 def first_sightings(seen: Table, rows: DataFrame, batch_id: int, near: str) -> DataFrame:
     """The distinct ``rows`` that no earlier batch brought. They are added to ``seen``.
 
-    ``near`` is an integer column that grows roughly with arrival. Only the part of ``seen`` within the
-    batch's range of it is read, so the cost follows how late rows are and not how many there have been.
+    ``near`` is an integer column that grows roughly with arrival. Only the stretches of ``seen`` that the batch
+    has values in are read, so a late row adds its own stretch and not all that lies between.
     """
     fresh = rows.distinct()
     if seen.exists():
         low, high = rows.agg(F.min(near), F.max(near)).first()
-        fresh = fresh.subtract(seen.read().where(F.col(near).between(low, high) | F.isnull(near)))
+        width = ((high or 0) - (low or 0)) // _STRETCHES + 1
+        stretches = rows.groupBy(F.expr(f"{near} DIV {width:d}L")).agg(F.min(near), F.max(near)).collect()
+        touched = reduce(or_, (F.col(near).between(first, last) for _, first, last in stretches), F.isnull(near))
+        fresh = fresh.subtract(seen.read().where(touched))
     return seen.append(fresh.sortWithinPartitions(near), batch_id)

@@ -32,7 +32,7 @@ class IdTracker:
         self._output = output
         self._stored = stored
         self._results = output.table("seen_results")
-        self._claims = newest_batch_table(output, "claims", histories.CLAIM)
+        self._claims = newest_batch_table(output, "claims", histories.CLAIM, partition_by=["object_type"])
         self.ids = newest_batch_table(output, "histories", RECORD, partition_by=["object_type"])
 
     def apply(self, crm_replies: DataFrame, batch_id: int) -> DataFrame:
@@ -45,17 +45,24 @@ class IdTracker:
             claims = self._claims.read(matching=decided.select(RECORD))
         else:
             stored = histories.stored_claims(self._stored)
-            claims = upsert_batch(self._claims, histories.add_claims(stored, fresh), batch_id)
+            claims = decided = upsert_batch(self._claims, histories.add_claims(stored, fresh), batch_id)
         update_histories = partial(upsert_batch, self.ids, histories.current_ids(claims), batch_id)
-        return concurrently(self._output.spark, update_histories, self._quarantine)[0]
-
-    def _quarantine(self) -> None:
-        """A refusal can be overturned, so this small table is replaced and not appended to."""
-        parsed = self._results.read()
-        # A claim that has ever lost has a row saying so, whatever became of it later.
-        doubted = self._claims.read(matching=self._claims.changes().where("NOT owner").select(histories.CLAIM))
-        taken = histories.refused_results(replies.assigned_ids(parsed), doubted)
-        self._output.quarantine("replies").replace(replies.unreadable_results(parsed).unionByName(taken))
+        return concurrently(self._output.spark, update_histories, partial(self._quarantine, parsed, decided))[0]
+
+    def _quarantine(self, parsed: DataFrame, decided: DataFrame) -> None:
+        """Revise the refusals by one batch. One can be overturned, so this small table is replaced, not added to."""
+        table = self._output.quarantine("replies")
+        results = replies.assigned_ids(parsed)
+        refusals = [replies.unreadable_results(parsed)]
+        if table.exists():
+            # Earlier results matter only where the batch has contested their id, and are found by their numbers.
+            contested = lookup(decided, decided.where("NOT owner"), histories.CRM_RECORD, "left_semi")
+            first, last = contested.agg(F.min("first_ack_ord"), F.max("last_ack_ord")).first()
+            earlier = replies.assigned_ids(self._results.read()).where(F.col("ack_ord").between(first, last))
+            results = lookup(earlier, contested, histories.CLAIM, "left_semi")
+            revised = union_all([parsed, results]).selectExpr("ack_ord AS src_ord", "position")
+            refusals.append(table.read().join(revised, revised.columns, "left_anti"))
+        table.replace(union_all([*refusals, histories.refused_results(results, decided)]))
 
 
 def stream_id_history(

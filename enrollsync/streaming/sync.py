@@ -8,25 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.functions.json_text import compact_json
-from enrollsync.model import ENTITIES, RECORD, SESSION_ZONE, Entity, Run
-from enrollsync.operators import messages, replies
+from enrollsync.model import DEFAULT_RUN, ENTITIES, RECORD, Entity, Run
+from enrollsync.operators import messages
 from enrollsync.operators.keyed import union_all
 from enrollsync.operators.open_creates import WAITING_SCHEMA, decide, still_waiting
 from enrollsync.operators.quarantine import refused
+from enrollsync.operators.rosters import ANSWER_EVENT
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.replies import IdMerge
 from enrollsync.plans.sync import SyncRun
-from enrollsync.session import built_once, scratch_dir
+from enrollsync.session import built_once, concurrently, scratch_dir
 from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing, empty_frame
 from enrollsync.streaming.batches import run_batches
 
 LISTS = ("user_list", "course_list")
-DETAILS = ("user_details", "course_details", "unit_timeline")
+DETAILS = ("user_details", "course_details")
+
+_SUBMISSION = ["unit_id", "event_type", "user_id"]
 
 _LOG = "sync_log"
-_LOG_SCHEMA = "run_start timestamp, object_type string, record_key string, action string, crm_id bigint"
+_LOG_SCHEMA = (
+    "run_start timestamp, object_type string, record_key string, action string, crm_id bigint, "
+    "release struct<held_since timestamp, staged_at timestamp, action string, crm_id bigint, payload string>"
+)
 
 
 class PollRun(SyncRun):
@@ -34,129 +40,162 @@ class PollRun(SyncRun):
 
     STATE_TABLES = (*SyncRun.STATE_TABLES, "decisions")
 
+    @built_once
     def id_merge(self) -> IdMerge:
         """Goes on from the earlier claims, so the histories do not depend on how replies fall between runs."""
         return IdMerge(self.crm_replies, self.state, self.state.saved("claims"))
 
     def record_messages(self, entity: Entity) -> DataFrame:
-        own = self._decisions.where(F.col("object_type") == entity.object_type)
-        actions = messages.with_retries(own.where("action != 'held' AND properties IS NOT NULL"))
+        own = self._decisions.where(F.isnotnull("message") & (F.col("object_type") == entity.object_type))
+        actions = messages.with_retries(own.withColumn("action", F.col("message")))
         return messages.with_payload(actions.select(*RECORD, "action", "crm_id", "properties"))
 
     def other_writes(self) -> list[Callable[[], object]]:
         return [*super().other_writes(), self._log_decisions]
 
     def _log_decisions(self) -> None:
-        start = F.timestamp_millis(F.lit(self.start_ms)).alias("run_start")
-        staged = self._decisions.where("staged").select(start, *RECORD, "action", "crm_id")
-        self.state.output.table(_LOG).append(staged, self.start_ms)
+        """Log what the run did with each record that it staged, and the ``release`` of each whose hold it ended."""
+        noted = self._decisions.where("action IS NOT NULL OR released_from_us IS NOT NULL")
+        addressed = noted.withColumn("crm_id", F.expr("if(message = 'retry', existing_id, crm_id)"))
+        release = """if(released_from_us IS NULL, NULL, struct(
+            timestamp_micros(released_from_us) AS held_since, timestamp_micros(staged_us) AS staged_at,
+            message AS action, crm_id, payload)) AS release"""
+        start = f"timestamp_micros({self.run.start_us:d}) AS run_start"
+        entries = messages.with_payload(addressed).selectExpr(start, *RECORD, "action", "crm_id", release)
+        self.state.output.table(_LOG).append(entries, self.run.start_us)
 
     @built_once
     def _decisions(self) -> DataFrame:
         table = self.draft.table("decisions", partition_by=["object_type"])
+        answers = self.answers
         if table.exists():
             return table.read()
-        conflicts = self.conflicts
         staged = union_all(
             messages.as_records(self.staged[entity], entity).select(*RECORD, "properties") for entity in ENTITIES
         )
         earlier = self.state.saved("decisions")
         waiting = empty_frame(self.spark, WAITING_SCHEMA) if earlier is None else still_waiting(earlier)
-        answers = replies.single_record_replies(self.crm_replies).groupBy(RECORD)
-        known = [
-            self.merged_histories.select(*RECORD, "crm_id"),
-            conflicts,
-            answers.agg(F.max(F.unix_millis("received_at")).alias("answered_ms")),
-        ]
-        return table.replace(decide(staged, waiting, union_all(known), self.start_ms))
+        known = union_all([self.merged_histories.select(*RECORD, "crm_id"), answers])
+        return table.replace(decide(staged, waiting, known, self.run.start_us))
 
 
 class StandingSync:
-    """Collects arriving list rows by poll, and runs each poll once, in time order."""
+    """Collects arriving list rows by poll, and runs each poll once, in time order, with the settings of ``run``.
+
+    Of the timeline, staging needs only who answered which unit, and since which poll. That is kept up to date from
+    the arriving files, so no event is read twice.
+    """
 
-    def __init__(self, spark: SparkSession, input_dir: str, state_dir: str, outbox_dir: str, zone: str) -> None:
+    def __init__(self, spark: SparkSession, input_dir: str, state_dir: str | None, outbox_dir: str | None, run: Run):
         self._spark = spark
         self._input_dir = input_dir
-        self._outbox_dir = outbox_dir
-        self._zone = zone
+        self._outbox_dir = outbox_dir or scratch_dir(spark, "outbox")
+        self._settings = run
         self._output = Output(spark, state_dir)
-        self.inbox = self._output.table("inbox", partition_by=["source", "poll_ms"])
-
-    def stream(self) -> DataFrame:
-        """The rows of both lists as they land."""
+        self._inbox = self._output.table("inbox", partition_by=["source", "poll_us"])
+        self._submissions = self._output.merged_table("submissions", _first_polls)
+
+    def follow(self, every: str | None) -> DataFrame:
+        """Run polls until none is left or, with ``every``, until the job is stopped. Returns the log of all runs."""
+
+        def process(rows: DataFrame, batch_id: int) -> None:
+            concurrently(
+                self._spark,
+                lambda: self._receive(rows.where("source IS NOT NULL").drop(*_SUBMISSION), batch_id),
+                lambda: self._submissions.upsert(_first_polls(rows.where("source IS NULL")), batch_id),
+            )
+            self._run_polls(include_newest=every is None)
+
+        run_batches(self._stream(), process, self._inbox, every)
+        # An earlier standing job may have left its newest poll in the inbox, with no new file to trigger it.
+        self._run_polls(include_newest=every is None)
+        log = self._output.table(_LOG)
+        return log.read() if log.exists() else empty_frame(self._spark, _LOG_SCHEMA)
+
+    def _stream(self) -> DataFrame:
+        """The rows of both lists, with their ``source``, and the timeline's answers, as they land."""
         landing = Landing(self._spark, self._input_dir)
-        lists = union_all(landing.stream(name).withColumn("source", F.lit(name)) for name in LISTS)
-        return lists.withColumn("poll_ms", F.unix_millis("polled_at"))
-
-    def receive(self, rows: DataFrame, batch_id: int) -> None:
-        """Put a batch in the inbox. Rows of a poll that has been run already are also quarantined."""
-        last_run_ms = self._state().last_run_ms
-        if last_run_ms is not None and self.inbox.tag() != batch_id:
-            late = rows.where(F.col("poll_ms") <= last_run_ms).withColumn("reason", F.lit("poll_already_synced"))
+        lists = [landing.stream(name).withColumn("source", F.lit(name)) for name in LISTS]
+        answers = landing.stream("unit_timeline").where(F.col("event_type") == ANSWER_EVENT).drop("event_time")
+        return union_all([*lists, answers]).withColumn("poll_us", F.unix_micros("polled_at"))
+
+    def _receive(self, rows: DataFrame, batch_id: int) -> None:
+        """Put list rows in the inbox. Those of a poll that has been run already are also quarantined."""
+        last_run_us = self._state().last_run_us
+        if last_run_us is not None and self._inbox.tag() != batch_id:
+            late = rows.where(F.col("poll_us") <= last_run_us).withColumn("reason", F.lit("poll_already_synced"))
             raw = compact_json(*rows.columns)
             self._output.quarantine("late_rows").append(refused(late, "lists", "src_ord", raw), batch_id)
-        self.inbox.append(rows, batch_id)
+        self._inbox.append(rows, batch_id)
 
-    def run_polls(self, include_newest: bool) -> None:
+    def _run_polls(self, include_newest: bool) -> None:
         """Run the polls after the mark. One that is the newest in either list may not have landed in full."""
         rows = self._rows_after_mark()
-        landed = rows.select("source", "poll_ms").distinct().collect()
+        landed = rows.select("source", "poll_us").distinct().collect()
         ready = [
-            poll_ms
-            for poll_ms in sorted({poll.poll_ms for poll in landed})
-            if include_newest or {poll.source for poll in landed if poll.poll_ms > poll_ms} == set(LISTS)
+            poll_us
+            for poll_us in sorted({poll.poll_us for poll in landed})
+            if include_newest or {poll.source for poll in landed if poll.poll_us > poll_us} == set(LISTS)
         ]
-        for poll_ms in ready:
-            self._run(poll_ms, rows.where(F.col("poll_ms") == poll_ms))
+        for poll_us in ready:
+            self._run(poll_us, rows.where(F.col("poll_us") == poll_us))
         if ready:
-            self.inbox.replace(self._rows_after_mark(), self.inbox.tag())
-
-    def log(self) -> DataFrame:
-        """What each run did with each record that it staged."""
-        table = self._output.table(_LOG)
-        return table.read() if table.exists() else empty_frame(self._spark, _LOG_SCHEMA)
+            self._inbox.replace(self._rows_after_mark(), self._inbox.tag())
 
     def _state(self) -> SyncState:
         return SyncState(Landing(self._spark, self._input_dir), self._output.folder)
 
     def _rows_after_mark(self) -> DataFrame:
-        rows, last_run_ms = self.inbox.read(), self._state().last_run_ms
-        return rows if last_run_ms is None else rows.where(F.col("poll_ms") > last_run_ms)
+        rows, last_run_us = self._inbox.read(), self._state().last_run_us
+        return rows if last_run_us is None else rows.where(F.col("poll_us") > last_run_us)
 
-    def _run(self, poll_ms: int, rows: DataFrame) -> None:
-        landing = Landing(self._spark, self._input_dir)
-        start, just_after = (F.timestamp_millis(F.lit(moment)) for moment in (poll_ms, poll_ms + 1))
+    def _run(self, poll_us: int, rows: DataFrame) -> None:
+        landing, start = Landing(self._spark, self._input_dir), F.timestamp_micros(F.lit(poll_us))
+        fetched = {name: landing[name] for name in DETAILS}
+        fetched["unit_timeline"] = landing.with_backfill(self._submissions.changes())
         lms = {name: rows.where(F.col("source") == name).select(landing[name].columns) for name in LISTS}
-        lms |= {name: landing[name].where(F.col("polled_at") < just_after) for name in DETAILS}
-        extract = Extract(lms, self._state(), Run(poll_ms, self._zone))
+        lms |= {name: table.where(F.col("polled_at") <= start) for name, table in fetched.items()}
+        extract = Extract(lms, self._state(), self._settings.at(poll_us))
         received = landing.or_empty("crm_replies").where(F.col("received_at") < start)
         PollRun(extract, received, self._outbox_dir).execute()
 
 
+def _first_polls(answers: DataFrame) -> DataFrame:
+    return answers.groupBy(_SUBMISSION).agg(F.min("polled_at").alias("polled_at"))
+
+
 def sync_stream(
     spark: SparkSession,
     input_dir: str,
     state_dir: str | None = None,
     outbox_dir: str | None = None,
-    zone: str = SESSION_ZONE,
+    run: Run = DEFAULT_RUN,
     every: str | None = None,
 ) -> DataFrame:
     """Run the sync once for each newly landed poll, carrying mark, catalog and id histories forward.
 
-    Each run sees its own list rows, the details polled by then and the replies received before it. After a
-    stop, the job goes on with the first run that had not finished.
+    Each run starts at its poll's time, has the other settings of ``run``, and sees its own list rows, the details
+    polled by then and the replies received before it. After a stop, the job goes on with the first run that had
+    not finished.
 
     Without ``every``, all that has landed is taken as complete. With it, the job stays up and a poll is run
     once the next one has begun to land. Returns what each run did with each record that it staged.
     """
-    state_dir, outbox_dir = state_dir or scratch_dir(spark, "state"), outbox_dir or scratch_dir(spark, "outbox")
-    sync = StandingSync(spark, input_dir, state_dir, outbox_dir, zone)
+    log = StandingSync(spark, input_dir, state_dir, outbox_dir, run).follow(every)
+    return log.where("action IS NOT NULL").drop("release")
+
 
-    def process(rows: DataFrame, batch_id: int) -> None:
-        sync.receive(rows, batch_id)
-        sync.run_polls(include_newest=every is None)
+def released_records(
+    spark: SparkSession,
+    input_dir: str,
+    state_dir: str | None = None,
+    outbox_dir: str | None = None,
+    run: Run = DEFAULT_RUN,
+) -> DataFrame:
+    """Catch up with the landed polls as ``sync_stream`` does, and list what was sent for records that were held.
 
-    run_batches(sync.stream(), process, sync.inbox, every)
-    # An earlier standing job may have left its newest poll in the inbox, with no new file to trigger it.
-    sync.run_polls(include_newest=every is None)
-    return sync.log()
+    A record is held while its create or resend is unanswered. Each row is the message that ended such a hold, with
+    the values that were staged last.
+    """
+    log = StandingSync(spark, input_dir, state_dir, outbox_dir, run).follow(every=None)
+    return log.where("release IS NOT NULL").select("run_start", *RECORD, "release.*")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from enrollsync.functions.numbers import floor_div
 from enrollsync.model import COURSE_ID, USER_ID
 from enrollsync.operators import rosters
-from enrollsync.operators.keyed import lookup
+from enrollsync.operators.keyed import latest_by_key, lookup
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing
-from enrollsync.streaming.batches import BATCH, first_sightings, newest_batch_table, run_batches, upsert_batch
+from enrollsync.streaming.batches import first_sightings, run_batches
 
 _EVENT_MICROS = "unix_micros(event_time) AS event_us"
 
@@ -33,6 +33,7 @@ def assignment_status(answers: DataFrame, assignments: DataFrame) -> DataFrame:
             F.expr("count(*) = max(assignments) AS all_answered"),
             F.timestamp_micros(F.min("first_us")).alias("first_answer_at"),
             F.timestamp_micros(F.max("last_us")).alias("last_answer_at"),
+            F.max("assignments").alias("assignments"),
         )
     )
 
@@ -46,23 +47,37 @@ def stream_assignment_answers(
 ) -> DataFrame:
     """Keep each user's assignment status per course current from arriving timeline events.
 
-    Each batch works out anew the status of the users that it has new answers from, against the course
-    details that have landed by then.
+    Each batch works out anew the status of the users that it has new answers from, and of the courses whose
+    details have gained an assignment since the batch before.
     """
     output = Output(spark, output_dir)
-    seen = output.table("seen_answers")
-    status = newest_batch_table(output, "assignment_status", [COURSE_ID, USER_ID])
+    seen, applied = output.table("seen_answers"), output.table("assignments")
+    # Assignments and answers are only ever added, so the row that knows the most of both is the newest.
+    fullest = partial(latest_by_key, keys=[COURSE_ID, USER_ID], order=["assignments", "answers"])
+    status = output.merged_table("assignment_status", fullest)
+
+    def apply_details() -> DataFrame:
+        """Bring the status up to the course details that have landed, and return their assignments."""
+        assignments = rosters.assignments(Landing(spark, input_dir)["course_details"])
+        if status.exists():
+            changed = assignments.subtract(applied.read()).select(COURSE_ID)
+            if changed.isEmpty():
+                return applied.read()
+            revised = lookup(assignments, changed, [COURSE_ID], "left_semi")
+            status.upsert(assignment_status(lookup(seen.read(), revised, ["unit_id"], "left_semi"), revised))
+        return applied.replace(assignments)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        answers = fresh = first_sightings(seen, batch, batch_id, near="event_us")
+        assignments, answers = apply_details(), first_sightings(seen, batch, batch_id, near="event_us")
         if status.exists():
-            answers = lookup(seen.read(), fresh.select(USER_ID).distinct(), [USER_ID], "left_semi")
-        assignments = rosters.assignments(Landing(spark, input_dir)["course_details"])
-        upsert_batch(status, assignment_status(answers, assignments), batch_id)
+            answers = lookup(seen.read(), answers.select(USER_ID).distinct(), [USER_ID], "left_semi")
+        status.upsert(assignment_status(answers, assignments), batch_id)
 
     events = Landing(spark, input_dir).stream("unit_timeline", files_per_batch)
     run_batches(rosters.answers(events).selectExpr("unit_id", USER_ID, _EVENT_MICROS), process, status, every)
-    return status.read().drop(BATCH)
+    # Details may have landed without any event to start a batch.
+    apply_details()
+    return status.read().drop("assignments")
 
 
 def merge_sessions(spans: DataFrame, gap_micros: int) -> DataFrame:

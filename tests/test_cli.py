@@ -36,3 +36,14 @@ def test_options_reach_the_job(spark, main, landing, tmp_path):
 def test_the_result_is_shown_unless_it_is_saved(main, landing, capsys):
     main(["split_course_codes", landing.add(course_list=[course(0, 1, "24NEGO-117-C3")]).path])
     assert "NEGO-117" in capsys.readouterr().out
+
+
+def test_a_sync_is_not_run_without_lasting_folders(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.build_parser().parse_args(["sync_run", "landing"])
+    assert "--state-dir, --outbox-dir" in capsys.readouterr().err
+
+
+def test_the_crms_names_can_be_set():
+    options = cli.build_parser().parse_args(["batch_outbox", "landing", "--crm", "courses=2-17,instances=2-18"])
+    assert (options.crm.contacts, options.crm.courses, options.crm.instances) == ("contacts", "2-17", "2-18")

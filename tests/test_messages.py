@@ -84,6 +84,24 @@ def test_an_sql_file_of_ones_own(spark, landing, tmp_path):
     assert not spark.catalog.tableExists("contacts")
 
 
+def test_links_come_from_saved_staging_and_the_callers_views_are_left_alone(spark, landing, tmp_path):
+    folders = {"state_dir": str(tmp_path / "state"), "outbox_dir": str(tmp_path / "outbox")}
+    plans.sync_run(spark, landing.add(user_list=[user(0, 1), user(1, 2), user(2, 3)]).path, **folders)
+    file = tmp_path / "pairs.sql"
+    session = spark.newSession()
+    session.range(9).createTempView("contacts")
+
+    def link(query):
+        file.write_text(query)
+        return rows(plans.links_from_sql_file(session, landing.path, str(file), "t", "a", "b", **folders))
+
+    pairs = "WITH own AS (TABLE contacts) SELECT nullif(lms_user_id % 2, 0) AS id, 7 AS id, '{x}' FROM own"
+    assert link(pairs) == {("t", "a", "b", 1, 7, '{"from":{"id":"1"},"to":{"id":"7"},"type":"t"}'): 2}
+    assert link(f"{pairs} WHERE false") == {}
+    assert Outbox(spark, folders["outbox_dir"], DEFAULT_RUN).section("links_t").read().isEmpty()
+    assert session.table("contacts").count() == 9
+
+
 def test_only_changed_properties_are_sent(spark, landing):
     landing.add(
         course_list=[

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from enrollsync import audits, plans, reports
-from enrollsync.model import INSTANCES
+from enrollsync.model import COURSES, INSTANCES
 from enrollsync.plans.extract import Extract
 
 
@@ -55,3 +55,11 @@ def test_dates_are_read_without_python_or_a_shuffle(verbose, sample, plan_of, jo
 def test_bodies_are_not_shuffled_just_to_be_counted(verbose, sample, plan_of, job):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(job(verbose, sample.path)))
     assert shuffled and not any("body" in columns for columns in shuffled)
+
+
+def test_costly_steps_are_done_once(verbose, sample, plan_of):
+    extract = Extract.open(verbose, sample.path)
+    assert "MapInArrow" not in plan_of(extract.records(COURSES))
+    for shared in (extract.records(INSTANCES, with_refusals=True), extract.refusals(INSTANCES)):
+        assert "user_details.parquet" not in plan_of(shared)
+    assert "Exchange" not in plan_of(plans.batch_outbox(verbose, sample.path))

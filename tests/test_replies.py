@@ -1,7 +1,7 @@
 import pytest
 
 from enrollsync import plans
-from enrollsync.model import CONTACTS, DEFAULT_RUN
+from enrollsync.model import CONTACTS, DEFAULT_RUN, Run
 from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import Output
@@ -76,3 +76,56 @@ def test_creates_are_settled_into_errors_and_resends(spark, landing, tmp_path):
     assert '"lms_user_id":3' in error["payload"] and "bad email" in error["last_reply"]
     resends = Outbox(spark, str(tmp_path / "outbox"), DEFAULT_RUN).section("resends").read()
     assert rows(resends, "record_key", "action") == bag(("4", "create"), ("5", "create"))
+
+
+def test_replies_that_land_after_a_run_are_followed_up(spark, landing, tmp_path):
+    folders = str(tmp_path / "state"), str(tmp_path / "outbox")
+    landing.add(
+        user_list=[user(id, id) for id in range(1, 5)],
+        contact_history=[{"lms_user_id": 9, "crm_contact_id": 79}],
+        instance_history=[{"lms_user_id": id, "lms_course_id": 5, "crm_instance_id": 90 + id} for id in (4, 9)],
+    )
+    with pytest.raises(ValueError, match="no such finished run"):
+        plans.follow_up(spark, landing.path, *folders)
+    sent = {row["record_key"]: row["payload"] for row in records(plans.sync_run(spark, landing.path, *folders))}
+    answers = [
+        reply(1, "contacts", conflict(71), 409, user_id=1),
+        reply(2, "contacts", None, 502, user_id=2),
+        reply(3, "contacts", {"message": "bad email"}, 400, user_id=3),
+        reply(4, "contacts", result(74, 4)),
+    ]
+    landing.add(crm_replies=answers * 2)
+
+    later = Run(DEFAULT_RUN.start_ms + 1)
+    assert rows(plans.settle_creates(spark, landing.path, *folders, later), "record_key", "outcome") == bag(
+        ("1", "conflict"), ("2", "resend"), ("3", "refused"), ("4", "created")
+    )
+    assert rows(plans.retry_conflicts(spark, landing.path, *folders), "record_key", "crm_id") == bag(("1", 71))
+
+    link = '{"from":{"id":"74"},"to":{"id":"94"},"type":"student_class_instance_to_contact"}'
+    expected = bag(
+        ("contacts", "retry", "1", '{"id":71,' + sent["1"][1:]),
+        ("contacts", "resend", "2", sent["2"]),
+        ("contacts", "refused", "3", sent["3"]),
+        ("instances", "link_contact", "4:5", link),
+    )
+    assert rows(plans.follow_up(spark, landing.path, *folders)) == expected
+    written = sorted(tmp_path.rglob("*"))
+    assert rows(plans.follow_up(spark, landing.path, *folders)) == expected
+    assert sorted(tmp_path.rglob("*")) == written
+    assert contact_ids(spark, landing, folders[0]) == bag((4, 74), (9, 79))
+    assert SyncState(Landing(spark, landing.path), folders[0]).mark == DEFAULT_RUN.start_ms
+    assert ("refused",) not in rows(Outbox(spark, folders[1], DEFAULT_RUN).section("follow_up").read(), "action")
+
+
+def test_a_merge_follows_the_change(spark, clashing, tmp_path):
+    folders = str(tmp_path / "state"), str(tmp_path / "outbox")
+    for minute in range(2):
+        plans.sync_run(spark, clashing.path, *folders, Run(DEFAULT_RUN.start_ms + 60_000 * minute))
+    assert len(list(tmp_path.glob("state/versions/*/histories"))) == 1
+
+    clashing.add(crm_replies=[reply(0, "contacts", {"results": [result(80, 8), result(83, 3), result(89, 9)]})])
+    merged = plans.merge_id_history(spark, clashing.path, folders[0]).where("object_type = 'contacts'")
+    assert rows(merged.drop("object_type")) == bag(
+        ("1", 81, "kept"), ("2", 72, "kept"), ("3", 83, "replaced"), ("5", 80, "kept"), ("9", 89, "inserted")
+    )

@@ -1,5 +1,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 from enrollsync.model import Run
 from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.tables import Output
-from enrollsync.streaming import sync_stream
+from enrollsync.streaming import released_records, sync_stream
 from tests.crowded_rows import crowded_tables
 from tests.support import HOUR, POLLS, bag, conflict, course, records, reply, result, rows, stopping_before, user
 
+SENT = ("action", "crm_id", "payload")
+
 
 def run_of(poll: int) -> Run:
     return Run(int(POLLS[poll].timestamp()) * 1000)
@@ -59,6 +63,10 @@ def test_held_records_go_out_once_their_create_is_answered(spark, landing, tmp_p
     )
     assert all('"login":"renamed"' in message["payload"] for message in released)
 
+    assert rows(released_records(spark, landing.path, *folders)) == bag(
+        *((POLLS[2], "contacts", row["record_key"], POLLS[1], POLLS[1], *itemgetter(*SENT)(row)) for row in released)
+    )
+
     [new_course] = records(third.section("courses").read())
     assert '"course_template_name":"NEW"' in new_course["payload"]
     late = Output(spark, folders[0]).quarantine("late_rows").read()
@@ -82,3 +90,33 @@ def test_a_standing_job_leaves_the_newest_poll_until_it_is_complete(spark, landi
 
     caught_up = sync_stream(spark, landing.path, *folders)
     assert rows(caught_up, "run_start", "record_key") == bag((POLLS[0], "1"), (POLLS[1], "2"), (POLLS[1], "3"))
+
+
+def test_no_second_create_goes_out_while_a_resend_is_unanswered(spark, landing, tmp_path):
+    """The polls lie 200 microseconds apart, and each is a run of its own."""
+    folders = str(tmp_path / "state"), str(tmp_path / "outbox")
+    polls = [POLLS[0] + timedelta(microseconds=100 + 200 * number) for number in range(6)]
+    always_due = str(int(POLLS[3].timestamp()))
+    landing.add(
+        user_list=[
+            user(number, 1, always_due if number in (0, 1, 3, 4) else "0", login=f"v{number}", polled_at=poll)
+            for number, poll in enumerate(polls)
+        ],
+        crm_replies=[
+            reply(1, "contacts", None, 502, user_id=1, at=polls[1]),
+            reply(2, "contacts", result(71, 1), user_id=1, at=polls[4]),
+        ],
+    )
+    assert rows(sync_stream(spark, landing.path, *folders), "run_start", "action") == bag(
+        (polls[0], "create"), (polls[1], "held"), (polls[3], "create"), (polls[4], "held")
+    )
+    runs = [run_of(0).at(run_of(0).start_us + poll.microsecond) for poll in polls]
+    sent = [[row["action"] for row in records(Outbox(spark, folders[1], run).section("contacts").read())] for run in runs]
+    assert sent == [["create"], [], ["resend"], [], [], ["update"]]
+
+    released = sorted(records(released_records(spark, landing.path, *folders)), key=itemgetter("run_start"))
+    assert [itemgetter("run_start", "held_since", "staged_at", "action", "crm_id")(row) for row in released] == [
+        (polls[2], polls[1], polls[1], "resend", None),
+        (polls[5], polls[3], polls[4], "update", 71),
+    ]
+    assert '"login":"v1"' in released[0]["payload"] and '"login":"v4"' in released[1]["payload"]

@@ -9,7 +9,7 @@ from enrollsync import streaming
 from enrollsync.jobs import JOBS
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.schemas import LANDED
-from tests.support import HOUR, POLLS, bag, event, records, reply, result, rows, stopping_before, user
+from tests.support import HOUR, POLLS, bag, course_detail, event, records, reply, result, rows, stopping_before, user
 
 # Each job with the table that it streams and the last table that a batch writes.
 STREAMS = {
@@ -79,3 +79,16 @@ def test_a_late_reply_can_take_back_an_id_and_its_link(spark, landing, tmp_path)
     assert links() == bag((2, 71, 92))
     refused = Output(spark, tmp_path / "out" / "link_ends").quarantine("replies").read()
     assert rows(refused, "src_ord", "reason") == bag((6, "id_taken"))
+
+
+def test_a_new_assignment_revises_the_status_without_any_new_event(spark, landing, tmp_path):
+    def status():
+        found = streaming.stream_assignment_answers(spark, landing.path, str(tmp_path / "out"))
+        return rows(found, "lms_user_id", "units_answered", "all_answered")
+
+    landing.add(course_details=[course_detail(5, assignments=[7])], unit_timeline=[event(7, 1), event(8, 2)])
+    assert status() == bag((1, 1, True))
+    landing.add(course_details=[course_detail(5, assignments=[7, 8], poll=1)])
+    assert status() == bag((1, 1, False), (2, 1, False))
+    landing.add(unit_timeline=[event(8, 1)])
+    assert status() == bag((1, 2, True), (2, 1, False))

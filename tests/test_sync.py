@@ -4,13 +4,28 @@ from pathlib import Path
 import pytest
 
 from enrollsync import plans
-from enrollsync.model import DEFAULT_RUN, Run
+from enrollsync.model import DEFAULT_RUN, CrmNames, Run
 from enrollsync.operators.messages import MESSAGE_COLUMNS
+from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.state import SyncState
+from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing
 from enrollsync.sources.schemas import LANDED
 from tests import brute_force
-from tests.support import MARK, Stopped, bag, records, response, rows, stopping_before
+from tests.support import (
+    ANSWERED,
+    MARK,
+    Stopped,
+    bag,
+    course,
+    course_detail,
+    enrollment,
+    records,
+    response,
+    rows,
+    stopping_before,
+    user_detail,
+)
 
 STORED_STATE = ("time_tracking", "contact_history", "course_history", "instance_history")
 IDS = ("object_type", "record_key", "crm_id")
@@ -84,12 +99,91 @@ def test_raw_responses_give_the_outbox_of_the_tables_that_they_hold(spark, sampl
             for row in tables["course_details"]
         ),
         *(
-            (f"gettimeline/event_type:{row['event_type']},unit_id:{row['unit_id']}", [{**row, "timestamp": 1}])
+            (f"gettimeline/event_type:{row['event_type']},unit_id:{row['unit_id']}", [row])
             for row in tables["unit_timeline"]
         ),
         ("users/", {"error": "made up for the test"}),
     ]
-    tables["lms_responses"] = [
-        response(number, path, json.dumps(body, default=str)) for number, (path, body) in enumerate(answers)
-    ]
+    raw = [response(number, path, json.dumps(body, default=str)) for number, (path, body) in enumerate(answers)]
+    tables |= {"lms_responses": raw[:10], "poll_responses": raw[10:]}
     assert rows(plans.sync_from_responses(spark, landing.add(**tables).path)) == bag(*brute_force.outbox(landing))
+
+
+def test_raw_answers_count_without_a_time_and_responses_are_parsed_once(spark, landing, tmp_path):
+    folders = str(tmp_path / "state"), str(tmp_path / "outbox")
+    landing.add(
+        lms_responses=[
+            response(1, "courses/", [{"id": 5, "code": "A-C1", "custom_field_7": "x"}]),
+            response(2, "courses/id:5", {"units": [{"id": 7, "type": "Assignment"}], "users": [{"id": 1}, {"id": 2}]}),
+            *(response(2 + id, f"users/id:{id}", {"courses": [enrollment(5)]}) for id in (1, 2)),
+            response(8, f"gettimeline/event_type:{ANSWERED},unit_id:7", [{"user_id": 1, "timestamp": None}]),
+        ]
+    )
+
+    def answered(run):
+        sent = records(plans.sync_from_responses(spark, landing.path, *folders, run))
+        return {message["record_key"] for message in sent if '"assignment_complete":"Yes"' in message["payload"]}
+
+    assert answered(DEFAULT_RUN) == {"1:5"}
+    landing.add(poll_responses=[response(6, f"gettimeline/event_type:{ANSWERED},unit_id:7", [{"user_id": 2}])])
+    assert answered(Run(DEFAULT_RUN.start_ms + 1)) == {"1:5", "2:5"}
+    parsed = Output(spark, folders[0]).table("parsed/unit_timeline")
+    assert [rows(spark.read.parquet(folder), "request_ord") for folder in parsed.folders()] == [bag((8,)), bag((6,))]
+
+
+def test_backfilled_answers_reach_staging(spark, landing):
+    landing.add(
+        course_list=[course(0, 5)],
+        course_details=[course_detail(5, users=[1], assignments=[7])],
+        user_details=[user_detail(0, 1, [enrollment(5)])],
+        lms_responses=[response(1, f"gettimeline/event_type:{ANSWERED},unit_id:7", [{"user_id": 1, "timestamp": 9}])],
+    )
+    plans.ingest_unit_timeline(spark, landing.path, output_dir=landing.path)
+    assert rows(plans.stage_instances(spark, landing.path), "assignment_complete") == bag(("Yes",))
+
+
+def test_courses_with_free_form_dates_are_recovered_on_request(spark, landing):
+    landing.add(
+        course_list=[
+            course(0, 1, custom_field_3="3rd of May 2024", custom_field_4="2024-06-01", custom_field_5="3 May 2024 6pm"),
+            course(1, 2, custom_field_3="3rd of May 2024", custom_field_4="sometime in May"),
+            course(2, 3, custom_field_3="3rd of May 2024", custom_field_5=""),
+            course(3, 4, custom_field_3="3rd of May 2024"),
+            course(4, 4, custom_field_3="2024-05-04"),
+            course(5, 6, None, custom_field_3="3rd of May 2024"),
+        ],
+        course_details=[course_detail(id, users=[9]) for id in (1, 2, 4)],
+        user_details=[user_detail(0, 9, [enrollment(id) for id in (1, 2, 4)])],
+        course_history=[{"lms_course_id": 1, "crm_course_id": 71}],
+    )
+    sent = records(plans.sync_recovered_courses(spark, landing.path))
+    assert rows(sent, "object_type", "action", "record_key") == bag(
+        ("courses", "update", "1"), ("instances", "create", "9:1")
+    )
+    assert all('"live_session_datetime":1714773600000' in row["payload"] for row in sent)
+    assert all('"session_time":"18:00:00 EDT"' in row["payload"] for row in sent)
+
+    def staged(run):
+        return rows(plans.stage_courses(spark, landing.path, run=run), "lms_course_id", "start_date", "end_date")
+
+    assert staged(DEFAULT_RUN) == bag((4, 1714780800000, None))
+    assert staged(Run(0, recover_dates=True)) == bag((4, 1714780800000, None), (1, 1714694400000, 1717200000000))
+
+
+def test_the_outbox_is_addressed_to_the_crms_own_objects(spark, landing, tmp_path):
+    landing.add(
+        course_list=[course(0, 5)],
+        contact_history=[{"lms_user_id": 1, "crm_contact_id": 71}],
+        instance_history=[{"lms_user_id": 1, "lms_course_id": 5, "crm_instance_id": 91}],
+    )
+    given = str(tmp_path / "state"), str(tmp_path / "outbox"), Run(5000, crm=CrmNames(courses="2-17", instances="2-18"))
+    plans.sync_run(spark, landing.path, *given)
+    manifest = json.loads((tmp_path / "outbox" / "run=5000" / "_manifest.json").read_text())
+    assert manifest[0]["crm_objects"] == {"courses": "2-17", "instances": "2-18"}
+    assert manifest[4]["crm_objects"]["link_course"] == {"from_object": "2-17", "to_object": "2-18"}
+
+    plans.batch_outbox(spark, landing.path, *given)
+    requests = Outbox(spark, *given[1:]).section("requests").read()
+    assert rows(requests, "action", "from_object", "to_object") == bag(
+        ("create", None, "2-17"), ("link_contact", "contact", "2-18")
+    )

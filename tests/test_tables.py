@@ -5,8 +5,10 @@ from pyspark.errors import PySparkException
 
 from enrollsync.files import Journal, Location
 from enrollsync.operators.keyed import latest_by_key
-from enrollsync.session import concurrently, materialize, scratch_scope
+from enrollsync.session import concurrently, materialize, scratch_dir, scratch_scope
+from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import MergedTable, Table
+from enrollsync.sources.landing import Landing
 from tests.support import bag, frame, rows
 
 
@@ -79,6 +81,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:").strip("/") in file for file in files)
 
 
+def test_a_cluster_is_never_given_a_local_scratch_folder(spark, landing, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, name, default=None: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_dir(spark, "rows").startswith(Location.temporary_root(spark).uri())
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        scratch_dir(spark, "rows")
+    assert SyncState(Landing(spark, landing.path)).last_run_ms is None
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
