@@ -20,6 +20,7 @@ IS_COMPLETED = "completion_status <=> 'Completed'"
 _NUMBERS = ("completed_on_timestamp", "completion_percentage", "total_time_seconds")
 _PROGRESS_TEXTS = ("role", "completion_status")
 _DISPLAY_TEXTS = ("total_time", "last_accessed_unit_url")
+_COURSE_CONTEXT = (COURSE_ID, "code", "live_session_datetime", "session_time")
 
 
 def flatten(user_details: DataFrame, texts: Sequence[str] = _PROGRESS_TEXTS + _DISPLAY_TEXTS) -> DataFrame:
@@ -73,8 +74,14 @@ def with_instance_name(enrollments: DataFrame) -> DataFrame:
 
 def in_courses(elements: DataFrame, courses: DataFrame) -> DataFrame:
     """The current enrollments in ``courses``, each with its course's code and live session."""
-    context = courses.select(COURSE_ID, "code", "live_session_datetime", "session_time")
-    return last_sightings(lookup(elements, context, [COURSE_ID]))
+    return last_sightings(lookup(elements, courses.select(*_COURSE_CONTEXT), [COURSE_ID]))
+
+
+def meant_for(elements: DataFrame, courses: DataFrame) -> DataFrame:
+    """The elements of ``courses``, good or bad, with the same context, and the bad ones that name no course."""
+    context = courses.select(*_COURSE_CONTEXT, F.lit(True).alias("wanted"))
+    placed = lookup(elements, context, [COURSE_ID], "left").where(f"wanted OR {COURSE_ID} IS NULL").drop("wanted")
+    return placed.withColumn("element", F.expr("if(reason IS NULL, NULL, element)"))
 
 
 def build_instances(enrollments: DataFrame, submitters: DataFrame) -> DataFrame:
@@ -84,10 +91,5 @@ def build_instances(enrollments: DataFrame, submitters: DataFrame) -> DataFrame:
     return with_instance_name(flagged).withColumns(derived).select(*INSTANCES.properties)
 
 
-def refused_enrollments(elements: DataFrame, courses: DataFrame | None = None) -> DataFrame:
-    """The bad elements; with ``courses``, only those that belong to one of them or to no course at all."""
-    bad = elements.where("reason IS NOT NULL")
-    if courses is not None:
-        wanted = courses.select(COURSE_ID, F.lit(True).alias("wanted"))
-        bad = lookup(bad, wanted, [COURSE_ID], "left").where(f"wanted OR {COURSE_ID} IS NULL")
-    return refused(bad, "user_details", "src_ord", compact_json(USER_ID, "element"))
+def refused_enrollments(elements: DataFrame) -> DataFrame:
+    return refused(elements, "user_details", "src_ord", compact_json(USER_ID, "element"))
