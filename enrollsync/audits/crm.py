@@ -108,7 +108,8 @@ def crm_refusal_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     problems = listed.withColumn("element", F.explode_outer(F.when(F.forall("listing", is_object), F.col("listing"))))
     texts = {"category": "reply.category", "error_code": "problem.error", "property": "problem.name"}
     named = computed_once(problems, "problem", parse_element(F.col("element"), "error variant, name variant"))
-    named = named.withColumns({name: F.coalesce(scalar_text(F.col(field)), F.lit("none")) for name, field in texts.items()})
+    named = named.withColumns({name: scalar_text(F.col(field)) for name, field in texts.items()})
+    named = named.fillna("none", list(texts))
     return named.groupBy("object_type", "status_code", "category", "error_code", "property").agg(
         F.count_distinct("ack_ord").alias("replies"),
         F.min("received_at").alias("first_at"),

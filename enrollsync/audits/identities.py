@@ -79,10 +79,11 @@ def _one_letter_short(name: str) -> Column:
         base, prime = 0x1F3D5B79A2C4E681, 2**61 - 1
 
         def of(text: str) -> list[int]:
-            starts = list(accumulate(map(ord, text), lambda so_far, letter: (so_far * base + letter) % prime, initial=0))
+            starts = list(accumulate(map(ord, text), lambda start, code: (start * base + code) % prime, initial=0))
             powers = accumulate(text, lambda power, _: power * base % prime, initial=1)
             steps = zip(starts[-2::-1], starts[::-1], powers)
-            return list({starts[-1], *((starts[-1] + (before - after) * power) % prime for before, after, power in steps)})
+            shorter = ((starts[-1] + (before - after) * power) % prime for before, after, power in steps)
+            return list({starts[-1], *shorter})
 
         return pa.array(map(of, names.to_pylist()), pa.list_(pa.int64()))
 
@@ -103,7 +104,7 @@ def _shared_spellings(accounts: DataFrame) -> DataFrame:
 
 
 def _clue_combinations(accounts: DataFrame) -> DataFrame:
-    """Per account, each choice of shared ``clues``, one per group at most, and the ``chance`` that a stranger has it."""
+    """Per account, each choice of shared ``clues``, one per group at most, and a stranger's ``chance`` to have it."""
     others = max(accounts.count() - 1, 1)
     clues = accounts.selectExpr("id", "inline(clues)").where("detail != ''")
     # A clue that nobody else has matches nothing, and one that everybody has changes no score.
@@ -112,7 +113,8 @@ def _clue_combinations(accounts: DataFrame) -> DataFrame:
     choices = held.withColumn("clues", F.slice("held", 1, 0))
     for group in CLUE_GROUPS:
         options = F.array_append(F.filter("held", lambda each: each["clue"].isin(*group)), None)
-        choices = choices.withColumn("next", F.explode(options)).withColumn("clues", F.array_append("clues", F.col("next")))
+        choices = choices.withColumn("next", F.explode(options))
+        choices = choices.withColumn("clues", F.array_append("clues", F.col("next")))
     return choices.select("id", F.array_compact("clues").alias("clues")).where("size(clues) > 0").selectExpr(
         "id", "clues", "aggregate(clues.chance, 1D, (product, chance) -> product * chance) AS chance"
     )

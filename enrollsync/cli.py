@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import get_args, get_type_hints
 
@@ -53,17 +53,17 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="enrollsync", description="Sync an LMS to a CRM, and report on both.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="enrollsync", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     name, save = options.pop("job"), options.pop("save")
     if "run_start" in options:
         start_ms = options.pop("run_start")
@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["run"] = Run(Run.now().start_ms if start_ms is None else start_ms, **settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("enrollsync").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"enrollsync {name}"), **options)
+    result = jobs[name](build_session(f"enrollsync {name}"), **options)
     if save:
         result.write.parquet(save)
     else:

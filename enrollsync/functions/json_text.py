@@ -29,7 +29,8 @@ def parse_complete(text: Column | str, schema: str) -> Column:
     """
     marked = F.when(F.contains(text, F.lit('"{')), F.regexp_replace(text, r'([\[,]\s*+")\{', f"$1{_WAS_STRING}{{"))
     seal = F.xxhash64(text).cast("string")
-    pieces = [F.lit('{"sealed":{"<'), seal, F.lit('":'), F.coalesce(marked, text), F.lit(',">'), seal, F.lit('":null}}')]
+    first_entry = [F.lit('"<'), seal, F.lit('":'), F.coalesce(marked, text)]
+    pieces = [F.lit('{"sealed":{'), *first_entry, F.lit(',">'), seal, F.lit('":null}}')]
     envelope = F.from_json(
         F.concat(*pieces),
         f"sealed map<string, {schema}>, damage string",

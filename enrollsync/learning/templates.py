@@ -90,7 +90,8 @@ def suggest_templates(courses: DataFrame, block_rows: int = BLOCK_ROWS) -> DataF
     uses = _count_in_other_folds(terms, ["in_name", "term"])
     totals = uses.groupBy("fold", "term").agg(F.sum("count").alias("total"))
     vote = f"pow(count / (total + 0.5D), 2) * if(in_name, 1, {DESCRIPTION_WEIGHT}D) AS vote"
-    votes = materialize(lookup(uses, totals, ["fold", "term"]).selectExpr("fold", "term", "suggested_code", vote), "votes")
+    votes = lookup(uses, totals, ["fold", "term"]).selectExpr("fold", "term", "suggested_code", vote)
+    votes = materialize(votes, "template-votes")
     best = _strongest_votes(terms, votes, block_rows).groupBy(F.col("course").alias(COURSE_ID)).agg(
         F.expr("min_by(code, struct(-score, code)) AS voted_code"),
         F.expr("round(max(score) / (sum(total) + 0.5D), 9) AS confidence"),

@@ -85,7 +85,9 @@ def recover_dates(due: DataFrame, zone: str) -> DataFrame:
     fields = {**DATE_FIELDS, "live_session_datetime": SESSION_FIELD}
     cells = ", ".join(f"'{name}', {field}, {name}" for name, field in fields.items())
     texts = due.where("reason IN ('bad_date', 'bad_session')").select(
-        "src_ord", utc_day("polled_at").alias("anchor"), F.expr(f"stack({len(fields)}, {cells}) AS (target, text, known)")
+        "src_ord",
+        utc_day("polled_at").alias("anchor"),
+        F.expr(f"stack({len(fields)}, {cells}) AS (target, text, known)"),
     )
     unread = texts.withColumn("local", F.col("target") == "live_session_datetime")
     unread = unread.where("known IS NULL AND (text != '' OR local AND text IS NOT NULL)").drop("known")
@@ -93,11 +95,13 @@ def recover_dates(due: DataFrame, zone: str) -> DataFrame:
     readings = read_free_dates(unread, zone).groupBy("src_ord")
     certain = readings.agg(values.alias("reading"), F.expr("every(outcome = 'recovered') AS sure")).where("sure")
 
-    mended = due.join(certain, "src_ord", "left").withColumn("instant", F.timestamp_millis("reading.live_session_datetime"))
+    mended = due.join(certain, "src_ord", "left")
+    mended = mended.withColumn("instant", F.timestamp_millis("reading.live_session_datetime"))
+    label = F.when(F.isnotnull("wall"), time_label("wall", "instant", zone))
     mended = mended.withColumn("wall", F.from_utc_timestamp("instant", zone)).withColumns(
         {
             **{name: F.coalesce(name, f"reading.{name}") for name in fields},
-            "session_time": F.coalesce("session_time", F.when(F.isnotnull("wall"), time_label("wall", "instant", zone))),
+            "session_time": F.coalesce("session_time", label),
             "reason": F.expr("if(sure, NULL, reason)"),
         }
     )

@@ -54,7 +54,7 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows
     return in_many_tasks(copied, keys).join(in_many_tasks(dealt, keys).hint("merge"), keys).drop("block")
 
 
-def in_many_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_many_tasks(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Deal rows by key over all shuffle partitions, and keep Spark from merging these because they are small."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 

@@ -79,7 +79,8 @@ def result_links(result: DataFrame, edge_type: str, from_object: str, to_object:
     by_place = result.toDF(*(f"column_{place}" for place in range(len(result.columns))))
     address = {"edge_type": edge_type, "from_object": from_object, "to_object": to_object}
     pairs = by_place.selectExpr("bigint(column_0) AS from_id", "bigint(column_1) AS to_id").dropna()
-    return pairs.select(*(F.lit(value).alias(name) for name, value in address.items()), "*").select("*", _link_payload())
+    addressed = pairs.select(*(F.lit(value).alias(name) for name, value in address.items()), "*")
+    return addressed.select("*", _link_payload())
 
 
 def _link_payload() -> Column:

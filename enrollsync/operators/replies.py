@@ -73,7 +73,8 @@ def own_answers(crm_replies: DataFrame, earlier: DataFrame | None = None) -> Dat
     ``answered_us`` is when the last one arrived, and ``existing_id`` is the id named by the last conflict.
     """
     message = parse_complete("body", "struct<message string>")["message"]
-    named = F.when(F.col("status_code") == CONFLICT_STATUS, F.regexp_extract(message, EXISTING_ID, 1).try_cast("bigint"))
+    is_conflict = F.col("status_code") == CONFLICT_STATUS
+    named = F.when(is_conflict, F.regexp_extract(message, EXISTING_ID, 1).try_cast("bigint"))
     facts = computed_once(single_record_replies(crm_replies), "existing_id", named).selectExpr(
         *RECORD,
         "unix_micros(received_at) AS answered_us",

@@ -120,7 +120,8 @@ class _Tier:
     def added_to(self, pairs: DataFrame) -> DataFrame:
         """Add to each pair's ``shared`` count the members it has in common here, going through the smaller side's."""
         for end in ("item", "other"):
-            pairs = lookup(pairs, self._kinds.selectExpr(f"item AS {end}", f"(size, kind) AS {end}_kind"), [end], "left")
+            kinds = self._kinds.selectExpr(f"item AS {end}", f"(size, kind) AS {end}_kind")
+            pairs = lookup(pairs, kinds, [end], "left")
         sides = ("least(item_kind, other_kind).kind AS kind", "greatest(item_kind, other_kind).kind AS larger")
         placed = materialize(pairs.selectExpr("*", *sides, "isnotnull(item_kind = other_kind) AS busy"), "item-pairs")
         members = self._members.drop("own")

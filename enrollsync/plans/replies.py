@@ -100,7 +100,9 @@ class IdMerge:
 
     @built_once
     def _new_replies(self) -> DataFrame:
-        return self._landed if self._merged_before is None else self._landed.join(self._new_acks, "ack_ord", "left_semi")
+        if self._merged_before is None:
+            return self._landed
+        return self._landed.join(self._new_acks, "ack_ord", "left_semi")
 
     def _save_changes(self, draft: Output) -> tuple[DataFrame, DataFrame]:
         """The claims on the ids that new results name, and all histories. What they do not touch is only copied."""

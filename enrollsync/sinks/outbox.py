@@ -59,5 +59,6 @@ class Outbox:
         if section == "links":
             targets = {kind.action: kind.ends(self.run.crm) for kind in LINK_KINDS}
         else:
-            targets = {name: self.run.crm.of(name) for name in (TEMPLATE_OBJECTS if section == "options" else [section])}
+            object_types = TEMPLATE_OBJECTS if section == "options" else [section]
+            targets = {name: self.run.crm.of(name) for name in object_types}
         return {"section": section, "folders": folders, "crm_objects": targets}

@@ -62,7 +62,7 @@ def test_an_unrelated_account_with_a_lower_id_hides_no_pair(spark, landing):
         13: ("Kim", "Dahl", "a@small.example"),
         14: ("Kim", "Dahl", "c@small.example"),
     }
-    listed = [user(id, id, first_name=first, last_name=last, email=email) for id, (first, last, email) in people.items()]
+    listed = [user(id, id, **dict(zip(("first_name", "last_name", "email"), person))) for id, person in people.items()]
     listed[-2]["login"] = "u12"
     found = match_same_person(spark, landing.add(user_list=listed).path)
     assert rows(found, "lms_user_id", "same_as_user_id", "person_id") == bag(

@@ -111,7 +111,8 @@ def test_no_second_create_goes_out_while_a_resend_is_unanswered(spark, landing,
         (polls[0], "create"), (polls[1], "held"), (polls[3], "create"), (polls[4], "held")
     )
     runs = [run_of(0).at(run_of(0).start_us + poll.microsecond) for poll in polls]
-    sent = [[row["action"] for row in records(Outbox(spark, folders[1], run).section("contacts").read())] for run in runs]
+    sections = [Outbox(spark, folders[1], run).section("contacts") for run in runs]
+    sent = [[row["action"] for row in records(section.read())] for section in sections]
     assert sent == [["create"], [], ["resend"], [], [], ["update"]]
 
     released = sorted(records(released_records(spark, landing.path, *folders)), key=itemgetter("run_start"))

@@ -145,7 +145,7 @@ def test_backfilled_answers_reach_staging(spark, landing):
 def test_courses_with_free_form_dates_are_recovered_on_request(spark, landing):
     landing.add(
         course_list=[
-            course(0, 1, custom_field_3="3rd of May 2024", custom_field_4="2024-06-01", custom_field_5="3 May 2024 6pm"),
+            course(0, 1, custom_field_3="3rd of May 2024", custom_field_4="6/1/2024", custom_field_5="3 May 2024 6pm"),
             course(1, 2, custom_field_3="3rd of May 2024", custom_field_4="sometime in May"),
             course(2, 3, custom_field_3="3rd of May 2024", custom_field_5=""),
             course(3, 4, custom_field_3="3rd of May 2024"),

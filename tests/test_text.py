@@ -62,7 +62,7 @@ def test_entities_are_decoded_once(spark):
         "&amp;amp;": "&amp;",
         "&copy 2024 &#150; &#x41;": "© 2024 – A",
         "&zzq; & more": "&zzq; & more",
-        **dict.fromkeys(["A&#1;B", "A&#11;B", "A&#x1f;B", "A&#127;B", "A&#xFDD0;B", "A&#xFFFF;B", "A&#x10FFFE;B"], "AB"),
+        **{f"A&#{point};B": "AB" for point in ("1", "11", "x1f", "127", "xFDD0", "xFFFF", "x10FFFE")},
         "A\x01\uffffB&amp;": "A\x01\uffffB&",
         "&#0;&#9;&#12;&#13;&#129;&#xD800;": "\ufffd\t\f\r\x81\ufffd",
         "&#" + "0" * 5000 + "65;": "A",
@@ -102,7 +102,8 @@ def test_only_complete_json_of_the_right_shape_is_parsed(spark):
 def test_text_cannot_continue_close_or_reopen_the_envelope(spark):
     endings = [',"k":1', ',"k":null', ',"closed":true} x', ",[2]", "}} x", '},"x":{"y":1', '},"sealed":{"<0":[2]']
     check(spark, dict.fromkeys(f"[1]{ending}" for ending in endings), parse_complete("text", "array<string>"))
-    check(spark, dict.fromkeys(f'{{"id":7}}{ending}' for ending in endings), parse_complete("text", "struct<id string>"))
+    objects = dict.fromkeys(f'{{"id":7}}{ending}' for ending in endings)
+    check(spark, objects, parse_complete("text", "struct<id string>"))
 
 
 def test_a_string_that_looks_like_an_object_is_none_and_keeps_its_text(spark):

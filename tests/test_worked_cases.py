@@ -72,10 +72,13 @@ def test_the_funnel_takes_visits_in_any_order_and_only_from_the_roster(spark, la
 def test_deadlines_and_the_rollup(spark, landing):
     due = POLLS[0]
     landing.add(
-        course_list=[course(0, 5, "A-1", custom_field_6=stamp(due)), course(1, 6, "B-1", custom_field_6=stamp(POLLS[3]))],
+        course_list=[
+            course(0, 5, "A-1", custom_field_6=stamp(due)),
+            course(1, 6, "B-1", custom_field_6=stamp(POLLS[3])),
+        ],
         course_details=[course_detail(5, [1, 2, 3, 4], [7]), course_detail(6, [], [8])],
         user_details=[
-            *(user_detail(id, id, [enrollment(5)], custom_field_4=cohort) for id, cohort in enumerate([None, "", "x"], 1)),
+            *(user_detail(id, id, [enrollment(5)], custom_field_4=name) for id, name in enumerate([None, "", "x"], 1)),
             user_detail(4, 4, [enrollment(5), enrollment(6, status="Completed", total_time_seconds="3")]),
         ],
         unit_timeline=[event(7, 1, due + 999 * TICK), event(7, 2, due + 1000 * TICK), event(7, 3, None)],
@@ -102,7 +105,9 @@ def test_sessions_exactly_an_hour_apart_do_not_clash(spark, landing):
         user_details=[user_detail(0, 1, [enrollment(id, role="instructor") for id in times])],
     )
     found = reports.live_session_clashes(spark, landing.path)
-    assert rows(found, "first_course_id", "second_course_id", "gap_ms") == bag((4, 5, 0), (4, 3, 3599000), (5, 3, 3599000))
+    assert rows(found, "first_course_id", "second_course_id", "gap_ms") == bag(
+        (4, 5, 0), (4, 3, 3599000), (5, 3, 3599000)
+    )
 
 
 def test_exactly_thirty_idle_days_are_no_stall(spark, landing):
@@ -178,7 +183,10 @@ def test_what_new_ids_do_to_links(spark, landing):
         (2, 5, 92, None, 71, "contact"), (2, 6, 93, None, None, "both")
     )
     assert rows(audits.crm_id_clashes(spark, landing.path).drop("object_type")) == bag(
-        (71, "1", True, None, True, 2), (71, "2", False, 4, False, 2), (81, "1", False, 4, True, 2), (81, "2", False, 4, False, 2)
+        (71, "1", True, None, True, 2),
+        (71, "2", False, 4, False, 2),
+        (81, "1", False, 4, True, 2),
+        (81, "2", False, 4, False, 2),
     )
 
 
@@ -209,7 +217,8 @@ def test_only_the_latest_fetched_rosters_are_compared(spark, landing):
 
 
 def test_contact_groups_and_emails(spark, landing):
-    accounts = [("a@x.example", "one"), (" A@X.example", "two"), ("", "TWO "), ("", "a@x.example"), ("é@x", None), ("É@x", None)]
+    accounts = [("a@x.example", "one"), (" A@X.example", "two"), ("", "TWO "), ("", "a@x.example")]
+    accounts += [("é@x", None), ("É@x", None)]
     landing.add(user_list=[user(id, id, email=email, login=login) for id, (email, login) in enumerate(accounts, 1)])
     assert rows(audits.duplicate_contact_groups(spark, landing.path)) == bag((1, 1, 3), (2, 1, 3), (3, 1, 3))
     assert rows(audits.invalid_contact_emails(spark, landing.path), "lms_user_id", "problem", "repaired") == bag(
@@ -225,7 +234,7 @@ def test_template_audits(spark, landing):
         ],
         course_list=[course(0, 1, "E-T", "ab (Template)"), course(1, 2, "E-T", "ABCDEF"), course(2, 3, "7A-1")],
     )
-    assert rows(audits.template_drift(spark, landing.path), "template_code", "template_courses", "other_courses", "state") == bag(
+    assert rows(audits.template_drift(spark, landing.path).drop("course_label", "instance_label")) == bag(
         ("A", 0, 1, "in_step"),
         ("B", 0, 0, "label_differs"),
         ("C", 0, 0, "courses_only"),
@@ -239,10 +248,12 @@ def test_template_audits(spark, landing):
 
 
 def test_unreadable_parts_of_a_refusal_are_none(spark, landing):
-    listed = {"category": "{X", "message": 'Bad: [{"error":"E","name":"email"},{"error":"E","name":"email"},{"name":[]}]'}
+    problems = '[{"error":"E","name":"email"},{"error":"E","name":"email"},{"name":[]}]'
+    listed = {"category": "{X", "message": f"Bad: {problems}"}
     bodies = [listed, {"category": {"a": 1}}, '{"category":"CUT"', '{"category":"MORE"},"k":1', {"category": None}]
     landing.add(crm_replies=[reply(ack, "contacts", body, 400) for ack, body in enumerate(bodies)] * 2)
-    assert rows(audits.crm_refusal_summary(spark, landing.path), "category", "error_code", "property", "replies") == bag(
+    summary = audits.crm_refusal_summary(spark, landing.path)
+    assert rows(summary, "category", "error_code", "property", "replies") == bag(
         ("{X", "E", "email", 1), ("{X", "none", "none", 1), ("none", "none", "none", 4)
     )
 
@@ -258,7 +269,12 @@ def test_only_progress_strictly_after_the_mark_is_missed(spark, landing):
             user_detail(2, 2, [enrollment(5, completed_on_timestamp=stamp(mark + HOUR))]),
             user_detail(3, 3, [enrollment(6, completed_on_timestamp=stamp(mark))]),
         ],
-        unit_timeline=[*[event(7, 1, mark + TICK)] * 2, event(7, 1, mark + TICK, "viewed"), event(7, 3, mark), event(7, 3, None)],
+        unit_timeline=[
+            *[event(7, 1, mark + TICK)] * 2,
+            event(7, 1, mark + TICK, "viewed"),
+            event(7, 3, mark),
+            event(7, 3, None),
+        ],
         instance_history=instances((1, 6, 91)),
     )
     assert rows(audits.missed_progress(spark, landing.path)) == bag(
