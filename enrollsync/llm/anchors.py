@@ -62,7 +62,8 @@ def pieces_by_home(stretches: DataFrame, size: int, window: int, anchor_bytes: i
         mentions, _ = _summarize(np.rec.fromarrays([runs.anchor, homes, np.zeros(len(homes), bool)], _MENTION))
         shards = ((mentions["anchor"] >> 32) * np.uint64(parts) >> 32).astype(np.int32)
         firsts = np.flatnonzero(run_starts(shards))
-        return _mail(np.full(len(firsts), part["part"][0].as_py()), shards[firsts], mentions, np.r_[firsts, len(shards)])
+        sender = np.full(len(firsts), part["part"][0].as_py())
+        return _mail(sender, shards[firsts], mentions, np.append(firsts, len(shards)))
 
     def choose_homes(mail: pa.Table) -> pa.Table:
         mentions, edges = _opened(mail)

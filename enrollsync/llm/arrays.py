@@ -77,4 +77,5 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema, at_once: int = 512) ->
     """The inverse of :func:`rows_of`."""
     rows = iter(rows)
     while some := list(islice(rows, at_once)):
-        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*some), schema)], schema=schema)
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*some), schema)]
+        yield pa.record_batch(columns, schema=schema)

@@ -51,7 +51,7 @@ class DigestIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, shards: int | None = None) -> DigestIndex:
-        """An index without texts. Name ``shards`` if it will grow far beyond the first insertion, which else sets it."""
+        """An index without texts. The first insertion sets ``shards``; name them if it will grow far beyond that."""
         return cls(spark.createDataFrame([], _ROW).limit(0), shards)
 
     @classmethod
@@ -90,7 +90,8 @@ class DigestIndex:
     def delete(self, digests: DataFrame) -> DigestIndex:
         """The index without the texts named by ``text_sha256``, which then count as new again. Others are ignored."""
         named = digests.where(F.col("text_sha256").rlike(r"\A\p{XDigit}{64}\z"))
-        return self._apply(named.select(F.lit(_DELETE).alias("kind"), F.unhex("text_sha256").alias("digest")).distinct())[0]
+        requests = named.select(F.lit(_DELETE).alias("kind"), F.unhex("text_sha256").alias("digest"))
+        return self._apply(requests.distinct())[0]
 
     def find(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``keep_id`` of the rows of ``docs`` whose text is live. The index is not changed.

@@ -104,3 +104,20 @@ def remove_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def open_tokenizer(path: str | None = None) -> dict[str, Any]:
     """The given tokenizer file, or else :data:`DEFAULT_TOKENIZER` in the folder that ``TOKENIZER_DIR`` names."""
     return bpe.read_tokenizer(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        predict_languages,
+        drop_boilerplate_lines,
+        mix_documents,
+        search_embeddings,
+        archive_pages,
+        find_exact_duplicates,
+        tokenize_documents,
+        find_near_duplicates,
+        remove_repeated_strings,
+        remove_repeated_lines,
+    )
+}

@@ -94,7 +94,8 @@ def _lines_of_busy_leaves(texts: DataFrame, min_lines: int, leading_tokens: int)
     lines = texts.select(*TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     parsed = computed_once(lines, "tokens", _tokens(F.col("line"))).where(F.size("tokens") > 0)
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens))
-    placed = settle(parsed.select(*TEXT_KEY, "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape")), "lines")
+    hashes = [leaf.alias("leaf"), F.xxhash64("tokens").alias("shape")]
+    placed = settle(parsed.select(*TEXT_KEY, "line_no", *hashes), "lines")
     busy = placed.groupBy("leaf").count().where(F.col("count") >= min_lines)
     return settle(lookup(placed, busy, ["leaf"], "left_semi"), "busy-lines")
 
@@ -123,6 +124,6 @@ def _generalize(shapes: DataFrame, leading_tokens: int, similarity: float) -> Da
     constants = F.greatest(F.ceil(F.round(F.size("fields") * similarity, 9)), F.lit(leading_tokens))
     needed = F.element_at(F.sort_array("fields.support", asc=False), F.least(constants, F.size("fields")).cast("int"))
     judged = computed_once(supported.groupBy("leaf", "shape").agg(fields), "needed", needed)
-    tokens = F.transform("fields", lambda field: F.when(field.support >= F.col("needed"), field.token).otherwise(WILDCARD))
+    tokens = F.expr(f"transform(fields, field -> if(field.support >= needed, field.token, '{WILDCARD}'))")
     named = judged.select("leaf", "shape", F.array_join(tokens, " ").alias("template"))
     return named.withColumn("template_id", F.unhex(F.md5("template")))

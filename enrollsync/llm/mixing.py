@@ -51,8 +51,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     name = unused_name(docs)
     table = F.col(name)
+    per_source = _poisson_table(F.col("rate")).withField("source", F.col("source"))
     # Once written, the tables have a known size: Spark broadcasts them if they are small, and else splits hot sources.
-    tables = settle(rates.select(_poisson_table(F.col("rate")).withField("source", F.col("source")).alias(name)), "poisson")
+    tables = settle(rates.select(per_source.alias(name)), "poisson-tables")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     point = uniform * F.element_at(table.cumulative, -1)
     count = table.lowest + F.size(F.filter(table.cumulative, lambda mass: mass < table.point))

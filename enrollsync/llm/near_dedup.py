@@ -89,7 +89,8 @@ def _sketched(docs: DataFrame, shingle_words: int) -> DataFrame:
     kind = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("sketch", pa.binary())])
 
     def summary(shingles: np.ndarray) -> tuple[int, bytes, bytes | None]:
-        return len(shingles), hashlib.blake2b(shingles, digest_size=16).digest(), sketch(shingles) if len(shingles) else None
+        digest = hashlib.blake2b(shingles, digest_size=16).digest()
+        return len(shingles), digest, sketch(shingles) if len(shingles) else None
 
     @F.arrow_udf("struct<n_shingles: long, digest: binary, sketch: binary>")
     def summaries(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -129,7 +130,7 @@ def _block(blocks: Column, deal: Column) -> Column:
 
 
 def _neighborhood_tiles(candidates: DataFrame, block_rows: int) -> DataFrame:
-    """One tile per block of a hub's documents. A large hub is dealt twice, and the two deals tie its blocks together."""
+    """One tile per block of a hub's documents. A large hub is dealt twice, which ties its blocks together."""
     sizes = candidates.groupBy("hub").agg(F.ceil(F.sum("weight") / block_rows).alias("blocks"))
     sized = lookup(candidates.drop("shingles"), sizes, ["hub"])
     dealt = sized.withColumn("tile_row", F.expr("explode(sequence(1, least(blocks, 2)))"))
@@ -189,7 +190,8 @@ def _links(tiles: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFrame:
         f"{_TILE_SCHEMA}, doc_id long, text_hash long, component long, slot int, partners binary",
     )
     loaded = screened.join(candidates.select(*TEXT_KEY, "shingles"), TEXT_KEY)
-    return map_rows(by_tile(loaded, "slot", "component", "partners", "shingles"), partial(_confirm, rule), "a long, b long")
+    loaded = by_tile(loaded, "slot", "component", "partners", "shingles")
+    return map_rows(loaded, partial(_confirm, rule), "a long, b long")
 
 
 def _screen_tiles(rule: _Rule, rows: Iterator[tuple]) -> Iterator[tuple]:

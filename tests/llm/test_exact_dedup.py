@@ -48,7 +48,8 @@ def test_equal_digests_are_told_apart_by_content():
 def test_many_blocks_equal_the_definition(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "BLOCK_BYTES", 20_000)
     chance, schema = random.Random(2), "doc_id long, text string"
-    docs = [(id - 500, "".join(chance.choices("aA😀 \t\n\x0b\x0c\r\x1c\xa0", k=chance.randrange(7)))) for id in range(3000)]
+    letters = "aA😀 \t\n\x0b\x0c\r\x1c\xa0"
+    docs = [(id - 500, "".join(chance.choices(letters, k=chance.randrange(7)))) for id in range(3000)]
     database = duckdb.connect()
     database.register("documents", table(schema, docs))
     found = jobs.find_exact_duplicates(spark, write_table(tmp_path, "documents", schema, docs))

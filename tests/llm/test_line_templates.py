@@ -37,7 +37,7 @@ def test_variable_fields_are_generalized_and_prose_stays(spark, capsys):
     chance = random.Random(1)
     bodies = {id: f"It was {prose(chance, 5)}\n\n{id} {id * id}" for id in range(8)}
     texts = {
-        id: f"Page {id} of 99\n{body}\nPosted by the user {prose(chance, 1)} in {prose(chance, 1)}\nMail u{id}@x.example"
+        id: f"Page {id} of 99\n{body}\nPosted by the user {prose(chance, 1)} in {prose(chance, 1)}\nMail {id}@example"
         for id, body in bodies.items()
     }
     docs = corpus(spark, texts)

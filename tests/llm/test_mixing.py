@@ -42,7 +42,8 @@ def test_counts_invert_the_poisson_distribution(spark, docs, rate):
     hashes = dict(rows(some.select("doc_id", F.xxhash64(F.lit(3), "doc_id", "text"))).keys())
     expected = {id: poisson_quantile(rate, hash % 2**64 / 2**64) for id, hash in hashes.items()}
     mixed = mix_sources(some, typed_frame(spark, "source string, rate double", [("big", rate)]), seed=3)
-    assert rows(mixed, "doc_id", "copy") == bag(*((id, copy) for id, count in expected.items() for copy in range(count)))
+    copies = [(id, copy) for id, count in expected.items() for copy in range(count)]
+    assert rows(mixed, "doc_id", "copy") == bag(*copies)
 
 
 def test_the_mix_depends_on_the_seed_and_not_on_partitions(docs):

@@ -18,7 +18,8 @@ def raw():
     docs |= {100: (None, "aa", "s0"), 101: ("", None, None), 102: ("12 34", "aa", "s0")}
     docs |= {110: ("Page 77 of 99", "aa", "s0")}
     docs |= {120: docs[20], 121: (edited(chance, docs[21][0], 1), "zz", "s0")}
-    docs |= {130: (prose(chance, 100_000, LETTERS["zz"]), None, None), None: (prose(chance, 50, LETTERS["aa"]), "aa", "s0")}
+    docs |= {130: (prose(chance, 100_000, LETTERS["zz"]), None, None)}
+    docs |= {None: (prose(chance, 50, LETTERS["aa"]), "aa", "s0")}
     return [(id, *doc, len(doc[0] or "")) for id, doc in [*docs.items(), (30, docs[30])]]
 
 

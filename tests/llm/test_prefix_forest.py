@@ -29,7 +29,8 @@ def recall_of(result, vectors, k=10):
         assert row["score"] == pytest.approx(math.dist(vectors[row["query_id"]], vectors[row["vec_id"]]), abs=1e-12)
         found[row["query_id"]].append((row["score"], row["vec_id"]))
     assert all(len(best) == k and best == sorted(best) for best in found.values())
-    hits = sum(len({id for _, id in best} & {id for _, id in nearest(vectors, query, k)}) for query, best in found.items())
+    truth = {query: {id for _, id in nearest(vectors, query, k)} for query in found}
+    hits = sum(id in truth[query] for query, best in found.items() for _, id in best)
     return hits / (k * len(found)), set(found)
 
 
@@ -69,4 +70,5 @@ def test_odd_rows(spark):
     odd = [(1, [3.0, 0.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (2, [3.0, 9.0]), (3, [1.0] * 500), (None, [3.0, 0.0])]
     vectors = with_clashing_columns(typed_frame(spark, VECTORS, odd + list(enumerate(unusable, 10))), "shard", "score")
     assert rows(nearest_neighbors(vectors, vectors)) == bag((1, 1, 2, 4.0), (2, 1, 1, 4.0))
-    assert nearest_neighbors(vectors.limit(0), vectors).isEmpty() and nearest_neighbors(vectors, vectors.limit(0)).isEmpty()
+    assert nearest_neighbors(vectors.limit(0), vectors).isEmpty()
+    assert nearest_neighbors(vectors, vectors.limit(0)).isEmpty()

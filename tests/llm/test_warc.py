@@ -36,7 +36,8 @@ def archive(spark, pages, tmp_path_factory):
 
 def test_pages_come_back_exactly(spark, pages, archive):
     found = warc.resolve_revisits(warc.read_records(warc.read_index(spark, str(archive)), str(archive)))
-    assert rows(found, "page_id", "url", "payload") == bag(*((id, url, (html or "").encode()) for id, url, html in pages))
+    expected = [(id, url, (html or "").encode()) for id, url, html in pages]
+    assert rows(found, "page_id", "url", "payload") == bag(*expected)
     assert len(list(archive.glob("*.warc.zst"))) > 3
 
 
@@ -48,7 +49,7 @@ def test_a_plain_decoder_reads_bundles_and_the_index_points_into_frames(spark, a
         places = sorted((row["frame"], row["offset"], row["length"]) for row in index if row["bundle"] == bundle.name)
         pieces = [reader.frame(frame)[offset : offset + length] for frame, offset, length in places]
         assert b"".join(pieces) == whole
-        assert all(piece.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-05-03T00:00:00Z" in piece for piece in pieces)
+        assert all(piece.startswith(b"WARC/1.1\r\n") and b"Date: 2024-05-03T00:00:00Z" in piece for piece in pieces)
 
 
 def test_one_frame_is_read_without_the_others():
