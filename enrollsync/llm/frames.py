@@ -83,12 +83,13 @@ def with_derived(docs: DataFrame, value: Column, derive: Callable[[Column], Mapp
 def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Set the columns that ``derive`` makes of each document's row of ``findings``, which is null if it has none.
 
-    ``findings`` has at most one row per :data:`TEXT_KEY`.
+    ``findings`` has at most one row per :data:`TEXT_KEY`. It grows with the corpus and is many times larger in memory
+    than in its compressed files, which Spark would go by, so it is never broadcast.
     """
     name = unused_name(docs)
     found = F.col(name)
     same_text = (F.col("doc_id") == found.doc_id) & (F.xxhash64("text") == found.text_hash)
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_text, "left")
+    joined = docs.join(findings.select(F.struct("*").alias(name)).hint("merge"), same_text, "left")
     return joined.withColumns(dict(derive(found))).drop(name)
 
 
