@@ -1,4 +1,4 @@
-"""Removing repeated paragraphs, lines or sentences by their digests.
+"""Removing repeated paragraphs, lines or clauses by their digests.
 
 Every unit is normalized and hashed, and the earliest occurrence of each digest in the whole corpus stays. Finding
 it is an aggregation that each task reduces first, and telling the others is a join whose hot keys Spark splits,
@@ -21,12 +21,12 @@ from enrollsync.llm.arrays import rows_of
 from enrollsync.llm.frames import TEXT_KEY, keyed_texts, map_rows, settle, with_derived, with_findings
 from enrollsync.operators.keyed import lookup
 
-# What ends a unit. It belongs to the unit, and goes when the unit goes. "sentence" cuts lines further, after each
-# sentence of 30 characters or more, and so also finds a passage that was pasted into the middle of a line.
+# What ends a unit. It belongs to the unit, and goes when the unit goes. "clause" cuts lines further, at each
+# punctuation mark that ends 20 characters or more, and so also finds a passage that was pasted into a line.
 SEPARATORS = {
     "paragraph": r"\n\s*\n",
     "line": r"\n",
-    "sentence": r"\n|[.!?](?<=[^.!?\n]{30}.) +|[。！？]",
+    "clause": r"[\n。！？]|[.!?,;:](?<=[^.!?,;:\n]{20}.) +",
 }
 
 _CUT = "struct<start: long, end: long, first_doc_id: long, first_start: long>"
@@ -86,9 +86,11 @@ def _hash_units(separator: re.Pattern, rows: Iterator[tuple]) -> Iterator[tuple]
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """Per text that has any: the sorted ``cuts`` of its units that are not the first with their digest."""
+    # Most units are unique, and counting them out is far cheaper than ranking them.
+    recurring = settle(units.groupBy("digest").count().where("count > 1").drop("count"), "recurring-digests")
+    units = settle(lookup(units, recurring, ["digest"], "left_semi"), "recurring-units")
     place = F.struct(F.isnull("rank").alias("unranked"), "rank", *TEXT_KEY, "start")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    repeats = lookup(units, firsts, ["digest"]).where(
+    repeats = lookup(units, units.groupBy("digest").agg(F.min(place).alias("first")), ["digest"]).where(
         "doc_id != first.doc_id OR text_hash != first.text_hash OR start != first.start"
     )
     cut = F.expr("struct(start, end, first.doc_id AS first_doc_id, first.start AS first_start)")
