@@ -52,6 +52,11 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
             spark.conf.set(name, value)
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
+    """Deal groups that are numbered from 0 over the shuffle partitions in turn. A hash would pile several onto one."""
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), number)
+
+
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``work`` as tuples. The rows travel in Arrow batches."""
     struct = StructType.fromDDL(schema)
