@@ -26,6 +26,7 @@ from enrollsync.model import (
 from enrollsync.operators import messages
 from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.links import edges
+from enrollsync.operators.quarantine import accepted
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.staging import Staging
 from enrollsync.session import concurrently, materialize
@@ -197,18 +198,22 @@ def sync_recovered_courses(
     """Stage and send the due courses that a run quarantines only for free-form dates, with their instances.
 
     A course counts if each of its refused dates, such as '3rd of May 2024', can be read with certainty, and no
-    later row of it is good. The staging tables and outbox sections are named ``recovered_*``, and are sent after
-    the run's own. To have a run include these courses itself, set its ``recover_dates``.
+    later row of it is good. If an earlier one is, the run creates its records, and only updates are sent here. The
+    staging tables and outbox sections are named ``recovered_*``, and are sent after the run's own. To have a run
+    include these courses itself, set its ``recover_dates``.
     """
     extract = Extract.open(spark, input_dir, state_dir, replace(run, recover_dates=True))
-    outbox = Outbox(spark, outbox_dir, run)
-    recovered = materialize(extract.current_courses.where("recovered").select(COURSE_ID), "recovered-courses")
+    outbox, histories = Outbox(spark, outbox_dir, run), extract.state.histories
+    by_course = accepted(extract.due_courses).groupBy(F.col("id").alias(COURSE_ID))
+    recovered = by_course.agg(F.expr("max_by(recovered, src_ord) AS wanted"), F.expr("every(recovered) AS left_out"))
+    recovered = materialize(recovered.where("wanted"), "recovered-courses")
 
     def send(entity: Entity) -> DataFrame:
         name = f"recovered_{entity.object_type}"
         own = lookup(extract.records(entity), recovered, [COURSE_ID], "left_semi").select(*entity.properties)
         staged = extract.state.output.table(f"staging/{name}").replace(own)
-        return outbox.write(name, messages.record_messages(routed_records(staged, extract.state.histories, entity)))
+        records = lookup(routed_records(staged, histories, entity), recovered, [COURSE_ID])
+        return outbox.write(name, messages.record_messages(records.where("left_out OR crm_id IS NOT NULL")))
 
     sent = concurrently(spark, partial(send, COURSES), partial(send, INSTANCES))
     return union_all(sent).select(*messages.ROUTE, "record_key", "crm_id", "payload")

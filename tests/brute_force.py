@@ -6,6 +6,7 @@ import html
 import json
 import re
 
+from enrollsync.definitions import sql_definition
 from tests.support import LandingFolder, records
 
 
@@ -77,3 +78,33 @@ def outbox(landing: LandingFolder) -> list[tuple]:
         *retry_messages(landing),
         *link_messages(landing, "merged_edges"),
     ]
+
+
+def releases(landing: LandingFolder) -> list[tuple]:
+    """What the standing sync sends for held records, without the payloads, by walking through its runs."""
+    polls = landing.query("SELECT polled_at FROM user_list UNION SELECT polled_at FROM course_list ORDER BY 1")
+    listed, answers = records(landing.defined("sync_stream")), records(landing.defined("own_replies"))
+    asked_at, holds, found = {}, {}, []
+    for start in polls["polled_at"].to_pylist():
+        so_far = f"WITH crm_replies AS (FROM main.crm_replies WHERE received_at < '{start}')"
+        merged = records(landing.query(f"{so_far} FROM ({sql_definition('merge_id_history')})"))
+        ids = {(row["object_type"], row["record_key"]): row["crm_id"] for row in merged}
+        in_run = {(row["object_type"], row["record_key"]) for row in listed if row["run_start"] == start}
+        for record in in_run | set(holds):
+            own = [row for row in answers if (row["object_type"], row["record_key"]) == record]
+            own = sorted((row for row in own if row["received_at"] < start), key=lambda row: row["ack_ord"])
+            crm_id, existing = ids.get(record), [row["existing_id"] for row in own if row["existing_id"] is not None]
+            since, staged_at = holds.get(record, (start, start))
+            staged_at = start if record in in_run else staged_at
+            if crm_id is None and record in asked_at and all(row["received_at"] < asked_at[record] for row in own):
+                holds[record] = since, staged_at
+                continue
+            if crm_id is not None:
+                action = "update"
+            elif existing and record not in in_run:
+                action, crm_id = "retry", existing[-1]
+            else:
+                action, asked_at[record] = "create" if record in in_run else "resend", start
+            if holds.pop(record, None):
+                found.append((start, *record, since, staged_at, action, crm_id))
+    return found

@@ -7,6 +7,7 @@ import pytest
 from enrollsync import audits, plans, reports
 from enrollsync.model import COURSES, INSTANCES
 from enrollsync.plans.extract import Extract
+from enrollsync.sources.landing import Landing
 
 
 @pytest.fixture
@@ -63,3 +64,9 @@ def test_costly_steps_are_done_once(verbose, sample, plan_of):
     for shared in (extract.records(INSTANCES, with_refusals=True), extract.refusals(INSTANCES)):
         assert "user_details.parquet" not in plan_of(shared)
     assert "Exchange" not in plan_of(plans.batch_outbox(verbose, sample.path))
+
+
+def test_a_modest_single_file_is_dealt_over_several_tasks(spark, data_dir):
+    responses = Landing(spark, str(data_dir / "sf0.1"))["poll_responses"]
+    assert responses.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert responses.count() == spark.read.parquet(str(data_dir / "sf0.1" / "poll_responses.parquet")).count()

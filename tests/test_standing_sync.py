@@ -10,6 +10,7 @@ from enrollsync.model import Run
 from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.tables import Output
 from enrollsync.streaming import released_records, sync_stream
+from tests import brute_force
 from tests.crowded_rows import crowded_tables
 from tests.support import HOUR, POLLS, bag, conflict, course, records, reply, result, rows, stopping_before, user
 
@@ -26,11 +27,15 @@ def test_every_poll_is_run_once_despite_a_stop(spark, sample, tmp_path):
     with pytest.raises(StreamingQueryException, match="Stopped"), stopping_before(second_courses):
         sync_stream(spark, sample.path, *folders)
     assert rows(sync_stream(spark, sample.path, *folders)) == rows(sample.defined("sync_stream"))
+    released = rows(released_records(spark, sample.path, *folders).drop("payload"))
+    assert released and released == bag(*brute_force.releases(sample))
 
 
-def test_polls_whose_replies_all_collide(spark, landing):
+def test_polls_whose_replies_all_collide(spark, landing, tmp_path):
+    folders = str(tmp_path / "state"), str(tmp_path / "outbox")
     landing.add(**crowded_tables(seed=2))
-    assert rows(sync_stream(spark, landing.path)) == rows(landing.defined("sync_stream"))
+    assert rows(sync_stream(spark, landing.path, *folders)) == rows(landing.defined("sync_stream"))
+    assert rows(released_records(spark, landing.path, *folders).drop("payload")) == bag(*brute_force.releases(landing))
 
 
 def test_held_records_go_out_once_their_create_is_answered(spark, landing, tmp_path):

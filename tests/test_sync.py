@@ -151,6 +151,8 @@ def test_courses_with_free_form_dates_are_recovered_on_request(spark, landing):
             course(3, 4, custom_field_3="3rd of May 2024"),
             course(4, 4, custom_field_3="2024-05-04"),
             course(5, 6, None, custom_field_3="3rd of May 2024"),
+            course(6, 7),
+            course(7, 7, custom_field_3="3rd of May 2024"),
         ],
         course_details=[course_detail(id, users=[9]) for id in (1, 2, 4)],
         user_details=[user_detail(0, 9, [enrollment(id) for id in (1, 2, 4)])],
@@ -166,8 +168,10 @@ def test_courses_with_free_form_dates_are_recovered_on_request(spark, landing):
     def staged(run):
         return rows(plans.stage_courses(spark, landing.path, run=run), "lms_course_id", "start_date", "end_date")
 
-    assert staged(DEFAULT_RUN) == bag((4, 1714780800000, None))
-    assert staged(Run(0, recover_dates=True)) == bag((4, 1714780800000, None), (1, 1714694400000, 1717200000000))
+    assert staged(DEFAULT_RUN) == bag((4, 1714780800000, None), (7, None, None))
+    assert staged(Run(0, recover_dates=True)) == bag(
+        (4, 1714780800000, None), (7, 1714694400000, None), (1, 1714694400000, 1717200000000)
+    )
 
 
 def test_the_outbox_is_addressed_to_the_crms_own_objects(spark, landing, tmp_path):
