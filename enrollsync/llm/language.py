@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollsync.llm.arrays import byte_view, ranges, run_starts, text_slices
-from enrollsync.llm.frames import utf8, with_derived
+from enrollsync.llm.frames import settle, utf8, with_derived
 from enrollsync.llm.gru import Network, new_network, padded_steps, position_probabilities, train
-from enrollsync.operators.keyed import top_per_key
 
 UNDETERMINED = "und"
 
@@ -41,16 +40,19 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a label or without a letter teach nothing.
 
-    The sample is chosen by a hash: at most ``rows_per_language`` rows of each language and ``max_rows`` in all,
-    each with an excerpt of :data:`EXCERPT_BYTES` from anywhere in its text. With no row to learn from, the model
-    calls everything ``und``. Raise ``units`` and ``updates`` for more than a handful of languages.
+    The sample is drawn by a hash, at a rate for each language that yields about ``rows_per_language`` of its rows,
+    and never has more than ``max_rows``. Each row gives an excerpt of :data:`EXCERPT_BYTES` from anywhere in its
+    text. With no row to learn from, the model calls everything ``und``. Raise ``units`` and ``updates`` for more
+    than a handful of languages.
     """
     usable = labelled.where(F.isnotnull("lang") & _has_letter())
-    luck = F.xxhash64(F.lit(seed), "doc_id", "text")
+    sizes = settle(usable.groupBy("lang").count(), "language-sizes")
+    quota = min(rows_per_language, max_rows / max(sizes.count(), 1))
+    luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11)
     start = F.pmod(luck, F.greatest(F.octet_length("text") - EXCERPT_BYTES, F.lit(0)) + 1).cast("int")
     excerpts = usable.select("lang", luck.alias("luck"), F.substring(utf8(), start + 1, EXCERPT_BYTES).alias("excerpt"))
-    ranked = top_per_key(excerpts, ["lang"], ["luck"], rows_per_language)
-    sample = ranked.orderBy("rank", "lang").limit(max_rows).collect()
+    drawn = excerpts.join(sizes, "lang").where(F.col("luck") / 2**53 * F.col("count") < quota)
+    sample = drawn.orderBy("luck", "lang").limit(max_rows).collect()
     if not sample:
         return LanguageModel((UNDETERMINED,), new_network(1, 1, np.random.default_rng(seed)))
     languages = tuple(sorted({row.lang for row in sample}))
