@@ -20,7 +20,7 @@ def missed_progress(
     A run picks instances by their course and user, never by progress. ``reason`` says which of the two is not due.
     """
     extract = Extract.open(spark, input_dir, state_dir, run)
-    lms, mark = extract.lms, extract.state.mark
+    lms, mark = extract.lms, extract.mark
     current = enrollments.last_sightings(enrollments.flatten(lms["user_details"], texts=()))
     staged = extract.current_courses.selectExpr(COURSE_ID, "true AS staged")
     affected = extract.affected_users.selectExpr(USER_ID, "true AS affected")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsync.model import CONTACTS, COURSES, DEFAULT_RUN, ENTITIES, USER_ID, Entity, Run
+from enrollsync.model import CONTACTS, COURSES, DEFAULT_RUN, ENTITIES, INSTANCES, USER_ID, Entity, Run
 from enrollsync.operators import contacts, courses, enrollments, rosters, templates
 from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.quarantine import accepted
@@ -20,13 +20,15 @@ from enrollsync.sources.landing import Landing
 class Extract:
     """The frames of one run, from the LMS tables ``lms`` and the mark and catalog of ``state``.
 
-    Each frame is built on first use, so a job pays only for what it needs.
+    Each frame is built on first use, so a job pays only for what it needs. A run whose predecessor has not finished
+    yet is given that one's start as its ``mark``; it can then :meth:`prepare` all that does not need the catalog.
     """
 
-    def __init__(self, lms: Mapping[str, DataFrame], state: SyncState, run: Run) -> None:
+    def __init__(self, lms: Mapping[str, DataFrame], state: SyncState, run: Run, mark: int | None = None) -> None:
         self.lms = lms
         self.state = state
         self.run = run
+        self._given_mark = mark
 
     @classmethod
     def open(cls, spark: SparkSession, input_dir: str, state_dir: str | None = None, run: Run = DEFAULT_RUN) -> Extract:
@@ -34,14 +36,18 @@ class Extract:
         landing = Landing(spark, input_dir)
         return cls(landing, SyncState(landing, state_dir), run)
 
+    @property
+    def mark(self) -> int:
+        return self.state.mark if self._given_mark is None else self._given_mark
+
     @built_once
     def changed_users(self) -> DataFrame:
-        return contacts.changed_users(self.lms["user_list"], self.state.mark)
+        return contacts.changed_users(self.lms["user_list"], self.mark)
 
     @built_once
     def due_courses(self) -> DataFrame:
         """Kept on disk: most other frames start here, and reading dates is the costly part of it."""
-        due = materialize(courses.due_courses(self.lms["course_list"], self.state.mark, self.run.zone), "due-courses")
+        due = materialize(courses.due_courses(self.lms["course_list"], self.mark, self.run.zone), "due-courses")
         return materialize(courses.recover_dates(due, self.run.zone), "due-courses") if self.run.recover_dates else due
 
     @built_once
@@ -87,13 +93,11 @@ class Extract:
         if entity == COURSES:
             resolved = templates.resolve(self.current_courses, self.state.catalog, self.new_templates)
             return courses.build_courses(resolved, self.run.start_ms)
-        enrolled, assignments = concurrently(
-            self.state.output.spark,
-            lambda: enrollments.last_sightings(self._staged_elements) if with_refusals else self.enrollments,
-            lambda: materialize(self.assignments, "assignments"),
-        )
-        submitters = rosters.submitters_among(enrolled, assignments, self.lms["unit_timeline"])
-        return enrollments.build_instances(enrolled, submitters)
+        return self._staged_instances if with_refusals else self._instances(lambda: self.enrollments)
+
+    def prepare(self) -> None:
+        """Do the costly first steps of staging ahead of time."""
+        self.records(INSTANCES, with_refusals=True)
 
     def all_records(self) -> dict[Entity, DataFrame]:
         """The rows of all three staging tables. What they need is prepared side by side."""
@@ -119,3 +123,14 @@ class Extract:
     @built_once
     def _staged_elements(self) -> DataFrame:
         return materialize(enrollments.meant_for(self._elements, self.current_courses), "enrollments")
+
+    @built_once
+    def _staged_instances(self) -> DataFrame:
+        return self._instances(lambda: enrollments.last_sightings(self._staged_elements))
+
+    def _instances(self, current_enrollments: Callable[[], DataFrame]) -> DataFrame:
+        enrolled, assignments = concurrently(
+            self.state.output.spark, current_enrollments, lambda: materialize(self.assignments, "assignments")
+        )
+        submitters = rosters.submitters_among(enrolled, assignments, self.lms["unit_timeline"])
+        return enrollments.build_instances(enrolled, submitters)

@@ -17,7 +17,7 @@ from enrollsync.operators.rosters import ANSWER_EVENT
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.replies import IdMerge
 from enrollsync.plans.sync import SyncRun
-from enrollsync.session import built_once, concurrently, scratch_dir
+from enrollsync.session import built_once, concurrently, scratch_dir, scratch_scope
 from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing, empty_frame
@@ -26,6 +26,9 @@ from enrollsync.streaming.batches import run_batches
 LISTS = ("user_list", "course_list")
 DETAILS = ("user_details", "course_details")
 
+# When several polls are waiting, this many are prepared while the first of them is run.
+_POLLS_AT_ONCE = 4
+
 _SUBMISSION = ["unit_id", "event_type", "user_id"]
 
 _LOG = "sync_log"
@@ -137,8 +140,8 @@ class StandingSync:
             for poll_us in sorted({poll.poll_us for poll in landed})
             if include_newest or {poll.source for poll in landed if poll.poll_us > poll_us} == set(LISTS)
         ]
-        for poll_us in ready:
-            self._run(poll_us, rows.where(F.col("poll_us") == poll_us))
+        for first in range(0, len(ready), _POLLS_AT_ONCE):
+            self._run_in_order(ready[first : first + _POLLS_AT_ONCE], rows)
         if ready:
             self._inbox.replace(self._rows_after_mark(), self._inbox.tag())
 
@@ -149,15 +152,28 @@ class StandingSync:
         rows, last_run_us = self._inbox.read(), self._state().last_run_us
         return rows if last_run_us is None else rows.where(F.col("poll_us") > last_run_us)
 
-    def _run(self, poll_us: int, rows: DataFrame) -> None:
+    @scratch_scope()
+    def _run_in_order(self, polls_us: list[int], rows: DataFrame) -> None:
+        marks = [None, *(poll_us // 1000 for poll_us in polls_us)]
+        extracts = [self._extract(poll_us, rows, mark) for poll_us, mark in zip(polls_us, marks)]
+        crm_replies = Landing(self._spark, self._input_dir).or_empty("crm_replies")
+
+        def run_all() -> None:
+            for extract in extracts:
+                extract.state = self._state()
+                received = crm_replies.where(F.col("received_at") < F.timestamp_micros(F.lit(extract.run.start_us)))
+                PollRun(extract, received, self._outbox_dir).execute()
+
+        concurrently(self._spark, run_all, lambda: [extract.prepare() for extract in extracts[1:]])
+
+    def _extract(self, poll_us: int, rows: DataFrame, mark: int | None) -> Extract:
         landing, start = Landing(self._spark, self._input_dir), F.timestamp_micros(F.lit(poll_us))
         fetched = {name: landing[name] for name in DETAILS}
         fetched["unit_timeline"] = landing.with_backfill(self._submissions.changes())
-        lms = {name: rows.where(F.col("source") == name).select(landing[name].columns) for name in LISTS}
+        own = rows.where(F.col("poll_us") == poll_us)
+        lms = {name: own.where(F.col("source") == name).select(landing[name].columns) for name in LISTS}
         lms |= {name: table.where(F.col("polled_at") <= start) for name, table in fetched.items()}
-        extract = Extract(lms, self._state(), self._settings.at(poll_us))
-        received = landing.or_empty("crm_replies").where(F.col("received_at") < start)
-        PollRun(extract, received, self._outbox_dir).execute()
+        return Extract(lms, self._state(), self._settings.at(poll_us), mark)
 
 
 def _first_polls(answers: DataFrame) -> DataFrame:
