@@ -139,6 +139,9 @@ class MergedTable(Table):
         entry = self._current()
         rows = self._load(entry)
         if matching is not None:
+            for column in set(self._partition_by) & set(matching.columns):
+                folders = [value for (value,) in matching.select(column).distinct().collect()]
+                rows = rows.where(rows[column].isin(folders))
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
         return self._merge(rows) if len(entry["parts"]) > 1 else rows
 
