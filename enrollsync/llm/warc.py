@@ -23,6 +23,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrollsync.files import Location
 from enrollsync.llm.frames import map_rows, settle, utf8
 from enrollsync.llm.seekable import SeekableReader, SeekableWriter
 from enrollsync.operators.keyed import lookup
@@ -51,9 +52,10 @@ def write_archive(
     identifier. Characters that a header cannot hold are percent-encoded in the URL; no URL becomes ``about:blank``.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    uri = _uri(pages.sparkSession, folder)
 
     def write_bundles(rows: Iterator[tuple]) -> Iterator[tuple]:
-        files, root = _file_system(folder)
+        files, root = FileSystem.from_uri(uri)
         for first in rows:
             files.create_dir(root)
             bundle = f"{uuid.uuid4().hex}.warc.zst"
@@ -82,9 +84,10 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The :data:`RECORDS` that rows of :func:`read_index` point to. Only the frames that hold them are read."""
+    uri = _uri(index.sparkSession, folder)
 
     def read_frames(rows: Iterator[tuple]) -> Iterator[tuple]:
-        files, root = _file_system(folder)
+        files, root = FileSystem.from_uri(uri)
         for bundle, in_bundle in groupby(rows, itemgetter(0)):
             with files.open_input_file(f"{root}/{bundle}") as source:
                 reader = SeekableReader(source)
@@ -157,5 +160,6 @@ def _head(first_line: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join([*lines, "", ""]).encode()
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder.rstrip("/").replace("s3a://", "s3://", 1))
+def _uri(spark: SparkSession, folder: str) -> str:
+    """The folder as Arrow names it. One without a scheme is on the session's file system, not on each executor's."""
+    return quote(Location(spark, folder).uri(), safe=":/@").replace("s3a://", "s3://", 1)

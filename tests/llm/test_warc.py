@@ -83,7 +83,7 @@ def test_the_report_equals_its_definition(spark, pages, tmp_path):
 
 
 def test_odd_rows(spark, tmp_path):
-    long, folder = "y" * 3_000_000, str(tmp_path / "odd pages")
+    long, folder = "y" * 3_000_000, str(tmp_path / "odd pages #1")
     odd = [(None, "u", long), (1, "a b\r\nWARC-Type: é", long), (2, None, long), (2, None, long)]
     warc.write_archive(with_clashing_columns(typed_frame(spark, PAGES, odd), "payload", "original_id"), folder)
     found = warc.resolve_revisits(warc.read_records(warc.read_index(spark, folder), folder))
