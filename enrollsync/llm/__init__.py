@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-They work on *documents*: rows with an integer ``doc_id`` and a ``text``. Nothing else in the library imports
-this package.
+They work on *documents*: rows with an integer ``doc_id`` and a ``text``. Where an operator *sets* a column, one of
+that name in the input is replaced; any other may be called as the caller likes. Nothing else in the library
+imports this package.
 """
 
 import sys

@@ -56,7 +56,8 @@ def encode(docs: DataFrame, tokenizer: Mapping[str, Any]) -> DataFrame:
     """Set ``token_ids`` from each row's whole ``text``; other columns stay.
 
     A null or empty text has no tokens. Special tokens are recognized where the text spells them, and none is
-    added. Bytes that are not UTF-8 count as U+FFFD.
+    added. Bytes that are not UTF-8 count as U+FFFD. No text is truncated, a repeated row is encoded each time,
+    and an empty table stays empty.
     """
     # A worker keeps a broadcast value between tasks, and with it the memo that they fill.
     shared = docs.sparkSession.sparkContext.broadcast({**_encoding_tables(tokenizer), "memo": {}})

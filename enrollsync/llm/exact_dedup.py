@@ -70,7 +70,7 @@ class DigestIndex:
         A decision has ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, and counts the rows of
         earlier insertions too. Of equal texts the one with the most code points stays, then the smallest id; a
         null id comes last. A repeated row counts each time, and is kept each time if its id is. Other columns are
-        ignored.
+        ignored. Texts of any length are compared whole, and an empty table gives no decisions.
         """
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.length("text"), F.lit(0)), utf8())
         combined = settle(map_rows(texts.toDF("doc_id", "length", "text"), _combine_blocks, _ROW), "block-groups")

@@ -64,7 +64,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Set ``lang_pred`` and its probability ``score`` from each row's whole ``text``; other columns stay.
 
     A text that is null or has no letter is ``und`` with score 0. Of equally likely languages the first by name
-    wins. Equal texts get equal answers.
+    wins. Equal texts get equal answers, a text of any length is read whole, and an empty table stays empty.
     """
     languages, network = model
 

@@ -65,7 +65,8 @@ def drop_template_lines(docs: DataFrame, mined: Templates, keep_first: bool = Fa
     With ``keep_first``, the document with the smallest id keeps a template's lines, so that a much copied text
     survives once. Sets ``text``, ``n_lines`` (before; 0 for null), ``n_dropped`` and ``dropped_lines`` (numbered
     from 0). Other columns and all rows stay, also those whose text becomes empty. A row without id or text is left
-    as it is. Rows that share an id count as one document, and each loses its own lines.
+    as it is. Rows that share an id count as one document, and each loses its own lines. Texts and lines may be of
+    any length, and an empty table stays empty.
     """
     lines = mined.lines.where("doc_id != first_doc_id") if keep_first else mined.lines
     drops = settle(lines.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("lines")), "line-drops")

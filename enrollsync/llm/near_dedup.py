@@ -55,7 +55,8 @@ def near_duplicates(
     Documents are linked if the Jaccard similarity of their shingle sets is ``threshold`` or more. No link is false,
     and one right at the threshold is missed with a probability below ``miss_rate``. A text that is null or has no
     word is linked with nothing. So is a row without id, which is kept and has no component. Rows that share an id
-    count as one document with the links of all its texts. Other columns are ignored.
+    count as one document with the links of all its texts. Other columns are ignored. Texts of any length are
+    compared whole, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("need a threshold above 0 and at most 1, and shingles of a word or more")

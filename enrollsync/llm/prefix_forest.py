@@ -41,7 +41,8 @@ def nearest_neighbors(
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. Each true neighbor is found with a
     probability of at least ``recall``. A query never finds its own id, and ties go to the smaller id. Rows without
     id take no part, nor do vectors that are null, zero, or hold a null or non-finite component. Only vectors of
-    equal length are compared. Rows that share an id count once, at their smallest distance.
+    equal length are compared. Rows that share an id count once, at their smallest distance. If either input is empty,
+    so is the result.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("need k of 1 or more, and a recall above 0 and at most 1")

@@ -42,6 +42,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, home_windows: int = 1024)
     bytes, in which a cut may have split a character. Other columns and all rows stay. A row without id loses nothing
     and affects no other. Repeated rows count as one document and get the same result; different texts under one id
     count as several, ordered by a hash.
+    Texts of any length are searched whole, and an empty table stays empty.
     """
     if length < 2 or home_windows < 1:
         raise ValueError("need a length of 2 or more, and a window or more per home")

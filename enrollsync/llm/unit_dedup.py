@@ -49,6 +49,7 @@ def remove_repeated_units(
     code points of the original text, and ``first_doc_id`` and ``first_start`` of the occurrence that stays. Other
     columns and all rows stay. A row without id or text is left as it is and affects no other. Repeated rows count as
     one document and get the same result; different texts under one id count as several, ordered by a hash.
+    Texts of any length are searched whole, and an empty table stays empty.
     """
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}")

@@ -50,6 +50,7 @@ def write_archive(
     one with the largest ``page_id`` is a ``response`` and the others are ``revisit`` records without payload. A row
     without id is a response that nothing revisits. Rows equal in id and payload each get a record, under one
     identifier. Characters that a header cannot hold are percent-encoded in the URL; no URL becomes ``about:blank``.
+    A page of any size stays within one frame, and an empty table gives an empty index and no bundle.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     uri = _uri(pages.sparkSession, folder)
