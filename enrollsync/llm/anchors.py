@@ -15,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from enrollsync.llm.arrays import binary_array, byte_view, offsets_of, run_starts, scramble
-from enrollsync.llm.frames import settle
+from enrollsync.llm.frames import dealt_in_turn, settle
 
 # The place of a stretch of text; its bytes are in ``data``.
 PLACE = ["doc_id", "text_hash", "start"]
@@ -85,13 +85,14 @@ def pieces_by_home(stretches: DataFrame, size: int, window: int, anchor_bytes: i
         columns = [ids, hashes, starts + firsts - offsets[rows], pa.array(pieces, pa.binary()), homes]
         return pa.table(columns, names=[*PLACE, "data", "home"])
 
-    def by_part() -> DataFrame:
-        return stretches.select(*PLACE, "data", F.pmod(F.xxhash64(*PLACE), F.lit(parts)).cast("int").alias("part"))
+    def by(number: str, rows: DataFrame) -> GroupedData:
+        return dealt_in_turn(rows, number).groupBy(number)
 
-    mentioned = by_part().groupBy("part").applyInArrow(mention_anchors, _MAIL_DDL)
-    answers = mentioned.groupBy("shard").applyInArrow(choose_homes, _MAIL_DDL)
+    numbered = stretches.select(*PLACE, "data", F.pmod(F.xxhash64(*PLACE), F.lit(parts)).cast("int").alias("part"))
+    mentioned = by("part", numbered).applyInArrow(mention_anchors, _MAIL_DDL)
+    answers = by("shard", mentioned).applyInArrow(choose_homes, _MAIL_DDL)
     answers = settle(answers.where(F.length("mentions") > 0), "anchor-homes")
-    answered = by_part().groupBy("part").cogroup(answers.groupBy("part"))
+    answered = by("part", numbered).cogroup(by("part", answers))
     return answered.applyInArrow(cut_pieces, "doc_id long, text_hash long, start long, data binary, home long")
 
 

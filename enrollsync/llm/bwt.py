@@ -30,7 +30,7 @@ class Merged(NamedTuple):
 
 
 def transform(text: np.ndarray) -> Shard:
-    """Sort the rotations of a non-empty text, by ranks of prefixes that grow at least twofold in each round."""
+    """Sort the rotations of a non-empty text, by ranks of prefixes that grow at least twofold in each step."""
     size = len(text)
     if size > MAX_SHARD_BYTES:
         raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES} bytes")
@@ -73,18 +73,18 @@ def merge(transforms: Sequence[np.ndarray], depth: int, stride: int = 5) -> Merg
     for done in range(0, depth, stride):
         steps = min(stride, depth - done)
         passed, reached = walks[steps - 1]
-        dealt = passed.take(interleave)
+        dealt = passed[interleave]
         dealt |= places
         dealt.sort()
         origins = dealt & (1 << place_bits) - 1
-        interleave = reached.take(interleave.take(origins))
-        apart = run_starts(dealt >> place_bits) | run_starts(blocks.take(origins))
+        interleave = reached[interleave[origins]]
+        apart = run_starts(dealt >> place_bits) | run_starts(blocks[origins])
         blocks = np.cumsum(apart, dtype=np.int32)
         common_prefix += ~apart * np.int32(steps)
     return Merged(interleave, common_prefix)
 
 
-def starts_of_repeats(text: np.ndarray, offsets: np.ndarray, length: int, shard_bytes: int = 1 << 15) -> np.ndarray:
+def starts_of_repeats(text: np.ndarray, offsets: np.ndarray, length: int, shard_bytes: int = 1 << 13) -> np.ndarray:
     """For each position of ``text``, whether the ``length`` bytes from there also start at an earlier position.
 
     ``offsets`` cut the text into pieces, and only strings that lie within one piece count.

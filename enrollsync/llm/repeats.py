@@ -5,8 +5,8 @@ shards, whose transforms are merged (see :mod:`enrollsync.llm.bwt`). Rows of the
 prefix form an interval of equal strings, of which all but the earliest are removed.
 
 A home that gets too much text, such as that of a passage in millions of documents, is split into blocks. What a
-block removes is rightly removed; what comes first in its block goes into another round. From the second round on a
-window is its own anchor. A home then has fewer distinct windows than a block holds, so the rounds shrink and end.
+block removes is rightly removed; what comes first in its block goes into another sweep. From the second sweep on a
+window is its own anchor. A home then has fewer distinct windows than a block holds, so the sweeps shrink and end.
 """
 
 from __future__ import annotations
@@ -25,13 +25,18 @@ from enrollsync.llm.anchors import PLACE, pieces_by_home
 from enrollsync.llm.arrays import offsets_of, rows_of
 from enrollsync.llm.bwt import fits_in_piece, starts_of_repeats
 from enrollsync.llm.frames import TEXT_KEY, keyed_texts, map_rows, settle, utf8, with_findings
-from enrollsync.operators.keyed import lookup, union_all
+from enrollsync.operators.keyed import in_many_tasks, lookup, union_all
 
-# A span that is removed has no data; one that must go into another round has.
+_LATER_HOME_WINDOWS = 64
+
+# Small blocks are merged together up to this size, at which the arrays of a merge still fit the processor's cache.
+_MERGE_BYTES = 24 << 10
+
+# A span that is removed has no data; one that must go into another sweep has.
 _OUTCOME = "doc_id long, text_hash long, start long, end long, data binary"
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, home_windows: int = 1024) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, home_windows: int = 512) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts earlier in the corpus.
 
     Texts are taken as UTF-8, null as empty. Earlier means a smaller ``doc_id``, or a smaller offset in the same text.
@@ -46,15 +51,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, home_windows: int = 1024)
     """
     if length < 2 or home_windows < 1:
         raise ValueError("need a length of 2 or more, and a window or more per home")
-    block_bytes = 3 * home_windows * length
     stretches = keyed_texts(docs).select(*TEXT_KEY, F.lit(0).cast("long").alias("start"), utf8().alias("data"))
     stretches = stretches.where(F.length("data") >= length)
-    spans, anchor_bytes = [docs.sparkSession.createDataFrame([], _OUTCOME).limit(0)], max(1, length * 8 // 25)
+    spans, anchor_bytes = [docs.sparkSession.createDataFrame([], _OUTCOME).limit(0)], length // 2
     while size := stretches.agg(F.sum(F.length("data"))).first()[0]:
         pieces = settle(pieces_by_home(stretches, size, length, anchor_bytes, home_windows), "pieces")
-        outcomes = settle(_merge_by_home(pieces, length, block_bytes), "merge-outcomes")
+        outcomes = settle(_merge_by_home(pieces, length, 3 * home_windows * length), "merge-outcomes")
         spans.append(outcomes.where("data IS NULL"))
-        stretches, anchor_bytes = outcomes.where("data IS NOT NULL"), length
+        stretches = outcomes.where("data IS NOT NULL")
+        # What is left are single windows and short runs, which gain nothing from large homes.
+        anchor_bytes, home_windows = length, min(home_windows, _LATER_HOME_WINDOWS)
 
     per_text = union_all(spans).groupBy(TEXT_KEY).agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
     findings = per_text.select(*TEXT_KEY, _maximal_runs(F.col("spans")).alias("removed"))
@@ -71,20 +77,18 @@ def _merge_by_home(pieces: DataFrame, length: int, block_bytes: int) -> DataFram
     sizes = pieces.groupBy("home").agg(F.ceil(F.sum(F.length("data")) / block_bytes).alias("blocks"))
     sized = lookup(pieces, settle(sizes.where("blocks > 1"), "crowded-homes"), ["home"], "left")
     dealt = sized.select("home", F.pmod(F.xxhash64(*PLACE), "blocks").alias("block"), *PLACE, "data")
-    # Merging is much work per byte, so the tasks are not to be combined by size.
-    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = dealt.repartition(tasks, "home", "block").sortWithinPartitions("home", "block")
-    return map_rows(ordered, partial(_merge_blocks, length, block_bytes // 4), _OUTCOME)
+    ordered = in_many_tasks(dealt, ["home", "block"]).sortWithinPartitions("home", "block")
+    return map_rows(ordered, partial(_merge_blocks, length), _OUTCOME)
 
 
-def _merge_blocks(length: int, least_bytes: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _merge_blocks(length: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Merge whole blocks, small ones together: any repeat among them is a true one."""
     waiting, size = [], 0
     for (_, block), its_rows in groupby(rows, itemgetter(0, 1)):
         for _, _, *place, data in its_rows:
             waiting.append((*place, data, block is not None))
             size += len(data)
-        if size >= least_bytes:
+        if size >= _MERGE_BYTES:
             yield from _outcomes(waiting, length)
             waiting, size = [], 0
     if waiting:
