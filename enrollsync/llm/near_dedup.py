@@ -7,7 +7,7 @@ that join something new, never all pairs.
 
 There are two passes. In the first, each document goes to a single neighborhood, which joins up a group of copies
 of any size in linear time. The second leaves nothing out: it compares whatever still shares a bucket without
-sharing a component.
+sharing a component, unless counting the shingles that a document has to itself proves that there is no link.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.llm.arrays import offsets_of, text_slices
+from enrollsync.llm.arrays import byte_view, offsets_of, text_slices
 from enrollsync.llm.frames import TEXT_KEY, keyed_texts, map_rows, settle, unused_name, utf8
 from enrollsync.llm.hyperminhash import BUCKETS, REGISTER_BYTES, Sketches, band_width, shingle_sets, sketch
 from enrollsync.operators.graphs import connected_components
@@ -68,9 +68,12 @@ def near_duplicates(
     candidates = settle(_with_full_sets(sets, members, docs, shingle_words), "candidates")
 
     first_links = settle(_links(_neighborhood_tiles(candidates, block_rows), candidates, rule), "first-links")
-    open_tiles = _open_bucket_tiles(members, candidates, connected_components(first_links), block_rows)
+    unsettled = settle(_open_buckets(members, candidates, connected_components(first_links), block_rows), "unsettled")
+    open_tiles = _bucket_tiles(_within_reach(unsettled, candidates, rule.threshold), candidates, block_rows)
+    last_links = settle(_links(open_tiles, candidates, rule), "last-links")
+
     copies = lookup(linkable, sets.select("digest", F.col("doc_id").alias("first")), ["digest"])
-    links = first_links.union(_links(open_tiles, candidates, rule)).union(copies.select("doc_id", "first"))
+    links = first_links.union(last_links).union(copies.select("doc_id", "first"))
     named = connected_components(settle(links.where("a != b"), "links"))
     smallest = lookup(named, named.groupBy("component").agg(F.min("node").alias("smallest")), ["component"])
 
@@ -146,29 +149,67 @@ def _neighborhood_tiles(candidates: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _open_bucket_tiles(members: DataFrame, candidates: DataFrame, components: DataFrame, block_rows: int) -> DataFrame:
-    """Tiles that cover each pair of a bucket's members that ``components`` has not joined.
-
-    A large bucket is cut into blocks, and a tile is a pair of blocks. Its largest component gets blocks of its own,
-    which need not meet each other.
-    """
+def _open_buckets(members: DataFrame, candidates: DataFrame, components: DataFrame, block_rows: int) -> DataFrame:
+    """The members of buckets that hold several ``components``. A bucket is ``crowded`` if it does not fit a block."""
     known = candidates.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
     known = known.join(components.toDF("doc_id", "component"), "doc_id", "left")
     placed = members.drop("hub").join(known.withColumn("component", F.coalesce("component", "doc_id")), "doc_id")
-    parts = placed.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    buckets = parts.groupBy("bucket").agg(F.sum("weight").alias("total"), F.expr("max(struct(weight, component)) main"))
+    buckets = placed.groupBy("bucket").agg(
+        (F.sum("weight") > block_rows).alias("crowded"), F.expr("min(component) < max(component) AS open")
+    )
+    return lookup(placed, buckets.where("open").drop("open"), ["bucket"])
+
+
+def _within_reach(members: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members without those of crowded buckets that cannot have a link there, and with a flag ``loose``.
+
+    What crowds a bucket without being linked is mostly text around a common passage. If a document has n shingles, of
+    which u are in no other document of a crowded bucket, none of these is more than (n - u) / n like it. It is loose
+    if (n - u) / (n + u) is below the threshold, and then so is its similarity to any other loose one.
+    """
+
+    @F.arrow_udf("array<long>")
+    def unpacked(sets: pa.Array) -> pa.Array:
+        data, offsets = byte_view(sets)
+        return pa.ListArray.from_arrays((offsets // 8).astype(np.int32), data.view(np.int64))
+
+    crowd = candidates.join(members.where("crowded"), "doc_id", "left_semi")
+    holders = crowd.select("doc_id", F.explode(unpacked("shingles")).alias("shingle")).groupBy("shingle")
+    unique = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
+    sizes = crowd.groupBy("doc_id").agg(F.expr("if(count(*) = 1, max(n_shingles), NULL) AS n"))
+    counted = settle(unique.groupBy("doc_id").agg(F.count("*").alias("u")).join(sizes, "doc_id"), "own-shingles")
+
+    def below_threshold(union: str) -> Column:
+        return F.expr(f"(crowded AND (n - u) * {threshold.denominator} < ({union}) * {threshold.numerator}) IS TRUE")
+
+    reachable = members.join(counted, "doc_id", "left").where(~below_threshold("n"))
+    return reachable.select(*members.columns, below_threshold("n + u").alias("loose"))
+
+
+def _bucket_tiles(members: DataFrame, candidates: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles that cover each pair of a bucket's members that may still have to be linked.
+
+    A crowded bucket is cut into blocks, and a tile is a pair of blocks. Its ``main`` camp, which is its largest
+    component or, as null, its loose members, gets blocks of its own that need not meet each other.
+    """
+    in_camps = members.selectExpr("*", "explode(if(loose, array(component, NULL), array(component))) AS camp")
+    camps = in_camps.groupBy("bucket", "camp").agg(F.sum("weight").alias("weight"))
+    buckets = camps.groupBy("bucket").agg(
+        F.expr("sum(weight) FILTER (WHERE camp IS NOT NULL) AS total"), F.expr("max(struct(weight, camp)) AS main")
+    )
     apart = F.when(F.col("total") > block_rows, F.col("main.weight")).otherwise(0)
-    layouts = buckets.where("total > main.weight").select(
+    layouts = buckets.where(F.col("total") > apart).select(
         "bucket",
-        F.when(apart > 0, F.col("main.component")).alias("main"),
+        F.col("main.camp").alias("main"),
         F.ceil(apart / block_rows).alias("main_blocks"),
         F.ceil((F.col("total") - apart) / block_rows).alias("other_blocks"),
     )
 
-    in_main, mains, others = F.expr("component = main"), F.col("main_blocks"), F.col("other_blocks")
+    in_main = F.expr("main_blocks > 0 AND coalesce(component = main, loose)")
+    mains, others = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(in_main, others + _block(mains, F.col("band"))).otherwise(_block(others, F.col("band")))
     facing = F.explode(F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1))
-    opened = lookup(placed, settle(layouts, "open-buckets"), ["bucket"])
+    opened = lookup(members, settle(layouts, "open-buckets"), ["bucket"])
     opened = opened.join(candidates.select(*TEXT_KEY, "n_shingles", "sketch"), "doc_id")
     return opened.select("*", block.alias("block"), facing.alias("facing")).withColumns(
         {

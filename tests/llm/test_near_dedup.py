@@ -79,6 +79,21 @@ def test_the_second_pass_alone_finds_every_link(spark, monkeypatch):
     assert groups_of(near_duplicates(corpus(spark, texts), 0.85, block_rows=16)) == near_duplicate_groups(texts, "0.85")
 
 
+def test_texts_around_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    chance, tile_rows, links = random.Random(5), [], near_dedup._links
+    passage = prose(chance, 100)
+    texts = {id: f"{passage} {prose(chance, chance.choice([12, 30]))}" for id in range(600)}
+    texts |= {600: passage + " and", 601: texts[0] + " more", 602: texts[1] + " more"}
+
+    def counting(tiles, *others):
+        tile_rows.append(tiles.count())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    assert groups_of(near_duplicates(corpus(spark, texts), 0.85, block_rows=8)) == near_duplicate_groups(texts, "0.85")
+    assert tile_rows[1] < 36 * len(texts)
+
+
 def test_the_threshold_itself_links(spark):
     pools = [words(random.Random(seed), 104) for seed in (1, 2)]
     texts = {1: pools[0], 2: pools[0][:89], 3: pools[1], 4: pools[1][:88]}
