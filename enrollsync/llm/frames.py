@@ -20,14 +20,25 @@ TEXT_KEY = ["doc_id", "text_hash"]
 # A single file of this size is worth several tasks, but has too few row groups to give them work.
 _FEW_ROW_GROUPS = range(1 << 20, 128 << 20)
 
+# Spark's Arrow batches of documents take tens of MB, which the JVM and each Python worker hold several times over.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _WHILE_SETTLING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
+def tune_session(spark: SparkSession) -> None:
+    """Have Spark split skewed joins and keep Arrow batches small, unless the session's owner has decided otherwise."""
+    enable_skew_handling(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<folder>/<name>.parquet``."""
+    tune_session(spark)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     rows = spark.read.parquet(path)
     if (Location(spark, path).file_size() or 0) in _FEW_ROW_GROUPS:
@@ -41,7 +52,7 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     An operator of several steps thus needs the disk of its largest step, and a lost executor costs part of one step.
     """
     spark = rows.sparkSession
-    enable_skew_handling(spark)
+    tune_session(spark)
     before = {name: spark.conf.get(name) for name in _WHILE_SETTLING}
     try:
         for name, value in _WHILE_SETTLING.items():
