@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from enrollsync.files import Location
 from enrollsync.llm.frames import map_rows, settle, utf8
 from enrollsync.llm.seekable import SeekableReader, SeekableWriter
-from enrollsync.operators.keyed import lookup
+from enrollsync.operators.keyed import in_many_tasks, lookup
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -97,7 +97,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     yield from (parse_record(frame[offset : offset + length]) for _, _, offset, length in in_frame)
 
     places = index.select("bundle", "frame", "offset", "length")
-    places = places.repartition("bundle", F.floor(F.col("frame") / _FRAMES_READ_TOGETHER))
+    places = in_many_tasks(places, ["bundle", F.floor(F.col("frame") / _FRAMES_READ_TOGETHER)])
     return map_rows(places.sortWithinPartitions("bundle", "frame", "offset"), read_frames, RECORDS)
 
 
@@ -108,13 +108,15 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     """
     records = settle(records, "records")
     responses = records.where("record_type = 'response'")
-    targets = responses.select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *inherited)
+    targets = responses.selectExpr("record_id AS refers_to_id", "page_id AS refers_to", *inherited)
     revisits = records.where("record_type = 'revisit'").drop(*inherited)
     resolved = lookup(revisits, targets.dropDuplicates(["refers_to_id"]), ["refers_to_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def format_record(page_id: int | None, url: bytes, payload: bytes, original_id: int | None, date: str) -> tuple[str, bytes]:
+def format_record(
+    page_id: int | None, url: bytes, payload: bytes, original_id: int | None, date: str
+) -> tuple[str, bytes]:
     """The identifier and the bytes of a page's record, which is a revisit if ``original_id`` names another page."""
     digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
