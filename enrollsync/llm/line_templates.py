@@ -25,8 +25,7 @@ from enrollsync.operators.keyed import computed_once, lookup
 WILDCARD = "<*>"
 
 # What marks a token as a value: a digit, a mail address or a URL.
-_VALUE_SIGN = r"[0-9@]|://"
-_VALUE_TOKEN = rf"(?<!\S)(?=\S*?(?:{_VALUE_SIGN}))\S+"
+_VALUE_TOKEN = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
 
 
 class Templates(NamedTuple):
@@ -84,18 +83,21 @@ def drop_template_lines(docs: DataFrame, mined: Templates, keep_first: bool = Fa
     return with_derived(marked, F.split("text", "\n"), cleaned)
 
 
-def _tokens(line: Column) -> Column:
+def _shape(line: Column) -> Column:
+    """The line's tokens, values masked, with one space between them. Most lines have that form already."""
     masked = F.regexp_replace(line, _VALUE_TOKEN, WILDCARD)
-    worth_masking = line.rlike(_VALUE_SIGN) & masked.rlike(r"[^\s<*>]")
-    return F.array_remove(F.split(F.when(worth_masking, masked).otherwise(line), r"\s+"), "")
+    spaced = F.regexp_replace(F.when(masked.rlike(r"[^\s<*>]"), masked).otherwise(line), r"\s+", " ")
+    irregular = line.rlike(r"[0-9@\t-\r]") | line.contains("://") | line.contains("  ")
+    return F.trim(F.when(irregular, spaced).otherwise(line))
 
 
 def _lines_of_busy_leaves(texts: DataFrame, min_lines: int, leading_tokens: int) -> DataFrame:
     """The place, ``leaf`` and ``shape`` of each line whose leaf has enough lines to hold a recurring template."""
     lines = texts.select(*TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    parsed = computed_once(lines, "tokens", _tokens(F.col("line"))).where(F.size("tokens") > 0)
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens))
-    hashes = [leaf.alias("leaf"), F.xxhash64("tokens").alias("shape")]
+    parsed = computed_once(lines, "shape", _shape(F.col("line"))).where("shape != ''")
+    token_count = F.expr("octet_length(shape) - octet_length(replace(shape, ' ')) + 1")
+    leaf = F.xxhash64(token_count, F.substring_index("shape", " ", leading_tokens))
+    hashes = [leaf.alias("leaf"), F.xxhash64("shape").alias("shape")]
     placed = settle(parsed.select(*TEXT_KEY, "line_no", *hashes), "lines")
     busy = placed.groupBy("leaf").count().where(F.col("count") >= min_lines)
     return settle(lookup(placed, busy, ["leaf"], "left_semi"), "busy-lines")
@@ -112,7 +114,8 @@ def _shapes(texts: DataFrame, lines: DataFrame) -> DataFrame:
     holders = computed_once(texts.join(wanted, TEXT_KEY), "lines", F.split("text", "\n"))
     read = F.transform("wanted", lambda shape: shape.withField("line", F.col("lines")[shape.line_no]))
     found = holders.select(F.inline(read)).dropDuplicates(["leaf", "shape"])
-    return settle(found.select("leaf", "shape", "n_docs", _tokens(F.col("line")).alias("tokens")), "shapes")
+    tokens = F.split(_shape(F.col("line")), " ").alias("tokens")
+    return settle(found.select("leaf", "shape", "n_docs", tokens), "shapes")
 
 
 def _generalize(shapes: DataFrame, leading_tokens: int, similarity: float) -> DataFrame:
