@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import count, islice, pairwise
 from pathlib import Path
@@ -27,11 +28,16 @@ from tokenizers import Tokenizer
 from enrollsync.llm.arrays import SLICE_BYTES, binary_array, byte_view, cuts_by_size, text_slices
 from enrollsync.llm.frames import utf8
 
-# How many encoded chunks a Python worker remembers, and how long each may be. Others are encoded anew.
+# How many encoded chunks and words a Python worker remembers, and how long each may be. Others are encoded anew.
 MEMO_ENTRIES = 1_000_000
-MEMO_CHUNK_BYTES = 32
+MEMO_KEY_LENGTH = 32
 
+# An entry of the queue is one number: a merge's rank above the place of its left symbol. It is negative for no merge.
+_PLACE_BITS = 32
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
+_NO_MERGE = -1 << _PLACE_BITS
 _MERGED_AWAY = -1
+
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
@@ -92,39 +98,52 @@ def decode(encoded: DataFrame, tokenizer: Mapping[str, Any]) -> DataFrame:
     return encoded.withColumn("decoded", F.make_valid_utf8(concatenated("token_ids").cast("string")))
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges``, which map a pair of ids to its rank and merged id: lowest rank first, then leftmost."""
-    queue = [(*merges[pair], left, pair) for left, pair in enumerate(pairwise(symbols)) if pair in merges]
-    heapify(queue)
-    # One more node closes the list at both ends, since index -1 reaches it too.
-    symbols = [*symbols, _MERGED_AWAY]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    while queue:
-        _, merged, left, pair = heappop(queue)
-        right = after[left]
-        if (symbols[left], symbols[right]) != pair:
-            continue
-        symbols[left], symbols[right] = merged, _MERGED_AWAY
-        after[left] = after[right]
-        before[after[left]] = left
-        if (pair := (symbols[before[left]], merged)) in merges:
-            heappush(queue, (*merges[pair], before[left], pair))
-        if (pair := (merged, symbols[after[left]])) in merges:
-            heappush(queue, (*merges[pair], left, pair))
-    return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
+class Merges:
+    """The merges of a vocabulary, given as ``(left, right, merged)`` ids in the order of their ranks."""
+
+    def __init__(self, triples: Sequence[Sequence[int]]) -> None:
+        self._merged = [merged for _, _, merged in triples]
+        self._priorities: dict[int, dict[int, int]] = defaultdict(dict)
+        for rank, (left, right, _) in enumerate(triples):
+            self._priorities[left][right] = rank << _PLACE_BITS
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge neighbors until none can be: the lowest rank first, and of equal pairs the leftmost."""
+        priorities = self._priorities
+        # One more node closes the list at both ends, since index -1 reaches it too.
+        symbols = [*symbols, _MERGED_AWAY]
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+        # Each node's entry for the pair that it begins now. Any other entry for that place is stale.
+        current = [priorities[a].get(b, _NO_MERGE) + left for left, (a, b) in enumerate(pairwise(symbols))]
+        queue = [entry for entry in current if entry >= 0]
+        heapify(queue)
+        while queue:
+            entry = heappop(queue)
+            if current[left := entry & _PLACE_MASK] != entry:
+                continue
+            right = after[left]
+            symbols[left], symbols[right], current[right] = self._merged[entry >> _PLACE_BITS], _MERGED_AWAY, _NO_MERGE
+            after[left] = after[right]
+            before[after[left]] = left
+            for place in (before[left], left) if left else (left,):
+                current[place] = entry = priorities[symbols[place]].get(symbols[after[place]], _NO_MERGE) + place
+                if entry >= 0:
+                    heappush(queue, entry)
+        return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
 class _Encoder:
-    """Encodes texts chunk by chunk, each distinct chunk once. A chunk is a run of white space and what follows it."""
+    """Encodes texts, each distinct chunk and word once. A chunk is white space and what follows it."""
 
-    def __init__(self, rules: str, symbols: dict, last_symbols: dict, merges: dict, added: dict, memo: dict) -> None:
+    def __init__(self, rules: str, symbols: dict, last_symbols: dict, merges: list, added: dict, memo: dict) -> None:
         word_rules = Tokenizer.from_str(rules)
         self._normalize = word_rules.normalizer.normalize_str if word_rules.normalizer else str
         self._cut_into_words = word_rules.pre_tokenizer.pre_tokenize_str
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
         self._cut_at_added = re.compile(f"({longest_first})").split
-        self._symbols, self._last_symbols, self._merges = symbols, last_symbols, merges
-        self._added, self._memo = added, memo
+        self._symbols, self._last_symbols, self._merges, self._added = symbols, last_symbols, Merges(merges), added
+        # The packed ids of chunks, which are bytes, and of words, which are strings.
+        self._memo: dict[bytes | str, bytes] = memo
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         data, offsets = byte_view(texts)
@@ -134,24 +153,32 @@ class _Encoder:
         encoded = [known(chunk) or self._encode_chunk(chunk) for chunk in chunks.dictionary.to_numpy(False)]
         id_bytes, id_offsets = byte_view(pa.array(encoded, pa.binary()).take(chunks.indices))
         if len(self._memo) > MEMO_ENTRIES:
-            # Frequent chunks are met early, so the newest entries are the least likely to be needed again.
-            for chunk in list(islice(reversed(self._memo), len(self._memo) - MEMO_ENTRIES * 3 // 4)):
-                del self._memo[chunk]
+            # Frequent words are met early, so the newest entries are the least likely to be needed again.
+            for key in list(islice(reversed(self._memo), len(self._memo) - MEMO_ENTRIES * 3 // 4)):
+                del self._memo[key]
         starts = id_offsets[np.searchsorted(edges, offsets)] // 4
         return pa.ListArray.from_arrays(starts.astype(np.int32), id_bytes.view(np.int32))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for part in self._cut_at_added(chunk.decode(errors="replace")):
+        pieces = []
+        for part in self._cut_at_added(chunk.decode("utf-8", "replace")):
             if part in self._added:
-                ids.append(self._added[part])
-                continue
-            for word, _ in self._cut_into_words(self._normalize(part)):
-                symbols = [*map(self._symbols.get, word[:-1]), self._last_symbols.get(word[-1])]
-                ids.extend(merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges))
-        if len(chunk) <= MEMO_CHUNK_BYTES:
-            self._memo[chunk] = ids.tobytes()
-        return ids.tobytes()
+                pieces.append(array("i", [self._added[part]]))
+            else:
+                words = self._cut_into_words(self._normalize(part))
+                pieces += [self._memo.get(word) or self._encode_word(word) for word, _ in words]
+        return self._remembered(chunk, b"".join(pieces))
+
+    def _encode_word(self, word: str) -> bytes:
+        symbols = [*map(self._symbols.get, word[:-1]), self._last_symbols.get(word[-1])]
+        if None in symbols:
+            symbols = [symbol for symbol in symbols if symbol is not None]
+        return self._remembered(word, array("i", self._merges.apply(symbols)).tobytes())
+
+    def _remembered(self, key: bytes | str, ids: bytes) -> bytes:
+        if len(key) <= MEMO_KEY_LENGTH:
+            self._memo[key] = ids
+        return ids
 
 
 def _encoding_tables(tokenizer: Mapping[str, Any]) -> dict[str, Any]:
@@ -163,7 +190,7 @@ def _encoding_tables(tokenizer: Mapping[str, Any]) -> dict[str, Any]:
         "rules": json.dumps({**rules, "model": {"type": "BPE", "vocab": {}, "merges": []}}),
         "symbols": {string: number for string, number in vocabulary.items() if len(string) == 1},
         "last_symbols": {string[0]: number for string, number in vocabulary.items() if string[1:] == word_end},
-        "merges": {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)},
+        "merges": [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs],
         "added": {token["content"]: token["id"] for token in tokenizer["added_tokens"]},
     }
 

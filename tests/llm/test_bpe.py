@@ -24,10 +24,10 @@ def tokenizer_file(name):
 
 def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():
     a, b, c, ab, bc, aa, abc = range(7)
-    merges = {(b, c): (0, bc), (a, b): (1, ab), (a, a): (2, aa), (a, bc): (3, abc)}
-    assert bpe.merge_symbols([a, b, c, a, b], merges) == [abc, ab]
-    assert bpe.merge_symbols([a] * 5, merges) == [aa, aa, a]
-    assert bpe.merge_symbols([c], merges) == [c] and bpe.merge_symbols([], merges) == []
+    merges = bpe.Merges([(b, c, bc), (a, b, ab), (a, a, aa), (a, bc, abc)])
+    assert merges.apply([a, b, c, a, b]) == [abc, ab]
+    assert merges.apply([a] * 5) == [aa, aa, a]
+    assert merges.apply([c]) == [c] and merges.apply([]) == []
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
