@@ -13,23 +13,23 @@ import re
 from array import array
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
-from itertools import count, islice, pairwise
+from itertools import count, pairwise
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from enrollsync.llm.arrays import SLICE_BYTES, binary_array, byte_view, cuts_by_size, text_slices
-from enrollsync.llm.frames import utf8
+from enrollsync.llm.frames import utf8, with_derived
+from enrollsync.llm.memo import Memo
 
-# How many encoded chunks a Python worker remembers, and how long each may be. Others are encoded anew.
-MEMO_ENTRIES = 1_000_000
-MEMO_CHUNK_BYTES = 32
+# How many encoded chunks a Python worker remembers, at 64 bytes each. Others are encoded anew.
+MEMO_ENTRIES = 1 << 20
 
 _MERGED_AWAY = -1
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -59,8 +59,7 @@ def encode(docs: DataFrame, tokenizer: Mapping[str, Any]) -> DataFrame:
     added. Bytes that are not UTF-8 count as U+FFFD. No text is truncated, a repeated row is encoded each time,
     and an empty table stays empty.
     """
-    # A worker keeps a broadcast value between tasks, and with it the memo that they fill.
-    shared = docs.sparkSession.sparkContext.broadcast({**_encoding_tables(tokenizer), "memo": {}})
+    shared = docs.sparkSession.sparkContext.broadcast(_encoding_tables(tokenizer))
 
     @F.arrow_udf("array<int>")
     def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -75,21 +74,29 @@ def decode(encoded: DataFrame, tokenizer: Mapping[str, Any]) -> DataFrame:
     With a byte-level decoder this restores the text. A file without a decoder has its strings joined by spaces.
     A null list gives the empty text, and null or unknown ids are skipped.
     """
-    strings = {number: string for string, number in tokenizer["model"]["vocab"].items()}
-    byte_of = _bytes_by_symbol()
-    spell = (lambda string: bytes(map(byte_of.get, string))) if tokenizer["decoder"] else str.encode
-    added = {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
-    spelled = {number: spell(string) for number, string in strings.items() if number not in added} | added
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(map(spelled.get, range(max(spelled) + 1))))
-    separator = b"" if tokenizer["decoder"] else b" "
+    shared = encoded.sparkSession.sparkContext.broadcast(_decoding_tables(tokenizer))
 
     @F.arrow_udf("binary")
     def concatenated(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in columns:
             for first, end in cuts_by_size(lists.offsets.to_numpy(), SLICE_BYTES // 4):
-                yield _concatenate(lists[first:end], shared.value, separator)
+                yield _concatenate(lists[first:end], **shared.value)
+
+    return encoded.withColumn("decoded", _as_text(concatenated("token_ids")))
 
-    return encoded.withColumn("decoded", F.make_valid_utf8(concatenated("token_ids").cast("string")))
+
+def round_trip(docs: DataFrame, tokenizer: Mapping[str, Any]) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task where the two would take one each."""
+    shared = docs.sparkSession.sparkContext.broadcast((_encoding_tables(tokenizer), _decoding_tables(tokenizer)))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding, decoding = shared.value
+        for ids in map(_Encoder(**encoding).encode_texts, text_slices(columns)):
+            yield pa.StructArray.from_arrays([ids, _concatenate(ids, **decoding)], ["ids", "decoded"])
+
+    both = token_ids.asNondeterministic()(utf8())
+    return with_derived(docs, both, lambda found: {"token_ids": found.ids, "decoded": _as_text(found.decoded)})
 
 
 def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -117,31 +124,28 @@ def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int
 class _Encoder:
     """Encodes texts chunk by chunk, each distinct chunk once. A chunk is a run of white space and what follows it."""
 
-    def __init__(self, rules: str, symbols: dict, last_symbols: dict, merges: dict, added: dict, memo: dict) -> None:
+    def __init__(
+        self, rules: str, symbols: dict, last_symbols: dict, merges: dict, added: dict, id_type: str, memo: Memo
+    ) -> None:
         word_rules = Tokenizer.from_str(rules)
         self._normalize = word_rules.normalizer.normalize_str if word_rules.normalizer else str
         self._cut_into_words = word_rules.pre_tokenizer.pre_tokenize_str
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
         self._cut_at_added = re.compile(f"({longest_first})").split
         self._symbols, self._last_symbols, self._merges = symbols, last_symbols, merges
-        self._added, self._memo = added, memo
+        self._added, self._id_type, self._memo = added, id_type, memo
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         data, offsets = byte_view(texts)
         edges = _chunk_edges(data, offsets)
         chunks = binary_array(data, edges).dictionary_encode()
-        known = self._memo.get
-        encoded = [known(chunk) or self._encode_chunk(chunk) for chunk in chunks.dictionary.to_numpy(False)]
-        id_bytes, id_offsets = byte_view(pa.array(encoded, pa.binary()).take(chunks.indices))
-        if len(self._memo) > MEMO_ENTRIES:
-            # Frequent chunks are met early, so the newest entries are the least likely to be needed again.
-            for chunk in list(islice(reversed(self._memo), len(self._memo) - MEMO_ENTRIES * 3 // 4)):
-                del self._memo[chunk]
-        starts = id_offsets[np.searchsorted(edges, offsets)] // 4
-        return pa.ListArray.from_arrays(starts.astype(np.int32), id_bytes.view(np.int32))
+        id_bytes, id_offsets = byte_view(self._memo.map(self._encode_chunk, chunks.dictionary).take(chunks.indices))
+        ids = id_bytes.view(self._id_type)
+        starts = id_offsets[np.searchsorted(edges, offsets)] // ids.itemsize
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids.astype(np.int32))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = array("i")
+        ids = array(self._id_type)
         for part in self._cut_at_added(chunk.decode(errors="replace")):
             if part in self._added:
                 ids.append(self._added[part])
@@ -149,8 +153,6 @@ class _Encoder:
             for word, _ in self._cut_into_words(self._normalize(part)):
                 symbols = [*map(self._symbols.get, word[:-1]), self._last_symbols.get(word[-1])]
                 ids.extend(merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges))
-        if len(chunk) <= MEMO_CHUNK_BYTES:
-            self._memo[chunk] = ids.tobytes()
         return ids.tobytes()
 
 
@@ -159,15 +161,35 @@ def _encoding_tables(tokenizer: Mapping[str, Any]) -> dict[str, Any]:
     vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     rules = {name: tokenizer[name] for name in ("normalizer", "pre_tokenizer")}
+    added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     return {
         "rules": json.dumps({**rules, "model": {"type": "BPE", "vocab": {}, "merges": []}}),
         "symbols": {string: number for string, number in vocabulary.items() if len(string) == 1},
         "last_symbols": {string[0]: number for string, number in vocabulary.items() if string[1:] == word_end},
         "merges": {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)},
-        "added": {token["content"]: token["id"] for token in tokenizer["added_tokens"]},
+        "added": added,
+        "id_type": np.min_scalar_type(max([*vocabulary.values(), *added.values()])).char,
+        # A worker keeps a broadcast value between tasks, and with it the memo that they fill.
+        "memo": Memo(MEMO_ENTRIES),
     }
 
 
+def _decoding_tables(tokenizer: Mapping[str, Any]) -> dict[str, Any]:
+    strings = {number: string for string, number in tokenizer["model"]["vocab"].items()}
+    byte_of = _bytes_by_symbol()
+    spell = (lambda string: bytes(map(byte_of.get, string))) if tokenizer["decoder"] else str.encode
+    added = {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
+    spelled = {number: spell(string) for number, string in strings.items() if number not in added} | added
+    return {
+        "vocabulary": pa.array(map(spelled.get, range(max(spelled) + 1))),
+        "separator": b"" if tokenizer["decoder"] else b" ",
+    }
+
+
+def _as_text(decoded: Column) -> Column:
+    return F.make_valid_utf8(decoded.cast("string"))
+
+
 def _chunk_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The edges of the texts, and the spaces and line feeds that surely follow something other than white space."""
     blanks = np.flatnonzero((data == 0x20) | (data == 0x0A))

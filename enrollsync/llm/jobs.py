@@ -64,8 +64,7 @@ def find_exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, input_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and report the number of its tokens and digests of both forms."""
-    tokenizer = open_tokenizer(tokenizer_file)
-    decoded = bpe.decode(bpe.encode(read_table(spark, input_dir, "documents"), tokenizer), tokenizer)
+    decoded = bpe.round_trip(read_table(spark, input_dir, "documents"), open_tokenizer(tokenizer_file))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -22,6 +22,10 @@ def tokenizer_file(name):
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
+def in_two_steps(docs, tokenizer):
+    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+
+
 def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():
     a, b, c, ab, bc, aa, abc = range(7)
     merges = {(b, c): (0, bc), (a, b): (1, ab), (a, a): (2, aa), (a, bc): (3, abc)}
@@ -31,13 +35,14 @@ def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_and_decoded_texts_equal_the_tokenizers_package(spark, name, monkeypatch):
+@pytest.mark.parametrize("there_and_back", [in_two_steps, bpe.round_trip])
+def test_ids_and_decoded_texts_equal_the_tokenizers_package(spark, name, there_and_back, monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 100)
     chance = random.Random(1)
     texts = [None, "", " ", "ab" * 50_000, "word " * 500_000]
     texts += ["".join(chance.choices(SCRAPS, k=chance.randrange(30))) for _ in range(3000)]
     ours, theirs = bpe.read_tokenizer(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
-    found = records(bpe.decode(bpe.encode(corpus(spark, dict(enumerate(texts))), ours), ours))
+    found = records(there_and_back(corpus(spark, dict(enumerate(texts))), ours))
     assert len(found) == len(texts)
     for row in found:
         ids = theirs.encode(row["text"] or "", add_special_tokens=False).ids
@@ -55,16 +60,17 @@ def test_the_report_on_the_sample_table(spark, data_dir, capsys):
     report = jobs.tokenize_documents(spark, folder)
     plan = plan_of(report, capsys)
     assert rows(report) == bag(*expected)
-    assert plan.count("token_ids(") == 1 and "Exchange" not in plan
+    assert plan.count("token_ids(") == 1 and "concatenated(" not in plan and "Exchange" not in plan
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("there_and_back", [in_two_steps, bpe.round_trip])
+def test_odd_rows(spark, there_and_back):
     tokenizer = jobs.open_tokenizer()
     docs = with_clashing_columns(corpus(spark, [(None, "A"), (1, "b"), (1, "b")]), "token_ids", "decoded")
-    found = records(bpe.decode(bpe.encode(docs, tokenizer), tokenizer))
+    found = records(there_and_back(docs, tokenizer))
     assert rows(found, "doc_id", "decoded") == bag((None, "a</w>"), (1, "b</w>"), (1, "b</w>"))
     assert clashing_columns_are_intact(found)
-    assert bpe.decode(bpe.encode(corpus(spark, []), tokenizer), tokenizer).isEmpty()
+    assert there_and_back(corpus(spark, []), tokenizer).isEmpty()
 
     lists = typed_frame(spark, "token_ids array<int>", [(None,), ([0, None, 10**8, 1, -5],), ([2],)]).coalesce(1)
     assert rows(bpe.decode(lists, tokenizer), "decoded") == bag(("",), ('! "',), ("#",))
