@@ -46,6 +46,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             _add_run_options(parser)
         elif name in ("state_dir", "outbox_dir") and job.__name__ in KEEP_STATE:
             parser.add_argument(flag, required=True)
+        elif parameter.default is False:
+            parser.add_argument(flag, action="store_true")
         else:
             value_type, *_ = get_args(types[name]) or (types[name],)
             hint = None if parameter.default is None else "default: %(default)s"

@@ -168,6 +168,14 @@ def _report_refusals(output: Output, settled: DataFrame, run: Run) -> None:
     table.replace(errors.unionByName(table.read().where(F.col("run") != run.name)) if table.exists() else errors)
 
 
+def second_attempts(outbox: Outbox, crm_replies: DataFrame, merged_histories: DataFrame, state: SyncState) -> DataFrame:
+    """The retries and resends that a sealed outbox's creates need. Those refused for good go to the error table."""
+    settled = materialize(replies.settle(outbox.creates(), crm_replies, merged_histories), "settled-creates")
+    _report_refusals(state.output, settled, outbox.run)
+    retries = messages.as_retries(settled.where("outcome = 'conflict'"))
+    return union_all([retries.select(*MESSAGE_COLUMNS, "crm_id"), _resends(settled)])
+
+
 def retry_conflicts(
     spark: SparkSession,
     input_dir: str,
@@ -231,11 +239,9 @@ def follow_up(
     merged = IdMerge(crm_replies, state).commit()
     section, version = outbox.section("follow_up"), SyncState(landing, state_dir).version
     if section.tag() != version:
-        settled = materialize(replies.settle(outbox.creates(), crm_replies, merged), "settled-creates")
-        _report_refusals(state.output, settled, outbox.run)
         links = edges(merged)
         new_links = messages.link_messages(links.join(outbox.section("links").read(), links.columns, "left_anti"))
-        to_send = [messages.as_retries(settled.where("outcome = 'conflict'")), _resends(settled), new_links]
+        to_send = [second_attempts(outbox, crm_replies, merged, state), new_links]
         section.replace(union_all(rows.select(MESSAGE_COLUMNS) for rows in to_send), version)
     errors = state.output.table(_ERRORS).read().where(F.col("run") == outbox.run.name)
     return section.read().union(errors.withColumn("action", F.lit("refused")).select(MESSAGE_COLUMNS))

@@ -17,7 +17,7 @@ from enrollsync.operators.links import edges
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.ingest import parse_responses
 from enrollsync.plans.messages import routed_records
-from enrollsync.plans.replies import IdMerge
+from enrollsync.plans.replies import IdMerge, second_attempts
 from enrollsync.plans.staging import Staging
 from enrollsync.session import built_once, concurrently, scratch_dir, scratch_scope
 from enrollsync.sinks.outbox import SECTIONS, Outbox
@@ -46,6 +46,7 @@ class SyncRun:
         # The draft's folder names both the run and the state that it began from.
         self._tag = self.draft.folder
         self._staging = Staging(extract, self._tag)
+        self._outbox_dir = outbox_dir
         self._outbox = Outbox(self.spark, outbox_dir, extract.run)
 
     @classmethod
@@ -96,11 +97,15 @@ class SyncRun:
     def answers(self) -> DataFrame:
         return self.id_merge.save_answers(self.draft)
 
-    def record_messages(self, entity: Entity) -> DataFrame:
+    @property
+    def known_ids(self) -> DataFrame:
         """Records are split against the histories of the run's start, so none is both created and updated."""
+        return self.state.histories
+
+    def record_messages(self, entity: Entity) -> DataFrame:
         # Asked for first, so that they are parsed while staging is under way.
         conflicts = replies.existing_ids(self.answers)
-        records = routed_records(self.staged[entity], self.state.histories, entity)
+        records = routed_records(self.staged[entity], self.known_ids, entity)
         actions = messages.with_action(records).join(conflicts, RECORD, "left")
         return messages.with_payload(messages.with_retries(actions))
 
@@ -138,20 +143,57 @@ class SyncRun:
         self._outbox.section(name).replace(rows, self._tag)
 
 
+class CarryingRun(SyncRun):
+    """A run that also takes over the creates that the run before it left open, whether they are due again or not.
+
+    Its resends are creates for the next run to take over in turn, so a record is carried until the CRM has it or
+    has refused it for good, and only the last outbox is ever read.
+    """
+
+    @property
+    def known_ids(self) -> DataFrame:
+        """A record whose create has just been acknowledged is updated."""
+        return self.merged_histories
+
+    def record_messages(self, entity: Entity) -> DataFrame:
+        """A record that is staged again goes out with its new values only."""
+        own = super().record_messages(entity)
+        if self.state.last_run_us is None:
+            return own
+        carried = self._left_open.where(F.col("object_type") == entity.object_type)
+        return union_all([own, carried.join(self.staged[entity].select(*entity.record_columns()), RECORD, "left_anti")])
+
+    @built_once
+    def _left_open(self) -> DataFrame:
+        last = Outbox(self.spark, self._outbox_dir, self.run.at(self.state.last_run_us))
+        if not last.is_sealed():
+            raise ValueError(f"cannot take over the creates of run {last.run.name}: its outbox is gone")
+        # A conflict stays true, whereas an older failure was about other values than those sent last.
+        is_older = F.col("received_at") < F.timestamp_micros(F.lit(last.run.start_us))
+        current = self.crm_replies.where(~is_older.eqNullSafe(True) | (F.col("status_code") == replies.CONFLICT_STATUS))
+        attempts = second_attempts(last, current, self.merged_histories, self.state)
+        return attempts.join(last.retries(), [*RECORD, "action"], "left_anti")
+
+
 def sync_run(
     spark: SparkSession,
     input_dir: str,
     state_dir: str | None = None,
     outbox_dir: str | None = None,
     run: Run = DEFAULT_RUN,
+    carry_creates: bool = False,
 ) -> DataFrame:
     """Run the whole incremental sync and return its outbox, one row per message.
 
     It stages what is due, writes new template options, creates, updates, retries and links, records the ids
     that the CRM has assigned, and then moves the mark to the run's start. A run that stopped is finished by
     starting it again with the same start; one that has finished is left alone.
+
+    With ``carry_creates`` it also does for the run before it what ``follow_up`` does: conflicts are retried, failed
+    and unanswered creates are sent again, and refused ones go to the error table.
     """
-    return SyncRun.over(Landing(spark, input_dir), state_dir, outbox_dir, run).execute().read()
+    kind = CarryingRun if carry_creates else SyncRun
+    return kind.over(Landing(spark, input_dir), state_dir, outbox_dir, run).execute().read()
 
 
 def sync_initial_load(
@@ -174,18 +216,20 @@ def sync_from_responses(
     state_dir: str | None = None,
     outbox_dir: str | None = None,
     run: Run = DEFAULT_RUN,
+    carry_creates: bool = False,
 ) -> DataFrame:
     """Run the whole sync straight from the raw LMS responses, for a fetcher that lands nothing but those.
 
     It reads ``lms_responses`` and ``poll_responses``, and parses each response once. One counts if its body has
-    the right shape, whatever words it contains. The others are quarantined.
+    the right shape, whatever words it contains. The others are quarantined. For ``carry_creates``, see ``sync_run``.
     """
+    kind = CarryingRun if carry_creates else SyncRun
     landing = Landing(spark, input_dir)
     state = SyncState(landing, state_dir)
     with scratch_scope():
         raw = union_all(landing.or_empty(name) for name in RAW_RESPONSES)
         extract = Extract(parse_responses(raw, state.output), state, run)
-        return SyncRun(extract, landing.or_empty("crm_replies"), outbox_dir).execute().read()
+        return kind(extract, landing.or_empty("crm_replies"), outbox_dir).execute().read()
 
 
 def sync_resume(

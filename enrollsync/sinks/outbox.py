@@ -40,12 +40,16 @@ class Outbox:
 
     def read(self) -> DataFrame:
         """All messages of a full sync."""
-        return union_all(self.section(name).read().select(MESSAGE_COLUMNS) for name in SECTIONS)
+        return self._messages(SECTIONS)
 
     def creates(self) -> DataFrame:
         """The messages of a full sync that ask the CRM to create a record."""
-        records = union_all(self.section(name).read().select(MESSAGE_COLUMNS) for name in OBJECT_TYPES)
-        return records.where("action IN ('create', 'resend')")
+        return self._messages(OBJECT_TYPES).where("action IN ('create', 'resend')")
+
+    def retries(self) -> DataFrame:
+        """The retries of a full sync, and those of its follow-up if it has had one."""
+        written = [name for name in (*OBJECT_TYPES, "follow_up") if self.section(name).exists()]
+        return self._messages(written).where("action = 'retry'")
 
     def is_sealed(self) -> bool:
         return self._manifest.exists()
@@ -54,6 +58,9 @@ class Outbox:
         if not self.is_sealed():
             self._manifest.publish_json([self._describe(name) for name in SECTIONS])
 
+    def _messages(self, sections: Sequence[str]) -> DataFrame:
+        return union_all(self.section(name).read().select(MESSAGE_COLUMNS) for name in sections)
+
     def _describe(self, section: str) -> dict[str, Any]:
         folders = [folder.removeprefix(f"{self._output.folder}/") for folder in self.section(section).folders()]
         if section == "links":

@@ -44,6 +44,12 @@ def test_a_sync_is_not_run_without_lasting_folders(capsys):
     assert "--state-dir, --outbox-dir" in capsys.readouterr().err
 
 
+def test_a_switch_is_off_unless_it_is_named():
+    command = ["sync_run", "landing", "--state-dir", "state", "--outbox-dir", "outbox"]
+    assert cli.build_parser().parse_args(command).carry_creates is False
+    assert cli.build_parser().parse_args([*command, "--carry-creates"]).carry_creates is True
+
+
 def test_the_crms_names_can_be_set():
     options = cli.build_parser().parse_args(["batch_outbox", "landing", "--crm", "courses=2-17,instances=2-18"])
     assert (options.crm.contacts, options.crm.courses, options.crm.instances) == ("contacts", "2-17", "2-18")
