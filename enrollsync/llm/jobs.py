@@ -91,9 +91,9 @@ def remove_repeated_strings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document without the lines, and clauses within lines, that occur earlier and run for 100 characters.
+    """Every document without the lines that occur earlier, and the clauses that do and run for 100 characters.
 
-    Each cut comes with its offsets and those of what it repeats. Shorter repeats are stock phrases or boilerplate.
+    Each cut comes with its offsets and those of what it repeats. Shorter repeats within a line are stock phrases.
     """
     docs = read_table(spark, input_dir, "documents")
     cleaned = unit_dedup.remove_repeated_units(docs, unit="clause", min_chars=100)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 
@@ -43,10 +44,11 @@ def remove_repeated_units(
     """Cut each ``unit`` out of ``text`` that also occurs earlier, in this or another document.
 
     Earlier means a smaller ``rank`` (null last), then a smaller ``doc_id``, then a smaller offset. Blank units stay.
-    So do repeated units that, with the repeated ones next to them, span fewer than ``min_chars`` characters.
+    A repeated line or paragraph goes however short it is, and "clause" cuts all that "line" does. ``min_chars`` only
+    spares the repeated clauses of other lines, if with the repeats next to them they span fewer characters than that.
 
     Sets ``text``, ``n_removed`` (code points) and ``removed``, which has for each cut its ``start`` and ``end`` in
-    code points of the original text, and ``first_doc_id`` and ``first_start`` of the occurrence that stays. Other
+    code points of the original text, and ``first_doc_id`` and ``first_start`` of its earliest occurrence. Other
     columns and all rows stay. A row without id or text is left as it is and affects no other. Repeated rows count as
     one document and get the same result; different texts under one id count as several, ordered by a hash.
     Texts of any length are searched whole, and an empty table stays empty.
@@ -54,39 +56,44 @@ def remove_repeated_units(
     if unit not in SEPARATORS:
         raise ValueError(f"unit must be one of {', '.join(SEPARATORS)}")
     cuts = settle(_later_occurrences(_units(docs, unit, F.lit(0) if rank is None else rank)), "unit-cuts")
-    marked = with_findings(docs, cuts, lambda found: {"removed": found.cuts})
+    marked = with_findings(docs, cuts, lambda found: {"removed": found})
 
     @F.arrow_udf(f"struct<text: string, removed: array<{_CUT}>>")
-    def shortened(texts: pa.Array, their_cuts: pa.Array) -> pa.Array:
-        given = rows_of([pa.record_batch({"text": texts, "cuts": their_cuts})])
-        results = (_cut(text, its_cuts, min_chars) if text else (None, []) for text, its_cuts in given)
-        return pa.array(results, pa.struct([("text", texts.type), ("removed", their_cuts.type)]))
+    def shortened(texts: pa.Array, wholes: pa.Array, clauses: pa.Array) -> pa.Array:
+        given = rows_of([pa.record_batch({"text": texts, "wholes": wholes, "clauses": clauses})])
+        results = (_cut(text, *its_cuts, min_chars) if text else (None, []) for text, *its_cuts in given)
+        return pa.array(results, pa.struct([("text", texts.type), ("removed", wholes.type)]))
 
     def cleaned(result: Column) -> dict[str, Column]:
         size = F.aggregate(result.removed, F.lit(0).cast("long"), lambda total, cut: total + cut.end - cut.start)
         return {"text": F.coalesce(result.text, "text"), "removed": result.removed, "n_removed": size}
 
     to_cut = F.when(F.isnotnull("removed"), F.make_valid_utf8("text"))
-    return with_derived(marked, shortened.asNondeterministic()(to_cut, "removed"), cleaned)
+    return with_derived(marked, shortened.asNondeterministic()(to_cut, "removed.wholes", "removed.clauses"), cleaned)
 
 
 def _units(docs: DataFrame, unit: str, rank: Column) -> DataFrame:
     texts = keyed_texts(docs, rank.alias("rank")).select("rank", *TEXT_KEY, F.make_valid_utf8("text").alias("text"))
     rank_type = texts.schema["rank"].dataType.simpleString()
-    schema = f"rank {rank_type}, doc_id long, text_hash long, start long, end long, digest binary"
-    return settle(map_rows(texts, partial(_hash_units, re.compile(SEPARATORS[unit])), schema), "units")
+    schema = f"rank {rank_type}, doc_id long, text_hash long, whole boolean, start long, end long, digest binary"
+    # Clauses do not tell whether their line repeats: equal lines may be cut differently, and new ones be made of old.
+    kinds = ["line", "clause"] if unit == "clause" else [unit]
+    separators = {kind: re.compile(SEPARATORS[kind]) for kind in kinds}
+    return settle(map_rows(texts, partial(_hash_units, separators), schema), "units")
 
 
-def _hash_units(separator: re.Pattern, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _hash_units(separators: dict[str, re.Pattern], rows: Iterator[tuple]) -> Iterator[tuple]:
     for *key, text in rows:
-        ends = [*(found.end() for found in separator.finditer(text)), len(text)]
-        for start, end in zip([0, *ends], ends):
-            if folded := normalize(text[start:end]):
-                yield *key, start, end, hashlib.blake2b(folded.encode(), digest_size=16).digest()
+        for kind, separator in separators.items():
+            ends = [*(found.end() for found in separator.finditer(text)), len(text)]
+            for start, end in zip([0, *ends], ends):
+                if folded := normalize(text[start:end]):
+                    digest = hashlib.blake2b(folded.encode(), digest_size=16, person=kind.encode()).digest()
+                    yield *key, kind != "clause", start, end, digest
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Per text that has any: the sorted ``cuts`` of its units that are not the first with their digest."""
+    """Per text that has any: the sorted ``wholes`` (lines or paragraphs) and ``clauses`` that also occur earlier."""
     # Most units are unique, and counting them out is far cheaper than ranking them.
     recurring = settle(units.groupBy("digest").count().where("count > 1").drop("count"), "recurring-digests")
     units = settle(lookup(units, recurring, ["digest"], "left_semi"), "recurring-units")
@@ -95,22 +102,49 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         "doc_id != first.doc_id OR text_hash != first.text_hash OR start != first.start"
     )
     cut = F.expr("struct(start, end, first.doc_id AS first_doc_id, first.start AS first_start)")
-    return repeats.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
+    return repeats.groupBy(TEXT_KEY).agg(
+        F.sort_array(F.collect_set(F.when(F.col("whole"), cut))).alias("wholes"),
+        F.sort_array(F.collect_set(F.when(~F.col("whole"), cut))).alias("clauses"),
+    )
+
 
+def _without_overlaps(text: str, wholes: list[dict], clauses: list[dict]) -> Iterator[dict]:
+    """The cuts in order, each marked ``whole`` if it is one of ``wholes`` or a part of one.
 
-def _cut(text: str, cuts: list[dict], min_chars: int) -> tuple[str, list[dict]]:
-    """The text without the runs of neighboring ``cuts`` that are long enough, and the cuts that were made."""
+    A line is listed by its clauses where they fill it, since its own first occurrence may be cut as part of a passage.
+    """
+    starts, done = [cut["start"] for cut in clauses], 0
+    for whole in wholes:
+        first, last = bisect_left(starts, whole["start"]), bisect_left(starts, whole["end"])
+        yield from (cut | {"whole": False} for cut in clauses[done:first])
+        parts, done = clauses[first:last], last
+        if _rest(text, parts, whole["start"], whole["end"]).strip():
+            parts = [whole]
+        parts[-1]["end"] = whole["end"]
+        yield from (cut | {"whole": True} for cut in parts)
+    yield from (cut | {"whole": False} for cut in clauses[done:])
+
+
+def _cut(text: str, wholes: list[dict], clauses: list[dict], min_chars: int) -> tuple[str, list[dict]]:
+    """The text without all ``wholes`` and the ``clauses`` in runs that are long enough, and the cuts that were made."""
     runs: list[list[dict]] = []
-    for cut in cuts:
+    for cut in _without_overlaps(text, wholes, clauses):
         if not runs or text[runs[-1][-1]["end"] : cut["start"]].strip():
             runs.append([])
         runs[-1].append(cut)
     made = []
     for run in runs:
         start, end = run[0]["start"], run[-1]["end"]
-        if end - start >= min_chars:
-            # A line whose beginning stays also keeps its line feed.
-            run[-1]["end"] -= start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n"
-            made += run
-    gaps = zip([0, *(cut["end"] for cut in made)], [*(cut["start"] for cut in made), len(text)])
-    return "".join(text[start:end] for start, end in gaps), made
+        # A line whose beginning stays also keeps its line feed.
+        line_feed = text.index("\n", start) if start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n" else None
+        for cut in run:
+            if cut.pop("whole") or end - start >= min_chars:
+                cut["end"] -= cut["end"] - 1 == line_feed
+                made.append(cut)
+    return _rest(text, made, 0, len(text)), made
+
+
+def _rest(text: str, cuts: list[dict], start: int, end: int) -> str:
+    """What the sorted ``cuts`` leave of the text from ``start`` to ``end``."""
+    gaps = zip([start, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), end])
+    return "".join(text[left:right] for left, right in gaps)

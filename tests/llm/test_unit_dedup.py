@@ -49,13 +49,61 @@ def test_the_job_cuts_shared_passages_also_within_lines_and_leaves_stock_phrases
         (f"{passage}\nMine", "Mine"),
         (f"I quote {passage} and go on", f"I quote {opening} and go on"),
         (f"At the end {passage}\nNext", f"At the end {opening} \nNext"),
-        ("Clean\nThe end.", "Clean\nThe end."),
+        ("Clean\nThe end.", "Clean\n"),
+        ("This line is my very own. The end.", "This line is my very own. The end."),
     ]
     texts, expected = zip(*before_and_after)
     folder = write_table(tmp_path, "documents", "doc_id long, text string", list(enumerate(texts)))
     assert rows(jobs.remove_repeated_lines(spark, folder), "doc_id", "text") == bag(*enumerate(expected))
 
 
+def test_the_job_cuts_a_short_line_that_many_different_documents_share(spark, tmp_path):
+    chance = random.Random(3)
+    # The shared line is made up for the test.
+    line = "Sign up for our letter to get the news every week."
+    assert len(line) == 50
+    own = {id: (f"{prose(chance, 9)}\n", prose(chance, 9)) for id in range(60)}
+    texts = [(id, f"{head}{line}\n{tail}") for id, (head, tail) in own.items()]
+    folder = write_table(tmp_path, "documents", "doc_id long, text string", texts)
+
+    expected = {
+        id: (head + tail, 51, [(len(head), len(head) + 51, 0, len(own[0][0]))]) for id, (head, tail) in own.items()
+    }
+    assert {
+        row["doc_id"]: (row["text"], row["n_removed"], [tuple(cut.values()) for cut in row["removed"]])
+        for row in records(jobs.remove_repeated_lines(spark, folder))
+    } == expected | {0: (texts[0][1], 0, [])}
+
+
+def test_the_least_length_spares_only_clauses_of_lines_that_are_new(spark):
+    one, other, long = "The first of two clauses, ", "and then the other one.", "word " * 20 + "end."
+    before_and_after = [
+        (f"{one}{other}\nShort at first, then more\n好。\n{long}",) * 2,
+        (f"A\n{one}{other} \nB\nB", "A\nB\n"),
+        ("C\n好。\nD", "C\nD"),
+        # The padding makes the comma end a clause, which it does not in the first text.
+        ("E\nSHORT      at      first, then more\nF", "E\nF"),
+        (f"A beginning of my own, {other}\nB\n{one}mine", f"A beginning of my own, {other}\n{one}mine"),
+        (f"G\n{other}\nH",) * 2,
+        (f"I\n{other}\nJ", "I\nJ"),
+        (f"Another start of my own, {long}\nB\nK", "Another start of my own, \nK"),
+        (f"A third start of my own, {long} \nB\nL", "A third start of my own, \nL"),
+    ]
+    texts, expected = zip(*before_and_after)
+    found = remove_repeated_units(corpus(spark, dict(enumerate(texts))), "clause", min_chars=100)
+    assert rows(found, "doc_id", "text", "n_removed") == bag(
+        *((id, rest, len(texts[id]) - len(rest)) for id, rest in enumerate(expected))
+    )
+
+
+def test_a_repeated_line_names_the_passage_that_stays(spark):
+    opening, passage = "An opening of its very own, ", "word " * 20 + "end."
+    docs = corpus(spark, {1: opening + passage, 2: passage, 3: passage})
+    found = records(remove_repeated_units(docs, "clause", min_chars=100))
+    cut = {"start": 0, "end": len(passage), "first_doc_id": 1, "first_start": len(opening)}
+    assert {row["doc_id"]: row["removed"] for row in found} == {1: [], 2: [cut], 3: [cut]}
+
+
 def test_odd_rows(spark):
     odd = [(1, None), (2, ""), (None, "a"), (3, "a"), (3, "a"), (4, "a"), (4, "b"), (5, "c\n" * 100_000)]
     docs = with_clashing_columns(corpus(spark, odd), "removed", "n_removed", "first")
