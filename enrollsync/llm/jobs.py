@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.llm import bpe, exact_dedup, language, line_templates, mixing, near_dedup, repeats, unit_dedup, warc
+from enrollsync.llm.fill_in_middle import fill_in_middle, restore
 from enrollsync.llm.frames import read_table, utf8
+from enrollsync.llm.lm_scoring import fit_text_model, score_texts
 from enrollsync.llm.prefix_forest import nearest_neighbors
+from enrollsync.llm.spelling import group_variants, word_occurrences
 from enrollsync.session import scratch_dir
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -100,6 +103,33 @@ def remove_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_removed", "removed", "text")
 
 
+def group_spelling_variants(spark: SparkSession, input_dir: str, min_length: int = 7) -> DataFrame:
+    """Every long word that occurs twice or more, with the far more frequent word that it is one edit away from."""
+    return group_variants(word_occurrences(read_table(spark, input_dir, "documents"), min_length), min_length)
+
+
+def rearrange_for_infilling(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Move a random run of each document's lines to its end, and report digests of that and of the restored text."""
+    return fill_in_middle(read_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def score_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document by a language model of the corpus. A fifth, marked ``held_out``, is not learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(True))
+    docs = read_table(spark, input_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model = fit_text_model(docs.where("NOT held_out"))
+    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def open_tokenizer(path: str | None = None) -> dict[str, Any]:
     """The given tokenizer file, or else :data:`DEFAULT_TOKENIZER` in the folder that ``TOKENIZER_DIR`` names."""
     return bpe.read_tokenizer(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
@@ -118,5 +148,8 @@ JOBS = {
         find_near_duplicates,
         remove_repeated_strings,
         remove_repeated_lines,
+        group_spelling_variants,
+        rearrange_for_infilling,
+        score_documents,
     )
 }

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
+import os
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -45,3 +49,46 @@ def nearest(vectors: dict, query_id: int, k: int) -> list[tuple[float, int]]:
     ids = [vec_id for vec_id in vectors if vec_id != query_id]
     distances = np.linalg.norm(np.array([vectors[i] for i in ids], float) - np.array(vectors[query_id], float), axis=1)
     return sorted(zip(distances.tolist(), ids))[:k]
+
+
+def one_edit_apart(one: str, other: str) -> bool:
+    same = len(os.path.commonprefix([one, other]))
+    return one != other and any(one[same + a :] == other[same + b :] for a, b in ((1, 1), (1, 0), (0, 1)))
+
+
+def spelling_variants(words: list[str], min_length: int = 7, min_count: int = 2, ratio: int = 10) -> list[tuple]:
+    """Per word: itself, its form, its root, its count, its number of near words, and its form's count."""
+    counts = {word: n for word, n in Counter(words).items() if len(word) >= min_length and n >= min_count}
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: other for word, other in best.items() if counts[other] >= ratio * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def rearranged(doc_id: int | None, text: str | None, unit: str = "line", percent: int = 100) -> tuple:
+    """The number of units, the form, the lengths of prefix and middle, and the output."""
+    text = text or ""
+    units = re.findall(r"[^\n]*\n|[^\n]+", text) if unit == "line" else text
+    digest = hashlib.sha256(f"7:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    draws = [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= percent:
+        return len(units), "plain", None, None, text
+    start, end = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = map("".join, (units[:start], units[start:end], units[end:]))
+    if draws[3] % 100 < 50:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def tokens(text: str | None) -> list[bytes]:
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def unigram_figures(text: str | None, counts: Counter) -> tuple[int, int, float]:
+    """The number of a text's tokens, of those that are among the ``counts``, and its smoothed log10 probability."""
+    own, mass = tokens(text), counts.total() + 0.5 * (len(counts) + 1)
+    return len(own), sum(t in counts for t in own), math.fsum(math.log10((counts[t] + 0.5) / mass) for t in own)
