@@ -15,9 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.operators.keyed import BLOCK_ROWS, lookup, union_all
+from enrollsync.operators.keyed import BLOCK_ROWS, lookup, top_per_key, union_all
 from enrollsync.session import materialize
 
+# Up to so many blocks, going through them one by one takes fewer passes than pointer jumping.
+_FEW_BLOCKS = 8
+
 
 def first_come_matching(pairs: DataFrame, left: str, right: str, order: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The pairs that are accepted if each, in ``order``, needs both its values to be still unclaimed.
@@ -28,7 +31,8 @@ def first_come_matching(pairs: DataFrame, left: str, right: str, order: str, blo
     block are settled side by side. The rest takes passes. Each cuts the open pairs into blocks of consecutive ones,
     and every block settles those that no earlier block can affect. That is at least every pair that comes first for
     both its values, which needs few passes on unordered input (Blelloch, Fineman and Shun, SPAA 2012), and always
-    the whole first block, so even a single chain costs one pass per block instead of one per link.
+    the whole first block. Where that leaves most pairs open, they form long chains, which are settled by pointer
+    jumping in a logarithmic number of passes.
     """
     # Of equal pairs only the first can be accepted.
     remaining = materialize(pairs.groupBy(left, right).agg(F.min(order).alias(order)), "open-pairs")
@@ -38,17 +42,47 @@ def first_come_matching(pairs: DataFrame, left: str, right: str, order: str, blo
         in_order = small.withColumn("first_claim", F.col(order)).repartition("group").sortWithinPartitions(order)
         accepted.append(_settle_in_order(in_order, left, right, order))
         size = remaining.count()
+    jumps_below, is_slow = size, False
     while blocks := math.ceil(size / block_rows):
-        accepted.append(_settle_in_order(_in_blocks(remaining, left, right, order, blocks), left, right, order))
+        if is_slow and _FEW_BLOCKS * block_rows < size <= jumps_below:
+            accepted.append(_settle_chains(remaining, left, right, order))
+            # Chains that cross each other gain little, so the next try waits until half of the pairs are gone.
+            jumps_below = size // 2
+        else:
+            accepted.append(_settle_in_order(_in_blocks(remaining, left, right, order, blocks), left, right, order))
         if blocks == 1:
             break
         for side in (left, right):
             remaining = lookup(remaining, accepted[-1].select(side), [side], "left_anti")
         remaining = materialize(remaining, "open-pairs")
-        size = remaining.count()
+        before, size = size, remaining.count()
+        is_slow = 2 * size > before
     return union_all(accepted)
 
 
+def _settle_chains(pairs: DataFrame, left: str, right: str, order: str) -> DataFrame:
+    """The accepted pairs among those whose fate hangs on a single line of earlier ones.
+
+    A pair without an earlier rival is accepted, and one with just one has the opposite fate of that rival. Each pair
+    keeps the pair that it ``hangs_on`` and whether it ``agrees`` with it, and each pass doubles that distance.
+    """
+    rivalled = pairs
+    for side, name in ((left, "left"), (right, "right")):
+        firsts = top_per_key(pairs, [side], [order], 2).groupBy(side).agg(F.min(order), F.max(order))
+        rivalled = lookup(rivalled, firsts.toDF(side, f"first_{name}", "second"), [side])
+        rivalled = rivalled.where(F.col(order) <= F.col("second")).drop("second")
+    links = rivalled.where(F.col(order) == F.greatest("first_left", "first_right")).select(
+        order, F.nullif(F.least("first_left", "first_right"), F.col(order)).alias("hangs_on")
+    )
+    links = materialize(links.withColumn("agrees", F.isnull("hangs_on")), "chain-links")
+    while not links.where("hangs_on IS NOT NULL").isEmpty():
+        # A pair that hangs on one with several rivals finds no partner here, and is left to later passes.
+        jumped = lookup(links, links.toDF("hangs_on", "next", "next_agrees"), ["hangs_on"])
+        jumped = jumped.select(order, "next", F.col("agrees") == F.col("next_agrees"))
+        links = materialize(links.where("hangs_on IS NULL").union(jumped), "chain-links")
+    return pairs.join(links.where("agrees"), order, "left_semi").select(pairs.columns)
+
+
 def _split_by_group_size(pairs: DataFrame, left: str, right: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
     """The pairs whose connected ``group`` fits a block, and the others. A clash of hashes only joins two groups."""
     ends = pairs.select("*", F.xxhash64(left).alias("node"), F.xxhash64(F.lit(1), right).alias("other_node"))

@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 
+from enrollsync.operators import graphs
 from enrollsync.operators.graphs import connected_components, first_come_matching
 from tests.support import bag, frame, rows
 
@@ -19,15 +21,34 @@ PAIRS = {
 }
 
 
-@pytest.mark.parametrize("shape", PAIRS)
-def test_first_come_matching(spark, shape):
-    pairs = [(str(code), str(label), place) for place, (code, label) in enumerate(PAIRS[shape])]
+def one_by_one(pairs):
     accepted = []
     for code, label, place in pairs:
         if all(code != earlier[0] and label != earlier[1] for earlier in accepted):
             accepted.append((code, label, place))
+    return bag(*accepted)
+
+
+@pytest.mark.parametrize("shape", PAIRS)
+def test_first_come_matching(spark, shape):
+    pairs = [(str(code), str(label), place) for place, (code, label) in enumerate(PAIRS[shape])]
     found = first_come_matching(frame(spark, "code label place", pairs), "code", "label", "place", block_rows=110)
-    assert rows(found) == bag(*accepted)
+    assert rows(found) == one_by_one(pairs)
+
+
+def test_a_chain_of_a_hundred_blocks_takes_a_logarithmic_number_of_passes(spark):
+    pairs = [(str((link + 1) // 2), str(link // 2), link) for link in range(2000)]
+    with patch.object(graphs, "materialize", wraps=graphs.materialize) as write:
+        found = first_come_matching(frame(spark, "code label place", pairs), "code", "label", "place", block_rows=20)
+    assert rows(found) == one_by_one(pairs)
+    assert sum(call.args[1] in ("chain-links", "accepted-pairs") for call in write.call_args_list) <= 14
+
+
+@pytest.mark.parametrize("shape", ["random", "hot value"])
+def test_pointer_jumping_accepts_only_what_is_certain(spark, shape):
+    pairs = [(str(code), str(label), place) for place, (code, label) in enumerate(dict.fromkeys(PAIRS[shape]))]
+    found = rows(graphs._settle_chains(frame(spark, "code label place", pairs), "code", "label", "place"))
+    assert len(found) > 40 and not found - one_by_one(pairs)
 
 
 EDGES = {
