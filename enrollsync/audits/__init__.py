@@ -18,6 +18,7 @@ from enrollsync.audits.identities import match_same_person
 from enrollsync.audits.lms import approx_source_profile, roster_mismatches
 from enrollsync.audits.progress import missed_progress
 from enrollsync.audits.templates import similar_template_labels, template_drift, template_families
+from enrollsync.audits.trace import trace_records
 
 __all__ = [
     "approx_source_profile",
@@ -36,6 +37,7 @@ __all__ = [
     "similar_template_labels",
     "template_drift",
     "template_families",
+    "trace_records",
     "unlinked_instances",
     "user_version_history",
 ]

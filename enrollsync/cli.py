@@ -38,9 +38,9 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    parser.add_argument("input_dir", help="the folder of landed tables")
-    types = get_type_hints(job)
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+    types, (_, (folder, _), *parameters) = get_type_hints(job), inspect.signature(job).parameters.items()
+    parser.add_argument("input_dir", help="the outbox" if folder == "outbox_dir" else "the folder of landed tables")
+    for name, parameter in parameters:
         flag = f"--{name.replace('_', '-')}"
         if types[name] is Run:
             _add_run_options(parser)
@@ -51,7 +51,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         else:
             value_type, *_ = get_args(types[name]) or (types[name],)
             hint = None if parameter.default is None else "default: %(default)s"
-            parser.add_argument(flag, type=value_type, default=parameter.default, help=hint)
+            parse = crm_names if value_type is CrmNames else value_type
+            parser.add_argument(flag, type=parse, default=parameter.default, help=hint)
     parser.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
 
 
@@ -73,7 +74,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> N
         options["run"] = Run(Run.now().start_ms if start_ms is None else start_ms, **settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("enrollsync").setLevel(logging.INFO)
-    result = jobs[name](build_session(f"enrollsync {name}"), **options)
+    result = jobs[name](build_session(f"enrollsync {name}"), options.pop("input_dir"), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,10 @@ class Location:
         status = self._system.getFileStatus(self._path)
         return None if status.isDirectory() else status.getLen()
 
+    def total_size(self) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def has_child(self, name: str) -> bool:
         return self._system.exists(self._to_hadoop(self._path, name))
 
@@ -88,6 +93,10 @@ class Journal:
             present, absent = (middle, absent) if self._has(middle) else (present, middle)
         return present, self._entry(present).read_json() if present else {}
 
+    def backwards(self) -> Iterator[dict[str, Any]]:
+        """The entries from the newest on, each read when it is asked for."""
+        return (self._entry(number).read_json() for number in range(self.newest()[0], 0, -1))
+
     def add(self, after: int, entry: dict[str, Any]) -> None:
         """Publish the entry that follows number ``after``. Fails if another writer got there first."""
         self._entry(after + 1).publish_json(entry)

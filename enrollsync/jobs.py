@@ -18,10 +18,14 @@ JOBS: dict[str, Job] = {
 
 # These go on from what they saved last time. Without lasting folders, each call would create the same records again.
 KEEP_STATE = {
+    "adopt_existing_ids",
     "follow_up",
+    "index_landing",
+    "list_attempts",
     "merge_id_history",
     "publish_template_options",
     "released_records",
+    "stream_create_ledger",
     "sync_from_responses",
     "sync_initial_load",
     "sync_next_run",

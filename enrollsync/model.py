@@ -36,6 +36,10 @@ class CrmNames:
     def link_end(self, object_type: str) -> str:
         return self.linked_contact if object_type == "contacts" else self.of(object_type)
 
+    def object_type(self, name: str) -> str:
+        """The object type behind one of these names. Any other object goes by the CRM's name for it."""
+        return next((kind for kind in OBJECT_TYPES if name in (self.of(kind), self.link_end(kind))), name)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -56,6 +60,12 @@ class Run:
         """A run that starts in this second. LMS stamps have no finer unit."""
         return cls(int(time.time()) * 1000, zone)
 
+    @classmethod
+    def named(cls, name: str) -> Run:
+        """The run whose folders have this :attr:`name`."""
+        start_ms, _, extra_us = name.partition(".")
+        return cls(int(start_ms), extra_us=int(extra_us or 0))
+
     def at(self, start_us: int) -> Run:
         """The run with these settings that starts at the given epoch microsecond."""
         return replace(self, start_ms=start_us // 1000, extra_us=start_us % 1000)

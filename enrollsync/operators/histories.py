@@ -21,6 +21,7 @@ from enrollsync.operators.quarantine import refused
 
 CRM_RECORD = ["object_type", "crm_id"]
 CLAIM = [*RECORD, "crm_id"]
+SAVED_COLUMNS = [*RECORD, *ENROLLMENT_KEY, "crm_id", "change"]
 
 # A result's place in the order of arrival. Unlike a struct, one number can be aggregated without sorting.
 _PLACE = f"CAST(ack_ord AS DECIMAL(19)) * {2**31}BD + position"
@@ -111,3 +112,25 @@ def refused_results(results: DataFrame, claims: DataFrame) -> DataFrame:
     """The results that claim another record's id, for the quarantine."""
     losers = lookup(results, claims.where("NOT owner").select(CLAIM), CLAIM, "left_semi")
     return refused(losers.withColumn("reason", F.lit("id_taken")), "crm_replies", "ack_ord", compact_json(*CLAIM))
+
+
+def judge_existing_ids(claims: DataFrame, histories: DataFrame) -> DataFrame:
+    """Give an ``action`` to each record's claim on the ``crm_id`` that the conflict ``conflict_ord`` named.
+
+    It is 'known' if the record has an id, even another; 'taken' if another record holds this one, or claimed it
+    earlier without being known; and otherwise 'adopted'.
+    """
+    ids = histories.where("crm_id IS NOT NULL").select(CLAIM)
+    known = ids.join(claims, RECORD, "left_semi").selectExpr(*RECORD, "true AS is_known")
+    held = lookup(ids, claims.select(CRM_RECORD).distinct(), CRM_RECORD, "left_semi")
+    marked = claims.join(known, RECORD, "left")
+    contenders = union_all([marked.where("is_known IS NULL"), held.withColumn("is_held", F.lit(True))])
+    contests = contenders.groupBy(CRM_RECORD).agg(F.expr("if(any(is_held), NULL, min(conflict_ord)) AS winning_ord"))
+    action = "CASE WHEN is_known THEN 'known' WHEN conflict_ord = winning_ord THEN 'adopted' ELSE 'taken' END AS action"
+    return lookup(marked, contests, CRM_RECORD, "left").selectExpr(*claims.columns, action)
+
+
+def adopted_ids(judged: DataFrame) -> DataFrame:
+    """The history rows that the results of :func:`judge_existing_ids` add or fill."""
+    adopted = judged.where("action = 'adopted'").withColumnRenamed("action", "change")
+    return with_key_columns(adopted).select(SAVED_COLUMNS)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollsync.model import CONTACTS, COURSES, ENROLLMENT_KEY, INSTANCES, CrmNames, Entity
+from enrollsync.model import CONTACTS, COURSES, ENROLLMENT_KEY, INSTANCES, OBJECT_TYPES, CrmNames, Entity
 from enrollsync.operators.keyed import lookup, union_all
 
 
@@ -31,6 +32,11 @@ LINK_KINDS = (
 )
 
 
+def addresses(crm: CrmNames) -> dict[str, Any]:
+    """The CRM's object for each object type, and its two objects for each action that links."""
+    return {name: crm.of(name) for name in OBJECT_TYPES} | {kind.action: kind.ends(crm) for kind in LINK_KINDS}
+
+
 def id_pairs(histories: DataFrame, origin: Entity) -> DataFrame:
     """Each instance's history row joined to that of its contact or its course."""
     return lookup(INSTANCES.history(histories), origin.history(histories), origin.keys)

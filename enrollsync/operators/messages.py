@@ -25,17 +25,29 @@ def as_records(staged: DataFrame, entity: Entity) -> DataFrame:
 
 def with_crm_id(rows: DataFrame, histories: DataFrame, entity: Entity) -> DataFrame:
     """Add the record's ``crm_id``; null if the history has no row for it, or a row without an id."""
-    return rows.join(entity.history(histories).withColumnRenamed(entity.id_column, "crm_id"), list(entity.keys), "left")
+    return _join_history(rows, histories, entity, "left")
 
 
 def to_create(staged: DataFrame, histories: DataFrame, entity: Entity) -> DataFrame:
     """The staged rows that have no CRM id."""
-    return staged.join(entity.history(histories.where("crm_id IS NOT NULL")), list(entity.keys), "left_anti")
+    return _join_history(_keys_first(staged, entity), histories.where("crm_id IS NOT NULL"), entity, "left_anti")
 
 
 def to_update(staged: DataFrame, histories: DataFrame, entity: Entity) -> DataFrame:
     """The staged rows that have a history row, with its id column, which may be null."""
-    return staged.join(entity.history(histories), list(entity.keys))
+    known = _join_history(_keys_first(staged, entity), histories, entity, "inner")
+    return known.withColumnRenamed("crm_id", entity.id_column)
+
+
+def _join_history(rows: DataFrame, histories: DataFrame, entity: Entity, how: str) -> DataFrame:
+    """Join on the record key alone. Saved histories are bucketed by it, so only ``rows`` are shuffled."""
+    ids = histories.where(F.col("object_type") == entity.object_type).selectExpr("record_key AS history_key", "crm_id")
+    keyed = rows.withColumn("history_key", F.concat_ws(":", *entity.keys))
+    return keyed.join(ids, "history_key", how).drop("history_key")
+
+
+def _keys_first(rows: DataFrame, entity: Entity) -> DataFrame:
+    return rows.select(*entity.keys, *(name for name in rows.columns if name not in entity.keys))
 
 
 def with_action(records: DataFrame) -> DataFrame:
@@ -56,9 +68,18 @@ def with_payload(actions: DataFrame) -> DataFrame:
     return actions.withColumn("payload", payload).drop("properties")
 
 
+def create_payload(properties: Column) -> Column:
+    return F.concat(F.lit('{"properties":'), properties, F.lit("}"))
+
+
+def addressed_payload(create: Column, crm_id: Column) -> Column:
+    """The payload of a create as an update of the record with ``crm_id``; unchanged if that is null."""
+    return F.coalesce(F.concat(F.lit('{"id":'), crm_id, F.lit(","), F.substr(create, F.lit(2))), create)
+
+
 def as_retries(creates: DataFrame) -> DataFrame:
     """Rendered creates as updates of the records with their ``crm_id``. The properties stay as they were sent."""
-    payload = F.expr("""'{"id":' || crm_id || ',' || substring(payload, 2)""")
+    payload = addressed_payload(F.col("payload"), F.col("crm_id"))
     return creates.withColumns({"action": F.lit("retry"), "payload": payload})
 
 

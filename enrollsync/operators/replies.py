@@ -9,7 +9,7 @@ from enrollsync.functions.json_text import as_sent, is_object, parse_complete, p
 from enrollsync.functions.numbers import digits
 from enrollsync.functions.text import WHITE_SPACE
 from enrollsync.model import COURSE_ID, OBJECT_TYPES, RECORD, USER_ID, record_key
-from enrollsync.operators.keyed import computed_once
+from enrollsync.operators.keyed import computed_once, union_all
 from enrollsync.operators.quarantine import accepted, refused
 
 RESULT_COLUMNS = ["ack_ord", "position", "object_type", "record_key", "crm_id", "received_at"]
@@ -20,6 +20,9 @@ _RESULT = f"id string, properties struct<{USER_ID} string, {COURSE_ID} string>"
 CONFLICT_STATUS = 409
 EXISTING_ID = r"Existing ID: ([0-9]{1,18})\z"
 
+# A client error other than throttling: sending the same again would not help.
+IS_REFUSAL = "last_status BETWEEN 400 AND 499 AND last_status != 429"
+
 
 def parse_results(crm_replies: DataFrame) -> DataFrame:
     """One row per result in a successful reply, batch or single, with its ``raw`` text and a ``reason``."""
@@ -67,21 +70,25 @@ def single_record_replies(crm_replies: DataFrame) -> DataFrame:
     return keyed.where("record_key IS NOT NULL").drop(USER_ID, COURSE_ID)
 
 
+def existing_id(status: str, body: str) -> Column:
+    """The id that a reply names if it is a conflict, from the two columns of these names."""
+    message = parse_complete(body, "struct<message string>")["message"]
+    return F.when(F.col(status) == CONFLICT_STATUS, F.regexp_extract(message, EXISTING_ID, 1).try_cast("bigint"))
+
+
 def own_answers(crm_replies: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Per record, what its own replies have said, folded into an ``earlier`` result of this function.
 
     ``answered_us`` is when the last one arrived, and ``existing_id`` is the id named by the last conflict.
     """
-    message = parse_complete("body", "struct<message string>")["message"]
-    is_conflict = F.col("status_code") == CONFLICT_STATUS
-    named = F.when(is_conflict, F.regexp_extract(message, EXISTING_ID, 1).try_cast("bigint"))
+    named = existing_id("status_code", "body")
     facts = computed_once(single_record_replies(crm_replies), "existing_id", named).selectExpr(
         *RECORD,
         "unix_micros(received_at) AS answered_us",
         "if(existing_id IS NULL, NULL, ack_ord) AS conflict_ord",
         "existing_id",
     )
-    return (facts if earlier is None else facts.unionByName(earlier)).groupBy(RECORD).agg(
+    return (facts if earlier is None else union_all([facts, earlier])).groupBy(RECORD).agg(
         F.max("answered_us").alias("answered_us"),
         F.max("conflict_ord").alias("conflict_ord"),
         F.max_by("existing_id", "conflict_ord").alias("existing_id"),
@@ -111,11 +118,11 @@ def settle(creates: DataFrame, crm_replies: DataFrame, merged_histories: DataFra
         F.max_by("status_code", "ack_ord").alias("last_status"),
         F.max_by("body", "ack_ord").alias("last_reply"),
     )
-    outcome = """
+    outcome = f"""
         CASE
             WHEN crm_id IS NOT NULL THEN 'created'
             WHEN existing_id IS NOT NULL THEN 'conflict'
-            WHEN last_status BETWEEN 400 AND 499 AND last_status != 429 THEN 'refused'
+            WHEN {IS_REFUSAL} THEN 'refused'
             ELSE 'resend'
         END AS outcome"""
     return (

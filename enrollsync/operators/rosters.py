@@ -17,6 +17,9 @@ IS_DATED_EVENT = "user_id IS NOT NULL AND event_time IS NOT NULL"
 # A unit that more courses than this list is joined from the side of the courses' members.
 WIDELY_SHARED = 64
 
+_USER_RANGE = f"shiftright({USER_ID}, 6) AS user_range"
+_USER_BIT = f"shiftleft(1L, int({USER_ID} & 63))"
+
 
 def roster_seats(course_details: DataFrame) -> DataFrame:
     """Course, user and ``polled_at`` of each roster entry, repeats included."""
@@ -87,6 +90,26 @@ def submitters_among(members: DataFrame, assignment_units: DataFrame, unit_timel
     return activity_by_course(answered, assignment_units, members).select(COURSE_ID, USER_ID).distinct()
 
 
+def answer_bitmaps(unit_timeline: DataFrame) -> DataFrame:
+    """Who has answered which unit: per ``unit_id`` and ``user_range`` of 64 ids, the ``users`` as the bits of a number.
+
+    Most units have few users, whose ids lie far apart. Spark's own bitmaps would take 4 KB for nearly each of them.
+    """
+    return merge_bitmaps(answers(unit_timeline).selectExpr("unit_id", _USER_RANGE, f"{_USER_BIT} AS users"))
+
+
+def merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """Late and repeated events need no care, since bitmaps merge in any order and any number of times."""
+    return bitmaps.groupBy("unit_id", "user_range").agg(F.bit_or("users").alias("users"))
+
+
+def submitters_by_bitmaps(members: DataFrame, assignment_units: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The ``members`` that are :func:`submitters`. The bitmaps need not be merged, and their ranges split a hot unit."""
+    asked = lookup(members.select(ENROLLMENT_KEY), assignment_units, [COURSE_ID]).selectExpr("*", _USER_RANGE)
+    answered = asked.join(bitmaps, ["unit_id", "user_range"]).where(f"users & {_USER_BIT} != 0")
+    return answered.select(COURSE_ID, USER_ID).distinct()
+
+
 def affected(changed: DataFrame, seats: DataFrame) -> DataFrame:
     """The users who ``changed`` or hold one of the ``seats``, with the number of their ``staged_courses``."""
     reasons = union_all([changed.select(USER_ID), seats.select(ENROLLMENT_KEY)]).distinct()

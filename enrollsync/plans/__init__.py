@@ -1,14 +1,18 @@
 """Batch jobs of the sync: they read landed tables, apply the operators and write the results."""
 
+from enrollsync.plans.delivery import queue_requests
 from enrollsync.plans.fetching import detail_requests, refetch_list, run_request_budget
+from enrollsync.plans.follow_ups import adopt_existing_ids, follow_up, list_attempts
 from enrollsync.plans.ingest import (
     classify_responses,
     compact_timeline,
+    index_landing,
     ingest_course_details,
     ingest_course_list,
     ingest_unit_timeline,
     ingest_user_details,
     ingest_user_list,
+    load_json_arrays,
     load_json_lines,
 )
 from enrollsync.plans.inspection import (
@@ -49,7 +53,7 @@ from enrollsync.plans.messages import (
     sync_instances,
     sync_recovered_courses,
 )
-from enrollsync.plans.replies import follow_up, harvest_crm_ids, merge_id_history, retry_conflicts, settle_creates
+from enrollsync.plans.replies import harvest_crm_ids, merge_id_history, retry_conflicts, settle_creates
 from enrollsync.plans.staging import (
     current_enrollments,
     quarantine_records,
@@ -67,6 +71,7 @@ from enrollsync.plans.templates import (
 )
 
 __all__ = [
+    "adopt_existing_ids",
     "affected_users",
     "assignment_submitters",
     "assignment_units",
@@ -86,6 +91,7 @@ __all__ = [
     "flatten_enrollments",
     "follow_up",
     "harvest_crm_ids",
+    "index_landing",
     "ingest_course_details",
     "ingest_course_list",
     "ingest_unit_timeline",
@@ -94,6 +100,8 @@ __all__ = [
     "instances_to_create",
     "instances_to_update",
     "links_from_sql_file",
+    "list_attempts",
+    "load_json_arrays",
     "load_json_lines",
     "localize_sessions",
     "merge_id_history",
@@ -103,6 +111,7 @@ __all__ = [
     "payloads_from_sql_file",
     "publish_template_options",
     "quarantine_records",
+    "queue_requests",
     "refetch_list",
     "refresh_staging",
     "resolve_course_templates",

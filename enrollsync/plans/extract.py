@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from enrollsync.model import CONTACTS, COURSES, DEFAULT_RUN, ENTITIES, INSTANCES, USER_ID, Entity, Run
 from enrollsync.operators import contacts, courses, enrollments, rosters, templates
-from enrollsync.operators.keyed import lookup, union_all
+from enrollsync.operators.keyed import union_all
 from enrollsync.operators.quarantine import accepted
 from enrollsync.session import built_once, concurrently, materialize
 from enrollsync.sinks.state import SyncState
+from enrollsync.sources.index import ANSWER_BITMAPS, details_of
 from enrollsync.sources.landing import Landing
 
 
@@ -63,7 +64,7 @@ class Extract:
     def course_details(self) -> DataFrame:
         """The detail rows of the staged courses."""
         staged_ids = accepted(self.due_courses).select("id").distinct()
-        return lookup(self.lms["course_details"], staged_ids, ["id"], "left_semi")
+        return details_of(self.lms["course_details"], staged_ids)
 
     @built_once
     def assignments(self) -> DataFrame:
@@ -79,7 +80,7 @@ class Extract:
         """The detail rows of the affected users."""
         users = union_all([self._changed_ids, rosters.roster_seats(self.course_details).select(USER_ID)])
         wanted = materialize(users.toDF("id").distinct(), "affected-users")
-        return self.lms["user_details"].join(wanted, "id", "left_semi")
+        return details_of(self.lms["user_details"], wanted)
 
     @built_once
     def enrollments(self) -> DataFrame:
@@ -104,6 +105,12 @@ class Extract:
         prepared = concurrently(self.state.output.spark, *(partial(self.records, entity) for entity in ENTITIES))
         return dict(zip(ENTITIES, prepared))
 
+    def candidates(self, entity: Entity) -> DataFrame:
+        """The source records that are meant for the entity's staging table, each with a ``reason`` if it is bad."""
+        if entity == CONTACTS:
+            return self.changed_users
+        return self.due_courses if entity == COURSES else self._staged_elements
+
     def refusals(self, entity: Entity) -> DataFrame:
         """The source records that were meant for the entity's staging table and cannot be converted."""
         if entity == CONTACTS:
@@ -132,5 +139,8 @@ class Extract:
         enrolled, assignments = concurrently(
             self.state.output.spark, current_enrollments, lambda: materialize(self.assignments, "assignments")
         )
-        submitters = rosters.submitters_among(enrolled, assignments, self.lms["unit_timeline"])
+        if ANSWER_BITMAPS in self.lms:
+            submitters = rosters.submitters_by_bitmaps(enrolled, assignments, self.lms[ANSWER_BITMAPS])
+        else:
+            submitters = rosters.submitters_among(enrolled, assignments, self.lms["unit_timeline"])
         return enrollments.build_instances(enrolled, submitters)

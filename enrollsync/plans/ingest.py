@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from enrollsync.functions.dates import utc_day
-from enrollsync.functions.numbers import floor_div
+from enrollsync.functions.json_text import parse_complete
+from enrollsync.functions.numbers import digits, floor_div
 from enrollsync.model import COURSE_ID, EVENT, USER_ID
-from enrollsync.operators.keyed import latest_by_key, lookup, with_ordinal
+from enrollsync.operators.keyed import computed_once, latest_by_key, lookup, union_all, with_ordinal
 from enrollsync.operators.quarantine import accepted
 from enrollsync.operators.rosters import IS_DATED_EVENT
 from enrollsync.session import concurrently, materialize
-from enrollsync.sinks.tables import Output
+from enrollsync.sinks.appends import add_missing
+from enrollsync.sinks.tables import Output, Table
 from enrollsync.sources import responses
+from enrollsync.sources.index import ANSWER_BITMAPS, DETAILS, LandingIndex
+from enrollsync.sources.json_arrays import SPLIT_BYTES, read_json_arrays
 from enrollsync.sources.json_lines import read_json_lines
 from enrollsync.sources.landing import TIMELINE_BACKFILL, Landing
 from enrollsync.sources.schemas import (
@@ -27,6 +32,7 @@ from enrollsync.sources.schemas import (
     LIST_FIELDS,
     USER_DETAIL_FIELDS,
     USER_FIELDS,
+    text_fields,
 )
 
 _LIST_ORDER = ["request_ord", "position"]
@@ -47,6 +53,18 @@ def _upsert_details(output: Output, name: str, details: DataFrame, key: str) ->
     return table.read()
 
 
+def _append_in_order(table: Table, parsed: DataFrame) -> None:
+    """Add list rows, with a ``src_ord`` that goes on from the table's. Only a late response has all sorted again."""
+    first = 0
+    if table.exists():
+        stored = table.read()
+        first, last_request = stored.agg(F.count("*"), F.max("request_ord")).first()
+        if "src_ord" not in stored.columns or not parsed.where(F.col("request_ord") < last_request).isEmpty():
+            table.replace(with_ordinal(stored.drop("src_ord").unionByName(parsed), _LIST_ORDER, "src_ord"))
+            return
+    table.append(with_ordinal(parsed, _LIST_ORDER, "src_ord").withColumn("src_ord", F.col("src_ord") + first))
+
+
 def parse_responses(raw: DataFrame, output: Output) -> dict[str, DataFrame]:
     """The five LMS tables that the sync reads, out of raw responses. What is broken goes to the quarantine.
 
@@ -70,14 +88,16 @@ def parse_responses(raw: DataFrame, output: Output) -> dict[str, DataFrame]:
         if table.exists():
             unseen = new.select("request_ord").subtract(table.read().select("request_ord").distinct())
             new = new.join(materialize(unseen, "new-responses"), "request_ord", "left_semi")
-        table.append(parse(new))
+        if name in LIST_FIELDS:
+            _append_in_order(table, materialize(parse(new), name))
+        else:
+            table.append(parse(new))
         parsed = table.read()
         if "usable" in parsed.columns:
             rows = responses.usable_details(parsed).withColumn("src_ord", F.col("request_ord"))
             refusals = responses.refused_details(parsed)
         else:
-            rows = with_ordinal(accepted(parsed), _LIST_ORDER, "src_ord") if name in LIST_FIELDS else accepted(parsed)
-            refusals = responses.refused_elements(parsed)
+            rows, refusals = accepted(parsed), responses.refused_elements(parsed)
         output.quarantine(f"raw_{name}").replace(refusals)
         renamed = rows.withColumnsRenamed({"requested_at": "polled_at", USER_ID: "id", COURSE_ID: "id"})
         return renamed.select(StructType.fromDDL(LANDED[name]).names)
@@ -206,3 +226,66 @@ def load_json_lines(
     broken = lines.where("reason IS NOT NULL").select("file", "reason", "raw")
     typed = accepted(lines).drop("file", "raw")
     return _with_quarantine(output, table, broken, lambda: output.table(table).replace(typed))
+
+
+def load_json_arrays(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "user_list",
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """Load files that each hold a list as one JSON array, however large, into the landed ``table``, and return that.
+
+    Each task parses ``split_bytes`` of a file. The files below ``input_dir`` that have not been loaded yet are taken in
+    the order of their paths, and ``src_ord`` goes on from the table's by their byte offsets, so nothing is sorted. A
+    file was polled when its path says, as ``poll=<epoch milliseconds>``, or else when it was written.
+
+    Bad elements are quarantined. So is a file that is no whole array, which is tried again next time.
+    """
+    if table not in LIST_FIELDS:
+        raise ValueError(f"unknown list {table!r}; expected one of {list(LIST_FIELDS)}")
+    output, fields, first = Output(spark, output_dir), LIST_FIELDS[table], 0
+    loaded = output.table(table)
+    poll = r"timestamp_millis(try_cast(regexp_extract(path, 'poll=([0-9]{1,15})', 1) AS BIGINT))"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(input_dir)
+    listing = listing.selectExpr("path AS file", "length", f"coalesce({poll}, modificationTime) AS polled_at")
+    if loaded.exists():
+        listing = listing.join(loaded.read().select("file").distinct(), "file", "left_anti")
+        first = loaded.read().selectExpr("coalesce(max(src_ord) + 1, 0)").first()[0]
+    # One row per new file, as Spark itself keeps to plan a scan.
+    sizes = dict(sorted(listing.select("file", "length").collect()))
+    starts = spark.createDataFrame(zip(sizes, accumulate(sizes.values(), initial=first)), "file string, start bigint")
+
+    record = parse_complete("element", f"struct<{text_fields(['id', *fields])}>")
+    elements = computed_once(read_json_arrays(spark, sizes, split_bytes), "record", record)
+    reason = """
+        CASE WHEN element IS NULL THEN 'bad_body' WHEN record IS NULL THEN 'not_an_object' WHEN id IS NULL THEN 'bad_id'
+        END AS reason"""
+    parsed = elements.withColumn("id", digits(F.col("record.id"))).selectExpr(
+        "file", "offset", "id", *(f"record.{name}" for name in fields), reason, "nvl2(reason, element, NULL) AS raw"
+    )
+    parsed = materialize(parsed, "json-elements")
+    whole_files = listing.join(starts, "file").join(parsed.where("reason = 'bad_body'"), "file", "left_anti")
+    records = lookup(accepted(parsed), whole_files, ["file"])
+    broken = parsed.where("reason IS NOT NULL").select("file", "offset", "reason", "raw")
+    add_missing(output.quarantine(f"{table}_arrays"), broken, ["file", "offset"])
+    loaded.append(records.selectExpr("start + offset AS src_ord", "polled_at", "id", *fields, "file"))
+    return loaded.read()
+
+
+def index_landing(spark: SparkSession, input_dir: str, state_dir: str | None = None, shards: int = 64) -> DataFrame:
+    """Index the landed details by key and the timeline's answers as bitmaps, so that a small run reads little.
+
+    From then on, each sync with this state folder adds the newly landed files to the index and stages from it. The
+    details are dealt into ``shards`` folders; choose more than a quiet run has affected users. Returns how many
+    entries each part of the index holds, and under how many keys.
+    """
+    index = LandingIndex(Landing(spark, input_dir), Output(spark, state_dir))
+    index.create(shards)
+    tables = index.tables()
+    sizes = dict.fromkeys(DETAILS, ("count(*)", "id")) | {ANSWER_BITMAPS: ("sum(bit_count(users))", "unit_id")}
+    return union_all(
+        tables[name].selectExpr(f"'{name}' AS indexed", f"zeroifnull({size}) AS entries", f"count(DISTINCT {key}) AS keys")
+        for name, (size, key) in sizes.items()
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import ChainMap
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -24,6 +25,7 @@ from enrollsync.model import (
     entity_of,
 )
 from enrollsync.operators import messages
+from enrollsync.operators.attempts import Moment
 from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.links import edges
 from enrollsync.operators.quarantine import accepted
@@ -115,6 +117,7 @@ def batch_outbox(
 
     If a full sync has sealed this run's outbox, its messages are packed. Otherwise they are worked out from
     the state as it is. The request bodies go to the section ``requests``; the result says where each message went.
+    ``queue_requests`` also packs follow-ups and all other sections, and bounds the bytes of a request.
     """
     outbox = Outbox(spark, outbox_dir, run)
     if outbox.is_sealed():
@@ -130,6 +133,18 @@ def batch_outbox(
     return packed.select(*messages.ROUTE, "record_key", "request_no", "position", "payload")
 
 
+def _publish(outbox: Outbox, kind: str, extract: Extract, sections: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Replace further sections of the outbox, publish in order what is new in them, and return them as written."""
+    moment, *written = concurrently(
+        extract.state.output.spark,
+        partial(Moment.after, extract.state.landing.or_empty("crm_replies"), extract.run.start_us),
+        *(partial(outbox.write, name, rows) for name, rows in sections.items()),
+    )
+    for name in sections:
+        outbox.publish_new(name, kind, moment)
+    return written
+
+
 def _run_sql_file(extract: Extract, sql_file: str) -> DataFrame:
     """The result of a query over the staging and history tables, which only this query can see by their names.
 
@@ -161,9 +176,9 @@ def payloads_from_sql_file(
     tables. ``id_column`` holds the CRM id, and the other columns become the properties. With an empty
     ``id_column`` the rows are sent as creates.
     """
-    result = _run_sql_file(Extract.open(spark, input_dir, state_dir, run), sql_file)
-    custom = messages.result_messages(result, entity_of(object_type), id_column or None)
-    sent = Outbox(spark, outbox_dir, run).write(f"custom_{Path(sql_file).stem}", custom)
+    extract, outbox = Extract.open(spark, input_dir, state_dir, run), Outbox(spark, outbox_dir, run)
+    custom = messages.result_messages(_run_sql_file(extract, sql_file), entity_of(object_type), id_column or None)
+    [sent] = _publish(outbox, "custom", extract, {f"custom_{Path(sql_file).stem}": custom})
     return sent.drop("object_type", "action", "record_key")
 
 
@@ -181,11 +196,19 @@ def links_from_sql_file(
     """Send the id pairs of your own SQL file to the CRM, as links of one type between two of its objects.
 
     The query may read the same tables as for ``payloads_from_sql_file``. Its first column holds the CRM id in
-    ``from_object`` and its second that in ``to_object``; a row that lacks either is skipped.
+    ``from_object`` and its second that in ``to_object``; a row that lacks either is skipped. Every other row is
+    returned, and a repeated one is sent once.
     """
-    result = _run_sql_file(Extract.open(spark, input_dir, state_dir, run), sql_file)
-    links = messages.result_links(result, edge_type, from_object, to_object)
-    return Outbox(spark, outbox_dir, run).section(f"links_{edge_type}", ["from_object", "to_object"]).replace(links)
+    extract, outbox = Extract.open(spark, input_dir, state_dir, run), Outbox(spark, outbox_dir, run)
+    links = messages.result_links(_run_sql_file(extract, sql_file), edge_type, from_object, to_object)
+    names = {
+        "object_type": F.lit(run.crm.object_type(from_object)),
+        "action": F.lit("link"),
+        "record_key": F.concat_ws(":", "from_id", "to_id"),
+    }
+    distinct = links.groupBy(links.columns).count().withColumns(names)
+    [sent] = _publish(outbox, "links", extract, {f"links_{edge_type}": distinct})
+    return sent.withColumn("copy", F.expr("explode(sequence(1, count))")).select(links.columns)
 
 
 def sync_recovered_courses(
@@ -199,8 +222,8 @@ def sync_recovered_courses(
 
     A course counts if each of its refused dates, such as '3rd of May 2024', can be read with certainty, and no
     later row of it is good. If an earlier one is, the run creates its records, and only updates are sent here. The
-    staging tables and outbox sections are named ``recovered_*``, and are sent after the run's own. To have a run
-    include these courses itself, set its ``recover_dates``.
+    staging tables and outbox sections are named ``recovered_*``, and are sent and settled with the run's own. To
+    have a run include these courses itself, set its ``recover_dates``.
     """
     extract = Extract.open(spark, input_dir, state_dir, replace(run, recover_dates=True))
     outbox, histories = Outbox(spark, outbox_dir, run), extract.state.histories
@@ -208,14 +231,15 @@ def sync_recovered_courses(
     recovered = by_course.agg(F.expr("max_by(recovered, src_ord) AS wanted"), F.expr("every(recovered) AS left_out"))
     recovered = materialize(recovered.where("wanted"), "recovered-courses")
 
-    def send(entity: Entity) -> DataFrame:
+    def section(entity: Entity) -> tuple[str, DataFrame]:
         name = f"recovered_{entity.object_type}"
         own = lookup(extract.records(entity), recovered, [COURSE_ID], "left_semi").select(*entity.properties)
         staged = extract.state.output.table(f"staging/{name}").replace(own)
         records = lookup(routed_records(staged, histories, entity), recovered, [COURSE_ID])
-        return outbox.write(name, messages.record_messages(records.where("left_out OR crm_id IS NOT NULL")))
+        return name, messages.record_messages(records.where("left_out OR crm_id IS NOT NULL"))
 
-    sent = concurrently(spark, partial(send, COURSES), partial(send, INSTANCES))
+    sections = dict(concurrently(spark, partial(section, COURSES), partial(section, INSTANCES)))
+    sent = _publish(outbox, "recovered", extract, sections)
     return union_all(sent).select(*messages.ROUTE, "record_key", "crm_id", "payload")
 
 
@@ -237,5 +261,5 @@ def changed_course_properties(
     before, after = concurrently(spark, partial(then.records, COURSES), partial(now.records, COURSES))
     changes = messages.with_crm_id(messages.changed_properties(before, after, COURSES), now.state.histories, COURSES)
     updates = messages.record_messages(changes.where("crm_id IS NOT NULL"))
-    sent = Outbox(spark, outbox_dir, run).write("course_changes", updates)
+    [sent] = _publish(Outbox(spark, outbox_dir, run), "changes", now, {"course_changes": updates})
     return sent.select(*COURSES.keys, "crm_id", "changed_properties", "payload")

@@ -5,35 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsync.model import DEFAULT_RUN, ENROLLMENT_KEY, RECORD, Run
-from enrollsync.operators import histories, messages, replies
+from enrollsync.model import DEFAULT_RUN, RECORD, Run
+from enrollsync.operators import attempts, histories, messages, replies
 from enrollsync.operators.keyed import lookup, union_all
-from enrollsync.operators.links import edges
 from enrollsync.operators.messages import MESSAGE_COLUMNS
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.messages import all_routed_records
-from enrollsync.session import built_once, concurrently, materialize, scratch_scope
+from enrollsync.session import built_once, concurrently, materialize
+from enrollsync.sinks.appends import add_missing
+from enrollsync.sinks.buckets import LAYER
 from enrollsync.sinks.outbox import Outbox
+from enrollsync.sinks.send_log import SendLog
 from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing
 
-_ERRORS = "errors/refused_creates"
+ERRORS = "errors/refused_creates"
+ERROR_COLUMNS = ["run", *RECORD, "payload", "last_status", "last_reply"]
 
 
 class IdMerge:
     """The merge into a state of those CRM replies that it has not merged yet. No reply is parsed twice.
 
-    The replies are weighed against ``earlier_claims``; by default, against the histories as they are stored.
+    The replies are weighed against the histories as they are stored. With ``keep_claims`` they are weighed against all
+    claims since the last merge without it, so that the result does not depend on how they fall between merges.
+    After the first merge, only the rows that change are written.
     """
 
     TABLES = ("histories", "claims", "merged_replies", "answers")
 
-    def __init__(self, crm_replies: DataFrame, state: SyncState, earlier_claims: DataFrame | None = None) -> None:
+    def __init__(self, crm_replies: DataFrame, state: SyncState, keep_claims: bool = False) -> None:
         self.state = state
         self._landed = crm_replies
+        self._keep_claims = keep_claims
         self._merged_before = state.saved("merged_replies")
-        self._earlier = histories.stored_claims(state.histories) if earlier_claims is None else earlier_claims
 
     @classmethod
     def open(cls, spark: SparkSession, input_dir: str, state_dir: str | None = None) -> IdMerge:
@@ -57,39 +62,57 @@ class IdMerge:
         """The histories as they will be after the merge, without saving them."""
         return histories.merged_histories(self.claims)
 
-    def commit(self) -> DataFrame:
-        """Do the merge as a change of its own, which leaves the mark alone, and return the histories."""
-        draft = self.state.draft("ids")
-        merged, _ = concurrently(draft.spark, lambda: self.save_ids(draft), lambda: self.save_answers(draft))
+    def commit(self) -> None:
+        """Do the merge as a change of its own, which leaves the mark alone."""
         if self.is_needed:
-            self.state.commit(draft, self.TABLES)
-        return merged
+            draft = self.state.draft("ids")
+            concurrently(draft.spark, lambda: self.save_ids(draft), lambda: self.save_answers(draft))
+            self.state.commit(draft, self.TABLES, drop=self.outdated(draft))
+
+    @staticmethod
+    def outdated(draft: Output) -> list[str]:
+        """The saved claims no longer hold once the histories change without them."""
+        return ["claims"] if draft.table("histories").exists() else []
 
     def save_answers(self, draft: Output) -> DataFrame:
         """Write what each record's own replies have said so far to a draft of the state, and return it."""
         earlier = self.state.saved("answers")
-        if earlier is not None and not self.is_needed:
+        if earlier is None:
+            changes = replies.own_answers(self._landed)
+        elif self.is_needed:
+            named = with_record_keys(earlier, replies.single_record_replies(self._new_replies))
+            changes = replies.own_answers(self._new_replies, named)
+        else:
             return earlier
-        unread = self._landed if earlier is None else self._new_replies
-        return draft.table("answers").replace(replies.own_answers(unread, earlier))
+        self.state.upsert(draft, "answers", changes)
+        return self.state.saved("answers", draft)
 
     def save_ids(self, draft: Output) -> DataFrame:
         """Write the merged histories to a draft of the state, quarantine bad results, and return the histories."""
         if not self.is_needed:
-            return self.state.histories.withColumn("change", F.lit("kept"))
-        if self._merged_before is None:
-            decided = draft.table("claims").replace(self.claims)
-            ids, acks = histories.merged_histories(decided), self._new_acks
+            return self.state.histories
+        if self._merged_before is None or self._keep_claims and self.state.path_of("claims") is None:
+            decided = self._save_claims(draft, self.claims)
+            changes = histories.merged_histories(decided)
         else:
-            decided, ids = self._save_changes(draft)
-            acks = self._merged_before.union(self._new_acks)
-        ids = ids.select(*RECORD, *ENROLLMENT_KEY, "crm_id", "change")
-        return concurrently(
+            results = replies.assigned_ids(self.parsed)
+            rivals = lookup(self._earlier, results, histories.CRM_RECORD, "left_semi")
+            decided = self._save_claims(draft, histories.add_claims(rivals, results))
+            of_claimants = with_record_keys(self._earlier, decided).join(decided, RECORD, "left_semi")
+            undisputed = lookup(of_claimants, decided, histories.CRM_RECORD, "left_anti")
+            changes = histories.current_ids(union_all([decided, undisputed]))
+        concurrently(
             draft.spark,
-            lambda: draft.table("histories", ["object_type"]).replace(ids),
-            lambda: draft.table("merged_replies").replace(acks),
+            lambda: self.state.upsert(draft, "histories", changes.select(histories.SAVED_COLUMNS)),
+            lambda: self.state.upsert(draft, "merged_replies", self._new_acks),
             lambda: self._quarantine(decided),
-        )[0]
+        )
+        return self.state.saved("histories", draft)
+
+    @built_once
+    def _earlier(self) -> DataFrame:
+        saved = self.state.saved("claims") if self._keep_claims else None
+        return histories.stored_claims(self.state.histories) if saved is None else saved
 
     @built_once
     def _new_acks(self) -> DataFrame:
@@ -104,26 +127,27 @@ class IdMerge:
             return self._landed
         return self._landed.join(self._new_acks, "ack_ord", "left_semi")
 
-    def _save_changes(self, draft: Output) -> tuple[DataFrame, DataFrame]:
-        """The claims on the ids that new results name, and all histories. What they do not touch is only copied."""
-        results = replies.assigned_ids(self.parsed)
-        rivals = lookup(self._earlier, results, histories.CRM_RECORD, "left_semi")
-        decided = materialize(histories.add_claims(rivals, results), "decided-claims")
-        undisputed = lookup(self._earlier, decided, histories.CRM_RECORD, "left_anti")
-        claims = draft.table("claims").replace(union_all([decided, undisputed]))
-        changed = histories.merged_histories(lookup(claims, decided, RECORD, "left_semi"))
-        kept = lookup(self.state.histories, decided, RECORD, "left_anti").withColumn("change", F.lit("kept"))
-        return decided, union_all([changed, kept])
+    def _save_claims(self, draft: Output, claims: DataFrame) -> DataFrame:
+        """Compute the ``claims`` once, into the state if it keeps them."""
+        if self._keep_claims:
+            return self.state.upsert(draft, "claims", claims).changes()
+        return materialize(claims, "decided-claims")
 
     def _quarantine(self, claims: DataFrame) -> None:
         """A reply is merged only once, so earlier refusals stay. Those of a stopped attempt are replaced."""
         taken = histories.refused_results(replies.assigned_ids(self.parsed), claims)
         refusals = replies.unreadable_results(self.parsed).unionByName(taken)
-        table = self.state.output.quarantine("replies")
-        if table.exists():
+        table, tag = self.state.output.quarantine("replies"), f"after {self.state.path_of('merged_replies')}"
+        if table.exists() and table.tag() in (tag, None):
             earlier = lookup(table.read(), self._new_acks.toDF("src_ord"), ["src_ord"], "left_anti")
-            refusals = refusals.unionByName(earlier)
-        table.replace(refusals)
+            table.replace(refusals.unionByName(earlier), tag)
+        else:
+            table.append(refusals, tag)
+
+
+def with_record_keys(saved: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows of a state table whose ``record_key``, of any object type, is among the records'. It is not shuffled."""
+    return saved.join(records.select("record_key"), "record_key", "left_semi")
 
 
 def harvest_crm_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,7 +162,11 @@ def merge_id_history(spark: SparkSession, input_dir: str, state_dir: str | None
 
     Nothing is deleted, and a result that claims another record's id is quarantined.
     """
-    return IdMerge.open(spark, input_dir, state_dir).commit().select(*RECORD, "crm_id", "change")
+    merge = IdMerge.open(spark, input_dir, state_dir)
+    merge.commit()
+    is_new = F.col(LAYER) > merge.state.version if merge.is_needed else F.lit(False)
+    change = F.when(is_new, F.col("change")).otherwise("kept")
+    return merge.state.reopened().histories.select(*RECORD, "crm_id", change.alias("change"))
 
 
 def _sent_creates(extract: Extract, outbox_dir: str | None) -> tuple[Outbox, DataFrame]:
@@ -162,18 +190,45 @@ def _resends(settled: DataFrame) -> DataFrame:
 
 def _report_refusals(output: Output, settled: DataFrame, run: Run) -> None:
     """Replace the run's rows of the error table, and keep those of other runs."""
-    table = output.table(_ERRORS)
-    refused = settled.where("outcome = 'refused'")
-    errors = refused.select(F.lit(run.name).alias("run"), *RECORD, "payload", "last_status", "last_reply")
+    table = output.table(ERRORS)
+    errors = settled.where("outcome = 'refused'").withColumn("run", F.lit(run.name)).select(ERROR_COLUMNS)
     table.replace(errors.unionByName(table.read().where(F.col("run") != run.name)) if table.exists() else errors)
 
 
-def second_attempts(outbox: Outbox, crm_replies: DataFrame, merged_histories: DataFrame, state: SyncState) -> DataFrame:
-    """The retries and resends that a sealed outbox's creates need. Those refused for good go to the error table."""
-    settled = materialize(replies.settle(outbox.creates(), crm_replies, merged_histories), "settled-creates")
-    _report_refusals(state.output, settled, outbox.run)
-    retries = messages.as_retries(settled.where("outcome = 'conflict'"))
-    return union_all([retries.select(*MESSAGE_COLUMNS, "crm_id"), _resends(settled)])
+def settle_attempts(
+    log: SendLog,
+    state: SyncState,
+    crm_replies: DataFrame,
+    merged_histories: DataFrame,
+    followed_us: int,
+    now_us: int,
+    deadline_hours: float,
+) -> DataFrame:
+    """The judged attempts that call for a message or are still open. Those refused for good go to the error table.
+
+    It covers the run begun at ``followed_us``, all later ones, and what earlier settlements left open. Unanswered
+    creates up to that run count as lost; any other attempt only once it is ``deadline_hours`` old.
+    """
+    sent = log.unsettled(followed_us)
+    # An adopted id does not show that the values have arrived, so such a record still gets its retry.
+    created = with_record_keys(merged_histories, sent.where(attempts.IS_CREATE)).where("change != 'adopted'")
+    expiry_us = now_us - round(deadline_hours * attempts.HOUR_US)
+    is_overdue = f"action = 'create' AND run_us <= {followed_us:d} OR sent_us <= {expiry_us:d}"
+    judged = attempts.judge(sent, crm_replies, created, is_overdue)
+    judged = materialize(judged.where("outcome != 'created' OR next_action IS NOT NULL"), "judged-attempts")
+    pending = judged.where("outcome = 'open' OR next_action IS NOT NULL")
+    _, (oldest_us,) = concurrently(
+        state.output.spark,
+        lambda: report_refused(state.output, judged.where("outcome = 'refused'")),
+        pending.agg(F.min("run_us")).first,
+    )
+    log.mark_settled(state.last_run_us if oldest_us is None else oldest_us)
+    return pending
+
+
+def report_refused(output: Output, refused: DataFrame) -> None:
+    """Add attempts that were refused for good to the error table, each once."""
+    add_missing(output.table(ERRORS), refused.select(ERROR_COLUMNS), ["run", *RECORD, "payload"])
 
 
 def retry_conflicts(
@@ -218,30 +273,3 @@ def settle_creates(
         lambda: outbox.write("resends", _resends(settled).withColumn("action", F.lit("create"))),
     )
     return settled.drop("last_reply", "payload")
-
-
-@scratch_scope()
-def follow_up(
-    spark: SparkSession, input_dir: str, state_dir: str, outbox_dir: str, start_ms: int | None = None
-) -> DataFrame:
-    """Act on the CRM's replies to a run that has finished: by default the last, else the one begun at ``start_ms``.
-
-    It records the new ids and stages nothing. Retries of conflicts, creates to be sent again and the links that
-    the new ids make possible go to the section ``follow_up`` of that run's outbox. Creates refused for good go to
-    ``errors/refused_creates``, and are returned too. The mark stays, and without new replies so does all else.
-    """
-    landing = Landing(spark, input_dir)
-    state, crm_replies = SyncState(landing, state_dir), landing.or_empty("crm_replies")
-    outbox = Outbox(spark, outbox_dir, DEFAULT_RUN.at(state.last_run_us or 0) if start_ms is None else Run(start_ms))
-    if state.last_run_us is None or state.last_run_us < outbox.run.start_us or not outbox.is_sealed():
-        raise ValueError(f"{state_dir} and {outbox_dir} hold no such finished run")
-
-    merged = IdMerge(crm_replies, state).commit()
-    section, version = outbox.section("follow_up"), SyncState(landing, state_dir).version
-    if section.tag() != version:
-        links = edges(merged)
-        new_links = messages.link_messages(links.join(outbox.section("links").read(), links.columns, "left_anti"))
-        to_send = [second_attempts(outbox, crm_replies, merged, state), new_links]
-        section.replace(union_all(rows.select(MESSAGE_COLUMNS) for rows in to_send), version)
-    errors = state.output.table(_ERRORS).read().where(F.col("run") == outbox.run.name)
-    return section.read().union(errors.withColumn("action", F.lit("refused")).select(MESSAGE_COLUMNS))

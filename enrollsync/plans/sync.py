@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.model import DEFAULT_RUN, OBJECT_TYPES, RECORD, RUN_INTERVAL_MS, Entity, Run, entity_of
-from enrollsync.operators import messages, replies, templates
+from enrollsync.operators import attempts, messages, replies, templates
+from enrollsync.operators.attempts import DEADLINE_HOURS, Moment
 from enrollsync.operators.keyed import union_all
 from enrollsync.operators.links import edges
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.ingest import parse_responses
 from enrollsync.plans.messages import routed_records
-from enrollsync.plans.replies import IdMerge, second_attempts
+from enrollsync.plans.replies import IdMerge, settle_attempts
 from enrollsync.plans.staging import Staging
 from enrollsync.session import built_once, concurrently, scratch_dir, scratch_scope
 from enrollsync.sinks.outbox import SECTIONS, Outbox
+from enrollsync.sinks.send_log import SendLog, held_section
 from enrollsync.sinks.state import SyncState
+from enrollsync.sources.index import LandingIndex
 from enrollsync.sources.landing import Landing
 from enrollsync.sources.schemas import RAW_RESPONSES
 
@@ -54,7 +57,8 @@ class SyncRun:
         cls, landing: Landing, state_dir: str | None, outbox_dir: str | None, run: Run, adopt_landed: bool = True
     ) -> SyncRun:
         """A run over everything that has landed."""
-        extract = Extract(landing, SyncState(landing, state_dir, adopt_landed), run)
+        state = SyncState(landing, state_dir, adopt_landed)
+        extract = Extract(LandingIndex(landing, state.output).tables(), state, run)
         return cls(extract, landing.or_empty("crm_replies"), outbox_dir)
 
     @scratch_scope()
@@ -68,12 +72,22 @@ class SyncRun:
             concurrently(self.spark, *self._section_writes(SECTIONS[: SECTIONS.index(stop_after) + 1]))
             log.info("run %s stopped after its %s", self.run.name, stop_after)
         else:
-            concurrently(self.spark, *self._section_writes(SECTIONS), *self.other_writes())
-            self._outbox.seal()
-            self.state.commit(self.draft, self.STATE_TABLES, self.run)
+            writes = [*self._section_writes(SECTIONS), lambda: self.answers, *self.other_writes()]
+            moment, *_ = concurrently(self.spark, self.moment, *writes)
+            self._outbox.seal(moment)
+            self.state.commit(self.draft, self.STATE_TABLES, self.new_mark, IdMerge.outdated(self.draft))
             log.info("run %s finished", self.run.name)
         return self._outbox
 
+    @property
+    def new_mark(self) -> Run | None:
+        """The run to whose start the mark is moved."""
+        return self.run
+
+    def moment(self) -> Moment:
+        """No reply that has landed by now answers this run's messages."""
+        return Moment.after(self.crm_replies, self.run.start_us)
+
     @built_once
     def staged(self) -> dict[Entity, DataFrame]:
         return self._staging.stage_all()
@@ -90,8 +104,7 @@ class SyncRun:
     def merged_histories(self) -> DataFrame:
         if not self._is_written("links"):
             return self.id_merge.save_ids(self.draft)
-        drafted = self.draft.table("histories")
-        return drafted.read() if drafted.exists() else self.state.histories
+        return self.state.saved("histories", self.draft)
 
     @built_once
     def answers(self) -> DataFrame:
@@ -146,10 +159,14 @@ class SyncRun:
 class CarryingRun(SyncRun):
     """A run that also takes over the creates that the run before it left open, whether they are due again or not.
 
-    Its resends are creates for the next run to take over in turn, so a record is carried until the CRM has it or
-    has refused it for good, and only the last outbox is ever read.
+    A record is carried until the CRM has it or has refused it for good. While a resend of it is unanswered, it is not
+    created again: values that are staged meanwhile are held, and go out once the answer or the deadline has come.
     """
 
+    def moment(self) -> Moment:
+        """A failure that was received before this run was about an earlier attempt, however late it lands."""
+        return super().moment()._replace(not_before_us=self.run.start_us)
+
     @property
     def known_ids(self) -> DataFrame:
         """A record whose create has just been acknowledged is updated."""
@@ -160,19 +177,27 @@ class CarryingRun(SyncRun):
         own = super().record_messages(entity)
         if self.state.last_run_us is None:
             return own
-        carried = self._left_open.where(F.col("object_type") == entity.object_type)
-        return union_all([own, carried.join(self.staged[entity].select(*entity.record_columns()), RECORD, "left_anti")])
+        pending = self._pending.where(F.col("object_type") == entity.object_type)
+        waiting = pending.where("outcome = 'open'").select(RECORD)
+        held = own.join(waiting, RECORD, "left_semi").withColumn("action", F.lit("held"))
+        self._outbox.section(held_section(entity.object_type)).replace(held.select(messages.MESSAGE_COLUMNS), self._tag)
+        unstaged = pending.join(self.staged[entity].select(*entity.record_columns()), RECORD, "left_anti")
+        return union_all([own.join(waiting, RECORD, "left_anti"), attempts.next_messages(unstaged)])
 
     @built_once
-    def _left_open(self) -> DataFrame:
-        last = Outbox(self.spark, self._outbox_dir, self.run.at(self.state.last_run_us))
-        if not last.is_sealed():
-            raise ValueError(f"cannot take over the creates of run {last.run.name}: its outbox is gone")
-        # A conflict stays true, whereas an older failure was about other values than those sent last.
-        is_older = F.col("received_at") < F.timestamp_micros(F.lit(last.run.start_us))
-        current = self.crm_replies.where(~is_older.eqNullSafe(True) | (F.col("status_code") == replies.CONFLICT_STATUS))
-        attempts = second_attempts(last, current, self.merged_histories, self.state)
-        return attempts.join(last.retries(), [*RECORD, "action"], "left_anti")
+    def _pending(self) -> DataFrame:
+        last = self.run.at(self.state.last_run_us)
+        if not Outbox(self.spark, self._outbox_dir, last).is_sealed():
+            raise ValueError(f"cannot take over the creates of run {last.name}: its outbox is gone")
+        return settle_attempts(
+            SendLog(self.state, self._outbox_dir),
+            self.state,
+            self.crm_replies,
+            self.merged_histories,
+            followed_us=last.start_us,
+            now_us=self.run.start_us,
+            deadline_hours=DEADLINE_HOURS,
+        )
 
 
 def sync_run(
@@ -190,7 +215,7 @@ def sync_run(
     starting it again with the same start; one that has finished is left alone.
 
     With ``carry_creates`` it also does for the run before it what ``follow_up`` does: conflicts are retried, failed
-    and unanswered creates are sent again, and refused ones go to the error table.
+    and unanswered creates are sent again, and refused ones go to the error table. The two may be mixed in any order.
     """
     kind = CarryingRun if carry_creates else SyncRun
     return kind.over(Landing(spark, input_dir), state_dir, outbox_dir, run).execute().read()

@@ -3,32 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from enrollsync.files import Location
+from enrollsync.files import Journal, Location
 from enrollsync.model import OBJECT_TYPES, Run
+from enrollsync.operators.attempts import IS_CREATE, Moment
 from enrollsync.operators.keyed import union_all
-from enrollsync.operators.links import LINK_KINDS
+from enrollsync.operators.links import LINK_KINDS, addresses
 from enrollsync.operators.messages import MESSAGE_COLUMNS, ROUTE, TEMPLATE_OBJECTS
-from enrollsync.sinks.tables import Output, Table
+from enrollsync.sinks.tables import Output, Table, Tag
+from enrollsync.sources.schemas import text_fields
 
 # In sending order: a record may use a new option, and a link needs both of its records.
 SECTIONS = ("options", "contacts", "courses", "instances", "links")
 
+# A message names its CRM objects itself only if its route does not imply them.
+_PUBLISHED_COLUMNS = [*MESSAGE_COLUMNS, "from_object", "to_object"]
+
+
+class Part(NamedTuple):
+    """A section as it was published, which never changes. Its ``kind`` is 'run' for those of the sync itself."""
+
+    number: int
+    section: str
+    kind: str
+    folders: list[str]
+    crm_objects: dict[str, Any]
+    moment: Moment
+    tag: Tag
+
 
 class Outbox:
     """``<folder>/run=<start>/<section>``, each section in folders by object and action.
 
-    Writing a section again replaces its messages. A full sync ends by sealing the outbox with a
-    ``_manifest.json`` that lists the Parquet folders beside it in sending order, and the CRM objects they are for.
+    Writing a section again replaces its messages, and a sender takes only what has been published. A full sync
+    publishes its five sections by sealing the outbox with a ``_manifest.json``, which lists their Parquet folders in
+    sending order and the CRM objects they are for. Each further section gets a numbered manifest in ``_manifests``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, run: Run) -> None:
         self.run = run
+        self._spark = spark
         self._output = Output(spark, f"{Output(spark, folder).folder}/run={run.name}")
         self._manifest = Location(spark, f"{self._output.folder}/_manifest.json")
+        self._further = Journal(spark, f"{self._output.folder}/_manifests")
 
     def section(self, name: str, partition_by: Sequence[str] = ROUTE) -> Table:
         folder = f"{SECTIONS.index(name) + 1}_{name}" if name in SECTIONS else name
@@ -40,32 +61,81 @@ class Outbox:
 
     def read(self) -> DataFrame:
         """All messages of a full sync."""
-        return self._messages(SECTIONS)
+        return union_all(self.section(name).read().select(MESSAGE_COLUMNS) for name in SECTIONS)
 
     def creates(self) -> DataFrame:
-        """The messages of a full sync that ask the CRM to create a record."""
-        return self._messages(OBJECT_TYPES).where("action IN ('create', 'resend')")
-
-    def retries(self) -> DataFrame:
-        """The retries of a full sync, and those of its follow-up if it has had one."""
-        written = [name for name in (*OBJECT_TYPES, "follow_up") if self.section(name).exists()]
-        return self._messages(written).where("action = 'retry'")
+        """The published messages that ask the CRM to create a record, without the resends of follow-ups."""
+        parts = [part for part in self.published() if part.kind != "follow_up"]
+        return self.messages(parts).where(f"{IS_CREATE} AND record_key IS NOT NULL").select(MESSAGE_COLUMNS)
 
     def is_sealed(self) -> bool:
         return self._manifest.exists()
 
-    def seal(self) -> None:
+    def seal(self, moment: Moment) -> None:
         if not self.is_sealed():
-            self._manifest.publish_json([self._describe(name) for name in SECTIONS])
-
-    def _messages(self, sections: Sequence[str]) -> DataFrame:
-        return union_all(self.section(name).read().select(MESSAGE_COLUMNS) for name in sections)
-
-    def _describe(self, section: str) -> dict[str, Any]:
-        folders = [folder.removeprefix(f"{self._output.folder}/") for folder in self.section(section).folders()]
-        if section == "links":
-            targets = {kind.action: kind.ends(self.run.crm) for kind in LINK_KINDS}
-        else:
-            object_types = TEMPLATE_OBJECTS if section == "options" else [section]
-            targets = {name: self.run.crm.of(name) for name in object_types}
-        return {"section": section, "folders": folders, "crm_objects": targets}
+            self._manifest.publish_json([self._describe(name, "run", self.section(name), moment) for name in SECTIONS])
+
+    def publish(self, section: str, kind: str, moment: Moment) -> None:
+        """Hand a further section to the sender as it has just been written."""
+        self._add(self._describe(section, kind, self.section(section), moment))
+
+    def publish_new(self, section: str, kind: str, moment: Moment) -> None:
+        """Like :meth:`publish`, but without the messages that earlier writes of the section have published."""
+        earlier = [part for part in self.published() if part.section == section]
+        if not earlier:
+            return self.publish(section, kind, moment)
+        written = self._load(self._relative_folders(self.section(section)))
+        additions = written.subtract(self.messages(earlier).select(_PUBLISHED_COLUMNS))
+        if not additions.isEmpty():
+            table = self.section(f"{section}.added")
+            table.replace(additions)
+            self._add(self._describe(section, kind, table, moment))
+
+    def published(self) -> list[Part]:
+        """The run's own sections if it is sealed, and then the further ones in the order of their publication."""
+        own = self._manifest.read_json() if self.is_sealed() else []
+        further = reversed(list(self._further.backwards()))
+        return [
+            Part(
+                number,
+                entry["section"],
+                entry.get("kind", "run"),
+                entry["folders"],
+                entry["crm_objects"],
+                Moment(**entry.get("moment", {"sent_us": self.run.start_us})),
+                entry.get("tag"),
+            )
+            for number, entry in [*enumerate(own, 1), *enumerate(further, len(SECTIONS) + 1)]
+        ]
+
+    def messages(self, parts: Sequence[Part]) -> DataFrame:
+        """The messages of one or more published parts, each with the number of its ``part``."""
+        return union_all(self._load(part.folders).withColumn("part", F.lit(part.number)) for part in parts)
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(text_fields(_PUBLISHED_COLUMNS))
+        return union_all(reader.parquet(f"{self._output.folder}/{name}").select(_PUBLISHED_COLUMNS) for name in folders)
+
+    def _add(self, entry: dict[str, Any]) -> None:
+        self._further.add(self._further.newest()[0], entry)
+
+    def _relative_folders(self, table: Table) -> list[str]:
+        return [folder.removeprefix(f"{self._output.folder}/") for folder in table.folders()]
+
+    def _describe(self, section: str, kind: str, table: Table, moment: Moment) -> dict[str, Any]:
+        return {
+            "section": section,
+            "kind": kind,
+            "folders": self._relative_folders(table),
+            "crm_objects": self._crm_objects(section),
+            "moment": moment._asdict(),
+            "tag": table.tag(),
+        }
+
+    def _crm_objects(self, section: str) -> dict[str, Any]:
+        """A further section is addressed like the run that it follows."""
+        known = addresses(self.run.crm)
+        if section not in SECTIONS:
+            return known | {name: target for part in self.published() for name, target in part.crm_objects.items()}
+        names = {"options": TEMPLATE_OBJECTS, "links": [kind.action for kind in LINK_KINDS]}.get(section, [section])
+        return {name: known[name] for name in names}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import takewhile
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,21 @@ from enrollsync.model import ENTITIES, Run
 from enrollsync.operators.histories import combine_histories
 from enrollsync.operators.templates import starting_catalog
 from enrollsync.session import built_once
+from enrollsync.sinks.buckets import BucketedTable
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing, empty_frame
 from enrollsync.sources.schemas import LANDED
 
+# The keys of the tables that grow with the history. Each is bucketed by its first column.
+_KEYS = {
+    "histories": ("record_key", "object_type"),
+    "answers": ("record_key", "object_type"),
+    "claims": ("record_key", "crm_id", "object_type"),
+    "adoptions": ("record_key", "object_type", "run"),
+    "attempts": ("record_key", "attempt", "object_type"),
+    "merged_replies": ("ack_ord",),
+}
+
 
 class SyncState:
     """The state as it was last committed to ``folder``.
@@ -30,7 +43,7 @@ class SyncState:
 
     def __init__(self, landing: Landing, folder: str | None = None, adopt_landed: bool = True) -> None:
         self.output = Output(landing.spark, folder)
-        self._landing = landing
+        self.landing = landing
         self._adopt_landed = adopt_landed
         self.version, self._entry = self._journal().newest() if folder else (0, {})
 
@@ -42,7 +55,7 @@ class SyncState:
     @property
     def last_run_us(self) -> int | None:
         """The same start in microseconds."""
-        return None if self.last_run_ms is None else self.last_run_ms * 1000 + self._entry.get("extra_us", 0)
+        return _start_us(self._entry)
 
     @built_once
     def mark(self) -> int:
@@ -63,26 +76,74 @@ class SyncState:
     @built_once
     def catalog(self) -> DataFrame:
         saved = self.saved("catalog")
-        return starting_catalog(self._landing.or_empty("template_property")) if saved is None else saved
-
-    def saved(self, name: str) -> DataFrame | None:
-        """The committed version of a state table, if there is one."""
-        path = self._entry.get("tables", {}).get(name)
-        return self.output.table(path).read() if path else None
+        return starting_catalog(self.landing.or_empty("template_property")) if saved is None else saved
+
+    def reopened(self) -> SyncState:
+        """The state as it is by now."""
+        return SyncState(self.landing, self.output.folder, self._adopt_landed)
+
+    def runs_since(self, start_us: int) -> list[int]:
+        """The starts of the runs that have finished, from ``start_us`` on, in order and in microseconds."""
+        starts = map(_start_us, self._journal().backwards())
+        return sorted(set(takewhile(lambda start: start is not None and start >= start_us, starts)))
+
+    def path_of(self, name: str) -> str | None:
+        """Where in the folder the committed version of a state table is described. Each version has its own."""
+        return self._entry.get("tables", {}).get(name)
+
+    def folders(self) -> set[str]:
+        """The folders below ``versions`` that this state reads. A retention policy may remove the others."""
+        paths = self._entry.get("tables", {}).values()
+        used = [*paths, *(layer for path in paths for layer in self._bucketed(path).layers())]
+        return {f"{self.output.folder}/versions/{path.split('/')[1]}" for path in used}
+
+    def saved(self, name: str, draft: Output | None = None) -> DataFrame | None:
+        """The version of a state table that ``draft`` has or else the committed one, if there is one."""
+        path = self._drafted_path(draft, name) if draft and draft.table(name).exists() else self.path_of(name)
+        if path is None:
+            return None
+        table = self._bucketed(path)
+        rows = table.read() if table.layers() else self.output.table(path).read()
+        # A row without a change stands for a record whose only id a late reply has given to another.
+        return rows.where("change IS NOT NULL") if name == "histories" else rows
+
+    def upsert(self, draft: Output, name: str, changes: DataFrame) -> BucketedTable:
+        """Give ``draft`` the next version of a keyed state table, writing only the ``changes``."""
+        path, key = self.path_of(name), _KEYS[name]
+        base, table = path and self._bucketed(path), self._bucketed(self._drafted_path(draft, name))
+        if base and not base.layers():
+            # Earlier releases saved plain Parquet, which becomes the first layer.
+            table.write(self.saved(name), key, self.version)
+            base = table
+        table.write(changes, key, self.version + 1, base)
+        return table
 
     def draft(self, label: str) -> Output:
         """The folder for the next versions of state tables. A restarted job finds its own drafts again."""
         return Output(self.output.spark, f"{self.output.folder}/versions/{self.version + 1}-{label}")
 
-    def commit(self, draft: Output, tables: Iterable[str], run: Run | None = None) -> None:
-        """Make current those of the named tables that the draft has, and move the mark to the start of ``run``."""
-        folder = draft.folder.removeprefix(f"{self.output.folder}/")
-        paths = {name: f"{folder}/{name}" for name in tables if draft.table(name).exists()}
+    def commit(self, draft: Output, tables: Iterable[str], run: Run | None = None, drop: Iterable[str] = ()) -> None:
+        """Make current those of the named tables that the draft has, and move the mark to the start of ``run``.
+
+        The state forgets the tables in ``drop``; their files stay.
+        """
+        kept = {name: path for name, path in self._entry.get("tables", {}).items() if name not in drop}
+        paths = {name: self._drafted_path(draft, name) for name in tables if draft.table(name).exists()}
         mark = {} if run is None else {"mark": run.start_ms, "extra_us": run.extra_us}
-        self._journal().add(self.version, self._entry | mark | {"tables": self._entry.get("tables", {}) | paths})
+        self._journal().add(self.version, self._entry | mark | {"tables": kept | paths})
+
+    def _drafted_path(self, draft: Output, name: str) -> str:
+        return f"{draft.folder}/{name}".removeprefix(f"{self.output.folder}/")
+
+    def _bucketed(self, path: str) -> BucketedTable:
+        return BucketedTable(self.output.spark, self.output.folder, path)
 
     def _journal(self) -> Journal:
         return Journal(self.output.spark, f"{self.output.folder}/_journal")
 
     def _landed(self, name: str) -> DataFrame:
-        return self._landing.or_empty(name) if self._adopt_landed else empty_frame(self.output.spark, LANDED[name])
+        return self.landing.or_empty(name) if self._adopt_landed else empty_frame(self.output.spark, LANDED[name])
+
+
+def _start_us(entry: dict[str, Any]) -> int | None:
+    return entry["mark"] * 1000 + entry.get("extra_us", 0) if "mark" in entry else None

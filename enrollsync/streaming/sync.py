@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,11 @@ from enrollsync.plans.sync import SyncRun
 from enrollsync.session import built_once, concurrently, scratch_dir, scratch_scope
 from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import Output
+from enrollsync.sources.index import DETAILS, LandingIndex
 from enrollsync.sources.landing import Landing, empty_frame
 from enrollsync.streaming.batches import run_batches
 
 LISTS = ("user_list", "course_list")
-DETAILS = ("user_details", "course_details")
 
 # When several polls are waiting, this many are prepared while the first of them is run.
 _POLLS_AT_ONCE = 4
@@ -46,10 +46,10 @@ class PollRun(SyncRun):
     @built_once
     def id_merge(self) -> IdMerge:
         """Goes on from the earlier claims, so the histories do not depend on how replies fall between runs."""
-        return IdMerge(self.crm_replies, self.state, self.state.saved("claims"))
+        return IdMerge(self.crm_replies, self.state, keep_claims=True)
 
     def record_messages(self, entity: Entity) -> DataFrame:
-        own = self._decisions.where(F.isnotnull("message") & (F.col("object_type") == entity.object_type))
+        own = self.decisions.where(F.isnotnull("message") & (F.col("object_type") == entity.object_type))
         actions = messages.with_retries(own.withColumn("action", F.col("message")))
         return messages.with_payload(actions.select(*RECORD, "action", "crm_id", "properties"))
 
@@ -58,7 +58,7 @@ class PollRun(SyncRun):
 
     def _log_decisions(self) -> None:
         """Log what the run did with each record that it staged, and the ``release`` of each whose hold it ended."""
-        noted = self._decisions.where("action IS NOT NULL OR released_from_us IS NOT NULL")
+        noted = self.decisions.where("action IS NOT NULL OR released_from_us IS NOT NULL")
         addressed = noted.withColumn("crm_id", F.expr("if(message = 'retry', existing_id, crm_id)"))
         release = """if(released_from_us IS NULL, NULL, struct(
             timestamp_micros(released_from_us) AS held_since, timestamp_micros(staged_us) AS staged_at,
@@ -68,18 +68,24 @@ class PollRun(SyncRun):
         self.state.output.table(_LOG).append(entries, self.run.start_us)
 
     @built_once
-    def _decisions(self) -> DataFrame:
+    def decisions(self) -> DataFrame:
+        """They are made once, so a restarted run sends what it had begun to."""
         table = self.draft.table("decisions", partition_by=["object_type"])
-        answers = self.answers
         if table.exists():
             return table.read()
-        staged = union_all(
+        staged, *_ = concurrently(self.spark, self.staged_records, lambda: self.merged_histories, lambda: self.answers)
+        return table.replace(self.decide(staged))
+
+    def staged_records(self) -> DataFrame:
+        return union_all(
             messages.as_records(self.staged[entity], entity).select(*RECORD, "properties") for entity in ENTITIES
         )
+
+    def decide(self, staged: DataFrame) -> DataFrame:
         earlier = self.state.saved("decisions")
         waiting = empty_frame(self.spark, WAITING_SCHEMA) if earlier is None else still_waiting(earlier)
-        known = union_all([self.merged_histories.select(*RECORD, "crm_id"), answers])
-        return table.replace(decide(staged, waiting, known, self.run.start_us))
+        known = union_all([self.merged_histories.select(*RECORD, "crm_id"), self.answers])
+        return decide(staged, waiting, known, self.run.start_us)
 
 
 class StandingSync:
@@ -115,6 +121,11 @@ class StandingSync:
         log = self._output.table(_LOG)
         return log.read() if log.exists() else empty_frame(self._spark, _LOG_SCHEMA)
 
+    def run_for(self, extract: Extract, received: DataFrame) -> PollRun:
+        if extract.state.path_of("attempts"):
+            raise ValueError(f"{self._output.folder} has a ledger of creates; go on with stream_create_ledger")
+        return PollRun(extract, received, self._outbox_dir)
+
     def _stream(self) -> DataFrame:
         """The rows of both lists, with their ``source``, and the timeline's answers, as they land."""
         landing = Landing(self._spark, self._input_dir)
@@ -155,20 +166,22 @@ class StandingSync:
     @scratch_scope()
     def _run_in_order(self, polls_us: list[int], rows: DataFrame) -> None:
         marks = [None, *(poll_us // 1000 for poll_us in polls_us)]
-        extracts = [self._extract(poll_us, rows, mark) for poll_us, mark in zip(polls_us, marks)]
-        crm_replies = Landing(self._spark, self._input_dir).or_empty("crm_replies")
+        landing = Landing(self._spark, self._input_dir)
+        details = LandingIndex(landing, self._output).tables(DETAILS)
+        extracts = [self._extract(poll_us, rows, details, mark) for poll_us, mark in zip(polls_us, marks)]
+        crm_replies = landing.or_empty("crm_replies")
 
         def run_all() -> None:
             for extract in extracts:
                 extract.state = self._state()
                 received = crm_replies.where(F.col("received_at") < F.timestamp_micros(F.lit(extract.run.start_us)))
-                PollRun(extract, received, self._outbox_dir).execute()
+                self.run_for(extract, received).execute()
 
         concurrently(self._spark, run_all, lambda: [extract.prepare() for extract in extracts[1:]])
 
-    def _extract(self, poll_us: int, rows: DataFrame, mark: int | None) -> Extract:
+    def _extract(self, poll_us: int, rows: DataFrame, details: Mapping[str, DataFrame], mark: int | None) -> Extract:
         landing, start = Landing(self._spark, self._input_dir), F.timestamp_micros(F.lit(poll_us))
-        fetched = {name: landing[name] for name in DETAILS}
+        fetched = {name: details[name] for name in DETAILS}
         fetched["unit_timeline"] = landing.with_backfill(self._submissions.changes())
         own = rows.where(F.col("poll_us") == poll_us)
         lms = {name: own.where(F.col("source") == name).select(landing[name].columns) for name in LISTS}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
+from datetime import timedelta
 
 from enrollsync.definitions import sql_definition
 from tests.support import LandingFolder, records
@@ -108,3 +110,37 @@ def releases(landing: LandingFolder) -> list[tuple]:
             if holds.pop(record, None):
                 found.append((start, *record, since, staged_at, action, crm_id))
     return found
+
+
+def create_attempts(landing: LandingFolder, deadline: timedelta = timedelta(hours=48)) -> list[tuple]:
+    """The ledger of the standing sync, without the payloads, by walking through its runs."""
+    polls = landing.query("SELECT polled_at FROM user_list UNION SELECT polled_at FROM course_list ORDER BY 1")
+    starts = polls["polled_at"].to_pylist()
+    starts.append(max(starts + landing.read("crm_replies")["received_at"].to_pylist()) + timedelta(seconds=1))
+    listed, answers = records(landing.defined("sync_stream")), records(landing.defined("own_replies"))
+    tries, waiting, conflicted, found = Counter(), {}, set(), []
+    for start in starts:
+        so_far = f"WITH crm_replies AS (FROM main.crm_replies WHERE received_at < '{start}')"
+        merged = records(landing.query(f"{so_far} FROM ({sql_definition('merge_id_history')})"))
+        ids = {(row["object_type"], row["record_key"]): row["crm_id"] for row in merged if row["crm_id"] is not None}
+        wanted = {(row["object_type"], row["record_key"]) for row in listed if row["run_start"] == start}
+        for record, sent_at in list(waiting.items()):
+            own = [row for row in answers if (row["object_type"], row["record_key"]) == record]
+            own = [row for row in own if sent_at <= row["received_at"] < start]
+            last = max(own, key=lambda row: row["ack_ord"], default={})
+            crm_id = ids.get(record, last.get("existing_id"))
+            if crm_id is not None:
+                outcome = "created" if record in ids else "conflict"
+            elif last:
+                outcome = "refused" if last["status_code"] // 100 == 4 and last["status_code"] != 429 else "failed"
+            elif start - sent_at >= deadline:
+                outcome = "expired"
+            else:
+                continue
+            found.append((*record, tries[record], waiting.pop(record), outcome, start, last.get("ack_ord"), crm_id))
+            conflicted |= {record} if outcome == "conflict" else set()
+            wanted |= {record} if outcome in ("failed", "expired") else set()
+        for record in wanted - ids.keys() - waiting.keys() - conflicted:
+            tries[record] += 1
+            waiting[record] = start
+    return found + [(*record, tries[record], sent_at, "open", None, None, None) for record, sent_at in waiting.items()]

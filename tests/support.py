@@ -81,14 +81,19 @@ class Stopped(Exception):
     """Stands in for the death of a job."""
 
 
-@contextmanager
 def stopping_before(table: str):
     """Let a job die when the named table's files are written but not yet published."""
+    return stopping_at(f"/{table}/_journal/")
+
+
+@contextmanager
+def stopping_at(path: str):
+    """Let a job die instead of publishing a journal entry or manifest that has this in its path."""
     publish = Location.publish_json
 
     def publish_or_die(location, content):
-        if f"/{table}/_journal/" in location.path:
-            raise Stopped(table)
+        if path in location.path:
+            raise Stopped(path)
         publish(location, content)
 
     with patch.object(Location, "publish_json", publish_or_die):
