@@ -1,10 +1,12 @@
 """Burrows-Wheeler transforms of shards, and their merge by interleave refinement.
 
 A shard's rows are the rotations of its text in sorted order, and its transform is the byte before each. An
-*interleave* says which shard's next row comes at each place of the merged order. If it is right for the first h
-bytes of all rows, then stably distributing the rows by their preceding bytes, and stepping each back over those,
-makes it right for that many bytes more (Holt and McMillan, Bioinformatics 2014). The pass in which two neighbors
-first fall apart gives their common prefix (Egidi and Manzini, SPIRE 2017). The merge reads only the transforms.
+*interleave* says which shard's next row comes at each place of the merged order. It is refined in passes (Holt and
+McMillan, Bioinformatics 2014). If it is right for the first h bytes, rows that agree in those form a *block*. The
+transforms lead from each row to the one that starts h bytes on, and stably distributing a block's rows by the blocks
+of those makes the interleave right for 2h bytes. A block of one row is settled and never touched again, and the pass
+in which two neighbors fall apart bounds their common prefix (Egidi and Manzini, SPIRE 2017). The merge reads only the
+transforms, and never changes the order of a shard's own rows.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ class Merged(NamedTuple):
     common_prefix: np.ndarray  # with the row at the place before
 
 
+class _Pass(NamedTuple):
+    depth: int
+    blocks: np.ndarray  # for each row, the block of those that agree with it in so many bytes
+    onward: np.ndarray  # for each row, the one that starts so many bytes on
+
+
 def transform(text: np.ndarray) -> Shard:
     """Sort the rotations of a non-empty text, by ranks of prefixes that grow at least twofold in each step."""
     size = len(text)
@@ -39,11 +47,14 @@ def transform(text: np.ndarray) -> Shard:
     while True:
         rank_bits = max(distinct - 1, 255).bit_length()
         fields = (63 - place_bits) // rank_bits
-        keys = ranks
+        keys, twice = ranks.copy(), np.concatenate([ranks, ranks])
         for field in range(1, fields):
-            keys = keys << rank_bits | np.roll(ranks, -field * depth)
-        packed = np.sort(keys << place_bits | places)
-        starts, sorted_ranks = packed & (1 << place_bits) - 1, np.cumsum(run_starts(packed >> place_bits))
+            keys <<= rank_bits
+            keys |= twice[field * depth % size :][:size]
+        keys <<= place_bits
+        keys |= places
+        keys.sort()
+        starts, sorted_ranks = keys & (1 << place_bits) - 1, run_starts(keys >> place_bits).astype(np.int64).cumsum()
         distinct, depth = int(sorted_ranks[-1]), depth * fields
         if distinct == size or depth >= size:
             return Shard(text[starts - 1], starts)
@@ -51,39 +62,72 @@ def transform(text: np.ndarray) -> Shard:
 
 
 def merge(transforms: Sequence[np.ndarray], depth: int, stride: int = 5) -> Merged:
-    """Interleave the rows of all shards by their first ``depth`` bytes, ``stride`` bytes in each pass.
+    """Interleave the rows of all shards by their first ``depth`` bytes, going by ``stride`` bytes in the first pass.
 
     Common prefixes are counted in whole strides, and are ``depth`` exactly where that many bytes agree.
     """
-    preceding = np.concatenate(transforms).astype(np.int64)
-    size = len(preceding)
-    place_bits, places = (size - 1).bit_length(), np.arange(size)
-    stride = min(stride, (63 - place_bits) // 8)
-
-    one_back = np.empty(size, np.int64)
-    for first, shard in zip(offsets_of([len(shard) for shard in transforms]), transforms):
-        one_back[first + np.argsort(shard, kind="stable")] = places[first : first + len(shard)]
-    # For 1, 2, ... steps back from each row: the bytes passed, and the row reached.
-    walks = [(preceding << place_bits, one_back)]
-    for steps in range(1, stride):
-        passed, reached = walks[-1]
-        walks.append((preceding[reached] << 8 * steps + place_bits | passed, one_back[reached]))
-
-    interleave, blocks, common_prefix = places, np.zeros(size, np.int32), np.zeros(size, np.int32)
-    for done in range(0, depth, stride):
-        steps = min(stride, depth - done)
-        passed, reached = walks[steps - 1]
-        dealt = passed[interleave]
-        dealt |= places
-        dealt.sort()
-        origins = dealt & (1 << place_bits) - 1
-        interleave = reached[interleave[origins]]
-        apart = run_starts(dealt >> place_bits) | run_starts(blocks[origins])
-        blocks = np.cumsum(apart, dtype=np.int32)
-        common_prefix += ~apart * np.int32(steps)
+    preceding = np.concatenate(transforms)
+    firsts = offsets_of([len(shard) for shard in transforms])
+    one_on = np.concatenate([first + np.argsort(shard, kind="stable") for first, shard in zip(firsts, transforms)])
+    size, done = len(preceding), min(stride, depth, 7)
+
+    unsettled = onward = np.arange(size)
+    leading = np.zeros(size, np.int64)
+    for _ in range(done):
+        onward = one_on.take(onward)
+        leading <<= 8
+        leading |= preceding.take(onward)
+    interleave, apart = _distribute(leading)
+    rows, blocks, passes = interleave, np.empty(size, np.int64), []
+    common_prefix = ~apart * depth
+
+    while done < depth:
+        # A block is named by its first place, so splitting one renames no other.
+        blocks = blocks.copy()
+        blocks[rows] = np.maximum.accumulate(unsettled * apart)
+        unsettled = unsettled.compress(~(apart & np.append(apart[1:], True)))
+        rows, steps = interleave[unsettled], min(done, depth - done)
+        reached = onward if steps == done else _repeated(one_on, steps)
+        order, apart = _distribute(blocks.take(rows) * size + blocks.take(reached.take(rows)))
+        if not len(split := unsettled.compress(apart & (common_prefix[unsettled] == depth))):
+            break
+        interleave[unsettled] = rows = rows[order]
+        common_prefix[split] = done + _agreement(onward[interleave[split - 1]], onward[interleave[split]], passes)
+        passes.append(_Pass(done, blocks, onward))
+        onward, done = onward.take(onward), done + steps
     return Merged(interleave, common_prefix)
 
 
+def _distribute(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of non-negative keys, and in that order whether each differs from the one before."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, run_starts(keys[order])
+    # Where a key and its place fit one number, this is several times faster.
+    packed = keys << place_bits | np.arange(len(keys))
+    packed.sort()
+    return packed & (1 << place_bits) - 1, run_starts(packed >> place_bits)
+
+
+def _repeated(step: np.ndarray, times: int) -> np.ndarray:
+    """Where taking a ``step`` from row to row so many ``times`` leads."""
+    if times == 1:
+        return step
+    half = _repeated(step, times // 2)
+    return step[half[half]] if times % 2 else half[half]
+
+
+def _agreement(ones: np.ndarray, others: np.ndarray, passes: Sequence[_Pass]) -> np.ndarray:
+    """For how many bytes the rows of each pair agree, as far as the blocks of earlier ``passes`` can tell."""
+    lengths = np.zeros(len(ones), np.int64)
+    for depth, blocks, onward in reversed(passes):
+        same = np.flatnonzero(blocks[ones] == blocks[others])
+        lengths[same] += depth
+        ones[same], others[same] = onward[ones[same]], onward[others[same]]
+    return lengths
+
+
 def starts_of_repeats(text: np.ndarray, offsets: np.ndarray, length: int, shard_bytes: int = 1 << 13) -> np.ndarray:
     """For each position of ``text``, whether the ``length`` bytes from there also start at an earlier position.
 

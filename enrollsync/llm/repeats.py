@@ -82,12 +82,20 @@ def _merge_by_home(pieces: DataFrame, length: int, block_bytes: int) -> DataFram
 
 
 def _merge_blocks(length: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Merge whole blocks, small ones together: any repeat among them is a true one."""
+    """Merge whole blocks, small ones together: any repeat among them is a true one.
+
+    Of equal pieces only the earliest is merged, since each window of the others repeats one of its.
+    """
     waiting, size = [], 0
     for (_, block), its_rows in groupby(rows, itemgetter(0, 1)):
-        for _, _, *place, data in its_rows:
-            waiting.append((*place, data, block is not None))
-            size += len(data)
+        seen = set()
+        for doc_id, text_hash, start, data in sorted(row[2:] for row in its_rows):
+            if data in seen:
+                yield doc_id, text_hash, start, start + len(data), None
+            else:
+                seen.add(data)
+                waiting.append((doc_id, text_hash, start, data, block is not None))
+                size += len(data)
         if size >= _MERGE_BYTES:
             yield from _outcomes(waiting, length)
             waiting, size = [], 0
