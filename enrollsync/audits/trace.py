@@ -15,7 +15,9 @@ from enrollsync.plans.replies import IdMerge
 from enrollsync.session import concurrently, materialize
 
 
-def trace_records(spark: SparkSession, input_dir: str, state_dir: str | None = None, run: Run = DEFAULT_RUN) -> DataFrame:
+def trace_records(
+    spark: SparkSession, input_dir: str, state_dir: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Tell for every user, course and enrollment how far a run from this state takes it, and why it stops there.
 
     The ``fate`` of a staged record is 'update' or the outcome of its create. Any other is 'quarantined' if a row of it

@@ -42,7 +42,8 @@ class Limits(NamedTuple):
             raise ValueError(f"a request needs room for a message and more than {len(_OPENING + _CLOSING)} bytes")
 
     def buckets_for(self, messages: int, payload_bytes: int) -> int:
-        return math.ceil(max(messages / self.max_messages, (payload_bytes + messages) / self.room) / REQUESTS_PER_BUCKET)
+        requests = max(messages / self.max_messages, (payload_bytes + messages) / self.room)
+        return math.ceil(requests / REQUESTS_PER_BUCKET)
 
 
 def pack_requests(messages: DataFrame, limits: Limits) -> DataFrame:
@@ -59,11 +60,10 @@ def pack_requests(messages: DataFrame, limits: Limits) -> DataFrame:
         lane, buckets, bare, bucket = (value.as_py() for value in key)
         listed = zip(rows["payload"].to_pylist(), rows["record_key"].to_pylist())
         largest_first = sorted(listed, key=lambda message: (-len(message[0]), message[1] or "", message[0]))
-        most = 1 if bare else max_messages
-        least = math.ceil(max(len(rows) / most, sum(min(len(payload) + 1, room) for payload, _ in largest_first) / room))
+        most, sizes = 1 if bare else max_messages, [min(len(payload) + 1, room) for payload, _ in largest_first]
+        least = math.ceil(max(len(sizes) / most, sum(sizes) / room))
         requests, with_room = [[] for _ in range(least)], [(0, number) for number in range(least)]
-        for message in largest_first:
-            size = min(len(message[0]) + 1, room)
+        for message, size in zip(largest_first, sizes):
             if not with_room or with_room[0][0] + size > room:
                 heapq.heappush(with_room, (0, len(requests)))
                 requests.append([])

@@ -104,7 +104,7 @@ def merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
 
 
 def submitters_by_bitmaps(members: DataFrame, assignment_units: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The ``members`` that are :func:`submitters`. The bitmaps need not be merged, and their ranges split a hot unit."""
+    """The ``members`` that are :func:`submitters`. The bitmaps need not be merged. Their ranges split hot units."""
     asked = lookup(members.select(ENROLLMENT_KEY), assignment_units, [COURSE_ID]).selectExpr("*", _USER_RANGE)
     answered = asked.join(bitmaps, ["unit_id", "user_range"]).where(f"users & {_USER_BIT} != 0")
     return answered.select(COURSE_ID, USER_ID).distinct()

@@ -16,7 +16,7 @@ from enrollsync.functions.numbers import digits, floor_div
 from enrollsync.model import COURSE_ID, EVENT, USER_ID
 from enrollsync.operators.keyed import computed_once, latest_by_key, lookup, union_all, with_ordinal
 from enrollsync.operators.quarantine import accepted
-from enrollsync.operators.rosters import IS_DATED_EVENT
+from enrollsync.operators.rosters import IS_DATED_EVENT, merge_bitmaps
 from enrollsync.session import concurrently, materialize
 from enrollsync.sinks.appends import add_missing
 from enrollsync.sinks.tables import Output, Table
@@ -283,9 +283,11 @@ def index_landing(spark: SparkSession, input_dir: str, state_dir: str | None = N
     """
     index = LandingIndex(Landing(spark, input_dir), Output(spark, state_dir))
     index.create(shards)
-    tables = index.tables()
-    sizes = dict.fromkeys(DETAILS, ("count(*)", "id")) | {ANSWER_BITMAPS: ("sum(bit_count(users))", "unit_id")}
+    indexed = index.tables()
+    tables = {name: indexed[name] for name in DETAILS} | {ANSWER_BITMAPS: merge_bitmaps(indexed[ANSWER_BITMAPS])}
+    sizes = dict.fromkeys(DETAILS, ("count(*)", "id"))
+    sizes[ANSWER_BITMAPS] = "zeroifnull(sum(bit_count(users)))", "unit_id"
     return union_all(
-        tables[name].selectExpr(f"'{name}' AS indexed", f"zeroifnull({size}) AS entries", f"count(DISTINCT {key}) AS keys")
+        tables[name].selectExpr(f"'{name}' AS indexed", f"{size} AS entries", f"count(DISTINCT {key}) AS keys")
         for name, (size, key) in sizes.items()
     )

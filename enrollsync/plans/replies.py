@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.model import DEFAULT_RUN, RECORD, Run
@@ -13,7 +13,7 @@ from enrollsync.plans.extract import Extract
 from enrollsync.plans.messages import all_routed_records
 from enrollsync.session import built_once, concurrently, materialize
 from enrollsync.sinks.appends import add_missing
-from enrollsync.sinks.buckets import LAYER
+from enrollsync.sinks.buckets import FEW_KEYS, LAYER, with_record_keys
 from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.send_log import SendLog
 from enrollsync.sinks.state import SyncState
@@ -48,7 +48,7 @@ class IdMerge:
     @built_once
     def is_needed(self) -> bool:
         """False if the state has its tables and no new reply has landed; then nothing is written."""
-        return self._merged_before is None or not self._new_acks.isEmpty()
+        return self._merged_before is None or bool(self._first_new_acks)
 
     @built_once
     def parsed(self) -> DataFrame:
@@ -80,7 +80,7 @@ class IdMerge:
         if earlier is None:
             changes = replies.own_answers(self._landed)
         elif self.is_needed:
-            named = with_record_keys(earlier, replies.single_record_replies(self._new_replies))
+            named = with_record_keys(earlier, replies.single_record_replies(self._new_replies), self._is_small)
             changes = replies.own_answers(self._new_replies, named)
         else:
             return earlier
@@ -96,9 +96,8 @@ class IdMerge:
             changes = histories.merged_histories(decided)
         else:
             results = replies.assigned_ids(self.parsed)
-            rivals = lookup(self._earlier, results, histories.CRM_RECORD, "left_semi")
-            decided = self._save_claims(draft, histories.add_claims(rivals, results))
-            of_claimants = with_record_keys(self._earlier, decided).join(decided, RECORD, "left_semi")
+            decided = self._save_claims(draft, histories.add_claims(self._rivals(results), results))
+            of_claimants = with_record_keys(self._earlier, decided, self._is_small).join(decided, RECORD, "left_semi")
             undisputed = lookup(of_claimants, decided, histories.CRM_RECORD, "left_anti")
             changes = histories.current_ids(union_all([decided, undisputed]))
         concurrently(
@@ -121,12 +120,28 @@ class IdMerge:
             return acks
         return materialize(acks.join(self._merged_before, "ack_ord", "left_anti"), "new-replies")
 
+    @built_once
+    def _first_new_acks(self) -> list[Row]:
+        return self._new_acks.take(FEW_KEYS + 1)
+
+    @property
+    def _is_small(self) -> bool:
+        return len(self._first_new_acks) <= FEW_KEYS
+
     @built_once
     def _new_replies(self) -> DataFrame:
         if self._merged_before is None:
             return self._landed
         return self._landed.join(self._new_acks, "ack_ord", "left_semi")
 
+    def _rivals(self, results: DataFrame) -> DataFrame:
+        """The earlier claims on the ids that the results name. Only records that ever had such an id are looked up."""
+        has_claims = self._keep_claims and self.state.path_of("claims")
+        ever = self.state.with_superseded("claims" if has_claims else "histories")
+        holders = lookup(ever, results, histories.CRM_RECORD, "left_semi")
+        theirs = with_record_keys(self._earlier, holders, self._is_small)
+        return lookup(theirs, results, histories.CRM_RECORD, "left_semi")
+
     def _save_claims(self, draft: Output, claims: DataFrame) -> DataFrame:
         """Compute the ``claims`` once, into the state if it keeps them."""
         if self._keep_claims:
@@ -145,11 +160,6 @@ class IdMerge:
             table.append(refusals, tag)
 
 
-def with_record_keys(saved: DataFrame, records: DataFrame) -> DataFrame:
-    """The rows of a state table whose ``record_key``, of any object type, is among the records'. It is not shuffled."""
-    return saved.join(records.select("record_key"), "record_key", "left_semi")
-
-
 def harvest_crm_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the ids that the CRM assigned from its batch and single-record replies."""
     parsed = materialize(replies.parse_results(Landing(spark, input_dir)["crm_replies"]), "reply-results")

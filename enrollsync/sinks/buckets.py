@@ -24,6 +24,9 @@ LAYER = "layer"
 MAX_LAYERS = 12
 _BUCKET_BYTES = 128 << 20
 
+# Up to so many keys are written into the plan, where Spark prunes buckets and pages by them.
+FEW_KEYS = 200
+
 
 class BucketedTable:
     """The version of a table at ``path`` below ``root``. Its older layers lie in the versions that it was made from."""
@@ -41,9 +44,13 @@ class BucketedTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with the number of the change that wrote it as ``layer``."""
-        rows = self._open(self._layout, self.layers())
+        rows = self.all_rows()
         return latest_by_key(rows, self._layout["key"], [LAYER]) if len(self.layers()) > 1 else rows
 
+    def all_rows(self) -> DataFrame:
+        """The rows of all layers, superseded ones too."""
+        return self._open(self._layout, self.layers())
+
     def changes(self) -> DataFrame:
         """The rows that were written as this version."""
         return self._open(self._layout, self.layers()[-1:]).where(F.col(LAYER) == self._layout["number"])
@@ -97,3 +104,14 @@ class BucketedTable:
             yield name
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def with_record_keys(saved: DataFrame, records: DataFrame, may_be_few: bool = False) -> DataFrame:
+    """The rows of a state table whose ``record_key``, of any object type, is among the records'.
+
+    The table is not shuffled. If the records ``may_be_few`` and turn out to be, only their buckets are read.
+    """
+    keys = records.select("record_key")
+    if may_be_few and len(first := keys.take(FEW_KEYS + 1)) <= FEW_KEYS:
+        return saved.where(F.col("record_key").isin([key for (key,) in first]))
+    return saved.join(keys, "record_key", "left_semi")

@@ -107,6 +107,11 @@ class SyncState:
         # A row without a change stands for a record whose only id a late reply has given to another.
         return rows.where("change IS NOT NULL") if name == "histories" else rows
 
+    def with_superseded(self, name: str) -> DataFrame:
+        """A committed table's rows, and perhaps some that they have replaced. These are read without being sorted."""
+        table = self._bucketed(self.path_of(name))
+        return table.all_rows() if table.layers() else self.saved(name)
+
     def upsert(self, draft: Output, name: str, changes: DataFrame) -> BucketedTable:
         """Give ``draft`` the next version of a keyed state table, writing only the ``changes``."""
         path, key = self.path_of(name), _KEYS[name]

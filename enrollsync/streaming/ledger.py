@@ -14,9 +14,9 @@ from enrollsync.operators.keyed import latest_by_key, union_all
 from enrollsync.operators.messages import create_payload
 from enrollsync.operators.open_creates import still_waiting
 from enrollsync.plans.extract import Extract
-from enrollsync.plans.replies import report_refused, with_record_keys
+from enrollsync.plans.replies import report_refused
 from enrollsync.session import built_once
-from enrollsync.sinks.buckets import LAYER
+from enrollsync.sinks.buckets import LAYER, with_record_keys
 from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.state import SyncState
 from enrollsync.sources.landing import Landing, empty_frame

@@ -21,7 +21,7 @@ def parquet_bytes(folder):
 
 
 def merged_twice(spark, folder, size):
-    """A state of ``size`` contacts, with a tenth as many replies and refusals, and the bytes that one more reply took."""
+    """A state of ``size`` contacts, with a tenth as many refused replies, and the bytes that one more reply took."""
     landing = LandingFolder(folder / "landing").add(
         contact_history=[{"lms_user_id": id, "crm_contact_id": 7 * id} for id in range(size)],
         crm_replies=[reply(id, "contacts", result(7 * id + 7, id), user_id=id) for id in range(size // 10)],
@@ -48,6 +48,8 @@ def test_one_reply_costs_the_same_at_twenty_times_the_history_which_no_match_shu
             staged_side, history_side = re.split(r"\n +\+- Sort \[", capsys.readouterr().out, maxsplit=1)
             assert "Exchange" in staged_side and "Bucketed: true" in history_side and "Exchange" not in history_side
     assert rows(messages.with_crm_id(staged, state.histories, CONTACTS), "crm_id") == bag((1,), (None,))
+    buckets.with_record_keys(state.histories, frame(session, "record_key", [("5",)]), may_be_few=True).explain()
+    assert "SelectedBucketsCount: 1 out of" in capsys.readouterr().out
     assert session.catalog.listTables() == []
 
 

@@ -45,7 +45,7 @@ def test_requests_keep_both_limits_and_are_few(spark, sizes):
 
 def test_a_body_may_fill_its_limit_and_an_oversized_message_goes_alone(spark):
     def bodies(max_bytes):
-        return sorted(request["body"] for request in records(packed(spark, ["1", "22", "3" * 50], Limits(5, max_bytes))))
+        return sorted(row["body"] for row in records(packed(spark, ["1", "22", "3" * 50], Limits(5, max_bytes))))
 
     oversized = '{"inputs":[' + "3" * 50 + "]}"
     assert bodies(17) == ['{"inputs":[22,1]}', oversized]
@@ -83,7 +83,8 @@ def test_every_section_is_queued_once_and_in_order(spark, landing, tmp_path):
 
     published = outbox.messages(outbox.published())
     assert rows(whole, "action", "record_key", "payload") == rows(published, "action", "record_key", "payload")
-    assert [(*lane, len(list(its))) for lane, its in groupby(whole, itemgetter("section", "object_type", "action"))] == [
+    lanes = groupby(whole, itemgetter("section", "object_type", "action"))
+    assert [(*lane, len(list(its_messages))) for lane, its_messages in lanes] == [
         ("run", "courses", "add_option", 1),
         ("run", "instances", "add_option", 1),
         ("run", "contacts", "create", 3),
@@ -97,8 +98,5 @@ def test_every_section_is_queued_once_and_in_order(spark, landing, tmp_path):
     ]
     requests = {request["action"]: request for request in records(outbox.section("queue").read())}
     assert json.loads(requests["add_option"]["body"]) == {"label": "New", "value": "NEW"}
-    assert [itemgetter("from_object", "to_object")(requests[action]) for action in ("resend", "link_course", "link")] == [
-        (None, "people"),
-        ("courses", "instances"),
-        ("contact", "2-1001"),
-    ]
+    ends = [itemgetter("from_object", "to_object")(requests[action]) for action in ("resend", "link_course", "link")]
+    assert ends == [(None, "people"), ("courses", "instances"), ("contact", "2-1001")]

@@ -143,11 +143,12 @@ def test_a_follow_up_that_stops_publishes_everything_once(site):
 
 def test_adopted_ids_are_linked_and_updated_from_then_on(site):
     existing = {1: 71, 2: 71, 3: 79, 4: 74, 5: 74}
+    conflicts = [answer(1, id, 409, conflict(crm_id)) for id, crm_id in existing.items()]
     site.land(
         user_list=[user(id, id) for id in existing],
         contact_history=[{"lms_user_id": 1, "crm_contact_id": None}, {"lms_user_id": 9, "crm_contact_id": 79}],
         instance_history=[{"lms_user_id": 1, "lms_course_id": 5, "crm_instance_id": 91}],
-        crm_replies=[*(answer(1, id, 409, conflict(existing[id])) for id in existing), answer(2, 4, 201, result(84, 4))],
+        crm_replies=[*conflicts, answer(2, 4, 201, result(84, 4))],
     )
     with pytest.raises(Stopped), stopping_at("/_manifests/"):
         plans.adopt_existing_ids(site.spark, *site.folders)

@@ -72,7 +72,8 @@ def test_raw_lists_are_numbered_once_unless_a_response_is_late(spark, landing, t
     def parsed(request_ord, *ids):
         landing.add(lms_responses=[response(request_ord, "users/", [{"id": id} for id in ids])])
         users = parse_responses(Landing(spark, landing.path)["lms_responses"], output)["user_list"]
-        return ids_in_order(users), [spark.read.parquet(part).count() for part in output.table("parsed/user_list").folders()]
+        writes = output.table("parsed/user_list").folders()
+        return ids_in_order(users), [spark.read.parquet(folder).count() for folder in writes]
 
     assert parsed(1, 9, 8) == ([9, 8], [2])
     assert parsed(5, 7) == ([9, 8, 7], [2, 1])

@@ -80,6 +80,8 @@ def test_the_ledger_takes_over_what_the_plain_sync_is_waiting_for(spark, landing
     sync_stream(spark, landing.add(user_list=[changed(1, 0)]).path, *folders)
     landing.add(user_list=[changed(2, 1)])
     ledger = stream_create_ledger(spark, landing.path, *folders, resend_after_hours=24)
-    assert rows(ledger, "record_key", "attempt", "outcome") == bag(("1", 1, "expired"), ("1", 2, "open"), ("2", 1, "open"))
+    assert rows(ledger, "record_key", "attempt", "outcome") == bag(
+        ("1", 1, "expired"), ("1", 2, "open"), ("2", 1, "open")
+    )
     with pytest.raises(StreamingQueryException, match="has a ledger"):
         sync_stream(spark, landing.add(user_list=[changed(1, 2)]).path, *folders)
