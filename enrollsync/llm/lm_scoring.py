@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from enrollsync.llm.arrays import offsets_of, rows_of
 from enrollsync.llm.frames import settle, tune_session, unused_name, utf8
-from enrollsync.llm.maxent import FEATURES, Weights, add_feature_counts, cells_of, context_gains, own_cells
+from enrollsync.llm.maxent import Weights, add_feature_counts, ascend, cells_of, context_gains, own_cells
 from enrollsync.operators.keyed import lookup
 
 # Added to every count. Unknown tokens count as one token in the base score, and as one per shared cell in the model.
@@ -37,7 +37,6 @@ _BLOCK_WEIGHTS = 1 << 14
 
 # So many imagined occurrences hold each weight at zero.
 _PRIOR_COUNT = 1.5
-_LARGEST_WEIGHT = 10
 
 # Logarithms are summed as whole multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-30
@@ -81,8 +80,8 @@ def fit_text_model(
     for a large corpus. A short token is common if it is more than one in ``max_common`` of all, so fewer than that
     many are. Once they fill the cells for single tokens, that setting changes only the cost.
     """
-    if width < 2 or min(table_rows, max_common) < 1 or steps < 0:
-        raise ValueError("need two classes, a table row, room for a common token, and no negative number of steps")
+    if width < 2 or width % 2 or min(table_rows, max_common) < 1 or steps < 0:
+        raise ValueError("need an even number of classes, a table row, room for a common token, and 0 steps or more")
     tune_session(docs.sparkSession)
     texts = docs.select(utf8().alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -97,15 +96,12 @@ def fit_text_model(
 
     masses = _cell_masses(counts, leading, width)
     weights = Weights.untrained(masses, table_rows)
-    curvature = np.full_like(weights.table, _PRIOR_COUNT)
+    curvature = np.full(weights.table.size, _PRIOR_COUNT, np.float32)
     for step in range(steps if total else 0):
         tasks = min(math.ceil(total / steps / _TOKENS_PER_TASK), 4 * docs.sparkSession.sparkContext.defaultParallelism)
         its_texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        observed, expected = _feature_counts(its_texts, leading, weights)
-        # Dividing by the curvature so far gives frequent and rare features each a step of the right size.
-        curvature += (observed + expected) / 2
-        moved = weights.table + learning_rate * (observed - expected) / curvature
-        weights = weights._replace(table=np.ascontiguousarray(moved.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT)))
+        for block, sums in _feature_counts(its_texts, leading, weights):
+            ascend(weights.table.ravel()[block], curvature[block], sums, learning_rate)
     return TextModel(counts, total, distinct, float(masses.sum()), common, weights)
 
 
@@ -188,34 +184,29 @@ def _cell_masses(counts: DataFrame, leading: CommonTokens, width: int) -> np.nda
     return masses.reshape(width, width)
 
 
-def _feature_counts(texts: DataFrame, leading: CommonTokens, weights: Weights) -> np.ndarray:
-    """The observed and the expected counts over all ``texts``, each in the shape of the weight table."""
+def _feature_counts(texts: DataFrame, leading: CommonTokens, weights: Weights) -> list[tuple[slice, np.ndarray]]:
+    """For each block of the flattened weights, their observed and expected counts over all ``texts``."""
     shared = texts.sparkSession.sparkContext.broadcast(weights)
-    _, table_rows, width = weights.table.shape
-    shape, size = (2, len(FEATURES), width, table_rows), 2 * weights.table.size
+    shape, width = weights.table.shape, weights.width
 
-    def as_blocks(sums: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for start, block in sums:
-            yield pa.record_batch({"start": [start], "sums": [block.astype(np.float32).tobytes()]})
+    def as_row(start: int, block: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"start": [start], "sums": [block.astype(np.float32).tobytes()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, part = np.zeros(size, np.float32), np.empty(shape, np.float32)
+        sums = np.zeros((*shape, 2), np.float32)
         for batch in batches:
             tokens, offsets = _tokens(batch["text"])
-            # Added one by one to a large sum, small probabilities would be rounded away.
-            part.fill(0)
-            add_feature_counts(part, shared.value, cells_of(tokens, leading.ranks(tokens), width), offsets)
-            sums += part.ravel()
-        return as_blocks((start, sums[start : start + _BLOCK_WEIGHTS]) for start in range(0, size, _BLOCK_WEIGHTS))
+            add_feature_counts(sums, shared.value, cells_of(tokens, leading.ranks(tokens), width), offsets)
+        sums = sums.reshape(-1, 2)
+        return (as_row(start, sums[start : start + _BLOCK_WEIGHTS]) for start in range(0, len(sums), _BLOCK_WEIGHTS))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(np.float64)
         for start, block in rows_of(batches):
             sums[start] += np.frombuffer(block, np.float32)
-        return as_blocks(sums.items())
+        return (as_row(*entry) for entry in sums.items())
 
-    schema, totals = "start long, sums binary", np.zeros(size, np.float32)
-    for start, block in texts.mapInArrow(count, schema).repartition("start").mapInArrow(add_up, schema).collect():
-        totals[start : start + _BLOCK_WEIGHTS] = np.frombuffer(block, np.float32)
+    schema = "start long, sums binary"
+    totals = texts.mapInArrow(count, schema).repartition("start").mapInArrow(add_up, schema).collect()
     shared.destroy()
-    return totals.reshape(shape).transpose(0, 1, 3, 2)
+    return [(slice(start, start + _BLOCK_WEIGHTS), np.frombuffer(block, np.float32)) for start, block in totals]

@@ -28,9 +28,13 @@ _REACH = max(map(max, FEATURES))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # A batch fits the processor's cache. Many are added to a column of the table together, while that is in the cache.
-_TOKENS_AT_ONCE = 2048
+_TOKENS_AT_ONCE = 1536
 _BATCHES_AT_ONCE = 32
 
+# Weights are 16-bit multiples of this. Fetching them is most of the work, and takes half as long as for floats.
+WEIGHT_UNIT = 2.0**-10
+_LARGEST_WEIGHT = np.iinfo(np.int16).max // len(FEATURES)
+
 
 class Weights(NamedTuple):
     table: np.ndarray  # feature, row, class or slot
@@ -41,7 +45,7 @@ class Weights(NamedTuple):
         """The unigram model in which the cells, by class and slot, have these masses."""
         nodes = np.vstack([masses, masses.sum(axis=1)])
         priors = nodes / np.maximum(nodes.sum(axis=1, keepdims=True), 1e-30)
-        return cls(np.zeros((len(FEATURES), rows, len(masses)), np.float32), priors.astype(np.float32))
+        return cls(np.zeros((len(FEATURES), rows, len(masses)), np.int16), priors.astype(np.float32))
 
     @property
     def width(self) -> int:
@@ -53,7 +57,8 @@ class _Choices(NamedTuple):
 
     rows: np.ndarray  # feature, decision
     chosen: np.ndarray
-    probabilities: np.ndarray  # decision, class or slot
+    odds: np.ndarray  # decision, class or slot; in proportion to the probabilities
+    total: np.ndarray  # of each decision's odds
     prior: np.ndarray  # of what was chosen
 
 
@@ -79,7 +84,7 @@ def context_gains(weights: Weights, cells: np.ndarray, offsets: np.ndarray) -> n
     """For each token of the texts between ``offsets``: log10 of its probability over its unigram probability."""
     gains = [np.empty(0)]
     for batch in _choices(weights, cells, offsets):
-        ratios = batch.probabilities[np.arange(len(batch.chosen)), batch.chosen] / batch.prior
+        ratios = batch.odds[np.arange(len(batch.chosen)), batch.chosen] / batch.total / batch.prior
         gains.append(np.log10(ratios).reshape(2, -1).sum(axis=0, dtype=np.float64))
     return np.concatenate(gains)
 
@@ -87,18 +92,36 @@ def context_gains(weights: Weights, cells: np.ndarray, offsets: np.ndarray) -> n
 def add_feature_counts(counts: np.ndarray, weights: Weights, cells: np.ndarray, offsets: np.ndarray) -> None:
     """Add to ``counts`` how often each weight's feature is observed in the texts, and how often the model expects it.
 
-    The axes are: observed or expected, feature, class or slot, row. The difference of the two is the gradient of
-    the log-likelihood.
+    ``counts`` has the table's shape and a last axis for these two. Their difference is the gradient of the
+    log-likelihood.
     """
+    features, table_rows, width = weights.table.shape
+    observed = np.zeros((features, table_rows * width), np.uint32)
+    # Adding to scattered places costs by the element, so two neighboring columns are added as one complex number.
+    expected = np.zeros((features, width // 2, table_rows), np.complex64)
+    columns = np.empty((width // 2, 2 * min(len(cells), _TOKENS_AT_ONCE * _BATCHES_AT_ONCE) + 1), np.complex64)
     batches = _choices(weights, cells, offsets)
-    columns = np.empty((weights.width, 2 * min(len(cells), _TOKENS_AT_ONCE * _BATCHES_AT_ONCE) + 1), np.float32)
     while some := list(islice(batches, _BATCHES_AT_ONCE)):
         chosen = np.concatenate([batch.chosen for batch in some])
-        probabilities = np.concatenate([batch.probabilities.T for batch in some], axis=1, out=columns[:, : len(chosen)])
-        for observed, expected, rows in zip(*counts, np.hstack([batch.rows for batch in some])):
-            np.add.at(observed.ravel(), chosen * observed.shape[1] + rows, np.float32(1))
-            for totals, column in zip(expected, probabilities):
-                np.add.at(totals, rows, column)
+        paired = [np.divide(batch.odds, batch.total[:, None], out=batch.odds).view(np.complex64).T for batch in some]
+        probabilities = np.concatenate(paired, axis=1, out=columns[:, : len(chosen)])
+        for feature, rows in enumerate(np.hstack([batch.rows for batch in some])):
+            np.add.at(observed[feature], rows * width + chosen, np.uint32(1))
+            for sums, column in zip(expected[feature], probabilities):
+                np.add.at(sums, rows, column)
+    counts[..., 0] += observed.reshape(weights.table.shape)
+    counts[..., 1] += np.ascontiguousarray(expected.transpose(0, 2, 1)).view(np.float32)
+
+
+def ascend(table: np.ndarray, curvature: np.ndarray, counts: np.ndarray, learning_rate: float) -> None:
+    """Move weights along their gradient, in place, and add the ``counts`` to their ``curvature``.
+
+    Dividing by the curvature so far gives frequent and rare features each a step of the right size.
+    """
+    observed, expected = counts.reshape(-1, 2).T
+    curvature += (observed + expected) / 2
+    moved = table + np.rint(learning_rate / WEIGHT_UNIT * (observed - expected) / curvature)
+    table[:] = moved.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT)
 
 
 def _choices(weights: Weights, cells: np.ndarray, offsets: np.ndarray) -> Iterator[_Choices]:
@@ -116,10 +139,11 @@ def _choices(weights: Weights, cells: np.ndarray, offsets: np.ndarray) -> Iterat
             for distance in distances:
                 key = key * _ODD + history[places[some] - distance]
             rows[feature] = ((scramble(key) >> 32) * np.uint64(table_rows) >> 32).ravel()
-        odds = weights.table[0].take(rows[0], axis=0)
+        sums = weights.table[0].take(rows[0], axis=0)
         for table, its_rows in zip(weights.table[1:], rows[1:]):
-            odds += table.take(its_rows, axis=0)
+            sums += table.take(its_rows, axis=0)
+        odds = np.multiply(sums, WEIGHT_UNIT, dtype=weights.priors.dtype)
         np.exp(odds, out=odds)
         odds *= weights.priors.take(nodes.ravel(), axis=0)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        yield _Choices(rows, chosen, odds, weights.priors[nodes.ravel(), chosen])
+        total = odds @ np.ones(width, np.float32)
+        yield _Choices(rows, chosen, odds, total, weights.priors.take(nodes.ravel() * width + chosen))

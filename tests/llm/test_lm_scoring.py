@@ -40,16 +40,18 @@ def model(spark, bracketed):
 def test_the_gradient_equals_finite_differences():
     chance = np.random.default_rng(0)
     weights = maxent.Weights.untrained(chance.random((4, 4)) + 0.1, rows=16)
-    weights = weights._replace(table=chance.normal(size=weights.table.shape))
+    weights = weights._replace(table=chance.normal(size=weights.table.shape) / maxent.WEIGHT_UNIT)
     cells, offsets = chance.integers(0, 16, 70_000), np.array([0, 1, 4, 70_000])
-    counts = np.zeros((2, len(maxent.FEATURES), 4, 16))
+    counts = np.zeros((*weights.table.shape, 2))
     maxent.add_feature_counts(counts, weights, cells, offsets)
+
+    def likelihood(shift):
+        moved = maxent.Weights(weights.table + shift / maxent.WEIGHT_UNIT, weights.priors.astype(float))
+        return maxent.context_gains(moved, cells, offsets).sum() * math.log(10)
+
     shift = chance.normal(size=weights.table.shape) * 1e-5
-    above, below = (
-        maxent.context_gains(weights._replace(table=weights.table + by), cells, offsets).sum() for by in (shift, -shift)
-    )
-    slope = ((counts[0] - counts[1]).transpose(0, 2, 1) * shift).sum()
-    assert (above - below) / 2 * math.log(10) == pytest.approx(slope, rel=1e-4)
+    slope = ((counts[..., 0] - counts[..., 1]) * shift).sum()
+    assert (likelihood(shift) - likelihood(-shift)) / 2 == pytest.approx(slope, rel=1e-4)
 
 
 def test_a_score_equals_two_softmaxes_over_the_whole_vocabulary(spark, bracketed, model):
@@ -66,7 +68,7 @@ def test_a_score_equals_two_softmaxes_over_the_whole_vocabulary(spark, bracketed
     text = f"{bracketed[0]} never\tSEEN then"
     own, expected = tokens(text), 0
     [batch] = maxent._choices(model.weights, cells(own), np.array([0, len(own)]))
-    odds = np.exp(sum(table[rows] for table, rows in zip(model.weights.table.astype(float), batch.rows)))
+    odds = np.exp(sum(table[rows] for table, rows in zip(model.weights.table * maxent.WEIGHT_UNIT, batch.rows)))
     for token, cell, by_class, by_slot in zip(own, cells(own), odds, odds[len(own) :]):
         fellows = [(other, mass) for other, mass in vocabulary if other // 4 == cell // 4]
         its_class = sum(mass for _, mass in fellows) * by_class[cell // 4]
@@ -85,7 +87,7 @@ def test_training_does_not_depend_on_the_partitions(spark, bracketed, model, mon
     monkeypatch.setattr("enrollsync.llm.lm_scoring._TOKENS_PER_TASK", 100)
     docs = with_clashing_columns(corpus(spark, bracketed).repartition(5), "n", "token")
     again = fit_text_model(docs, width=4, table_rows=1024, steps=3, max_common=100)
-    assert np.allclose(again.weights.table, model.weights.table, atol=1e-3)
+    assert np.allclose(again.weights.table, model.weights.table, atol=1e-3 / maxent.WEIGHT_UNIT)
 
 
 def test_the_job_counts_exactly_and_beats_the_counts_on_held_out_texts(spark, data_dir):
