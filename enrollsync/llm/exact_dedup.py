@@ -88,7 +88,10 @@ class DigestIndex:
         )
 
     def delete(self, digests: DataFrame) -> DigestIndex:
-        """The index without the texts named by ``text_sha256``, which then count as new again. Others are ignored."""
+        """The index without the texts named by ``text_sha256``, which then count as new again.
+
+        Null, malformed and unknown digests are ignored, a repeated one counts once, and an empty table deletes nothing.
+        """
         named = digests.where(F.col("text_sha256").rlike(r"\A\p{XDigit}{64}\z"))
         requests = named.select(F.lit(_DELETE).alias("kind"), F.unhex("text_sha256").alias("digest"))
         return self._apply(requests.distinct())[0]
@@ -96,7 +99,8 @@ class DigestIndex:
     def find(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``keep_id`` of the rows of ``docs`` whose text is live. The index is not changed.
 
-        Only digests visit the filters; contents are compared for the hits alone.
+        Only digests visit the filters; contents are compared for the hits alone. A null text counts as empty, the id
+        may be null, a repeated row is found each time, and an empty table finds nothing.
         """
         content = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE.decode(), "").cast("binary")
         asked = docs.select("doc_id", content.alias("content")).withColumn("digest", F.unhex(F.sha2("content", 256)))

@@ -47,8 +47,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     Sets ``copy``, which numbers a row's copies from 0, and ``shuffle_key``, by which the result is sorted; other
     columns stay. The draw depends on ``seed``, ``doc_id`` and ``text``, any of which may be null, so repeated rows
-    draw the same count. Rows of a source that ``rates`` lacks are left out. A text of any length, or none, is
-    copied whole, and an empty table stays empty.
+    draw the same count and the same keys; rows that tie in the key are neighbors, in no particular order. Rows of a
+    source that ``rates`` lacks are left out. A text of any length, or none, is copied whole, and an empty table stays
+    empty.
     """
     name = unused_name(docs)
     table = F.col(name)

@@ -45,15 +45,21 @@ def test_equal_digests_are_told_apart_by_content():
     assert [(entry.content, entry.copies) for entry in store] == [(b"one", 2), (b"other", 1)]
 
 
-def test_many_blocks_equal_the_definition(spark, tmp_path, monkeypatch):
+def test_many_blocks_equal_the_definition_and_brute_force(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "BLOCK_BYTES", 20_000)
     chance, schema = random.Random(2), "doc_id long, text string"
     letters = "aA😀 \t\n\x0b\x0c\r\x1c\xa0"
     docs = [(id - 500, "".join(chance.choices(letters, k=chance.randrange(7)))) for id in range(3000)]
     database = duckdb.connect()
     database.register("documents", table(schema, docs))
-    found = jobs.find_exact_duplicates(spark, write_table(tmp_path, "documents", schema, docs))
-    assert rows(found) == bag(*database.sql(sql_definition("exact_duplicates")).fetchall())
+    found = rows(jobs.find_exact_duplicates(spark, write_table(tmp_path, "documents", schema, docs)))
+    assert found == bag(*database.sql(sql_definition("exact_duplicates")).fetchall())
+
+    contents, expected = {id: b"".join(text.encode().split()) for id, text in docs}, []
+    for id, content in contents.items():
+        group = sorted((-len(text), other) for other, text in docs if contents[other] == content)
+        expected.append((id, group[0][1], len(group), id == group[0][1], hashlib.sha256(content).hexdigest()))
+    assert found == bag(*expected)
 
 
 def test_an_index_is_kept_added_to_and_deleted_from(spark, tmp_path):
@@ -86,6 +92,13 @@ def test_odd_rows(spark):
     )
 
 
+def test_nulls_and_repeated_rows_are_found_and_deleted(spark):
+    index, decisions = DigestIndex.empty(spark, shards=2).insert(corpus(spark, {1: "", 2: "a"}))
+    asked = corpus(spark, [(3, None), (None, "a"), (4, "a"), (4, "a")])
+    assert rows(index.delete(decisions.limit(0)).find(asked)) == bag((3, 1), (None, 2), (4, 2), (4, 2))
+    assert index.delete(decisions.union(decisions)).find(asked).isEmpty() and index.find(asked.limit(0)).isEmpty()
+
+
 def test_an_empty_table(spark):
     assert deduplicate(corpus(spark, [])).isEmpty()
     assert DigestIndex.empty(spark).find(corpus(spark, {1: "a"})).isEmpty()

@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from enrollsync.llm import jobs
 from enrollsync.llm.line_templates import drop_template_lines, mine_templates
-from tests.llm.support import clashing_columns_are_intact, corpus, plan_of, prose, with_clashing_columns
+from tests.llm.support import clashing_columns_are_intact, corpus, plan_of, prose, with_clashing_columns, write_table
 from tests.support import bag, records, rows
 
 
@@ -33,6 +34,14 @@ def dropped_by_brute_force(texts, min_docs, similarity):
     return {line for line, template in template_of.items() if len(holders[template]) >= min_docs}
 
 
+def test_the_job_drops_what_five_documents_share_and_not_what_four_do(spark, tmp_path):
+    chance = random.Random(5)
+    bodies = {id: prose(chance, 9) + "\nSee you soon" * (id < 4) for id in range(5)}
+    texts = [(id, f"Page {id} of 99\n{body}") for id, body in bodies.items()]
+    found = jobs.drop_boilerplate_lines(spark, write_table(tmp_path, "documents", "doc_id long, text string", texts))
+    assert rows(found) == bag(*((id, 2 + (id < 4), 1, "[0]", body) for id, body in bodies.items()))
+
+
 def test_variable_fields_are_generalized_and_prose_stays(spark, capsys):
     chance = random.Random(1)
     bodies = {id: f"It was {prose(chance, 5)}\n\n{id} {id * id}" for id in range(8)}

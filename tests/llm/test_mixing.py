@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from enrollsync.llm import jobs
 from enrollsync.llm.mixing import mix_sources, source_rates
-from tests.llm.support import clashing_columns_are_intact, plan_of, typed_frame, with_clashing_columns
+from tests.llm.support import clashing_columns_are_intact, plan_of, typed_frame, with_clashing_columns, write_table
 from tests.support import bag, records, rows
 
 SOURCED = "doc_id long, text string, source string"
@@ -61,12 +62,19 @@ def test_default_weights_follow_the_square_root_of_size(spark):
         source_rates(docs, {"a": -1})
 
 
+def test_the_job_evens_out_the_sources(spark, tmp_path):
+    docs = [(id, "text", "small" if id % 10 == 0 else "big") for id in range(10_000)]
+    mixed = records(jobs.mix_documents(spark, write_table(tmp_path, "documents", SOURCED, docs)))
+    assert Counter(row["source"] for row in mixed) == pytest.approx({"big": 7500, "small": 2500}, rel=0.05)
+
+
 def test_odd_rows(spark):
     odd = [(None, "x", "a"), (1, None, "a"), (2, "", None), (3, "y" * 1_000_000, "a"), (4, "z", "a"), (4, "z", "a")]
     docs = with_clashing_columns(typed_frame(spark, SOURCED, odd), "copy", "shuffle_key", "rate")
     found = records(mix_sources(docs, source_rates(docs, exponent=1, epochs=20, size=F.lit(1))).drop("text"))
     assert {row["doc_id"] for row in found} == {None, 1, 2, 3, 4}
     assert {count for (id, _), count in rows(found, "doc_id", "copy").items() if id == 4} == {2}
+    assert [row["shuffle_key"] for row in found] == sorted(row["shuffle_key"] for row in found)
     assert clashing_columns_are_intact(found)
 
 

@@ -1,10 +1,12 @@
 import random
+import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from enrollsync.llm import jobs
-from enrollsync.llm.unit_dedup import remove_repeated_units
+from enrollsync.llm.unit_dedup import SEPARATORS, remove_repeated_units
 from tests.llm.support import clashing_columns_are_intact, corpus, prose, with_clashing_columns, write_table
 from tests.support import bag, records, rows
 
@@ -32,6 +34,21 @@ def test_lines_against_one_pass_in_order(spark):
     } == expected
 
 
+def test_the_job_on_the_sample_table_against_one_pass_in_order(spark, data_dir):
+    folder, seen, expected = str(data_dir / "sf0.01"), set(), {}
+    for id, text in sorted(rows(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")):
+        marks = bytearray(ord(" " if character.isspace() else ".") for character in text)
+        for kind, mark in (("clause", b"c"), ("line", b"L")):
+            for start, end in pairwise([0, *(found.end() for found in re.finditer(SEPARATORS[kind], text)), len(text)]):
+                if (folded := " ".join(text[start:end].casefold().split())) and (kind, folded) in seen:
+                    marks[start:end] = mark * (end - start)
+                seen.add((kind, folded))
+        marks = re.sub(b"[cL](?: *[cL])*", lambda run: run[0].upper() if len(run[0]) >= 100 else run[0], marks)
+        expected[id] = "".join(character for character, mark in zip(text, marks) if mark not in b"CL")
+    found = rows(jobs.remove_repeated_lines(spark, folder), "doc_id", "text")
+    assert {id: "".join(text.split()) for id, text in found} == {id: "".join(expected[id].split()) for id in expected}
+
+
 def test_paragraphs_and_a_rank_of_ones_own(spark):
     docs = corpus(spark, {1: "one\ntwo\n\nmine", 2: "yours\n \n\nONE two", 3: "ｏｎｅ two\n\none"})
     found = remove_repeated_units(docs, "paragraph", rank=F.expr("nullif(-doc_id, -3)"))

@@ -82,6 +82,15 @@ def test_the_report_equals_its_definition(spark, pages, tmp_path):
     assert (0, hashlib.sha1().hexdigest()) in {(size, digest) for _, size, digest, _, _ in expected}
 
 
+def test_the_report_against_brute_force(spark, pages, tmp_path):
+    payloads, expected = {id: (html or "").encode() for id, _, html in pages}, []
+    for id, payload in payloads.items():
+        stored = max(other for other in payloads if payloads[other] == payload) if len(payload) >= 1000 else id
+        record = ("response", None) if stored == id else ("revisit", stored)
+        expected.append((id, len(payload), hashlib.sha1(payload).hexdigest(), *record))
+    assert rows(jobs.archive_pages(spark, write_table(tmp_path, "pages", PAGES, pages))) == bag(*expected)
+
+
 def test_odd_rows(spark, tmp_path):
     long, folder = "y" * 3_000_000, str(tmp_path / "odd pages #1")
     odd = [(None, "u", long), (1, "a b\r\nWARC-Type: é", long), (2, None, long), (2, None, long)]
