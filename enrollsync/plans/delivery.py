@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.model import DEFAULT_RUN, OBJECT_TYPES, CrmNames, Run
+from enrollsync.operators.attempts import Moment
 from enrollsync.operators.links import LINK_KINDS, addresses
 from enrollsync.operators.messages import ROUTE
 from enrollsync.operators.packing import Limits, pack_requests, unpack
-from enrollsync.sinks.outbox import Outbox, Part
+from enrollsync.sinks.outbox import RESENDS, Outbox, Part
 
 _LANE = ["part", *ROUTE, "from_object", "to_object"]
 _STEPS = ["add_option", *OBJECT_TYPES, *(kind.action for kind in LINK_KINDS), "link"]
@@ -38,7 +39,8 @@ def queue_requests(
 
     ``run_name`` is what follows ``run=`` in the folder's name. ``sections`` lists, with commas and in the order wanted,
     any names of sections or their kinds: run, follow_up, adopted, recovered, changes, custom and links. By default all
-    go in the order of their publication, to the CRM objects that their manifests name; ``crm`` names others.
+    go in the order of their publication, to the CRM objects that their manifests name; ``crm`` names others. A
+    section that a single job has written but not published, such as ``resends``, is published by being named.
 
     The requests are added to the section ``queue``, after those that are there, and no published message is queued
     twice. A template option is a request of its own. Returns each message of the queue with its place.
@@ -59,8 +61,14 @@ def queue_requests(
 
 
 def _chosen(outbox: Outbox, sections: str | None) -> list[Part]:
+    names = sections.split(",") if sections else [None]
+    for name in names:
+        if name and outbox.section(name).exists() and name not in [part.section for part in outbox.published()]:
+            # A section of resends is tagged with the last reply that it has taken into account.
+            after_ack = outbox.section(name).tag() if name == RESENDS else None
+            outbox.publish(name, name, Moment(outbox.run.start_us, after_ack))
     published, chosen = outbox.published(), {}
-    for name in sections.split(",") if sections else [None]:
+    for name in names:
         if not (found := [part for part in published if name in (None, part.section, part.kind)]):
             raise ValueError(f"the outbox of run {outbox.run.name} has published no {name or 'section'}")
         chosen |= {part.number: part for part in found}

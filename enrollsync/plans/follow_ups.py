@@ -19,14 +19,13 @@ from enrollsync.plans.replies import ERRORS, IdMerge, settle_attempts
 from enrollsync.plans.sync import SyncRun
 from enrollsync.session import concurrently, materialize, scratch_dir, scratch_scope
 from enrollsync.sinks.appends import add_missing
-from enrollsync.sinks.outbox import Outbox, Part
+from enrollsync.sinks.outbox import FOLLOW_UP, Outbox, Part
 from enrollsync.sinks.send_log import SendLog
 from enrollsync.sinks.state import SyncState
 from enrollsync.sources.landing import Landing
 
-_FOLLOW_UP = "follow_up"
 _ADOPTED = "adopted"
-_LINK_SECTIONS = ("links", _FOLLOW_UP, _ADOPTED)
+_LINK_SECTIONS = ("links", FOLLOW_UP, _ADOPTED)
 
 
 @scratch_scope()
@@ -103,7 +102,7 @@ class FollowUp:
     def settle(self, resend_after_hours: float = DEADLINE_HOURS) -> DataFrame:
         """Publish what the open attempts call for and the new links. Returns that, and the refused creates."""
         run, published = self._followed.run, self._outbox.published()
-        other_parts = sum(part.kind not in (_FOLLOW_UP, _ADOPTED) for part in published)
+        other_parts = sum(part.kind not in (FOLLOW_UP, _ADOPTED) for part in published)
         tag = f"{run.name} {other_parts} {self._state.path_of('merged_replies')}"
         if tag not in [part.tag for part in published]:
             due = settle_attempts(
@@ -115,9 +114,9 @@ class FollowUp:
                 now_us=self._moment.sent_us,
                 deadline_hours=resend_after_hours,
             )
-            self._outbox.section(_FOLLOW_UP).replace(attempts.next_messages(due).union(self._unpublished_links()), tag)
-            self._outbox.publish(_FOLLOW_UP, _FOLLOW_UP, self._moment)
-        sent = self._outbox.messages([part for part in self._parts(_FOLLOW_UP) if part.tag == tag])
+            self._outbox.section(FOLLOW_UP).replace(attempts.next_messages(due).union(self._unpublished_links()), tag)
+            self._outbox.publish(FOLLOW_UP, FOLLOW_UP, self._moment)
+        sent = self._outbox.messages([part for part in self._parts(FOLLOW_UP) if part.tag == tag])
         errors = self._state.output.table(ERRORS).read().where(F.col("run").isin(run.name, self._outbox.run.name))
         return union_all([sent, errors.withColumn("action", F.lit("refused"))]).select(MESSAGE_COLUMNS)
 

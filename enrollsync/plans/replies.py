@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from enrollsync.model import DEFAULT_RUN, RECORD, Run
 from enrollsync.operators import attempts, histories, messages, replies
+from enrollsync.operators.attempts import Moment
 from enrollsync.operators.keyed import lookup, union_all
 from enrollsync.operators.messages import MESSAGE_COLUMNS
 from enrollsync.plans.extract import Extract
@@ -14,7 +15,7 @@ from enrollsync.plans.messages import all_routed_records
 from enrollsync.session import built_once, concurrently, materialize
 from enrollsync.sinks.appends import add_missing
 from enrollsync.sinks.buckets import FEW_KEYS, LAYER, with_record_keys
-from enrollsync.sinks.outbox import Outbox
+from enrollsync.sinks.outbox import RESENDS, Outbox
 from enrollsync.sinks.send_log import SendLog
 from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import Output
@@ -194,10 +195,6 @@ def _sent_creates(extract: Extract, outbox_dir: str | None) -> tuple[Outbox, Dat
     return own, messages.record_messages(all_routed_records(extract).where("crm_id IS NULL")).select(MESSAGE_COLUMNS)
 
 
-def _resends(settled: DataFrame) -> DataFrame:
-    return settled.where("outcome = 'resend'").withColumn("action", F.col("outcome")).select(MESSAGE_COLUMNS)
-
-
 def _report_refusals(output: Output, settled: DataFrame, run: Run) -> None:
     """Replace the run's rows of the error table, and keep those of other runs."""
     table = output.table(ERRORS)
@@ -270,16 +267,18 @@ def settle_creates(
 
     The creates are those that ``run`` sent or, if it has not finished, those of the last run that has. Refused
     ones go to the state folder's ``errors/refused_creates`` with their payload and the CRM's reply. Those to be
-    sent again go to the outbox section ``resends``.
+    sent again go to the outbox section ``resends``. That is not published, since it ignores what follow-ups have
+    sent; name it to ``queue_requests`` if you want it to go out.
     """
     extract = Extract.open(spark, input_dir, state_dir, run)
     crm_replies = extract.lms["crm_replies"]
     merge = IdMerge(crm_replies, extract.state)
     (outbox, creates), merged = concurrently(spark, lambda: _sent_creates(extract, outbox_dir), merge.preview)
     settled = materialize(replies.settle(creates, crm_replies, merged), "settled-creates")
+    resends = settled.where("outcome = 'resend'").withColumn("action", F.lit("create")).select(MESSAGE_COLUMNS)
     concurrently(
         spark,
         lambda: _report_refusals(extract.state.output, settled, outbox.run),
-        lambda: outbox.write("resends", _resends(settled).withColumn("action", F.lit("create"))),
+        lambda: outbox.section(RESENDS).replace(resends, Moment.after(crm_replies, run.start_us).after_ack),
     )
     return settled.drop("last_reply", "payload")

@@ -163,6 +163,12 @@ class CarryingRun(SyncRun):
     created again: values that are staged meanwhile are held, and go out once the answer or the deadline has come.
     """
 
+    def __init__(self, extract: Extract, crm_replies: DataFrame, outbox_dir: str | None) -> None:
+        super().__init__(extract, crm_replies, outbox_dir)
+        self._last = Outbox(self.spark, outbox_dir, self.run.at(self.state.last_run_us or 0))
+        # What a stopped attempt has written is void if a follow-up has been published since.
+        self._tag += f" after {len(self._last.published())} parts"
+
     def moment(self) -> Moment:
         """A failure that was received before this run was about an earlier attempt, however late it lands."""
         return super().moment()._replace(not_before_us=self.run.start_us)
@@ -186,8 +192,8 @@ class CarryingRun(SyncRun):
 
     @built_once
     def _pending(self) -> DataFrame:
-        last = self.run.at(self.state.last_run_us)
-        if not Outbox(self.spark, self._outbox_dir, last).is_sealed():
+        last = self._last.run
+        if not self._last.is_sealed():
             raise ValueError(f"cannot take over the creates of run {last.name}: its outbox is gone")
         return settle_attempts(
             SendLog(self.state, self._outbox_dir),

@@ -59,15 +59,18 @@ class BucketedTable:
         """Make this version of ``base`` and the ``changes``, one row per ``key``, whose first column is hashed.
 
         Once there are many layers, the small newest ones are folded into the new one. Whenever that takes all of
-        them, the number of buckets is chosen anew.
+        them, as it does when the buckets have grown too large, their number is chosen anew.
         """
-        rows = changes.withColumn(LAYER, F.lit(number))
-        kept, folded_bytes = base._layers_to_keep() if base else ([], 0)
-        buckets = max(self._spark.sparkContext.defaultParallelism, folded_bytes // _BUCKET_BYTES)
+        rows, sizes = changes.withColumn(LAYER, F.lit(number)), base._layout["sizes"] if base else []
+        kept = base._layers_to_keep() if base else 0
+        buckets = max(self._spark.sparkContext.defaultParallelism, sum(sizes) // _BUCKET_BYTES)
         buckets = base._layout["buckets"] if kept else buckets
-        if base and (folded := base.layers()[len(kept) :]):
-            rows = rows.unionByName(self._open(base._layout, folded))
+        if kept < len(sizes):
+            rows = rows.unionByName(self._open(base._layout, base.layers()[kept:]))
             rows = latest_by_key(rows.repartition(buckets, key[0]), key, [LAYER])
+        elif kept:
+            # Each bucket still goes to one task, but Spark may give a small change fewer tasks than there are buckets.
+            rows = rows.repartition(F.pmod(F.hash(key[0]), F.lit(buckets)))
         else:
             rows = rows.repartition(buckets, key[0])
 
@@ -75,20 +78,28 @@ class BucketedTable:
         writer = rows.write.format("parquet").options(**WRITE_OPTIONS).bucketBy(buckets, key[0]).sortBy(*key[::-1])
         with self._table_name() as name:
             writer.saveAsTable(name, path=f"{self._root}/{layer}")
-        columns = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        self._layout = {"layers": [*kept, layer], "number": number, "key": key, "buckets": buckets, "columns": columns}
+        self._layout = {
+            "layers": [*(base.layers()[:kept] if base else []), layer],
+            "sizes": [*sizes[:kept], Location(self._spark, f"{self._root}/{layer}").total_size()],
+            "number": number,
+            "key": key,
+            "buckets": buckets,
+            "columns": ", ".join(f"{column} {kind}" for column, kind in rows.dtypes),
+        }
         self._journal.add(self._number, self._layout)
         self._number += 1
 
-    def _layers_to_keep(self) -> tuple[list[str], int]:
-        """And the bytes of the others. A layer is rewritten only with about half as much again, and so seldom."""
-        kept, folded = list(self.layers()), 0
-        if len(kept) >= MAX_LAYERS:
-            sizes = [Location(self._spark, f"{self._root}/{layer}").total_size() for layer in kept]
-            while sizes and (len(sizes) >= MAX_LAYERS - 1 or sizes[-1] <= 2 * folded):
-                folded += sizes.pop()
-            del kept[len(sizes) :]
-        return kept, folded
+    def _layers_to_keep(self) -> int:
+        """A layer is folded only together with at least half as much again, so a row is seldom rewritten."""
+        sizes = self._layout["sizes"]
+        if sum(sizes) > 4 * _BUCKET_BYTES * self._layout["buckets"]:
+            return 0
+        if len(sizes) < MAX_LAYERS:
+            return len(sizes)
+        kept = MAX_LAYERS - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        return kept
 
     def _open(self, layout: dict[str, Any], layers: Sequence[str]) -> DataFrame:
         with self._table_name() as name:

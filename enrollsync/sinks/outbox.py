@@ -20,6 +20,10 @@ from enrollsync.sources.schemas import text_fields
 # In sending order: a record may use a new option, and a link needs both of its records.
 SECTIONS = ("options", "contacts", "courses", "instances", "links")
 
+# The further sections that send creates again.
+FOLLOW_UP = "follow_up"
+RESENDS = "resends"
+
 # A message names its CRM objects itself only if its route does not imply them.
 _PUBLISHED_COLUMNS = [*MESSAGE_COLUMNS, "from_object", "to_object"]
 
@@ -64,8 +68,8 @@ class Outbox:
         return union_all(self.section(name).read().select(MESSAGE_COLUMNS) for name in SECTIONS)
 
     def creates(self) -> DataFrame:
-        """The published messages that ask the CRM to create a record, without the resends of follow-ups."""
-        parts = [part for part in self.published() if part.kind != "follow_up"]
+        """The published messages that ask the CRM to create a record, without the sections that send them again."""
+        parts = [part for part in self.published() if part.kind not in (FOLLOW_UP, RESENDS)]
         return self.messages(parts).where(f"{IS_CREATE} AND record_key IS NOT NULL").select(MESSAGE_COLUMNS)
 
     def is_sealed(self) -> bool:

@@ -9,7 +9,7 @@ from enrollsync.files import Journal
 from enrollsync.model import DEFAULT_RUN, OBJECT_TYPES, RECORD
 from enrollsync.operators.attempts import Moment
 from enrollsync.operators.keyed import union_all
-from enrollsync.sinks.outbox import SECTIONS, Outbox, Part
+from enrollsync.sinks.outbox import RESENDS, SECTIONS, Outbox, Part
 from enrollsync.sinks.state import SyncState
 
 
@@ -72,7 +72,7 @@ def _rows_of(outbox: Outbox, part: Part) -> DataFrame:
         messages = union_all([messages, held.read()])
     return messages.where("record_key IS NOT NULL AND NOT startswith(action, 'link')").select(
         *RECORD,
-        "action",
+        F.lit("resend").alias("action") if part.kind == RESENDS else "action",
         F.expr("if(action IN ('update', 'retry'), NULL, payload) AS payload"),
         F.lit(outbox.run.name).alias("run"),
         F.lit(outbox.run.start_us).cast("bigint").alias("run_us"),

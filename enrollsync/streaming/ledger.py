@@ -102,14 +102,16 @@ class SettlingSync(StandingSync):
     def run_for(self, extract: Extract, received: DataFrame) -> PollRun:
         return LedgerRun(extract, received, self._outbox_dir, self._deadline_hours)
 
-    def close(self) -> DataFrame:
-        """Settle by all replies that have landed, a second after the last reply or run. Returns the ledger."""
+    def attempts(self) -> DataFrame:
+        return _attempts_of(self._state())
+
+    def close(self) -> None:
+        """Settle by all replies that have landed, a second after the last reply or run."""
         landing, state = Landing(self._spark, self._input_dir), self._state()
         if state.last_run_us is not None:
             crm_replies = landing.or_empty("crm_replies")
             run = self._settings.at(Moment.after(crm_replies, state.last_run_us).sent_us + _SECOND_US)
             ClosingRun(Extract(landing, state, run), crm_replies, self._outbox_dir, self._deadline_hours).execute()
-        return _attempts_of(self._state())
 
 
 def _attempts_of(state: SyncState) -> DataFrame:
@@ -134,12 +136,14 @@ def stream_create_ledger(
     ``resend_after_hours``, whether its record is due again or not. A conflict gets one retry, and a create that is
     refused for good goes to ``errors/refused_creates``.
 
-    The job ends with a run that stages nothing and acts on the replies after the last poll. It can take over the
-    state folder of ``sync_stream``, but not hand it back.
+    Without ``every``, the job ends with a run that stages nothing and acts on the replies after the last poll. It can
+    take over the state folder of ``sync_stream``, but not hand it back.
     """
     sync = SettlingSync(spark, input_dir, state_dir, outbox_dir, run, resend_after_hours)
     sync.follow(every)
-    return sync.close().select(
+    if every is None:
+        sync.close()
+    return sync.attempts().select(
         *ATTEMPT,
         F.timestamp_micros("sent_us").alias("sent_at"),
         "outcome",

@@ -65,7 +65,7 @@ class PollRun(SyncRun):
             message AS action, crm_id, payload)) AS release"""
         start = f"timestamp_micros({self.run.start_us:d}) AS run_start"
         entries = messages.with_payload(addressed).selectExpr(start, *RECORD, "action", "crm_id", release)
-        self.state.output.table(_LOG).append(entries, self.run.start_us)
+        self.state.output.table(_LOG).append(entries, self._outbox.run.start_us)
 
     @built_once
     def decisions(self) -> DataFrame:

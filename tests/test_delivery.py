@@ -100,3 +100,15 @@ def test_every_section_is_queued_once_and_in_order(spark, landing, tmp_path):
     assert json.loads(requests["add_option"]["body"]) == {"label": "New", "value": "NEW"}
     ends = [itemgetter("from_object", "to_object")(requests[action]) for action in ("resend", "link_course", "link")]
     assert ends == [(None, "people"), ("courses", "instances"), ("contact", "2-1001")]
+
+
+def test_a_section_of_a_single_job_is_queued_by_its_name_and_not_resent(spark, landing, tmp_path):
+    folders = landing.add(user_list=[user(1, 1)]).path, str(tmp_path / "state"), str(tmp_path / "outbox")
+    plans.sync_run(spark, *folders)
+    assert plans.queue_requests(spark, folders[2], sections="links").isEmpty()
+    landing.add(crm_replies=[reply(1, "contacts", None, 502, user_id=1)])
+    plans.settle_creates(spark, *folders)
+    queued = plans.queue_requests(spark, folders[2], sections="resends", crm=CrmNames(contacts="people"))
+    assert rows(queued, "section", "record_key") == bag(("resends", "1"))
+    assert rows(Outbox(spark, folders[2], DEFAULT_RUN).section("queue").read(), "to_object") == bag(("people",))
+    assert plans.follow_up(spark, *folders).isEmpty()

@@ -113,8 +113,10 @@ def test_a_failure_is_resent_once_in_any_order_of_follow_ups_and_runs(site):
 def test_values_wait_for_an_unanswered_resend_until_its_deadline(site):
     site.land(user_list=[user(id, id) for id in (1, 2, 3, 4)])
     site.run(0)
-    assert actions(site.follow_up()) == [(key, "resend") for key in "1234"]
     site.land(user_list=[user(10 + id, id, str(second(5)), first_name="Bea") for id in (1, 2, 3, 4)])
+    with pytest.raises(Stopped), stopping_at("_manifest.json"):
+        site.run(15)
+    assert actions(site.follow_up()) == [(key, "resend") for key in "1234"]
     assert site.run(15) == []
 
     site.land(crm_replies=[answer(16, 1, 201, result(71, 1)), answer(16, 2, 409, conflict(72)), answer(16, 3, 400)])
