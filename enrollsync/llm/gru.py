@@ -35,10 +35,16 @@ def new_network(classes: int, units: int, random: np.random.Generator) -> Networ
     return Network(*(weights.astype(np.float32) for weights in (inputs, recurrent, readout, np.zeros((classes, 1)))))
 
 
-def _read(net: Network, direction: int, steps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def blank_states(net: Network, sequences: int) -> np.ndarray:
+    """The states before anything has been read, by direction, sequence and unit."""
+    return np.zeros((2, sequences, net.recurrent.shape[-1]), net.inputs.dtype)
+
+
+def _read(
+    net: Network, direction: int, steps: np.ndarray, state: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each step in reading order: the new state, the gates, and what the old state offered the candidate."""
     inputs, recurrent = net.inputs[direction], net.recurrent[direction]
-    state = np.zeros((steps.shape[1], recurrent.shape[-1]), inputs.dtype)
     for step in steps:
         gates, offered = inputs.take(step, axis=1), state @ recurrent
         switches, candidate = gates[:_CANDIDATE], gates[_CANDIDATE]
@@ -63,20 +69,24 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def position_probabilities(net: Network, steps: np.ndarray) -> np.ndarray:
-    """The probability of each class at each position, by time step, class and sequence; all zero for padding."""
-    logits = np.tile(net.bias, (len(steps), 1, steps.shape[1]))
-    for direction, order in enumerate(_DIRECTIONS):
-        for at_step, (state, _, _) in zip(logits[order], _read(net, direction, steps[order])):
-            at_step += net.readout[direction] @ state.T
-    return np.multiply(_softmax(logits), (steps != PAD)[:, None], out=logits)
+def read_on(net: Network, direction: int, steps: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Go on from ``state`` in one direction: its votes by time step, class and sequence, and its last state."""
+    order, votes = _DIRECTIONS[direction], np.empty((len(steps), len(net.bias), steps.shape[1]), state.dtype)
+    for at_step, (reached, _, _) in zip(votes[order], _read(net, direction, steps[order], state)):
+        np.matmul(net.readout[direction], reached.T, out=at_step)
+    return votes, reached
+
+
+def position_probabilities(net: Network, steps: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """The probabilities that the summed ``votes`` of both directions give; all zero for padding."""
+    return _softmax(votes + net.bias) * (steps != PAD)[:, None]
 
 
 def loss_and_gradient(net: Network, steps: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
     """The mean cross-entropy against one label per position, and its gradient by backpropagation through time."""
     traces = [
-        [np.stack(part) for part in zip(*_read(net, direction, steps[order]))]
-        for direction, order in enumerate(_DIRECTIONS)
+        [np.stack(part) for part in zip(*_read(net, direction, steps[order], state))]
+        for direction, (order, state) in enumerate(zip(_DIRECTIONS, blank_states(net, steps.shape[1])))
     ]
     logits = net.bias + sum(
         readout @ states[order].transpose(0, 2, 1)

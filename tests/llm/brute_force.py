@@ -92,3 +92,17 @@ def unigram_figures(text: str | None, counts: Counter) -> tuple[int, int, float]
     """The number of a text's tokens, of those that are among the ``counts``, and its smoothed log10 probability."""
     own, mass = tokens(text), counts.total() + 0.5 * (len(counts) + 1)
     return len(own), sum(t in counts for t in own), math.fsum(math.log10((counts[t] + 0.5) / mass) for t in own)
+
+
+def byte_probabilities(network, text: str) -> np.ndarray:
+    """For each byte, the probability of each class under a bidirectional gated recurrent network."""
+    data = text.encode()
+    logits = np.tile(network.bias.T.astype(float), (len(data), 1))
+    for direction, places in enumerate((range(len(data)), reversed(range(len(data))))):
+        state = np.zeros(network.recurrent.shape[-1])
+        for place in places:
+            given, offered = network.inputs[direction, :, data[place]], state @ network.recurrent[direction]
+            update, reset = 1 / (1 + np.exp(-given[:2] - offered[:2]))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * offered[2])
+            logits[place] += network.readout[direction] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
