@@ -18,6 +18,7 @@ from enrollsync.plans.extract import Extract
 from enrollsync.plans.replies import IdMerge
 from enrollsync.plans.sync import SyncRun
 from enrollsync.session import built_once, concurrently, scratch_dir, scratch_scope
+from enrollsync.sinks.buckets import LAYER, with_record_keys
 from enrollsync.sinks.state import SyncState
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.index import DETAILS, LandingIndex
@@ -84,7 +85,9 @@ class PollRun(SyncRun):
     def decide(self, staged: DataFrame) -> DataFrame:
         earlier = self.state.saved("decisions")
         waiting = empty_frame(self.spark, WAITING_SCHEMA) if earlier is None else still_waiting(earlier)
-        known = union_all([self.merged_histories.select(*RECORD, "crm_id"), self.answers])
+        concerned = staged.select(RECORD).union(waiting.select(RECORD))
+        facts = self.merged_histories.select(*RECORD, "crm_id"), self.answers.drop(LAYER)
+        known = union_all(with_record_keys(saved, concerned) for saved in facts)
         return decide(staged, waiting, known, self.run.start_us)
 
 
