@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsync.model import DEFAULT_RUN, OBJECT_TYPES, CrmNames, Run
 from enrollsync.operators.attempts import Moment
+from enrollsync.operators.keyed import union_all
 from enrollsync.operators.links import LINK_KINDS, addresses
 from enrollsync.operators.messages import ROUTE
 from enrollsync.operators.packing import Limits, pack_requests, unpack
 from enrollsync.sinks.outbox import RESENDS, Outbox, Part
+from enrollsync.sinks.tables import Table
 
 _LANE = ["part", *ROUTE, "from_object", "to_object"]
 _STEPS = ["add_option", *OBJECT_TYPES, *(kind.action for kind in LINK_KINDS), "link"]
@@ -43,18 +45,16 @@ def queue_requests(
     section that a single job has written but not published, such as ``resends``, is published by being named.
 
     The requests are added to the section ``queue``, after those that are there, and no published message is queued
-    twice. A template option is a request of its own. Returns each message of the queue with its place.
+    twice, nor one that a rerun of its job has dropped meanwhile. A template option is a request of its own. Returns
+    each message of the queue with its place.
     """
     limits, outbox = Limits(max_messages, max_bytes), Outbox(spark, outbox_dir, Run.named(run_name))
     limits.check()
-    queue, parts, next_request = outbox.section("queue", ROUTE), _chosen(outbox, sections), 0
-    if queue.exists():
-        last_requests = dict(queue.read().groupBy("part").agg(F.max("request_no")).collect())
-        parts = [part for part in parts if part.number not in last_requests]
-        next_request = max(last_requests.values(), default=-1) + 1
-    if parts:
-        messages = outbox.messages(parts).select(F.struct(*_LANE).alias("given"), "record_key", "payload")
-        lanes = _lanes(messages, parts, limits, crm, next_request)
+    queue, parts = outbox.section("queue", ROUTE), _chosen(outbox, sections)
+    last_requests = dict(queue.read().groupBy("part").agg(F.max("request_no")).collect()) if queue.exists() else {}
+    if waiting := list(_unqueued(outbox, parts, queue, last_requests.keys())):
+        messages = union_all(waiting).select(F.struct(*_LANE).alias("given"), "record_key", "payload")
+        lanes = _lanes(messages, parts, limits, crm, next_request=max(last_requests.values(), default=-1) + 1)
         if lanes or not queue.exists():
             queue.append(_requests(messages, spark.createDataFrame(lanes, _LANE_SCHEMA), limits))
     return unpack(queue.read()).select("section", *ROUTE, "record_key", "request_no", "position", "payload")
@@ -75,6 +75,18 @@ def _chosen(outbox: Outbox, sections: str | None) -> list[Part]:
     return list(chosen.values())
 
 
+def _unqueued(outbox: Outbox, parts: Sequence[Part], queue: Table, queued: Collection[int]) -> Iterator[DataFrame]:
+    """The parts' messages that the queue lacks. Only those of a replaced section are compared one by one."""
+    for part in parts:
+        of_section = [other.number for other in parts if other.section == part.section]
+        if (current := outbox.rewritten(part)) is None:
+            if part.number not in queued:
+                yield outbox.messages([part])
+        elif part.number == max(of_section):
+            sent = unpack(queue.read().where(F.col("part").isin(of_section))) if queued else current.limit(0)
+            yield current.join(sent, [*ROUTE, "payload"], "left_anti")
+
+
 def _lanes(
     messages: DataFrame, parts: Sequence[Part], limits: Limits, crm: CrmNames | None, next_request: int
 ) -> list[tuple]:

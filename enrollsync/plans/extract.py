@@ -14,7 +14,7 @@ from enrollsync.operators.keyed import union_all
 from enrollsync.operators.quarantine import accepted
 from enrollsync.session import built_once, concurrently, materialize
 from enrollsync.sinks.state import SyncState
-from enrollsync.sources.index import ANSWER_BITMAPS, details_of
+from enrollsync.sources.index import ANSWER_BITMAPS, LandingIndex, details_of
 from enrollsync.sources.landing import Landing
 
 
@@ -37,6 +37,10 @@ class Extract:
         landing = Landing(spark, input_dir)
         return cls(landing, SyncState(landing, state_dir), run)
 
+    def indexed(self) -> Extract:
+        """The same extract by way of the state folder's index, if it has one. Only that folder's writer may ask."""
+        return Extract(LandingIndex(self.state.landing, self.state.output).tables(), self.state, self.run)
+
     @property
     def mark(self) -> int:
         return self.state.mark if self._given_mark is None else self._given_mark

@@ -19,13 +19,12 @@ from enrollsync.plans.replies import ERRORS, IdMerge, settle_attempts
 from enrollsync.plans.sync import SyncRun
 from enrollsync.session import concurrently, materialize, scratch_dir, scratch_scope
 from enrollsync.sinks.appends import add_missing
-from enrollsync.sinks.outbox import FOLLOW_UP, Outbox, Part
+from enrollsync.sinks.outbox import ADOPTED, FOLLOW_UP, Outbox, Part
 from enrollsync.sinks.send_log import SendLog
 from enrollsync.sinks.state import SyncState
 from enrollsync.sources.landing import Landing
 
-_ADOPTED = "adopted"
-_LINK_SECTIONS = ("links", FOLLOW_UP, _ADOPTED)
+_LINK_SECTIONS = ("links", FOLLOW_UP, ADOPTED)
 
 
 @scratch_scope()
@@ -102,7 +101,7 @@ class FollowUp:
     def settle(self, resend_after_hours: float = DEADLINE_HOURS) -> DataFrame:
         """Publish what the open attempts call for and the new links. Returns that, and the refused creates."""
         run, published = self._followed.run, self._outbox.published()
-        other_parts = sum(part.kind not in (FOLLOW_UP, _ADOPTED) for part in published)
+        other_parts = sum(part.kind not in (FOLLOW_UP, ADOPTED) for part in published)
         tag = f"{run.name} {other_parts} {self._state.path_of('merged_replies')}"
         if tag not in [part.tag for part in published]:
             due = settle_attempts(
@@ -132,10 +131,10 @@ class FollowUp:
             self._commit_claims(claims)
 
         tag = self._state.path_of("histories")
-        if tag not in [part.tag for part in self._parts(_ADOPTED)]:
-            self._outbox.section(_ADOPTED).replace(self._unpublished_links(), tag)
-            self._outbox.publish(_ADOPTED, _ADOPTED, self._moment)
-        links = self._outbox.messages(self._parts(_ADOPTED))
+        if tag not in [part.tag for part in self._parts(ADOPTED)]:
+            self._outbox.section(ADOPTED).replace(self._unpublished_links(), tag)
+            self._outbox.publish(ADOPTED, ADOPTED, self._moment)
+        links = self._outbox.messages(self._parts(ADOPTED))
         links = links.withColumn("crm_id", F.get_json_object("payload", "$.to.id").cast("bigint"))
         return union_all([self._claims(), links]).select("object_type", "action", "record_key", "crm_id", "payload")
 

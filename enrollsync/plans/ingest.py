@@ -283,11 +283,11 @@ def index_landing(spark: SparkSession, input_dir: str, state_dir: str | None = N
     """
     index = LandingIndex(Landing(spark, input_dir), Output(spark, state_dir))
     index.create(shards)
-    indexed = index.tables()
-    tables = {name: indexed[name] for name in DETAILS} | {ANSWER_BITMAPS: merge_bitmaps(indexed[ANSWER_BITMAPS])}
-    sizes = dict.fromkeys(DETAILS, ("count(*)", "id"))
-    sizes[ANSWER_BITMAPS] = "zeroifnull(sum(bit_count(users)))", "unit_id"
-    return union_all(
-        tables[name].selectExpr(f"'{name}' AS indexed", f"{size} AS entries", f"count(DISTINCT {key}) AS keys")
-        for name, (size, key) in sizes.items()
-    )
+    tables, sizes = index.tables(), {}
+    for name in DETAILS:
+        sizes[name] = tables[name].selectExpr("count(*) AS entries", "count(DISTINCT id) AS keys")
+    if ANSWER_BITMAPS in tables:
+        bitmaps = merge_bitmaps(tables[ANSWER_BITMAPS])
+        answers = "zeroifnull(sum(bit_count(users))) AS entries"
+        sizes[ANSWER_BITMAPS] = bitmaps.selectExpr(answers, "count(DISTINCT unit_id) AS keys")
+    return union_all(size.select(F.lit(name).alias("indexed"), "*") for name, size in sizes.items())

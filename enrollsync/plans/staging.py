@@ -89,14 +89,14 @@ def stage_instances(
     spark: SparkSession, input_dir: str, state_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Stage each enrollment of an affected user in a staged course, with course context and assignment status."""
-    return Staging(Extract.open(spark, input_dir, state_dir, run)).stage(INSTANCES)
+    return Staging(Extract.open(spark, input_dir, state_dir, run).indexed()).stage(INSTANCES)
 
 
 def refresh_staging(
     spark: SparkSession, input_dir: str, state_dir: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Replace all three staging tables, and report how many rows were fetched and staged."""
-    staging = Staging(Extract.open(spark, input_dir, state_dir, run))
+    staging = Staging(Extract.open(spark, input_dir, state_dir, run).indexed())
     return staging.record_counts(staging.stage_all())
 
 

@@ -24,7 +24,6 @@ from enrollsync.session import built_once, concurrently, scratch_dir, scratch_sc
 from enrollsync.sinks.outbox import SECTIONS, Outbox
 from enrollsync.sinks.send_log import SendLog, held_section
 from enrollsync.sinks.state import SyncState
-from enrollsync.sources.index import LandingIndex
 from enrollsync.sources.landing import Landing
 from enrollsync.sources.schemas import RAW_RESPONSES
 
@@ -57,8 +56,7 @@ class SyncRun:
         cls, landing: Landing, state_dir: str | None, outbox_dir: str | None, run: Run, adopt_landed: bool = True
     ) -> SyncRun:
         """A run over everything that has landed."""
-        state = SyncState(landing, state_dir, adopt_landed)
-        extract = Extract(LandingIndex(landing, state.output).tables(), state, run)
+        extract = Extract(landing, SyncState(landing, state_dir, adopt_landed), run).indexed()
         return cls(extract, landing.or_empty("crm_replies"), outbox_dir)
 
     @scratch_scope()

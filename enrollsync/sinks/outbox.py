@@ -24,6 +24,11 @@ SECTIONS = ("options", "contacts", "courses", "instances", "links")
 FOLLOW_UP = "follow_up"
 RESENDS = "resends"
 
+ADOPTED = "adopted"
+
+# Each publication of these adds to the earlier ones. Any other section stands for all that its job last wrote.
+_FINAL_KINDS = ("run", FOLLOW_UP, RESENDS, ADOPTED)
+
 # A message names its CRM objects itself only if its route does not imply them.
 _PUBLISHED_COLUMNS = [*MESSAGE_COLUMNS, "from_object", "to_object"]
 
@@ -116,6 +121,14 @@ class Outbox:
         """The messages of one or more published parts, each with the number of its ``part``."""
         return union_all(self._load(part.folders).withColumn("part", F.lit(part.number)) for part in parts)
 
+    def rewritten(self, part: Part) -> DataFrame | None:
+        """If a job has replaced the part's section since it was first published, the messages that it has now."""
+        first = next(other for other in self.published() if other.section == part.section)
+        folders = self._relative_folders(self.section(part.section))
+        if part.kind in _FINAL_KINDS or folders == first.folders:
+            return None
+        return self.messages([part._replace(folders=folders)])
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(text_fields(_PUBLISHED_COLUMNS))
         return union_all(reader.parquet(f"{self._output.folder}/{name}").select(_PUBLISHED_COLUMNS) for name in folders)

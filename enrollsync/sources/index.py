@@ -2,7 +2,7 @@
 
 The details are copied into folders by a hash of their id, and a run reads only the folders of its users and courses.
 The timeline is reduced to bitmaps of who has answered which unit. Each is kept up by a stream over the landed files,
-which reads every file once.
+which reads every file once and does not notice if one is changed or removed.
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ class LandingIndex:
         """The landed tables. If there is an index, the named ones are brought up to date and come from it."""
         if not self._settings.exists():
             return self._landing
+        names = [name for name in names if self._landing.can_stream(name if name in DETAILS else "unit_timeline")]
         updates = (self._bitmaps if name == ANSWER_BITMAPS else partial(self._details, name) for name in names)
         return ChainMap(dict(zip(names, concurrently(self._landing.spark, *updates))), self._landing)
 

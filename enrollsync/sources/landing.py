@@ -64,6 +64,10 @@ class Landing(Mapping[str, DataFrame]):
         backfill = self._table(TIMELINE_BACKFILL)
         return timeline.unionByName(backfill.read().select(timeline.columns)) if backfill.exists() else timeline
 
+    def can_stream(self, name: str) -> bool:
+        """False for a table that a job has written, which is not kept as arriving files."""
+        return self._parquet(name).exists()
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its arriving files."""
         reader = self.spark.readStream.schema(LANDED[name])

@@ -75,9 +75,8 @@ def test_every_section_is_queued_once_and_in_order(spark, landing, tmp_path):
     first = queued(sections="options,contacts")
     landing.add(crm_replies=[reply(1, "contacts", conflict(71), 409, user_id=1)])
     plans.follow_up(spark, landing.path, **folders)
-    for pairs in ("(1, 2), (1, 2)", "(1, 2), (3, 4)"):
-        sql_file.write_text(f"VALUES {pairs}")
-        plans.links_from_sql_file(spark, landing.path, str(sql_file), **folders)
+    sql_file.write_text("VALUES (1, 2), (1, 2), (3, 4)")
+    plans.links_from_sql_file(spark, landing.path, str(sql_file), **folders)
     whole = queued()
     assert whole[: len(first)] == first and queued() == whole
 
@@ -112,3 +111,19 @@ def test_a_section_of_a_single_job_is_queued_by_its_name_and_not_resent(spark, l
     assert rows(queued, "section", "record_key") == bag(("resends", "1"))
     assert rows(Outbox(spark, folders[2], DEFAULT_RUN).section("queue").read(), "to_object") == bag(("people",))
     assert plans.follow_up(spark, *folders).isEmpty()
+
+
+def test_a_rerun_replaces_what_is_not_queued_yet_and_doubles_nothing(spark, landing, tmp_path):
+    outbox_dir, sql_file = str(tmp_path / "outbox"), tmp_path / "own.sql"
+
+    def queued_after(*results):
+        for pairs in results:
+            sql_file.write_text(f"VALUES {pairs}")
+            plans.links_from_sql_file(spark, landing.path, str(sql_file), outbox_dir=outbox_dir)
+        return [row["record_key"] for row in records(plans.queue_requests(spark, outbox_dir).orderBy("request_no"))]
+
+    assert queued_after("(1, 2), (3, 4)", "(3, 4)") == ["3:4"]
+    assert queued_after("(3, 4), (5, 6)") == ["3:4", "5:6"]
+    assert queued_after("(1, 2), (5, 6)") == ["3:4", "5:6", "1:2"]
+    outbox = Outbox(spark, outbox_dir, DEFAULT_RUN)
+    assert rows(outbox.messages(outbox.published()), "record_key") == bag(("1:2",), ("3:4",), ("5:6",))

@@ -7,9 +7,6 @@ from enrollsync import plans
 from enrollsync.model import DEFAULT_RUN, Run
 from enrollsync.operators import rosters
 from enrollsync.plans.extract import Extract
-from enrollsync.sinks.state import SyncState
-from enrollsync.sources.index import LandingIndex
-from enrollsync.sources.landing import Landing
 from tests import brute_force
 from tests.support import ANSWERED, bag, course, course_detail, enrollment, event, frame, records, rows, user_detail
 
@@ -49,8 +46,7 @@ def test_a_small_run_reads_only_new_files_and_the_folders_of_its_keys(spark, lan
     landing.add(unit_timeline=[event(7, 6)])
     assert answered(Run(DEFAULT_RUN.start_ms + 1)) == {"5:5": True, "6:5": True}
 
-    state = SyncState(Landing(spark, landing.path), str(state_dir))
-    extract = Extract(LandingIndex(state.landing, state.output).tables(), state, DEFAULT_RUN)
+    extract = Extract.open(spark, landing.path, str(state_dir)).indexed()
     for details in (extract.user_details, extract.course_details):
         details.explain("formatted")
         assert "dynamicpruningexpression(shard" in capsys.readouterr().out
