@@ -1,8 +1,8 @@
 """Scoring texts with a hashed maximum-entropy language model (see :mod:`enrollsync.llm.maxent`).
 
 Training counts every token exactly, into a table that grows with the corpus. It then goes once through all texts, in
-a few steps. In each, tasks sum the gradient over their part of that step's texts, the sums are added up block by
-block across the cluster, and the weights move once. How the texts are partitioned changes only the rounding.
+a few steps. In each, tasks sum the gradient over their part of that step's texts, and other tasks add these sums up
+and move one block of the weights each. How the texts are partitioned changes only the rounding.
 
 Tasks are sent the weights, whose number is a parameter, and the *common* tokens, which are too frequent to be many.
 The counts of all other tokens reach a text by a join.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from enrollsync.llm.arrays import offsets_of, rows_of
 from enrollsync.llm.frames import settle, tune_session, unused_name, utf8
 from enrollsync.llm.maxent import Weights, add_feature_counts, ascend, cells_of, context_gains, own_cells
-from enrollsync.operators.keyed import lookup
+from enrollsync.operators.keyed import lookup, union_all
 
 # Added to every count. Unknown tokens count as one token in the base score, and as one per shared cell in the model.
 SMOOTHING = 0.5
@@ -34,6 +34,7 @@ _LONGEST_COMMON_TOKEN = 32
 # A task sends a whole gradient, so it is given enough text to be worth that.
 _TOKENS_PER_TASK = 1 << 22
 _BLOCK_WEIGHTS = 1 << 14
+_BLOCK = "start long, weights binary, curvature binary"
 
 # So many imagined occurrences hold each weight at zero.
 _PRIOR_COUNT = 1.5
@@ -96,12 +97,13 @@ def fit_text_model(
 
     masses = _cell_masses(counts, leading, width)
     weights = Weights.untrained(masses, table_rows)
-    curvature = np.full(weights.table.size, _PRIOR_COUNT, np.float32)
+    blocks = docs.sparkSession.createDataFrame([], _BLOCK).limit(0)
     for step in range(steps if total else 0):
         tasks = min(math.ceil(total / steps / _TOKENS_PER_TASK), 4 * docs.sparkSession.sparkContext.defaultParallelism)
         its_texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        for block, sums in _feature_counts(its_texts, leading, weights):
-            ascend(weights.table.ravel()[block], curvature[block], sums, learning_rate)
+        blocks = _take_step(its_texts, blocks, leading, weights, learning_rate)
+        for start, moved in blocks.select("start", "weights").collect():
+            weights.table.ravel()[start : start + _BLOCK_WEIGHTS] = np.frombuffer(moved, weights.table.dtype)
     return TextModel(counts, total, distinct, float(masses.sum()), common, weights)
 
 
@@ -184,29 +186,41 @@ def _cell_masses(counts: DataFrame, leading: CommonTokens, width: int) -> np.nda
     return masses.reshape(width, width)
 
 
-def _feature_counts(texts: DataFrame, leading: CommonTokens, weights: Weights) -> list[tuple[slice, np.ndarray]]:
-    """For each block of the flattened weights, their observed and expected counts over all ``texts``."""
+def _take_step(
+    texts: DataFrame, earlier: DataFrame, leading: CommonTokens, weights: Weights, learning_rate: float
+) -> DataFrame:
+    """The ``weights`` and ``curvature`` of each block of the flattened table, after one step on all ``texts``.
+
+    ``earlier`` is the result of the step before, and empty for the first.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(weights)
     shape, width = weights.table.shape, weights.width
 
-    def as_row(start: int, block: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"start": [start], "sums": [block.astype(np.float32).tobytes()]})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((*shape, 2), np.float32)
         for batch in batches:
             tokens, offsets = _tokens(batch["text"])
             add_feature_counts(sums, shared.value, cells_of(tokens, leading.ranks(tokens), width), offsets)
         sums = sums.reshape(-1, 2)
-        return (as_row(start, sums[start : start + _BLOCK_WEIGHTS]) for start in range(0, len(sums), _BLOCK_WEIGHTS))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(np.float64)
-        for start, block in rows_of(batches):
-            sums[start] += np.frombuffer(block, np.float32)
-        return (as_row(*entry) for entry in sums.items())
-
-    schema = "start long, sums binary"
-    totals = texts.mapInArrow(count, schema).repartition("start").mapInArrow(add_up, schema).collect()
+        for start in range(0, len(sums), _BLOCK_WEIGHTS):
+            yield pa.record_batch({"start": [start], "counts": [sums[start : start + _BLOCK_WEIGHTS].tobytes()]})
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, curvatures = defaultdict(np.float64), {}
+        for start, counts, curvature in rows_of(batches):
+            if curvature is None:
+                sums[start] += np.frombuffer(counts, np.float32)
+            else:
+                curvatures[start] = np.frombuffer(curvature, np.float32)
+        for start in sums.keys() | curvatures.keys():
+            moved = shared.value.table.ravel()[start : start + _BLOCK_WEIGHTS].copy()
+            curvature = np.full(len(moved), curvatures.get(start, _PRIOR_COUNT), np.float32)
+            if start in sums:
+                ascend(moved, curvature, sums[start], learning_rate)
+            yield pa.record_batch({"start": [start], "weights": [moved.tobytes()], "curvature": [curvature.tobytes()]})
+
+    counted = texts.mapInArrow(count, "start long, counts binary")
+    by_block = union_all([counted, earlier.drop("weights")]).repartition("start")
+    updated = settle(by_block.mapInArrow(update, _BLOCK), "weights")
     shared.destroy()
-    return [(slice(start, start + _BLOCK_WEIGHTS), np.frombuffer(block, np.float32)) for start, block in totals]
+    return updated
