@@ -23,7 +23,7 @@ from enrollsync.llm.gru import Network, blank_states, new_network, padded_steps,
 
 UNDETERMINED = "und"
 
-WINDOW_BYTES = 1 << 13
+WINDOW_BYTES = 3072
 
 _STEPS_AT_ONCE = 128
 _VOTES_AT_ONCE = 1 << 23
@@ -137,12 +137,12 @@ def _read_texts(
     handovers = ((after - 1, after), (after, after - 1))
 
     entries, exits = blank_states(net, len(owners)), blank_states(net, len(owners))
-    for done in range(window_bytes // 8 // _STEPS_AT_ONCE * _STEPS_AT_ONCE, 0, -_STEPS_AT_ONCE):
+    for done in range(window_bytes // 3 // _STEPS_AT_ONCE * _STEPS_AT_ONCE, 0, -_STEPS_AT_ONCE):
         for direction, place in enumerate((starts[after] - done, starts[after] + done - _STEPS_AT_ONCE)):
             steps, takers = padded_steps(data, place, ends[after], _STEPS_AT_ONCE), handovers[direction][1]
             _, entries[direction, takers] = read_on(net, direction, steps, entries[direction, takers])
 
-    sums, unread = np.zeros((len(owners), len(net.bias))), np.arange(len(owners))
+    sums, unread = np.zeros((len(owners), len(net.bias))), np.argsort(starts - ends, kind="stable")
     while len(unread):
         for first, end in cuts_by_size(offsets_of((ends - starts)[unread]), _VOTES_AT_ONCE // len(net.bias)):
             some = unread[first:end]
