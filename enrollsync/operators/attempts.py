@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from enrollsync.model import RECORD
 from enrollsync.operators.keyed import lookup
 from enrollsync.operators.messages import MESSAGE_COLUMNS, addressed_payload
-from enrollsync.operators.replies import IS_REFUSAL, conflicts, single_record_replies
+from enrollsync.operators.replies import IS_REFUSAL, single_record_replies
 
 ATTEMPT = [*RECORD, "attempt"]
 IS_CREATE = "action IN ('create', 'resend')"
@@ -91,15 +91,17 @@ def numbered_attempts(log: DataFrame) -> DataFrame:
     return log.withColumns(figures).where(IS_CREATE)
 
 
-def judge(log: DataFrame, crm_replies: DataFrame, created: DataFrame, is_overdue: str) -> DataFrame:
+def judge(
+    log: DataFrame, crm_replies: DataFrame, created: DataFrame, conflicts: DataFrame, is_overdue: str
+) -> DataFrame:
     """Each record's current attempt, with its ``outcome`` and the ``next_action`` that it calls for, if any.
 
-    ``created`` has the ids that the CRM assigned. A conflict holds for all of a record's attempts.
+    ``created`` has the ids that the CRM assigned, and ``conflicts`` those it had already. Both hold for any attempt.
     """
     current = numbered_attempts(log).where("is_current")
     facts = (
         current.join(created.select(*RECORD, "crm_id"), RECORD, "left")
-        .join(conflicts(crm_replies), RECORD, "left")
+        .join(conflicts, RECORD, "left")
         .join(replies_by_attempt(current, crm_replies).drop("attempt"), RECORD, "left")
     )
     next_action = """

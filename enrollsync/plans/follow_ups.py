@@ -109,6 +109,7 @@ class FollowUp:
                 self._state,
                 self._replies,
                 self._state.histories,
+                self._state.saved("answers"),
                 followed_us=run.start_us,
                 now_us=self._moment.sent_us,
                 deadline_hours=resend_after_hours,

@@ -49,7 +49,7 @@ class IdMerge:
     @built_once
     def is_needed(self) -> bool:
         """False if the state has its tables and no new reply has landed; then nothing is written."""
-        return self._merged_before is None or bool(self._first_new_acks)
+        return self._merged_before is None or self._new_span.replies > 0
 
     @built_once
     def parsed(self) -> DataFrame:
@@ -122,24 +122,30 @@ class IdMerge:
         return materialize(acks.join(self._merged_before, "ack_ord", "left_anti"), "new-replies")
 
     @built_once
-    def _first_new_acks(self) -> list[Row]:
-        return self._new_acks.take(FEW_KEYS + 1)
+    def _new_span(self) -> Row:
+        return self._new_acks.selectExpr("count(*) AS replies", "min(ack_ord) AS low", "max(ack_ord) AS high").first()
 
     @property
     def _is_small(self) -> bool:
-        return len(self._first_new_acks) <= FEW_KEYS
+        return self._new_span.replies <= FEW_KEYS
 
     @built_once
     def _new_replies(self) -> DataFrame:
+        """Their range of numbers reaches the scan, which then skips the bodies of older replies."""
         if self._merged_before is None:
             return self._landed
-        return self._landed.join(self._new_acks, "ack_ord", "left_semi")
+        recent = self._landed.where(F.col("ack_ord").between(self._new_span.low, self._new_span.high))
+        return recent.join(self._new_acks, "ack_ord", "left_semi")
 
     def _rivals(self, results: DataFrame) -> DataFrame:
-        """The earlier claims on the ids that the results name. Only records that ever had such an id are looked up."""
+        """The earlier claims on the ids that the results name. Only records that ever had such an id are looked up.
+
+        New ids mostly lie above the old ones, so the search for those records skips most files by their statistics.
+        """
+        low, high = results.agg(F.min("crm_id"), F.max("crm_id")).first()
         has_claims = self._keep_claims and self.state.path_of("claims")
         ever = self.state.with_superseded("claims" if has_claims else "histories")
-        holders = lookup(ever, results, histories.CRM_RECORD, "left_semi")
+        holders = lookup(ever.where(F.col("crm_id").between(low, high)), results, histories.CRM_RECORD, "left_semi")
         theirs = with_record_keys(self._earlier, holders, self._is_small)
         return lookup(theirs, results, histories.CRM_RECORD, "left_semi")
 
@@ -207,6 +213,7 @@ def settle_attempts(
     state: SyncState,
     crm_replies: DataFrame,
     merged_histories: DataFrame,
+    answers: DataFrame,
     followed_us: int,
     now_us: int,
     deadline_hours: float,
@@ -217,11 +224,15 @@ def settle_attempts(
     creates up to that run count as lost; any other attempt only once it is ``deadline_hours`` old.
     """
     sent = log.unsettled(followed_us)
+    creates = sent.where(attempts.IS_CREATE)
     # An adopted id does not show that the values have arrived, so such a record still gets its retry.
-    created = with_record_keys(merged_histories, sent.where(attempts.IS_CREATE)).where("change != 'adopted'")
+    created = with_record_keys(merged_histories, creates).where("change != 'adopted'")
+    conflicts = replies.existing_ids(with_record_keys(answers, creates))
+    (too_early,) = creates.selectExpr("if(count(after_ack) = count(*), min(after_ack), NULL)").first()
+    recent = crm_replies if too_early is None else crm_replies.where(F.col("ack_ord") > too_early)
     expiry_us = now_us - round(deadline_hours * attempts.HOUR_US)
     is_overdue = f"action = 'create' AND run_us <= {followed_us:d} OR sent_us <= {expiry_us:d}"
-    judged = attempts.judge(sent, crm_replies, created, is_overdue)
+    judged = attempts.judge(sent, recent, created, conflicts, is_overdue)
     judged = materialize(judged.where("outcome != 'created' OR next_action IS NOT NULL"), "judged-attempts")
     pending = judged.where("outcome = 'open' OR next_action IS NOT NULL")
     _, (oldest_us,) = concurrently(

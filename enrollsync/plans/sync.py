@@ -198,6 +198,7 @@ class CarryingRun(SyncRun):
             self.state,
             self.crm_replies,
             self.merged_histories,
+            self.answers,
             followed_us=last.start_us,
             now_us=self.run.start_us,
             deadline_hours=DEADLINE_HOURS,

@@ -15,7 +15,7 @@ from enrollsync.operators.messages import create_payload
 from enrollsync.operators.open_creates import still_waiting
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.replies import report_refused
-from enrollsync.session import built_once
+from enrollsync.session import built_once, materialize
 from enrollsync.sinks.buckets import LAYER, with_record_keys
 from enrollsync.sinks.outbox import Outbox
 from enrollsync.sinks.state import SyncState
@@ -35,10 +35,13 @@ class LedgerRun(PollRun):
         self._deadline_us = round(deadline_hours * HOUR_US)
 
     def decide(self, staged: DataFrame) -> DataFrame:
-        concerned = union_all([staged.select(RECORD), self._ledger.where("outcome = 'open'").select(RECORD)])
+        waiting = materialize(self._ledger.where("outcome = 'open'").select(*RECORD, "sent_us"), "open-attempts")
+        oldest = waiting.select(F.timestamp_micros(F.min("sent_us"))).scalar()
+        recent = self.crm_replies.where(F.col("received_at") >= oldest)
+        concerned = staged.select(RECORD).union(waiting.select(RECORD))
         latest = latest_by_key(with_record_keys(self._ledger, concerned), RECORD, ["attempt"])
         ids = with_record_keys(self.merged_histories, concerned)
-        return ledger.advance(latest, staged, ids, self.crm_replies, self.run.start_us, self._deadline_us)
+        return ledger.advance(latest, staged, ids, recent, self.run.start_us, self._deadline_us)
 
     def other_writes(self) -> list[Callable[[], object]]:
         return [*super().other_writes(), self._save_attempts, self._report_refusals]

@@ -53,3 +53,11 @@ def test_a_switch_is_off_unless_it_is_named():
 def test_the_crms_names_can_be_set():
     options = cli.build_parser().parse_args(["batch_outbox", "landing", "--crm", "courses=2-17,instances=2-18"])
     assert (options.crm.contacts, options.crm.courses, options.crm.instances) == ("contacts", "2-17", "2-18")
+
+
+def test_the_queue_is_made_from_an_outbox_folder(main, landing, tmp_path, capsys):
+    landing.add(course_list=[course(0, 5)])
+    main(["sync_courses", landing.path, "--outbox-dir", str(tmp_path), "--run-start", "5000"])
+    capsys.readouterr()
+    main(["queue_requests", str(tmp_path), "--run-name", "5000", "--sections", "courses", "--crm", "courses=2-17"])
+    assert '"lms_course_id":5' in capsys.readouterr().out
