@@ -114,11 +114,12 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     smoothed counts alone. Other columns and all rows stay; join on the id to get the texts back. A null text counts as
     empty, equal texts score the same, a text of any length is scored whole, and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.common, model.weights))
+    # A broadcast names its classes instead of carrying them, so it is given plain tuples.
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(model.common), tuple(model.weights)))
 
     @F.arrow_udf("n_tokens long, n_common long, log_counts double, gain double, rare array<binary>")
     def measured(texts: pa.Array) -> pa.Array:
-        common, weights = shared.value
+        common, weights = CommonTokens(*shared.value[0]), Weights(*shared.value[1])
         tokens, offsets = _tokens(texts)
         ranks = common.ranks(tokens)
         rare_offsets = offsets_of(ranks < 0)[offsets]
@@ -193,14 +194,14 @@ def _take_step(
 
     ``earlier`` is the result of the step before, and empty for the first.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(weights)
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(weights))
     shape, width = weights.table.shape, weights.width
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((*shape, 2), np.float32)
+        sums, current = np.zeros((*shape, 2), np.float32), Weights(*shared.value)
         for batch in batches:
             tokens, offsets = _tokens(batch["text"])
-            add_feature_counts(sums, shared.value, cells_of(tokens, leading.ranks(tokens), width), offsets)
+            add_feature_counts(sums, current, cells_of(tokens, leading.ranks(tokens), width), offsets)
         sums = sums.reshape(-1, 2)
         for start in range(0, len(sums), _BLOCK_WEIGHTS):
             yield pa.record_batch({"start": [start], "counts": [sums[start : start + _BLOCK_WEIGHTS].tobytes()]})
@@ -213,7 +214,7 @@ def _take_step(
             else:
                 curvatures[start] = np.frombuffer(curvature, np.float32)
         for start in sums.keys() | curvatures.keys():
-            moved = shared.value.table.ravel()[start : start + _BLOCK_WEIGHTS].copy()
+            moved = Weights(*shared.value).table.ravel()[start : start + _BLOCK_WEIGHTS].copy()
             curvature = np.full(len(moved), curvatures.get(start, _PRIOR_COUNT), np.float32)
             if start in sums:
                 ascend(moved, curvature, sums[start], learning_rate)

@@ -1,7 +1,9 @@
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -124,3 +126,11 @@ def test_an_empty_table(spark):
     assert score_texts(corpus(spark, []), blank).isEmpty()
     [row] = records(score_texts(corpus(spark, {1: "a"}), blank))
     assert (row["n_known"], row["base_score"], row["score"]) == (0, 0, pytest.approx(2 * math.log10(1 / 8)))
+
+
+def test_broadcasts_need_none_of_the_librarys_classes(spark):
+    docs, context = corpus(spark, {1: "a b"}), spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        score_texts(docs, fit_text_model(docs, width=2, table_rows=8, steps=1))
+    assert broadcast.call_count == 2
+    assert b"enrollsync" not in pickle.dumps([call.args for call in broadcast.call_args_list])
