@@ -13,7 +13,7 @@ from enrollsync.operators.keyed import union_all
 from enrollsync.operators.links import LINK_KINDS, addresses
 from enrollsync.operators.messages import ROUTE
 from enrollsync.operators.packing import Limits, pack_requests, unpack
-from enrollsync.sinks.outbox import RESENDS, Outbox, Part
+from enrollsync.sinks.outbox import Outbox, Part
 from enrollsync.sinks.tables import Table
 
 _LANE = ["part", *ROUTE, "from_object", "to_object"]
@@ -61,20 +61,28 @@ def queue_requests(
 
 
 def _chosen(outbox: Outbox, sections: str | None) -> list[Part]:
-    names = sections.split(",") if sections else [None]
-    for name in names:
-        if name and outbox.section(name).exists() and name not in [part.section for part in outbox.published()]:
-            # A section of resends is tagged with the last reply that it has taken into account.
-            after_ack = outbox.section(name).tag() if name == RESENDS else None
-            outbox.publish(name, name, Moment(outbox.run.start_us, after_ack))
-    published, chosen = outbox.published(), {}
-    for name in names:
-        if not (found := [part for part in published if name in (None, part.section, part.kind)]):
+    chosen = {}
+    for name in sections.split(",") if sections else [None]:
+        if not (parts := _parts_called(outbox, name) if name else outbox.published()):
             raise ValueError(f"the outbox of run {outbox.run.name} has published no {name or 'section'}")
-        chosen |= {part.number: part for part in found}
+        chosen |= {part.number: part for part in parts}
     return list(chosen.values())
 
 
+def _parts_called(outbox: Outbox, name: str) -> list[Part]:
+    """The parts of this kind or else of this section, which is published now if a single job has written it."""
+    published, section = outbox.published(), outbox.section(name)
+    for field in ("kind", "section"):
+        if parts := [part for part in published if getattr(part, field) == name]:
+            return parts
+    # Runs and follow-ups tag their sections with a text and publish them themselves, when they are complete.
+    # A section of resends is tagged with the last reply that it has taken into account.
+    if not section.exists() or isinstance(section.tag(), str) or "payload" not in section.read().columns:
+        return []
+    outbox.publish(name, name, Moment(outbox.run.start_us, after_ack=section.tag()))
+    return outbox.published()[-1:]
+
+
 def _unqueued(outbox: Outbox, parts: Sequence[Part], queue: Table, queued: Collection[int]) -> Iterator[DataFrame]:
     """The parts' messages that the queue lacks. Only those of a replaced section are compared one by one."""
     for part in parts:

@@ -10,7 +10,7 @@ from enrollsync import plans
 from enrollsync.model import DEFAULT_RUN, CrmNames, Run
 from enrollsync.operators.packing import Limits, pack_requests, unpack
 from enrollsync.sinks.outbox import Outbox
-from tests.support import bag, conflict, course, records, reply, rows, user
+from tests.support import Stopped, bag, conflict, course, records, reply, rows, stopping_at, user
 
 MESSAGES = "lane int, buckets bigint, bare boolean, record_key string, payload string"
 
@@ -103,6 +103,10 @@ def test_every_section_is_queued_once_and_in_order(spark, landing, tmp_path):
 
 def test_a_section_of_a_single_job_is_queued_by_its_name_and_not_resent(spark, landing, tmp_path):
     folders = landing.add(user_list=[user(1, 1)]).path, str(tmp_path / "state"), str(tmp_path / "outbox")
+    with pytest.raises(Stopped), stopping_at("_manifest.json"):
+        plans.sync_run(spark, *folders)
+    with pytest.raises(ValueError, match="has published no contacts"):
+        plans.queue_requests(spark, folders[2], sections="contacts")
     plans.sync_run(spark, *folders)
     assert plans.queue_requests(spark, folders[2], sections="links").isEmpty()
     landing.add(crm_replies=[reply(1, "contacts", None, 502, user_id=1)])
