@@ -58,6 +58,26 @@ def mine_templates(docs: DataFrame, min_docs: int = 5, leading_tokens: int = 2,
     )
 
 
+def spare_copies(docs: DataFrame, mined: Templates) -> Templates:
+    """``mined`` without the lines that copies have from each other or from their original, which are no boilerplate.
+
+    A document is a copy of the first holder of some templates if these are more than half of the lines of both, blank
+    ones apart. Dropping them would leave scraps of a near copy, which no longer look like the original.
+    """
+    lines = F.size(F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")))
+    sizes = settle(keyed_texts(docs).groupBy("doc_id").agg(F.max(lines).alias("own")), "line-counts")
+    later = mined.lines.where("doc_id != first_doc_id")
+    shared = later.groupBy("doc_id", "first_doc_id").agg(F.count_distinct("line_no").alias("shared"))
+    copies = shared.join(sizes.hint("merge"), "doc_id").where("2 * shared > own")
+    copies = copies.join(sizes.toDF("first_doc_id", "other").hint("merge"), "first_doc_id").where("2 * shared > other")
+    copies = settle(copies.select("doc_id", "first_doc_id"), "copies")
+
+    family = copies.selectExpr("explode(array(doc_id, first_doc_id)) AS first_doc_id", "true AS in_family").distinct()
+    marked = lookup(mined.lines, copies.selectExpr("doc_id", "true AS is_copy").distinct(), ["doc_id"], "left")
+    marked = lookup(marked, family, ["first_doc_id"], "left")
+    return mined._replace(lines=marked.where("is_copy IS NULL OR in_family IS NULL").select(mined.lines.columns))
+
+
 def drop_template_lines(docs: DataFrame, mined: Templates, keep_first: bool = False) -> DataFrame:
     """Drop the lines from ``text`` that :func:`mine_templates` found in the same ``docs``.
 

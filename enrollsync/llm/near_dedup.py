@@ -83,10 +83,16 @@ def near_duplicates(
 
 
 def keep_one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns; a repeated row only once."""
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns.
+
+    Of rows with the same id and text, one stays: the first by the JSON of its other columns. Rows without id all stay.
+    """
     name = unused_name(docs)
     dropped = groups.where("NOT kept").select(F.col("doc_id").alias(name))
-    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti").dropDuplicates(["doc_id", "text"])
+    kept = docs.where("doc_id IS NOT NULL").join(dropped, F.col("doc_id") == F.col(name), "left_anti")
+    rows = kept.select("doc_id", F.md5("text").alias("digest"), F.struct("*").alias("row"))
+    firsts = top_per_key(rows, ["doc_id", "digest"], [F.to_json(F.col("row").dropFields("text"))], 1)
+    return firsts.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _sketched(docs: DataFrame, shingle_words: int) -> DataFrame:
