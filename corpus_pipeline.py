@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents in which no learned language is more likely than all others together.
 
     That includes null texts and those without a letter, and every document if none is labelled. A missing ``lang``
-    is filled in with the prediction.
+    is filled in with the prediction. A text of any length is read whole, and repeated rows share their fate.
     """
     judged = language.identify_language(docs, language.fit_language_model(docs))
     known = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -30,26 +30,42 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave the lines of a recurring template to its first document, and drop documents that are null or left blank."""
+    """Leave the lines of a recurring template to its first document, and drop documents that are null or left blank.
+
+    A copy of that document keeps them too, so that the next stage can judge it whole. Repeated rows count as one
+    document and all stay, a row without id loses nothing, and texts may be of any length.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
-    cleaned = line_templates.drop_template_lines(docs, line_templates.mine_templates(docs), keep_first=True)
+    boilerplate = line_templates.spare_copies(docs, line_templates.mine_templates(docs))
+    cleaned = line_templates.drop_template_lines(docs, boilerplate, keep_first=True)
     left = cleaned.where(F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that are 80% alike or more. Those without id or words stay."""
+    """Keep the smallest id of each group of documents that are 80% alike or more, comparing texts of any length whole.
+
+    Those without id or words stay, null and empty texts too. Of rows with one id and text, the first by the JSON of
+    its other columns stays.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
     return near_dedup.keep_one_of_each_group(docs, near_dedup.near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle documents so that each source, null too, gets a share by the square root of its size."""
+    """Repeat and shuffle documents so that each source, null too, gets a share by the square root of its size.
+
+    A null, empty or very long text is copied as it is. Repeated rows draw the same count, and their copies lie side by
+    side in no particular order.
+    """
     return mixing.mix_sources(docs, mixing.source_rates(docs)).select(DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, copies too: its ``token_ids``, their number, and the text they decode to. Null counts as empty."""
+    """For every row, copies too: its ``token_ids``, their number, and the text they decode to.
+
+    Null counts as empty and has no token, and a text of any length is encoded whole.
+    """
     decoded = bpe.round_trip(docs, open_tokenizer())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "decoded")
