@@ -3,8 +3,9 @@ import random
 import pytest
 
 import corpus_pipeline
+from enrollsync.llm.frames import settle
 from tests.llm.support import DOCUMENTS, edited, prose, typed_frame, with_clashing_columns, write_table
-from tests.support import records, rows
+from tests.support import bag, records, rows
 
 LETTERS = {"aa": "abcdefgh", "zz": "stuvwxyz"}
 
@@ -50,3 +51,31 @@ def test_a_run_on_the_sample_table(spark, data_dir):
 
 def test_a_run_on_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", DOCUMENTS, [])).isEmpty()
+
+
+def test_ten_near_copies_leave_one_whole_document(spark):
+    chance = random.Random(2)
+    original = "\n".join(prose(chance, 14) for _ in range(40))
+    texts = [edited(chance, original, 7), original, *(edited(chance, original, 1 + copy % 4) for copy in range(8))]
+    docs = typed_frame(spark, DOCUMENTS, [(id, text, "aa", "s0", len(text)) for id, text in enumerate(texts)])
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = settle(stage(spark, docs, ""), "stage")
+    assert rows(docs, "doc_id", "text") == bag((0, texts[0]))
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "mix_sources", "bpe"])
+def test_a_stage_alone_on_odd_rows(spark, name):
+    long = prose(random.Random(3), 60_000)
+    odd = [(1, None, None), (2, "", "aa"), (3, long, "aa"), (4, "one two", "zz"), (4, "one two", "aa")]
+    odd += [(None, "no id", "aa")] * 2
+    docs = with_clashing_columns(typed_frame(spark, DOCUMENTS, [(*row, None, None) for row in odd]))
+    found = records(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    if name == "bpe":
+        assert rows(found, "doc_id") == bag(*(row[:1] for row in odd))
+        assert {row["doc_id"] for row in found if not row["n_tokens"]} == {1, 2}
+        assert max(row["n_tokens"] for row in found) >= 60_000
+    elif name == "mix_sources":
+        copies = rows(found, "doc_id", "text", "lang")
+        assert copies and set(copies) <= set(odd) and copies[odd[3]] == copies[odd[4]]
+    else:
+        assert rows(found, "doc_id", "text", "lang") == bag(*(odd[2:] if name == "line_dedup" else odd[:3] + odd[4:]))
