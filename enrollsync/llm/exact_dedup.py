@@ -25,7 +25,7 @@ from enrollsync.operators.keyed import lookup, union_all
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
-# The content that a task holds at once: in one block of its input, or in one shard of a new index.
+# The content that a task holds at once: in one block of its input, or in one shard of an index.
 BLOCK_BYTES = 32 << 20
 MIN_SHARDS = 256
 
@@ -51,7 +51,7 @@ class DigestIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, shards: int | None = None) -> DigestIndex:
-        """An index without texts. The first insertion sets ``shards``; name them if it will grow far beyond that."""
+        """An index without texts. Unless ``shards`` is named, the first insertion sets it. Later ones raise it."""
         return cls(spark.createDataFrame([], _ROW).limit(0), shards)
 
     @classmethod
@@ -75,7 +75,7 @@ class DigestIndex:
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.length("text"), F.lit(0)), utf8())
         combined = settle(map_rows(texts.toDF("doc_id", "length", "text"), _combine_blocks, _ROW), "block-groups")
         groups = combined.where(F.col("kind") == _INSERT)
-        index, answers = DigestIndex(self.rows, self.shards or _shards_for(groups))._apply(groups)
+        index, answers = self._with_room_for(groups)._apply(groups)
 
         members = combined.where(F.col("kind") == _ANSWER).select("doc_id", _group_key())
         verdicts = answers.select(_group_key(), F.col("doc_id").alias("keep_id"), "copies").distinct()
@@ -111,6 +111,16 @@ class DigestIndex:
         live = live.select("digest", "content", F.col("doc_id").alias("keep_id"))
         return lookup(asked.join(hits, "digest", "left_semi"), live, ["digest", "content"]).select("doc_id", "keep_id")
 
+    def _with_room_for(self, groups: DataFrame) -> DigestIndex:
+        """This index or, if the groups could overfill its shards, its entries in twice as many as they then need."""
+        if self.shards is None:
+            return DigestIndex(self.rows, max(MIN_SHARDS, _shards_for(groups)))
+        entries = self.rows.where(F.col("kind") == _ENTRY)
+        if (needed := _shards_for(entries.unionByName(groups))) <= self.shards:
+            return self
+        larger = DigestIndex.empty(self.rows.sparkSession, 2 * needed)
+        return larger._apply(entries.withColumn("kind", F.lit(_INSERT)))[0]
+
     def _addressed(self, requests: DataFrame) -> DataFrame:
         return requests.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(self.shards or 1)).cast("int"))
 
@@ -128,8 +138,8 @@ def _group_key() -> Column:
 
 
 def _shards_for(groups: DataFrame) -> int:
-    size = groups.agg(F.sum(F.col("length") + _ENTRY_OVERHEAD_BYTES)).first()[0]
-    return max(MIN_SHARDS, math.ceil((size or 0) / BLOCK_BYTES))
+    size = groups.agg(F.sum(F.length("content") + _ENTRY_OVERHEAD_BYTES)).first()[0]
+    return math.ceil((size or 0) / BLOCK_BYTES)
 
 
 def _visit_shards(state: DataFrame, requests: DataFrame) -> DataFrame:

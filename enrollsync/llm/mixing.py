@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollsync.llm.frames import settle, unused_name
+from enrollsync.operators.keyed import in_many_tasks
+
+# About how many copies of one document a task makes.
+COPIES_AT_ONCE = 1024
 
 
 def source_rates(
@@ -62,11 +66,23 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     drawn = docs.join(tables, F.col("source").eqNullSafe(table.source))
     drawn = drawn.withColumn(name, F.explode(F.array(table.withField("point", point)))).withColumn(name, count)
-    copies = drawn.withColumn(name, F.explode(F.when(table > 0, F.sequence(F.lit(0), table - 1))))
+    if tables.where(table.lowest > COPIES_AT_ONCE).isEmpty():
+        copies = drawn.withColumn(name, F.explode(F.when(table > 0, F.sequence(F.lit(0), table - 1))))
+    else:
+        copies = _exploded_in_two_steps(drawn, name)
     keyed = copies.withColumns({"copy": table, "shuffle_key": F.xxhash64(F.lit(seed), table, "doc_id", "text")})
     return keyed.drop(name).orderBy("shuffle_key")
 
 
+def _exploded_in_two_steps(drawn: DataFrame, name: str) -> DataFrame:
+    """Replace the count in column ``name`` by the number of each copy. A row's copies are made by many tasks."""
+    value = F.col(name)
+    firsts = F.when(value > 0, F.sequence(F.lit(0), value - 1, F.lit(COPIES_AT_ONCE)))
+    runs = F.transform(firsts, lambda first: F.array(first, F.least(first + COPIES_AT_ONCE, value) - 1))
+    dealt = in_many_tasks(drawn.withColumn(name, F.explode(runs)), ["doc_id", name])
+    return dealt.withColumn(name, F.explode(F.sequence(value[0], value[1])))
+
+
 def _weight_of_source(weights: Mapping[str | None, float]) -> Column:
     named = {source: float(weight) for source, weight in weights.items() if source is not None}
     by_name = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))

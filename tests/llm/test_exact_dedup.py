@@ -78,6 +78,15 @@ def test_an_index_is_kept_added_to_and_deleted_from(spark, tmp_path):
     assert rows(smaller.insert(corpus(spark, {600: "text 3"}))[1], *DECISION) == bag((600, 600, 1, True))
 
 
+def test_an_index_gains_shards_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BLOCK_BYTES", 20_000)
+    small, _ = DigestIndex.empty(spark, shards=2).insert(corpus(spark, {id: f"text {id % 20}" for id in range(40)}))
+    grown, decisions = small.insert(corpus(spark, {100 + id: f"text {id}" for id in range(600)}))
+    assert small.shards == 2 and grown.shards >= 16
+    assert rows(decisions.where("NOT kept"), *DECISION) == bag(*((100 + id, id, 3, False) for id in range(20)))
+    assert rows(grown.find(corpus(spark, {1: "text 7", 2: "text 599", 3: "text 600"}))) == bag((1, 7), (2, 699))
+
+
 def test_odd_rows(spark):
     long = "word " * 1_000_000
     odd = [(1, None), (2, ""), (3, " \n"), (None, "a"), (4, "a"), (None, "b"), (5, long), (6, long), (7, "c"), (7, "c")]
