@@ -66,7 +66,7 @@ class TextModel(NamedTuple):
 def fit_text_model(
     docs: DataFrame,
     width: int = 32,
-    table_rows: int = 1 << 15,
+    table_rows: int = 33_827,
     steps: int = 4,
     learning_rate: float = 0.6,
     max_common: int = 1 << 21,
@@ -78,11 +78,12 @@ def fit_text_model(
     tokens are ranked by their bytes. An empty table gives a model that knows no token.
 
     There are ``width`` classes, and each of the four features has ``table_rows`` times ``width`` weights; raise both
-    for a large corpus. A short token is common if it is more than one in ``max_common`` of all, so fewer than that
-    many are. Once they fill the cells for single tokens, that setting changes only the cost.
+    for a large corpus, the rows to a little over the cube of the width. A short token is common if it is more than one
+    in ``max_common`` of all, so fewer than that many are. Once they fill the cells for single tokens, that setting
+    changes only the cost.
     """
-    if width < 2 or width % 2 or min(table_rows, max_common) < 1 or steps < 0:
-        raise ValueError("need an even number of classes, a table row, room for a common token, and 0 steps or more")
+    if width < 2 or width % 2 or min(table_rows, max_common) < 1:
+        raise ValueError("need an even width, a table row, and room for a common token")
     tune_session(docs.sparkSession)
     texts = docs.select(utf8().alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))

@@ -13,6 +13,7 @@ its slots, and the softmax is exact for a vocabulary of any size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from enrollsync.llm.arrays import byte_view, scramble
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _REACH = max(map(max, FEATURES))
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER = 0x9E3779B1
 
 # A batch fits the processor's cache. Many are added to a column of the table together, while that is in the cache.
 _TOKENS_AT_ONCE = 1536
@@ -70,14 +71,18 @@ def own_cells(width: int) -> int:
 def cells_of(tokens: pa.Array, ranks: np.ndarray, width: int) -> np.ndarray:
     """The cell of each binary token, given its rank by frequency, which is negative for a rare one."""
     data, offsets = byte_view(tokens)
-    data, starts, ends = np.append(data, np.uint8(0)), offsets[:-1], offsets[1:]
-    spelled, last = ends > starts, np.maximum(ends - 1, starts)
-    head = (data[starts].astype(np.intp) << 8 | data[np.minimum(starts + 1, last)]) * spelled
-    tail = (data[np.maximum(last - 1, starts)].astype(np.intp) << 8 | data[last]) * spelled
-    hashes = (scramble(np.arange(1 << 16, dtype=np.uint64)) >> 32).astype(np.int32)
-    own = own_cells(width)
-    shared = (own + hashes % (width - width // 2) * width)[tail] + (hashes % width)[head]
-    return np.where((ranks >= 0) & (ranks < own), ranks, shared).astype(np.intp)
+    data, own, cells = np.append(data, np.uint8(0)), own_cells(width), ranks.astype(np.int32)
+    hashes = (scramble(np.arange(1 << 16, dtype=np.uint64)) >> 33).astype(np.int32)
+    classes, slots = own + hashes % (width - width // 2) * width, hashes % width
+    for first in range(0, len(cells), _TOKENS_AT_ONCE * _BATCHES_AT_ONCE):
+        some = cells[first : first + _TOKENS_AT_ONCE * _BATCHES_AT_ONCE]
+        rare = first + np.flatnonzero((some < 0) | (some >= own))
+        starts, ends = offsets[rare], offsets[rare + 1]
+        spelled, last = ends > starts, np.maximum(ends - 1, starts)
+        head = (data[starts].astype(np.intp) << 8 | data[np.minimum(starts + 1, last)]) * spelled
+        tail = (data[np.maximum(last - 1, starts)].astype(np.intp) << 8 | data[last]) * spelled
+        cells[rare] = classes[tail] + slots[head]
+    return cells
 
 
 def context_gains(weights: Weights, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -127,22 +132,24 @@ def ascend(table: np.ndarray, curvature: np.ndarray, counts: np.ndarray, learnin
 def _choices(weights: Weights, cells: np.ndarray, offsets: np.ndarray) -> Iterator[_Choices]:
     _, table_rows, width = weights.table.shape
     # Each text is preceded by marks that are no cell, so that no feature reaches into the text before.
-    history = np.insert(cells, np.repeat(offsets[:-1], _REACH), width * width).astype(np.uint64)
+    history = np.insert(cells, np.repeat(offsets[:-1], _REACH), width * width)
     places = np.flatnonzero(history < width * width)
     for first in range(0, len(cells), _TOKENS_AT_ONCE):
         some = slice(first, first + _TOKENS_AT_ONCE)
-        classes, slots = np.divmod(cells[some], width)
-        nodes, chosen = np.stack([np.full_like(classes, width), classes]), np.concatenate([classes, slots])
-        rows = np.empty((len(FEATURES), len(chosen)), np.intp)
-        for feature, distances in enumerate(FEATURES):
-            key = nodes.view(np.uint64)
-            for distance in distances:
-                key = key * _ODD + history[places[some] - distance]
-            rows[feature] = ((scramble(key) >> 32) * np.uint64(table_rows) >> 32).ravel()
+        before = [history.take(places[some] - distance).astype(np.intp) for distance in range(_REACH + 1)]
+        classes = before[0] // width
+        nodes = np.array([np.full_like(classes, width), classes])
+        chosen = np.append(classes, before[0] - classes * width)
+        # A linear hash keeps the rows of one softmax together, and a large enough table free of bigram collisions.
+        rows = np.repeat([nodes * (width * width + 1)], len(FEATURES), axis=0)
+        for its_rows, distances in zip(rows, FEATURES):
+            its_rows += reduce(lambda key, earlier: key * _MULTIPLIER + earlier, (before[each] for each in distances))
+        rows = (rows - rows // table_rows * table_rows).reshape(len(FEATURES), -1)
         sums = weights.table[0].take(rows[0], axis=0)
         for table, its_rows in zip(weights.table[1:], rows[1:]):
             sums += table.take(its_rows, axis=0)
-        odds = np.multiply(sums, WEIGHT_UNIT, dtype=weights.priors.dtype)
+        odds = sums.astype(weights.priors.dtype)
+        odds *= WEIGHT_UNIT
         np.exp(odds, out=odds)
         odds *= weights.priors.take(nodes.ravel(), axis=0)
         total = odds @ np.ones(width, np.float32)
