@@ -20,6 +20,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -121,6 +122,16 @@ def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int
     return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
+class _ByValue:
+    """Comes out of a broadcast as the value itself, with the code of its class, which a broadcast would only name."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
 class _Encoder:
     """Encodes texts chunk by chunk, each distinct chunk once. A chunk is a run of white space and what follows it."""
 
@@ -170,7 +181,7 @@ def _encoding_tables(tokenizer: Mapping[str, Any]) -> dict[str, Any]:
         "added": added,
         "id_type": np.min_scalar_type(max([*vocabulary.values(), *added.values()])).char,
         # A worker keeps a broadcast value between tasks, and with it the memo that they fill.
-        "memo": Memo(MEMO_ENTRIES),
+        "memo": _ByValue(Memo(MEMO_ENTRIES)),
     }
 
 
