@@ -5,7 +5,8 @@ mailbox name, an email domain, a cohort or a course. As in Fellegi and Sunter's
 1969), each agreement counts for as much as it is unlikely to come about by chance.
 
 A *block* holds the accounts that share a spelling and a combination of clues, and so has one confidence for all its
-pairs. Linking each member to one other therefore finds every person, at a cost of one row per member.
+pairs. Linking each member to one other therefore finds every person, at a cost of one row per member. Nearly all
+possible blocks would have a single member, so an account's clues are combined only if a namesake has them too.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from enrollsync.functions.text import ascii_lower, plain_letters
 from enrollsync.model import USER_ID
 from enrollsync.operators.graphs import connected_components
-from enrollsync.operators.keyed import lookup, union_all
+from enrollsync.operators.keyed import in_bounded_tasks, lookup, sieve, union_all
 from enrollsync.operators.polls import latest_rows
 from enrollsync.session import materialize
 from enrollsync.sources.landing import Landing
@@ -103,21 +104,47 @@ def _shared_spellings(accounts: DataFrame) -> DataFrame:
     return lookup(spellings, shared, _SPELLING).select("id", *_SPELLING, "namesakes")
 
 
-def _clue_combinations(accounts: DataFrame) -> DataFrame:
-    """Per account, each choice of shared ``clues``, one per group at most, and a stranger's ``chance`` to have it."""
+def _shared_clues(accounts: DataFrame) -> DataFrame:
+    """The clues that an account has in common with others, and a stranger's ``chance`` to have each."""
     others = max(accounts.count() - 1, 1)
     clues = accounts.selectExpr("id", "inline(clues)").where("detail != ''")
     # A clue that nobody else has matches nothing, and one that everybody has changes no score.
     chances = clues.groupBy(_CLUE).agg(F.expr(f"(count(*) - 1) / {others} AS chance")).where("chance NOT IN (0, 1)")
-    held = lookup(clues, chances, _CLUE).groupBy("id").agg(F.collect_list(F.struct(*_CLUE, "chance")).alias("held"))
-    choices = held.withColumn("clues", F.slice("held", 1, 0))
+    return lookup(clues, chances, _CLUE)
+
+
+def _not_alone(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that share the hash of their ``keys`` with another. Of a lone row, little but that hash is shuffled."""
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    sizes = in_bounded_tasks(hashed.select("key_hash"), ["key_hash"], rows.count()).groupBy("key_hash").count()
+    shared = materialize(sizes.where("count > 1").drop("count"), "shared-keys")
+    return lookup(sieve(hashed, shared, "key_hash"), shared, ["key_hash"]).drop("key_hash")
+
+
+def _clues_of_namesakes(accounts: DataFrame) -> DataFrame:
+    """Per account and spelling, the clues that are also ``held`` by another account with that spelling."""
+    spellings, clues = (
+        rows.groupBy("id").agg(F.collect_list(F.struct(*fields)).alias(name))
+        for name, rows, fields in (
+            ("spellings", _shared_spellings(accounts), [*_SPELLING, "namesakes"]),
+            ("clues", _shared_clues(accounts), [*_CLUE, "chance"]),
+        )
+    )
+    traits = materialize(spellings.join(clues, "id"), "account-traits")
+    crossed = traits.selectExpr("id", "clues", "inline(spellings)").selectExpr("* EXCEPT (clues)", "inline(clues)")
+    common = _not_alone(crossed, [*_SPELLING, *_CLUE]).groupBy("id", *_SPELLING, "namesakes")
+    return common.agg(F.collect_list(F.struct(*_CLUE, "chance")).alias("held"))
+
+
+def _clue_combinations(holders: DataFrame) -> DataFrame:
+    """Each choice of ``clues`` among those ``held``, one per group at most, and a stranger's ``chance`` to have it."""
+    choices = holders.withColumn("clues", F.slice("held", 1, 0))
     for group in CLUE_GROUPS:
         options = F.array_append(F.filter("held", lambda each: each["clue"].isin(*group)), None)
         choices = choices.withColumn("next", F.explode(options))
         choices = choices.withColumn("clues", F.array_append("clues", F.col("next")))
-    return choices.select("id", F.array_compact("clues").alias("clues")).where("size(clues) > 0").selectExpr(
-        "id", "clues", "aggregate(clues.chance, 1D, (product, chance) -> product * chance) AS chance"
-    )
+    chosen = choices.drop("held", "next").withColumn("clues", F.array_compact("clues")).where("size(clues) > 0")
+    return chosen.selectExpr("*", "aggregate(clues.chance, 1D, (product, chance) -> product * chance) AS chance")
 
 
 def _lowest_partners(members: DataFrame) -> DataFrame:
@@ -146,10 +173,11 @@ def likely_same(accounts: DataFrame, min_confidence: float) -> DataFrame:
     # How many accounts are expected to agree this much because they are the same person's, and how many by chance.
     by_identity = F.when(F.col("exact"), SAME_NAME_RATE).otherwise(SIMILAR_NAME_RATE)
     confidence = by_identity / (by_identity + F.col("namesakes") * F.col("chance"))
-    blocks = _shared_spellings(accounts).join(_clue_combinations(accounts), "id").withColumn("confidence", confidence)
+    blocks = _clue_combinations(_clues_of_namesakes(accounts)).withColumn("confidence", confidence)
+    blocks = materialize(blocks.where(F.col("confidence") >= min_confidence), "confident-blocks")
     # A missing email or login clashes with no other account's.
     own = ", ".join(f"coalesce('=' || nullif({name}, ''), string(id)) AS {name}" for name in ("email", "login"))
-    members = blocks.where(F.col("confidence") >= min_confidence).join(accounts.drop("clues"), "id").selectExpr(
+    members = _not_alone(blocks, [*_SPELLING, "clues"]).join(accounts.drop("clues"), "id").selectExpr(
         "struct(exact, spelling, clues) AS block", f"struct(id, {own}, xxhash64(name) AS name) AS account", "confidence"
     )
     pairs = _lowest_partners(materialize(members, "account-blocks")).groupBy(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
@@ -16,6 +17,9 @@ BLOCK_ROWS = 200_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
+# The size of a sieve, 2 MB. It is a prime, so that keys which rise in even steps use all of it.
+SIEVE_BITS = 2**24 - 3
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -40,6 +44,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(on), how)
 
 
+def sieve(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose integer ``column`` is null or among that of ``keys``, and perhaps others. None is shuffled.
+
+    The keys are broadcast as a bitmap of fixed size, however many there are. That spares an exact join, which must
+    follow, most of the rows that it would drop. Make that an inner join: Spark moves a semi-join in front of the sieve.
+    """
+    place = f"pmod(`{column}`, {SIEVE_BITS:d})"
+    word, bit = F.expr(f"{place} DIV 64"), F.expr(f"shiftleft(1L, int({place} % 64))")
+    bitmap = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("sieve_word"), "left")
+    return probed.where(F.isnull(column) | (bit.bitwiseAND(F.col("sieve_bits")) != 0)).drop(*bitmap.columns)
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 256) -> DataFrame:
     """Join two sides that may both have many rows of one key.
 
@@ -59,6 +76,14 @@ def in_many_tasks(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Deal up to ``count`` rows by key over so many tasks that each gets about :data:`BLOCK_ROWS` at most.
+
+    Spark goes by compressed bytes, which can give a task millions of narrow rows to hold in its hash tables.
+    """
+    return rows.repartition(max(math.ceil(count / BLOCK_ROWS), 1), *keys)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``rank``.
 

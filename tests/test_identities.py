@@ -2,7 +2,8 @@
 
 import random
 
-from enrollsync.audits import match_same_person
+from enrollsync.audits import identities, match_same_person
+from enrollsync.session import materialize
 from tests.support import bag, enrollment, rows, user, user_detail
 
 
@@ -68,3 +69,22 @@ def test_an_unrelated_account_with_a_lower_id_hides_no_pair(spark, landing):
     assert rows(found, "lms_user_id", "same_as_user_id", "person_id") == bag(
         (3, 2, 2), (12, 11, 11), (14, 11, 11), (14, 13, 11)
     )
+
+
+def test_namesakes_without_a_common_clue_form_no_blocks(spark, landing, monkeypatch):
+    chance, kept = random.Random(10), {}
+    names = ["".join(chance.choices("bcdfghklm", k=12)) for _ in range(300)]
+    # Each account has one namesake, and takes ten courses with a stranger. Only 0 and 300 also take one together.
+    taken = {id: [*range(id // 2 * 10, id // 2 * 10 + 10), *([] if id % 300 else [-1])] for id in range(600)}
+    landing.add(
+        user_list=[user(id, id, last_name=names[id % 300]) for id in taken],
+        user_details=[user_detail(id, id, list(map(enrollment, courses))) for id, courses in taken.items()],
+    )
+
+    def keep(frame, label):
+        kept[label] = materialize(frame, label)
+        return kept[label]
+
+    monkeypatch.setattr(identities, "materialize", keep)
+    assert rows(match_same_person(spark, landing.path).drop("confidence")) == bag((300, 0, 0, "same", "course"))
+    assert rows(kept["account-blocks"].select("account.id")) == bag((0,), (300,))

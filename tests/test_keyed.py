@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrollsync.operators.keyed import (
+    SIEVE_BITS,
     exact_median,
     latest_by_key,
     lookup,
+    sieve,
     spread_join,
     with_ordinal,
     with_previous,
@@ -107,3 +109,11 @@ def test_a_spread_join_is_a_join_whose_hot_key_fills_many_tasks(spark):
     joined = spread_join(left, right, ["key"], block_rows=8)
     assert rows(joined) == rows(left.join(right, "key"))
     assert joined.where("key = 0").selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_a_sieve_loses_no_key_and_drops_nearly_all_others(spark):
+    keys = [0, 0, 63, 64, -1, 2**63 - 1, -(2**63), None]
+    passing = [(id,) for id in (*keys, SIEVE_BITS + 63)]
+    tried = frame(spark, "id", [*passing, *((id,) for id in (1, 62, 65, -2, 1000))])
+    assert rows(sieve(tried, frame(spark, "id", [(id,) for id in keys]), "id")) == bag(*passing)
+    assert rows(sieve(tried, spark.range(0), "id")) == bag((None,))
