@@ -29,18 +29,27 @@ def advance(
     """What a run does with each record that it has ``staged`` or whose ``latest`` attempt is open.
 
     ``action``, ``message``, ``released_from_us`` and ``staged_us`` are as in :func:`open_creates.decide`. ``judged``
-    is the record's attempt if the run has changed it, and ``opened`` its new one, both as rows of the ledger. After a
-    conflict and its one retry, a record is updated under the id that the conflict named.
+    is the record's attempt if the run has changed it, and ``opened`` its new one, both as rows of the ledger; the new
+    one's ``properties`` are those of the message. After a conflict and its one retry, a record is updated under the id
+    that the conflict named.
     """
     bounds = {"after_ack": F.lit(None).cast("bigint"), "not_before_us": F.col("sent_us")}
     answers = replies_by_attempt(latest.where("outcome = 'open'").withColumns(bounds), crm_replies)
     answers = answers.drop("attempt").withColumn("existing_id", existing_id("last_status", "last_reply"))
-    records = (
-        staged.join(latest.select(*RECORD, F.struct(*latest.columns).alias("last")), RECORD, "full")
-        .where("properties IS NOT NULL OR last.outcome = 'open'")
-        .join(ids.select(*RECORD, "crm_id"), RECORD, "left")
+    # A closed attempt's values are never sent again.
+    last = _with_fields(
+        F.struct(*latest.columns),
+        **{name: F.expr(f"if(outcome = 'open', {name}, NULL)") for name in ("properties", "held")},
+    )
+    # A full join leaves its rows unpartitioned. It comes last, so that the rendered records are shuffled only once.
+    facts = (
+        union_all([ids.select(*RECORD, "crm_id"), latest.select(RECORD)])
+        .groupBy(RECORD)
+        .agg(F.max("crm_id").alias("crm_id"))
         .join(answers, RECORD, "left")
+        .join(latest.select(*RECORD, last.alias("last")), RECORD, "left")
     )
+    records = staged.join(facts, RECORD, "full").where("properties IS NOT NULL OR last.outcome = 'open'")
     message = """
         CASE
             WHEN crm_id IS NOT NULL THEN if(staged OR closes AND last.held IS NOT NULL, 'update', NULL)
@@ -66,7 +75,6 @@ def advance(
         *RECORD,
         F.expr("coalesce(last.attempt, 0) + 1 AS attempt"),
         now.alias("sent_us"),
-        F.col("newest").alias("properties"),
         F.lit("open").alias("outcome"),
     )
     action = "CASE WHEN target IS NOT NULL THEN 'update' WHEN message IS NULL THEN 'held' ELSE 'create' END"
@@ -88,7 +96,8 @@ def advance(
 
 def changed_attempts(decisions: DataFrame) -> DataFrame:
     """The rows of the ledger that the results of :func:`advance` add or replace."""
-    return union_all(decisions.where(F.isnotnull(name)).select(f"{name}.*") for name in ("judged", "opened"))
+    whole = decisions.withColumn("opened", F.col("opened").withField("properties", F.col("properties")))
+    return union_all(whole.where(F.isnotnull(name)).select(f"{name}.*") for name in ("judged", "opened"))
 
 
 def from_waiting(waiting: DataFrame) -> DataFrame:
