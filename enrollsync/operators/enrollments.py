@@ -11,7 +11,7 @@ from enrollsync.functions.json_text import compact_json
 from enrollsync.functions.numbers import whole_number
 from enrollsync.functions.text import instance_name
 from enrollsync.model import COURSE_ID, ENROLLMENT_KEY, INSTANCES, USER_ID
-from enrollsync.operators.keyed import computed_once, latest_by_key, lookup
+from enrollsync.operators.keyed import computed_once, latest_by_key, lookup, sieve
 from enrollsync.operators.quarantine import accepted, refused
 
 IS_LEARNER = "role = 'learner'"
@@ -72,16 +72,25 @@ def with_instance_name(enrollments: DataFrame) -> DataFrame:
     return enrollments.withColumn("instance_name", instance_name("lastname", "firstname", "course_name"))
 
 
-def in_courses(elements: DataFrame, courses: DataFrame) -> DataFrame:
-    """The current enrollments in ``courses``, each with its course's code and live session."""
-    return last_sightings(lookup(elements, courses.select(*_COURSE_CONTEXT), [COURSE_ID]))
+def shortlist(elements: DataFrame, courses: DataFrame) -> DataFrame:
+    """The elements that may be of ``courses`` or name none, without a shuffle. Only bad ones keep their raw values."""
+    return sieve(elements, courses, COURSE_ID).withColumn("element", F.expr("if(reason IS NULL, NULL, element)"))
 
 
-def meant_for(elements: DataFrame, courses: DataFrame) -> DataFrame:
-    """The elements of ``courses``, good or bad, with the same context, and the bad ones that name no course."""
-    context = courses.select(*_COURSE_CONTEXT, F.lit(True).alias("wanted"))
-    placed = lookup(elements, context, [COURSE_ID], "left").where(f"wanted OR {COURSE_ID} IS NULL").drop("wanted")
-    return placed.withColumn("element", F.expr("if(reason IS NULL, NULL, element)"))
+def in_courses(elements: DataFrame, users: DataFrame, courses: DataFrame) -> DataFrame:
+    """The current enrollments of ``users`` in ``courses``, each with its course's code and live session.
+
+    Users and courses are joined with the keys alone, so the elements' texts are shuffled only once.
+    """
+    keys = lookup(accepted(elements).select(ENROLLMENT_KEY), users, [USER_ID]).distinct()
+    return last_sightings(elements).join(lookup(keys, courses.select(*_COURSE_CONTEXT), [COURSE_ID]), ENROLLMENT_KEY)
+
+
+def meant_for(elements: DataFrame, users: DataFrame, courses: DataFrame) -> DataFrame:
+    """The elements of ``users`` in ``courses``, good or bad, and the bad ones of theirs that name no course."""
+    own = lookup(elements, users, [USER_ID], "left_semi")
+    placed = lookup(own, courses.select(COURSE_ID, F.lit(True).alias("wanted")), [COURSE_ID], "left")
+    return placed.where(f"wanted OR {COURSE_ID} IS NULL").drop("wanted")
 
 
 def build_instances(enrollments: DataFrame, submitters: DataFrame) -> DataFrame:

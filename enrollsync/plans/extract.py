@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsync.model import CONTACTS, COURSES, DEFAULT_RUN, ENTITIES, INSTANCES, USER_ID, Entity, Run
+from enrollsync.model import CONTACTS, COURSE_ID, COURSES, DEFAULT_RUN, ENTITIES, INSTANCES, USER_ID, Entity, Run
 from enrollsync.operators import contacts, courses, enrollments, rosters, templates
 from enrollsync.operators.keyed import union_all
 from enrollsync.operators.quarantine import accepted
 from enrollsync.session import built_once, concurrently, materialize
 from enrollsync.sinks.state import SyncState
-from enrollsync.sources.index import ANSWER_BITMAPS, LandingIndex, details_of
+from enrollsync.sources.index import ANSWER_BITMAPS, LandingIndex, details_covering, details_of
 from enrollsync.sources.landing import Landing
 
 
@@ -67,8 +67,7 @@ class Extract:
     @built_once
     def course_details(self) -> DataFrame:
         """The detail rows of the staged courses."""
-        staged_ids = accepted(self.due_courses).select("id").distinct()
-        return details_of(self.lms["course_details"], staged_ids)
+        return details_of(self.lms["course_details"], self._staged_ids)
 
     @built_once
     def assignments(self) -> DataFrame:
@@ -82,14 +81,12 @@ class Extract:
     @built_once
     def user_details(self) -> DataFrame:
         """The detail rows of the affected users."""
-        users = union_all([self._changed_ids, rosters.roster_seats(self.course_details).select(USER_ID)])
-        wanted = materialize(users.toDF("id").distinct(), "affected-users")
-        return details_of(self.lms["user_details"], wanted)
+        return details_of(self.lms["user_details"], self._affected_ids.toDF("id"))
 
     @built_once
     def enrollments(self) -> DataFrame:
         """The staged instances, before they are named and their assignments checked."""
-        return enrollments.in_courses(self._elements, self.current_courses)
+        return self._enrollments_among(self._elements)
 
     def records(self, entity: Entity, with_refusals: bool = False) -> DataFrame:
         """The rows of the entity's staging table. Say if :meth:`refusals` are wanted too, and the two share work."""
@@ -123,21 +120,39 @@ class Extract:
             return courses.refused_courses(self.due_courses)
         return enrollments.refused_enrollments(self._staged_elements)
 
+    @built_once
+    def _staged_ids(self) -> DataFrame:
+        return accepted(self.due_courses).select("id").distinct()
+
     @built_once
     def _changed_ids(self) -> DataFrame:
         return accepted(self.changed_users).select(F.col("id").alias(USER_ID))
 
+    @built_once
+    def _affected_ids(self) -> DataFrame:
+        users = union_all([self._changed_ids, rosters.roster_seats(self.course_details).select(USER_ID)])
+        return materialize(users.distinct(), "affected-users")
+
     @built_once
     def _elements(self) -> DataFrame:
-        return enrollments.flatten(self.user_details)
+        """Those of the affected users in the staged courses, and perhaps some others."""
+        details = details_covering(self.lms["user_details"], self._affected_ids.toDF("id"))
+        return enrollments.shortlist(enrollments.flatten(details), self._staged_ids.toDF(COURSE_ID))
+
+    @built_once
+    def _kept_elements(self) -> DataFrame:
+        return materialize(self._elements, "enrollments")
 
     @built_once
     def _staged_elements(self) -> DataFrame:
-        return materialize(enrollments.meant_for(self._elements, self.current_courses), "enrollments")
+        return enrollments.meant_for(self._kept_elements, self._affected_ids, self._staged_ids.toDF(COURSE_ID))
 
     @built_once
     def _staged_instances(self) -> DataFrame:
-        return self._instances(lambda: enrollments.last_sightings(self._staged_elements))
+        return self._instances(lambda: self._enrollments_among(self._kept_elements))
+
+    def _enrollments_among(self, elements: DataFrame) -> DataFrame:
+        return enrollments.in_courses(elements, self._affected_ids, self.current_courses)
 
     def _instances(self, current_enrollments: Callable[[], DataFrame]) -> DataFrame:
         enrolled, assignments = concurrently(

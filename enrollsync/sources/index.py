@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from enrollsync.files import Location
 from enrollsync.operators import rosters
-from enrollsync.operators.keyed import lookup
+from enrollsync.operators.keyed import lookup, sieve
 from enrollsync.session import concurrently
 from enrollsync.sinks.tables import Output
 from enrollsync.sources.landing import Landing, empty_frame
@@ -79,11 +79,20 @@ class LandingIndex:
 
 def details_of(details: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of a detail table whose ``id`` is among the ``ids``. Of an indexed one, only their folders are read."""
-    if _SHARD in details.columns:
-        wanted = ids.select(_shard(details.schema[_SHARD].metadata["shards"]).alias(_SHARD)).distinct()
-        # Spark prunes partitions by a join's other side only if that is filtered. It has at most MAX_SHARDS rows.
-        details = details.join(F.broadcast(wanted.where(F.col(_SHARD) >= 0)), _SHARD, "left_semi").drop(_SHARD)
-    return lookup(details, ids, ["id"], "left_semi")
+    return lookup(_folders_of(details, ids), ids, ["id"], "left_semi")
+
+
+def details_covering(details: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of :func:`details_of` and perhaps others, which takes no shuffle."""
+    return sieve(_folders_of(details, ids), ids, "id")
+
+
+def _folders_of(details: DataFrame, ids: DataFrame) -> DataFrame:
+    if _SHARD not in details.columns:
+        return details
+    wanted = ids.select(_shard(details.schema[_SHARD].metadata["shards"]).alias(_SHARD)).distinct()
+    # Spark prunes partitions by a join's other side only if that is filtered. It has at most MAX_SHARDS rows.
+    return details.join(F.broadcast(wanted.where(F.col(_SHARD) >= 0)), _SHARD, "left_semi").drop(_SHARD)
 
 
 def _shard(shards: int) -> Column:

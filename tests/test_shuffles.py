@@ -2,9 +2,12 @@
 
 import pytest
 
+from enrollsync.model import INSTANCES
 from enrollsync.operators import ledger
+from enrollsync.operators.keyed import SIEVE_BITS
+from enrollsync.plans.extract import Extract
 from enrollsync.sources.landing import Landing
-from tests.support import bag, reply, rows
+from tests.support import bag, course, course_detail, enrollment, reply, rows, user_detail
 
 
 @pytest.fixture
@@ -46,3 +49,28 @@ def test_the_ledger_shuffles_and_keeps_staged_values_once(large, landing):
     assert rows(ledger.changed_attempts(decisions), "record_key", "attempt", "outcome", "properties") == bag(
         ("2", 1, "open", "new"), ("3", 2, "open", "new"), ("4", 1, "failed", "old"), ("4", 2, "open", "old")
     )
+
+
+def test_staging_shuffles_the_texts_of_wanted_enrollments_once_and_no_others(large, landing):
+    landing.add(
+        course_list=[course(0, 5)],
+        course_details=[course_detail(5, users=[1, 2])],
+        user_details=[user_detail(id, id, [enrollment(5), enrollment(6)]) for id in range(20)],
+    )
+    staged = Extract.open(large, landing.path).records(INSTANCES)
+    assert times_shuffled("email", staged) == 2
+    assert rows(staged, "lms_user_id", "lms_course_id") == bag((1, 5), (2, 5))
+
+
+def test_ids_that_slip_through_the_sieve_are_neither_staged_nor_refused(large, landing):
+    listed = [enrollment(id, percent) for id in (5, 5 + SIEVE_BITS, None) for percent in ("7", "many")]
+    landing.add(
+        course_list=[course(0, 5)],
+        course_details=[course_detail(5, users=[1])],
+        user_details=[user_detail(0, 1, listed), user_detail(1, 1 + SIEVE_BITS, listed)],
+    )
+    extract = Extract.open(large, landing.path)
+    staged = extract.records(INSTANCES, with_refusals=True)
+    assert rows(staged, "lms_user_id", "lms_course_id", "completion_percent") == bag((1, 5, 7))
+    refusals = rows(extract.refusals(INSTANCES), "src_ord", "position", "reason")
+    assert refusals == bag((0, 1, "bad_number"), (0, 4, "null_id"), (0, 5, "null_id"))
