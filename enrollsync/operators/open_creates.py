@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollsync.model import RECORD
-from enrollsync.operators.keyed import union_all
+from enrollsync.operators.keyed import sieve, union_all
 
 WAITING_SCHEMA = (
     "object_type string, record_key string, properties string, "
@@ -39,7 +39,7 @@ def decide(staged: DataFrame, waiting: DataFrame, known: DataFrame, start_us: in
         union_all([known, waiting.select(*RECORD, *_WAITING)])
         .groupBy(RECORD)
         .agg(*(F.max(name).alias(name) for name in _KNOWN + _WAITING))
-        .join(waiting.selectExpr(*RECORD, "properties AS kept"), RECORD, "left")
+        .join(_kept_values(waiting, staged), RECORD, "left")
     )
     records = staged.join(facts, RECORD, "full").where("properties IS NOT NULL OR sent_us IS NOT NULL")
     now = f"{start_us:d}L"
@@ -77,6 +77,12 @@ def decide(staged: DataFrame, waiting: DataFrame, known: DataFrame, start_us: in
     )
 
 
+def _kept_values(waiting: DataFrame, staged: DataFrame) -> DataFrame:
+    """The values ``kept`` for waiting records, without most of those that newly staged ones replace anyway."""
+    kept = waiting.select(*RECORD, F.col("properties").alias("kept"), F.xxhash64(*RECORD).alias("record_hash"))
+    return sieve(kept, kept.drop("kept").join(staged, RECORD, "left_anti"), "record_hash").drop("record_hash")
+
+
 def still_waiting(decisions: DataFrame) -> DataFrame:
     """What the next run takes over from this one's decisions."""
     return decisions.where("sent_us IS NOT NULL")

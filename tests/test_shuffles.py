@@ -5,6 +5,7 @@ import pytest
 from enrollsync.model import INSTANCES
 from enrollsync.operators import ledger
 from enrollsync.operators.keyed import SIEVE_BITS
+from enrollsync.operators.open_creates import WAITING_SCHEMA, decide
 from enrollsync.plans.extract import Extract
 from enrollsync.sources.landing import Landing
 from tests.support import bag, course, course_detail, enrollment, reply, rows, user_detail
@@ -74,3 +75,14 @@ def test_ids_that_slip_through_the_sieve_are_neither_staged_nor_refused(large, l
     assert rows(staged, "lms_user_id", "lms_course_id", "completion_percent") == bag((1, 5, 7))
     refusals = rows(extract.refusals(INSTANCES), "src_ord", "position", "reason")
     assert refusals == bag((0, 1, "bad_number"), (0, 4, "null_id"), (0, 5, "null_id"))
+
+
+def test_held_values_are_shuffled_only_if_no_newer_ones_are_staged(large):
+    waiting = large.createDataFrame([("contacts", str(id), "old", 1, False, 2, 2) for id in range(20)], WAITING_SCHEMA)
+    facts = "object_type string, record_key string, crm_id bigint, existing_id bigint, answered_us bigint"
+    known = large.createDataFrame([("contacts", key, None, None, 3) for key in ("0", "19")], facts)
+    decisions = decide(staged_contacts(large, range(2, 20)), waiting, known, 5)
+    assert times_shuffled("kept", decisions) == 2
+    assert rows(decisions, "message", "properties") == bag(
+        ("resend", "old"), (None, "old"), ("create", "new"), *[(None, "new")] * 17
+    )
