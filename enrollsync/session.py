@@ -32,7 +32,8 @@ SESSION_SETTINGS = {
 }
 
 # The library knows a write is complete when it returns or is journaled, so it needs no _SUCCESS files.
-WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Most of what it writes is JSON text, which Zstandard packs into about half the bytes that Snappy needs.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "compression": "zstd"}
 
 _scoped_scratch: ContextVar[list[Location]] = ContextVar("scoped_scratch")
 

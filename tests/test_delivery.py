@@ -4,10 +4,12 @@ import random
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 
 from enrollsync import plans
 from enrollsync.model import DEFAULT_RUN, CrmNames, Run
+from enrollsync.operators.attempts import Moment
 from enrollsync.operators.packing import Limits, pack_requests, unpack
 from enrollsync.sinks.outbox import Outbox
 from tests.support import Stopped, bag, conflict, course, records, reply, rows, stopping_at, user
@@ -131,3 +133,13 @@ def test_a_rerun_replaces_what_is_not_queued_yet_and_doubles_nothing(spark, land
     assert queued_after("(1, 2), (5, 6)") == ["3:4", "5:6", "1:2"]
     outbox = Outbox(spark, outbox_dir, DEFAULT_RUN)
     assert rows(outbox.messages(outbox.published()), "record_key") == bag(("1:2",), ("3:4",), ("5:6",))
+
+
+def test_messages_and_requests_are_stored_with_zstandard(spark, landing, tmp_path):
+    outbox = tmp_path / "outbox"
+    plans.sync_contacts(spark, landing.add(user_list=[user(id, id) for id in range(5)]).path, outbox_dir=str(outbox))
+    Outbox(spark, str(outbox), DEFAULT_RUN).publish("contacts", "custom", Moment(DEFAULT_RUN.start_us))
+    assert plans.queue_requests(spark, str(outbox)).count() == 5
+    for section in ("2_contacts", "queue"):
+        files = outbox.glob(f"*/{section}/**/*.parquet")
+        assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
