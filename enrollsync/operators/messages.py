@@ -28,6 +28,15 @@ def with_crm_id(rows: DataFrame, histories: DataFrame, entity: Entity) -> DataFr
     return _join_history(rows, histories, entity, "left")
 
 
+def with_fact(records: DataFrame, facts: DataFrame, entity: Entity, name: str) -> DataFrame:
+    """Add the named column of ``facts`` to the entity's ``records``; null where they have no row for a record.
+
+    Every fact is joined on ``record_key`` alone, so the records are shuffled once however many they get.
+    """
+    own = facts.where(F.col("object_type") == entity.object_type).select("record_key", name)
+    return records.join(own, "record_key", "left").select(*records.columns, name)
+
+
 def to_create(staged: DataFrame, histories: DataFrame, entity: Entity) -> DataFrame:
     """The staged rows that have no CRM id."""
     return _join_history(_keys_first(staged, entity), histories.where("crm_id IS NOT NULL"), entity, "left_anti")

@@ -44,7 +44,7 @@ _CLOSING_SEMICOLON = re.compile(r";(?:\s|--[^\n]*+|(?>/\*.*?\*/))*\Z", re.DOTALL
 
 def routed_records(staged: DataFrame, histories: DataFrame, entity: Entity) -> DataFrame:
     """Staged rows as records with rendered properties and their ``crm_id``, if they have one."""
-    return messages.with_crm_id(messages.as_records(staged, entity), histories, entity)
+    return messages.with_fact(messages.as_records(staged, entity), histories, entity, "crm_id")
 
 
 def all_routed_records(extract: Extract) -> DataFrame:

@@ -117,7 +117,7 @@ class SyncRun:
         # Asked for first, so that they are parsed while staging is under way.
         conflicts = replies.existing_ids(self.answers)
         records = routed_records(self.staged[entity], self.known_ids, entity)
-        actions = messages.with_action(records).join(conflicts, RECORD, "left")
+        actions = messages.with_fact(messages.with_action(records), conflicts, entity, "existing_id")
         return messages.with_payload(messages.with_retries(actions))
 
     def other_writes(self) -> list[Callable[[], object]]:

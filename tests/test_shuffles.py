@@ -2,13 +2,14 @@
 
 import pytest
 
-from enrollsync.model import INSTANCES
+from enrollsync.model import DEFAULT_RUN, INSTANCES
 from enrollsync.operators import ledger
 from enrollsync.operators.keyed import SIEVE_BITS
 from enrollsync.operators.open_creates import WAITING_SCHEMA, decide
 from enrollsync.plans.extract import Extract
+from enrollsync.plans.sync import SyncRun
 from enrollsync.sources.landing import Landing
-from tests.support import bag, course, course_detail, enrollment, reply, rows, user_detail
+from tests.support import bag, conflict, course, course_detail, enrollment, reply, rows, user_detail
 
 
 @pytest.fixture
@@ -86,3 +87,18 @@ def test_held_values_are_shuffled_only_if_no_newer_ones_are_staged(large):
     assert rows(decisions, "message", "properties") == bag(
         ("resend", "old"), (None, "old"), ("create", "new"), *[(None, "new")] * 17
     )
+
+
+def test_records_meet_their_ids_and_their_conflicts_in_one_shuffle(large, landing):
+    landing.add(
+        course_list=[course(0, 5)],
+        course_details=[course_detail(5, users=[1, 2])],
+        user_details=[user_detail(id, id, [enrollment(5)]) for id in (1, 2)],
+        instance_history=[{"lms_user_id": 1, "lms_course_id": 5, "crm_instance_id": 15}],
+        crm_replies=[reply(1, "instances", conflict(25), 409, user_id=2, course_id=5)],
+    )
+    sent = SyncRun.over(Landing(large, landing.path), None, None, DEFAULT_RUN).record_messages(INSTANCES)
+    assert times_shuffled("properties", sent) == 2
+    assert rows(sent, "record_key", "action", "crm_id") == bag(
+        ("1:5", "update", 15), ("2:5", "create", None), ("2:5", "retry", 25)
+    )
