@@ -73,6 +73,12 @@ def replies_by_attempt(attempts: DataFrame, crm_replies: DataFrame) -> DataFrame
     )
 
 
+def attempt_numbers(log: DataFrame) -> DataFrame:
+    """The attempts of :func:`numbered_attempts` with just their numbers, for which no payload is read or shuffled."""
+    in_order = Window.partitionBy(*RECORD).orderBy("run_us", "part")
+    return log.where(IS_CREATE).drop("payload").withColumn("attempt", F.row_number().over(in_order))
+
+
 def numbered_attempts(log: DataFrame) -> DataFrame:
     """The creates and resends of a log of messages, numbered as ``attempt`` from 1 within each record.
 

@@ -80,7 +80,7 @@ def list_attempts(spark: SparkSession, input_dir: str, state_dir: str, outbox_di
     landing = Landing(spark, input_dir)
     state = SyncState(landing, state_dir)
     _finished_outbox(state, outbox_dir)
-    sent = attempts.numbered_attempts(SendLog(state, outbox_dir).since(0))
+    sent = attempts.attempt_numbers(SendLog(state, outbox_dir).since(0))
     answered = sent.join(attempts.replies_by_attempt(sent, landing.or_empty("crm_replies")), ATTEMPT, "left")
     return answered.fillna({"replies": 0}).select(*ATTEMPT, "run", "action", "replies", "ack_ord", "last_status")
 

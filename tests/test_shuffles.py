@@ -2,6 +2,7 @@
 
 import pytest
 
+from enrollsync import plans
 from enrollsync.model import DEFAULT_RUN, INSTANCES
 from enrollsync.operators import ledger
 from enrollsync.operators.keyed import SIEVE_BITS
@@ -9,7 +10,7 @@ from enrollsync.operators.open_creates import WAITING_SCHEMA, decide
 from enrollsync.plans.extract import Extract
 from enrollsync.plans.sync import SyncRun
 from enrollsync.sources.landing import Landing
-from tests.support import bag, conflict, course, course_detail, enrollment, reply, rows, user_detail
+from tests.support import bag, conflict, course, course_detail, enrollment, reply, rows, user, user_detail
 
 
 @pytest.fixture
@@ -102,3 +103,12 @@ def test_records_meet_their_ids_and_their_conflicts_in_one_shuffle(large, landin
     assert rows(sent, "record_key", "action", "crm_id") == bag(
         ("1:5", "update", 15), ("2:5", "create", None), ("2:5", "retry", 25)
     )
+
+
+def test_attempts_are_listed_without_their_payloads(spark, large, landing, tmp_path):
+    folders = landing.add(user_list=[user(1, 1), user(2, 2)]).path, str(tmp_path / "state"), str(tmp_path / "outbox")
+    plans.sync_run(spark, *folders)
+    landing.add(crm_replies=[reply(1, "contacts", None, 500, user_id=2)])
+    listed = plans.list_attempts(large, *folders)
+    assert times_shuffled("payload", listed) == 0
+    assert rows(listed, "record_key", "attempt", "replies", "last_status") == bag(("1", 1, 0, None), ("2", 1, 1, 500))
