@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrollsync.model import RECORD
-from enrollsync.operators.keyed import lookup
+from enrollsync.operators.keyed import latest_by_key, lookup
 from enrollsync.operators.messages import MESSAGE_COLUMNS, addressed_payload
 from enrollsync.operators.replies import IS_REFUSAL, single_record_replies
 
@@ -105,10 +105,12 @@ def judge(
     ``created`` has the ids that the CRM assigned, and ``conflicts`` those it had already. Both hold for any attempt.
     """
     current = numbered_attempts(log).where("is_current")
+    # Only a record's last attempt can be current.
+    answers = replies_by_attempt(latest_by_key(attempt_numbers(log), RECORD, ["attempt"]), crm_replies)
     facts = (
         current.join(created.select(*RECORD, "crm_id"), RECORD, "left")
         .join(conflicts, RECORD, "left")
-        .join(replies_by_attempt(current, crm_replies).drop("attempt"), RECORD, "left")
+        .join(answers.drop("attempt"), RECORD, "left")
     )
     next_action = """
         CASE

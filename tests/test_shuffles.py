@@ -5,6 +5,7 @@ import pytest
 from enrollsync import plans
 from enrollsync.model import DEFAULT_RUN, INSTANCES
 from enrollsync.operators import ledger
+from enrollsync.operators.attempts import judge
 from enrollsync.operators.keyed import SIEVE_BITS
 from enrollsync.operators.open_creates import WAITING_SCHEMA, decide
 from enrollsync.plans.extract import Extract
@@ -112,3 +113,22 @@ def test_attempts_are_listed_without_their_payloads(spark, large, landing, tmp_p
     listed = plans.list_attempts(large, *folders)
     assert times_shuffled("payload", listed) == 0
     assert rows(listed, "record_key", "attempt", "replies", "last_status") == bag(("1", 1, 0, None), ("2", 1, 1, 500))
+
+
+def test_attempts_are_judged_with_one_shuffle_of_their_payloads(large, landing):
+    failures = [reply(ack_ord, "contacts", None, 500, user_id=ack_ord) for ack_ord in (1, 2, 3)]
+    sent = [("1", "create", 1, None), ("2", "create", 1, None), ("2", "resend", 2, 3)]
+    sent += [("3", "create", 1, None), ("3", "update", 2, 3)]
+    log = large.createDataFrame(
+        [("contacts", *message, 0, 0, None, "{}") for message in sent],
+        "object_type string, record_key string, action string, part int, after_ack bigint, "
+        "run_us bigint, sent_us bigint, not_before_us bigint, payload string",
+    )
+    created, conflicts = (
+        large.createDataFrame([], f"object_type string, record_key string, {name} bigint")
+        for name in ("crm_id", "existing_id")
+    )
+    crm_replies = Landing(large, landing.add(crm_replies=failures).path)["crm_replies"]
+    judged = judge(log, crm_replies, created, conflicts, "false")
+    assert times_shuffled("payload", judged) == len(sent)
+    assert rows(judged, "record_key", "attempt", "outcome") == bag(("1", 1, "failed"), ("2", 2, "open"))
