@@ -14,7 +14,7 @@ from enrollsync.learning.folds import FOLDS, fold_of
 from enrollsync.model import COURSE_ID, ENROLLMENT_KEY, USER_ID
 from enrollsync.operators import rosters
 from enrollsync.operators.enrollments import IS_COMPLETED, learner_enrollments
-from enrollsync.operators.keyed import lookup, union_all
+from enrollsync.operators.keyed import in_bounded_tasks, lookup, union_all
 from enrollsync.session import concurrently, materialize
 from enrollsync.sources.landing import Landing
 
@@ -33,15 +33,24 @@ def first_week_features(enrollments: DataFrame, course_details: DataFrame, unit_
     dated = rosters.user_events(unit_timeline).where("event_time IS NOT NULL")
     events = dated.selectExpr("unit_id", USER_ID, "lower(event_type) AS kind", "unix_micros(event_time) AS at")
     in_course = rosters.activity_by_course(events, units, enrollments)
-    starts = in_course.groupBy(ENROLLMENT_KEY).agg(F.min("at").alias("start"))
-    early = lookup(in_course, starts, ENROLLMENT_KEY).where(f"at - start <= {EARLY_DAYS * DAY_MICROS}").distinct()
+    starts = in_course.groupBy(ENROLLMENT_KEY).agg(F.min("at").alias("start"), F.count("*").alias("rows"))
+    starts = materialize(starts, "first-events")
+    early = lookup(in_course, starts.drop("rows"), ENROLLMENT_KEY).where(f"at - start <= {EARLY_DAYS * DAY_MICROS}")
+    # Copies of an event meet in the task of its visit, which holds every distinct event that it is given.
+    visit = [*ENROLLMENT_KEY, "unit_id"]
+    distinct = in_bounded_tasks(early, visit, starts.agg(F.sum("rows")).first()[0] or 0).distinct()
+    visits = distinct.groupBy(visit).agg(
+        F.expr("count(*) AS events"),
+        F.expr(f"bit_or(shiftleft(1, int((at - start) DIV {DAY_MICROS}))) AS days"),
+        *(F.expr(f"count_if(kind = 'unitprogress_{kind}') AS {kind}_events") for kind in EVENT_KINDS),
+    )
     counts = {
-        "events": "count(*)",
-        "units_visited": "count(DISTINCT unit_id)",
-        "active_days": f"bit_count(bit_or(shiftleft(1, int((at - start) DIV {DAY_MICROS}))))",
-        **{f"{kind}_events": f"count_if(kind = 'unitprogress_{kind}')" for kind in EVENT_KINDS},
+        "events": "sum(events)",
+        "units_visited": "count(*)",
+        "active_days": "bit_count(bit_or(days))",
+        **{f"{kind}_events": f"sum({kind}_events)" for kind in EVENT_KINDS},
     }
-    activity = early.groupBy(ENROLLMENT_KEY).agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+    activity = visits.groupBy(ENROLLMENT_KEY).agg(*(F.expr(count).alias(name) for name, count in counts.items()))
     course_sizes = units.groupBy(COURSE_ID).agg(F.count("*").alias("course_units"))
     described = lookup(enrollments.join(activity, ENROLLMENT_KEY, "left"), course_sizes, [COURSE_ID], "left")
     features = [

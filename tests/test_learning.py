@@ -1,14 +1,18 @@
 """The models are scored on rows that they were not trained on."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from enrollsync import learning
+from enrollsync.learning.completion import first_week_features
 from enrollsync.learning.recommendations import recommend
 from enrollsync.learning.templates import suggest_templates
+from enrollsync.operators import keyed
 from enrollsync.plans import current_enrollments
+from enrollsync.sources.landing import Landing
 from tests.support import (
     HOUR,
     POLLS,
@@ -56,6 +60,23 @@ def test_a_prediction_ignores_the_own_outcome_and_later_weeks(spark, landing):
     assert len(chances) == 10 and all(len(each) == 1 for each in chances.values())
 
 
+@pytest.mark.parametrize("learners", [4, 40])
+def test_more_events_are_counted_by_more_tasks(spark, landing, monkeypatch, capsys, learners):
+    monkeypatch.setattr(keyed, "BLOCK_ROWS", 10)
+    visits = [(7, 0), (7, 0), (7, 30), (8, 31), (9, 169)]
+    landing.add(
+        course_details=[course_detail(1, assignments=[7, 8, 9])],
+        unit_timeline=[event(unit, id, POLLS[0] + hours * HOUR) for id in range(learners) for unit, hours in visits],
+    )
+    tables = Landing(spark, landing.path)
+    enrolled = frame(spark, "lms_user_id lms_course_id", [(id, 1) for id in range(learners)])
+    described = first_week_features(enrolled, tables["course_details"], tables["unit_timeline"])
+    described.explain()
+    assert re.findall(r"unit_id#\w+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == [str(learners // 2)]
+    expected = [*np.log1p([3, 2, 2, 3, 0, 0, 0, 0, 0, 3]), 2 / 3, 0, 0]
+    assert [row["features"] for row in records(described)] == [pytest.approx(expected)] * learners
+
+
 def test_a_lone_learner_still_gets_a_probability(spark, landing):
     landing.add(user_details=[user_detail(0, -3, [enrollment(1, status=None)])])
     assert rows(learning.predict_completion(spark, landing.path)) == bag((-3, 1, 2, False, 0.5))
